@@ -44,6 +44,8 @@ def write_sqlite(rows: DataFrame, folder: Location, table: TableDefinition, batc
 
     marks = ", ".join("?" * len(rows.columns))
     insert = f"INSERT INTO {SQLITE.quote(table.name)} ({SQLITE.quote(*rows.columns)}) VALUES ({marks})"
+    # The first file is made here, so that a table without rows has one too.
+    connect(0).close()
     return load_batches(rows, BatchWriter(connect, insert), batch_size, table.primary_key)
 
 
