@@ -11,3 +11,7 @@ class MissingInputError(MigrationError):
 
 class VerificationError(MigrationError):
     """What was written does not agree with what was read."""
+
+
+class AdviceError(MigrationError):
+    """A language model failed, or gave a reply that cannot be used."""

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.nulls import null_empty_or_word
 
-# The spellings of a flag: those that a boolean target takes as true, then those of the two bits.
+# The spellings of a flag: those of true and false in a boolean column, then those of the two bits.
 TRUTHY_WORDS = ("true", "1", "t", "y", "yes")
+FALSY_WORDS = ("false", "0", "f", "n", "no")
 ONE_WORDS = ("t", "true", "1", "yes")
 ZERO_WORDS = ("f", "false", "0", "no")
 
@@ -29,6 +30,11 @@ def truthy(text: Column) -> Column:
     return is_truthy(null_empty_or_word(text))
 
 
+def parse_flag(text: Column) -> Column:
+    """A boolean for the words of true and false in any case, null for all other text."""
+    return F.when(is_truthy(text), True).when(_spelled(text, FALSY_WORDS), False)
+
+
 def parse_bit(text: Column) -> Column:
     """1 or 0 for the words of a bit in any case, null for all other text."""
     return F.when(_spelled(text, ONE_WORDS), 1).when(_spelled(text, ZERO_WORDS), 0).cast("tinyint")

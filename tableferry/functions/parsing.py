@@ -19,10 +19,10 @@ INTEGER = r"[+-]?[0-9]++"
 NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 _YEAR = r"(?!0000)\d{4}"
-_DATE = rf"{_YEAR}-\d\d-\d\d|{_YEAR}/\d\d/\d\d|\d\d/\d\d/{_YEAR}"
+DATE = rf"{_YEAR}-\d\d-\d\d|{_YEAR}/\d\d/\d\d|\d\d/\d\d/{_YEAR}"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
-_TIMESTAMP = rf"{_YEAR}-\d\d-\d\d[ T]{_CLOCK}(?:\.\d{{1,6}})?(?:{_OFFSET})?"
+TIMESTAMP = rf"{_YEAR}-\d\d-\d\d[ T]{_CLOCK}(?:\.\d{{1,6}})?(?:{_OFFSET})?"
 _SECONDS_WIDTH = len("YYYY-MM-DD HH:MM:SS")
 _HEX = r"(?:\\x)?(?:[0-9a-fA-F]{2})*+"
 
@@ -56,19 +56,19 @@ def parse_float(text: Column) -> Column:
 def parse_date(text: Column) -> Column:
     """A real day written YYYY-MM-DD, YYYY/MM/DD or MM/DD/YYYY."""
     year_first = F.regexp_replace(strip(text), r"\A(\d\d/\d\d)/(\d{4})", "$2/$1")
-    return F.when(text.rlike(whole(_DATE)), F.replace(year_first, F.lit("/"), F.lit("-")).try_cast("date"))
+    return F.when(text.rlike(whole(DATE)), F.replace(year_first, F.lit("/"), F.lit("-")).try_cast("date"))
 
 
 def parse_wall_clock(text: Column) -> Column:
     """An ISO timestamp's clock as written, without its fraction and its offset."""
     seconds = F.substring(strip(text), 1, _SECONDS_WIDTH)
-    return F.when(text.rlike(whole(_TIMESTAMP)), seconds.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(whole(TIMESTAMP)), seconds.try_cast("timestamp_ntz"))
 
 
 def parse_instant(text: Column) -> Column:
     """An ISO timestamp's moment, to the microsecond. No offset means UTC."""
     zoned = F.regexp_replace(strip(text), rf"\A(.{{{_SECONDS_WIDTH}}}[.0-9]*)\z", "$1Z")
-    return F.when(text.rlike(whole(_TIMESTAMP)), zoned.try_cast("timestamp"))
+    return F.when(text.rlike(whole(TIMESTAMP)), zoned.try_cast("timestamp"))
 
 
 def parse_hex(text: Column) -> Column:

@@ -22,7 +22,7 @@ from tableferry.jobs.estate import (
 )
 from tableferry.migration import quarantine, repair
 from tableferry.migration.loading import Loader, load_report
-from tableferry.migration.runner import convert_database
+from tableferry.migration.runner import Converter
 from tableferry.model import Database, TableDefinition
 from tableferry.operators.cleaning import normalize_nulls, null_special_floats
 from tableferry.operators.constraints import REASONS, mark_repeats, with_reasons
@@ -65,7 +65,7 @@ def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     records = delivered.csv_records(deliveries(spark, data_dir, "inspections.csv"), INSPECTION_CELLS)
     work = Workspace.create(spark, "load")
     plan = MigrationPlan(MYSQL.name, (INSPECTIONS,))
-    convert_database(plan, Database({INSPECTIONS.source: records}), work.folder).load(work.target())
+    Converter(Database({INSPECTIONS.source: records})).convert(plan, work.folder).load(work.target())
     return work.target().read(INSPECTIONS.name).drop("file_name")
 
 

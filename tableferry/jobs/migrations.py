@@ -12,12 +12,15 @@ from tableferry.engines import POSTGRESQL
 from tableferry.execution import labelled, small_frame, union_all
 from tableferry.functions.columns import columns_of_type
 from tableferry.jobs.estate import SCHOOL_TABLES, SPECS, Workspace, database
+from tableferry.language_model import LanguageModel
 from tableferry.migration import direct_copy
 from tableferry.migration.hops import column_drift, migrate_through
 from tableferry.migration.migrate import migrate, replay
+from tableferry.migration.refine import refine_migration
 from tableferry.model import Database
 from tableferry.operators.profiling import profile_tables
 from tableferry.operators.reconcile import require_same_rows
+from tableferry.plans.advisors import ModelAdvisor, cautious_advisor
 from tableferry.plans.plan import ColumnPlan, MigrationPlan, TablePlan
 from tableferry.snapshots import snapshot
 from tableferry.sources.tables import read_tables
@@ -141,6 +144,20 @@ def multi_hop_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refine_migration_plan(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:
+    """Find types, cleaning rules and keys for four tables, none rejecting over 1% of rows; show each attempt.
+
+    A ``model`` proposes and revises the plan. Without one, the built-in rules do.
+    """
+    source = database(spark, data_dir, "roster_export", *SCHOOL_TABLES)
+    work = Workspace.create(spark, "refinement")
+    advisor = ModelAdvisor(model) if model else cautious_advisor
+    refinement = refine_migration(
+        "sqlite_to_pg", source, work.target(), work.path(), advisor=advisor, tolerated_share=0.01, snapshot_format="parquet"
+    )
+    return refinement.history()
+
+
 def _roster(spark: SparkSession, data_dir: str, *typed: str, primary_key: tuple[str, ...] = ()) -> Database:
     """The roster export, with only the ``typed`` columns to be parsed."""
     spec = replace(SPECS["roster_export"], primary_key=primary_key, kinds={name: _ROSTER_KINDS[name] for name in typed})

@@ -11,6 +11,7 @@ from tableferry.functions.columns import columns_of_type
 from tableferry.jobs.estate import deliveries
 from tableferry.operators import keys, profiling
 from tableferry.operators.aggregates import first_and_last_rows
+from tableferry.operators.kinds import infer_kinds
 from tableferry.operators.sizing import SIZING_MEASURES, SIZING_POLICIES, sized_type
 from tableferry.sources.deliveries import sample_records
 from tableferry.sources.tables import read_table, read_tables
@@ -66,6 +67,12 @@ def detect_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.select("table_name", "column_name", "geometry_cells", target_type)
 
 
+def infer_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text column of the roster holds, judged on all its cells."""
+    roster = read_table(spark, data_dir, "roster_export")
+    return infer_kinds(roster, columns_of_type(roster, StringType))
+
+
 def infer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test one- and two-column key candidates of four tables exactly, and propose the best for each."""
     return union_all(

@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.execution import checkpoint, run_each
+from tableferry.functions.parsing import parse_integer
 from tableferry.functions.tolerance import ABS_1E6, ABS_1E9, ABS_1E9_BOOL, REL_1E4, TYPED_1E6
 from tableferry.jobs.estate import SCHOOL_TABLES, SPECS, Workspace, database, deliveries
+from tableferry.language_model import LanguageModel
 from tableferry.model import Database, TableSpec
+from tableferry.operators.cleaning import convert_columns
 from tableferry.operators.reconcile import require_same_rows
+from tableferry.plans.conversions import accepted_rows
+from tableferry.plans.drafting import conform_route
+from tableferry.plans.routes import ROUTES
 from tableferry.snapshots.csv_files import read_csv, write_csv
 from tableferry.sources.statements import SparkDatabase
 from tableferry.sources.tables import read_table, read_tables
 from tableferry.workload import files, reports, validation
 from tableferry.workload.recorded import RunLog
+from tableferry.workload.translation import ModelTranslator, RemedyTranslator
 
 
 def read_workload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +53,15 @@ def summarize_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.summarize_status(records, ["folder"], counted="record_no")
 
 
+def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather all delivered reports into one typed JSON report, and return it as read back."""
+    records = reports.delivered_reports(deliveries(spark, data_dir, "report.csv")).where("record_no IS NOT NULL")
+    report = convert_columns(records.drop("file_name"), ["attempts", "source_rows", "dest_rows"], parse_integer)
+    path = Workspace.create(spark, "verdicts").path("report.json")
+    reports.write_report(report, path)
+    return reports.read_report(spark, path, report.schema)
+
+
 def scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every source query and candidate on the school tables, and report each outcome as data."""
     statements = read_table(spark, data_dir, "query_pairs").selectExpr(
@@ -71,6 +87,29 @@ def migrate_with_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.report.selectExpr("question_id AS pair_id", "status", "attempts", "source_rows", "dest_rows")
 
 
+def translate_workload(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:
+    """Translate each source query for strictly typed tables, in up to five tries guided by what differs.
+
+    A ``model`` writes the translations. Without one, the built-in remedies do.
+    """
+    source, route = database(spark, data_dir, *SCHOOL_TABLES), ROUTES["sqlite_to_spanner"]
+    target = Database(
+        {name: accepted_rows(conform_route(rows, route, source.spec(name).kinds)) for name, rows in source.tables.items()}
+    )
+    translator = RemedyTranslator.from_sqlite(target)
+    if model:
+        translator = ModelTranslator(model, source, target, route.source_dialect, "Spark SQL")
+    outcome = validation.validate_workload(
+        _workload(spark, data_dir).drop("candidates"),
+        SparkDatabase(source),
+        SparkDatabase(target),
+        route,
+        translator=translator,
+        report_path=Workspace.create(spark, "translation").path(validation.REPORT_NAME),
+    )
+    return outcome.report.withColumnRenamed("question_id", "pair_id")
+
+
 def compare_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded candidate's numbers of rows and columns next to its source's."""
     return _run_log(spark, data_dir).compare_shapes()

@@ -48,6 +48,16 @@ SELECT folder, coalesce({form.cell("question_id")}, '') AS question_id,
 FROM records WHERE {form.cell("conversion_result")} = 'result_matched'
 """
 
+WRITE_REPORT = f"""
+WITH {form.csv_files("report.csv")}
+SELECT folder, record_no,
+       {", ".join(f"{form.cell(name)} AS {name}" for name in ("question_id", "source_query", "converted_query"))},
+       {form.cell("conversion_result")} AS status,
+       {", ".join(f"{form.integer(form.cell(name))} AS {name}" for name in ("attempts", "source_rows", "dest_rows"))},
+       {form.cell("reason")} AS reason
+FROM records
+"""
+
 SUMMARIZE_STATUS = f"""
 WITH {form.csv_files("report.csv")},
 counted AS (

@@ -44,12 +44,13 @@ class Loader:
     """Loads tables wave by wave; the tables of one wave load side by side.
 
     ``mode`` replace creates each table anew, refill empties the existing one, and append adds to
-    it, creating it only if it is absent. With a ``ledger``, a table is skipped if it was verified
-    under the same definition and ``plan_label`` and still holds that many rows.
+    it, creating it only if it is absent. recreate_and_append is replace for warehouses, which load
+    only into a table that exists. With a ``ledger``, a table is skipped if it was verified under
+    the same definition and ``plan_label`` and still holds that many rows.
     """
 
     target: Target
-    mode: Literal["replace", "refill", "append"] = "replace"
+    mode: Literal["replace", "refill", "append", "recreate_and_append"] = "replace"
     batch_size: int = DEFAULT_BATCH_SIZE
     workers: int = DEFAULT_WORKERS
     ledger: Ledger | None = None
@@ -79,7 +80,7 @@ class Loader:
         loads = []
         with self.target.foreign_keys_suspended(list(by_name.values())):
             for wave in sorted(waves):
-                loads += run_each(self.target.spark, load_one, waves[wave], self.workers)
+                loads += run_each(self.target.spark, load_one, sorted(waves[wave], key=order.get), self.workers)
         return sorted(loads, key=lambda load: load.load_order)
 
     def _load_table(self, table: TableDefinition, rows: DataFrame, place: int) -> TableLoad:
@@ -106,7 +107,7 @@ class Loader:
             return self.target.replace(table, rows, self.batch_size)
         if self.mode == "refill":
             return self.target.refill(table.name, rows, self.batch_size)
-        if not self.target.exists(table.name):
+        if self.mode == "recreate_and_append" or not self.target.exists(table.name):
             self.target.create(table)
         return self.target.append(table.name, rows, self.batch_size)
 

@@ -16,16 +16,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tableferry.errors import MissingInputError
 from tableferry.execution import small_frame
+from tableferry.migration.ledger import Ledger
 from tableferry.migration.outcome import recorded_run
-from tableferry.migration.runner import Conversion, TableResult, convert_database
+from tableferry.migration.runner import Conversion, Converter, TableResult
 from tableferry.model import Database, TableSpec
 from tableferry.plans.drafting import draft_plan, needed_measures
 from tableferry.plans.plan import MigrationPlan
 from tableferry.plans.routes import Route, find_route
 from tableferry.sinks.target import Target
-from tableferry.snapshots.snapshot import Snapshot, export_snapshot, open_snapshot
+from tableferry.snapshots.snapshot import export_snapshot, open_snapshot
 from tableferry.storage import Location
 
 CONFIG_FILE = "config.json"
@@ -69,6 +69,7 @@ def migrate(
     plan: MigrationPlan | None = None,
     snapshot_format: str = "csv",
     csv_handoff: bool = False,
+    ledger: Ledger | None = None,
 ) -> Migration:
     """Export, profile, plan, convert, load and verify, in a new folder under ``work_dir``.
 
@@ -82,22 +83,25 @@ def migrate(
         snapshot = export_snapshot(source, (folder / SNAPSHOT_FOLDER).path, snapshot_format, measures)
         plan = plan or draft_plan(route, snapshot)
         save_plan(folder, route, plan, csv_handoff)
-        conversion = convert_snapshot(plan, snapshot, folder.fresh("run"))
-        results = conversion.load(target, csv_handoff)
+        conversion = Converter.of_snapshot(snapshot).convert(plan, folder.fresh("run"))
+        results = conversion.load(target, csv_handoff, ledger)
         details["tables"] = [result._asdict() for result in results]
     return Migration(folder, target, conversion, results)
 
 
-def replay(migration_dir: str, target: Target) -> Migration:
-    """Build the same tables again from a migration folder, without the source and without profiling."""
+def replay(migration_dir: str, target: Target, ledger: Ledger | None = None) -> Migration:
+    """Build the same tables again from a migration folder, without the source and without profiling.
+
+    Given the ``ledger`` of a run that stopped, this resumes it.
+    """
     folder = Location(target.spark, migration_dir)
     config = (folder / CONFIG_FILE).read_json()
     plan = MigrationPlan.from_dict((folder / PLAN_FILE).read_json())
     snapshot = open_snapshot(target.spark, (folder / SNAPSHOT_FOLDER).path)
     run = folder.fresh("run")
     with recorded_run(run) as details:
-        conversion = convert_snapshot(plan, snapshot, run)
-        results = conversion.load(target, config["csv_handoff"])
+        conversion = Converter.of_snapshot(snapshot).convert(plan, run)
+        results = conversion.load(target, config["csv_handoff"], ledger)
         details["tables"] = [result._asdict() for result in results]
     return Migration(folder, target, conversion, results)
 
@@ -107,11 +111,3 @@ def save_plan(folder: Location, route: Route, plan: MigrationPlan, csv_handoff:
     tables = [table.source for table in plan.tables]
     (folder / CONFIG_FILE).write_json({"route": route.name, "tables": tables, "csv_handoff": csv_handoff})
     (folder / PLAN_FILE).write_json(plan.to_dict())
-
-
-def convert_snapshot(plan: MigrationPlan, snapshot: Snapshot, folder: Location) -> Conversion:
-    """Convert a snapshot's tables, checking them against the row counts in its manifest."""
-    if absent := [table.source for table in plan.tables if table.source not in snapshot.tables]:
-        raise MissingInputError(f"the snapshot has no data for {', '.join(absent)}")
-    exported = {name: table.row_count for name, table in snapshot.tables.items()}
-    return convert_database(plan, snapshot.database(), folder, exported)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,13 +12,15 @@ from tableferry.engines import ENGINES
 from tableferry.errors import VerificationError
 from tableferry.execution import counted_stage, counted_write, run_each
 from tableferry.migration.integrity import enforce_foreign_keys, enforce_primary_key
+from tableferry.migration.ledger import Ledger
 from tableferry.migration.loading import Loader
 from tableferry.model import Database, TableDefinition
 from tableferry.operators.constraints import is_rejected
+from tableferry.plans.checking import check_plan
 from tableferry.plans.conversions import accepted_rows, convert_table
 from tableferry.plans.plan import MigrationPlan, TablePlan
 from tableferry.sinks.target import Target
-from tableferry.snapshots.snapshot import export_snapshot
+from tableferry.snapshots.snapshot import Snapshot, export_snapshot
 from tableferry.storage import Location
 
 
@@ -45,11 +47,12 @@ class Conversion:
         """The rows that :meth:`load` set aside, with their values and reasons."""
         return self.folder.spark.read.schema(self.tables[table].schema).parquet(self._quarantine_path(table))
 
-    def load(self, target: Target, csv_handoff: bool = False) -> list[TableResult]:
+    def load(self, target: Target, csv_handoff: bool = False, ledger: Ledger | None = None) -> list[TableResult]:
         """Replace the planned tables in ``target`` with the accepted rows and quarantine the others.
 
         With ``csv_handoff``, the accepted rows are also kept as CSV with ISO timestamps, for bulk
-        import tools, and the target is loaded from those files.
+        import tools, and the target is loaded from those files. With a ``ledger``, tables that were
+        verified under this very plan are not loaded again.
         """
         spark, engine = self.folder.spark, ENGINES[self.plan.engine]
         accepted = {name: accepted_rows(rows) for name, rows in self.tables.items()}
@@ -60,9 +63,8 @@ class Conversion:
             tables = accepted
             if csv_handoff:
                 tables = export_snapshot(Database(accepted), (self.folder / "handoff").path).database().tables
-            if engine.appends_only:
-                run_each(spark, target.create, definitions)
-            loader = Loader(target, "append" if engine.appends_only else "replace", engine.batch_size)
+            mode = "recreate_and_append" if engine.appends_only else "replace"
+            loader = Loader(target, mode, engine.batch_size, ledger=ledger, plan_label=repr(self.plan))
             return {load.table_name: load.rows_after for load in loader.load(definitions, tables)}
 
         def set_aside_rejected() -> dict[str, int]:
@@ -90,25 +92,37 @@ class Conversion:
         return TableDefinition(table.name, rows.schema, table.primary_key, table.foreign_keys, self.plan.engine, native)
 
 
-def convert_database(
-    plan: MigrationPlan, source: Database, folder: Location, expected_rows: Mapping[str, int] | None = None
-) -> Conversion:
-    """Convert every planned table into ``folder`` and give each row its verdict.
+class Converter:
+    """Converts a source by a plan. Given a revised plan, it converts only the tables that changed.
 
-    The source is parsed once. The converted files are columnar, so key checks scan key columns only.
-    Conversion must keep every column and, if ``expected_rows`` are given, exactly that many rows.
+    Conversion must keep every column and, where ``expected_rows`` are given, exactly that many rows.
     """
 
-    def convert(table: TablePlan) -> tuple[DataFrame, int]:
-        rows = source.tables[table.source]
-        if lost := sorted(set(rows.columns) - {rule.source for rule in table.columns}):
-            raise VerificationError(f"the plan for {table.source} loses the columns {lost}")
-        converted, count = counted_stage(convert_table(rows, table), (folder / "converted").named(table.name))
-        if expected_rows and count != expected_rows[table.source]:
-            raise VerificationError(f"{table.source} gave {count} converted rows, not {expected_rows[table.source]}")
-        return enforce_primary_key(converted, table), count
-
-    names = [table.name for table in plan.tables]
-    keyed, counts = zip(*run_each(source.spark, convert, plan.tables), strict=True)
-    tables = enforce_foreign_keys(dict(zip(names, keyed, strict=True)), plan, folder)
-    return Conversion(plan, folder, tables, dict(zip(names, counts, strict=True)))
+    def __init__(self, source: Database, expected_rows: Mapping[str, int] | None = None) -> None:
+        self._source = source
+        self._expected_rows = expected_rows or {}
+        self._done: dict[TablePlan, tuple[DataFrame, int]] = {}
+
+    @classmethod
+    def of_snapshot(cls, snapshot: Snapshot) -> Converter:
+        return cls(snapshot.database(), {name: table.row_count for name, table in snapshot.tables.items()})
+
+    def convert(self, plan: MigrationPlan, folder: Location) -> Conversion:
+        """Convert every planned table into ``folder`` and give each row its verdict.
+
+        The source is parsed once. The converted files are columnar, so key checks scan only key columns.
+        """
+        check_plan(plan, {name: rows.columns for name, rows in self._source.tables.items()})
+        unlinked = {table.name: replace(table, foreign_keys=()) for table in plan.tables}
+        changed = [table for table in unlinked.values() if table not in self._done]
+        converted = run_each(folder.spark, lambda table: self._convert_table(table, folder / "converted"), changed)
+        self._done.update(zip(changed, converted, strict=True))
+        keyed = {name: self._done[table][0] for name, table in unlinked.items()}
+        counts = {name: self._done[table][1] for name, table in unlinked.items()}
+        return Conversion(plan, folder, enforce_foreign_keys(keyed, plan, folder), counts)
+
+    def _convert_table(self, table: TablePlan, folder: Location) -> tuple[DataFrame, int]:
+        rows, count = counted_stage(convert_table(self._source.tables[table.source], table), folder.named(table.name))
+        if count != (expected := self._expected_rows.get(table.source, count)):
+            raise VerificationError(f"{table.source} gave {count} converted rows, not {expected}")
+        return enforce_primary_key(rows, table), count

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.execution import labelled, union_all
-from tableferry.functions.columns import quoted
+from tableferry.functions.columns import column, quoted
+from tableferry.functions.rendering import render
+from tableferry.functions.text import abbreviate
 
 # How well-known text (WKT) starts: an optional SRID, a shape, optional dimensions, then the body.
 _GEOMETRY = (
@@ -82,6 +84,16 @@ def profile_tables(
     return union_all(labelled(profile_table(rows, measures, types), table_name=name) for name, rows in tables.items())
 
 
+def sample_rows(rows: DataFrame, order_by: Sequence[str] = (), count: int = 5, cell_width: int = 200) -> DataFrame:
+    """A table's first ``count`` rows and, given an order, its last, as abbreviated text by ``section``."""
+    cells = [abbreviate(render(column(field.name), field.dataType), cell_width).alias(field.name) for field in rows.schema]
+    ends = {"first": rows}
+    if order_by:
+        keys = [quoted(name) for name in order_by]
+        ends = {"first": rows.orderBy(keys), "last": rows.orderBy(keys, ascending=False)}
+    return union_all(labelled(end.limit(count).select(*cells), section=section) for section, end in ends.items())
+
+
 def widest_columns(profile: DataFrame, count: int = 20) -> DataFrame:
     """Each table's ``count`` columns with the longest values, by ``place``; ties keep table order."""
     widest_first = Window.partitionBy("table_name").orderBy(F.desc("max_length"), "ordinal")

@@ -55,6 +55,7 @@ READERS = {
     "instant": Reader(parsing.parse_instant, "timestamp"),
     "wall_clock": Reader(parsing.parse_wall_clock, "timestamp_ntz"),
     "truthy": Reader(booleans.is_truthy, "boolean"),
+    "flag": Reader(booleans.parse_flag, "boolean"),
     "zero_or_one": Reader(booleans.parse_zero_or_one, "boolean"),
     "bit": Reader(booleans.parse_bit, "tinyint", blank=0),
     "json": Reader(valid_json, "nested"),

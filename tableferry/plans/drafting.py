@@ -51,7 +51,7 @@ def draft_plan(route: Route, snapshot: Snapshot) -> MigrationPlan:
     if route.infers_keys:
         tables = _with_inferred_keys(tables, snapshot)
     if route.engine.requires_primary_key:
-        tables = [table if table.primary_key else _with_generated_key(table) for table in tables]
+        tables = [table if table.primary_key else with_generated_key(table) for table in tables]
     by_name = {table.name: table for table in _with_aligned_keys(tables, route.engine)}
     order = parents_first({name: [key.parent for key in table.foreign_keys] for name, table in by_name.items()})
     return MigrationPlan(route.engine.name, tuple(by_name[name] for name in order))
@@ -144,7 +144,8 @@ def _with_inferred_keys(tables: Sequence[TablePlan], snapshot: Snapshot) -> list
     return run_each(snapshot.folder.spark, infer, tables)
 
 
-def _with_generated_key(table: TablePlan) -> TablePlan:
+def with_generated_key(table: TablePlan) -> TablePlan:
+    """The table with a new id column as its primary key."""
     name = valid_identifiers([*(rule.name for rule in table.columns), GENERATED_KEY])[-1]
     return replace(table, primary_key=(name,), generated_key=name)
 

@@ -48,6 +48,10 @@ class TablePlan:
     generated_key: str | None = None
     row_number: str | None = None
 
+    @property
+    def target_columns(self) -> list[str]:
+        return [*filter(None, [self.generated_key]), *(rule.name for rule in self.columns)]
+
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> TablePlan:
         parts = {

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import MissingInputError
 from tableferry.execution import counted_write
-from tableferry.model import TableDefinition
+from tableferry.model import Database, TableDefinition, TableSpec
 from tableferry.sinks.target import DEFAULT_BATCH_SIZE, Target, conform_to
-from tableferry.storage import Location
+from tableferry.storage import Location, unescaped
 
 _DEFINITION_FILE = "_table.json"
 
@@ -42,6 +42,12 @@ class FolderTarget(Target):
     def read(self, table: str) -> DataFrame:
         return self._read_files(*self._current(table))
 
+    def database(self) -> Database:
+        """All published tables with their keys."""
+        names = [name for name in map(unescaped, self.root.children()) if self.exists(name)]
+        specs = {table.name: TableSpec(table.primary_key, table.foreign_keys) for table in map(self.definition, names)}
+        return Database({name: self.read(name) for name in names}, specs)
+
     def create(self, table: TableDefinition) -> None:
         (self._next_version(table.name) / _DEFINITION_FILE).write_json(table.to_dict())
 

@@ -20,6 +20,9 @@ from tableferry.operators.cleaning import convert_columns
 # A file with quoted line breaks cannot be split between tasks, so none may grow without bound.
 ROWS_PER_FILE = 250_000
 
+# Left unset, the character that escapes an escape would be NUL, and quoted cells would lose theirs.
+RFC_4180_READER = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -56,8 +59,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     stored = T.StructType([T.StructField(f.name, T.StringType() if f.name in encoded else f.dataType) for f in schema])
     # Spark reads an unquoted empty cell as the null value; one that no text equals keeps '' apart.
     null = _LONE_NULL if len(schema) == 1 else uuid.uuid4().hex
-    rows = spark.read.schema(stored).options(**_DIALECT).csv(
-        path, multiLine=True, nullValue=null, enforceSchema=False, mode="FAILFAST"
+    rows = spark.read.schema(stored).options(**{**_DIALECT, **RFC_4180_READER}).csv(
+        path, nullValue=null, enforceSchema=False, mode="FAILFAST"
     )
     if len(schema) == 1:
         rows = _rewrite_text(rows, r"\A\\(\\+N)\z", "$1")

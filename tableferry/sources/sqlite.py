@@ -24,7 +24,7 @@ from tableferry.execution import small_frame
 from tableferry.model import Database, ForeignKey, TableSpec
 
 BYTES_PER_READER = 128 * 2**20
-_ROWS_PER_FETCH = 10_000
+ROWS_PER_FETCH = 10_000
 
 # What a declared type means, by the first of these fragments that it contains.
 _DECLARED_KINDS = (
@@ -37,6 +37,7 @@ _DECLARED_KINDS = (
     (("DATE",), "date"),
 )
 _STORAGE_TYPES = {"integer": pa.int64(), "number": pa.float64(), "binary": pa.binary()}
+_PYTHON_TYPES = {"int64": int, "double": float, "binary": bytes, "string": str}
 
 
 def sqlite_tables(path: str) -> list[str]:
@@ -101,12 +102,12 @@ class _TableReader:
                 yield from self._read_slice(**task)
 
     def _read_slice(self, path: str, reader: int, readers: int) -> Iterator[pa.RecordBatch]:
-        with closing(_connect(path)) as connection:
+        with closing(connect_read_only(path)) as connection:
             share = self._share(connection, reader, readers)
             cursor = connection.execute(
                 f"SELECT {SQLITE.quote(*self.schema.names)} FROM {SQLITE.quote(self.table)} WHERE {share}"
             )
-            while rows := cursor.fetchmany(_ROWS_PER_FETCH):
+            while rows := cursor.fetchmany(ROWS_PER_FETCH):
                 yield pa.record_batch(list(map(self._as_array, zip(*rows), self.schema)), self.schema)
 
     def _share(self, connection: sqlite3.Connection, reader: int, readers: int) -> str:
@@ -125,26 +126,26 @@ class _TableReader:
         return f"_rowid_ BETWEEN {start} AND {stop - 1}" if start < stop else "0"
 
     def _as_array(self, values: Sequence, field: pa.Field) -> pa.Array:
-        if field.type == pa.string() and not set(map(type, values)) <= {str, type(None)}:
-            values = [value if value is None else _as_text(value) for value in values]
-        try:
-            return pa.array(values, field.type)
-        except pa.ArrowException as error:
-            raise ValueError(f"{self.table}.{field.name} holds a value that is no {field.type}; read it as text") from error
+        if not set(map(type, values)) <= {_PYTHON_TYPES[str(field.type)], type(None)}:
+            if field.type != pa.string():
+                raise ValueError(f"{self.table}.{field.name} holds a value that is no {field.type}; read it as text")
+            values = list(map(cell_text, values))
+        return pa.array(values, field.type)
 
 
-def _as_text(value: object) -> str:
+def cell_text(value: object) -> str | None:
+    """A cell of any storage class as the text that the migration readers parse back without loss."""
     if isinstance(value, bytes):
         return value.hex()
-    return {math.inf: "Infinity", -math.inf: "-Infinity"}.get(value) or str(value)
+    return {None: None, math.inf: "Infinity", -math.inf: "-Infinity"}.get(value, str(value))
 
 
-def _connect(path: str) -> sqlite3.Connection:
+def connect_read_only(path: str) -> sqlite3.Connection:
     return sqlite3.connect(f"{Path(path).resolve().as_uri()}?mode=ro", uri=True)
 
 
 def _ask(path: str, question: str, *parameters: str) -> list[tuple]:
-    with closing(_connect(path)) as connection:
+    with closing(connect_read_only(path)) as connection:
         return connection.execute(question, parameters).fetchall()
 
 

@@ -15,7 +15,7 @@ from tableferry.model import Database
 
 
 class StatementError(ValueError):
-    """There is no statement to run."""
+    """A statement is absent, or its engine has refused it."""
 
 
 # What a bad statement can raise, as opposed to a fault in the program that runs it.
@@ -23,7 +23,7 @@ STATEMENT_ERRORS = (PySparkException, Py4JJavaError, StatementError)
 
 
 class QueryEngine(Protocol):
-    """Anything that answers SQL with a DataFrame: a :class:`SparkDatabase` or a JDBC connection."""
+    """Anything that answers SQL with a DataFrame: a :class:`SparkDatabase`, SQLite or a JDBC connection."""
 
     def query(self, statement: str) -> DataFrame: ...
 
@@ -33,6 +33,7 @@ class SparkDatabase:
 
     def __init__(self, database: Database, settings: Mapping[str, str] | None = None) -> None:
         spark = database.spark
+        self.database = database
         self.session = spark.newSession()
         inherited = self.session.conf.getAll
         for name, value in {**spark.conf.getAll, **(settings or {})}.items():

@@ -89,6 +89,11 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def unescaped(child: str) -> str:
+    """The table name for which :meth:`Location.named` gives this child."""
+    return re.sub("~([0-9a-f]+)~", lambda found: chr(int(found[1], 16)), child)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

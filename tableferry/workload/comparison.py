@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from tableferry.functions.tolerance import Tolerance
 from tableferry.operators.ordering import number_in_order
 from tableferry.workload.cells import compare_cells, first_difference
 
+_SAMPLE_ROWS = 5
+
 
 class Comparison(NamedTuple):
     """Whether two results match and, in words, why or why not."""
@@ -37,9 +40,10 @@ class QueryResult:
         rows, row_count = number_in_order(result.select(cells.alias("cells")), "row_no")
         return cls(rows, row_count, [result_kind(field.dataType) for field in result.schema])
 
-    def sample(self, count: int = 5) -> list[list[str | None]]:
-        """The first and last ``count`` rows, for display."""
-        ends = self.rows.where((F.col("row_no") <= count) | (F.col("row_no") > self.row_count - count))
+    @cached_property
+    def sample(self) -> list[list[str | None]]:
+        """The first and last few rows, for display."""
+        ends = self.rows.where(~F.col("row_no").between(_SAMPLE_ROWS + 1, self.row_count - _SAMPLE_ROWS))
         return [row.cells for row in sorted(ends.collect(), key=lambda row: row.row_no)]
 
 

@@ -14,6 +14,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
+from tableferry.errors import AdviceError
 from tableferry.execution import DEFAULT_WORKERS, counted_write, run_each, small_frame
 from tableferry.functions.tolerance import Tolerance
 from tableferry.migration.migrate import Migration, migrate
@@ -42,6 +43,10 @@ class NoMoreCandidates(Exception):
     """Raised by a translator that has nothing left to try."""
 
 
+class Untranslatable(Exception):
+    """Raised by a translator that has concluded, for the reason given, that no query can match."""
+
+
 # Proposes the next candidate from the workload row, the source's result and the failed attempts.
 Translator = Callable[[Row, QueryResult, Sequence[Attempt]], str | None]
 
@@ -173,28 +178,32 @@ def _judge(
         return _Verdict(query.question_id, query.source_query, "", UNABLE, 0, 0, 0, reason)
 
     tried: list[Attempt] = []
-    matched = False
-    while not matched and len(tried) < max_attempts:
-        statement = None
+    status, reason = EXHAUSTED, "there was no candidate to try"
+    while status == EXHAUSTED and len(tried) < max_attempts:
+        statement = result = None
         try:
             statement = translator(query, expected, tuple(tried))
             result = QueryResult.of(run_statement(target, statement))
         except NoMoreCandidates:
             break
-        except STATEMENT_ERRORS as error:
-            tried.append(Attempt(statement, None, f"the candidate failed: {error_text(error)}"))
+        except Untranslatable as conclusion:
+            status, reason = UNABLE, str(conclusion)
+            break
+        except (AdviceError, *STATEMENT_ERRORS) as error:
+            reason = f"the candidate failed: {error_text(error)}"
         else:
             matched, reason = compare_results(expected, result, tolerance)
-            tried.append(Attempt(statement, result, reason))
+            status = MATCHED if matched else EXHAUSTED
+        tried.append(Attempt(statement, result, reason))
 
-    last = tried[-1] if tried else Attempt(None, None, "there was no candidate to try")
+    last = tried[-1] if tried else Attempt(None, None, reason)
     return _Verdict(
         query.question_id,
         query.source_query,
         converted_query=last.statement or "",
-        status=MATCHED if matched else EXHAUSTED,
+        status=status,
         attempts=len(tried),
         source_rows=expected.row_count,
         dest_rows=last.result.row_count if last.result else 0,
-        reason=last.reason,
+        reason=reason,
     )

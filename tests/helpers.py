@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+import sqlite3
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -80,3 +81,9 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def sqlite_file(path: Path, script: str) -> str:
+    with closing(sqlite3.connect(path)) as connection:
+        connection.executescript(script)
+    return str(path)
