@@ -4,5 +4,32 @@ import sys
 
 from pyspark import cloudpickle
 
+from tableferry.endpoints import open_engine, open_source, open_target
+from tableferry.migration.direct_copy import copy_database
+from tableferry.migration.migrate import migrate, replay
+from tableferry.migration.refine import refine_migration
+from tableferry.model import Database, ForeignKey, TableSpec
+from tableferry.session import get_session
+from tableferry.snapshots.snapshot import export_snapshot, open_snapshot
+from tableferry.workload.validation import migrate_with_queries, validate_workload
+
+__all__ = [
+    "Database",
+    "ForeignKey",
+    "TableSpec",
+    "copy_database",
+    "export_snapshot",
+    "get_session",
+    "migrate",
+    "migrate_with_queries",
+    "open_engine",
+    "open_snapshot",
+    "open_source",
+    "open_target",
+    "refine_migration",
+    "replay",
+    "validate_workload",
+]
+
 # The few functions that run in Python workers travel with their tasks, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,7 +20,7 @@ from tableferry.model import Database, TableSpec
 from tableferry.plans.routes import ROUTES
 from tableferry.session import get_session
 from tableferry.sinks.target import DEFAULT_BATCH_SIZE
-from tableferry.snapshots.snapshot import export_snapshot
+from tableferry.snapshots.snapshot import CSV_FORMATS, export_snapshot
 from tableferry.sources.deliveries import read_deliveries
 from tableferry.sources.statements import SparkDatabase
 from tableferry.storage import Location
@@ -29,7 +29,9 @@ from tableferry.workload.reports import summarize_status
 from tableferry.workload.translation import RemedyTranslator
 from tableferry.workload.validation import MAX_ATTEMPTS, listed_candidates, validate_workload
 
-_SOURCES = "parquet:DIR, csv:DIR, snapshot:DIR, folder:DIR, sqlite:FILE[,FILE], jdbc:URL or connector:FORMAT:PREFIX#TABLES"
+_SOURCES = (
+    "parquet:DIR, csv:DIR, snapshot:DIR, folder:DIR, sqlite:FILE[,FILE], jdbc:URL or connector:FORMAT:PREFIX#TABLES"
+)
 _TARGETS = "folder:DIR, jdbc:URL or connector:FORMAT:PREFIX"
 
 
@@ -139,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--queries", _validate, required=True, help="a .csv or text workload, or a .parquet one with candidates")
     option("--tables", *readers, nargs="+", help="only these tables")
     option("--specs", *readers, help="a JSON file with keys and column kinds per table")
-    option("--snapshot-format", _export, _migrate, default="csv", choices=["csv", "parquet"])
+    option("--snapshot-format", _export, _migrate, default="csv", choices=[*CSV_FORMATS, "parquet"])
     option("--refine", _migrate, action="store_true", help="infer types and revise the plan until every row loads")
     option("--ledger", _migrate, _replay, help="a folder that records verified tables, so that a rerun skips them")
     option("--batch-size", _copy, type=int, default=DEFAULT_BATCH_SIZE, help="rows per transaction")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,6 +18,9 @@ from tableferry.storage import Location, shared_folder
 
 DEFAULT_WORKERS = 8
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
@@ -55,7 +58,7 @@ def stage(rows: DataFrame, folder: Location) -> DataFrame:
     return counted_stage(rows, folder)[0]
 
 
-def run_each[Item, Result](
+def run_each(
     spark: SparkSession,
     job: Callable[[Item], Result],
     items: Iterable[Item],

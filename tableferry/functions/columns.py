@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,15 @@ def columns_of_type(rows: DataFrame, *types: type[T.DataType]) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, types)]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing ``value`` once however often the body uses it.
+
+    Spark would otherwise repeat the code for ``value`` in each branch. Over the columns of a wide
+    table that makes the generated method too large for the JVM to compile.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition is true, in the order given."""
     labels = [F.when(condition, label).otherwise("") for label, condition in conditions.items()]

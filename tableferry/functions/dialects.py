@@ -5,7 +5,6 @@ A query that moves to Spark keeps its answers if it uses these in place of the p
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column

@@ -7,12 +7,14 @@ another, so the choice belongs to the route. Matching is always case-sensitive.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tableferry.functions.text import delete, strip
+from tableferry.functions.columns import let
+from tableferry.functions.text import delete, strip, whole
 
 # The spellings of a missing value, from the narrowest set to the broadest.
 EMPTY_OR_WORD = ("", "NULL")
@@ -39,18 +41,18 @@ def null_empty_or_word(text: Column) -> Column:
 
 def null_marker(text: Column) -> Column:
     """Strip the text; what is then empty or a backslash marker becomes null."""
-    return _unless_among(strip(text), MARKERS)
+    return let(strip(text), lambda stripped: _unless_among(stripped, MARKERS))
 
 
 def null_padded_marker(text: Column) -> Column:
     """Like :func:`null_marker`, but text that is kept also keeps its padding."""
-    return F.when(~strip(text).isin(*MARKERS), text)
+    return F.when(~text.rlike(whole("|".join(map(re.escape, MARKERS)))), text)
 
 
 def null_broad(text: Column) -> Column:
     """Strip the text, null every common spelling, and delete backslash markers inside it."""
-    kept = _unless_among(strip(text), BROAD_MARKERS)
-    return F.nullif(delete(delete(kept, "\\\\N"), "\\N"), F.lit(""))
+    kept = let(strip(text), lambda stripped: _unless_among(stripped, BROAD_MARKERS))
+    return let(delete(delete(kept, "\\\\N"), "\\N"), null_empty)
 
 
 def null_special_float_text(text: Column) -> Column:

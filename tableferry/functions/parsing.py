@@ -12,8 +12,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tableferry.functions.nulls import is_finite
-from tableferry.functions.text import delete, strip
+from tableferry.functions.columns import let
+from tableferry.functions.nulls import null_non_finite
+from tableferry.functions.text import delete, strip, whole
 
 INTEGER = r"[+-]?[0-9]++"
 NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -27,11 +28,6 @@ _SECONDS_WIDTH = len("YYYY-MM-DD HH:MM:SS")
 _HEX = r"(?:\\x)?(?:[0-9a-fA-F]{2})*+"
 
 
-def whole(form: str) -> str:
-    """A pattern for text that has ``form`` and nothing else but outer white space."""
-    return rf"\A\p{{IsWhite_Space}}*+(?:{form})\p{{IsWhite_Space}}*+\z"
-
-
 def parse_integer(text: Column) -> Column:
     """A 64-bit integer."""
     return F.when(text.rlike(whole(INTEGER)), strip(text).try_cast("bigint"))
@@ -39,8 +35,7 @@ def parse_integer(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite double, written in decimal or scientific notation."""
-    number = strip(text).try_cast("double")
-    return F.when(text.rlike(whole(NUMBER)), F.when(is_finite(number), number))
+    return let(F.when(text.rlike(whole(NUMBER)), strip(text).try_cast("double")), null_non_finite)
 
 
 def parse_float(text: Column) -> Column:

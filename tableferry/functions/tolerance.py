@@ -12,12 +12,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tableferry.functions.columns import FLOATING
 from tableferry.functions.nulls import is_finite
 from tableferry.functions.parsing import parse_number
-from tableferry.functions.rendering import render, result_kind
 from tableferry.functions.text import strip
 
 _NUMERIC_KINDS = ("int", "float", "bool")
@@ -65,20 +62,6 @@ class Tolerance:
         equal |= self.numbers_close(self._number(source), self._number(target))
         return equal.eqNullSafe(True)
 
-    def values_equal(
-        self, source: Column, source_type: T.DataType, target: Column, target_type: T.DataType
-    ) -> Column:
-        """Whether two typed values are equal. Exact types that both sides share compare exactly."""
-        if isinstance(source_type, FLOATING) and isinstance(target_type, FLOATING):
-            return source.eqNullSafe(target) | self.numbers_close(source, target).eqNullSafe(True)
-        if source_type.simpleString() == target_type.simpleString() != "string":
-            return source.eqNullSafe(target)
-        source, target = render(source, source_type), render(target, target_type)
-        forgiven = self.cells_equal(
-            Cell.of(source, F.lit(result_kind(source_type))), Cell.of(target, F.lit(result_kind(target_type)))
-        )
-        return F.when(source.eqNullSafe(target), True).otherwise(forgiven)
-
     def _number(self, cell: Cell) -> Column:
         if self.numeric_columns_only:
             bit = _bit_of_word(cell.text).cast("double")

@@ -72,7 +72,9 @@ def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     The two smaller tables are joined first, so the skewed claims are shuffled at most once.
     """
     claims, schools, scores = read_tables(spark, data_dir, "meal_claims", "schools", "satscores").values()
-    tested = schools.join(scores, F.col("cds_code") == F.col("cds")).select("cds_code", "school", "county", "avg_scr_math")
+    tested = schools.join(scores, F.col("cds_code") == F.col("cds")).select(
+        "cds_code", "school", "county", "avg_scr_math"
+    )
     joined = spread_join(claims.select("claim_id", "cds_code", "meals"), tested, ["cds_code"])
     return joined.select("claim_id", "cds_code", "meals", "school", "county", "avg_scr_math")
 
@@ -101,7 +103,8 @@ def scalar_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = frpm.select("cds_code", "academic_year", gap.alias("gap")).where("gap IS NOT NULL")
     per_school = gaps.groupBy("cds_code").agg(F.sum("gap").alias("total"), F.count("*").alias("years"))
     mean_gap = per_school.join(schools, "cds_code", "left_semi").select(F.sum("total") / F.sum("years")).scalar()
-    top_county = aggregates.most_frequent(schools.where("status_type = 'Closed'"), "county", 1).select("county").scalar()
+    closed = schools.where("status_type = 'Closed'")
+    top_county = aggregates.most_frequent(closed, "county", 1).select("county").scalar()
     in_county = schools.where(F.col("county") == top_county).select("cds_code", "county", "school")
     return (
         spread_join(gaps, in_county, ["cds_code"])
@@ -131,17 +134,30 @@ def semi_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, exact distinct counts, sums, the mean and extremes over all claims."""
-    return read_table(spark, data_dir, "meal_claims").agg(
+    """Counts, exact distinct counts, sums, the mean and extremes over all claims.
+
+    In one aggregation, two distinct counts would triple the rows and the text minimum would force
+    them through a sort. Totals per school, and a separate count of tokens, need neither.
+    """
+    claims = read_table(spark, data_dir, "meal_claims")
+    subtotals = claims.groupBy("cds_code", "meal_type").agg(
         F.count("*").alias("claims"),
-        F.count("meals").alias("claims_with_meals"),
-        F.count_distinct("cds_code").alias("distinct_schools"),
-        F.count_distinct("claim_uuid").alias("distinct_tokens"),
-        F.sum("meals").alias("total_meals"),
-        F.avg("meals").alias("mean_meals"),
-        F.sum("amount").alias("total_amount"),
+        F.count("meals").alias("with_meals"),
+        F.sum("meals").alias("meals"),
+        F.sum("amount").alias("amount"),
         F.min("served_on").alias("first_day"),
         F.max("served_on").alias("last_day"),
+    )
+    return subtotals.agg(
+        F.zeroifnull(F.sum("claims")).alias("claims"),
+        F.zeroifnull(F.sum("with_meals")).alias("claims_with_meals"),
+        F.count_distinct("cds_code").alias("distinct_schools"),
+        claims.select(F.count_distinct("claim_uuid")).scalar().alias("distinct_tokens"),
+        F.sum("meals").alias("total_meals"),
+        (F.sum("meals") / F.sum("with_meals")).alias("mean_meals"),
+        F.sum("amount").cast("decimal(34,4)").alias("total_amount"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
         F.min("meal_type").alias("lowest_meal_type"),
     )
 
@@ -178,7 +194,9 @@ def conditional_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     local, other = F.count_if(F.col("funding_type") == "Local"), F.count_if(F.col("funding_type") != "Local")
     charters = read_table(spark, data_dir, "schools").where("charter = 1")
     share = dialects.real_quotient(local * 100, other)
-    return charters.groupBy("county").agg(local.alias("local_schools"), other.alias("other_schools"), share.alias("percentage"))
+    return charters.groupBy("county").agg(
+        local.alias("local_schools"), other.alias("other_schools"), share.alias("percentage")
+    )
 
 
 def string_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +209,9 @@ def rank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all claims by their meals: rank, dense rank and row number."""
     claims = read_table(spark, data_dir, "meal_claims").select("claim_id", "meals")
     ranked = ordering.rank_rows(claims, "meals", ["claim_id"], descending=True)
-    return ranked.selectExpr("claim_id", "meals", "rank AS meals_rank", "dense_rank AS meals_dense_rank", "row_position")
+    return ranked.selectExpr(
+        "claim_id", "meals", "rank AS meals_rank", "dense_rank AS meals_dense_rank", "row_position"
+    )
 
 
 def top_n_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +270,9 @@ def casts(spark: SparkSession, data_dir: str) -> DataFrame:
 def conditionals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim's size class by CASE and its payable meals by IF; a null test takes the last branch."""
     meals = F.col("meals")
-    size_class = F.when(meals < 0, "correction").when(meals < 50, "small").when(meals >= 50, "large").otherwise("unknown")
+    size_class = (
+        F.when(meals < 0, "correction").when(meals < 50, "small").when(meals >= 50, "large").otherwise("unknown")
+    )
     payable = F.when(F.col("approved"), meals).otherwise(0)
     claims = read_table(spark, data_dir, "meal_claims")
     return claims.select("claim_id", size_class.alias("size_class"), payable.alias("payable_meals"))
@@ -299,14 +321,23 @@ def current_time_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     submitted = F.col("submitted_at")
     period = F.when(submitted.isNull(), "unknown").when(submitted > F.current_timestamp(), "future").otherwise("past")
     by_period = read_table(spark, data_dir, "meal_claims").groupBy(period.alias("period"))
-    return by_period.agg(F.count("*").alias("claims"), F.min(submitted).alias("earliest"), F.max(submitted).alias("latest"))
+    return by_period.agg(
+        F.count("*").alias("claims"), F.min(submitted).alias("earliest"), F.max(submitted).alias("latest")
+    )
 
 
 def json_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four scalars from each claim's JSON details; broken JSON gives none."""
-    paths = {"channel": "$.channel", "audit_level": "$.audit.level", "audit_passed": "$.audit.passed", "first_flag": "$.flags[0]"}
+    paths = {
+        "channel": "$.channel",
+        "audit_level": "$.audit.level",
+        "audit_passed": "$.audit.passed",
+        "first_flag": "$.flags[0]",
+    }
     claims = read_table(spark, data_dir, "meal_claims").withColumn("document", json_document(F.col("details")))
-    return claims.select("claim_id", *[json_scalar(F.col("document"), path).alias(name) for name, path in paths.items()])
+    return claims.select(
+        "claim_id", *[json_scalar(F.col("document"), path).alias(name) for name, path in paths.items()]
+    )
 
 
 def array_any_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,4 +345,6 @@ def array_any_all(spark: SparkSession, data_dir: str) -> DataFrame:
     any_milk = dialects.any_element(F.col("allergens"), lambda allergen: allergen == "milk")
     all_above = dialects.all_elements(F.col("daily_counts"), lambda count: count > 10)
     claims = read_table(spark, data_dir, "meal_claims")
-    return claims.select("claim_id", any_milk.alias("any_milk"), (~any_milk).alias("none_milk"), all_above.alias("all_above_10"))
+    return claims.select(
+        "claim_id", any_milk.alias("any_milk"), (~any_milk).alias("none_milk"), all_above.alias("all_above_10")
+    )

@@ -14,7 +14,8 @@ _FOLD_ASCII = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
 
 PATTERN_MATCH = f"""
 WITH tests AS (
-    SELECT kind, unnest(['zeb%', '%mir', '%Zébr_k%']) AS pattern FROM (SELECT unnest(['like', 'like_ascii', 'ilike']) AS kind)
+    SELECT kind, unnest(['zeb%', '%mir', '%Zébr_k%']) AS pattern
+    FROM (SELECT unnest(['like', 'like_ascii', 'ilike']) AS kind)
     UNION ALL SELECT 'similar', '(Zeb|Kelv)%(mir|tul)'
 )
 SELECT kind, pattern, count(row_no) AS matching_rows, min(row_no) AS first_row_no
@@ -114,7 +115,8 @@ FROM meal_claims WINDOW by_meals AS (ORDER BY meals DESC NULLS LAST)
 """
 
 TOP_N_PER_GROUP = """
-SELECT claim_id, cds_code, meals, (rank() OVER (PARTITION BY cds_code ORDER BY meals DESC NULLS LAST))::INT AS meals_rank
+SELECT claim_id, cds_code, meals,
+       (rank() OVER (PARTITION BY cds_code ORDER BY meals DESC NULLS LAST))::INT AS meals_rank
 FROM meal_claims QUALIFY meals_rank <= 5
 """
 

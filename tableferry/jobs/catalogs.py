@@ -44,7 +44,9 @@ def sanitize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every column a valid, distinct name, and save each table's primary key under the new names."""
     columns = user_columns(read_table(spark, data_dir, "catalog_columns"))
     work = Workspace.create(spark, "names")
-    named = stage(sanitize_catalog(columns.select(*COLUMN_KEY, "ordinal_position", "pk_position")), work.folder / "columns")
+    named = stage(
+        sanitize_catalog(columns.select(*COLUMN_KEY, "ordinal_position", "pk_position")), work.folder / "columns"
+    )
     primary_keys(named, "new_name").write.parquet(work.path("primary_keys"))
     return named.selectExpr(*COLUMN_KEY, "new_name", "new_name <> column_name AS renamed")
 

@@ -26,7 +26,8 @@ links AS (
 ),
 reach(db_id, table_name, reached) AS (
     SELECT db_id, table_name, table_name FROM listed
-    UNION SELECT r.db_id, r.table_name, l.parent FROM reach r JOIN links l ON l.db_id = r.db_id AND l.table_name = r.reached
+    UNION SELECT r.db_id, r.table_name, l.parent
+    FROM reach r JOIN links l ON l.db_id = r.db_id AND l.table_name = r.reached
 ),
 grouped AS (
     SELECT up.db_id, up.table_name, (count(*) - 1)::INT AS ancestor_count, min(back.table_name) AS group_name,
@@ -37,12 +38,14 @@ grouped AS (
 ),
 group_links AS (
     SELECT DISTINCT l.db_id, c.group_name AS child, p.group_name AS parent
-    FROM links l JOIN grouped c USING (db_id, table_name) JOIN grouped p ON p.db_id = l.db_id AND p.table_name = l.parent
+    FROM links l JOIN grouped c USING (db_id, table_name)
+    JOIN grouped p ON p.db_id = l.db_id AND p.table_name = l.parent
     WHERE c.group_name <> p.group_name
 ),
 depths(db_id, group_name, depth) AS (
     SELECT db_id, group_name, 1 FROM grouped
-    UNION SELECT d.db_id, l.child, d.depth + 1 FROM depths d JOIN group_links l ON l.db_id = d.db_id AND l.parent = d.group_name
+    UNION SELECT d.db_id, l.child, d.depth + 1
+    FROM depths d JOIN group_links l ON l.db_id = d.db_id AND l.parent = d.group_name
 )
 SELECT db_id, table_name, ancestor_count, group_name, group_size, max(depth) AS wave
 FROM grouped JOIN depths USING (db_id, group_name) GROUP BY ALL
@@ -51,7 +54,8 @@ FROM grouped JOIN depths USING (db_id, group_name) GROUP BY ALL
 ALIGN_FOREIGN_KEYS = f"""
 WITH RECURSIVE {_USER_COLUMNS},
 nodes AS (
-    SELECT *, lower(udt_name) AS type, row_number() OVER (ORDER BY db_id, table_name, column_name) AS id FROM user_columns
+    SELECT *, lower(udt_name) AS type, row_number() OVER (ORDER BY db_id, table_name, column_name) AS id
+    FROM user_columns
 ),
 links AS (
     SELECT unnest([c.id, p.id]) AS here, unnest([p.id, c.id]) AS there

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tableferry.execution import labelled, union_all
 from tableferry.functions.tolerance import ABS_1E9
@@ -67,4 +66,4 @@ def reconcile_top_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = ["claim_id", "cds_code", "amount"]
     sides = reconcile.both_sides(claims.select(needed), loaded.select(needed)).where("amount IS NOT NULL")
     by_county = spread_join(sides, schools.select("cds_code", "county"), ["cds_code"]).drop("cds_code")
-    return reconcile.reconcile_top(by_county, ["county"], "claim_id", "amount", 5)
+    return reconcile.reconcile_top(by_county, ["county"], "claim_id", "amount", 5, all_groups_large=True)

@@ -15,11 +15,13 @@ FROM limits LEFT JOIN cells USING (column_name) GROUP BY column_name, declared_l
 
 CHECK_PRIMARY_KEY = """
 WITH keys AS (
-    SELECT 'claims_target' AS table_name, claim_id::VARCHAR AS key_1, NULL::VARCHAR AS key_2, claim_id IS NULL AS has_null
+    SELECT 'claims_target' AS table_name, claim_id::VARCHAR AS key_1, NULL::VARCHAR AS key_2,
+           claim_id IS NULL AS has_null
     FROM claims_target
     UNION ALL SELECT 'frpm', cds_code, academic_year, cds_code IS NULL OR academic_year IS NULL FROM frpm
     UNION ALL
-    SELECT 'lineitem', l_orderkey::VARCHAR, l_linenumber::VARCHAR, l_orderkey IS NULL OR l_linenumber IS NULL FROM lineitem
+    SELECT 'lineitem', l_orderkey::VARCHAR, l_linenumber::VARCHAR, l_orderkey IS NULL OR l_linenumber IS NULL
+    FROM lineitem
 )
 SELECT table_name, key_1, key_2, if(has_null, 'null_key', 'duplicate') AS problem, count(*) AS row_count
 FROM keys GROUP BY table_name, key_1, key_2, has_null HAVING has_null OR count(*) > 1
@@ -28,7 +30,8 @@ FROM keys GROUP BY table_name, key_1, key_2, has_null HAVING has_null OR count(*
 CHECK_FOREIGN_KEYS = """
 WITH used AS (
     SELECT 'frpm' AS table_name, cds_code FROM frpm UNION ALL SELECT 'satscores', cds FROM satscores
-    UNION ALL SELECT 'meal_claims', cds_code FROM meal_claims UNION ALL SELECT 'roster_export', cds_code FROM roster_export
+    UNION ALL SELECT 'meal_claims', cds_code FROM meal_claims
+    UNION ALL SELECT 'roster_export', cds_code FROM roster_export
 )
 SELECT table_name, cds_code AS orphan_value, count(*) AS orphan_rows
 FROM used ANTI JOIN schools USING (cds_code) WHERE cds_code IS NOT NULL GROUP BY table_name, cds_code
@@ -72,7 +75,8 @@ WITH cells AS (
 SELECT claim_id, column_name, 'changed' AS problem, count(*) AS target_rows
 FROM cells WHERE column_name IS NOT NULL GROUP BY claim_id, column_name
 UNION ALL SELECT claim_id, NULL, 'missing', 0 FROM meal_claims ANTI JOIN claims_target USING (claim_id)
-UNION ALL SELECT claim_id, NULL, 'extra', count(*) FROM claims_target ANTI JOIN meal_claims USING (claim_id) GROUP BY claim_id
+UNION ALL SELECT claim_id, NULL, 'extra', count(*)
+FROM claims_target ANTI JOIN meal_claims USING (claim_id) GROUP BY claim_id
 """
 
 RECONCILE_TOTALS = """

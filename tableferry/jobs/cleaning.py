@@ -10,7 +10,7 @@ from tableferry.execution import labelled, union_all
 from tableferry.functions import booleans
 from tableferry.functions.nulls import NULL_POLICIES, null_marker
 from tableferry.functions.parsing import parse_hex, parse_integer
-from tableferry.jobs.estate import Workspace
+from tableferry.jobs.estate import SPECS, Workspace
 from tableferry.migration.transforms import apply_transforms
 from tableferry.model import Database
 from tableferry.operators import cleaning
@@ -19,7 +19,7 @@ from tableferry.plans.conversions import accepted_rows
 from tableferry.plans.routes import ROUTES
 from tableferry.sources.tables import read_table, read_tables
 
-_CLAIM_OFFSETS = {"submitted_at": "utc_offset_min"}
+_CLAIM_OFFSETS = SPECS["meal_claims"].utc_offsets
 
 
 def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,8 @@ def normalize_booleans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_special_floats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims with NaN and infinite rates as null; the same words in their notes stay."""
-    return cleaning.null_special_floats(read_table(spark, data_dir, "meal_claims").select("claim_id", "unit_rate", "note"))
+    claims = read_table(spark, data_dir, "meal_claims")
+    return cleaning.null_special_floats(claims.select("claim_id", "unit_rate", "note"))
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,9 @@ def convert_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     both = labelled(signatures, table_name="meal_claims").unionByName(labelled(badges, table_name="roster_export"))
     staged = cleaning.binary_to_hex(both).withColumn("payload", F.unhex("hex_text"))
-    return staged.selectExpr("table_name", "row_id", "hex_text", "payload", "length(payload) AS byte_count", "malformed")
+    return staged.selectExpr(
+        "table_name", "row_id", "hex_text", "payload", "length(payload) AS byte_count", "malformed"
+    )
 
 
 def conform_direct(spark: SparkSession, data_dir: str) -> DataFrame:

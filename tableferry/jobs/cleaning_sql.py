@@ -67,7 +67,8 @@ staged AS (
     FROM meal_claims
     UNION ALL
     SELECT 'roster_export', row_no,
-           if(regexp_full_match(digits, '(\\x)?([0-9a-fA-F][0-9a-fA-F])*'), lower(replace(digits, '\x', '')), NULL) AS sound,
+           if(regexp_full_match(digits, '(\\x)?([0-9a-fA-F][0-9a-fA-F])*'),
+              lower(replace(digits, '\x', '')), NULL) AS sound,
            {form.fails("digits", "sound")}
     FROM badges
 )

@@ -135,7 +135,9 @@ def resume_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_rows_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the load of which school served what on which day, a table with repeats and no key."""
     columns = ["cds_code", "served_on", "meal_type"]
-    claims, loaded = (rows.select(columns) for rows in read_tables(spark, data_dir, "meal_claims", "claims_target").values())
+    claims, loaded = (
+        rows.select(columns) for rows in read_tables(spark, data_dir, "meal_claims", "claims_target").values()
+    )
     target = _working_copy(loaded)
     appended = repair.resume_rows_keyless(claims, target, _CLAIMS)
     after = target.read(_CLAIMS).groupBy(F.struct(*columns).alias("row")).agg(F.count("*").alias("copies_after"))

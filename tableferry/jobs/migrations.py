@@ -23,7 +23,7 @@ from tableferry.operators.reconcile import require_same_rows
 from tableferry.plans.advisors import ModelAdvisor, cautious_advisor
 from tableferry.plans.plan import ColumnPlan, MigrationPlan, TablePlan
 from tableferry.snapshots import snapshot
-from tableferry.sources.tables import read_tables
+from tableferry.sources.tables import read_table, read_tables
 
 _ROSTER_KINDS = {
     "enrol_id": "integer",
@@ -130,17 +130,20 @@ def replay_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     first = migrate("sqlite_to_pg", roster, work.target("first"), work.path(), plan=plan)
     replayed = replay(first.folder.path, work.target("second")).target.read("roster_export")
     require_same_rows(first.target.read("roster_export"), replayed, "the replayed roster")
-    return replayed.select("row_no", "enrol_id", "cds_code", "full_name", "days_present", "score", "enrolled_on", "remarks")
+    return replayed.select(
+        "row_no", "enrol_id", "cds_code", "full_name", "days_present", "score", "enrolled_on", "remarks"
+    )
 
 
 def multi_hop_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the claims through three engines in a row, and show per hop and column what changed."""
-    claims = Database(read_tables(spark, data_dir, "meal_claims"))
+    claims = read_table(spark, data_dir, "meal_claims")
     work = Workspace.create(spark, "hops")
     hops = [(route, work.target(route)) for route in ("sqlite_to_pg", "pg_to_bigquery", "bigquery_to_pg")]
+    migrations = migrate_through(Database({"meal_claims": claims}), hops, work.path())
     return union_all(
-        labelled(column_drift(claims.tables["meal_claims"], migration.target.read("meal_claims"), ["claim_id"]), hop=hop)
-        for hop, migration in enumerate(migrate_through(claims, hops, work.path()), 1)
+        labelled(column_drift(claims, migration.target.read("meal_claims"), ["claim_id"]), hop=hop)
+        for hop, migration in enumerate(migrations, 1)
     )
 
 
@@ -153,7 +156,13 @@ def refine_migration_plan(spark: SparkSession, data_dir: str, model: LanguageMod
     work = Workspace.create(spark, "refinement")
     advisor = ModelAdvisor(model) if model else cautious_advisor
     refinement = refine_migration(
-        "sqlite_to_pg", source, work.target(), work.path(), advisor=advisor, tolerated_share=0.01, snapshot_format="parquet"
+        "sqlite_to_pg",
+        source,
+        work.target(),
+        work.path(),
+        advisor=advisor,
+        tolerated_share=0.01,
+        snapshot_format="parquet",
     )
     return refinement.history()
 
@@ -170,7 +179,9 @@ def _lenient_roster_plan(roster: DataFrame) -> MigrationPlan:
     renames = {"pupil_name": "full_name"}
     readers = {"days_present": "integer", "score": "number", "enrolled_on": "date"}
     columns = tuple(
-        ColumnPlan(name, renames.get(name, name), ("null_empty",) if name in text else (), readers.get(name), lenient=True)
+        ColumnPlan(
+            name, renames.get(name, name), ("null_empty",) if name in text else (), readers.get(name), lenient=True
+        )
         for name in roster.columns
     )
     return MigrationPlan(POSTGRESQL.name, (TablePlan("roster_export", "roster_export", columns),))

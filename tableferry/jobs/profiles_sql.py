@@ -34,7 +34,8 @@ WHERE if(section = 'first', place <= 5, total_rows > 5 AND place > total_rows -
 
 WIDEST_COLUMNS = f"""
 WITH {form.cells_of("schools", "frpm", "roster_export", "meal_claims")},
-lengths AS (SELECT table_name, column_name, ordinal, {_LONGEST} AS max_length FROM cells WHERE type = 'VARCHAR' GROUP BY ALL)
+lengths AS (SELECT table_name, column_name, ordinal, {_LONGEST} AS max_length
+FROM cells WHERE type = 'VARCHAR' GROUP BY ALL)
 SELECT table_name, (row_number() OVER (PARTITION BY table_name ORDER BY max_length DESC, ordinal))::INT AS place,
        column_name, max_length
 FROM lengths WHERE max_length > 0 QUALIFY place <= 20

@@ -33,7 +33,9 @@ def extract_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     question_sets = deliveries(spark, data_dir, "questions.json")
     work = Workspace.create(spark, "workload")
     write_csv(files.unreadable_question_files(question_sets), work.path("unreadable_files"))
-    return _through_csv(files.extract_workload(files.read_questions(question_sets), "school_meals"), work.path("workload"))
+    return _through_csv(
+        files.extract_workload(files.read_questions(question_sets), "school_meals"), work.path("workload")
+    )
 
 
 def workload_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,9 @@ def validate_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try each query's candidate translations on the school tables, and write the report."""
     schools = SparkDatabase(database(spark, data_dir, *SCHOOL_TABLES))
     path = Workspace.create(spark, "validation").path(validation.REPORT_NAME)
-    outcome = validation.validate_workload(_workload(spark, data_dir), schools, schools, "sqlite_to_pg", report_path=path)
+    outcome = validation.validate_workload(
+        _workload(spark, data_dir), schools, schools, "sqlite_to_pg", report_path=path
+    )
     return outcome.report.withColumnRenamed("question_id", "pair_id")
 
 
@@ -83,7 +87,9 @@ def migrate_with_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = {name: TableSpec(spec.primary_key, spec.foreign_keys) for name, spec in SPECS.items()}
     source = Database(read_tables(spark, data_dir, *SCHOOL_TABLES), keys)
     work = Workspace.create(spark, "migration")
-    _, outcome = validation.migrate_with_queries("sqlite_to_pg", source, work.target(), _workload(spark, data_dir), work.path())
+    _, outcome = validation.migrate_with_queries(
+        "sqlite_to_pg", source, work.target(), _workload(spark, data_dir), work.path()
+    )
     return outcome.report.selectExpr("question_id AS pair_id", "status", "attempts", "source_rows", "dest_rows")
 
 
@@ -94,7 +100,10 @@ def translate_workload(spark: SparkSession, data_dir: str, model: LanguageModel
     """
     source, route = database(spark, data_dir, *SCHOOL_TABLES), ROUTES["sqlite_to_spanner"]
     target = Database(
-        {name: accepted_rows(conform_route(rows, route, source.spec(name).kinds)) for name, rows in source.tables.items()}
+        {
+            name: accepted_rows(conform_route(rows, route, source.spec(name).kinds))
+            for name, rows in source.tables.items()
+        }
     )
     translator = RemedyTranslator.from_sqlite(target)
     if model:

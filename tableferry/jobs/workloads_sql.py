@@ -6,7 +6,8 @@ READ_WORKLOAD = rf"""
 WITH {form.csv_files("queries.csv")},
 lines AS (
     SELECT folder, file_name, generate_subscripts(parts, 1) - 1 AS entry_no, {form.strip("unnest(parts)")} AS line
-    FROM (SELECT *, regexp_split_to_array(file_text, '\r\n|\r|\n') AS parts FROM inbox_files WHERE file_name = 'queries.sql')
+    FROM (SELECT *, regexp_split_to_array(file_text, '\r\n|\r|\n') AS parts
+    FROM inbox_files WHERE file_name = 'queries.sql')
 )
 SELECT folder, file_name, record_no - 1 AS entry_no, coalesce({form.cell("question_id")}, '') AS question_id,
        {form.cell("source_query")} AS source_query
@@ -19,7 +20,8 @@ WHERE line <> '' AND NOT starts_with(line, '--') AND NOT starts_with(line, '#')
 _QUESTIONS = f"""
     questions AS (
         SELECT * FROM (
-            SELECT folder, unnest(json_extract(if({form.is_json("file_text")}, {form.strip("file_text")}, '[]'), '$[*]')) AS entry
+            SELECT folder, if({form.is_json("file_text")}, {form.strip("file_text")}, '[]') AS document,
+                   unnest(json_extract(document, '$[*]')) AS entry
             FROM inbox_files WHERE file_name = 'questions.json'
         )
         WHERE json_type(entry) = 'OBJECT'
@@ -86,7 +88,8 @@ _PAIRS = f"""
         WHERE r.attempt = 0 AND NOT failed
     ),
     target_side AS (
-        SELECT question_id, attempt, row_no, cells FROM pairs JOIN result_rows USING (question_id, attempt) WHERE NOT failed
+        SELECT question_id, attempt, row_no, cells
+        FROM pairs JOIN result_rows USING (question_id, attempt) WHERE NOT failed
     ),
     aligned AS (
         SELECT question_id, attempt, row_no, s.cells AS source_cells, t.cells AS target_cells
@@ -100,7 +103,8 @@ _PAIRS = f"""
                {form.number("source_value")} AS x, {form.number("target_value")} AS y,
                CASE a WHEN 'True' THEN 1 WHEN 'False' THEN 0 END AS a_bit,
                CASE b WHEN 'True' THEN 1 WHEN 'False' THEN 0 END AS b_bit
-        FROM (SELECT *, unnest(generate_series(1, greatest(len(source_cells), len(target_cells)))) AS column_no FROM aligned)
+        FROM (SELECT *, unnest(generate_series(1, greatest(len(source_cells), len(target_cells)))) AS column_no
+        FROM aligned)
         JOIN pairs USING (question_id, attempt)
     )"""
 
@@ -114,7 +118,8 @@ _TYPED_1E6 = (
 )
 _WAREHOUSE_ROUTE = "route IN ('pg_to_bigquery', 'bigquery_to_pg')"
 _BY_ROUTE = f"""
-    CASE WHEN route IN ('sqlite_to_pg', 'pg_to_spanner') THEN {_ABS_1E9} WHEN route = 'sqlite_to_spanner' THEN {_ABS_1E9_BOOL}
+    CASE WHEN route IN ('sqlite_to_pg', 'pg_to_spanner') THEN {_ABS_1E9}
+         WHEN route = 'sqlite_to_spanner' THEN {_ABS_1E9_BOOL}
          WHEN route = 'sqlite_to_mysql' THEN {_ABS_1E6} WHEN route = 'pg_to_mysql' THEN {_REL_1E4}
          WHEN {_WAREHOUSE_ROUTE} THEN {_TYPED_1E6} END"""
 
@@ -173,7 +178,8 @@ def _left_over(side: str, other: str) -> str:
 
 COMPARE_UNORDERED = f"""
 WITH {_PAIRS},
-moved AS (SELECT DISTINCT question_id, attempt, true AS moved FROM aligned WHERE source_cells IS DISTINCT FROM target_cells)
+moved AS (SELECT DISTINCT question_id, attempt, true AS moved FROM aligned WHERE source_cells IS DISTINCT
+FROM target_cells)
 SELECT question_id, attempt, coalesce(s.n, 0) AS only_in_source, coalesce(t.n, 0) AS only_in_target,
        CASE WHEN s.n > 0 OR t.n > 0 THEN 'different' WHEN m.moved THEN 'reordered' ELSE 'identical' END AS verdict
 FROM pairs LEFT JOIN {_left_over("source_side", "target_side")} s USING (question_id, attempt)
@@ -194,7 +200,8 @@ candidates AS (
 ),
 last_tried AS (
     SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY attempt) AS tried FROM candidates
-    QUALIFY attempt = coalesce(min(attempt) FILTER (matched) OVER (PARTITION BY question_id), max(attempt) OVER (PARTITION BY question_id))
+    QUALIFY attempt = coalesce(min(attempt) FILTER (matched) OVER (PARTITION BY question_id),
+                               max(attempt) OVER (PARTITION BY question_id))
 )
 SELECT question_id, coalesce(s.query_text, '') AS source_query, coalesce(c.query_text, '') AS converted_query,
        CASE WHEN s.attempt IS NULL OR s.error_text IS NOT NULL THEN 'unable_to_match'

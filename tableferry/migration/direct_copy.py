@@ -5,16 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql.types import DecimalType
-
 from tableferry.engines import MYSQL
 from tableferry.execution import DEFAULT_WORKERS
-from tableferry.functions.columns import columns_of_type
 from tableferry.migration.ledger import Ledger
 from tableferry.migration.loading import Loader, TableLoad
 from tableferry.migration.outcome import recorded_run
 from tableferry.model import Database, TableDefinition
 from tableferry.operators.cleaning import conform_direct
+from tableferry.plans.type_map import direct_types
 from tableferry.sinks.target import DEFAULT_BATCH_SIZE, Target
 from tableferry.storage import Location
 
@@ -41,8 +39,8 @@ def copy_database(
     for name, rows in source.tables.items():
         spec = source.spec(name)
         converted[name] = conform_direct(rows, zone, spec.utc_offsets)
-        as_text = {column: "TEXT" for column in columns_of_type(rows, DecimalType) if column not in spec.primary_key}
-        definitions.append(TableDefinition(name, converted[name].schema, spec.primary_key, (), MYSQL.name, as_text))
+        types = direct_types(rows.schema, spec)
+        definitions.append(TableDefinition(name, converted[name].schema, spec.primary_key, (), MYSQL.name, types))
 
     offsets = {name: spec.utc_offsets for name, spec in source.specs.items() if spec.utc_offsets}
     loader = Loader(

@@ -14,7 +14,7 @@ from tableferry.model import ForeignKey
 from tableferry.operators.constraints import add_reason, check_foreign_key, is_rejected, mark_repeats
 from tableferry.operators.dependencies import table_groups
 from tableferry.operators.joins import Lookup
-from tableferry.operators.keys import add_surrogate_key
+from tableferry.operators.keys import add_surrogate_key, has_repeats
 from tableferry.plans.plan import MigrationPlan, TablePlan
 from tableferry.storage import Location
 
@@ -34,15 +34,16 @@ def enforce_primary_key(rows: DataFrame, plan: TablePlan) -> DataFrame:
 
     row_number = plan.row_number
     if row_number is None:
-        keys = rows.where(~is_rejected()).groupBy(*map(quoted, plan.primary_key))
-        if keys.agg(F.count("*").alias("__copies")).where("__copies > 1").isEmpty():
+        if not has_repeats(rows.where(~is_rejected()), plan.primary_key):
             return rows
         rows, row_number = add_surrogate_key(rows, name="__place"), "__place"
     marked = mark_repeats(rows, plan.primary_key, row_number, "__repeat", among=~is_rejected())
     return add_reason(marked, "duplicate_key", F.col("__repeat")).drop("__repeat", "__place")
 
 
-def enforce_foreign_keys(tables: Mapping[str, DataFrame], plan: MigrationPlan, folder: Location) -> dict[str, DataFrame]:
+def enforce_foreign_keys(
+    tables: Mapping[str, DataFrame], plan: MigrationPlan, folder: Location
+) -> dict[str, DataFrame]:
     """Reject the rows whose parent row is absent or is itself rejected."""
     tables = dict(tables)
     groups = list(table_groups({table.name: [key.parent for key in table.foreign_keys] for table in plan.tables}))

@@ -91,7 +91,9 @@ def sync_target(source: DataFrame, target: Target, table: str, key: Sequence[str
         source.withColumn("__wanted", F.lit(True))
         .join(found, list(key), "full")
         .withColumn("__action", action)
-        .withColumns({name: F.when(F.col("__action") == "keep", F.col("__found")[name]).otherwise(column(name)) for name in kept})
+        .withColumns(
+            {name: F.when(F.col("__action") == "keep", F.col("__found")[name]).otherwise(column(name)) for name in kept}
+        )
         .drop("__wanted", "__found")
     )
     merged = stage(merged, scratch_folder(source.sparkSession, "merge"))

@@ -48,7 +48,8 @@ def apply_transforms(source: Database, transforms: Mapping[str, Transform], outp
         except Exception as error:
             return _Outcome(name, False, rows.count(), error_text=error_text(error))
         copies = count_copies(_fingerprints(rows), _fingerprints(output.read(name)))
-        rows_in, changed = copies.agg(F.sum("source_copies"), F.expr("sum(greatest(target_copies - source_copies, 0))")).first()
+        new_rows = F.expr("sum(greatest(target_copies - source_copies, 0))")
+        rows_in, changed = copies.agg(F.sum("source_copies"), new_rows).first()
         return _Outcome(name, True, rows_in or 0, written, changed or 0)
 
     outcomes = run_each(source.spark, convert, source.tables)

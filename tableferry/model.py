@@ -33,6 +33,7 @@ class TableSpec:
     json or binary. ``row_number`` names a unique, filled integer column that gives the export
     order; of several rows with one key, the first in that order loads. ``utc_offsets`` names,
     for a timestamp column, the column with its source session's offset in minutes.
+    ``declared_types`` holds the source's own type names, where they are known.
     """
 
     primary_key: tuple[str, ...] = ()
@@ -40,6 +41,7 @@ class TableSpec:
     kinds: Mapping[str, str] = field(default_factory=dict)
     row_number: str | None = None
     utc_offsets: Mapping[str, str] = field(default_factory=dict)
+    declared_types: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> TableSpec:

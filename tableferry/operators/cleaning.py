@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tableferry.functions import nulls, parsing, temporal, text
 from tableferry.functions.booleans import BOOLEAN_POLICIES, is_truthy
-from tableferry.functions.columns import FLOATING, NESTED, column, columns_of_type, labels_where
+from tableferry.functions.columns import FLOATING, NESTED, column, columns_of_type, labels_where, let
 from tableferry.functions.json_text import is_json, to_json_text
 from tableferry.functions.rendering import decimal_text, hex_text
 
@@ -29,7 +29,7 @@ PARSERS: dict[str, Conversion] = {
 TEMPORAL_STYLES: dict[str, Conversion] = {
     "date": lambda cell: parsing.parse_date(cell).cast("string"),
     "datetime": lambda cell: temporal.datetime_text(parsing.parse_wall_clock(cell)),
-    "iso": lambda cell: temporal.iso_text(parsing.parse_instant(cell)),
+    "iso": lambda cell: let(parsing.parse_instant(cell), temporal.iso_text),
 }
 
 

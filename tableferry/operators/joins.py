@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.execution import measured_checkpoint
@@ -51,6 +51,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], min_piece_rows: int = MIN_PIE
     }
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str], min_piece_rows: int = MIN_PIECE_ROWS) -> Column | None:
+    """A condition that is true for the rows of hot keys, or None if there are none."""
+    hashes = ", ".join(f"{key}L" for key in hot_keys(rows, keys, min_piece_rows))
+    return F.expr(f"{_key_hash(keys)} IN ({hashes})") if hashes else None
+
+
 def spread_join(
     many: DataFrame,
     few: DataFrame,

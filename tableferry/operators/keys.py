@@ -62,20 +62,27 @@ def infer_keys(rows: DataFrame, columns: Sequence[str], max_columns: int = 1) ->
 
     One row per ``candidate``, with ``null_rows``, ``distinct_values``, ``is_key`` and ``proposed``.
     """
+    candidates = key_candidates(columns, max_columns)
+    names = [quoted(name) for name in columns]
+    values = rows.groupingSets([list(map(quoted, candidate)) for candidate in candidates], *names).agg(
+        F.grouping_id().alias("__left_out"), F.count("*").alias("__rows")
+    )
     tests = []
-    for candidate in key_candidates(columns, max_columns):
-        names = ", ".join(map(quoted, candidate))
+    for candidate in candidates:
+        left_out = int("".join("0" if name in candidate else "1" for name in columns), 2)
+        own = f"__left_out = {left_out}"
+        filled = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in candidate)
         tests.append(
             F.struct(
                 F.lit(",".join(candidate)).alias("candidate"),
-                F.expr(f"count(*) - count({names}) AS null_rows"),
-                F.expr(f"count(DISTINCT {names}) AS distinct_values"),
-                F.expr(f"count(*) > 0 AND count(DISTINCT {names}) = count(*) AS is_key"),
+                F.expr(f"coalesce(sum(if({own} AND NOT ({filled}), __rows, 0)), 0) AS null_rows"),
+                F.expr(f"count_if({own} AND {filled}) AS distinct_values"),
+                F.expr(f"coalesce(every(NOT {own} OR ({filled} AND __rows = 1)), false) AS is_key"),
             )
         )
     best = F.get(F.filter("tests", lambda test: test["is_key"]), 0)["candidate"]
     return (
-        rows.agg(F.array(*tests).alias("tests"))
+        values.agg(F.array(*tests).alias("tests"))
         .select(F.inline("tests"), best.alias("best"))
         .withColumn("proposed", F.col("candidate").eqNullSafe(F.col("best")))
         .drop("best")
@@ -83,12 +90,16 @@ def infer_keys(rows: DataFrame, columns: Sequence[str], max_columns: int = 1) ->
 
 
 def propose_key(rows: DataFrame, columns: Sequence[str]) -> str | None:
-    """The best single-column key among ``columns``; only shortlisted ones are counted exactly."""
+    """The best single-column key among ``columns``; shortlisted ones are tested exactly until one passes."""
     if not columns:
         return None
     likely = [row.column_name for row in shortlist_keys(rows, columns).where("shortlisted").collect()]
-    proposed = infer_keys(rows, likely).where("proposed").first() if likely else None
-    return proposed.candidate if proposed else None
+    return next((name for (name,) in key_candidates(likely) if not has_repeats(rows, [name])), None)
+
+
+def has_repeats(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether any value of the key occurs twice."""
+    return not rows.groupBy(*map(quoted, key)).agg(F.count("*").alias("__rows")).where("__rows > 1").isEmpty()
 
 
 def add_surrogate_key(rows: DataFrame, order_by: Sequence[str] = (), name: str = "generated_id") -> DataFrame:

@@ -64,7 +64,9 @@ def infer_kinds(rows: DataFrame, columns: Sequence[str], min_share: float = MIN_
     def verdict(kind: str, fitting: str) -> Column:
         return F.struct(F.lit(kind).alias("kind"), F.col(fitting).alias("fitting_cells"))
 
-    best = F.when(F.expr(f"filled_cells = 0 OR codes > filled_cells * {_MAX_CODE_SHARE}"), verdict("text", "filled_cells"))
+    best = F.when(
+        F.expr(f"filled_cells = 0 OR codes > filled_cells * {_MAX_CODE_SHARE}"), verdict("text", "filled_cells")
+    )
     for kind in _KINDS:
         best = best.when(F.col(kind) >= F.col("filled_cells") * min_share, verdict(kind, kind))
     chosen = counts.withColumn("best", best.otherwise(verdict("text", "filled_cells")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tableferry.execution import checkpoint, measured_checkpoint, small_frame
 from tableferry.functions.columns import column, quoted
 from tableferry.functions.dialects import NULLS_ARE_SMALLEST, sort_key
-from tableferry.operators.joins import Lookup
+from tableferry.operators.joins import MIN_PIECE_ROWS, Lookup, has_hot_key
 
 # monotonically_increasing_id keeps the partition above this many bits of row number.
 _ROW_BITS = 33
@@ -71,7 +71,9 @@ def positions_by_dialect(rows: DataFrame, value: str, tie_break: Sequence[str],
     runs of equal values, so one sort is enough and the others follow by arithmetic.
     """
     placed = with_position(rows, [column(value).asc_nulls_first(), *tie_break], "__place")
-    runs = Lookup.of(placed.groupBy(quoted(value)).agg(F.min("__place").alias("__from"), F.max("__place").alias("__to")))
+    runs = Lookup.of(
+        placed.groupBy(quoted(value)).agg(F.min("__place").alias("__from"), F.max("__place").alias("__to"))
+    )
     is_null = column(value).isNull()
     total, nulls = (count or 0 for count in runs.rows.agg(F.max("__to"), F.max(F.when(is_null, F.col("__to")))).first())
 
@@ -92,29 +94,43 @@ def positions_by_dialect(rows: DataFrame, value: str, tie_break: Sequence[str],
     return joined.select(*map(quoted, rows.columns), F.inline(F.array(*orders)))
 
 
-def top_ranked(rows: DataFrame, groups: Sequence[str], value: str, n: int, name: str = "rank") -> DataFrame:
+def top_ranked(
+    rows: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    n: int,
+    name: str = "rank",
+    *,
+    all_groups_large: bool = False,
+    min_piece_rows: int = MIN_PIECE_ROWS,
+) -> DataFrame:
     """The rows whose rank by ``value``, descending with nulls last, is at most ``n`` in their group.
 
-    Each input partition first drops the rows it can rule out alone. The ranks are then settled on
-    no more than ``n`` rows per group and partition and joined back, so even a group in which
-    everything ties is never gathered in one task.
+    A hot group is first ranked piece by piece. Its true ranks are then settled on no more than ``n``
+    rows per piece and joined back, so even a group in which everything ties is never gathered in one
+    task. ``all_groups_large`` treats every group that way, and saves the pass that finds the hot ones.
     """
-    order = column(value).desc_nulls_last()
-    keys = [quoted(group) for group in groups]
-    contenders = checkpoint(
-        rows.withColumn("__origin", F.spark_partition_id())
-        .withColumn(name, F.rank().over(Window.partitionBy(*keys, "__origin").orderBy(order)))
+    order, keys = column(value).desc_nulls_last(), [quoted(group) for group in groups]
+    in_group = Window.partitionBy(*keys).orderBy(order)
+    is_hot = F.lit(True) if all_groups_large else has_hot_key(rows, groups, min_piece_rows)
+    if is_hot is None:
+        return rows.withColumn(name, F.rank().over(in_group)).where(column(name) <= n)
+
+    best_of_pieces = checkpoint(
+        rows.withColumn("__piece", F.when(is_hot, F.spark_partition_id()))
+        .withColumn(name, F.rank().over(Window.partitionBy(*keys, "__piece").orderBy(order)))
         .where(column(name) <= n)
-        .drop("__origin", name)
+        .drop("__piece")
     )
-    in_group = Window.partitionBy(*keys).orderBy(order)
+    contenders = best_of_pieces.where(is_hot).drop(name)
     ranks = (
         contenders.select(*keys, quoted(value), F.row_number().over(in_group).alias("__place"))
         .where(F.col("__place") <= n)
         .groupBy(*keys, quoted(value))
         .agg(F.min("__place").alias(name))
     )
-    return Lookup.of(ranks).join_to(contenders, [*groups, value], "inner", null_safe=True)
+    settled = Lookup.of(ranks).join_to(contenders, [*groups, value], "inner", null_safe=True)
+    return best_of_pieces.where(~is_hot).unionByName(settled)
 
 
 def page(rows: DataFrame, order_by: Sequence[Column | str], size: int, skip: int = 0) -> DataFrame:

@@ -39,6 +39,9 @@ MEASURES = {
     "max_text_length": Measure("coalesce(max(length({column})), 0)", "int", (T.StringType,)),
     "max_bytes": Measure("coalesce(max(octet_length({column})), 0)", "int", (T.StringType, T.BinaryType)),
     "geometry_cells": Measure("count_if({column} RLIKE r'{geometry}')", "bigint", (T.StringType,)),
+    "ten_digit_cells": Measure(
+        r"count_if(octet_length({column}) > 9 AND {column} RLIKE r'\A(?:\D*+\d){{10}}')", "bigint", (T.StringType,)
+    ),
     "wide_integers": Measure("count_if({column} < -2147483648 OR {column} > 2147483647)", "bigint", (T.IntegralType,)),
 }
 
@@ -65,7 +68,9 @@ def profile_aggregate(
         values = [f"string(X'{field.name.encode().hex()}')", str(ordinal), f"'{field.dataType.typeName()}'"]
         for measure in map(MEASURES.__getitem__, measures):
             applies = isinstance(field.dataType, measure.applies_to)
-            values.append(measure.sql.format(column=name, text=f"string({name})", geometry=_GEOMETRY) if applies else "0")
+            values.append(
+                measure.sql.format(column=name, text=f"string({name})", geometry=_GEOMETRY) if applies else "0"
+            )
         rows.append(f"CAST(struct({', '.join(values)}) AS struct<{profile_schema(measures)}>)")
     return F.expr(f"CAST(array({', '.join(rows)}) AS array<struct<{profile_schema(measures)}>>)")
 
@@ -86,7 +91,9 @@ def profile_tables(
 
 def sample_rows(rows: DataFrame, order_by: Sequence[str] = (), count: int = 5, cell_width: int = 200) -> DataFrame:
     """A table's first ``count`` rows and, given an order, its last, as abbreviated text by ``section``."""
-    cells = [abbreviate(render(column(field.name), field.dataType), cell_width).alias(field.name) for field in rows.schema]
+    cells = [
+        abbreviate(render(column(field.name), field.dataType), cell_width).alias(field.name) for field in rows.schema
+    ]
     ends = {"first": rows}
     if order_by:
         keys = [quoted(name) for name in order_by]

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from tableferry.errors import VerificationError
 from tableferry.execution import labelled
-from tableferry.functions.columns import column, quoted, row_hash
-from tableferry.functions.rendering import render
-from tableferry.functions.tolerance import Tolerance
+from tableferry.functions.columns import FLOATING, column, quoted, row_hash
+from tableferry.functions.rendering import render, result_kind
+from tableferry.functions.tolerance import Cell, Tolerance
 from tableferry.operators.joins import spread_join
 from tableferry.operators.ordering import top_ranked
 
@@ -63,12 +64,14 @@ def reconcile_totals(source: DataFrame, target: DataFrame, groups: Sequence[str]
     return grouped.agg(*totals).withColumn("matched", _sides_agree(["rows", *sums]))
 
 
-def reconcile_top(sides: DataFrame, groups: Sequence[str], key: str, value: str, n: int) -> DataFrame:
+def reconcile_top(
+    sides: DataFrame, groups: Sequence[str], key: str, value: str, n: int, *, all_groups_large: bool = False
+) -> DataFrame:
     """Whether each group's ``n`` highest ranks hold the same keys and values on both sides.
 
     ``sides`` is shaped by :func:`both_sides`. A key that a side keeps twice takes its best rank.
     """
-    ranked = top_ranked(sides, [SIDE, *groups], value, n)
+    ranked = top_ranked(sides, [*groups, SIDE], value, n, all_groups_large=all_groups_large)
     best = [F.min(on_side(side, F.col("rank"))).alias(f"{side}_rank") for side in SIDES]
     best += [F.max(on_side(side, column(value))).alias(f"{side}_{value}") for side in SIDES]
     return ranked.groupBy(*map(quoted, [*groups, key])).agg(*best).withColumn("matched", _sides_agree(["rank", value]))
@@ -84,19 +87,18 @@ def diff_cells_by_key(
     """
     originals = source.select(*map(quoted, key), F.struct(*map(quoted, columns)).alias("__source"))
     copies = target.select(*map(quoted, key), F.struct(*map(quoted, columns)).alias("__target"))
-    paired = spread_join(copies, originals, key, "full")
-    types = [{field.name: field.dataType for field in rows.schema} for rows in (source, target)]
-    findings = (
-        F.when(F.isnull("__target"), F.array(_finding("missing")))
-        .when(F.isnull("__source"), F.array(_finding("extra")))
-        .otherwise(F.array(*[_changed_cell(name, types[0], types[1], tolerance) for name in columns]))
+    cells = [_unequal_cell(source.schema[name], target.schema[name], tolerance) for name in columns]
+    suspects = (
+        F.when(F.isnull("__target"), F.array(_suspect("missing")))
+        .when(F.isnull("__source"), F.array(_suspect("extra")))
+        .otherwise(F.array(*cells))
     )
-    if all(types[0][name] == types[1][name] for name in columns):
-        paired = paired.where("NOT __source <=> __target")
+    printed = [Cell.of(F.col(f"{side}_value"), F.col(f"{side}_kind")) for side in SIDES]
     return (
-        paired.select(*map(quoted, key), F.explode(findings).alias("finding"))
-        .where("finding IS NOT NULL")
-        .select(*map(quoted, key), "finding.*")
+        spread_join(copies, originals, key, "full")
+        .select(*map(quoted, key), F.inline(suspects))
+        .where("problem IS NOT NULL")
+        .where(F.isnull("source_kind") | ~tolerance.cells_equal(*printed))
         .groupBy(*map(quoted, key), "column_name", "problem")
         .agg(
             F.expr("count_if(problem <> 'missing') AS target_rows"),
@@ -106,18 +108,29 @@ def diff_cells_by_key(
     )
 
 
-def _changed_cell(name: str, source_types: Mapping, target_types: Mapping, tolerance: Tolerance) -> Column:
+def _unequal_cell(source_field: StructField, target_field: StructField, tolerance: Tolerance) -> Column:
+    """A suspect for a pair of cells, or null if they are plainly equal.
+
+    Cells of one type, other than text, are settled here. The others carry their kinds, and go on to
+    be compared as printed text.
+    """
+    name, types = source_field.name, (source_field.dataType, target_field.dataType)
     source, target = F.col("__source")[name], F.col("__target")[name]
-    equal = tolerance.values_equal(source, source_types[name], target, target_types[name])
-    shown = render(source, source_types[name]), render(target, target_types[name])
-    return F.when(~equal, _finding("changed", name, *shown))
+    shown = list(map(render, (source, target), types))
+    if isinstance(types[0], StringType) or types[0].simpleString() != types[1].simpleString():
+        return F.when(~shown[0].eqNullSafe(shown[1]), _suspect("changed", name, shown, list(map(result_kind, types))))
+    equal = source.eqNullSafe(target)
+    if isinstance(types[0], FLOATING):
+        equal |= tolerance.numbers_close(source, target).eqNullSafe(True)
+    return F.when(~equal, _suspect("changed", name, shown))
 
 
-def _finding(
-    problem: str, name: str | None = None, source_value: Column | None = None, target_value: Column | None = None
+def _suspect(
+    problem: str, name: str | None = None, values: Sequence = (None, None), kinds: Sequence = (None, None)
 ) -> Column:
-    finding = F.struct(F.lit(name), F.lit(problem), F.lit(source_value), F.lit(target_value))
-    return finding.cast("struct<column_name: string, problem: string, source_value: string, target_value: string>")
+    names = ("problem", "column_name", "source_value", "target_value", "source_kind", "target_kind")
+    fields = F.struct(*map(F.lit, (problem, name, *values, *kinds)))
+    return fields.cast(f"struct<{', '.join(f'{field}: string' for field in names)}>")
 
 
 def _sides_agree(figures: Sequence[str]) -> Column:

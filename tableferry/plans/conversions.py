@@ -80,7 +80,9 @@ def convert_table(rows: DataFrame, plan: TablePlan) -> DataFrame:
         {f"value_{place}": _parsed(READERS[rule.reader], place) for place, rule in read.items()}
     )
 
-    values = {rule.name: f"value_{place}" if rule.reader else f"clean_{place}" for place, rule in enumerate(plan.columns)}
+    values = {
+        rule.name: f"value_{place}" if rule.reader else f"clean_{place}" for place, rule in enumerate(plan.columns)
+    }
     reasons, malformed = {}, []
     for place, rule in enumerate(plan.columns):
         failed = "false"

@@ -18,7 +18,7 @@ from tableferry.model import ForeignKey
 from tableferry.operators.dependencies import parents_first
 from tableferry.operators.keys import propose_key
 from tableferry.operators.naming import valid_identifiers
-from tableferry.operators.sizing import SIZING_MEASURES, sized_type
+from tableferry.operators.sizing import SIZING_MEASURES, TEXT_LIMIT_BYTES, sized_type
 from tableferry.plans.conversions import READERS, convert_table
 from tableferry.plans.plan import ColumnPlan, MigrationPlan, TablePlan
 from tableferry.plans.routes import Route
@@ -39,7 +39,7 @@ class _Names(NamedTuple):
 
 def needed_measures(route: Route) -> tuple[str, ...]:
     """The profile measures that :func:`draft_plan` uses on this route."""
-    sizing = (*SIZING_MEASURES, "geometry_cells") if route.sizing else ()
+    sizing = (*SIZING_MEASURES, "geometry_cells", "ten_digit_cells") if route.sizing else ()
     return (*sizing, "null_cells") if route.infers_keys else sizing
 
 
@@ -94,15 +94,19 @@ def _target_names(engine: Engine, snapshot: Snapshot) -> dict[str, _Names]:
 
 
 def _sized_types(route: Route, snapshot: Snapshot) -> dict[tuple[str, str], str]:
-    """The native types of text and 64-bit columns under the route's sizing policy."""
+    """The native types of text and integer columns under the route's sizing policy."""
     if not route.sizing:
         return {}
-    engine = route.engine
-    in_own_words = {"INT": engine.types["int"], "LONGTEXT": engine.types["string"]}
-    chosen = F.when(F.col("geometry_cells") > 0, "LONGTEXT").otherwise(sized_type(route.sizing))
+    in_own_words = {"INT": route.engine.types["int"], "LONGTEXT": route.engine.types["string"]}
+    needs_long_text = (F.col("geometry_cells") > 0) | (F.col("max_bytes") > TEXT_LIMIT_BYTES)
+    as_stored = F.when(needs_long_text, "LONGTEXT").otherwise(sized_type(route.sizing))
+    as_integer = F.when(F.col("ten_digit_cells") + F.col("wide_integers") > 0, "BIGINT").otherwise("INT")
     profile = snapshot.profile(needed_measures(route)).where("data_type IN ('string', 'long')")
-    sized = profile.select("table_name", "column_name", chosen).collect()
-    return {(table, name): in_own_words.get(native, native) for table, name, native in sized}
+    sizes = {}
+    for table, name, stored, parsed in profile.select("table_name", "column_name", as_stored, as_integer).collect():
+        if native := {None: stored, "integer": parsed}.get(snapshot.tables[table].spec.kinds.get(name)):
+            sizes[table, name] = in_own_words.get(native, native)
+    return sizes
 
 
 def _draft_table(
@@ -112,8 +116,7 @@ def _draft_table(
     columns = []
     for field in snapshot.tables[table].schema:
         rule = draft_column(route, field, spec.kinds.get(field.name), own.columns[field.name])
-        sized = None if field.name in spec.kinds else sizes.get((table, field.name))
-        columns.append(replace(rule, native_type=sized) if sized else rule)
+        columns.append(replace(rule, native_type=sizes.get((table, field.name), rule.native_type)))
     foreign_keys = tuple(
         ForeignKey(own.of(key.columns), names[key.parent].table, names[key.parent].of(key.parent_columns))
         for key in spec.foreign_keys

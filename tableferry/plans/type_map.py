@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from tableferry.engines import MYSQL, POSTGRESQL
+from tableferry.model import TableSpec
 from tableferry.sources.catalog import primary_keys
 
 # Each target type with the source types that map to it. Decimals become text so that no digit is lost.
@@ -29,12 +32,28 @@ SOURCE_TYPES = {
         *("tsquery", "bit", "varbit", "bit varying"),
     ),
 }
+_TARGET_TYPES = {name: target for target, names in SOURCE_TYPES.items() for name in names}
+
+
+def direct_types(schema: StructType, spec: TableSpec) -> dict[str, str]:
+    """The map applied to one table, by its declared types or else by those that its Spark types stand for.
+
+    There are two exceptions: times keep their microseconds, and a key cannot be unbounded text.
+    """
+    types = {}
+    for field in schema:
+        declared = spec.declared_types.get(field.name) or POSTGRESQL.native_type(field.dataType)
+        target = _TARGET_TYPES.get(declared.lower().split("(")[0], "LONGTEXT")
+        if target.endswith("TEXT") and field.name in spec.primary_key:
+            target = MYSQL.native_type(StringType(), is_key=True)
+        types[field.name] = MYSQL.types["timestamp"] if target == "DATETIME" else target
+    return types
 
 
 def map_column_types(columns: DataFrame) -> DataFrame:
     """Add ``target_type`` and ``not_null`` to a column catalog. Only primary keys are required."""
     underlying, declared = F.lower("udt_name"), F.lower("data_type")
-    entries = ", ".join(f"'{name}', '{target}'" for target, names in SOURCE_TYPES.items() for name in names)
+    entries = ", ".join(f"'{name}', '{target}'" for name, target in _TARGET_TYPES.items())
     targets = F.expr(f"map({entries})")
     target_type = F.coalesce(
         F.when(underlying.startswith("_"), "LONGTEXT"),
@@ -52,7 +71,9 @@ def table_definitions(mapped: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("ordinal_position", "column_name", line)))["line"]
     tables = named.groupBy("db_id", "table_name").agg(in_order.alias("lines"))
     key = F.concat(F.lit("PRIMARY KEY ("), F.array_join("primary_key", ", "), F.lit(")"))
-    statement = F.format_string("CREATE TABLE %s (\n  %s\n)", _identifier("table_name"), F.concat_ws(",\n  ", "lines", key))
+    statement = F.format_string(
+        "CREATE TABLE %s (\n  %s\n)", _identifier("table_name"), F.concat_ws(",\n  ", "lines", key)
+    )
     keyed = tables.join(primary_keys(named, "identifier"), ["db_id", "table_name"], "left")
     return keyed.select("db_id", "table_name", statement.alias("statement"))
 

@@ -7,18 +7,24 @@ as JSON, and instants in ISO form, in UTC, to the microsecond.
 
 from __future__ import annotations
 
+import logging
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.execution import counted_write
 from tableferry.functions.columns import NESTED, column, columns_of_type
 from tableferry.operators.cleaning import convert_columns
+from tableferry.storage import Location
 
-# A file with quoted line breaks cannot be split between tasks, so none may grow without bound.
+# A file with quoted line breaks cannot be split between tasks, so none may grow without bound. A
+# small table is cut finer still, or a single task would have to parse all of it.
 ROWS_PER_FILE = 250_000
+_ROWS_PER_FILE_IF_SMALL = 10_000
+_SMALL_TABLE_BYTES = 16 * 2**20
 
 # Left unset, the character that escapes an escape would be NUL, and quoted cells would lose theirs.
 RFC_4180_READER = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -41,16 +47,23 @@ _JSON = {"ignoreNullFields": "false", "timeZone": "UTC", **_TIMESTAMPS}
 # this marker, and text that looks like it gets one more backslash.
 _LONE_NULL = "\\N"
 
+_log = logging.getLogger(__name__)
 
-def write_csv(rows: DataFrame, path: str) -> int:
+
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> int:
     """Write a new folder of UTF-8 files, each with a header, and return the number of rows."""
     encoded = convert_columns(rows, columns_of_type(rows, T.BinaryType), F.hex)
     encoded = convert_columns(encoded, columns_of_type(rows, *NESTED), lambda value: F.to_json(value, _JSON))
     null = ""
     if len(rows.columns) == 1:
         null, encoded = _LONE_NULL, _rewrite_text(encoded, r"\A(\\+N)\z", r"\\$1")
-    options = {**_DIALECT, **_TIMESTAMPS, "nullValue": null, "emptyValue": '""', "maxRecordsPerFile": ROWS_PER_FILE}
-    return counted_write(encoded, lambda counted: counted.write.options(**options).csv(path))
+    options = {**_DIALECT, **_TIMESTAMPS, "nullValue": null, "emptyValue": '""'}
+    options["maxRecordsPerFile"] = _ROWS_PER_FILE_IF_SMALL if _is_one_small_file(rows) else ROWS_PER_FILE
+    written = counted_write(
+        encoded, lambda counted: counted.write.options(**options).csv(path, compression=compression)
+    )
+    _log.info("wrote %d rows to %s", written, path)
+    return written
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -64,12 +77,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
     if len(schema) == 1:
         rows = _rewrite_text(rows, r"\A\\(\\+N)\z", "$1")
-    return rows.withColumns(
-        {
-            name: F.from_json(column(name), data_type, _JSON) if isinstance(data_type, NESTED) else F.unhex(column(name))
-            for name, data_type in encoded.items()
-        }
-    )
+    return rows.withColumns({name: _decoded(column(name), data_type) for name, data_type in encoded.items()})
+
+
+def _decoded(text: Column, data_type: T.DataType) -> Column:
+    return F.from_json(text, data_type, _JSON) if isinstance(data_type, NESTED) else F.unhex(text)
+
+
+def _is_one_small_file(rows: DataFrame) -> bool:
+    files = rows.inputFiles()
+    return len(files) == 1 and Location(rows.sparkSession, unquote(files[0])).size() <= _SMALL_TABLE_BYTES
 
 
 def _rewrite_text(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:

@@ -21,6 +21,9 @@ from tableferry.operators.profiling import profile_aggregate, profile_schema, pr
 from tableferry.snapshots.csv_files import read_csv, write_csv
 from tableferry.storage import Location
 
+# The names of the CSV formats, with their compression.
+CSV_FORMATS = {"csv": None, "csv.gz": "gzip", "csv.lz4": "lz4"}
+
 _SCHEMA_FILE = "schema.json"
 _MANIFEST_FILE = "manifest.json"
 _MANIFEST_COLUMNS = (
@@ -51,7 +54,7 @@ class Snapshot:
         files, schema = self.folder.named(table), self.tables[table].schema
         if not files.holds("part-*"):
             raise MissingInputError(f"table {table} has no data file in {files.path}")
-        if self.file_format == "csv":
+        if self.file_format in CSV_FORMATS:
             return read_csv(files.spark, files.path, schema)
         return files.spark.read.schema(schema).format(self.file_format).load(files.path)
 
@@ -92,8 +95,8 @@ def export_snapshot(source: Database, path: str, file_format: str = "csv", measu
 
     def export(name: str) -> SnapshotTable:
         def write(rows: DataFrame) -> None:
-            if file_format == "csv":
-                write_csv(rows, folder.named(name).path)
+            if file_format in CSV_FORMATS:
+                write_csv(rows, folder.named(name).path, compression=CSV_FORMATS[file_format])
             else:
                 rows.write.format(file_format).save(folder.named(name).path)
 

@@ -95,7 +95,9 @@ def sample_records(files: DataFrame, count: int = 5, cell_width: int = 200, tail
     total = F.col("total_rows")
 
     def section(name: str, start: Column) -> Column:
-        return F.struct(F.lit(name).alias("section"), start.alias("start"), F.slice("records", start, count).alias("shown"))
+        return F.struct(
+            F.lit(name).alias("section"), start.alias("start"), F.slice("records", start, count).alias("shown")
+        )
 
     tail = F.when((total > count) & (total <= tail_limit), section("last", total - count + 1))
     cells = F.transform(_raw_cells(F.col("record")), lambda cell: abbreviate(_unquoted(cell), cell_width))
@@ -104,7 +106,13 @@ def sample_records(files: DataFrame, count: int = 5, cell_width: int = 200, tail
         .withColumn("total_rows", F.size("records"))
         .select("folder", total, F.inline(F.array(section("first", F.lit(1)), tail)))
         .select("folder", total, "section", "start", F.posexplode("shown").alias("index", "record"))
-        .select("folder", "section", F.expr("bigint(start + index) AS record_no"), total.cast("bigint"), cells.alias("cells"))
+        .select(
+            "folder",
+            "section",
+            F.expr("bigint(start + index) AS record_no"),
+            total.cast("bigint"),
+            cells.alias("cells"),
+        )
     )
 
 

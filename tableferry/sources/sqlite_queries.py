@@ -45,7 +45,9 @@ class SqliteEngine:
         fetched = self.spark.range(1, numPartitions=1).mapInArrow(fetch, "cells array<string>, widths array<bigint>")
         widest = F.array(*[F.max(F.col("widths")[place]) for place in range(width)])
         saved, seen = measured_checkpoint(fetched, widths=widest)
-        return saved.select(*[F.col("cells")[place].cast(_TYPES[found or 0]) for place, found in enumerate(seen["widths"])])
+        return saved.select(
+            *[F.col("cells")[place].cast(_TYPES[found or 0]) for place, found in enumerate(seen["widths"])]
+        )
 
     def _column_count(self, statement: str) -> int:
         """Only a query can stand in parentheses, so this also refuses every other statement."""

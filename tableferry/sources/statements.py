@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping
 from typing import Protocol
@@ -29,7 +30,11 @@ class QueryEngine(Protocol):
 
 
 class SparkDatabase:
-    """Tables as views in a session of their own, so that a source and a target can share table names."""
+    """Tables as views in a session of their own, so that a source and a target can share table names.
+
+    Statements cannot change tables or settings. This is no sandbox, though: a query may call any
+    function that Spark offers.
+    """
 
     def __init__(self, database: Database, settings: Mapping[str, str] | None = None) -> None:
         spark = database.spark
@@ -61,7 +66,6 @@ def run_statement(engine: QueryEngine, statement: str | None) -> DataFrame:
 
 
 def error_text(error: Exception) -> str:
-    """The line of an error that says what went wrong."""
-    if isinstance(error, Py4JJavaError):
-        return error.java_exception.toString().strip().splitlines()[0]
-    return (str(error).strip() or type(error).__name__).splitlines()[0]
+    """The line of an error that says what went wrong. JDBC URLs may hold passwords, and are left out."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return re.sub(r"jdbc:\S+", "jdbc:...", (message.strip() or type(error).__name__).splitlines()[0])

@@ -37,6 +37,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -34,7 +34,8 @@ class FileLoader:
         """Load the files of a stream of deliveries that no earlier run has committed."""
         cells = [rule.source for rule in self.plan.columns if rule.source not in RECORD_KEY]
         outcome = F.when(F.isnull("record_no"), "empty").when(is_rejected(), "rejected").otherwise("loaded")
-        records = convert_table(csv_records(files, cells, keep_empty_files=True), self.plan).withColumn("outcome", outcome)
+        converted = convert_table(csv_records(files, cells, keep_empty_files=True), self.plan)
+        records = converted.withColumn("outcome", outcome)
         if not self._schema_file.exists():
             self._schema_file.write_json(records.schema.jsonValue())
         writer = records.writeStream.format("parquet").partitionBy("outcome").option("path", self._records_dir)

@@ -45,7 +45,8 @@ class LoadMonitor:
         minutes = saved.groupBy("minute_start").agg(F.max("rows_loaded").alias("rows_loaded"))
         start = saved.agg(F.min(F.unix_seconds("minute_start"))).scalar()
         speed = F.col("rows_so_far") / (F.unix_seconds("minute_start") + 60 - start)
-        return with_running_total(minutes, "minute_start", "rows_loaded", "rows_so_far").withColumn("rows_per_second", speed)
+        totals = with_running_total(minutes, "minute_start", "rows_loaded", "rows_so_far")
+        return totals.withColumn("rows_per_second", speed)
 
     def _append(self, changed: DataFrame, batch_id: int) -> None:
         changed.hint("rebalance").write.mode("append").parquet(self.counts_dir)

@@ -31,7 +31,13 @@ def read_workloads(files: DataFrame) -> DataFrame:
     records = (
         csv_records(files.where(is_csv), ["question_id", "source_query"])
         .where("source_query IS NOT NULL")
-        .selectExpr("folder", "file_name", "record_no - 1 AS entry_no", "coalesce(question_id, '') AS question_id", "source_query")
+        .selectExpr(
+            "folder",
+            "file_name",
+            "record_no - 1 AS entry_no",
+            "coalesce(question_id, '') AS question_id",
+            "source_query",
+        )
     )
     lines = (
         files.where(~is_csv)

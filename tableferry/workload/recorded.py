@@ -88,7 +88,9 @@ class RunLog:
 
         verdicts = self._verdicts(pairs, equal, _by_route(lambda tolerance: F.lit(tolerance.empty_results_match)))
         known_route = F.when(F.col("route").isin(*ROUTES), F.col("verdict")).otherwise("unknown_route")
-        judged = runs.join(verdicts.select(*_RUN, "diff_row", "diff_column", known_route.alias("verdict")), _RUN, "left")
+        judged = runs.join(
+            verdicts.select(*_RUN, "diff_row", "diff_column", known_route.alias("verdict")), _RUN, "left"
+        )
         run = "struct(attempt, query_text, row_count, error_text, verdict, diff_row, diff_column)"
         questions = judged.groupBy("question_id").agg(
             F.expr(f"get(collect_list(if(attempt = 0, {run}, NULL)), 0) AS source"),
@@ -123,11 +125,11 @@ class RunLog:
         about = [name for name in ("route", "source_kinds", "target_kinds") if name in pairs.columns]
         needs = pairs.selectExpr("question_id", "explode(array(0, attempt)) AS attempt", "attempt AS candidate", *about)
         needed = spread_join(self.rows.select(*_RUN, "row_no", "cells"), needs, _RUN)
-        return needed.groupBy("question_id", F.col("candidate"), "row_no").agg(
-            F.expr("max(if(attempt = 0, cells, NULL)) AS source_cells"),
-            F.expr("max(if(attempt = 0, NULL, cells)) AS target_cells"),
+        return needed.groupBy("question_id", F.col("candidate").alias("attempt"), "row_no").agg(
+            F.expr("first(if(attempt = 0, cells, NULL), true) AS source_cells"),
+            F.expr("first(if(attempt = 0, NULL, cells), true) AS target_cells"),
             *[F.first(name).alias(name) for name in about],
-        ).withColumnRenamed("candidate", "attempt")
+        )
 
 
 def _pairs(runs: DataFrame) -> DataFrame:

@@ -19,7 +19,16 @@ STATUSES = (MATCHED, UNABLE, EXHAUSTED)
 
 # A report's columns in CSV. In DataFrames and in JSON the fourth is called status.
 CSV_STATUS = "conversion_result"
-CSV_COLUMNS = ("question_id", "source_query", "converted_query", CSV_STATUS, "attempts", "source_rows", "dest_rows", "reason")
+CSV_COLUMNS = (
+    "question_id",
+    "source_query",
+    "converted_query",
+    CSV_STATUS,
+    "attempts",
+    "source_rows",
+    "dest_rows",
+    "reason",
+)
 
 
 def write_report(report: DataFrame, path: str) -> None:

@@ -169,7 +169,12 @@ def run_statements(statements: DataFrame, engine: QueryEngine, workers: int = DE
 
 
 def _judge(
-    query: Row, source: QueryEngine, target: QueryEngine, tolerance: Tolerance, translator: Translator, max_attempts: int
+    query: Row,
+    source: QueryEngine,
+    target: QueryEngine,
+    tolerance: Tolerance,
+    translator: Translator,
+    max_attempts: int,
 ) -> _Verdict:
     try:
         expected = QueryResult.of(run_statement(source, query.source_query))

@@ -22,7 +22,9 @@ def table(spark: SparkSession, schema: str, *rows: Sequence[Any]) -> DataFrame:
     return small_frame(spark, rows, schema)
 
 
-def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Sequence[Any], kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Sequence[Any], kind: str = "string"
+) -> list:
     """Apply a column function to each value, in generated code as on a real table."""
     rows = small_frame(spark, enumerate(values), f"place int, value {kind}").coalesce(1)
     return rows.select(function(F.col("value"))).toArrow().column(0).to_pylist()
@@ -49,9 +51,11 @@ def bag(rows: DataFrame | pa.Table | Sequence[Sequence[Any]]) -> Counter:
 def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Sequence[Sequence[Any]]) -> None:
     found, wanted = bag(actual), bag(expected)
     extra, missing = found - wanted, wanted - found
-    summary = f"{extra.total()} unexpected: {list(extra)[:3]!s:.900}\n{missing.total()} missing: {list(missing)[:3]!s:.900}"
     if extra or missing:
-        raise AssertionError(summary)
+        raise AssertionError(
+            f"{extra.total()} unexpected: {list(extra)[:3]!s:.900}\n"
+            f"{missing.total()} missing: {list(missing)[:3]!s:.900}"
+        )
 
 
 def duckdb_over(data_dir: Path) -> duckdb.DuckDBPyConnection:

@@ -19,7 +19,23 @@ import pyarrow.parquet as pq
 
 NO_BREAK, WIDE_SPACE, LINE_SEPARATOR, ZERO_WIDTH = map(chr, (0xA0, 0x3000, 0x2028, 0x200B))
 
-MARKERS = [None, "", " ", "\r", "\\N", "\\\\N", "\\\\\\N", " \\N\t", "NULL", "null", " NULL", "NA", "N/A", "\\N\r\\N", "\\N \\N"]
+MARKERS = [
+    None,
+    "",
+    " ",
+    "\r",
+    "\\N",
+    "\\\\N",
+    "\\\\\\N",
+    " \\N\t",
+    "NULL",
+    "null",
+    " NULL",
+    "NA",
+    "N/A",
+    "\\N\r\\N",
+    "\\N \\N",
+]
 TEXTS = [
     *MARKERS,
     *['"', '""', 'a "b", c', "a\\", 'a\\"', "x\r\ny", "x\ry", "x\n", "#x", "a\\Nb", "\\\\\\NN", "\x1c", ZERO_WIDTH],
@@ -38,14 +54,30 @@ NUMBERS = [
 ]
 DATES = [
     *MARKERS,
-    *["2024-02-29", "2023-02-29", "2024/02/29", "02/29/2024", "29/02/2024", "2024-2-9", "2024-02/09", "2024", "20240229"],
+    *[
+        "2024-02-29",
+        "2023-02-29",
+        "2024/02/29",
+        "02/29/2024",
+        "29/02/2024",
+        "2024-2-9",
+        "2024-02/09",
+        "2024",
+        "20240229",
+    ],
     *["0001-01-01", "0000-01-01", "9999-12-31", "1582-10-10", " 2024-01-01\n", "2024-01-01 00:00:00"],
 ]
 TIMESTAMPS = [
     *MARKERS,
     *["2024-03-10 02:30:00", "2024-11-03T01:30:00.5", "2024-12-31T23:59:59.999999-18:00", "2024-01-01T00:00:00+18:00"],
     *["2024-01-01T00:00:00+18:01", "2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-01-01 00:00:00.1234567"],
-    *["2024-01-01t00:00:00z", "2024-01-01 00:00:00 Z", "2024-01-01 00:00", "2024-02-30 00:00:00", "2024-01-01 00:00:00."],
+    *[
+        "2024-01-01t00:00:00z",
+        "2024-01-01 00:00:00 Z",
+        "2024-01-01 00:00",
+        "2024-02-30 00:00:00",
+        "2024-01-01 00:00:00.",
+    ],
     *["1969-12-31 23:59:59.25Z", "1582-10-10 12:00:00-00:30", "0001-01-02 00:00:00", "9999-12-30 00:00:00+05:45\t"],
 ]
 FLAGS = [*MARKERS, "t", "T", " t", "true\n", "Y", "yes", "YES", "n", "No", "0", "1", "01", "2", "t\rrue", "maybe"]
@@ -65,12 +97,41 @@ DOUBLES = [None, 0.0, -0.0, math.nan, math.inf, -math.inf, 100.0, 2000.0, 1e7, 1
 INT32 = [None, 0, 7, -7, 2**31 - 1, -(2**31)]
 AMOUNTS = [None, *map(Decimal, ["0", "-0.5", "0.0001", "99999999999999999999.9999"])]
 DAYS = [None, date(1, 1, 1), date(1991, 12, 31), date(1992, 1, 1), date(2000, 1, 1), date(9999, 12, 31)]
-INSTANTS = [datetime(*parts, tzinfo=UTC) for parts in [(2024, 3, 10, 2, 30), (1969, 12, 31, 23, 59, 59, 1), (2024, 1, 1), (2024, 12, 31, 23, 59)]]
-CELLS = [None, "", " ", "1", "1.0", " 1 ", "0", "True", "true", "False", "nan", "NaN", "inf", "1.0000001", "1.00009", "a", "A"]
+INSTANTS = [
+    datetime(*parts, tzinfo=UTC)
+    for parts in [(2024, 3, 10, 2, 30), (1969, 12, 31, 23, 59, 59, 1), (2024, 1, 1), (2024, 12, 31, 23, 59)]
+]
+CELLS = [
+    None,
+    "",
+    " ",
+    "1",
+    "1.0",
+    " 1 ",
+    "0",
+    "True",
+    "true",
+    "False",
+    "nan",
+    "NaN",
+    "inf",
+    "1.0000001",
+    "1.00009",
+    "a",
+    "A",
+]
 KINDS = [None, "int", "float", "decimal", "bool", "text"]
 COLUMN_NAMES = ["", "a b", "a-b", "A_B", "a_b_2", "a.b.2", "a_b_2_2", "a`b", "1", "col_1", "col_", "é", "🥣", "__2", "_"]
 
-_CLAIM = {"cds_code": TEXTS, "served_on": DAYS, "meal_type": TEXTS, "meals": INT32, "amount": AMOUNTS, "unit_rate": DOUBLES, "note": TEXTS}
+_CLAIM = {
+    "cds_code": TEXTS,
+    "served_on": DAYS,
+    "meal_type": TEXTS,
+    "meals": INT32,
+    "amount": AMOUNTS,
+    "unit_rate": DOUBLES,
+    "note": TEXTS,
+}
 
 POOLS = {
     "schools": {
@@ -83,7 +144,10 @@ POOLS = {
         **dict.fromkeys(["enrollment_k12", "enrollment_5_17", "free_meal_5_17", "frpm_k12"], DOUBLES),
         "charter_yn": (None, 1, -1),
     },
-    "satscores": {**dict.fromkeys(["num_tst_takr", "avg_scr_read", "avg_scr_math"], INT32), "sname": [*TEXTS, "e" + chr(0x301)]},
+    "satscores": {
+        **dict.fromkeys(["num_tst_takr", "avg_scr_read", "avg_scr_math"], INT32),
+        "sname": [*TEXTS, "e" + chr(0x301)],
+    },
     "meal_claims": {
         **_CLAIM,
         "submitted_at": [None, *INSTANTS],
@@ -164,7 +228,11 @@ def _csv_file(pools: dict[str, list], chance: random.Random) -> str:
 
 
 def _question_file(chance: random.Random) -> str:
-    pools = {"question_id": [None, 1, 2**40], "db_id": [None, "school_meals", "school_meals", "School_Meals"], "sql": ["x"]}
+    pools = {
+        "question_id": [None, 1, 2**40],
+        "db_id": [None, "school_meals", "school_meals", "School_Meals"],
+        "sql": ["x"],
+    }
     pools |= dict.fromkeys(["question", "SQL", "evidence", "difficulty"], [*TEXTS, "{}", "'"])
     entries = [{name: chance.choice(pool) for name, pool in pools.items() if chance.random() < 0.8} for _ in range(8)]
     entries += [None, 1, json.dumps(entries[0]), [entries[1]], {}]
@@ -174,7 +242,13 @@ def _question_file(chance: random.Random) -> str:
 
 
 def _deliveries(chance: random.Random) -> list[dict]:
-    inspections = {"inspection_id": INTEGERS, "visited_on": DATES, "score": NUMBERS, "findings": [*TEXTS, "é" * 201], "Passed": FLAGS}
+    inspections = {
+        "inspection_id": INTEGERS,
+        "visited_on": DATES,
+        "score": NUMBERS,
+        "findings": [*TEXTS, "é" * 201],
+        "Passed": FLAGS,
+    }
     statuses = ["result_matched", "unable_to_match", "exhausted_retry", "result_matched "]
     files = []
     for number in range(40):
@@ -182,9 +256,13 @@ def _deliveries(chance: random.Random) -> list[dict]:
             "inspections.csv": _csv_file(inspections, chance),
             "inspections_cleaned.csv": _csv_file(inspections, chance),
             "queries.csv": _csv_file({"question_id": TEXTS, "source_query": TEXTS}, chance),
-            "queries.sql": "".join(chance.choice([*TEXTS[1:], "-- x", " #", "a -- b"]) + chance.choice("\r\n") for _ in range(20)),
+            "queries.sql": "".join(
+                chance.choice([*TEXTS[1:], "-- x", " #", "a -- b"]) + chance.choice("\r\n") for _ in range(20)
+            ),
             "questions.json": _question_file(chance),
-            "report.csv": _csv_file({"question_id": TEXTS, "converted_query": TEXTS, "conversion_result": statuses}, chance),
+            "report.csv": _csv_file(
+                {"question_id": TEXTS, "converted_query": TEXTS, "conversion_result": statuses}, chance
+            ),
         }
         files += [
             {"folder": f"awkward_{number}", "file_name": name, "file_text": text, "written_at": chance.choice(INSTANTS)}
@@ -217,4 +295,6 @@ def _add_runs(runs: list[dict], rows: list[dict], chance: random.Random) -> None
             shape = {"column_names": ["c"] * width, "column_types": chance.choices(KINDS, k=width)}
             runs.append({**run, **shape, "route": route, "query_text": f"query {attempt}"})
             for row_no in chance.choice([[1]] * 8 + [[], [], [2], [1, 2], [1, 3]]):
-                rows.append({**run, "row_no": row_no, "cells": chance.choices(CELLS, k=chance.choice([1] * 8 + [0, 2]))})
+                rows.append(
+                    {**run, "row_no": row_no, "cells": chance.choices(CELLS, k=chance.choice([1] * 8 + [0, 2]))}
+                )

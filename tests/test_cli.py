@@ -22,7 +22,9 @@ def run(spark, tmp_path):
 
 
 def test_migrate_replay_and_validate(spark, run, tmp_path):
-    assert run("migrate --route sqlite_to_pg --source sqlite:HERE/shops.db --target folder:HERE/one --work-dir HERE/work") == 0
+    assert run(
+        "migrate --route sqlite_to_pg --source sqlite:HERE/shops.db --target folder:HERE/one --work-dir HERE/work"
+    ) == 0
     (folder,) = (tmp_path / "work").iterdir()
     assert run(f"replay --migration-dir HERE/work/{folder.name} --target folder:HERE/two") == 0
     assert_rows(FolderTarget(spark, str(tmp_path / "two")).read("shops"), [("0040", date(1999, 12, 31), 3)])

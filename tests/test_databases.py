@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import sqlite3
-from contextlib import closing
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -23,7 +23,7 @@ from tableferry.sinks.sqlite import SqliteTarget
 from tableferry.sources.connector import Connector
 from tableferry.sources.jdbc import JdbcConnection, embedded_database
 from tableferry.sources.sqlite import scan_sqlite, sqlite_database, sqlite_tables
-from tableferry.sources.statements import STATEMENT_ERRORS
+from tableferry.sources.statements import STATEMENT_ERRORS, error_text
 from tests.helpers import assert_rows, sqlite_file, table
 
 ITEMS = "id bigint, name string"
@@ -33,7 +33,8 @@ ITEMS = "id bigint, name string"
 def test_sqlite_files_are_read_whole_however_they_are_split(spark, tmp_path, readers):
     script = f"""
         CREATE TABLE "my table" (id INTEGER PRIMARY KEY, "a.code" VARCHAR(4), rate DOUBLE, raw BLOB);
-        INSERT INTO "my table" VALUES ({-(2**63)}, '0040', 1, x'00'), (0, '', NULL, x''), ({2**63 - 1}, NULL, 9e999, NULL);
+        INSERT INTO "my table"
+        VALUES ({-(2**63)}, '0040', 1, x'00'), (0, '', NULL, x''), ({2**63 - 1}, NULL, 9e999, NULL);
         CREATE TABLE clustered (code TEXT PRIMARY KEY) WITHOUT ROWID;
         INSERT INTO clustered VALUES ('a'), ('b');"""
     paths = [sqlite_file(tmp_path / name, script) for name in ("one #1.db", "two?.db")]
@@ -88,7 +89,15 @@ def test_targets_replace_refill_and_append_by_column_name(spark, any_target):
 
 def test_the_sqlite_target_keeps_the_types_that_sqlite_lacks(spark, folder):
     schema = "n smallint, rate double, flag boolean, day date, at timestamp, price decimal(24,4), tags array<string>"
-    values = (1, math.nan, True, date(1, 1, 1), datetime(2024, 3, 10, 2, 30, 0, 1, tzinfo=UTC), Decimal("-0.5"), ["a", None])
+    values = (
+        1,
+        math.nan,
+        True,
+        date(1, 1, 1),
+        datetime(2024, 3, 10, 2, 30, 0, 1, tzinfo=UTC),
+        Decimal("-0.5"),
+        ["a", None],
+    )
     rows, target = table(spark, schema, values, [None] * len(values)), SqliteTarget(spark, folder.path)
     target.replace(TableDefinition("t", rows.schema), rows)
     assert target.read("t").dtypes == rows.dtypes
@@ -138,7 +147,9 @@ def test_a_jdbc_load_is_exact_when_a_task_dies_halfway(spark, database, primary_
 
     rows = spark.range(250, numPartitions=2)
     target = JdbcTarget(database)
-    target.replace(TableDefinition("t", rows.schema, primary_key), rows.mapInArrow(dies_at_first_attempt, rows.schema), 50)
+    target.replace(
+        TableDefinition("t", rows.schema, primary_key), rows.mapInArrow(dies_at_first_attempt, rows.schema), 50
+    )
     assert_rows(target.read("t"), rows)
 
 
@@ -156,10 +167,14 @@ def test_keys_reach_a_jdbc_target_and_survive_a_second_load(spark, database):
         "teams": TableSpec(("code",), (ForeignKey(("lead",), "staff", ("id",)),)),
         "staff": TableSpec(("id",), (ForeignKey(("team",), "teams", ("code",)),)),
     }
-    tables = {"teams": table(spark, "code string, lead int", ("a", 1)), "staff": table(spark, "id int, team string", (1, "a"))}
+    tables = {
+        "teams": table(spark, "code string, lead int", ("a", 1)),
+        "staff": table(spark, "id int, team string", (1, "a")),
+    }
     for _ in range(2):
         Loader(JdbcTarget(database)).load_database(Database(tables, specs))
-    assert database.database().specs == specs
+    assert {name: replace(spec, declared_types={}) for name, spec in database.database().specs.items()} == specs
+    assert database.spec("teams").declared_types == {"code": "VARCHAR", "lead": "INTEGER"}
     assert_rows(database.query('SELECT "lead" + 1 AS n FROM "teams";'), [(2,)])
 
 
@@ -168,6 +183,10 @@ def test_credentials_are_never_shown(spark):
     connection = JdbcConnection(spark, "jdbc:mysql://example.invalid/db?password=made-up", {"password": "made-up"})
     assert "made-up" not in repr(connection)
     assert connection.engine.name == "mysql"
+    with pytest.raises(STATEMENT_ERRORS) as failure:
+        connection.tables()
+    assert "made-up" in str(failure.value)
+    assert "made-up" not in error_text(failure.value)
 
 
 def test_a_connector_target_only_appends_under_its_schema(spark, folder):

@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 from tableferry.functions import booleans, dialects, nulls, parsing, patterns, temporal
 from tableferry.functions.json_text import is_json, json_document, json_scalar, to_json_text
-from tableferry.functions.rendering import decimal_text
+from tableferry.functions.rendering import decimal_text, render, result_kind
 from tableferry.functions.text import WHITE_SPACE, abbreviate, strip
-from tableferry.functions.tolerance import TOLERANCES
+from tableferry.functions.tolerance import TOLERANCES, Cell
 from tests.helpers import comparable, evaluate, session_settings, table
 
 
 def assert_maps(spark, function, expected, kind="string"):
     found = evaluate(spark, function, list(expected), kind)
-    assert dict(zip(expected, map(comparable, found))) == {value: comparable(result) for value, result in expected.items()}
+    assert dict(zip(expected, map(comparable, found))) == {
+        value: comparable(result) for value, result in expected.items()
+    }
 
 
 def ask_sqlite(expression, *rows):
@@ -80,11 +82,17 @@ def test_abbreviation_counts_code_points(spark):
         (parsing.parse_integer, {" 12 ": 12, "+007": 7, str(-(2**63)): -(2**63)}, ["1.5", "1e2", str(2**63), "1 2"]),
         (parsing.parse_number, {"1.": 1.0, ".5e1\n": 5.0}, ["1d", "0x1p3", "61,5", "NaN", "1e999", "."]),
         (parsing.parse_float, {" -INF": -math.inf, "-nan": math.nan, "2": 2.0}, ["infinit", "1e999"]),
-        (parsing.parse_date, dict.fromkeys(["2024/02/29", "02/29/2024"], date(2024, 2, 29)), ["2023-02-29", "2024-2-9"]),
+        (
+            parsing.parse_date,
+            dict.fromkeys(["2024/02/29", "02/29/2024"], date(2024, 2, 29)),
+            ["2023-02-29", "2024-2-9"],
+        ),
         (parsing.parse_wall_clock, {"2024-03-10T02:30:00.9+05:00": datetime(2024, 3, 10, 2, 30)}, ["2024-03-10"]),
         (
             parsing.parse_instant,
-            dict.fromkeys(["2024-03-10 02:30:00", "2024-03-10T08:15:00+05:45"], datetime(2024, 3, 10, 2, 30, tzinfo=UTC)),
+            dict.fromkeys(
+                ["2024-03-10 02:30:00", "2024-03-10T08:15:00+05:45"], datetime(2024, 3, 10, 2, 30, tzinfo=UTC)
+            ),
             ["2024-01-01 24:00:00", "2024-01-01T00:00:00+18:01", "2024-01-01 00:00:00 UTC"],
         ),
         (parsing.parse_hex, {"\\x": b"", " 0aFF": b"\n\xff"}, ["abc", "0x00"]),
@@ -115,7 +123,11 @@ def test_decimals_are_never_written_with_an_exponent(spark, ansi):
         assert evaluate(spark, decimal_text, [Decimal("1e-10")], "decimal(38,10)") == ["0.0000000001"]
 
 
-@given(st.lists(st.lists(st.sampled_from([*'[]{},:"\\ -.e01', '"a"', "null", "true"]), max_size=7).map("".join), min_size=300))
+@given(
+    st.lists(
+        st.lists(st.sampled_from([*'[]{},:"\\ -.e01', '"a"', "null", "true"]), max_size=7).map("".join), min_size=300
+    )
+)
 def test_json_check_agrees_with_the_json_module(spark, texts):
     def parses(text):
         try:
@@ -128,13 +140,23 @@ def test_json_check_agrees_with_the_json_module(spark, texts):
 
 
 def test_json_scalars_are_told_from_their_lookalikes(spark):
-    expected = {'["null"]': "null", "[null]": None, '["{}"]': "{}", "[{}]": None, "[-1]": "-1", '[""]': "", "[1] x": None}
+    expected = {
+        '["null"]': "null",
+        "[null]": None,
+        '["{}"]': "{}",
+        "[{}]": None,
+        "[-1]": "-1",
+        '[""]': "",
+        "[1] x": None,
+    }
     assert_maps(spark, lambda text: json_scalar(json_document(text), "$[0]"), expected)
 
 
 @given(st.lists(st.lists(st.none() | st.text('ab,: "\\\n\té🥣')), min_size=30))
 def test_nested_values_are_written_like_the_json_module(spark, lists):
-    assert evaluate(spark, to_json_text, lists, "array<string>") == [json.dumps(each, ensure_ascii=False) for each in lists]
+    assert evaluate(spark, to_json_text, lists, "array<string>") == [
+        json.dumps(each, ensure_ascii=False) for each in lists
+    ]
 
 
 @pytest.mark.parametrize(
@@ -157,13 +179,31 @@ def test_nested_values_are_written_like_the_json_module(spark, lists):
 )
 def test_tolerances(spark, types, source, target, forgiven_by):
     pair = table(spark, "a {}, b {}".format(*types.split()), (source, target))
-    left, right = (field.dataType for field in pair.schema)
-    verdicts = pair.select(*[profile.values_equal(pair.a, left, pair.b, right) for profile in TOLERANCES.values()]).first()
+    cells = [
+        Cell.of(render(pair[field.name], field.dataType), F.lit(result_kind(field.dataType))) for field in pair.schema
+    ]
+    verdicts = pair.select(*[profile.cells_equal(*cells) for profile in TOLERANCES.values()]).first()
     assert list(verdicts) == [name in forgiven_by.split() for name in TOLERANCES]
 
 
 def test_lenient_casts_agree_with_sqlite(spark):
-    texts = [None, "", "12x", " -7.9", "1e2", "61,5", "NaN", "+", ".5.", "\xa01", "\v1", "1e", "1e999", "9" * 30, "-" + "9" * 30]
+    texts = [
+        None,
+        "",
+        "12x",
+        " -7.9",
+        "1e2",
+        "61,5",
+        "NaN",
+        "+",
+        ".5.",
+        "\xa01",
+        "\v1",
+        "1e",
+        "1e999",
+        "9" * 30,
+        "-" + "9" * 30,
+    ]
     assert evaluate(spark, dialects.lenient_integer, texts) == ask_sqlite("CAST(? AS INTEGER)", *zip(texts))
     assert evaluate(spark, dialects.lenient_real, texts) == pytest.approx(ask_sqlite("CAST(? AS REAL)", *zip(texts)))
 
@@ -177,7 +217,9 @@ def test_division_agrees_with_sqlite(spark):
 
 def test_text_affinity_agrees_with_sqlite(spark):
     codes = ["9", "09", "9.0", "K", "12", None]
-    assert evaluate(spark, lambda code: code < dialects.text_affinity(9), codes) == ask_sqlite("CAST(? AS TEXT) < 9", *zip(codes))
+    assert evaluate(
+        spark, lambda code: code < dialects.text_affinity(9), codes
+    ) == ask_sqlite("CAST(? AS TEXT) < 9", *zip(codes))
 
 
 @pytest.mark.parametrize("pattern", ["zeb%", "%É_", "a.c", "a\\%", "_", "(%"])

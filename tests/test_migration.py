@@ -34,10 +34,20 @@ from tests.helpers import assert_rows, table
 @pytest.fixture
 def shop(spark):
     shops = table(spark, "code string, open int", ("01", 1), ("02", 7), ("", 0), ("03", 0), ("03", 0))
-    sales = table(spark, "shop_code string, `2024 total` string", ("01", " 5 "), ("01", "x"), ("02", "1"), ("9" * 60, ""), (None, "2"))
+    sales = table(
+        spark,
+        "shop_code string, `2024 total` string",
+        ("01", " 5 "),
+        ("01", "x"),
+        ("02", "1"),
+        ("9" * 60, ""),
+        (None, "2"),
+    )
     specs = {
         "shops": TableSpec(("code",), kinds={"open": "boolean"}),
-        "day sales": TableSpec(foreign_keys=(ForeignKey(("shop_code",), "shops", ("code",)),), kinds={"2024 total": "integer"}),
+        "day sales": TableSpec(
+            foreign_keys=(ForeignKey(("shop_code",), "shops", ("code",)),), kinds={"2024 total": "integer"}
+        ),
     }
     return Database({"day sales": sales, "shops": shops}, specs)
 
@@ -52,10 +62,16 @@ def test_rejected_rows_are_quarantined_with_their_reasons(shop, target, work_dir
     assert_rows(migration.report(), [("shops", 1, 5, 2, 3), ("day sales", 2, 5, 2, 3)])
     assert_rows(target.read("shops"), [("01", True), ("03", False)])
     assert_rows(target.read("day sales"), [("01", 5), (None, 2)])
-    shops = [("02", None, ["malformed:open"], '{"open":7}'), (None, False, ["null_key:code"], "{}"), ("03", False, ["duplicate_key"], None)]
+    shops = [
+        ("02", None, ["malformed:open"], '{"open":7}'),
+        (None, False, ["null_key:code"], "{}"),
+        ("03", False, ["duplicate_key"], None),
+    ]
     assert_rows(migration.conversion.quarantine("shops"), shops)
     reasons = migration.conversion.quarantine("day sales").select("shop_code", F.explode("rejection_reasons"))
-    assert_rows(reasons, [("01", "malformed:2024 total"), ("02", "no_parent:shop_code"), ("9" * 60, "no_parent:shop_code")])
+    assert_rows(
+        reasons, [("01", "malformed:2024 total"), ("02", "no_parent:shop_code"), ("9" * 60, "no_parent:shop_code")]
+    )
     assert (migration.folder / "SUCCESS").exists()
 
 
@@ -85,8 +101,14 @@ def test_a_replay_needs_all_of_its_folder(shop, target, work_dir, lost):
 @pytest.mark.parametrize(
     ("route", "fragments"),
     [
-        ("sqlite_to_pg", ['"code" VARCHAR(120) NOT NULL', '"shop_code" VARCHAR(120)', '"open" BOOLEAN', 'REFERENCES "shops"']),
-        ("pg_to_mysql", ["`code` VARCHAR(110) NOT NULL", "`shop_code` VARCHAR(110)", "`open` TINYINT(1)"]),
+        (
+            "sqlite_to_pg",
+            ['"code" VARCHAR(120) NOT NULL', '"shop_code" VARCHAR(120)', '"open" BOOLEAN', 'REFERENCES "shops"'],
+        ),
+        (
+            "pg_to_mysql",
+            ["`code` VARCHAR(110) NOT NULL", "`shop_code` VARCHAR(110)", "`open` TINYINT(1)", "`2024 total` INT"],
+        ),
         ("sqlite_to_spanner", ["CREATE TABLE `day_sales`", "`col_2024_total` INT64", ") PRIMARY KEY (`generated_id`)"]),
     ],
 )
@@ -159,7 +181,9 @@ def test_a_defined_table_without_data_is_left_out(spark, target):
     rows = spark.range(2)
     loads = Loader(target).load([TableDefinition(name, rows.schema) for name in "ab"], {"b": rows})
     assert [(load.table_name, load.rows_after) for load in loads] == [("b", 2)]
-    assert_rows(verify_row_counts({"a": 0, "b": 2}, target), [("a", 0, None, "unreadable", False), ("b", 2, 2, "match", False)])
+    assert_rows(
+        verify_row_counts({"a": 0, "b": 2}, target), [("a", 0, None, "unreadable", False), ("b", 2, 2, "match", False)]
+    )
 
 
 def test_a_direct_copy_takes_some_tables_and_resumes(spark, shop, target, work_dir):
@@ -169,6 +193,7 @@ def test_a_direct_copy_takes_some_tables_and_resumes(spark, shop, target, work_d
         copy_database(source, target, work_dir, tables=["visits"], skip_schema=True)
     copy_database(source, target, work_dir, tables=["visits"], zone="+02:00")
     assert_rows(target.read("visits"), [(datetime(2024, 1, 1, 10), 1)])
+    assert target.definition("visits").native_types == {"at": "DATETIME(6)", "paid": "TINYINT(1)"}
     assert not target.exists("shops")
     actions = {load.table_name: load.action for load in copy_database(source, target, work_dir, zone="+02:00")}
     assert actions == {"visits": "skipped", "shops": "loaded", "day sales": "loaded"}
@@ -195,7 +220,9 @@ def test_resuming_without_a_key_restores_every_repeat(spark, target):
 
 def test_a_merge_keeps_sound_rows_as_they_are_and_then_only_keeps(spark, target):
     schema = "id int, text string, stamp string"
-    drifted = table(spark, schema, (1, None, "old"), (2, "B", "old"), (3, "c", "old"), (3, "c", "old"), (None, "x", "old"))
+    drifted = table(
+        spark, schema, (1, None, "old"), (2, "B", "old"), (3, "c", "old"), (3, "c", "old"), (None, "x", "old")
+    )
     target.replace(TableDefinition("t", drifted.schema), drifted)
     source = table(spark, schema, (1, None, "new"), (2, "b", "new"), (3, "c", "new"), (4, "d", "new"))
     actions = [(1, "keep", 1), (2, "replace", 1), (3, "replace", 2), (4, "insert", 0), (None, "delete", 1)]
@@ -210,7 +237,9 @@ def test_a_failing_transform_publishes_nothing_and_fails_the_run(spark, target):
         "good": lambda rows: rows.selectExpr("least(id, 6) AS id"),
     }
     report = apply_transforms(Database(dict.fromkeys(["bad", "good", "plain"], spark.range(10))), transforms, target)
-    assert_rows(report.drop("error_text"), [("bad", False, 10, 0, 0), ("good", True, 10, 10, 3), ("plain", True, 10, 10, 0)])
+    assert_rows(
+        report.drop("error_text"), [("bad", False, 10, 0, 0), ("good", True, 10, 10, 3), ("plain", True, 10, 10, 0)]
+    )
     assert "nine" in report.where("NOT succeeded").first().error_text
     assert sorted(target.database().tables) == ["good", "plain"]
     assert [marker.name for marker in Path(target.root.path).glob("_runs/*/[SF]*")] == ["FAILED"]
@@ -231,7 +260,9 @@ def test_a_model_sees_each_failure_and_cannot_aim_at_other_tables(spark, target,
         prompts.append(prompt)
         plan = json.loads(prompt[prompt.index("{") :])["latest_plan"]
         plan["tables"][0]["name"] = "payroll" if len(prompts) == 2 else "t"
-        plan["tables"][0]["columns"][0].update(reader="integer", steps=["null_broad"] if "malformed:n" in prompt else [])
+        plan["tables"][0]["columns"][0].update(
+            reader="integer", steps=["null_broad"] if "malformed:n" in prompt else []
+        )
         return "I would rather not." if len(prompts) == 1 else f"Here it is:\n```json\n{json.dumps(plan)}\n```"
 
     source = Database({"t": table(spark, "n string", ("1",), ("N/A",))})
@@ -244,5 +275,7 @@ def test_a_model_sees_each_failure_and_cannot_aim_at_other_tables(spark, target,
 
 def test_refinement_stops_at_its_limit_with_the_target_untouched(shop, target, work_dir):
     with pytest.raises(MigrationError, match="in 2 attempts"):
-        refine_migration("sqlite_to_pg", shop, target, work_dir, advisor=lambda briefing, _: briefing.draft, max_attempts=2)
+        refine_migration(
+            "sqlite_to_pg", shop, target, work_dir, advisor=lambda briefing, _: briefing.draft, max_attempts=2
+        )
     assert not target.exists("shops")

@@ -14,14 +14,14 @@ from pyspark.sql.types import BinaryType
 
 from tableferry.errors import VerificationError
 from tableferry.functions.tolerance import ABS_1E9_BOOL
-from tableferry.model import ForeignKey
+from tableferry.model import Database, ForeignKey, TableSpec
 from tableferry.operators import cleaning, constraints, keys, profiling, reconcile
 from tableferry.operators.aggregates import percentage, string_aggregate
 from tableferry.operators.naming import sanitize_columns, valid_identifiers
 from tableferry.operators.preservation import check_preserved
 from tableferry.operators.sizing import SIZING_MEASURES, sized_type
 from tableferry.plans.type_map import map_column_types, table_definitions
-from tableferry.sources.catalog import primary_keys
+from tableferry.sources.catalog import catalog_of, describe_columns, primary_keys
 from tests.helpers import assert_rows, table
 
 
@@ -56,12 +56,19 @@ def test_text_sizes_at_the_limits_of_each_policy(spark):
         32_768: ("TEXT", "LONGTEXT"),
     }
     rows = spark.range(1).select(*[F.lit("é" * length).alias(f"{length}_code") for length in expected])
-    sized = profiling.profile_table(rows, SIZING_MEASURES).select("max_text_length", sized_type("buffered"), sized_type("text_first"))
+    sized = profiling.profile_table(rows, SIZING_MEASURES).select(
+        "max_text_length", sized_type("buffered"), sized_type("text_first")
+    )
     assert_rows(sized, [(length, *types) for length, types in expected.items()])
 
 
 def test_a_key_is_unique_filled_and_preferably_named_like_one(spark):
-    rows = table(spark, "name string, shop_id int, sku_code string, rate double", ("a", 1, "x", math.nan), ("b", None, "y", math.nan))
+    rows = table(
+        spark,
+        "name string, shop_id int, sku_code string, rate double",
+        ("a", 1, "x", math.nan),
+        ("b", None, "y", math.nan),
+    )
     assert keys.propose_key(rows, rows.columns) == "sku_code"
     assert keys.propose_key(rows, ["shop_id", "rate"]) is None
 
@@ -81,19 +88,36 @@ def test_sanitizing_twice_changes_nothing(names):
 def test_table_definitions_keep_column_order_and_the_primary_key(spark):
     catalog = table(
         spark,
-        "db_id string, table_name string, column_name string, ordinal_position int, data_type string, udt_name string, pk_position int",
+        "db_id string, table_name string, column_name string, ordinal_position int, "
+        "data_type string, udt_name string, pk_position int",
         ("d", "t", "tags", 3, "ARRAY", "_int4", None),
         ("d", "t", "a`b", 1, "USER-DEFINED", "UUID", 2),
         ("d", "t", "id", 2, "bigint", None, 1),
         ("d", "u", "price", 1, "numeric", "numeric", None),
     )
-    keyed = "CREATE TABLE `t` (\n  `a``b` VARCHAR(36) NOT NULL,\n  `id` BIGINT NOT NULL,\n  `tags` LONGTEXT,\n  PRIMARY KEY (`id`, `a``b`)\n)"
-    assert_rows(table_definitions(map_column_types(catalog)), [("d", "t", keyed), ("d", "u", "CREATE TABLE `u` (\n  `price` TEXT\n)")])
+    keyed = (
+        "CREATE TABLE `t` (\n  `a``b` VARCHAR(36) NOT NULL,\n  `id` BIGINT NOT NULL,\n  `tags` LONGTEXT,\n"
+        "  PRIMARY KEY (`id`, `a``b`)\n)"
+    )
+    assert_rows(
+        table_definitions(map_column_types(catalog)),
+        [("d", "t", keyed), ("d", "u", "CREATE TABLE `u` (\n  `price` TEXT\n)")],
+    )
     assert_rows(primary_keys(catalog), [("d", "t", ["id", "a`b"])])
 
 
+def test_an_open_source_gives_a_catalog(spark):
+    staff = table(spark, "id bigint, boss bigint, badge string")
+    spec = TableSpec(("id",), (ForeignKey(("boss",), "staff", ("id",)),), declared_types={"badge": "uuid"})
+    described = describe_columns(*catalog_of(Database({"staff": staff}, {"staff": spec}), "shop"))
+    expected = [("id", "BIGINT", True, []), ("boss", "BIGINT", False, ["staff.id"]), ("badge", "UUID", False, [])]
+    assert_rows(described.select("column_name", "declared_type", "in_primary_key", "refers_to"), expected)
+
+
 def test_special_floats_go_only_where_numbers_are(spark):
-    rows = table(spark, "rate double, `price.text` string, note string", (math.inf, "NaN", "Infinity"), (1.0, "nan", ""))
+    rows = table(
+        spark, "rate double, `price.text` string, note string", (math.inf, "NaN", "Infinity"), (1.0, "nan", "")
+    )
     assert_rows(cleaning.null_special_floats(rows, ["price.text"]), [(None, None, "Infinity"), (1.0, "nan", "")])
 
 
@@ -109,7 +133,9 @@ def test_cleaning_needs_neither_python_nor_a_shuffle(spark, capsys):
 def test_a_composite_foreign_key_with_a_null_part_is_no_orphan(spark):
     child = table(spark, "a int, b string", (1, "x"), (1, "y"), (1, "y"), (2, None))
     parent = table(spark, "c int, d string", (1, "x"), (1, "x"), (2, "y"))
-    assert_rows(constraints.check_foreign_key(child, parent, ForeignKey(("a", "b"), "parent", ("c", "d"))), [(1, "y", 2)])
+    assert_rows(
+        constraints.check_foreign_key(child, parent, ForeignKey(("a", "b"), "parent", ("c", "d"))), [(1, "y", 2)]
+    )
 
 
 def test_checksums_notice_repeats_and_moved_nulls(spark):
@@ -131,9 +157,15 @@ def test_cleaning_that_drops_a_repeat_or_adds_a_column_is_not_preserving(spark):
 
 
 def test_cells_are_compared_across_the_types_of_two_engines(spark):
-    source = table(spark, "id int, flag int, price decimal(5,2)", (1, 1, Decimal("0.50")), (2, 0, None), (3, None, None))
+    source = table(
+        spark, "id int, flag int, price decimal(5,2)", (1, 1, Decimal("0.50")), (2, 0, None), (3, None, None)
+    )
     target = table(spark, "id bigint, flag boolean, price double", (1, True, 0.5), (2, True, None), (None, None, None))
-    expected = [(2, "flag", "changed", 1, "0", "True"), (3, None, "missing", 0, None, None), (None, None, "extra", 1, None, None)]
+    expected = [
+        (2, "flag", "changed", 1, "0", "True"),
+        (3, None, "missing", 0, None, None),
+        (None, None, "extra", 1, None, None),
+    ]
     assert_rows(reconcile.diff_cells_by_key(source, target, ["id"], ["flag", "price"], ABS_1E9_BOOL), expected)
 
 

@@ -91,11 +91,12 @@ def test_running_totals_equal_those_of_a_single_window(skewed):
     assert_rows(ordering.with_running_total(skewed, "key", "id", "total"), expected)
 
 
-def test_top_ranks_keep_every_tie(skewed):
+@pytest.mark.parametrize("layout", [{}, {"min_piece_rows": 10}, {"all_groups_large": True}])
+def test_top_ranks_keep_every_tie(skewed, layout):
     rows = skewed.withColumn("score", F.expr("if(key = 7, least(id, 30), nullif(id % 7, 0))"))
     rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc_nulls_last("score")))
     expected = rows.withColumn("rank", rank).where("rank <= 3")
-    assert_rows(ordering.top_ranked(rows, ["key"], "score", 3), expected)
+    assert_rows(ordering.top_ranked(rows, ["key"], "score", 3, **layout), expected)
 
 
 def test_pages_neither_overlap_nor_leave_gaps(skewed):
@@ -108,8 +109,12 @@ def test_components_of_a_large_scope_equal_those_of_a_small_one(spark):
     random.Random(1).shuffle(names)
     chain = [("big", left, right) for left, right in zip(names, names[1:40])]
     star = [("big", "hub", leaf) for leaf in names[40:]]
-    edges = table(spark, "scope string, node string, neighbour string", *chain, *star, ("big", "z", "z"), ("small", "n1", "a"))
-    expected = [("big", name, min(names[:40])) for name in names[:40]] + [("big", name, "hub") for name in [*names[40:], "hub"]]
+    edges = table(
+        spark, "scope string, node string, neighbour string", *chain, *star, ("big", "z", "z"), ("small", "n1", "a")
+    )
+    expected = [
+        ("big", name, min(names[:40])) for name in names[:40]
+    ] + [("big", name, "hub") for name in [*names[40:], "hub"]]
     expected += [("big", "z", "z"), ("small", "n1", "a"), ("small", "a", "a")]
     assert_rows(connected_components(edges), expected)
     assert_rows(connected_components(edges, max_edges_per_task=5), expected)

@@ -75,7 +75,7 @@ def shop(spark):
     return Database(tables, {"empty": TableSpec(("id",), (ForeignKey(("id",), "_items/[1]", ("id",)),))})
 
 
-@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+@pytest.mark.parametrize("file_format", ["csv", "csv.gz", "csv.lz4", "parquet"])
 def test_a_snapshot_opens_with_its_schemas_and_keys(spark, shop, folder, file_format):
     export_snapshot(shop, folder.path, file_format, measures=["null_cells"])
     snapshot = open_snapshot(spark, folder.path)
@@ -91,7 +91,8 @@ def test_an_export_never_overwrites(shop, folder):
 
 
 @pytest.mark.parametrize(
-    ("stray_file", "error"), [("id\n5\n", VerificationError), ("other\n5\n", STATEMENT_ERRORS), ("id\nfive\n", STATEMENT_ERRORS)]
+    ("stray_file", "error"),
+    [("id\n5\n", VerificationError), ("other\n5\n", STATEMENT_ERRORS), ("id\nfive\n", STATEMENT_ERRORS)],
 )
 def test_a_tampered_snapshot_fails_verification(shop, tmp_path, stray_file, error):
     snapshot = export_snapshot(shop, str(tmp_path))

@@ -70,9 +70,14 @@ def test_each_file_is_loaded_once_with_its_rejections(spark, places, tmp_path):
     loader.run(read_arrivals(spark, arrivals, delivery.schema, 1))
 
     assert_rows(loader.ledger().drop("file_name"), [("a", 3, 1, 2, 2), ("b", 0, 0, 0, None), ("c", 1, 1, 0, None)])
-    assert_rows(loader.target().select("inspection_id", "visited_on", "score"), [(1, date(2024, 1, 31), None), (None,) * 3])
+    assert_rows(
+        loader.target().select("inspection_id", "visited_on", "score"), [(1, date(2024, 1, 31), None), (None,) * 3]
+    )
     rejections = loader.quarantine().select("record_no", "rejection_reasons", "malformed_values")
-    expected = [(2, ["malformed:visited_on"], '{"visited_on":"soon"}'), (3, ["malformed:inspection_id"], '{"inspection_id":"x"}')]
+    expected = [
+        (2, ["malformed:visited_on"], '{"visited_on":"soon"}'),
+        (3, ["malformed:inspection_id"], '{"inspection_id":"x"}'),
+    ]
     assert_rows(rejections, expected)
 
 

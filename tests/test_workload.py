@@ -59,7 +59,9 @@ def test_results_pair_by_position_however_they_are_partitioned(spark):
     source = QueryResult.of(spark.range(5000, numPartitions=3).selectExpr("id", "id / 7 AS rate"))
     target = spark.range(5000, numPartitions=7)
     assert compare_results(source, QueryResult.of(target.selectExpr("id", "id / 7 + 1e-12 AS r")), ABS_1E9).matched
-    outcome = compare_results(source, QueryResult.of(target.selectExpr("id", "if(id < 4900, id / 7, NULL) AS r")), ABS_1E9)
+    outcome = compare_results(
+        source, QueryResult.of(target.selectExpr("id", "if(id < 4900, id / 7, NULL) AS r")), ABS_1E9
+    )
     assert outcome == (False, "row 4901, column 2 is '700.0' in the source and None in the target")
 
 
@@ -87,7 +89,8 @@ def test_the_report_is_written_in_the_format_of_its_name(spark, numbers, tmp_pat
 def test_sqlite_queries_are_carried_over_to_spark(spark, tmp_path):
     script = """
         CREATE TABLE shops (name TEXT, `open (y/n)` INT, since DATE, staff INT);
-        INSERT INTO shops VALUES ('LIMIT 1, 2', 1, '1999-12-31', 16777217), ('b', 0, '2001-01-01', 3), ('c', 1, NULL, 5);"""
+        INSERT INTO shops
+        VALUES ('LIMIT 1, 2', 1, '1999-12-31', 16777217), ('b', 0, '2001-01-01', 3), ('c', 1, NULL, 5);"""
     source = SqliteEngine(spark, sqlite_file(tmp_path / "shops.db", script))
     rows = [("LIMIT 1, 2", True, date(1999, 12, 31), 16777217), ("b", False, date(2001, 1, 1), 3), ("c", True, None, 5)]
     target = Database({"shops": table(spark, "name string, `open (y/n)` boolean, since date, staff int", *rows)})
@@ -100,20 +103,29 @@ def test_sqlite_queries_are_carried_over_to_spark(spark, tmp_path):
     )
     translator = RemedyTranslator.from_sqlite(target)
     report = validate_workload(queries, source, SparkDatabase(target), "sqlite_to_pg", translator=translator).report
-    expected = [(0, "result_matched", 2), (1, "result_matched", 4), (2, "exhausted_retry", 1), (3, "unable_to_match", 0)]
+    expected = [
+        (0, "result_matched", 2),
+        (1, "result_matched", 4),
+        (2, "exhausted_retry", 1),
+        (3, "unable_to_match", 0),
+    ]
     assert_rows(report.select("question_id", "status", "attempts"), expected)
 
 
 def test_a_model_is_shown_what_differed_and_cannot_grant_a_match(spark, numbers):
     # The model's replies are made up for the test.
-    replies = iter(['{"matched": true}', '{"query": "SELECT 8"}', '{"query": "SELECT 9"}', '{"impossible": "it is gone"}'])
+    replies = iter(
+        ['{"matched": true}', '{"query": "SELECT 8"}', '{"query": "SELECT 9"}', '{"impossible": "it is gone"}']
+    )
     prompts = []
 
     def scripted_model(prompt):
         prompts.append(prompt)
         return next(replies)
 
-    engine, translator = SparkDatabase(numbers), ModelTranslator(scripted_model, numbers, numbers, "sqlite", "Spark SQL")
+    engine, translator = SparkDatabase(numbers), ModelTranslator(
+        scripted_model, numbers, numbers, "sqlite", "Spark SQL"
+    )
     queries = workload(spark, "SELECT max(id) FROM `my numbers`", "SELECT 1")
     report = validate_workload(queries, engine, engine, "sqlite_to_pg", translator=translator, workers=1).report
     expected = [("SELECT 9", "result_matched", 3, "all 1 rows match"), ("", "unable_to_match", 0, "it is gone")]
@@ -128,13 +140,25 @@ def test_no_query_runs_after_a_failed_migration(spark, numbers, target, tmp_path
     target.replace, asked = refuse, []
     with pytest.raises(MigrationError, match="full"):
         migrate_with_queries(
-            "sqlite_to_pg", numbers, target, workload(spark, "SELECT 1"), str(tmp_path), translator=lambda *a: asked.append(a)
+            "sqlite_to_pg",
+            numbers,
+            target,
+            workload(spark, "SELECT 1"),
+            str(tmp_path),
+            translator=lambda *a: asked.append(a),
         )
     assert asked == []
 
 
 def test_unreadable_question_sets_are_reported(spark):
-    texts = {"sound": json.dumps([{"db_id": "d"}]), "empty": " []", "cut": '[{"db_id": "d"}', "object": '{"db_id": "d"}'}
-    question_sets = table(spark, "folder string, file_name string, file_text string", *[(k, "q.json", v) for k, v in texts.items()])
+    texts = {
+        "sound": json.dumps([{"db_id": "d"}]),
+        "empty": " []",
+        "cut": '[{"db_id": "d"}',
+        "object": '{"db_id": "d"}',
+    }
+    question_sets = table(
+        spark, "folder string, file_name string, file_text string", *[(k, "q.json", v) for k, v in texts.items()]
+    )
     assert_rows(files.unreadable_question_files(question_sets), [("cut", "q.json"), ("object", "q.json")])
     assert_rows(files.read_questions(question_sets), [("sound", None, "d", None, "", None, "")])
