@@ -175,6 +175,7 @@ DERBY = Engine(
     "derby",
     quote_mark='"',
     types={**POSTGRESQL.types, "string": "CLOB", "binary": "BLOB", "timestamp": "TIMESTAMP", "nested": "CLOB"},
+    max_text_length=2000,
     unbounded_keys=False,
 )
 

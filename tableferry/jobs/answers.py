@@ -137,27 +137,19 @@ def global_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, exact distinct counts, sums, the mean and extremes over all claims.
 
     In one aggregation, two distinct counts would triple the rows and the text minimum would force
-    them through a sort. Totals per school, and a separate count of tokens, need neither.
+    them through a sort. Apart, each distinct count scans just its own column.
     """
     claims = read_table(spark, data_dir, "meal_claims")
-    subtotals = claims.groupBy("cds_code", "meal_type").agg(
+    return claims.agg(
         F.count("*").alias("claims"),
-        F.count("meals").alias("with_meals"),
-        F.sum("meals").alias("meals"),
-        F.sum("amount").alias("amount"),
-        F.min("served_on").alias("first_day"),
-        F.max("served_on").alias("last_day"),
-    )
-    return subtotals.agg(
-        F.zeroifnull(F.sum("claims")).alias("claims"),
-        F.zeroifnull(F.sum("with_meals")).alias("claims_with_meals"),
-        F.count_distinct("cds_code").alias("distinct_schools"),
+        F.count("meals").alias("claims_with_meals"),
+        claims.select(F.count_distinct("cds_code")).scalar().alias("distinct_schools"),
         claims.select(F.count_distinct("claim_uuid")).scalar().alias("distinct_tokens"),
         F.sum("meals").alias("total_meals"),
-        (F.sum("meals") / F.sum("with_meals")).alias("mean_meals"),
-        F.sum("amount").cast("decimal(34,4)").alias("total_amount"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
+        F.avg("meals").alias("mean_meals"),
+        F.sum("amount").alias("total_amount"),
+        F.min("served_on").alias("first_day"),
+        F.max("served_on").alias("last_day"),
         F.min("meal_type").alias("lowest_meal_type"),
     )
 

@@ -39,7 +39,9 @@ _ROSTER_KINDS = {
 def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the school tables and the claims as CSV, and return the manifest as read back from the files."""
     source = database(spark, data_dir, *SCHOOL_TABLES, "meal_claims")
-    return snapshot.export_snapshot(source, Workspace.create(spark, "export").path("snapshot")).verify()
+    path = Workspace.create(spark, "export").path("snapshot")
+    snapshot.export_snapshot(source, path)
+    return snapshot.open_snapshot(spark, path).verify()
 
 
 def migrate_sqlite_to_pg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +142,7 @@ def multi_hop_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = read_table(spark, data_dir, "meal_claims")
     work = Workspace.create(spark, "hops")
     hops = [(route, work.target(route)) for route in ("sqlite_to_pg", "pg_to_bigquery", "bigquery_to_pg")]
-    migrations = migrate_through(Database({"meal_claims": claims}), hops, work.path())
+    migrations = migrate_through(Database({"meal_claims": claims}, SPECS), hops, work.path())
     return union_all(
         labelled(column_drift(claims, migration.target.read("meal_claims"), ["claim_id"]), hop=hop)
         for hop, migration in enumerate(migrations, 1)

@@ -82,6 +82,9 @@ class Conversion:
 
     def _set_aside(self, table: str) -> int:
         rejected = self.tables[table].where(is_rejected())
+        # The test reads one small column, and spares a sound table the scan of all the others.
+        if rejected.isEmpty():
+            rejected = rejected.limit(0)
         return counted_write(rejected, lambda rows: rows.write.parquet(self._quarantine_path(table)))
 
     def _quarantine_path(self, table: str) -> str:

@@ -45,9 +45,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], min_piece_rows: int = MIN_PIE
     for _, _, frequent in sketches:
         counts.update(dict(frequent))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_rows = max(min_piece_rows, sum(total for _, total, _ in sketches) / partitions / 4)
+    fair_share = sum(total for _, total, _ in sketches) / partitions
+    # Pieces land on tasks by hash, so they must be well below a task's share to even out.
+    piece_rows = max(min_piece_rows, fair_share / 16)
     return {
-        key: math.ceil(count / piece_rows) for key, count in counts.most_common(_MAX_HOT_KEYS) if count > piece_rows
+        key: math.ceil(count / piece_rows)
+        for key, count in counts.most_common(_MAX_HOT_KEYS)
+        if count > max(min_piece_rows, fair_share / 4)
     }
 
 
@@ -69,8 +73,8 @@ def spread_join(
     """Join ``many``, where keys may be hot, to ``few``, which has few rows for any one key.
 
     ``how`` is inner, left, right or full. The key columns come out once. A hot key's rows are
-    split by the partition they came from, which is the same when a task is run again, and its rows
-    in ``few`` are repeated for each piece.
+    split by their content and their input partition, both of which are the same when a task is run
+    again, and its rows in ``few`` are repeated for each piece.
     """
     pieces_by_key = hot_keys(many, keys, min_piece_rows)
     if not pieces_by_key:
@@ -78,8 +82,9 @@ def spread_join(
 
     entries = ", ".join(f"{key}L, {count}" for key, count in pieces_by_key.items())
     pieces = f"coalesce(try_element_at(map({entries}), {_key_hash(keys)}), 1)"
+    hashable = ", ".join(quoted(name) for name, data_type in many.dtypes if "map<" not in data_type)
     joined = _join(
-        many.withColumn(_PIECE, F.expr(f"spark_partition_id() % {pieces}")),
+        many.withColumn(_PIECE, F.expr(f"pmod(hash(spark_partition_id(), {hashable}), {pieces})")),
         few.withColumn(_PIECE, F.expr(f"explode(sequence(0, {pieces} - 1))")),
         [*keys, _PIECE],
         "left" if how in ("left", "full") else "inner",

@@ -11,6 +11,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tableferry.execution import checkpoint, measured_checkpoint, small_frame
 from tableferry.functions.columns import column, quoted
@@ -110,7 +111,10 @@ def top_ranked(
     rows per piece and joined back, so even a group in which everything ties is never gathered in one
     task. ``all_groups_large`` treats every group that way, and saves the pass that finds the hot ones.
     """
-    order, keys = column(value).desc_nulls_last(), [quoted(group) for group in groups]
+    order, keys = [column(value).desc_nulls_last()], [quoted(group) for group in groups]
+    if isinstance(rows.schema[value].dataType, DecimalType):
+        # The same order, but most comparisons end at the double and never unpack a wide decimal.
+        order.insert(0, column(value).cast("double").desc_nulls_last())
     in_group = Window.partitionBy(*keys).orderBy(order)
     is_hot = F.lit(True) if all_groups_large else has_hot_key(rows, groups, min_piece_rows)
     if is_hot is None:

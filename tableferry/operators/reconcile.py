@@ -94,9 +94,11 @@ def diff_cells_by_key(
         .otherwise(F.array(*cells))
     )
     printed = [Cell.of(F.col(f"{side}_value"), F.col(f"{side}_kind")) for side in SIDES]
+    paired = spread_join(copies, originals, key, "full")
+    if paired.schema["__source"].dataType == paired.schema["__target"].dataType:
+        paired = paired.where("NOT __source <=> __target")
     return (
-        spread_join(copies, originals, key, "full")
-        .select(*map(quoted, key), F.inline(suspects))
+        paired.select(*map(quoted, key), F.inline(suspects))
         .where("problem IS NOT NULL")
         .where(F.isnull("source_kind") | ~tolerance.cells_equal(*printed))
         .groupBy(*map(quoted, key), "column_name", "problem")

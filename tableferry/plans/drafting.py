@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.engines import Engine, type_family
-from tableferry.execution import run_each
+from tableferry.execution import checkpoint, run_each
 from tableferry.functions.columns import NESTED
 from tableferry.model import ForeignKey
 from tableferry.operators.dependencies import parents_first
@@ -140,7 +140,7 @@ def _with_inferred_keys(tables: Sequence[TablePlan], snapshot: Snapshot) -> list
         )
         if table.primary_key or not candidates:
             return table
-        cleaned = convert_table(snapshot.read(table.source), replace(table, columns=candidates))
+        cleaned = checkpoint(convert_table(snapshot.read(table.source), replace(table, columns=candidates)))
         key = propose_key(cleaned, [rule.name for rule in candidates])
         return replace(table, primary_key=(key,)) if key else table
 

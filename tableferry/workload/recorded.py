@@ -43,13 +43,13 @@ class RunLog:
 
     def compare(self, tolerance: Tolerance) -> DataFrame:
         """Each candidate's ``verdict``: one about its shape, or cell at ``diff_row`` and ``diff_column``, or match."""
-        pairs = _pairs(self._sized_runs()).drop("route")
-        verdicts = self._verdicts(pairs, tolerance.cells_equal, F.lit(tolerance.empty_results_match))
+        verdicts = self._verdicts(self._sized_runs(), tolerance.cells_equal, F.lit(tolerance.empty_results_match))
         return verdicts.select(*_RUN, "verdict", "diff_row", "diff_column")
 
     def diff_cells(self, tolerance: Tolerance) -> DataFrame:
         """Every cell in which a candidate differs from its source, for the pairs in which both ran."""
-        cells = compare_cells(self._aligned(self._sound_pairs()), tolerance.cells_equal)
+        candidate_rows = spread_join(self.rows.where("attempt > 0"), self._sound_pairs().select(*_RUN), _RUN)
+        cells = compare_cells(self._aligned(candidate_rows), tolerance.cells_equal)
         return cells.where("differs").select(*_RUN, "row_no", "column_no", "source_value", "target_value")
 
     def compare_unordered(self) -> DataFrame:
@@ -57,9 +57,8 @@ class RunLog:
 
         Rows that agree in place cancel out, so only the displaced ones are counted as bags.
         """
-        pairs = self._sound_pairs()
         displaced = (
-            self._aligned(pairs)
+            self._aligned(self.rows.where("attempt > 0"))
             .where("NOT source_cells <=> target_cells")
             .selectExpr(*_RUN, "stack(2, source_cells, 1, target_cells, -1) AS (cells, weight)")
             .where("cells IS NOT NULL")
@@ -70,7 +69,7 @@ class RunLog:
             .groupBy(*_RUN)
             .agg(F.expr("sum(greatest(weight, 0)) AS in_source"), F.expr("sum(greatest(-weight, 0)) AS in_target"))
         )
-        return pairs.join(surplus, _RUN, "left").selectExpr(
+        return self._sound_pairs().join(surplus, _RUN, "left").selectExpr(
             *_RUN,
             "coalesce(in_source, 0) AS only_in_source",
             "coalesce(in_target, 0) AS only_in_target",
@@ -81,12 +80,13 @@ class RunLog:
     def judge(self, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
         """One report row per question: its candidates are tried in order, each under its route's tolerance."""
         runs = checkpoint(self._sized_runs())
-        pairs = _pairs(runs.where(F.col("attempt") <= max_attempts)).where("NOT source_failed")
 
         def equal(source: Cell, target: Cell) -> Column:
             return _by_route(lambda tolerance: tolerance.cells_equal(source, target))
 
-        verdicts = self._verdicts(pairs, equal, _by_route(lambda tolerance: F.lit(tolerance.empty_results_match)))
+        empty_results_match = _by_route(lambda tolerance: F.lit(tolerance.empty_results_match))
+        verdicts = self._verdicts(runs, equal, empty_results_match)
+        verdicts = verdicts.where(~F.col("source_failed") & (F.col("attempt") <= max_attempts))
         known_route = F.when(F.col("route").isin(*ROUTES), F.col("verdict")).otherwise("unknown_route")
         judged = runs.join(
             verdicts.select(*_RUN, "diff_row", "diff_column", known_route.alias("verdict")), _RUN, "left"
@@ -107,29 +107,26 @@ class RunLog:
     def _sound_pairs(self) -> DataFrame:
         return _pairs(self.runs.withColumn("row_count", F.lit(None))).where("NOT source_failed AND NOT target_failed")
 
-    def _verdicts(self, pairs: DataFrame, equal: CellTest, empty_results_match: Column) -> DataFrame:
-        pairs = checkpoint(pairs.withColumn("shape", _shape_verdict(empty_results_match)))
-        cells = compare_cells(self._aligned(pairs.where("shape IS NULL")), equal)
+    def _verdicts(self, sized_runs: DataFrame, equal: CellTest, empty_results_match: Column) -> DataFrame:
+        pairs = _pairs(sized_runs).withColumn("shape", _shape_verdict(empty_results_match))
+        cells = compare_cells(self._aligned(self.rows.where("attempt > 0")), equal)
         return pairs.join(cells.groupBy(*_RUN).agg(first_difference()), _RUN, "left").selectExpr(
             "*",
             "coalesce(shape, if(difference IS NULL, 'match', 'cell')) AS verdict",
-            "difference.row_no AS diff_row",
-            "difference.column_no AS diff_column",
+            "if(shape IS NULL, difference.row_no, NULL) AS diff_row",
+            "if(shape IS NULL, difference.column_no, NULL) AS diff_column",
         )
 
-    def _aligned(self, pairs: DataFrame) -> DataFrame:
-        """Each pair's source and candidate rows side by side, null where a side lacks the row number.
+    def _aligned(self, candidate_rows: DataFrame) -> DataFrame:
+        """Candidate rows next to their source rows, null where a side lacks the row number.
 
-        The rows are read once and joined to the pairs that need them; a source row serves them all.
+        A pair's route and column kinds travel with its source rows: next to a null, they do not matter.
         """
-        about = [name for name in ("route", "source_kinds", "target_kinds") if name in pairs.columns]
-        needs = pairs.selectExpr("question_id", "explode(array(0, attempt)) AS attempt", "attempt AS candidate", *about)
-        needed = spread_join(self.rows.select(*_RUN, "row_no", "cells"), needs, _RUN)
-        return needed.groupBy("question_id", F.col("candidate").alias("attempt"), "row_no").agg(
-            F.expr("first(if(attempt = 0, cells, NULL), true) AS source_cells"),
-            F.expr("first(if(attempt = 0, NULL, cells), true) AS target_cells"),
-            *[F.first(name).alias(name) for name in about],
-        )
+        pairs = self._sound_pairs().select(*_RUN, "route", "source_kinds", "target_kinds")
+        source_rows = self.rows.where("attempt = 0").selectExpr("question_id", "row_no", "cells AS source_cells")
+        expected = spread_join(source_rows, pairs, ["question_id"])
+        found = candidate_rows.selectExpr(*_RUN, "row_no", "cells AS target_cells")
+        return expected.join(found, [*_RUN, "row_no"], "full")
 
 
 def _pairs(runs: DataFrame) -> DataFrame:
