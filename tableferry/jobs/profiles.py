@@ -13,7 +13,7 @@ from tableferry.operators import keys, profiling
 from tableferry.operators.aggregates import first_and_last_rows
 from tableferry.operators.kinds import infer_kinds
 from tableferry.operators.sizing import SIZING_MEASURES, SIZING_POLICIES, sized_type
-from tableferry.sources.deliveries import sample_records
+from tableferry.sources.deliveries import profile_files, sample_records
 from tableferry.sources.tables import read_table, read_tables
 
 _KEY_CANDIDATES = {
@@ -30,6 +30,11 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_tables(tables, ["total_rows", "max_length", "null_cells", "empty_cells"]).drop("data_type")
 
 
+def profile_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered inspections file and column: the number of records and the longest value."""
+    return profile_files(deliveries(spark, data_dir, "inspections.csv", "inspections_cleaned.csv"))
+
+
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five records of every delivered inspections file, with long cells abbreviated."""
     return sample_records(deliveries(spark, data_dir, "inspections.csv"))

@@ -14,6 +14,13 @@ SELECT table_name, column_name, ordinal, count(present) AS total_rows, {_LONGEST
 FROM cells GROUP BY table_name, column_name, ordinal
 """
 
+PROFILE_SNAPSHOTS = f"""
+WITH {form.csv_files("inspections.csv", "inspections_cleaned.csv")}
+SELECT folder, file_name, column_name, ordinal::INT AS ordinal, len(body) AS total_rows,
+       coalesce(list_max([length(cells[ordinal]) FOR cells IN body]), 0)::INT AS max_length
+FROM (SELECT *, unnest(header) AS column_name, generate_subscripts(header, 1) AS ordinal FROM files)
+"""
+
 SAMPLE_ROWS = f"""
 WITH {form.csv_files("inspections.csv")}
 SELECT folder, section, record_no, total_rows,

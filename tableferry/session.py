@@ -15,6 +15,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Plans for wide tables hold thousands of expressions; noting a call site for each is slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Tables are converted side by side, and each needs generated classes of its own.

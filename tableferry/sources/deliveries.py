@@ -87,6 +87,33 @@ def fit_row_width(files: DataFrame) -> DataFrame:
     )
 
 
+def profile_files(files: DataFrame) -> DataFrame:
+    """Per file and header name: its ``ordinal``, the file's ``total_rows`` and the column's ``max_length``.
+
+    Each file is folded into one length per column where it lies, so nothing is shuffled.
+    """
+
+    def with_record(longest: Column, record: Column) -> Column:
+        cells = F.slice(_raw_cells(record), 1, F.size(longest))
+        return F.zip_with(longest, cells, lambda so_far, cell: F.greatest(so_far, F.length(_unquoted(cell))))
+
+    text = F.col("file_text")
+    lengths = F.aggregate("records", F.array_repeat(F.lit(0), F.size("header")), with_record)
+    return (
+        files.withColumns({"header": header_names(text), "records": _data_records(text)})
+        .withColumn("size", F.size("records"))
+        .select("folder", "file_name", "header", "size", F.posexplode(lengths))
+        .selectExpr(
+            "folder",
+            "file_name",
+            "header[pos] AS column_name",
+            "pos + 1 AS ordinal",
+            "bigint(size) AS total_rows",
+            "col AS max_length",
+        )
+    )
+
+
 def sample_records(files: DataFrame, count: int = 5, cell_width: int = 200, tail_limit: int = 500) -> DataFrame:
     """Each file's first and last ``count`` records for display, with long cells abbreviated.
 

@@ -61,14 +61,24 @@ def compare_results(source: QueryResult, target: QueryResult, tolerance: Toleran
     shape = compare_shape(source, target, tolerance)
     if not shape.matched or not source.row_count:
         return shape
-    aligned = _as_side(source, "source").join(_as_side(target, "target"), "row_no")
-    (found,) = compare_cells(aligned, tolerance.cells_equal).agg(first_difference()).first()
+    (found,) = _compared_cells(source, target, tolerance).agg(first_difference()).first()
     if found is None:
         return shape
     values = f"{found.source_value!r} in the source and {found.target_value!r} in the target"
     return Comparison(False, f"row {found.row_no}, column {found.column_no} is {values}")
 
 
+def diff_cells(source: QueryResult, target: QueryResult, tolerance: Tolerance) -> DataFrame:
+    """Every differing cell by ``row_no`` and ``column_no``, with both values. An absent cell is null."""
+    differing = _compared_cells(source, target, tolerance).where("differs")
+    return differing.select("row_no", "column_no", "source_value", "target_value")
+
+
+def _compared_cells(source: QueryResult, target: QueryResult, tolerance: Tolerance) -> DataFrame:
+    aligned = _as_side(source, "source").join(_as_side(target, "target"), "row_no", "full")
+    return compare_cells(aligned, tolerance.cells_equal)
+
+
 def _as_side(result: QueryResult, side: str) -> DataFrame:
     kinds = ", ".join(f"'{kind}'" for kind in result.kinds)
     return result.rows.selectExpr("row_no", f"cells AS {side}_cells", f"array({kinds}) AS {side}_kinds")

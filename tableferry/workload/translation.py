@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Row
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, DataType, StringType
 
 from tableferry.errors import AdviceError
 from tableferry.functions.columns import columns_of_type
@@ -73,11 +73,14 @@ class Remedy(NamedTuple):
         return re.sub(rf"(?i){self.pattern}|(?P<literal>'[^']*')", rewrite, statement)
 
 
+_OTHER_ANSWER = "^the source has|^row "
+
 # Habits of SQLite that fail on Spark, or give another answer there.
 SQLITE_REMEDIES = (
     Remedy("PARSE_SYNTAX_ERROR", r"\bLIMIT\s+(\d+)\s*,\s*(\d+)", r"LIMIT \2 OFFSET \1"),
     Remedy("UNRESOLVED_ROUTINE", r"\bstrftime\(\s*'%Y'\s*,([^()]+)\)", r"date_format(\1, 'yyyy')"),
-    Remedy("in the target|rows", r"\bAS\s+REAL\b", "AS DOUBLE"),
+    Remedy(_OTHER_ANSWER, r"\bAS\s+REAL\b", "AS DOUBLE"),
+    Remedy(_OTHER_ANSWER, r"\bLIKE\b", "ILIKE"),
 )
 
 
@@ -89,14 +92,16 @@ class RemedyTranslator:
 
     @classmethod
     def from_sqlite(cls, target: Database) -> RemedyTranslator:
-        """SQLite's remedies, and those for flags that the migration has turned into booleans."""
-        flags = sorted({name for rows in target.tables.values() for name in columns_of_type(rows, BooleanType)})
-        comparisons = [
-            Remedy("BOOLEAN", rf"(?<!\w)({re.escape(flag)}`?\s*(?:=|<>|!=)\s*){bit}\b", rf"\g<1>{word}")
-            for flag in flags
-            for bit, word in (("1", "TRUE"), ("0", "FALSE"))
-        ]
-        return cls((*SQLITE_REMEDIES, *comparisons))
+        """SQLite's remedies, and those for bare numbers next to the target's boolean and text columns."""
+        remedies = list(SQLITE_REMEDIES)
+        if flag := _any_column(target, BooleanType):
+            for bit, word in (("1", "TRUE"), ("0", "FALSE")):
+                remedies.append(Remedy("BOOLEAN", rf"({flag}\s*(?:=|<>|!=)\s*){bit}\b", rf"\g<1>{word}"))
+        if text := _any_column(target, StringType):
+            symptom, number = f"CAST_INVALID_INPUT|{_OTHER_ANSWER}", r"(\d+)(?![\w.])"
+            remedies.append(Remedy(symptom, rf"({text}\s*[<>=!]+\s*){number}", r"\1'\2'"))
+            remedies.append(Remedy(symptom, rf"({text}\s+BETWEEN)\s+{number}\s+AND\s+{number}", r"\1 '\2' AND '\3'"))
+        return cls(remedies)
 
     def __call__(self, query: Row, expected: QueryResult, failed: Sequence[Attempt]) -> str:
         if not failed:
@@ -110,6 +115,12 @@ class RemedyTranslator:
         return statement
 
 
+def _any_column(database: Database, data_type: type[DataType]) -> str | None:
+    """A pattern for the name of any column of this type, quoted or not."""
+    names = sorted({name for rows in database.tables.values() for name in columns_of_type(rows, data_type)})
+    return rf"(?<!\w)(?:{'|'.join(map(re.escape, names))})`?" if names else None
+
+
 def _schemas(database: Database) -> dict[str, dict[str, str]]:
     return {name: dict(rows.dtypes) for name, rows in database.tables.items()}
 

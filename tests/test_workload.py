@@ -10,10 +10,11 @@ import pytest
 from tableferry.errors import MigrationError
 from tableferry.functions.tolerance import ABS_1E9, TYPED_1E6
 from tableferry.model import Database
+from tableferry.sources.sqlite import scan_sqlite
 from tableferry.sources.sqlite_queries import SqliteEngine
 from tableferry.sources.statements import STATEMENT_ERRORS, SparkDatabase
 from tableferry.workload import files, reports
-from tableferry.workload.comparison import QueryResult, compare_results
+from tableferry.workload.comparison import QueryResult, compare_results, diff_cells
 from tableferry.workload.translation import ModelTranslator, RemedyTranslator
 from tableferry.workload.validation import migrate_with_queries, run_statements, validate_workload
 from tests.helpers import assert_rows, session_settings, sqlite_file, table
@@ -65,6 +66,12 @@ def test_results_pair_by_position_however_they_are_partitioned(spark):
     assert outcome == (False, "row 4901, column 2 is '700.0' in the source and None in the target")
 
 
+def test_every_differing_cell_is_listed(spark):
+    source = QueryResult.of(table(spark, "a string, b int", ("X", 1), ("y", 2), ("z", None)))
+    target = QueryResult.of(table(spark, "c string, d double", ("x ", 1.0), ("y", 2.5)))
+    assert_rows(diff_cells(source, target, ABS_1E9), [(2, 2, "2", "2.5"), (3, 1, "z", None)])
+
+
 def test_only_the_warehouse_profile_lets_empty_results_differ_in_width(spark):
     narrow, wide = QueryResult.of(table(spark, "a int")), QueryResult.of(table(spark, "a int, b int"))
     assert [compare_results(narrow, wide, profile).matched for profile in (TYPED_1E6, ABS_1E9)] == [True, False]
@@ -112,6 +119,18 @@ def test_sqlite_queries_are_carried_over_to_spark(spark, tmp_path):
     assert_rows(report.select("question_id", "status", "attempts"), expected)
 
 
+def test_codes_keep_comparing_as_text_and_like_keeps_ignoring_case(spark, tmp_path):
+    script = "CREATE TABLE t (`low grade` TEXT); INSERT INTO t VALUES ('9'), ('09'), ('K'), ('12'), ('2022-2023');"
+    path = sqlite_file(tmp_path / "codes.db", script)
+    target = Database({"t": scan_sqlite(spark, [path], "t")})
+    tests = ["= 9", "< 8", "BETWEEN 2022 AND 2023", "LIKE 'k%'"]
+    queries = workload(spark, *[f"SELECT * FROM t WHERE t.`low grade` {test} ORDER BY 1" for test in tests])
+    engines = SqliteEngine(spark, path), SparkDatabase(target)
+    validation = validate_workload(queries, *engines, "sqlite_to_pg", translator=RemedyTranslator.from_sqlite(target))
+    assert validation.succeeded
+    assert_rows(validation.report.select("attempts"), [(2,)] * len(tests))
+
+
 def test_a_model_is_shown_what_differed_and_cannot_grant_a_match(spark, numbers):
     # The model's replies are made up for the test.
     replies = iter(
