@@ -38,6 +38,7 @@ class Engine:
     keeps_foreign_keys: bool = True
     plain_names_only: bool = False
     appends_only: bool = False
+    has_nested_types: bool = False
     batch_size: int = 1000
 
     def quote(self, *names: str) -> str:
@@ -46,6 +47,11 @@ class Engine:
         return ", ".join(mark + name.replace(mark, mark * 2) + mark for name in names)
 
     def native_type(self, data_type: T.DataType, is_key: bool = False) -> str:
+        if self.has_nested_types and isinstance(data_type, T.ArrayType):
+            return f"ARRAY<{self.native_type(data_type.elementType)}>"
+        if self.has_nested_types and isinstance(data_type, T.StructType):
+            fields = [f"{self.quote(field.name)} {self.native_type(field.dataType)}" for field in data_type]
+            return f"STRUCT<{', '.join(fields)}>"
         family = type_family(data_type)
         if family == "string" and is_key and not self.unbounded_keys:
             return self.bounded_text.format(self.max_text_length)
@@ -168,6 +174,7 @@ BIGQUERY = Engine(
     enforces_primary_key=False,
     keeps_foreign_keys=False,
     appends_only=True,
+    has_nested_types=True,
 )
 
 # The two embedded engines, which need no server and so suit rehearsals.

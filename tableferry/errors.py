@@ -1,4 +1,9 @@
-"""The errors that jobs raise on purpose."""
+"""The errors that jobs raise on purpose, and those that they report as data."""
+
+import re
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, PythonException
 
 
 class MigrationError(RuntimeError):
@@ -15,3 +20,19 @@ class VerificationError(MigrationError):
 
 class AdviceError(MigrationError):
     """A language model failed, or gave a reply that cannot be used."""
+
+
+class StatementError(ValueError):
+    """A statement is absent, or its engine has refused it."""
+
+
+# What a bad statement can raise, as opposed to a fault in the program that runs it.
+STATEMENT_ERRORS = (PySparkException, Py4JJavaError, StatementError)
+
+
+def error_text(error: Exception) -> str:
+    """The line of an error that says what went wrong. JDBC URLs may hold passwords, and are left out."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    lines = (message.strip() or type(error).__name__).splitlines()
+    # An error from a Python worker is a traceback, which ends in its cause.
+    return re.sub(r"jdbc:\S+", "jdbc:...", lines[-1] if isinstance(error, PythonException) else lines[0])

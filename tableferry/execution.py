@@ -74,6 +74,11 @@ def run_each(
         return [future.result() for future in futures]
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, and return their results in order."""
+    return run_each(spark, lambda step: step(), steps)
+
+
 def small_frame(spark: SparkSession, records: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of per-table or per-statement records that the application already holds."""
     struct = StructType.fromDDL(schema)

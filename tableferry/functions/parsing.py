@@ -48,6 +48,12 @@ def parse_float(text: Column) -> Column:
     return F.coalesce(parse_number(text), special)
 
 
+def parse_exact_number(text: Column) -> Column:
+    """Like :func:`parse_number`, but null for an integer too large for a double to hold every digit."""
+    number = parse_number(text)
+    return F.when(~text.rlike(whole(INTEGER)) | (F.abs(number) < float(2**53)), number)
+
+
 def parse_date(text: Column) -> Column:
     """A real day written YYYY-MM-DD, YYYY/MM/DD or MM/DD/YYYY."""
     year_first = F.regexp_replace(strip(text), r"\A(\d\d/\d\d)/(\d{4})", "$2/$1")

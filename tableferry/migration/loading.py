@@ -12,13 +12,12 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.errors import MissingInputError, VerificationError
+from tableferry.errors import STATEMENT_ERRORS, MissingInputError, VerificationError, error_text
 from tableferry.execution import DEFAULT_WORKERS, run_each, small_frame
 from tableferry.migration.ledger import Ledger
 from tableferry.model import Database, TableDefinition
 from tableferry.operators.dependencies import parents_first, table_groups
 from tableferry.sinks.target import DEFAULT_BATCH_SIZE, Target
-from tableferry.sources.statements import STATEMENT_ERRORS, error_text
 
 _log = logging.getLogger(__name__)
 

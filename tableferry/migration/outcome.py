@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
-from tableferry.sources.statements import error_text
+from tableferry.errors import error_text
 from tableferry.storage import Location
 
 SUCCESS_FILE = "SUCCESS"

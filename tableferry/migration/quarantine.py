@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tableferry.errors import VerificationError
-from tableferry.execution import counted_stage, run_each
+from tableferry.execution import counted_stage, run_together
 from tableferry.model import TableDefinition
 from tableferry.operators.constraints import REASONS, is_rejected
 from tableferry.sinks.target import Target
@@ -36,7 +36,7 @@ def isolate_bad_rows(
     def set_aside() -> tuple[DataFrame, int]:
         return counted_stage(judged.where(is_rejected()), folder / "quarantine")
 
-    loaded, (refused, refused_count) = run_each(target.spark, lambda step: step(), [load, set_aside])
+    loaded, (refused, refused_count) = run_together(target.spark, load, set_aside)
     if loaded + refused_count != total:
         raise VerificationError(f"{loaded} loaded and {refused_count} refused rows do not add up to {total}")
     return refused

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.errors import AdviceError, MigrationError
+from tableferry.errors import STATEMENT_ERRORS, AdviceError, MigrationError, error_text
 from tableferry.execution import labelled, small_frame, union_all
 from tableferry.functions.text import abbreviate
 from tableferry.migration.migrate import SNAPSHOT_FOLDER, Migration, save_plan
@@ -23,7 +23,6 @@ from tableferry.plans.plan import MigrationPlan
 from tableferry.plans.routes import Route, find_route
 from tableferry.sinks.target import Target
 from tableferry.snapshots.snapshot import export_snapshot
-from tableferry.sources.statements import STATEMENT_ERRORS, error_text
 from tableferry.storage import Location
 
 MAX_ATTEMPTS = 10

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tableferry.engines import ENGINES
 from tableferry.errors import VerificationError
-from tableferry.execution import counted_stage, counted_write, run_each
+from tableferry.execution import counted_stage, counted_write, run_each, run_together
 from tableferry.migration.integrity import enforce_foreign_keys, enforce_primary_key
 from tableferry.migration.ledger import Ledger
 from tableferry.migration.loading import Loader
@@ -70,7 +70,7 @@ class Conversion:
         def set_aside_rejected() -> dict[str, int]:
             return dict(zip(self.tables, run_each(spark, self._set_aside, self.tables), strict=True))
 
-        loaded, rejected = run_each(spark, lambda step: step(), [load_accepted, set_aside_rejected])
+        loaded, rejected = run_together(spark, load_accepted, set_aside_rejected)
         results = [
             TableResult(name, place, self.row_counts[name], count, rejected[name])
             for place, (name, count) in enumerate(loaded.items(), 1)

@@ -8,13 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.errors import error_text
 from tableferry.execution import run_each, small_frame
 from tableferry.functions.columns import row_hash
 from tableferry.migration.outcome import record_outcome
 from tableferry.model import Database, TableDefinition
 from tableferry.operators.reconcile import count_copies
 from tableferry.sinks.folder import FolderTarget
-from tableferry.sources.statements import error_text
 
 Transform = Callable[[DataFrame], DataFrame]
 

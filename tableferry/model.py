@@ -29,9 +29,9 @@ class ForeignKey:
 class TableSpec:
     """Facts about a source table that its DataFrame schema cannot hold.
 
-    ``kinds`` says what loosely typed columns mean: integer, number, boolean, date, timestamp,
-    json or binary. ``row_number`` names a unique, filled integer column that gives the export
-    order; of several rows with one key, the first in that order loads. ``utc_offsets`` names,
+    ``kinds`` says what loosely typed columns mean: integer, number, exact_number, boolean, date,
+    timestamp, json or binary. ``row_number`` names a unique, filled integer column that gives the
+    export order; of several rows with one key, the first in that order loads. ``utc_offsets`` names,
     for a timestamp column, the column with its source session's offset in minutes.
     ``declared_types`` holds the source's own type names, where they are known.
     """

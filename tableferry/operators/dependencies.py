@@ -1,7 +1,8 @@
 """The order in which tables can be loaded, given their foreign keys.
 
 The walk that defines the order is sequential, so Spark runs many walks side by side: one per
-database or, for a database beyond the size limit, one per set of linked tables.
+database or, for a database beyond the size limit, one per set of linked tables. In such a database,
+childless tables with the same parents are walked only once, so a much-used parent overloads no task.
 """
 
 from __future__ import annotations
@@ -13,16 +14,17 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tableferry.execution import checkpoint
+from tableferry.execution import checkpoint, union_all
 from tableferry.operators.components import MAX_EDGES_PER_TASK, connected_components
 from tableferry.operators.joins import Lookup, split_large_groups, spread_join
 from tableferry.operators.ordering import with_position
 
 Parents = Mapping[str, Iterable[str]]
 
+_TABLE = ["db_id", "table_name"]
 _WALK_SCHEMA = "db_id string, table_name string, start string, step int"
 _WAVE_SCHEMA = "db_id string, table_name string, ancestor_count int, group_name string, group_size int, wave int"
 
@@ -79,9 +81,11 @@ def load_order(tables: DataFrame, foreign_keys: DataFrame, max_edges_per_task: i
     if large is None:
         return ordered
 
+    linked_sets, twins = _split_up(large, max_edges_per_task)
+    # By a twin's turn its model has marked all their parents, so it makes a walk of its own.
+    alone = twins.selectExpr("db_id", "table_name", "table_name AS start", "1 AS step")
+    walked = checkpoint(linked_sets.applyInArrow(_walk_group, _WALK_SCHEMA).unionByName(alone))
     # Unlinked sets never meet, so the whole walk is theirs merged by the tables they start from.
-    pieces = _with_component(large, max_edges_per_task).groupBy("db_id", "component")
-    walked = checkpoint(pieces.applyInArrow(_walk_group, _WALK_SCHEMA))
     placed = with_position(walked, ["db_id", "start", "step"], "place")
     firsts = Lookup.of(placed.groupBy("db_id").agg(F.min("place").alias("first_place")))
     merged = firsts.join_to(placed, ["db_id"], "inner")
@@ -97,8 +101,10 @@ def load_waves(tables: DataFrame, foreign_keys: DataFrame, max_edges_per_task: i
     waves = small.groupBy("db_id").applyInArrow(_wave_group, _WAVE_SCHEMA)
     if large is None:
         return waves
-    pieces = _with_component(large, max_edges_per_task).groupBy("db_id", "component")
-    return waves.unionByName(pieces.applyInArrow(_wave_group, _WAVE_SCHEMA))
+    linked_sets, twins = _split_up(large, max_edges_per_task)
+    walked = checkpoint(linked_sets.applyInArrow(_wave_group, _WAVE_SCHEMA))
+    copied = spread_join(twins, walked.withColumnRenamed("table_name", "model"), ["db_id", "model"])
+    return union_all([waves, walked, copied.withColumn("group_name", F.col("table_name")).drop("model")])
 
 
 def _entries(tables: DataFrame, foreign_keys: DataFrame) -> DataFrame:
@@ -108,11 +114,24 @@ def _entries(tables: DataFrame, foreign_keys: DataFrame) -> DataFrame:
     return listed.unionByName(links).distinct()
 
 
-def _with_component(entries: DataFrame, max_edges_per_task: int) -> DataFrame:
+def _split_up(entries: DataFrame, max_edges_per_task: int) -> tuple[GroupedData, DataFrame]:
+    """The entries grouped into sets of linked tables, and the twins that were left out of them."""
     entries = checkpoint(entries)
-    edges = entries.selectExpr("db_id AS scope", "table_name AS node", "coalesce(parent, table_name) AS neighbour")
-    labels = connected_components(edges, max_edges_per_task).toDF("db_id", "table_name", "component")
-    return spread_join(entries, labels, ["db_id", "table_name"])
+    twins = checkpoint(_twins(entries))
+    kept = checkpoint(entries.join(twins, _TABLE, "left_anti"))
+    edges = kept.selectExpr("db_id AS scope", "table_name AS node", "coalesce(parent, table_name) AS neighbour")
+    labels = connected_components(edges, max_edges_per_task).toDF(*_TABLE, "component")
+    return spread_join(kept, labels, _TABLE).groupBy("db_id", "component"), twins
+
+
+def _twins(entries: DataFrame) -> DataFrame:
+    """The childless tables that have the same parents as an earlier one, their ``model``."""
+    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "parent")) for seed in (1, 2)])
+    tables = entries.groupBy(_TABLE).agg(fingerprint.alias("parents"), F.bool_or(F.isnull("parent")).alias("listed"))
+    with_children = entries.selectExpr("db_id", "parent AS table_name").distinct()
+    childless = checkpoint(tables.where("listed").join(with_children, _TABLE, "left_anti"))
+    models = childless.groupBy("db_id", "parents").agg(F.min("table_name").alias("model"))
+    return spread_join(childless, models, ["db_id", "parents"]).where("table_name <> model").select(*_TABLE, "model")
 
 
 def _walk_group(key: tuple[pa.Scalar, ...], entries: pa.Table) -> pa.Table:

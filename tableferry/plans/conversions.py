@@ -51,6 +51,7 @@ READERS = {
     "integer": Reader(parsing.parse_integer, "bigint"),
     "number": Reader(parsing.parse_number, "double"),
     "float": Reader(parsing.parse_float, "double"),
+    "exact_number": Reader(parsing.parse_exact_number, "double"),
     "date": Reader(parsing.parse_date, "date"),
     "instant": Reader(parsing.parse_instant, "timestamp"),
     "wall_clock": Reader(parsing.parse_wall_clock, "timestamp_ntz"),

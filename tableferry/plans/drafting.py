@@ -70,6 +70,8 @@ def draft_column(route: Route, field: T.StructField, kind: str | None = None, na
         native_type = route.engine.types[READERS[reader].family]
     elif kind == "json":
         native_type = route.engine.types["nested"]
+    elif family == "nested":
+        native_type = None
     else:
         native_type = route.engine.native_type(T.LongType() if "widen_integer" in steps else field.dataType)
     return ColumnPlan(field.name, name or field.name, steps, reader, native_type=native_type)
@@ -155,7 +157,7 @@ def with_generated_key(table: TablePlan) -> TablePlan:
 
 def _with_aligned_keys(tables: Sequence[TablePlan], engine: Engine) -> list[TablePlan]:
     """Give key columns a type that can be indexed, and both ends of each foreign key the same one."""
-    types = {(table.name, rule.name): rule.native_type for table in tables for rule in table.columns}
+    types = {(table.name, rule.name): rule.native_type or "" for table in tables for rule in table.columns}
     links = [
         ((table.name, child), (key.parent, parent))
         for table in tables
@@ -170,7 +172,10 @@ def _with_aligned_keys(tables: Sequence[TablePlan], engine: Engine) -> list[Tabl
         for child, parent in unequal:
             types[child] = types[parent] = max(types[child], types[parent], key=_width)
     return [
-        replace(table, columns=tuple(replace(rule, native_type=types[table.name, rule.name]) for rule in table.columns))
+        replace(
+            table,
+            columns=tuple(replace(rule, native_type=types[table.name, rule.name] or None) for rule in table.columns),
+        )
         for table in tables
     ]
 

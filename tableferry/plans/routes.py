@@ -30,7 +30,14 @@ class Route:
     infers_keys: bool = False
 
 
-_READERS = {"integer": "integer", "number": "float", "date": "date", "timestamp": "instant", "binary": "hex"}
+_READERS = {
+    "integer": "integer",
+    "number": "float",
+    "exact_number": "exact_number",
+    "date": "date",
+    "timestamp": "instant",
+    "binary": "hex",
+}
 _POSTGRESQL_READERS = {**_READERS, "boolean": "zero_or_one"}
 _STRICT_READERS = {**_READERS, "boolean": "truthy", "json": "json"}
 _MYSQL_READERS = {**_READERS, "number": "number", "timestamp": "wall_clock", "boolean": "bit"}

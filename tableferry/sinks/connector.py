@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tableferry.errors import MigrationError
+from tableferry.errors import STATEMENT_ERRORS, MigrationError
 from tableferry.model import TableDefinition
 from tableferry.sinks.target import DEFAULT_BATCH_SIZE, Target, conform_to
 from tableferry.sources.connector import Connector
-from tableferry.sources.statements import STATEMENT_ERRORS
 
 
 class ConnectorTarget(Target):

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tableferry.execution import counted_write
 from tableferry.functions.columns import NESTED, column, columns_of_type
 from tableferry.operators.cleaning import convert_columns
+from tableferry.sources.csv_folder import RFC_4180_READER
 from tableferry.storage import Location
 
 # A file with quoted line breaks cannot be split between tasks, so none may grow without bound. A
@@ -26,9 +27,6 @@ ROWS_PER_FILE = 250_000
 _ROWS_PER_FILE_IF_SMALL = 10_000
 _SMALL_TABLE_BYTES = 16 * 2**20
 
-# Left unset, the character that escapes an escape would be NUL, and quoted cells would lose theirs.
-RFC_4180_READER = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-
 _DIALECT = {
     "header": True,
     "escape": '"',

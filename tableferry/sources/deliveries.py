@@ -17,6 +17,9 @@ from tableferry.functions.text import abbreviate
 
 RECORD_KEY = ("folder", "file_name", "record_no")
 
+# By default a file stream ignores any file that is more than a week older than the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 # RFC 4180. Possessive repeats keep matching linear and free of recursion, whatever the cell size.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
@@ -24,13 +27,19 @@ _CELL = rf"\G({_QUOTED}|[^,]*+),"
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 files under ``path`` as ``folder``, ``file_name``, ``file_text`` and ``written_at``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(
-        F.regexp_extract("path", "(.*)/", 1).alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("file_text"),
-        F.col("modificationTime").alias("written_at"),
+    """The UTF-8 files under ``path`` as ``folder``, ``file_name``, ``file_text`` and ``written_at``.
+
+    Spark passes over files of zero bytes, so those give no row.
+    """
+    return _as_deliveries(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path))
+
+
+def stream_deliveries(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+    """:func:`read_deliveries` as a stream, in which no file is too late."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, **ANY_FILE_AGE}
+    reader = spark.readStream.format("binaryFile").options(**options)
+    return _as_deliveries(
+        reader.schema("path string, modificationTime timestamp, length long, content binary").load(path)
     )
 
 
@@ -143,6 +152,15 @@ def sample_records(files: DataFrame, count: int = 5, cell_width: int = 200, tail
     )
 
 
+def _as_deliveries(files: DataFrame) -> DataFrame:
+    return files.select(
+        F.regexp_extract("path", "(.*)/", 1).alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("content").cast("string").alias("file_text"),
+        F.col("modificationTime").alias("written_at"),
+    )
+
+
 def _data_records(file_text: Column) -> Column:
     return F.slice(F.regexp_extract_all(file_text, F.lit(_RECORD), 0), 2, 2**31 - 2)
 

@@ -31,7 +31,8 @@ _DECLARED_KINDS = (
     (("INT",), "integer"),
     (("CHAR", "CLOB", "TEXT"), "text"),
     (("BLOB",), "binary"),
-    (("REAL", "FLOA", "DOUB", "NUMERIC", "DECIMAL"), "number"),
+    (("REAL", "FLOA", "DOUB"), "number"),
+    (("NUMERIC", "DECIMAL"), "exact_number"),
     (("BOOL",), "boolean"),
     (("DATETIME", "TIMESTAMP"), "timestamp"),
     (("DATE",), "date"),
@@ -136,7 +137,7 @@ class _TableReader:
 def cell_text(value: object) -> str | None:
     """A cell of any storage class as the text that the migration readers parse back without loss."""
     if isinstance(value, bytes):
-        return value.hex()
+        return "\\x" + value.hex()
     return {None: None, math.inf: "Infinity", -math.inf: "-Infinity"}.get(value, str(value))
 
 

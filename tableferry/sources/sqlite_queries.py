@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.errors import StatementError
 from tableferry.execution import measured_checkpoint
 from tableferry.sources.sqlite import ROWS_PER_FETCH, cell_text, connect_read_only
-from tableferry.sources.statements import StatementError
 
 # A result column takes the widest type among its values: these, from narrow to wide.
 _TYPES = ("bigint", "double", "string")
@@ -38,7 +38,7 @@ class SqliteEngine:
             with closing(connect_read_only(path)) as connection:
                 cursor = connection.execute(statement)
                 while rows := cursor.fetchmany(ROWS_PER_FETCH):
-                    cells = pa.array([list(map(cell_text, row)) for row in rows], pa.list_(pa.string()))
+                    cells = pa.array([list(map(_printed, row)) for row in rows], pa.list_(pa.string()))
                     widths = [[_WIDTHS.get(type(value), 2) for value in row] for row in rows]
                     yield pa.record_batch({"cells": cells, "widths": widths})
 
@@ -57,3 +57,7 @@ class SqliteEngine:
                 return len(probe.description)
         except sqlite3.Error as error:
             raise StatementError(str(error)) from error
+
+
+def _printed(value: object) -> str | None:
+    return value.hex() if isinstance(value, bytes) else cell_text(value)

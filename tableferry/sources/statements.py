@@ -2,27 +2,17 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Mapping
 from typing import Protocol
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from tableferry.errors import StatementError
 from tableferry.functions.columns import quoted
 from tableferry.model import Database
 
 
-class StatementError(ValueError):
-    """A statement is absent, or its engine has refused it."""
-
-
-# What a bad statement can raise, as opposed to a fault in the program that runs it.
-STATEMENT_ERRORS = (PySparkException, Py4JJavaError, StatementError)
-
-
 class QueryEngine(Protocol):
     """Anything that answers SQL with a DataFrame: a :class:`SparkDatabase`, SQLite or a JDBC connection."""
 
@@ -63,9 +53,3 @@ def run_statement(engine: QueryEngine, statement: str | None) -> DataFrame:
         raise StatementError("there is no statement")
     result = engine.query(statement)
     return result.toDF(*[f"column_{place}" for place in range(1, len(result.columns) + 1)])
-
-
-def error_text(error: Exception) -> str:
-    """The line of an error that says what went wrong. JDBC URLs may hold passwords, and are left out."""
-    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return re.sub(r"jdbc:\S+", "jdbc:...", (message.strip() or type(error).__name__).splitlines()[0])

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tableferry.sources.deliveries import ANY_FILE_AGE
+
 _REPORT_EVERY_SECONDS = 5
 
 _log = logging.getLogger(__name__)
@@ -27,11 +29,8 @@ class StreamRun(NamedTuple):
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream under a declared schema.
-
-    Spark would by default ignore a file more than a week older than the newest; here none is too late.
-    """
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    """The Parquet files that arrive in a folder, however late, as a stream under a declared schema."""
+    options = {"maxFilesPerTrigger": files_per_batch, **ANY_FILE_AGE}
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 

@@ -14,14 +14,14 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from tableferry.errors import AdviceError
+from tableferry.errors import STATEMENT_ERRORS, AdviceError, error_text
 from tableferry.execution import DEFAULT_WORKERS, counted_write, run_each, small_frame
 from tableferry.functions.tolerance import Tolerance
 from tableferry.migration.migrate import Migration, migrate
 from tableferry.model import Database
 from tableferry.plans.routes import Route, find_route
 from tableferry.sinks.target import Target
-from tableferry.sources.statements import STATEMENT_ERRORS, QueryEngine, SparkDatabase, error_text, run_statement
+from tableferry.sources.statements import QueryEngine, SparkDatabase, run_statement
 from tableferry.workload.comparison import QueryResult, compare_results
 from tableferry.workload.reports import EXHAUSTED, MATCHED, STATUSES, UNABLE, write_report
 

@@ -48,7 +48,7 @@ def bag(rows: DataFrame | pa.Table | Sequence[Sequence[Any]]) -> Counter:
     return Counter(map(comparable, rows.to_pylist() if isinstance(rows, pa.Table) else rows))
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Sequence[Sequence[Any]]) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Sequence[Sequence[Any]]) -> None:
     found, wanted = bag(actual), bag(expected)
     extra, missing = found - wanted, wanted - found
     if extra or missing:
@@ -67,12 +67,11 @@ def duckdb_over(data_dir: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: Path, unstated: Sequence[str] = ()) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: Path, unstated: Sequence[str] = ()) -> None:
     """The result has the SQL's columns in order, and its rows. ``unstated`` columns hold free text."""
-    expected = pa.table(duckdb_over(data_dir).sql(sql))
-    assert set(unstated) <= set(actual.columns)
-    assert actual.drop(*unstated).columns == expected.column_names
-    assert_rows(actual.drop(*unstated), expected)
+    expected, stated = pa.table(duckdb_over(data_dir).sql(sql)), actual.drop_columns(list(unstated))
+    assert stated.column_names == expected.column_names
+    assert_rows(stated, expected)
 
 
 @contextmanager

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tableferry.jobs import (
@@ -52,6 +54,14 @@ WITH_FREE_TEXT = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The jobs of the selected tests, run a few at a time, since one alone leaves most cores idle."""
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if item.path == request.path)
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda job=job: job(spark, str(data_dir)).toArrow()) for job in jobs}
+
+
 @pytest.mark.parametrize(("job", "sql", "free_text"), STATED_IN_FULL + WITH_FREE_TEXT)
-def test_job_matches_its_sql(spark, data_dir, job, sql, free_text):
-    assert_matches_sql(job(spark, str(data_dir)), sql, data_dir, free_text)
+def test_job_matches_its_sql(results, data_dir, job, sql, free_text):
+    assert_matches_sql(results[job].result(), sql, data_dir, free_text)

@@ -12,8 +12,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tableferry.errors import MigrationError
+from tableferry.errors import STATEMENT_ERRORS, MigrationError, error_text
 from tableferry.migration.loading import Loader
+from tableferry.migration.migrate import migrate
 from tableferry.model import Database, ForeignKey, TableDefinition, TableSpec
 from tableferry.sinks.batches import CREATE_RECEIPTS, BatchWriter, load_batches
 from tableferry.sinks.connector import ConnectorTarget
@@ -23,7 +24,6 @@ from tableferry.sinks.sqlite import SqliteTarget
 from tableferry.sources.connector import Connector
 from tableferry.sources.jdbc import JdbcConnection, embedded_database
 from tableferry.sources.sqlite import scan_sqlite, sqlite_database, sqlite_tables
-from tableferry.sources.statements import STATEMENT_ERRORS, error_text
 from tests.helpers import assert_rows, sqlite_file, table
 
 ITEMS = "id bigint, name string"
@@ -65,6 +65,16 @@ def test_sqlite_declarations_become_a_spec(spark, tmp_path):
     assert sqlite_database(spark, [path]).spec("sqliteish") == expected
 
 
+def test_a_sqlite_migration_changes_no_value_silently(spark, target, tmp_path):
+    script = f"""
+        CREATE TABLE t (raw BLOB, price NUMERIC, rate REAL);
+        INSERT INTO t VALUES (x'', 10.5, 0.1 + 0.2), (NULL, 7, -9e999), (x'00', {2**53 + 1}, 1);"""
+    source = sqlite_database(spark, [sqlite_file(tmp_path / "prices.db", script)])
+    migration = migrate("sqlite_to_pg", source, target, str(tmp_path / "work"))
+    assert set(target.read("t").collect()) == {(b"", 10.5, 0.1 + 0.2), (None, 7.0, -math.inf)}
+    assert_rows(migration.conversion.quarantine("t").select("malformed_values"), [(f'{{"price":"{2**53 + 1}"}}',)])
+
+
 @pytest.fixture(params=["folder", "sqlite", "jdbc"])
 def any_target(request, spark, folder):
     if request.param == "jdbc":

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry.errors import MigrationError, MissingInputError, VerificationError
+from tableferry.errors import STATEMENT_ERRORS, MigrationError, MissingInputError, VerificationError
 from tableferry.migration import repair
 from tableferry.migration.direct_copy import copy_database
 from tableferry.migration.ledger import Ledger
@@ -27,7 +27,6 @@ from tableferry.sinks.batches import RECEIPTS_TABLE
 from tableferry.sinks.folder import FolderTarget
 from tableferry.sinks.sqlite import SqliteTarget, sqlite_files
 from tableferry.sources.sqlite import scan_sqlite
-from tableferry.sources.statements import STATEMENT_ERRORS
 from tests.helpers import assert_rows, table
 
 
@@ -118,6 +117,16 @@ def test_the_saved_schema_is_in_the_words_of_the_target(shop, target, work_dir,
     assert ("FOREIGN KEY" in script) == ROUTES[route].engine.keeps_foreign_keys
 
 
+def test_nested_columns_stay_nested_only_where_the_target_can_hold_them(spark, target, work_dir):
+    source = Database({"t": table(spark, "tags array<struct<n: int>>", ([{"n": 1}],))})
+    for route, native, value in [
+        ("pg_to_bigquery", "ARRAY<STRUCT<`n` INT64>>", [(1,)]),
+        ("pg_to_mysql", "LONGTEXT", '[{"n": 1}]'),
+    ]:
+        assert native in (migrate(route, source, target, work_dir).conversion.folder / "schema.sql").read_text()
+        assert_rows(target.read("t"), [(value,)])
+
+
 def test_rejections_follow_a_table_that_refers_to_itself(spark, target, work_dir):
     staff = table(spark, "id int, boss int", (1, None), (2, 1), (3, 99), (4, 3), (5, 4))
     spec = TableSpec(("id",), (ForeignKey(("boss",), "staff", ("id",)),))

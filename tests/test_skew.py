@@ -131,6 +131,17 @@ def test_a_large_database_is_split_without_changing_the_result(spark, operator):
     assert_rows(operator(tables, keys, max_edges_per_task=10), operator(tables, keys))
 
 
+@pytest.mark.parametrize("operator", [load_order, load_waves])
+def test_the_many_children_of_one_parent_get_the_same_result_when_split(spark, operator):
+    children = [f"{letter}{number}" for letter in "amz" for number in range(20)]
+    links = [*((child, "hub") for child in children), *((child, "c") for child in children[::3]), ("hub", "root")]
+    tables = table(
+        spark, "db_id string, table_name string", *[("d", name) for name in [*children[1:], "hub", "c", "root"]]
+    )
+    keys = table(spark, "db_id string, table_name string, foreign_table_name string", *[("d", *link) for link in links])
+    assert_rows(operator(tables, keys, max_edges_per_task=50), operator(tables, keys))
+
+
 def test_chains_may_be_longer_than_the_recursion_limit():
     names = [f"t{number:05d}" for number in range(5000)]
     parents = {name: names[place + 1 : place + 2] for place, name in enumerate(names)}

@@ -11,13 +11,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tableferry.errors import MissingInputError, VerificationError
+from tableferry.errors import STATEMENT_ERRORS, MissingInputError, VerificationError
 from tableferry.model import Database, ForeignKey, TableSpec
 from tableferry.snapshots.csv_files import read_csv, write_csv
 from tableferry.snapshots.snapshot import export_snapshot, open_snapshot
 from tableferry.sources.csv_folder import read_csv_folder
 from tableferry.sources.deliveries import csv_records, read_deliveries
-from tableferry.sources.statements import STATEMENT_ERRORS
 from tableferry.storage import scratch_folder, shared_folder, unescaped
 from tests.helpers import assert_rows, table
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tableferry.errors import VerificationError
 from tableferry.jobs.estate import INSPECTIONS
+from tableferry.sources.deliveries import stream_deliveries
 from tableferry.streaming.file_loads import FileLoader
 from tableferry.streaming.progress import LoadMonitor
 from tableferry.streaming.runs import read_arrivals
@@ -81,6 +82,17 @@ def test_each_file_is_loaded_once_with_its_rejections(spark, places, tmp_path):
     assert_rows(rejections, expected)
 
 
+def test_a_folder_of_csv_files_can_be_followed(spark, places, tmp_path):
+    arrivals, output, progress = places
+    loader = FileLoader(spark, INSPECTIONS, output, progress)
+    for number in (1, 2):
+        folder = tmp_path / "arrivals" / f"delivery {number}"
+        folder.mkdir(parents=True)
+        (folder / "inspections.csv").write_text(f"inspection_id\n{number}\n")
+        assert loader.run(stream_deliveries(spark, arrivals)).rows == 1
+    assert_rows(loader.target().select("inspection_id"), [(1,), (2,)])
+
+
 def test_progress_counts_late_rows_and_no_batch_twice(spark, places, tmp_path):
     def at(minute, second=0):
         return datetime(2024, 3, 10, 9, minute, second, tzinfo=UTC)

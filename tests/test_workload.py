@@ -7,12 +7,12 @@ from datetime import date
 
 import pytest
 
-from tableferry.errors import MigrationError
+from tableferry.errors import STATEMENT_ERRORS, MigrationError
 from tableferry.functions.tolerance import ABS_1E9, TYPED_1E6
 from tableferry.model import Database
 from tableferry.sources.sqlite import scan_sqlite
 from tableferry.sources.sqlite_queries import SqliteEngine
-from tableferry.sources.statements import STATEMENT_ERRORS, SparkDatabase
+from tableferry.sources.statements import SparkDatabase
 from tableferry.workload import files, reports
 from tableferry.workload.comparison import QueryResult, compare_results, diff_cells
 from tableferry.workload.translation import ModelTranslator, RemedyTranslator
