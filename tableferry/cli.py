@@ -20,7 +20,7 @@ from tableferry.model import Database, TableSpec
 from tableferry.plans.routes import ROUTES
 from tableferry.session import get_session
 from tableferry.sinks.target import DEFAULT_BATCH_SIZE
-from tableferry.snapshots.snapshot import CSV_FORMATS, export_snapshot
+from tableferry.snapshots.snapshot import CSV_FORMATS, export_snapshot, open_snapshot
 from tableferry.sources.deliveries import read_deliveries
 from tableferry.sources.statements import SparkDatabase
 from tableferry.storage import Location
@@ -54,12 +54,14 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Export, plan, convert, load and verify a database."""
-    places = _source(spark, options), open_target(spark, options.target), options.work_dir
+    route, file_format = options.route, options.snapshot_format
+    places = open_target(spark, options.target), options.work_dir
     if options.refine:
-        migration = refine_migration(options.route, *places, snapshot_format=options.snapshot_format).migration
+        migration = refine_migration(route, _source(spark, options), *places, snapshot_format=file_format).migration
     else:
-        ledger = _ledger(spark, options)
-        migration = migrate(options.route, *places, snapshot_format=options.snapshot_format, ledger=ledger)
+        as_it_is = options.source.startswith("snapshot:") and not (options.tables or options.specs)
+        source = open_snapshot(spark, options.source.split(":", 1)[1]) if as_it_is else _source(spark, options)
+        migration = migrate(route, source, *places, snapshot_format=file_format, ledger=_ledger(spark, options))
     print(f"migration folder: {migration.folder.path}")
     return _show(migration.report())
 

@@ -17,6 +17,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Any text as a Spark SQL constant, in a form that no escaping rule can alter."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quoted(name))

@@ -25,7 +25,7 @@ from tableferry.plans.drafting import draft_plan, needed_measures
 from tableferry.plans.plan import MigrationPlan
 from tableferry.plans.routes import Route, find_route
 from tableferry.sinks.target import Target
-from tableferry.snapshots.snapshot import export_snapshot, open_snapshot
+from tableferry.snapshots.snapshot import Snapshot, export_snapshot, open_snapshot
 from tableferry.storage import Location
 
 CONFIG_FILE = "config.json"
@@ -62,7 +62,7 @@ class Migration:
 
 def migrate(
     route: str | Route,
-    source: Database,
+    source: Database | Snapshot,
     target: Target,
     work_dir: str,
     *,
@@ -74,15 +74,19 @@ def migrate(
     """Export, profile, plan, convert, load and verify, in a new folder under ``work_dir``.
 
     Rows that the target would refuse go to a quarantine. Any other fault raises, after it has been
-    recorded in the folder. Give a ``plan`` to use it in place of the drafted one.
+    recorded in the folder. Give a ``plan`` to use it in place of the drafted one. A source that is
+    a snapshot already is used where it lies.
     """
     route = find_route(route)
-    folder = Location(source.spark, work_dir).fresh(route.name)
+    folder = Location(target.spark, work_dir).fresh(route.name)
     with recorded_run(folder) as details:
-        measures = () if plan else needed_measures(route)
-        snapshot = export_snapshot(source, (folder / SNAPSHOT_FOLDER).path, snapshot_format, measures)
+        if isinstance(source, Snapshot):
+            snapshot = source
+        else:
+            measures = () if plan else needed_measures(route)
+            snapshot = export_snapshot(source, (folder / SNAPSHOT_FOLDER).path, snapshot_format, measures)
         plan = plan or draft_plan(route, snapshot)
-        save_plan(folder, route, plan, csv_handoff)
+        save_plan(folder, route, plan, snapshot, csv_handoff)
         conversion = Converter.of_snapshot(snapshot).convert(plan, folder.fresh("run"))
         results = conversion.load(target, csv_handoff, ledger)
         details["tables"] = [result._asdict() for result in results]
@@ -97,7 +101,7 @@ def replay(migration_dir: str, target: Target, ledger: Ledger | None = None) ->
     folder = Location(target.spark, migration_dir)
     config = (folder / CONFIG_FILE).read_json()
     plan = MigrationPlan.from_dict((folder / PLAN_FILE).read_json())
-    snapshot = open_snapshot(target.spark, (folder / SNAPSHOT_FOLDER).path)
+    snapshot = open_snapshot(target.spark, config.get("snapshot", (folder / SNAPSHOT_FOLDER).path))
     run = folder.fresh("run")
     with recorded_run(run) as details:
         conversion = Converter.of_snapshot(snapshot).convert(plan, run)
@@ -106,8 +110,12 @@ def replay(migration_dir: str, target: Target, ledger: Ledger | None = None) ->
     return Migration(folder, target, conversion, results)
 
 
-def save_plan(folder: Location, route: Route, plan: MigrationPlan, csv_handoff: bool = False) -> None:
+def save_plan(
+    folder: Location, route: Route, plan: MigrationPlan, snapshot: Snapshot, csv_handoff: bool = False
+) -> None:
     """Write the two files that, next to the snapshot, make a folder ready for :func:`replay`."""
-    tables = [table.source for table in plan.tables]
-    (folder / CONFIG_FILE).write_json({"route": route.name, "tables": tables, "csv_handoff": csv_handoff})
+    config = {"route": route.name, "tables": [table.source for table in plan.tables], "csv_handoff": csv_handoff}
+    if snapshot.folder != folder / SNAPSHOT_FOLDER:
+        config["snapshot"] = snapshot.folder.path
+    (folder / CONFIG_FILE).write_json(config)
     (folder / PLAN_FILE).write_json(plan.to_dict())

@@ -89,7 +89,7 @@ def refine_migration(
                 continue
             trials.append(Trial(plan, findings))
             if results:
-                save_plan(folder, route, plan)
+                save_plan(folder, route, plan, snapshot)
                 details.update(attempts=len(trials), tables=[result._asdict() for result in results])
                 return Refinement(Migration(folder, target, conversion, results), trials)
         raise MigrationError(f"no plan passed in {max_attempts} attempts: {trials[-1][1:]}")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.execution import labelled
-from tableferry.functions.columns import column, quoted
+from tableferry.functions.columns import column, quoted, text_literal
 from tableferry.functions.dialects import whole_quotient
 
 
@@ -22,7 +22,7 @@ def string_aggregate(rows: DataFrame, groups: Sequence[str], value: str, separat
     text = column(value)
     counted = rows.groupBy(*keys, text).agg(F.count(text).alias("__copies"))
     repeats = F.repeat(F.concat(F.lit(separator), text), (F.col("__copies") - 1).cast("int"))
-    joined = f"listagg(__run, string(X'{separator.encode().hex()}')) WITHIN GROUP (ORDER BY {quoted(value)})"
+    joined = f"listagg(__run, {text_literal(separator)}) WITHIN GROUP (ORDER BY {quoted(value)})"
     return (
         counted.withColumn("__run", F.concat(text, repeats))
         .groupBy(*keys)

@@ -55,7 +55,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], min_piece_rows: int = MIN_PIE
     }
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str], min_piece_rows: int = MIN_PIECE_ROWS) -> Column | None:
+def hot_key_condition(rows: DataFrame, keys: Sequence[str], min_piece_rows: int = MIN_PIECE_ROWS) -> Column | None:
     """A condition that is true for the rows of hot keys, or None if there are none."""
     hashes = ", ".join(f"{key}L" for key in hot_keys(rows, keys, min_piece_rows))
     return F.expr(f"{_key_hash(keys)} IN ({hashes})") if hashes else None
@@ -76,6 +76,7 @@ def spread_join(
     split by their content and their input partition, both of which are the same when a task is run
     again, and its rows in ``few`` are repeated for each piece.
     """
+    many, few = _with_common_key_types(many, few, keys)
     pieces_by_key = hot_keys(many, keys, min_piece_rows)
     if not pieces_by_key:
         return _join(many, few, keys, how, null_safe)
@@ -127,8 +128,16 @@ def split_large_groups(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFr
 
 
 def _key_hash(keys: Sequence[str]) -> str:
-    """Hashes the keys' text, so that an int on one side finds the same bigint on the other."""
-    return f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
+    return f"xxhash64({', '.join(map(quoted, keys))})"
+
+
+def _with_common_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Equal keys hash alike only if they have the same type."""
+    if not (unlike := [quoted(key) for key in keys if left.schema[key].dataType != right.schema[key].dataType]):
+        return left, right
+    common = left.select(unlike).union(right.select(unlike)).schema
+    casts = {field.name: column(field.name).cast(field.dataType) for field in common}
+    return left.withColumns(casts), right.withColumns(casts)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:

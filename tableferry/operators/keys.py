@@ -8,7 +8,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import column, quoted, row_hash
+from tableferry.execution import small_frame
+from tableferry.functions.columns import column, quoted, row_hash, text_literal
 from tableferry.operators.ordering import with_position
 from tableferry.operators.sizing import KEY_NAME_ENDINGS
 
@@ -33,25 +34,25 @@ def shortlist_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Only sketches are shuffled, and they are merged in two levels so that no task receives one
     from every partition.
     """
-    partial, merged = [], []
-    for place, name in enumerate(map(quoted, columns)):
-        hashed = f"if({name} IS NULL, NULL, xxhash64({name}))"
-        partial.append(f"count({name}) AS filled_{place}")
-        partial.append(f"hll_sketch_agg({hashed}, {_SKETCH_BITS}) AS sketch_{place}")
-        merged.append(
-            F.struct(
-                F.lit(columns[place]).alias("column_name"),
-                F.expr("coalesce(sum(size), 0) AS total_rows"),
-                F.expr(f"coalesce(sum(size - filled_{place}), 0) AS null_cells"),
-                F.expr(f"hll_sketch_estimate(hll_union_agg(sketch_{place})) AS distinct_estimate"),
-            )
-        )
-    estimates = (
+    sketches = ", ".join(
+        f"struct({text_literal(name)} AS column_name, count({quoted(name)}) AS filled, "
+        f"hll_sketch_agg(nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL), {_SKETCH_BITS}) AS sketch)"
+        for name in columns
+    )
+    per_group = (
         rows.withColumn("__group", F.spark_partition_id() % _SKETCH_GROUPS)
         .groupBy("__group")
-        .agg(F.count("*").alias("size"), *map(F.expr, partial))
-        .agg(F.array(*merged).alias("columns"))
-        .select(F.inline("columns"))
+        .agg(F.count("*").alias("size"), F.expr(f"array({sketches}) AS sketches"))
+        .select("size", F.inline("sketches"))
+    )
+    # A table without rows has no groups, yet each of its columns must be reported.
+    zeros = small_frame(
+        rows.sparkSession, [(name, 0, 0) for name in columns], "column_name string, size bigint, filled bigint"
+    )
+    estimates = per_group.unionByName(zeros, allowMissingColumns=True).groupBy("column_name").agg(
+        F.expr("sum(size) AS total_rows"),
+        F.expr("sum(size - filled) AS null_cells"),
+        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate"),
     )
     nearly_unique = f"distinct_estimate >= {_SHORTLIST_SHARE} * total_rows - {_SHORTLIST_SLACK}"
     return estimates.withColumn("shortlisted", F.expr(f"total_rows > 0 AND null_cells = 0 AND {nearly_unique}"))

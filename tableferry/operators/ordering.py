@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType
 from tableferry.execution import checkpoint, measured_checkpoint, small_frame
 from tableferry.functions.columns import column, quoted
 from tableferry.functions.dialects import NULLS_ARE_SMALLEST, sort_key
-from tableferry.operators.joins import MIN_PIECE_ROWS, Lookup, has_hot_key
+from tableferry.operators.joins import MIN_PIECE_ROWS, Lookup, hot_key_condition
 
 # monotonically_increasing_id keeps the partition above this many bits of row number.
 _ROW_BITS = 33
@@ -116,7 +116,7 @@ def top_ranked(
         # The same order, but most comparisons end at the double and never unpack a wide decimal.
         order.insert(0, column(value).cast("double").desc_nulls_last())
     in_group = Window.partitionBy(*keys).orderBy(order)
-    is_hot = F.lit(True) if all_groups_large else has_hot_key(rows, groups, min_piece_rows)
+    is_hot = F.lit(True) if all_groups_large else hot_key_condition(rows, groups, min_piece_rows)
     if is_hot is None:
         return rows.withColumn(name, F.rank().over(in_group)).where(column(name) <= n)
 

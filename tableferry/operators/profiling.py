@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.execution import labelled, union_all
-from tableferry.functions.columns import column, quoted
+from tableferry.functions.columns import column, quoted, text_literal
 from tableferry.functions.rendering import render
 from tableferry.functions.text import abbreviate
 
@@ -23,19 +23,24 @@ _GEOMETRY = (
 
 
 class Measure(NamedTuple):
-    """An aggregate over one ``{column}`` or its ``{text}``, and the column types it applies to."""
+    """An aggregate over one ``{column}``, and the column types it applies to."""
 
     sql: str
     result_type: str
     applies_to: tuple[type[T.DataType], ...] = (T.DataType,)
 
+    def of(self, field: T.StructField) -> str:
+        if not isinstance(field.dataType, self.applies_to):
+            return "0"
+        return self.sql.format(column=quoted(field.name), geometry=_GEOMETRY)
+
 
 MEASURES = {
     "total_rows": Measure("count(*)", "bigint"),
     "null_cells": Measure("count(*) - count({column})", "bigint"),
     "empty_cells": Measure("count_if({column} = '')", "bigint", (T.StringType,)),
     "true_cells": Measure("count_if({column})", "bigint", (T.BooleanType,)),
-    "max_length": Measure("coalesce(max(length({text})), 0)", "int"),
+    "max_length": Measure("coalesce(max(length(string({column}))), 0)", "int"),
     "max_text_length": Measure("coalesce(max(length({column})), 0)", "int", (T.StringType,)),
     "max_bytes": Measure("coalesce(max(octet_length({column})), 0)", "int", (T.StringType, T.BinaryType)),
     "geometry_cells": Measure("count_if({column} RLIKE r'{geometry}')", "bigint", (T.StringType,)),
@@ -60,19 +65,15 @@ def profile_aggregate(
     It also serves ``DataFrame.observe``, which profiles a table while it is being written. A
     measure that does not apply to a column's type is 0.
     """
-    rows = []
-    for ordinal, field in enumerate(schema, 1):
-        if not isinstance(field.dataType, types):
-            continue
-        name = quoted(field.name)
-        values = [f"string(X'{field.name.encode().hex()}')", str(ordinal), f"'{field.dataType.typeName()}'"]
-        for measure in map(MEASURES.__getitem__, measures):
-            applies = isinstance(field.dataType, measure.applies_to)
-            values.append(
-                measure.sql.format(column=name, text=f"string({name})", geometry=_GEOMETRY) if applies else "0"
-            )
-        rows.append(f"CAST(struct({', '.join(values)}) AS struct<{profile_schema(measures)}>)")
-    return F.expr(f"CAST(array({', '.join(rows)}) AS array<struct<{profile_schema(measures)}>>)")
+    fields = {ordinal: field for ordinal, field in enumerate(schema, 1) if isinstance(field.dataType, types)}
+    lists = [
+        [text_literal(field.name) for field in fields.values()],
+        [str(ordinal) for ordinal in fields],
+        [text_literal(field.dataType.typeName()) for field in fields.values()],
+        *[[MEASURES[name].of(field) for field in fields.values()] for name in measures],
+    ]
+    arrays = ", ".join(f"array({', '.join(values)})" for values in lists)
+    return F.expr(f"CAST(arrays_zip({arrays}) AS array<struct<{profile_schema(measures)}>>)")
 
 
 def profile_table(

@@ -13,7 +13,7 @@ from tableferry.plans.conversions import VERDICT_COLUMNS, convert_table
 from tableferry.plans.plan import TablePlan
 from tableferry.sources.deliveries import RECORD_KEY, csv_records
 from tableferry.storage import Location
-from tableferry.streaming.runs import StreamRun, catch_up
+from tableferry.streaming.runs import StreamRun, catch_up, start
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class FileLoader:
         if not self._schema_file.exists():
             self._schema_file.write_json(records.schema.jsonValue())
         writer = records.writeStream.format("parquet").partitionBy("outcome").option("path", self._records_dir)
-        return catch_up(writer, self.progress_dir)
+        return catch_up(start(writer, self.progress_dir))
 
     def target(self) -> DataFrame:
         return self._records().where("outcome = 'loaded'").drop("outcome", *VERDICT_COLUMNS)

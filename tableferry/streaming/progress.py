@@ -7,46 +7,46 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.execution import small_frame
+from tableferry.execution import checkpoint, small_frame
 from tableferry.functions.columns import column
 from tableferry.functions.temporal import minute_start
 from tableferry.operators.ordering import with_running_total
+from tableferry.session import session_settings
 from tableferry.storage import Location
-from tableferry.streaming.runs import StreamRun, catch_up
-
-_COUNTS = "minute_start timestamp, rows_loaded bigint"
+from tableferry.streaming.runs import StreamRun, catch_up, start
 
 
 @dataclass(frozen=True)
 class LoadMonitor:
     """Counts a stream's rows by the minute in which they were committed.
 
-    There is no watermark, so a row counts however late it comes; the state is one number per minute
-    of the load. Each batch appends the counts that changed. Counts only grow, so the largest one
-    for a minute is the current one, and a batch that is replayed does no harm.
+    The counts are the stream's state, which Spark saves in ``progress_dir`` with every batch, and
+    reports are read from there. There is no watermark, so a row counts however late it comes; the
+    state is one number per minute of the load.
     """
 
     spark: SparkSession
-    counts_dir: str
     progress_dir: str
+    state_stores: int = 4
 
     def run(self, rows: DataFrame, committed_at: str) -> StreamRun:
         """Count the rows that no earlier run has seen."""
-        minutes = rows.groupBy(minute_start(column(committed_at)).alias("minute_start"))
-        writer = minutes.agg(F.count("*").alias("rows_loaded")).writeStream.outputMode("update")
-        return catch_up(writer.foreachBatch(self._append), self.progress_dir)
+        minutes = rows.groupBy(minute_start(column(committed_at)).alias("minute_start")).count()
+        # A stream takes its number of state stores from this setting, which is sized for whole tables.
+        with session_settings(self.spark, {"spark.sql.shuffle.partitions": str(self.state_stores)}):
+            query = start(minutes.writeStream.outputMode("update").format("noop"), self.progress_dir)
+        return catch_up(query)
 
     def report(self) -> DataFrame:
         """Per minute: its rows, the rows so far, and the speed since the start of the first minute."""
-        if Location(self.spark, self.counts_dir).exists():
-            saved = self.spark.read.schema(_COUNTS).parquet(self.counts_dir)
-        else:
-            saved = small_frame(self.spark, [], _COUNTS)
-        minutes = saved.groupBy("minute_start").agg(F.max("rows_loaded").alias("rows_loaded"))
-        start = saved.agg(F.min(F.unix_seconds("minute_start"))).scalar()
-        speed = F.col("rows_so_far") / (F.unix_seconds("minute_start") + 60 - start)
+        minutes = self._committed_counts()
+        began = minutes.agg(F.min(F.unix_seconds("minute_start"))).scalar()
+        speed = F.col("rows_so_far") / (F.unix_seconds("minute_start") + 60 - began)
         totals = with_running_total(minutes, "minute_start", "rows_loaded", "rows_so_far")
         return totals.withColumn("rows_per_second", speed)
 
-    def _append(self, changed: DataFrame, batch_id: int) -> None:
-        changed.hint("rebalance").write.mode("append").parquet(self.counts_dir)
+    def _committed_counts(self) -> DataFrame:
+        if not (Location(self.spark, self.progress_dir) / "commits").holds("[0-9]*"):
+            return small_frame(self.spark, [], "minute_start timestamp, rows_loaded bigint")
+        state = self.spark.read.format("statestore").load(self.progress_dir)
+        return checkpoint(state.select("key.*", "value.*").toDF("minute_start", "rows_loaded"))

@@ -6,7 +6,7 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tableferry.sources.deliveries import ANY_FILE_AGE
@@ -34,9 +34,13 @@ def read_arrivals(spark: SparkSession, path: str, schema: StructType, files_per_
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def catch_up(writer: DataStreamWriter, progress_dir: str) -> StreamRun:
-    """Process, batch by batch, all that has arrived since the progress saved in ``progress_dir``."""
-    query = writer.option("checkpointLocation", progress_dir).trigger(availableNow=True).start()
+def start(writer: DataStreamWriter, progress_dir: str) -> StreamingQuery:
+    """Start on all that has arrived since the progress saved in ``progress_dir``, batch by batch."""
+    return writer.option("checkpointLocation", progress_dir).trigger(availableNow=True).start()
+
+
+def catch_up(query: StreamingQuery) -> StreamRun:
+    """Wait for a started stream to finish, reporting its rows and speed on the way."""
     batches, finished = {}, False
     try:
         while not finished:

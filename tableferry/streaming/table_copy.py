@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tableferry.errors import VerificationError
 from tableferry.operators.cleaning import conform_direct
-from tableferry.streaming.runs import StreamRun, catch_up, read_arrivals
+from tableferry.streaming.runs import StreamRun, catch_up, read_arrivals, start
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class StreamCopy:
         """Copy the files that no earlier run has committed."""
         arrivals = read_arrivals(self.spark, self.source_dir, self.schema, files_per_batch)
         writer = self.convert(arrivals).writeStream.format("parquet").option("path", self.target_dir)
-        return catch_up(writer, self.progress_dir)
+        return catch_up(start(writer, self.progress_dir))
 
     def verified_target(self) -> DataFrame:
         """The committed rows, once there are as many as the source holds."""

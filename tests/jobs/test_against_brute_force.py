@@ -22,9 +22,8 @@ def test_load_order_follows_the_recursive_walk(spark, data_dir):
     database = duckdb_over(data_dir)
     tables = set(database.execute(f"SELECT db_id, table_name {USER_COLUMNS}").fetchall())
     parents = defaultdict(set)
-    for db_id, child, parent in database.execute(
-        "SELECT db_id, table_name, foreign_table_name FROM catalog_fks"
-    ).fetchall():
+    links = database.execute("SELECT db_id, table_name, foreign_table_name FROM catalog_fks").fetchall()
+    for db_id, child, parent in links:
         parents[db_id, child].add((db_id, parent))
     marked, numbers, expected = set(), defaultdict(lambda: count(1)), []
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
 from tableferry.cli import main
+from tableferry.endpoints import open_source
 from tableferry.sinks.folder import FolderTarget
-from tests.helpers import assert_rows, sqlite_file
+from tableferry.sources.jdbc import embedded_database
+from tests.helpers import assert_rows, sqlite_file, table
 
 
 @pytest.fixture
@@ -22,9 +24,8 @@ def run(spark, tmp_path):
 
 
 def test_migrate_replay_and_validate(spark, run, tmp_path):
-    assert run(
-        "migrate --route sqlite_to_pg --source sqlite:HERE/shops.db --target folder:HERE/one --work-dir HERE/work"
-    ) == 0
+    ends = "--source sqlite:HERE/shops.db --target folder:HERE/one"
+    assert run(f"migrate --route sqlite_to_pg {ends} --work-dir HERE/work") == 0
     (folder,) = (tmp_path / "work").iterdir()
     assert run(f"replay --migration-dir HERE/work/{folder.name} --target folder:HERE/two") == 0
     assert_rows(FolderTarget(spark, str(tmp_path / "two")).read("shops"), [("0040", date(1999, 12, 31), 3)])
@@ -46,6 +47,37 @@ def test_export_and_copy_with_declared_keys(spark, run, tmp_path):
     assert (target.count("shops"), target.definition("shops").primary_key) == (2, ("staff",))
 
 
+def test_a_snapshot_is_migrated_where_it_lies_and_a_replay_can_resume(spark, run, tmp_path):
+    loading = "--target folder:HERE/target --ledger HERE/ledger"
+    assert run("export --source sqlite:HERE/shops.db --output HERE/snapshot") == 0
+    assert run(f"migrate --route sqlite_to_mysql --source snapshot:HERE/snapshot --work-dir HERE/work {loading}") == 0
+    (folder,) = (tmp_path / "work").iterdir()
+    assert not (folder / "snapshot").exists()
+    assert run(f"replay --migration-dir HERE/work/{folder.name} {loading}") == 0
+    assert [version.name for version in (tmp_path / "target" / "shops").iterdir()] == ["v00001"]
+
+
+def test_a_refined_migration_into_a_database_and_a_copy_out_of_it(spark, run, folder):
+    database = embedded_database(folder / "database")
+    ends = f"--source sqlite:HERE/shops.db --target {database.url}"
+    assert run(f"migrate --refine --route sqlite_to_pg {ends} --work-dir HERE/work") == 0
+    assert run(f"copy --source {database.url} --target connector:orc:HERE/warehouse/ --work-dir HERE/work") == 0
+    copied = open_source(spark, f"connector:orc:{folder.path}/warehouse/#shops").tables["shops"]
+    assert_rows(copied, [("0040", date(1999, 12, 31), "3"), ("0041", None, "many")])
+
+
+def test_listed_candidates_are_tried_between_a_csv_and_a_parquet_folder(spark, run, tmp_path):
+    (tmp_path / "t.csv").write_text("at,raw\n2024-03-10 02:30:00,00ff\n")
+    typed = table(spark, "at timestamp, raw binary", (datetime(2024, 3, 10, 2, 30, tzinfo=UTC), b"\x00\xff"))
+    typed.write.parquet(str(tmp_path / "typed" / "u.parquet"))
+    pair = (1, "SELECT * FROM t", ["SELECT * FROM t", "SELECT * FROM u"])
+    queries = table(spark, "question_id int, source_query string, candidates array<string>", pair)
+    queries.write.parquet(str(tmp_path / "queries.parquet"))
+    ends = "--source csv:HERE --target parquet:HERE/typed"
+    assert run(f"validate --route pg_to_mysql {ends} --queries HERE/queries.parquet") == 0
+    assert run(f"validate --route pg_to_mysql {ends} --queries HERE/queries.parquet --max-attempts 1") == 1
+
+
 def test_a_mistake_gives_a_message_and_a_failing_exit_code(run, capsys):
     assert run("export --source sqlite:HERE/shops.db --tables stores --output HERE/snapshot") == 1
     assert "the source has no table stores" in capsys.readouterr().err

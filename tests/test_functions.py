@@ -19,7 +19,8 @@ from tableferry.functions.json_text import is_json, json_document, json_scalar,
 from tableferry.functions.rendering import decimal_text, render, result_kind
 from tableferry.functions.text import WHITE_SPACE, abbreviate, strip
 from tableferry.functions.tolerance import TOLERANCES, Cell
-from tests.helpers import comparable, evaluate, session_settings, table
+from tableferry.session import session_settings
+from tests.helpers import comparable, evaluate, table
 
 
 def assert_maps(spark, function, expected, kind="string"):
@@ -217,9 +218,8 @@ def test_division_agrees_with_sqlite(spark):
 
 def test_text_affinity_agrees_with_sqlite(spark):
     codes = ["9", "09", "9.0", "K", "12", None]
-    assert evaluate(
-        spark, lambda code: code < dialects.text_affinity(9), codes
-    ) == ask_sqlite("CAST(? AS TEXT) < 9", *zip(codes))
+    expected = ask_sqlite("CAST(? AS TEXT) < 9", *zip(codes))
+    assert evaluate(spark, lambda code: code < dialects.text_affinity(9), codes) == expected
 
 
 @pytest.mark.parametrize("pattern", ["zeb%", "%É_", "a.c", "a\\%", "_", "(%"])

@@ -117,6 +117,12 @@ def test_the_saved_schema_is_in_the_words_of_the_target(shop, target, work_dir,
     assert ("FOREIGN KEY" in script) == ROUTES[route].engine.keeps_foreign_keys
 
 
+def test_a_key_of_free_text_gets_a_type_that_can_be_indexed(spark, target, work_dir):
+    source = Database({"t": table(spark, "title string, body string", ("a", "b"))}, {"t": TableSpec(("title",))})
+    columns = migrate("pg_to_mysql", source, target, work_dir).plan.table("t").columns
+    assert [rule.native_type for rule in columns] == ["VARCHAR(255)", "TEXT"]
+
+
 def test_nested_columns_stay_nested_only_where_the_target_can_hold_them(spark, target, work_dir):
     source = Database({"t": table(spark, "tags array<struct<n: int>>", ([{"n": 1}],))})
     for route, native, value in [

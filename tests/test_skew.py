@@ -14,7 +14,8 @@ from tableferry.operators.components import connected_components
 from tableferry.operators.dependencies import load_order, load_waves, parents_first, table_groups
 from tableferry.operators.joins import Lookup, hot_keys, spread_join
 from tableferry.operators.keys import add_surrogate_key
-from tests.helpers import assert_rows, session_settings, table
+from tableferry.session import session_settings
+from tests.helpers import assert_rows, table
 
 ROWS = 6000
 
@@ -50,6 +51,12 @@ def test_spread_join_equals_the_plain_join(spark, skewed, how, null_safe):
     assert_rows(joined.select("key", "id", "label"), expected)
 
 
+@pytest.mark.parametrize(("hot", "equal"), [("7", "7.0D"), ("7.0BD", "7.00BD"), ("0.0D", "-0.0D")])
+def test_a_hot_key_finds_its_equal_however_that_is_typed(spark, skewed, hot, equal):
+    many, few = skewed.withColumn("key", F.expr(hot)), spark.range(1).selectExpr(f"{equal} AS key")
+    assert spread_join(many, few, ["key"], min_piece_rows=10).count() == ROWS
+
+
 def test_spread_join_splits_the_hot_key(spark, skewed):
     few = spark.range(500).selectExpr("int(id) AS key")
     assert largest_share(skewed.join(few, "key")) > 1 / 3

@@ -6,12 +6,13 @@ import math
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from itertools import product
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tableferry.errors import STATEMENT_ERRORS, MissingInputError, VerificationError
+from tableferry.errors import STATEMENT_ERRORS, MigrationError, MissingInputError, VerificationError
 from tableferry.model import Database, ForeignKey, TableSpec
 from tableferry.snapshots.csv_files import read_csv, write_csv
 from tableferry.snapshots.snapshot import export_snapshot, open_snapshot
@@ -138,3 +139,10 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "job").path, scratch_folder(spark, "job").path
     assert first != second
     assert second.startswith(spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark).path)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(MigrationError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

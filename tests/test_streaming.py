@@ -97,8 +97,8 @@ def test_progress_counts_late_rows_and_no_batch_twice(spark, places, tmp_path):
     def at(minute, second=0):
         return datetime(2024, 3, 10, 9, minute, second, tzinfo=UTC)
 
-    arrivals, output, progress = places
-    monitor = LoadMonitor(spark, output, progress)
+    arrivals, _, progress = places
+    monitor = LoadMonitor(spark, progress)
     assert_rows(monitor.report(), [])
     for times in ([at(3, 59), at(3)], [at(0, 30), at(3, 1)]):
         rows = table(spark, "at timestamp", *zip(times))

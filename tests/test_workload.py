@@ -10,6 +10,7 @@ import pytest
 from tableferry.errors import STATEMENT_ERRORS, MigrationError
 from tableferry.functions.tolerance import ABS_1E9, TYPED_1E6
 from tableferry.model import Database
+from tableferry.session import session_settings
 from tableferry.sources.sqlite import scan_sqlite
 from tableferry.sources.sqlite_queries import SqliteEngine
 from tableferry.sources.statements import SparkDatabase
@@ -17,7 +18,7 @@ from tableferry.workload import files, reports
 from tableferry.workload.comparison import QueryResult, compare_results, diff_cells
 from tableferry.workload.translation import ModelTranslator, RemedyTranslator
 from tableferry.workload.validation import migrate_with_queries, run_statements, validate_workload
-from tests.helpers import assert_rows, session_settings, sqlite_file, table
+from tests.helpers import assert_rows, sqlite_file, table
 
 
 def workload(spark, *queries):
