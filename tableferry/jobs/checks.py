@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tableferry.execution import labelled, union_all
-from tableferry.functions.tolerance import ABS_1E9
+from tableferry.execution import labelled, run_each, small_frame, union_all
+from tableferry.functions.tolerance import ABS_1E9, TOLERANCES
 from tableferry.jobs.estate import CLAIM_VALUES, SPECS, database
 from tableferry.operators import constraints, reconcile
 from tableferry.operators.joins import spread_join
 from tableferry.operators.preservation import check_files_preserved
 from tableferry.sources.tables import read_table, read_tables
+from tableferry.workload import comparison
 
 _ROSTER_LENGTHS = {"cds_code": 16, "pupil_name": 40, "grade": 10, "extras": 100, "home_area": 255, "remarks": 255}
 _INTENDED_KEYS = {
@@ -54,6 +56,22 @@ def diff_cells_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.diff_cells_by_key(claims, loaded, ["claim_id"], CLAIM_VALUES, ABS_1E9)
 
 
+def compare_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask source and target for their meals per day, and give the verdict under each tolerance."""
+    source, target = _daily_meals(spark, data_dir)
+
+    def verdict(name: str) -> tuple:
+        return name, source.row_count, target.row_count, *comparison.compare_results(source, target, TOLERANCES[name])
+
+    columns = "tolerance string, source_rows bigint, target_rows bigint, matched boolean, reason string"
+    return small_frame(spark, run_each(spark, verdict, TOLERANCES), columns)
+
+
+def diff_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask source and target for their meals per day, and list by position every cell that differs."""
+    return comparison.diff_cells(*_daily_meals(spark, data_dir), ABS_1E9)
+
+
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims, meals and amounts per school on both sides, to locate where the load went wrong."""
     claims, loaded = read_tables(spark, data_dir, "meal_claims", "claims_target").values()
@@ -67,3 +85,11 @@ def reconcile_top_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = reconcile.both_sides(claims.select(needed), loaded.select(needed)).where("amount IS NOT NULL")
     by_county = spread_join(sides, schools.select("cds_code", "county"), ["cds_code"]).drop("cds_code")
     return reconcile.reconcile_top(by_county, ["county"], "claim_id", "amount", 5, all_groups_large=True)
+
+
+def _daily_meals(spark: SparkSession, data_dir: str) -> list[comparison.QueryResult]:
+    def answer(claims: DataFrame) -> comparison.QueryResult:
+        per_day = claims.groupBy("served_on").agg(F.count("*").alias("claims"), F.sum("meals").alias("meals"))
+        return comparison.QueryResult.of(per_day.orderBy("served_on"))
+
+    return run_each(spark, answer, read_tables(spark, data_dir, "meal_claims", "claims_target").values())

@@ -79,6 +79,35 @@ UNION ALL SELECT claim_id, NULL, 'extra', count(*)
 FROM claims_target ANTI JOIN meal_claims USING (claim_id) GROUP BY claim_id
 """
 
+
+def _daily_meals(table: str) -> str:
+    return f"""
+    SELECT row_no, unnest([1, 2, 3]) AS column_no, unnest(cells) AS cell
+    FROM (
+        SELECT row_number() OVER (ORDER BY served_on NULLS FIRST) AS row_no,
+               [served_on::VARCHAR, count(*)::VARCHAR, sum(meals)::VARCHAR] AS cells
+        FROM {table} GROUP BY served_on
+    )"""
+
+
+_DAILY_DIFFERENCES = f"""
+    s AS ({_daily_meals("meal_claims")}), t AS ({_daily_meals("claims_target")}),
+    differences AS (
+        SELECT row_no, column_no, s.cell AS source_value, t.cell AS target_value
+        FROM s FULL JOIN t USING (row_no, column_no) WHERE s.cell IS DISTINCT FROM t.cell
+    )"""
+
+DIFF_CELLS = f"WITH {_DAILY_DIFFERENCES} SELECT * FROM differences"
+
+VERDICT_PER_TOLERANCE = f"""
+WITH {_DAILY_DIFFERENCES},
+gaps AS (SELECT {form.number("source_value")} AS x, {form.number("target_value")} AS y FROM differences)
+SELECT tolerance, (SELECT count(DISTINCT row_no) FROM s) AS source_rows,
+       (SELECT count(DISTINCT row_no) FROM t) AS target_rows,
+       NOT EXISTS (FROM gaps WHERE (tolerance = 'rel_1e4' AND abs(x - y) <= abs(x) * 1e-4) IS NOT TRUE) AS matched
+FROM (SELECT unnest(['abs_1e9', 'abs_1e9_bool', 'abs_1e6', 'rel_1e4', 'typed_1e6']) AS tolerance)
+"""
+
 RECONCILE_TOTALS = """
 WITH s AS (SELECT cds_code, count(*) AS n, sum(meals) AS meals, sum(amount) AS amount FROM meal_claims GROUP BY 1),
 t AS (SELECT cds_code, count(*) AS n, sum(meals) AS meals, sum(amount) AS amount FROM claims_target GROUP BY 1)

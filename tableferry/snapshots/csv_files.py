@@ -83,7 +83,8 @@ def _decoded(text: Column, data_type: T.DataType) -> Column:
 
 
 def _is_one_small_file(rows: DataFrame) -> bool:
-    files = rows.inputFiles()
+    # The list stays in the JVM: DataFrame.inputFiles would fetch a large table's names one call at a time.
+    files = rows._jdf.inputFiles()
     return len(files) == 1 and Location(rows.sparkSession, unquote(files[0])).size() <= _SMALL_TABLE_BYTES
 
 

@@ -20,7 +20,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tableferry.engines import SQLITE
 from tableferry.errors import MissingInputError
-from tableferry.execution import small_frame
 from tableferry.model import Database, ForeignKey, TableSpec
 
 BYTES_PER_READER = 128 * 2**20
@@ -70,8 +69,8 @@ def scan_sqlite(
     for path in paths:
         readers = readers_per_file or max(1, math.ceil(Path(path).stat().st_size / BYTES_PER_READER))
         slices += [(str(Path(path).resolve()), reader, readers) for reader in range(readers)]
-    tasks = small_frame(spark, slices, "path string, reader int, readers int").repartition(len(slices))
-    return tasks.mapInArrow(_TableReader(table, schema).read_slices, from_arrow_schema(schema))
+    tasks = spark.range(len(slices), numPartitions=len(slices))
+    return tasks.mapInArrow(_TableReader(table, schema, slices).read_slices, from_arrow_schema(schema))
 
 
 def sqlite_database(spark: SparkSession, paths: Sequence[str]) -> Database:
@@ -94,13 +93,16 @@ def sqlite_database(spark: SparkSession, paths: Sequence[str]) -> Database:
 
 @dataclass(frozen=True)
 class _TableReader:
+    """Reads slices by number. A slice is a file, a reader's number and how many readers share the file."""
+
     table: str
     schema: pa.Schema
+    slices: Sequence[tuple[str, int, int]]
 
     def read_slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for task in batch.to_pylist():
-                yield from self._read_slice(**task)
+            for number in batch["id"].to_pylist():
+                yield from self._read_slice(*self.slices[number])
 
     def _read_slice(self, path: str, reader: int, readers: int) -> Iterator[pa.RecordBatch]:
         with closing(connect_read_only(path)) as connection:
