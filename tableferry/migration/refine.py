@@ -66,7 +66,7 @@ def refine_migration(
     """Export once, then try the advisor's plans until one passes and loads.
 
     A plan passes if no reason rejects more than ``tolerated_share`` of a table's rows; those few go
-    to the quarantine. A trial finds every fault in every row, not just the first, and converts only
+    to the quarantine. A trial does not stop at the first bad row, and converts only
     the tables whose plan has changed. The target is not touched until a plan has passed.
     """
     route = find_route(route)

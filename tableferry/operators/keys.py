@@ -49,7 +49,8 @@ def shortlist_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     zeros = small_frame(
         rows.sparkSession, [(name, 0, 0) for name in columns], "column_name string, size bigint, filled bigint"
     )
-    estimates = per_group.unionByName(zeros, allowMissingColumns=True).groupBy("column_name").agg(
+    per_column = per_group.unionByName(zeros, allowMissingColumns=True).groupBy("column_name")
+    estimates = per_column.agg(
         F.expr("sum(size) AS total_rows"),
         F.expr("sum(size - filled) AS null_cells"),
         F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate"),

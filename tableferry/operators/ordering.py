@@ -76,7 +76,8 @@ def positions_by_dialect(rows: DataFrame, value: str, tie_break: Sequence[str],
         placed.groupBy(quoted(value)).agg(F.min("__place").alias("__from"), F.max("__place").alias("__to"))
     )
     is_null = column(value).isNull()
-    total, nulls = (count or 0 for count in runs.rows.agg(F.max("__to"), F.max(F.when(is_null, F.col("__to")))).first())
+    counts = runs.rows.agg(F.max("__to"), F.max(F.when(is_null, F.col("__to"))))
+    total, nulls = (count or 0 for count in counts.first())
 
     ascending = F.col("__place")
     descending = total - F.col("__to") + ascending - F.col("__from") + 1

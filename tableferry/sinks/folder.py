@@ -20,7 +20,8 @@ class FolderTarget(Target):
 
     Replacing a table writes the next version and saves its definition last. Readers take the latest
     version that has one. So a failed write publishes nothing, a table can be rebuilt from itself,
-    and nothing is ever deleted: old versions are left to the storage's retention rules.
+    and nothing is ever deleted: old versions are left to the storage's retention rules. A table
+    may have only one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
