@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +23,24 @@ def text_literal(text: str) -> str:
     return f"string(X'{text.encode().hex()}')"
 
 
+def integer_table(values: Sequence[int]) -> Column:
+    """An array that reaches the plan as a single constant, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+
+
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quoted(name))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the table's own columns has."""
+    taken = {existing.lower() for existing in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def columns_of_type(rows: DataFrame, *types: type[T.DataType]) -> list[str]:
     """The names of the top-level columns of the given types, in table order."""
     return [field.name for field in rows.schema if isinstance(field.dataType, types)]

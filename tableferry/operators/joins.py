@@ -17,41 +17,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.execution import measured_checkpoint
-from tableferry.functions.columns import column, quoted
+from tableferry.functions.columns import column, quoted, unused_name
 
 MIN_PIECE_ROWS = 20_000
 
-_MAX_HOT_KEYS = 256
-_SKETCH_SIZE = 2048
-_SKETCH_GROUPS = 64
+_HOT_KEYS_PER_PARTITION = 4
+_COUNTERS_PER_HOT_KEY = 8
+_MAX_SKETCH_SIZE = 1_000_000
+_SKETCH_GROUPS = 16
 _BYTES_PER_CELL = 16
-_PIECE = "__piece"
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], min_piece_rows: int = MIN_PIECE_ROWS) -> dict[int, int]:
     """The hash of each key that would overload a task, and the number of pieces it needs.
 
-    One pass over the key columns feeds a fixed number of frequent-item sketches. The estimates
-    decide only how a join is laid out, never what it returns.
+    One pass over the key columns feeds a fixed number of frequent-item sketches, which have room for
+    as many keys as can be hot at once. The estimates decide only how a join is laid out, never what
+    it returns.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counters = min(max(partitions, 64) * _HOT_KEYS_PER_PARTITION * _COUNTERS_PER_HOT_KEY, _MAX_SKETCH_SIZE)
     sketches = (
         rows.selectExpr(f"{_key_hash(keys)} AS key", f"spark_partition_id() % {_SKETCH_GROUPS} AS sketch")
         .groupBy("sketch")
-        .agg(F.count("*"), F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {_SKETCH_SIZE})"))
+        .agg(F.count("*"), F.expr(f"approx_top_k(key, {counters // _COUNTERS_PER_HOT_KEY}, {counters})"))
         .collect()
     )
     counts: Counter[int] = Counter()
     for _, _, frequent in sketches:
         counts.update(dict(frequent))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fair_share = sum(total for _, total, _ in sketches) / partitions
     # Pieces land on tasks by hash, so they must be well below a task's share to even out.
     piece_rows = max(min_piece_rows, fair_share / 16)
     return {
         key: math.ceil(count / piece_rows)
-        for key, count in counts.most_common(_MAX_HOT_KEYS)
-        if count > max(min_piece_rows, fair_share / 4)
+        for key, count in counts.items()
+        if count > max(min_piece_rows, fair_share / _HOT_KEYS_PER_PARTITION)
     }
 
 
@@ -74,9 +76,12 @@ def spread_join(
 
     ``how`` is inner, left, right or full. The key columns come out once. A hot key's rows are
     split by their content and their input partition, both of which are the same when a task is run
-    again, and its rows in ``few`` are repeated for each piece.
+    again, and its rows in ``few`` are repeated for each piece. Where Spark will broadcast ``few`` of
+    its own accord, no key is shuffled and none is looked for.
     """
     many, few = _with_common_key_types(many, few, keys)
+    if how in ("inner", "left") and _planned_bytes(few) <= _broadcast_limit(many.sparkSession):
+        return _join(many, few, keys, how, null_safe)
     pieces_by_key = hot_keys(many, keys, min_piece_rows)
     if not pieces_by_key:
         return _join(many, few, keys, how, null_safe)
@@ -84,13 +89,14 @@ def spread_join(
     entries = ", ".join(f"{key}L, {count}" for key, count in pieces_by_key.items())
     pieces = f"coalesce(try_element_at(map({entries}), {_key_hash(keys)}), 1)"
     hashable = ", ".join(quoted(name) for name, data_type in many.dtypes if "map<" not in data_type)
+    piece = unused_name(many, "__piece")
     joined = _join(
-        many.withColumn(_PIECE, F.expr(f"pmod(hash(spark_partition_id(), {hashable}), {pieces})")),
-        few.withColumn(_PIECE, F.expr(f"explode(sequence(0, {pieces} - 1))")),
-        [*keys, _PIECE],
+        many.withColumn(piece, F.expr(f"pmod(hash(spark_partition_id(), {hashable}), {pieces})")),
+        few.withColumn(piece, F.expr(f"explode(sequence(0, {pieces} - 1))")),
+        [*keys, piece],
         "left" if how in ("left", "full") else "inner",
         null_safe,
-    ).drop(_PIECE)
+    ).drop(piece)
     if how in ("inner", "left"):
         return joined
     unmatched = _join(few, many.select(*map(quoted, keys)).distinct(), keys, "left_anti", null_safe)
@@ -143,7 +149,7 @@ def _with_common_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     if not null_safe:
         return left.join(right, list(keys), how)
-    aliases = {key: f"__key_{place}" for place, key in enumerate(keys)}
+    aliases = {key: unused_name(left, f"__key_{place}") for place, key in enumerate(keys)}
     condition = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     joined = left.join(right.withColumnsRenamed(aliases), condition, how)
     if how in ("right", "full"):
@@ -151,6 +157,11 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null
     return joined.drop(*aliases.values())
 
 
+def _planned_bytes(rows: DataFrame) -> int:
+    """The size by which the optimizer chooses a join strategy."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

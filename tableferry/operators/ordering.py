@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tableferry.execution import checkpoint, measured_checkpoint, small_frame
-from tableferry.functions.columns import column, quoted
+from tableferry.execution import checkpoint, measured_checkpoint
+from tableferry.functions.columns import column, integer_table, quoted
 from tableferry.functions.dialects import NULLS_ARE_SMALLEST, sort_key
 from tableferry.operators.joins import MIN_PIECE_ROWS, Lookup, hot_key_condition
 
@@ -48,10 +48,10 @@ def with_position(rows: DataFrame, order_by: Sequence[Column | str], name: str)
     return number_in_order(ordered.drop("__origin"), name)[0]
 
 
-def with_running_total(rows: DataFrame, order_by: str, amount: str, name: str) -> DataFrame:
-    """Add the sum of the integer ``amount`` over all rows up to this one's ``order_by`` value."""
-    saved = checkpoint(rows.repartitionByRange(order_by).withColumn("__range", F.spark_partition_id()))
-    within_range = F.sum(amount).over(Window.partitionBy("__range").orderBy(order_by))
+def with_running_total(rows: DataFrame, order_by: Sequence[Column | str], amount: str, name: str) -> DataFrame:
+    """Add the sum of the integer ``amount`` over all rows up to this one's ``order_by`` values."""
+    saved = checkpoint(rows.repartitionByRange(*order_by).withColumn("__range", F.spark_partition_id()))
+    within_range = F.sum(amount).over(Window.partitionBy("__range").orderBy(*order_by))
     ranges = _with_range_offsets(saved, F.sum(amount))
     return ranges.withColumn(name, F.col("__offset") + within_range).drop("__range", "__offset")
 
@@ -145,9 +145,12 @@ def page(rows: DataFrame, order_by: Sequence[Column | str], size: int, skip: int
     return leading.select(place.alias("place"), "*").where(F.col("place") > skip)
 
 
+def range_offsets(ranges: DataFrame, number: str, size: Column) -> list[int]:
+    """For each partition ``number`` from 0, the summed ``size`` of all earlier ones."""
+    sizes = dict(ranges.groupBy(number).agg(size).collect())
+    return list(accumulate((sizes.get(earlier) or 0 for earlier in range(max(sizes, default=0))), initial=0))
+
+
 def _with_range_offsets(ranges: DataFrame, size: Column) -> DataFrame:
-    """Add ``__offset``, the summed ``size`` of all earlier ranges. It takes one row per partition."""
-    sizes = sorted(ranges.groupBy("__range").agg(size).collect())
-    offsets = zip((number for number, _ in sizes), accumulate((total or 0 for _, total in sizes), initial=0))
-    table = small_frame(ranges.sparkSession, offsets, "__range bigint, __offset bigint")
-    return ranges.join(F.broadcast(table), "__range")
+    offsets = integer_table(range_offsets(ranges, "__range", size))
+    return ranges.withColumn("__offset", offsets[F.col("__range").cast("int")])

@@ -42,7 +42,7 @@ class LoadMonitor:
         minutes = self._committed_counts()
         began = minutes.agg(F.min(F.unix_seconds("minute_start"))).scalar()
         speed = F.col("rows_so_far") / (F.unix_seconds("minute_start") + 60 - began)
-        totals = with_running_total(minutes, "minute_start", "rows_loaded", "rows_so_far")
+        totals = with_running_total(minutes, ["minute_start"], "rows_loaded", "rows_so_far")
         return totals.withColumn("rows_per_second", speed)
 
     def _committed_counts(self) -> DataFrame:

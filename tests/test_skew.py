@@ -95,7 +95,7 @@ def test_ranks_equal_those_of_a_single_window(skewed, dialect, descending):
 
 def test_running_totals_equal_those_of_a_single_window(skewed):
     expected = skewed.select("id", "key", F.sum("id").over(Window.orderBy("key")))
-    assert_rows(ordering.with_running_total(skewed, "key", "id", "total"), expected)
+    assert_rows(ordering.with_running_total(skewed, ["key"], "id", "total"), expected)
 
 
 @pytest.mark.parametrize("layout", [{}, {"min_piece_rows": 10}, {"all_groups_large": True}])
