@@ -1,27 +1,42 @@
-"""Checking, reading and writing JSON text by RFC 8259."""
+"""Checking, reading and writing JSON text by RFC 8259, which sets no limit on depth or length."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tableferry.functions.columns import let, quoted
 from tableferry.functions.text import strip
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": str(2**31 - 1)}
+_UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_UNLIMITED}
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_VALID_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _STRING_MARK = "'"
 
+# Two limits of Spark's JSON library have no option: on the length of a name, and on the depth of a value
+# that it copies. No path reaches a name this long or a value this deep, so the parser is not shown them.
+_LONGEST_NAME = 10_000
+_DEEPEST_LEVEL = 500
+
 
 def is_json(text: Column) -> Column:
     """Whether the text, outer white space aside, is exactly one JSON value. Null is not.
 
-    Spark's readers stop after the first value and overlook what trails it. So the text is read as
-    the first element of an array whose second is the text's own hash: only a single, complete
-    value leaves that hash in second and last place.
+    Spark's readers stop after the first value and overlook what trails it. So the text is placed both
+    in an array and as a member, before a member that holds its own hash: only a single, complete value
+    fits both places and lets the reader reach that hash.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), strip(text), F.lit(","), seal, F.lit("]"))
-    return F.slice(F.from_json(wrapped, "array<string>", _STRICT), 2, 2).eqNullSafe(F.array(seal))
+
+    def is_sealed(value: Column) -> Column:
+        seal = F.xxhash64(value)
+        parts = F.lit('{"a":['), value, F.lit('],"b":'), value, F.lit(',"seal":'), seal.cast("string"), F.lit("}")
+        return F.from_json(F.concat(*parts), "seal bigint", _STRICT)["seal"].eqNullSafe(seal)
+
+    return let(_without_long_names(text), is_sealed)
 
 
 def valid_json(text: Column) -> Column:
@@ -36,7 +51,8 @@ def json_document(text: Column) -> Column:
     goes for strings that look like objects. Marking every string value keeps them apart.
     """
     up_to_a_value = rf'\G((?:[^"]++|"{_STRING_BODY}"(?=\s*+:))*+)"({_STRING_BODY})"'
-    return F.when(is_json(text), F.regexp_replace(strip(text), up_to_a_value, f'$1"{_STRING_MARK}$2"'))
+    readable = let(_without_long_names(text), _without_deep_levels)
+    return F.when(is_json(text), F.regexp_replace(readable, up_to_a_value, f'$1"{_STRING_MARK}$2"'))
 
 
 def scalar_text(member: Column) -> Column:
@@ -48,15 +64,59 @@ def scalar_text(member: Column) -> Column:
 
 def json_scalar(document: Column, path: str) -> Column:
     """The scalar at a path such as ``$.audit.level`` or ``$.flags[0]`` of a prepared document."""
-    return scalar_text(F.get_json_object(document, path))
+    for name, index in re.findall(r"\.([^.\[]+)|\[(\d+)\]", path):
+        document = json_members(document, [name])[name] if name else F.get(_elements(document), int(index))
+    return let(document, scalar_text)
+
+
+def json_members(document: Column, names: Sequence[str]) -> Column:
+    """A struct of the named members of a prepared document that is an object, for :func:`scalar_text`."""
+    return F.from_json(document, ", ".join(f"{quoted(name)} string" for name in names), _STRICT)
 
 
 def json_objects(document: Column) -> Column:
     """The objects in a prepared document that is an array, each a prepared document again."""
-    return F.filter(F.from_json(document, "array<string>", _STRICT), lambda element: element.startswith("{"))
+    return F.filter(_elements(document), lambda element: element.startswith("{"))
 
 
 def to_json_text(nested: Column) -> Column:
     """A list, map or struct as JSON, with nulls written and a space after each comma and colon."""
     compact = F.to_json(nested, {"ignoreNullFields": "false", "timeZone": "UTC"})
     return F.regexp_replace(compact, rf'\G((?:"{_STRING_BODY}"|[^",:]++)*+[,:])', "$1 ")
+
+
+def _elements(document: Column) -> Column:
+    return F.from_json(document, "array<string>", _STRICT)
+
+
+def _without_long_names(text: Column) -> Column:
+    """The stripped text, with each overlong but well-formed member name replaced by a short one."""
+    short_string = rf'"(?:[^"\\]|\\.){{0,{_LONGEST_NAME}}}+"'
+    up_to_a_long_name = rf'\G((?:[^"]++|"{_STRING_BODY}"(?!\s*+:)|{short_string})*+)"{_VALID_STRING_BODY}"'
+    shortened = F.regexp_replace(text, up_to_a_long_name, '$1"..."')
+    return strip(F.when(F.octet_length(text) > _LONGEST_NAME, shortened).otherwise(text))
+
+
+def _without_deep_levels(document: Column) -> Column:
+    """Valid JSON, with the arrays and objects at the deepest level emptied."""
+
+    def count(state: Column, token: Column) -> Column:
+        opens, closes = token.isin("[", "{").cast("int"), token.isin("]", "}").cast("int")
+        at_edge = (opens + closes == 1) & (state["depth"] + opens == _DEEPEST_LEVEL)
+        cuts = F.when(at_edge, F.array_append(state["cuts"], state["seen"] + opens)).otherwise(state["cuts"])
+        depth = state["depth"] + opens - closes
+        return F.struct(depth.alias("depth"), (state["seen"] + 1).alias("seen"), cuts.alias("cuts"))
+
+    def rejoin(tokens: Column) -> Column:
+        def between(cuts: Column) -> Column:
+            def kept(at: Column) -> Column:
+                return F.slice(tokens, cuts[at] + 1, cuts[at + 1] - cuts[at])
+
+            return F.flatten(F.transform(F.sequence(F.lit(0), F.size(cuts) - 2, F.lit(2)), kept))
+
+        start = F.expr("CAST((0, 0, array(0)) AS struct<depth: int, seen: int, cuts: array<int>>)")
+        return let(F.array_append(F.aggregate(tokens, start, count)["cuts"], F.size(tokens)), between)
+
+    bracket_or_stretch = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|"{_STRING_BODY}")++'
+    emptied = F.array_join(let(F.regexp_extract_all(document, F.lit(bracket_or_stretch), 0), rejoin), "")
+    return F.when(F.octet_length(document) > 2 * _DEEPEST_LEVEL, emptied).otherwise(document)

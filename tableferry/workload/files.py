@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.functions.json_text import is_json, json_document, json_objects, scalar_text
+from tableferry.functions.json_text import is_json, json_document, json_members, json_objects, scalar_text
 from tableferry.functions.parsing import parse_integer
 from tableferry.functions.text import strip
 from tableferry.sources.deliveries import csv_records
@@ -52,7 +52,8 @@ def read_workloads(files: DataFrame) -> DataFrame:
 def read_questions(files: DataFrame) -> DataFrame:
     """One row per object in the files that are JSON arrays. Missing evidence and difficulty are ''."""
     objects = files.select("folder", F.explode(json_objects(json_document(F.col("file_text")))).alias("entry"))
-    members = objects.select("folder", F.json_tuple("entry", *_QUESTION_MEMBERS).alias(*_QUESTION_MEMBERS.values()))
+    parsed = F.inline(F.array(json_members(F.col("entry"), list(_QUESTION_MEMBERS))))
+    members = objects.select("folder", parsed.alias(*_QUESTION_MEMBERS.values()))
     return (
         members.withColumns({name: scalar_text(F.col(name)) for name in _QUESTION_MEMBERS.values()})
         .withColumn("question_id", parse_integer(F.col("question_id")))

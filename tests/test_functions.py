@@ -140,6 +140,15 @@ def test_json_check_agrees_with_the_json_module(spark, texts):
     assert_maps(spark, is_json, {text: parses(text) for text in texts})
 
 
+def test_json_has_no_limit_on_depth_or_length(spark):
+    deep = '[{"]":' * 2500 + "0" + "}]" * 2500
+    extremes = [deep, "9" * 1500, '{"' + "n\\n" * 30_000 + '" : 1}', '"' + "s" * 21_000_000 + '"']
+    documents = [f'{{"a": [{value}, "x", {value}]}}' for value in extremes]
+    assert evaluate(spark, lambda text: json_scalar(json_document(text), "$.a[1]"), documents) == ["x"] * 4
+    broken = [deep[:-1], deep + "]", '{"' + "n" * 60_000 + '\\q": 1}', '1,"a":2', '1],"c":[2', None]
+    assert evaluate(spark, is_json, extremes[:3] + broken) == [True] * 3 + [False] * len(broken)
+
+
 def test_json_scalars_are_told_from_their_lookalikes(spark):
     expected = {
         '["null"]': "null",
@@ -149,6 +158,8 @@ def test_json_scalars_are_told_from_their_lookalikes(spark):
         "[-1]": "-1",
         '[""]': "",
         "[1] x": None,
+        '{"0": 1}': None,
+        "7": None,
     }
     assert_maps(spark, lambda text: json_scalar(json_document(text), "$[0]"), expected)
 
