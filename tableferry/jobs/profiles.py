@@ -73,9 +73,11 @@ def detect_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each text column of the roster holds, judged on all its cells."""
-    roster = read_table(spark, data_dir, "roster_export")
-    return infer_kinds(roster, columns_of_type(roster, StringType))
+    """What each text column of the roster and of the staff holds, judged on all its cells."""
+    return union_all(
+        labelled(infer_kinds(rows, columns_of_type(rows, StringType)), table_name=name)
+        for name, rows in read_tables(spark, data_dir, "roster_export", "staff").items()
+    )
 
 
 def infer_keys(spark: SparkSession, data_dir: str) -> DataFrame:

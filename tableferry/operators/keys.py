@@ -95,7 +95,8 @@ def propose_key(rows: DataFrame, columns: Sequence[str]) -> str | None:
     """The best single-column key among ``columns``; shortlisted ones are tested exactly until one passes."""
     if not columns:
         return None
-    likely = [row.column_name for row in shortlist_keys(rows, columns).where("shortlisted").collect()]
+    shortlisted = {row.column_name for row in shortlist_keys(rows, columns).where("shortlisted").collect()}
+    likely = [name for name in columns if name in shortlisted]
     return next((name for (name,) in key_candidates(likely) if not has_repeats(rows, [name])), None)
 
 

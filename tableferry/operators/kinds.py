@@ -7,67 +7,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.execution import small_frame
 from tableferry.functions import parsing
-from tableferry.functions.booleans import FALSY_WORDS, TRUTHY_WORDS
+from tableferry.functions.booleans import parse_flag
 from tableferry.functions.columns import quoted
+from tableferry.functions.json_text import is_json
 from tableferry.functions.nulls import BROAD_MARKERS, MARKERS
 from tableferry.functions.text import strip
 
 MIN_SHARE = 0.9
-_MAX_CODE_SHARE = 0.01
 
-# The shapes of a cell, in the order in which they are tested.
-_SHAPES = {
-    "bit": "[01]",
-    "code": "0[0-9]++",
-    "integer": parsing.INTEGER,
-    "number": parsing.NUMBER,
-    "word": f"(?i){'|'.join(TRUTHY_WORDS + FALSY_WORDS)}",
-    "date": parsing.DATE,
-    "timestamp": parsing.TIMESTAMP,
-    "json": r"(?s)[\[{].*+",
-}
-
-# The shapes that each kind accepts, narrowest kind first.
-_KINDS = {
-    "boolean": ("bit", "word"),
-    "integer": ("bit", "code", "integer"),
-    "number": ("bit", "code", "integer", "number"),
-    "date": ("date",),
-    "timestamp": ("timestamp",),
-    "json": ("json",),
-}
+_LEADING_ZERO = r"\A[+-]?0[0-9]"
+_DIGITS_OF_A_DOUBLE = 17
 
 
 def infer_kinds(rows: DataFrame, columns: Sequence[str], min_share: float = MIN_SHARE) -> DataFrame:
-    """Per text column: its ``filled_cells``, the narrowest ``kind`` that fits ``min_share`` of them, and how many fit.
+    """Per text column, the ``kind`` whose reader parses most of its ``filled_cells``, and at least ``min_share``.
 
-    Null markers are not filled cells. A column in which more than a few cells are digits with a
-    leading zero holds codes. It stays text, because a number would lose the zero.
+    Null markers are not filled cells. ``misfit_cells`` counts those that the reader would refuse, and
+    ``lossy_cells`` those that look like numbers but would lose a leading zero or a digit. A single lossy
+    cell keeps a column from being numeric. Flags must occur as both true and false, and JSON must
+    include an array or an object. Of equally good kinds the narrowest wins; without any, it is text.
     """
-    text = F.col("text")
-    shape = F.when(text.isNull() | text.isin(*BROAD_MARKERS, *MARKERS), None)
-    for name, form in _SHAPES.items():
-        shape = shape.when(text.rlike(rf"\A(?:{form})\z"), name)
-    cells = rows.unpivot([], [quoted(name) for name in columns], "column_name", "cell")
-    counts = (
-        cells.withColumn("text", strip(F.col("cell")))
-        .select("column_name", shape.otherwise("text").alias("shape"))
-        .groupBy("column_name")
-        .agg(
-            F.count("shape").alias("filled_cells"),
-            F.count_if(F.col("shape") == "code").alias("codes"),
-            *[F.count_if(F.col("shape").isin(*shapes)).alias(kind) for kind, shapes in _KINDS.items()],
-        )
+    text, number = F.col("text"), F.col("number")
+    cells = (
+        rows.unpivot([], [quoted(name) for name in columns], "column_name", "cell")
+        .select("column_name", strip(F.col("cell")).alias("text"))
+        .where(~text.isin(*BROAD_MARKERS, *MARKERS))
+        # One null each, so that columns without a filled cell are reported too.
+        .unionByName(small_frame(rows.sparkSession, zip(columns), "column_name string"), allowMissingColumns=True)
+        .withColumns({"flag": parse_flag(text), "integer": parsing.parse_integer(text), "json": is_json(text)})
+        .withColumn("number", parsing.parse_number(text))
     )
+    significant = F.length(F.regexp_replace(text, r"\A[-+.0]++|[.0]*+(?:[eE].*+)?\z|\.", ""))
+    inexact = F.when(text.rlike(r"[.eE]"), significant > _DIGITS_OF_A_DOUBLE).otherwise(F.abs(number) >= float(2**53))
+    loses_zero, loses_digit = number.isNotNull() & text.rlike(_LEADING_ZERO), number.isNotNull() & inexact
+    lossy = F.count_if(loses_zero | (loses_digit & F.isnull("integer")))
+    fitting = {
+        "boolean": F.when(F.bool_or("flag") & ~F.bool_and("flag"), F.count("flag")),
+        "integer": F.when(lossy == 0, F.count("integer")),
+        "number": F.when(F.count_if(loses_zero | loses_digit) == 0, F.count("number")),
+        "date": F.count(parsing.parse_date(text)),
+        "timestamp": F.count(parsing.parse_instant(text)),
+        "json": F.when(F.bool_or(F.col("json") & text.rlike(r"\A[\[{]")), F.count_if("json")),
+    }
 
-    def verdict(kind: str, fitting: str) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), F.col(fitting).alias("fitting_cells"))
+    def option(kind: str, count: Column, preference: int) -> Column:
+        return F.struct(count.alias("fitting_cells"), F.lit(preference).alias("preference"), F.lit(kind).alias("kind"))
 
-    best = F.when(
-        F.expr(f"filled_cells = 0 OR codes > filled_cells * {_MAX_CODE_SHARE}"), verdict("text", "filled_cells")
-    )
-    for kind in _KINDS:
-        best = best.when(F.col(kind) >= F.col("filled_cells") * min_share, verdict(kind, kind))
-    chosen = counts.withColumn("best", best.otherwise(verdict("text", "filled_cells")))
-    return chosen.select("column_name", "filled_cells", "best.*")
+    filled = F.count("text")
+    options = [
+        F.when((count > 0) & (count >= min_share * filled), option(kind, count, -place))
+        for place, (kind, count) in enumerate(fitting.items())
+    ]
+    best = F.coalesce(F.greatest(*options), option("text", filled, 0)).alias("best")
+    judged = cells.groupBy("column_name").agg(filled.alias("filled_cells"), best, lossy.alias("lossy_cells"))
+    misfits = (F.col("filled_cells") - F.col("best.fitting_cells")).alias("misfit_cells")
+    return judged.select("column_name", "filled_cells", "best.kind", "best.fitting_cells", misfits, "lossy_cells")

@@ -17,11 +17,13 @@ from tableferry.functions.tolerance import ABS_1E9_BOOL
 from tableferry.model import Database, ForeignKey, TableSpec
 from tableferry.operators import cleaning, constraints, keys, profiling, reconcile
 from tableferry.operators.aggregates import percentage, string_aggregate
+from tableferry.operators.kinds import infer_kinds
 from tableferry.operators.naming import sanitize_columns, valid_identifiers
 from tableferry.operators.preservation import check_preserved
 from tableferry.operators.sizing import SIZING_MEASURES, sized_type
 from tableferry.plans.type_map import map_column_types, table_definitions
 from tableferry.sources.catalog import catalog_of, describe_columns, primary_keys
+from tableferry.session import session_settings
 from tests.helpers import assert_rows, table
 
 
@@ -180,3 +182,30 @@ def test_percentages_take_exact_halves_to_even(spark):
     pairs = [(part, whole) for whole in (3, 16, 80, 2000) for part in range(min(whole, 40) + 1)]
     shares = table(spark, "a bigint, b bigint", *pairs, (0, 0)).select("*", percentage(F.col("a"), F.col("b")))
     assert_rows(shares, [(a, b, float(round(Fraction(100 * a, b), 1))) for a, b in pairs] + [(0, 0, None)])
+
+
+@pytest.mark.parametrize("partitions", ["1", "7"])
+def test_of_equally_good_keys_the_leftmost_is_proposed(spark, partitions):
+    names = ["name", "cds_code", "county_code", "district_code", "school_code"]
+    rows = spark.range(50).selectExpr(*[f"id AS {name}" for name in names])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert [keys.propose_key(rows, order) for order in (names, names[::-1])] == ["cds_code", "school_code"]
+
+
+def test_a_kind_is_inferred_only_if_it_keeps_the_values(spark):
+    columns = {
+        "zip": ["01000"] + ["94110"] * 199,
+        "card": ["1" * 25] + ["7"] * 199,
+        "letters": ["F", "N"] * 100,
+        "memo": ["[draft] note"] * 200,
+        "flag": [" Yes", "0", "NULL", None] * 50,
+        "hours": ["1.5", "soon"] + ["8"] * 198,
+        "day": ["2023-02-30"] + ["2024/02/29"] * 199,
+        "extras": ["{}", "17"] * 100,
+    }
+    rows = table(spark, ", ".join(f"{name} string" for name in columns), *zip(*columns.values()))
+    kinds = infer_kinds(rows, list(columns)).select("column_name", "kind", "misfit_cells", "lossy_cells")
+    as_text = [("zip", "text", 0, 1), ("card", "text", 0, 1), ("letters", "text", 0, 0), ("memo", "text", 0, 0)]
+    typed = [("flag", "boolean", 0, 0), ("hours", "number", 1, 0), ("day", "date", 1, 0), ("extras", "json", 0, 0)]
+    assert_rows(kinds, as_text + typed)
+    assert_rows(infer_kinds(rows.limit(0), ["zip"]), [("zip", 0, "text", 0, 0, 0)])
