@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +18,9 @@ from tableferry.execution import counted_write
 from tableferry.functions.columns import NESTED, column, columns_of_type
 from tableferry.operators.cleaning import convert_columns
 from tableferry.sources.csv_folder import RFC_4180_READER
-from tableferry.storage import Location
 
-# A file with quoted line breaks cannot be split between tasks, so none may grow without bound. A
-# small table is cut finer still, or a single task would have to parse all of it.
+# A file with quoted line breaks cannot be split between tasks, so none may grow without bound.
 ROWS_PER_FILE = 250_000
-_ROWS_PER_FILE_IF_SMALL = 10_000
-_SMALL_TABLE_BYTES = 16 * 2**20
 
 _DIALECT = {
     "header": True,
@@ -48,15 +43,14 @@ _LONE_NULL = "\\N"
 _log = logging.getLogger(__name__)
 
 
-def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> int:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Write a new folder of UTF-8 files, each with a header, and return the number of rows."""
     encoded = convert_columns(rows, columns_of_type(rows, T.BinaryType), F.hex)
     encoded = convert_columns(encoded, columns_of_type(rows, *NESTED), lambda value: F.to_json(value, _JSON))
     null = ""
     if len(rows.columns) == 1:
         null, encoded = _LONE_NULL, _rewrite_text(encoded, r"\A(\\+N)\z", r"\\$1")
-    options = {**_DIALECT, **_TIMESTAMPS, "nullValue": null, "emptyValue": '""'}
-    options["maxRecordsPerFile"] = _ROWS_PER_FILE_IF_SMALL if _is_one_small_file(rows) else ROWS_PER_FILE
+    options = {**_DIALECT, **_TIMESTAMPS, "nullValue": null, "emptyValue": '""', "maxRecordsPerFile": rows_per_file}
     written = counted_write(
         encoded, lambda counted: counted.write.options(**options).csv(path, compression=compression)
     )
@@ -82,12 +76,6 @@ def _decoded(text: Column, data_type: T.DataType) -> Column:
     return F.from_json(text, data_type, _JSON) if isinstance(data_type, NESTED) else F.unhex(text)
 
 
-def _is_one_small_file(rows: DataFrame) -> bool:
-    # The list stays in the JVM: DataFrame.inputFiles would fetch a large table's names one call at a time.
-    files = rows._jdf.inputFiles()
-    return len(files) == 1 and Location(rows.sparkSession, unquote(files[0])).size() <= _SMALL_TABLE_BYTES
-
-
 def _rewrite_text(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
     columns = columns_of_type(rows, T.StringType)
     return convert_columns(rows, columns, lambda text: F.regexp_replace(text, pattern, replacement))

@@ -6,6 +6,7 @@ is written last, so a folder without one is an export that did not finish.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -18,7 +19,7 @@ from tableferry.errors import MissingInputError, VerificationError
 from tableferry.execution import measured_write, run_each, small_frame
 from tableferry.model import Database, TableSpec
 from tableferry.operators.profiling import profile_aggregate, profile_schema, profile_table, profile_tables
-from tableferry.snapshots.csv_files import read_csv, write_csv
+from tableferry.snapshots.csv_files import ROWS_PER_FILE, read_csv, write_csv
 from tableferry.storage import Location
 
 # The names of the CSV formats, with their compression.
@@ -43,11 +44,12 @@ class SnapshotTable:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A finished export."""
+    """A finished export. Its ``identity`` tells it from every other, even one of the same tables."""
 
     folder: Location
     file_format: str
     tables: Mapping[str, SnapshotTable]
+    identity: str
 
     def read(self, table: str) -> DataFrame:
         """A table under its saved schema. Even an empty table has a data file, so none is an error."""
@@ -86,17 +88,24 @@ class Snapshot:
         return small_frame(spark, run_each(spark, read_back, self.tables), _MANIFEST_COLUMNS)
 
 
-def export_snapshot(source: Database, path: str, file_format: str = "csv", measures: Sequence[str] = ()) -> Snapshot:
+def export_snapshot(
+    source: Database,
+    path: str,
+    file_format: str = "csv",
+    measures: Sequence[str] = (),
+    rows_per_file: int = ROWS_PER_FILE,
+) -> Snapshot:
     """Write every row of every table to a new folder, as CSV or in another Spark file format.
 
     The profile ``measures`` are gathered during the write, which saves planning a second scan.
+    A CSV file is read by one task, so tables with wide rows want a lower ``rows_per_file``.
     """
-    folder = Location(source.spark, path)
+    folder, identity = Location(source.spark, path), uuid.uuid4().hex
 
     def export(name: str) -> SnapshotTable:
         def write(rows: DataFrame) -> None:
             if file_format in CSV_FORMATS:
-                write_csv(rows, folder.named(name).path, compression=CSV_FORMATS[file_format])
+                write_csv(rows, folder.named(name).path, CSV_FORMATS[file_format], rows_per_file)
             else:
                 rows.write.format(file_format).save(folder.named(name).path)
 
@@ -113,13 +122,14 @@ def export_snapshot(source: Database, path: str, file_format: str = "csv", measu
     (folder / _SCHEMA_FILE).write_json(schemas)
     (folder / _MANIFEST_FILE).write_json(
         {
+            "identity": identity,
             "format": file_format,
             "table_count": len(tables),
             "total_rows": sum(table.row_count for table in tables.values()),
             "tables": entries,
         }
     )
-    return Snapshot(folder, file_format, tables)
+    return Snapshot(folder, file_format, tables, identity)
 
 
 def open_snapshot(spark: SparkSession, path: str) -> Snapshot:
@@ -135,4 +145,4 @@ def open_snapshot(spark: SparkSession, path: str) -> Snapshot:
         )
         for name, entry in manifest["tables"].items()
     }
-    return Snapshot(folder, manifest["format"], tables)
+    return Snapshot(folder, manifest["format"], tables, manifest.get("identity", path))

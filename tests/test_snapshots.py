@@ -146,3 +146,10 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(MigrationError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("options", "files"), [({}, 1), ({"rows_per_file": 4000}, 3)])
+def test_only_the_parameter_decides_how_many_rows_a_file_holds(spark, tmp_path, options, files):
+    spark.range(12_000, numPartitions=1).write.parquet(str(tmp_path / "small"))
+    write_csv(spark.read.parquet(str(tmp_path / "small")), str(tmp_path / "out"), **options)
+    assert len(list(tmp_path.glob("out/*.csv"))) == files
