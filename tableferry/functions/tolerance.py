@@ -34,7 +34,7 @@ class Cell(NamedTuple):
 
 @dataclass(frozen=True)
 class Tolerance:
-    """A comparison profile."""
+    """A comparison profile. With ``exact_digits``, two numbers are not rounded to doubles unless one is a float."""
 
     name: str
     absolute: float
@@ -44,13 +44,11 @@ class Tolerance:
     booleans_are_numbers: bool = False
     numeric_columns_only: bool = False
     empty_results_match: bool = False
+    exact_digits: bool = False
 
     def numbers_close(self, source: Column, target: Column) -> Column:
         """Whether two doubles lie within the tolerance, which scales with the source's size."""
-        distance = F.abs(source - target)
-        if self.relative:
-            return is_finite(source) & (distance <= F.abs(source) * self.relative + self.absolute)
-        return distance < self.absolute
+        return self._forgives(F.abs(source - target), source)
 
     def cells_equal(self, source: Cell, target: Cell) -> Column:
         """Whether two printed cells are equal. Never null."""
@@ -59,8 +57,16 @@ class Tolerance:
             equal |= F.lower(source.text) == F.lower(target.text)
         if self.words_match_bits:
             equal |= (_bit_of_word(source.text) == target.text) | (source.text == _bit_of_word(target.text))
-        equal |= self.numbers_close(self._number(source), self._number(target))
-        return equal.eqNullSafe(True)
+        distance = self._number(source) - self._number(target)
+        if self.exact_digits:
+            both_exact = distance.isNotNull() & _is_exact(source) & _is_exact(target)
+            distance = F.when(both_exact, _exact_difference(source.text, target.text)).otherwise(distance)
+        return (equal | self._forgives(F.abs(distance), self._number(source))).eqNullSafe(True)
+
+    def _forgives(self, distance: Column, source: Column) -> Column:
+        if self.relative:
+            return is_finite(source) & (distance <= F.abs(source) * self.relative + self.absolute)
+        return distance < self.absolute
 
     def _number(self, cell: Cell) -> Column:
         if self.numeric_columns_only:
@@ -71,6 +77,18 @@ class Tolerance:
         return cell.number
 
 
+def _is_exact(cell: Cell) -> Column:
+    return (cell.kind != "float") & cell.text.rlike(r"\A[+-]?[0-9]++(?:\.[0-9]*+)?\z")
+
+
+def _exact_difference(source: Column, target: Column) -> Column:
+    """Whole parts and fractions are subtracted apart, since no one decimal type holds all decimals."""
+    wholes = [F.substring_index(text, ".", 1).try_cast("decimal(38,0)") for text in (source, target)]
+    fractions = [F.regexp_replace(text, r"(?<![.0-9])[0-9]++", "0") for text in (source, target)]
+    fractions = [text.try_cast("decimal(31,30)") for text in fractions]
+    return F.try_subtract(*wholes).cast("double") + (fractions[0] - fractions[1]).cast("double")
+
+
 def _bit_of_word(text: Column) -> Column:
     return F.when(text == "True", "1").when(text == "False", "0")
 

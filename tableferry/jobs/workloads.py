@@ -20,7 +20,7 @@ from tableferry.sources.statements import SparkDatabase
 from tableferry.sources.tables import read_table, read_tables
 from tableferry.workload import files, reports, validation
 from tableferry.workload.recorded import RunLog
-from tableferry.workload.translation import ModelTranslator, RemedyTranslator
+from tableferry.workload.translation import ModelTranslator, RecordedTranslator
 
 
 def read_workload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,22 +94,17 @@ def migrate_with_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def translate_workload(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:
-    """Translate each source query for strictly typed tables, in up to five tries guided by what differs.
+    """Have a model translate each query for the converted tables, in up to five tries guided by what differs.
 
-    A ``model`` writes the translations. Without one, the built-in remedies do.
+    Without a ``model``, each query's listed candidates are played back as the model's replies.
     """
-    source, route = database(spark, data_dir, *SCHOOL_TABLES), ROUTES["sqlite_to_spanner"]
-    target = Database(
-        {
-            name: accepted_rows(conform_route(rows, route, source.spec(name).kinds))
-            for name, rows in source.tables.items()
-        }
-    )
-    translator = RemedyTranslator.from_sqlite(target)
-    if model:
-        translator = ModelTranslator(model, source, target, route.source_dialect, "Spark SQL")
+    source, route = database(spark, data_dir, *SCHOOL_TABLES), ROUTES["sqlite_to_pg"]
+    target = Database({name: accepted_rows(conform_route(rows, route)) for name, rows in source.tables.items()})
+    setting = source, target, route.source_dialect, "standard SQL"
+    translator = ModelTranslator(model, *setting) if model else RecordedTranslator(*setting)
+    replies = "transform(candidates, text -> to_json(named_struct('converted_query', text))) AS replies"
     outcome = validation.validate_workload(
-        _workload(spark, data_dir).drop("candidates"),
+        _workload(spark, data_dir).selectExpr("question_id", "source_query", replies),
         SparkDatabase(source),
         SparkDatabase(target),
         route,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from tableferry.errors import AdviceError
@@ -12,6 +12,18 @@ from tableferry.errors import AdviceError
 LanguageModel = Callable[[str], str]
 
 
+def replaying(replies: Sequence[str | None]) -> LanguageModel:
+    """A stand-in that gives recorded replies in turn. A null reply, or none left, is a call that fails."""
+    remaining = iter(replies)
+
+    def model(prompt: str) -> str:
+        if (reply := next(remaining, None)) is None:
+            raise ConnectionError("no reply was recorded")
+        return reply
+
+    return model
+
+
 def ask(model: LanguageModel, task: str, facts: Mapping[str, Any]) -> dict[str, Any]:
     """Send a task with its facts, and return the JSON object in the reply.
 

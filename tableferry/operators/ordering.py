@@ -7,6 +7,8 @@ into ranges, each range is numbered where it lies, and only the size of each ran
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,20 +24,31 @@ from tableferry.operators.joins import MIN_PIECE_ROWS, Lookup, hot_key_condition
 _ROW_BITS = 33
 
 
-def number_in_order(ordered: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """Number rows from 1 in the order they already have; also return how many there are.
+@dataclass(frozen=True)
+class SavedOrder:
+    """Rows saved in the order they had, so that their numbers stay the same however often they are read."""
 
-    The rows are saved first, so the numbers stay the same however often they are read.
-    """
-    stamp = column(name)
-    saved, seen = measured_checkpoint(
-        ordered.withColumn(name, F.monotonically_increasing_id()), count=F.count("*"), last=F.max(stamp)
-    )
-    if seen["last"] in (None, seen["count"] - 1):
-        return saved.withColumn(name, stamp + 1), seen["count"]
-    ranges = _with_range_offsets(saved.withColumn("__range", F.shiftright(stamp, _ROW_BITS)), F.count("*"))
-    position = F.col("__offset") + stamp.bitwiseAND(2**_ROW_BITS - 1) + 1
-    return ranges.withColumn(name, position).drop("__range", "__offset"), seen["count"]
+    stamped: DataFrame
+    name: str
+    row_count: int
+    is_gapless: bool
+
+    @classmethod
+    def of(cls, ordered: DataFrame, name: str) -> SavedOrder:
+        stamped, seen = measured_checkpoint(
+            ordered.withColumn(name, F.monotonically_increasing_id()), count=F.count("*"), last=F.max(column(name))
+        )
+        return cls(stamped, name, seen["count"], seen["last"] in (None, seen["count"] - 1))
+
+    @cached_property
+    def numbered(self) -> DataFrame:
+        """The rows with their number from 1. Rows from several partitions need a job for it."""
+        stamp = column(self.name)
+        if self.is_gapless:
+            return self.stamped.withColumn(self.name, stamp + 1)
+        ranges = _with_range_offsets(self.stamped.withColumn("__range", F.shiftright(stamp, _ROW_BITS)), F.count("*"))
+        position = F.col("__offset") + stamp.bitwiseAND(2**_ROW_BITS - 1) + 1
+        return ranges.withColumn(self.name, position).drop("__range", "__offset")
 
 
 def with_position(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
@@ -45,7 +58,7 @@ def with_position(rows: DataFrame, order_by: Sequence[Column | str], name: str)
     over many ranges.
     """
     ordered = rows.withColumn("__origin", F.spark_partition_id()).orderBy(*order_by, "__origin")
-    return number_in_order(ordered.drop("__origin"), name)[0]
+    return SavedOrder.of(ordered.drop("__origin"), name).numbered
 
 
 def with_running_total(rows: DataFrame, order_by: Sequence[Column | str], amount: str, name: str) -> DataFrame:

@@ -12,6 +12,9 @@ from tableferry.errors import StatementError
 from tableferry.functions.columns import quoted
 from tableferry.model import Database
 
+# Left to itself Spark reads "name" as text, and outside ANSI mode it turns errors into nulls.
+STANDARD_SQL = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+
 
 class QueryEngine(Protocol):
     """Anything that answers SQL with a DataFrame: a :class:`SparkDatabase`, SQLite or a JDBC connection."""
@@ -22,8 +25,8 @@ class QueryEngine(Protocol):
 class SparkDatabase:
     """Tables as views in a session of their own, so that a source and a target can share table names.
 
-    Statements cannot change tables or settings. This is no sandbox, though: a query may call any
-    function that Spark offers.
+    Statements are read as standard SQL, and cannot change tables or settings. This is no sandbox,
+    though: a query may call any function that Spark offers.
     """
 
     def __init__(self, database: Database, settings: Mapping[str, str] | None = None) -> None:
@@ -31,7 +34,7 @@ class SparkDatabase:
         self.database = database
         self.session = spark.newSession()
         inherited = self.session.conf.getAll
-        for name, value in {**spark.conf.getAll, **(settings or {})}.items():
+        for name, value in {**spark.conf.getAll, **STANDARD_SQL, **(settings or {})}.items():
             if inherited.get(name) != value and spark.conf.isModifiable(name):
                 self.session.conf.set(name, value)
         shared = spark.conf.get("spark.sql.globalTempDatabase")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.columns import column
 from tableferry.functions.rendering import render, result_kind
 from tableferry.functions.tolerance import Tolerance
-from tableferry.operators.ordering import number_in_order
+from tableferry.operators.ordering import SavedOrder
 from tableferry.workload.cells import compare_cells, first_difference
 
 _SAMPLE_ROWS = 5
@@ -29,16 +29,23 @@ class Comparison(NamedTuple):
 class QueryResult:
     """A result that has been computed once and saved as numbered rows of printed cells."""
 
-    rows: DataFrame
-    row_count: int
+    saved: SavedOrder
     kinds: list[str]
 
     @classmethod
     def of(cls, result: DataFrame) -> QueryResult:
         """Run the query. Its rows are numbered in the order in which it returns them."""
         cells = F.array(*[render(column(field.name), field.dataType) for field in result.schema])
-        rows, row_count = number_in_order(result.select(cells.alias("cells")), "row_no")
-        return cls(rows, row_count, [result_kind(field.dataType) for field in result.schema])
+        saved = SavedOrder.of(result.select(cells.alias("cells")), "row_no")
+        return cls(saved, [result_kind(field.dataType) for field in result.schema])
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.saved.numbered
+
+    @property
+    def row_count(self) -> int:
+        return self.saved.row_count
 
     @cached_property
     def sample(self) -> list[list[str | None]]:
@@ -57,7 +64,7 @@ def compare_shape(source: QueryResult, target: QueryResult, tolerance: Tolerance
 
 
 def compare_results(source: QueryResult, target: QueryResult, tolerance: Tolerance) -> Comparison:
-    """Compare the shapes and then every cell, paired by position."""
+    """Compare the shapes and then every cell, paired by position. Integers and decimals count to the last digit."""
     shape = compare_shape(source, target, tolerance)
     if not shape.matched or not source.row_count:
         return shape
@@ -76,7 +83,7 @@ def diff_cells(source: QueryResult, target: QueryResult, tolerance: Tolerance) -
 
 def _compared_cells(source: QueryResult, target: QueryResult, tolerance: Tolerance) -> DataFrame:
     aligned = _as_side(source, "source").join(_as_side(target, "target"), "row_no", "full")
-    return compare_cells(aligned, tolerance.cells_equal)
+    return compare_cells(aligned, replace(tolerance, exact_digits=True).cells_equal)
 
 
 def _as_side(result: QueryResult, side: str) -> DataFrame:

@@ -15,16 +15,17 @@ from pyspark.sql.types import BooleanType, DataType, StringType
 
 from tableferry.errors import AdviceError
 from tableferry.functions.columns import columns_of_type
-from tableferry.language_model import LanguageModel, ask
+from tableferry.language_model import LanguageModel, ask, replaying
 from tableferry.model import Database
 from tableferry.workload.comparison import QueryResult
+from tableferry.workload.reports import UNABLE
 from tableferry.workload.validation import Attempt, NoMoreCandidates, Untranslatable
 
 _TASK = """\
 A database has moved from {source_dialect} to {target_dialect}. Write the query that returns, on the new
 tables, the same rows in the same order as the source query does on the old ones. Learn from the
-failed attempts, if there are any. Reply with one JSON object: {{"query": "<the query>"}}, or
-{{"impossible": "<why>"}} if the new tables cannot give that result."""
+failed attempts, if there are any. Reply with one JSON object: {{"converted_query": "<the query>"}}, or
+{{"conversion_finished": "unable_to_match", "notes": "<why>"}} if the new tables cannot give that result."""
 
 
 @dataclass(frozen=True)
@@ -50,11 +51,25 @@ class ModelTranslator:
         }
         task = _TASK.format(source_dialect=self.source_dialect, target_dialect=self.target_dialect)
         reply = ask(self.model, task, facts)
-        if reply.get("impossible"):
-            raise Untranslatable(str(reply["impossible"]))
-        if not isinstance(reply.get("query"), str):
+        if reply.get("conversion_finished") == UNABLE:
+            raise Untranslatable(str(reply.get("notes") or "the model gave up"))
+        if not isinstance(reply.get("converted_query"), str):
             raise AdviceError("the model's reply holds no query")
-        return reply["query"]
+        return reply["converted_query"]
+
+
+@dataclass(frozen=True)
+class RecordedTranslator:
+    """Runs a :class:`ModelTranslator` on the raw ``replies`` that each workload row carries, one per attempt."""
+
+    source: Database
+    target: Database
+    source_dialect: str
+    target_dialect: str
+
+    def __call__(self, query: Row, expected: QueryResult, failed: Sequence[Attempt]) -> str:
+        model = replaying((query.replies or [])[len(failed) :])
+        return ModelTranslator(model, **vars(self))(query, expected, failed)
 
 
 class Remedy(NamedTuple):

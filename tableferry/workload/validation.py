@@ -1,7 +1,7 @@
 """Proving which queries give the same answer before and after a migration.
 
-SQL text has to be planned by the application, so statements and their verdicts pass through it.
-The results stay on the cluster, where they are compared.
+SQL text has to be planned by the application, so statements and their verdicts pass through it,
+a bounded number at a time. The results stay on the cluster, where they are compared.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
+from threading import Lock
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -22,10 +24,12 @@ from tableferry.model import Database
 from tableferry.plans.routes import Route, find_route
 from tableferry.sinks.target import Target
 from tableferry.sources.statements import QueryEngine, SparkDatabase, run_statement
+from tableferry.storage import scratch_folder
 from tableferry.workload.comparison import QueryResult, compare_results
 from tableferry.workload.reports import EXHAUSTED, MATCHED, STATUSES, UNABLE, write_report
 
 MAX_ATTEMPTS = 5
+STATEMENTS_AT_ONCE = 1000
 REPORT_NAME = "query_report.csv"
 
 _log = logging.getLogger(__name__)
@@ -92,24 +96,27 @@ def validate_workload(
     max_attempts: int = MAX_ATTEMPTS,
     report_path: str | None = None,
     workers: int = DEFAULT_WORKERS,
+    chunk_size: int = STATEMENTS_AT_ONCE,
 ) -> Validation:
     """Run each ``source_query`` once, then its candidates until one gives the same result.
 
     ``workload`` has ``question_id`` and ``source_query``. Results are compared under the route's
     tolerance. A statement that fails is reported and stops nothing else.
     """
-    spark, tolerance = workload.sparkSession, find_route(route).tolerance
+    tolerance, counts, lock = find_route(route).tolerance, Counter(), Lock()
 
     def judge(query: Row) -> _Verdict:
-        return _judge(query, source, target, tolerance, translator, max_attempts)
+        verdict = _judge(query, source, target, tolerance, translator, max_attempts)
+        with lock:
+            counts[verdict.status] += 1
+        return verdict
 
-    verdicts = run_each(spark, judge, workload.collect(), workers)
     columns = (
         f"question_id {workload.schema['question_id'].dataType.simpleString()}, source_query string, "
         "converted_query string, status string, attempts int, source_rows bigint, dest_rows bigint, reason string"
     )
-    counts = Counter(verdict.status for verdict in verdicts)
-    validation = Validation(small_frame(spark, verdicts, columns), {status: counts[status] for status in STATUSES})
+    report = _answer_in_chunks(workload, judge, columns, workers, chunk_size)
+    validation = Validation(report, {status: counts[status] for status in STATUSES})
     if report_path:
         write_report(validation.report, report_path)
     _log.info("queries per status: %s", validation.totals)
@@ -159,15 +166,23 @@ def run_statements(statements: DataFrame, engine: QueryEngine, workers: int = DE
             return row.statement, True, 0, 0, error_text(error)
         return row.statement, False, rows, len(result.columns), None
 
-    spark = statements.sparkSession
-    outcomes = small_frame(
-        spark,
-        run_each(spark, run, statements.select("statement").distinct().collect(), workers),
-        "text string, failed boolean, row_count bigint, column_count int, error_text string",
-    )
+    columns = "text string, failed boolean, row_count bigint, column_count int, error_text string"
+    outcomes = _answer_in_chunks(statements.select("statement").distinct(), run, columns, workers, STATEMENTS_AT_ONCE)
     return statements.join(outcomes, statements["statement"].eqNullSafe(outcomes["text"])).drop("statement", "text")
 
 
+def _answer_in_chunks(
+    rows: DataFrame, answer: Callable[[Row], tuple], columns: str, workers: int, chunk_size: int
+) -> DataFrame:
+    """Fetch a partition at a time, and write each chunk's answers to shared storage before the next starts."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "verdicts")
+    for chunk in batched(rows.toLocalIterator(), chunk_size):
+        answers = small_frame(spark, run_each(spark, answer, chunk, workers), columns)
+        answers.coalesce(1).write.mode("append").parquet(folder.path)
+    return spark.read.schema(columns).parquet(folder.path) if folder.exists() else small_frame(spark, [], columns)
+
+
 def _judge(
     query: Row,
     source: QueryEngine,

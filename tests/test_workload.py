@@ -67,6 +67,36 @@ def test_results_pair_by_position_however_they_are_partitioned(spark):
     assert outcome == (False, "row 4901, column 2 is '700.0' in the source and None in the target")
 
 
+@pytest.mark.parametrize(
+    ("source", "target", "matched"),
+    [
+        ("9007199254740993", "9007199254740992", False),
+        ("'9007199254740993'", "'9007199254740992'", False),
+        ("12345678901234567.0001", "12345678901234567.9999", False),
+        ("12345678901234567.0000", "12345678901234567", True),
+        ("-0.99999999999", "-1", True),
+        ("-0.5", "0.5", False),
+        ("0.1 + 0.2", "0.1D + 0.2D", True),
+        ('max("id")', "max(id)", True),
+        ('max("id")', "max('id')", False),
+    ],
+)
+def test_digits_count_and_double_quotes_enclose_names(numbers, source, target, matched):
+    engine = SparkDatabase(numbers)
+    results = [QueryResult.of(engine.query(f'SELECT {cell} AS cell FROM "my numbers"')) for cell in (source, target)]
+    assert compare_results(*results, ABS_1E9).matched == matched
+
+
+def test_a_workload_is_judged_chunk_by_chunk(spark, numbers):
+    engine, queries = SparkDatabase(numbers), workload(spark, "SELECT 1", "SELECT 2", "SELEC 3")
+    options = {"translator": lambda *_: "SELECT 2", "max_attempts": 1, "chunk_size": 2}
+    validation = validate_workload(queries, engine, engine, "sqlite_to_pg", **options)
+    expected = [(0, "exhausted_retry"), (1, "result_matched"), (2, "unable_to_match")]
+    assert_rows(validation.report.select("question_id", "status"), expected)
+    assert len(validation.report.inputFiles()) == 2
+    assert validate_workload(workload(spark), engine, engine, "sqlite_to_pg").report.count() == 0
+
+
 def test_every_differing_cell_is_listed(spark):
     source = QueryResult.of(table(spark, "a string, b int", ("X", 1), ("y", 2), ("z", None)))
     target = QueryResult.of(table(spark, "c string, d double", ("x ", 1.0), ("y", 2.5)))
@@ -135,7 +165,12 @@ def test_codes_keep_comparing_as_text_and_like_keeps_ignoring_case(spark, tmp_pa
 def test_a_model_is_shown_what_differed_and_cannot_grant_a_match(spark, numbers):
     # The model's replies are made up for the test.
     replies = iter(
-        ['{"matched": true}', '{"query": "SELECT 8"}', '{"query": "SELECT 9"}', '{"impossible": "it is gone"}']
+        [
+            '{"conversion_finished": "result_matched"}',
+            '{"converted_query": "SELECT 8"}',
+            '{"converted_query": "SELECT 9"}',
+            '{"conversion_finished": "unable_to_match", "notes": "it is gone"}',
+        ]
     )
     prompts = []
 
@@ -172,7 +207,7 @@ def test_no_query_runs_after_a_failed_migration(spark, numbers, target, tmp_path
 
 def test_unreadable_question_sets_are_reported(spark):
     texts = {
-        "sound": json.dumps([{"db_id": "d"}]),
+        "sound": json.dumps([{"n" * 60_000: "deep", "db_id": "d"}]).replace('"deep"', "[" * 5000 + "]" * 5000),
         "empty": " []",
         "cut": '[{"db_id": "d"}',
         "object": '{"db_id": "d"}',
