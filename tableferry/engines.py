@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
+from tableferry.functions.booleans import TRUTHY_WORDS
 from tableferry.functions.columns import NESTED
-from tableferry.model import ForeignKey, TableDefinition
+from tableferry.model import ColumnLimits, ForeignKey, TableDefinition
+
+_USUAL_KEY_LENGTH = 255
 
 
 def type_family(data_type: T.DataType) -> str:
@@ -23,16 +27,19 @@ def type_family(data_type: T.DataType) -> str:
 class Engine:
     """A kind of target database.
 
-    ``types`` maps type families to native types. ``max_text_length`` is the longest text that the
-    engine's bounded type can declare, and ``unbounded_keys`` says whether unbounded text may be a key.
+    ``types`` maps type families to native types. ``max_key_length`` is how many characters the text
+    columns of one key may have together, or None if unbounded text may be a key.
     """
 
     name: str
     quote_mark: str
     types: Mapping[str, str]
     bounded_text: str = "VARCHAR({})"
-    max_text_length: int = 255
-    unbounded_keys: bool = True
+    sortable_text: str = "{}"
+    default_clause: str = "DEFAULT ({})"
+    row_at_offset: str = "LIMIT 1 OFFSET {}"
+    backslash_escapes: bool = False
+    max_key_length: int | None = None
     enforces_primary_key: bool = True
     requires_primary_key: bool = False
     keeps_foreign_keys: bool = True
@@ -46,25 +53,44 @@ class Engine:
         mark = self.quote_mark
         return ", ".join(mark + name.replace(mark, mark * 2) + mark for name in names)
 
-    def native_type(self, data_type: T.DataType, is_key: bool = False) -> str:
+    def literal(self, text: str) -> str:
+        """Any text as a constant."""
+        return "'" + (re.sub(r"['\\]", r"\\\g<0>", text) if self.backslash_escapes else text.replace("'", "''")) + "'"
+
+    def key_lengths(self, longest: Mapping[str, int]) -> dict[str, int]:
+        """Lengths for the text columns of one key: room for their ``longest`` values, as far as an index has it."""
+        room, lengths = self.max_key_length, {}
+        for name in sorted(longest, key=longest.get):
+            lengths[name] = min(max(longest[name], 1), room // (len(longest) - len(lengths)))
+            room -= lengths[name]
+        return {name: max(size, min(size + room // len(lengths), _USUAL_KEY_LENGTH)) for name, size in lengths.items()}
+
+    def native_type(self, data_type: T.DataType, max_length: int | None = None) -> str:
         if self.has_nested_types and isinstance(data_type, T.ArrayType):
             return f"ARRAY<{self.native_type(data_type.elementType)}>"
         if self.has_nested_types and isinstance(data_type, T.StructType):
             fields = [f"{self.quote(field.name)} {self.native_type(field.dataType)}" for field in data_type]
             return f"STRUCT<{', '.join(fields)}>"
         family = type_family(data_type)
-        if family == "string" and is_key and not self.unbounded_keys:
-            return self.bounded_text.format(self.max_text_length)
+        if family == "string" and max_length:
+            return self.bounded_text.format(max_length)
         return self.types[family].format(type=data_type)
 
     def create_table(self, table: TableDefinition) -> str:
-        """The CREATE TABLE statement. Only primary key columns are required to be filled."""
+        """The CREATE TABLE statement. A text key of unknown length gets all the room that an index has."""
         chosen = table.native_types if table.engine == self.name else {}
-        keys = {*table.primary_key, *(name for key in table.foreign_keys for name in key.columns)}
+        keys = sorted([table.primary_key, *(key.columns for key in table.foreign_keys)], key=len)
+        key_room = {name: (self.max_key_length or 0) // len(key) for key in keys for name in key}
         lines = []
         for field in table.schema:
-            native = chosen.get(field.name) or self.native_type(field.dataType, field.name in keys)
-            lines.append(f"{self.quote(field.name)} {native}{' NOT NULL' if field.name in table.primary_key else ''}")
+            limits = table.limits.get(field.name, ColumnLimits())
+            length = limits.max_length or key_room.get(field.name)
+            words = [self.quote(field.name), chosen.get(field.name) or self.native_type(field.dataType, length)]
+            if limits.required or field.name in table.primary_key:
+                words.append("NOT NULL")
+            if limits.default is not None:
+                words.append(self.default_clause.format(self._constant(limits.default, field.dataType)))
+            lines.append(" ".join(words))
         primary_key = f"PRIMARY KEY ({self.quote(*table.primary_key)})"
         if table.primary_key and self.enforces_primary_key and not self.requires_primary_key:
             lines.append(primary_key)
@@ -88,6 +114,12 @@ class Engine:
         statements += [self.add_foreign_key(table.name, key) for table in tables for key in table.foreign_keys]
         return "".join(f"{statement};\n\n" for statement in statements)
 
+    def _constant(self, text: str, data_type: T.DataType) -> str:
+        if isinstance(data_type, T.BooleanType):
+            return "TRUE" if text.lower() in TRUTHY_WORDS else "FALSE"
+        is_number = isinstance(data_type, T.NumericType) and re.fullmatch(r"(?i)[-+]?[0-9.]+|true|false", text)
+        return text if is_number else self.literal(text)
+
 
 def constraint_name(table: str, key: ForeignKey) -> str:
     """A name that is short enough for every engine and the same in every run."""
@@ -134,7 +166,8 @@ MYSQL = Engine(
         "timestamp_ntz": "DATETIME(6)",
         "nested": "LONGTEXT",
     },
-    unbounded_keys=False,
+    backslash_escapes=True,
+    max_key_length=768,
 )
 
 SPANNER = Engine(
@@ -153,6 +186,7 @@ SPANNER = Engine(
         "nested": "STRING(MAX)",
     },
     bounded_text="STRING({})",
+    backslash_escapes=True,
     requires_primary_key=True,
     keeps_foreign_keys=False,
     plain_names_only=True,
@@ -171,6 +205,7 @@ BIGQUERY = Engine(
         "nested": "JSON",
     },
     bounded_text="STRING({})",
+    backslash_escapes=True,
     enforces_primary_key=False,
     keeps_foreign_keys=False,
     appends_only=True,
@@ -182,8 +217,10 @@ DERBY = Engine(
     "derby",
     quote_mark='"',
     types={**POSTGRESQL.types, "string": "CLOB", "binary": "BLOB", "timestamp": "TIMESTAMP", "nested": "CLOB"},
-    max_text_length=2000,
-    unbounded_keys=False,
+    sortable_text="CAST({} AS VARCHAR(2000))",
+    default_clause="DEFAULT {}",
+    row_at_offset="OFFSET {} ROWS FETCH FIRST ROW ONLY",
+    max_key_length=2000,
 )
 
 SQLITE = Engine(
@@ -192,8 +229,11 @@ SQLITE = Engine(
     types={
         **dict.fromkeys(("tinyint", "smallint", "int", "bigint"), "BIGINT"),
         **dict.fromkeys(("float", "double"), "REAL"),
-        "string": "TEXT",
+        **dict.fromkeys(("string", "decimal", "nested"), "TEXT"),
+        **dict.fromkeys(("timestamp", "timestamp_ntz"), "TIMESTAMP"),
+        "boolean": "BOOLEAN",
         "binary": "BLOB",
+        "date": "DATE",
     },
     keeps_foreign_keys=False,
 )

@@ -18,6 +18,10 @@ class VerificationError(MigrationError):
     """What was written does not agree with what was read."""
 
 
+class RefusedRowError(MigrationError):
+    """A database has refused a row. The message gives the row's number, its values and the reason."""
+
+
 class AdviceError(MigrationError):
     """A language model failed, or gave a reply that cannot be used."""
 

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tableferry.engines import POSTGRESQL
-from tableferry.execution import labelled, small_frame, union_all
+from tableferry.execution import DEFAULT_WORKERS, labelled, run_each, small_frame, union_all
 from tableferry.functions.columns import columns_of_type
 from tableferry.jobs.estate import SCHOOL_TABLES, SPECS, Workspace, database
-from tableferry.language_model import LanguageModel
+from tableferry.language_model import LanguageModel, replaying
 from tableferry.migration import direct_copy
 from tableferry.migration.hops import column_drift, migrate_through
+from tableferry.migration.linked import migrate_linked, row_outcomes
 from tableferry.migration.migrate import migrate, replay
-from tableferry.migration.refine import refine_migration
+from tableferry.migration.refine import HISTORY_COLUMNS, NoPlanPassed, refine_migration
 from tableferry.model import Database
 from tableferry.operators.profiling import profile_tables
 from tableferry.operators.reconcile import require_same_rows
-from tableferry.plans.advisors import ModelAdvisor, cautious_advisor
+from tableferry.plans.advisors import OutlineAdvisor
 from tableferry.plans.plan import ColumnPlan, MigrationPlan, TablePlan
 from tableferry.snapshots import snapshot
 from tableferry.sources.tables import read_table, read_tables
@@ -150,23 +152,42 @@ def multi_hop_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refine_migration_plan(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:
-    """Find types, cleaning rules and keys for four tables, none rejecting over 1% of rows; show each attempt.
+    """Have a model plan each listed migration, revising up to ten times until no row is rejected; show each attempt.
 
-    A ``model`` proposes and revises the plan. Without one, the built-in rules do.
+    Without a ``model``, each migration's recorded replies are played back.
     """
-    source = database(spark, data_dir, "roster_export", *SCHOOL_TABLES)
     work = Workspace.create(spark, "refinement")
-    advisor = ModelAdvisor(model) if model else cautious_advisor
-    refinement = refine_migration(
-        "sqlite_to_pg",
-        source,
-        work.target(),
-        work.path(),
-        advisor=advisor,
-        tolerated_share=0.01,
-        snapshot_format="parquet",
-    )
-    return refinement.history()
+
+    def refine(session: Row) -> DataFrame:
+        source = database(spark, data_dir, *session.source_tables)
+        places = work.target(f"target-{session.migration_id}"), work.path()
+        advisor = OutlineAdvisor(model or replaying(session.replies or []))
+        try:
+            refined = refine_migration("sqlite_to_pg", source, *places, advisor=advisor, snapshot_format="parquet")
+            history = refined.history()
+        except NoPlanPassed as failure:
+            history = failure.history
+        return history.select(F.lit(session.migration_id).cast("bigint").alias("migration_id"), "*")
+
+    for chunk in batched(read_table(spark, data_dir, "plan_sessions").toLocalIterator(), DEFAULT_WORKERS):
+        union_all(run_each(spark, refine, chunk)).coalesce(1).write.mode("append").parquet(work.path("history"))
+    if not work.folder.exists():
+        return small_frame(spark, [], f"migration_id bigint, {HISTORY_COLUMNS}")
+    return spark.read.parquet(work.path("history"))
+
+
+def migrate_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the staff and their teams, which refer to each other, and say what became of every row."""
+    work = Workspace.create(spark, "migration")
+    migration = migrate_linked(database(spark, data_dir, "staff", "teams"), work.target(), work.path())
+    keys = {"staff": ("staff_id", "0L"), "teams": ("district_id", "team_no")}
+
+    def outcomes(table: str) -> DataFrame:
+        first, second = keys[table]
+        judged = row_outcomes(migration, table).selectExpr(f"{first} AS key_1", f"{second} AS key_2", "outcome")
+        return labelled(judged, table_name=table)
+
+    return union_all(run_each(spark, outcomes, keys))
 
 
 def _roster(spark: SparkSession, data_dir: str, *typed: str, primary_key: tuple[str, ...] = ()) -> Database:

@@ -148,3 +148,24 @@ SELECT hop, column_name, count(present) AS row_count, count(present) FILTER (cel
        count(*) FILTER (nulled) AS changed_cells
 FROM hops GROUP BY hop, column_name
 """
+
+MIGRATE_LINKED_TABLES = """
+WITH RECURSIVE everyone (table_name, key_1, key_2) AS (
+    SELECT 'staff', staff_id, 0::BIGINT FROM staff UNION ALL SELECT 'teams', district_id, team_no FROM teams
+),
+links (child, child_1, child_2, table_name, key_1, key_2) AS (
+    SELECT 'staff', staff_id, 0::BIGINT, 'teams', district_id, team_no FROM staff
+    UNION ALL SELECT 'staff', staff_id, 0, 'staff', mentor_id, 0 FROM staff
+    UNION ALL SELECT 'teams', district_id, team_no, 'staff', lead_id, 0 FROM teams
+),
+orphans (table_name, key_1, key_2, is_orphan) AS (
+    SELECT DISTINCT child, child_1, child_2, true FROM links ANTI JOIN everyone USING (table_name, key_1, key_2)
+    WHERE key_1 IS NOT NULL AND key_2 IS NOT NULL
+),
+lost (table_name, key_1, key_2, is_lost) AS (
+    FROM orphans UNION SELECT child, child_1, child_2, true FROM links JOIN lost USING (table_name, key_1, key_2)
+)
+SELECT table_name, key_1, key_2,
+    CASE WHEN is_orphan THEN 'orphan' WHEN is_lost THEN 'parent_rejected' ELSE 'loaded' END AS outcome
+FROM everyone LEFT JOIN orphans USING (table_name, key_1, key_2) LEFT JOIN lost USING (table_name, key_1, key_2)
+"""

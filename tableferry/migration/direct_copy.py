@@ -4,18 +4,43 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tableferry.engines import MYSQL
-from tableferry.execution import DEFAULT_WORKERS
+from tableferry.execution import DEFAULT_WORKERS, counted_stage, run_each
+from tableferry.functions.columns import columns_of_type, quoted
 from tableferry.migration.ledger import Ledger
 from tableferry.migration.loading import Loader, TableLoad
 from tableferry.migration.outcome import recorded_run
-from tableferry.model import Database, TableDefinition
+from tableferry.model import ColumnLimits, Database, TableDefinition
 from tableferry.operators.cleaning import conform_direct
+from tableferry.operators.constraints import is_rejected
+from tableferry.plans.conversions import accepted_rows, convert_table
+from tableferry.plans.plan import ColumnPlan, TablePlan
 from tableferry.plans.type_map import direct_types
 from tableferry.sinks.target import DEFAULT_BATCH_SIZE, Target
 from tableferry.storage import Location
 
+# Exact numbers and JSON have no reader here, because the type map keeps them as text.
+_READERS = {
+    "integer": "integer",
+    "number": "float",
+    "boolean": "flag",
+    "date": "date",
+    "timestamp": "instant",
+    "binary": "hex",
+}
+
+
+class _TableCopy(NamedTuple):
+    definition: TableDefinition
+    rows: DataFrame
+    rejected: DataFrame | None
+
 
 def copy_database(
     source: Database,
@@ -33,15 +58,13 @@ def copy_database(
     Primary keys are kept and foreign keys dropped. With ``skip_schema`` the tables must exist and
     keep their definitions. ``zone`` is the source session's time zone. A rerun with the same
     ``work_dir`` skips the tables that were verified as complete and copies the others afresh.
+
+    Text of a declared kind gets that type. A row with a cell that does not have it, or with a key too
+    long to be indexed, goes to the run's quarantine and is counted in ``rows_rejected``.
     """
     source, folder = source.only(tables), Location(source.spark, work_dir)
-    converted, definitions = {}, []
-    for name, rows in source.tables.items():
-        spec = source.spec(name)
-        converted[name] = conform_direct(rows, zone, spec.utc_offsets)
-        types = direct_types(rows.schema, spec)
-        definitions.append(TableDefinition(name, converted[name].schema, spec.primary_key, (), MYSQL.name, types))
-
+    prepared = run_each(source.spark, lambda name: _prepare(name, source, zone), source.tables, workers)
+    copies, definitions = dict(zip(source.tables, prepared, strict=True)), [copy.definition for copy in prepared]
     offsets = {name: spec.utc_offsets for name, spec in source.specs.items() if spec.utc_offsets}
     loader = Loader(
         target,
@@ -54,6 +77,30 @@ def copy_database(
     run = folder.fresh("run")
     with recorded_run(run) as details:
         (run / "schema.sql").write_text(MYSQL.schema_script(definitions))
-        loads = loader.load(definitions, converted)
+        loads = loader.load(definitions, {name: copy.rows for name, copy in copies.items()})
+        for place, load in enumerate(loads):
+            if (rejected := copies[load.table_name].rejected) is not None:
+                _, count = counted_stage(rejected, (run / "quarantine").named(load.table_name))
+                loads[place] = load._replace(rows_rejected=count)
         details["tables"] = [load._asdict() for load in loads]
     return loads
+
+
+def _prepare(name: str, source: Database, zone: str) -> _TableCopy:
+    spec = source.spec(name)
+    rows, rejected = conform_direct(source.tables[name], zone, spec.utc_offsets), None
+    readers = {own: _READERS.get(spec.kinds.get(own)) for own in columns_of_type(source.tables[name], StringType)}
+    text_key = [own for own in columns_of_type(rows, StringType) if own in spec.primary_key and not readers.get(own)]
+    measures = [F.zeroifnull(F.max(F.length(quoted(own)))).alias(own) for own in text_key]
+    longest = rows.agg(*measures).first().asDict() if text_key else {}
+    lengths = MYSQL.key_lengths(longest)
+    types = direct_types(source.tables[name].schema, spec, lengths)
+    if any(readers.values()) or any(longest[own] > lengths[own] for own in text_key):
+        columns = [
+            ColumnPlan(own, own, reader=readers.get(own), limits=ColumnLimits(max_length=lengths.get(own)))
+            for own in rows.columns
+        ]
+        judged = convert_table(rows, TablePlan(name, name, tuple(columns), spec.primary_key))
+        types |= {own: native for own, native in direct_types(judged.schema, spec, {}).items() if readers.get(own)}
+        rows, rejected = conform_direct(accepted_rows(judged)), judged.where(is_rejected())
+    return _TableCopy(TableDefinition(name, rows.schema, spec.primary_key, (), MYSQL.name, types), rows, rejected)

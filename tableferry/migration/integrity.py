@@ -2,28 +2,44 @@
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tableferry.execution import run_each, stage
+from tableferry.execution import checkpoint, run_each, union_all
 from tableferry.functions.columns import column, quoted
+from tableferry.functions.rendering import render
 from tableferry.model import ForeignKey
-from tableferry.operators.constraints import add_reason, check_foreign_key, is_rejected, mark_repeats
+from tableferry.operators.constraints import add_reason, check_foreign_key, check_primary_key, is_rejected, mark_repeats
 from tableferry.operators.dependencies import table_groups
 from tableferry.operators.joins import Lookup
-from tableferry.operators.keys import add_surrogate_key, has_repeats
+from tableferry.operators.keys import add_surrogate_key
+from tableferry.operators.reachability import reachable
 from tableferry.plans.plan import MigrationPlan, TablePlan
-from tableferry.storage import Location
+
+
+class _Link(NamedTuple):
+    """A foreign key within a cycle. Its values become graph nodes, written under the types both ends share."""
+
+    number: int
+    child: str
+    key: ForeignKey
+    types: StructType
+
+    def node(self, columns: Sequence[str]) -> Column:
+        """Null if any part is, since such a reference is not checked."""
+        parts = [render(column(name).cast(part.dataType), part.dataType) for name, part in zip(columns, self.types)]
+        return F.when(F.concat(*parts).isNotNull(), F.to_json(F.array(F.lit(str(self.number)), *parts)))
 
 
 def enforce_primary_key(rows: DataFrame, plan: TablePlan) -> DataFrame:
     """Generate the key, or reject all but the first of the sound rows that share one.
 
-    The export order decides which row is first. Without one, and only if a key does repeat, the
-    rows are put in an order that follows from their content.
+    The export order decides which row is first. Without one, just the rows whose key repeats are
+    put in an order that follows from their content.
     """
     if plan.generated_key and plan.row_number:
         return rows.select(column(plan.row_number).cast("bigint").alias(plan.generated_key), "*")
@@ -32,45 +48,99 @@ def enforce_primary_key(rows: DataFrame, plan: TablePlan) -> DataFrame:
     if not plan.primary_key:
         return rows
 
-    row_number = plan.row_number
-    if row_number is None:
-        if not has_repeats(rows.where(~is_rejected()), plan.primary_key):
-            return rows
-        rows, row_number = add_surrogate_key(rows, name="__place"), "__place"
-    marked = mark_repeats(rows, plan.primary_key, row_number, "__repeat", among=~is_rejected())
-    return add_reason(marked, "duplicate_key", F.col("__repeat")).drop("__repeat", "__place")
+    key, sound = plan.primary_key, ~is_rejected()
 
+    def reject_later(ordered: DataFrame, row_number: str) -> DataFrame:
+        marked = mark_repeats(ordered, key, row_number, "__repeat", among=sound)
+        return add_reason(marked, "duplicate_key", F.col("__repeat")).drop("__repeat")
 
-def enforce_foreign_keys(
-    tables: Mapping[str, DataFrame], plan: MigrationPlan, folder: Location
-) -> dict[str, DataFrame]:
-    """Reject the rows whose parent row is absent or is itself rejected."""
+    if plan.row_number:
+        return reject_later(rows, plan.row_number)
+    repeated = Lookup.of(check_primary_key(rows.where(sound), key).select(*map(quoted, key), F.lit(1).alias("__twice")))
+    if not repeated.row_count:
+        return rows
+    marked, own = repeated.join_to(rows, key, "left"), list(map(quoted, rows.columns))
+    alone, contested = marked.where("__twice IS NULL").select(own), marked.where("__twice = 1").select(own)
+    return alone.unionByName(reject_later(add_surrogate_key(contested, name="__place"), "__place").drop("__place"))
+
+
+def enforce_foreign_keys(tables: Mapping[str, DataFrame], plan: MigrationPlan) -> dict[str, DataFrame]:
+    """Reject the rows whose parent row is absent or is itself rejected.
+
+    All the work is done on key columns. The tables are only joined with the outcome, never rewritten.
+    """
     tables = dict(tables)
+    spark = next(iter(tables.values())).sparkSession
     groups = list(table_groups({table.name: [key.parent for key in table.foreign_keys] for table in plan.tables}))
     for wave in sorted({group.wave for group in groups}):
         members = [[plan.table(name) for name in group.tables] for group in groups if group.wave == wave]
-        for settled in run_each(folder.spark, lambda group: _settle_group(group, tables, folder), members):
+        for settled in run_each(spark, lambda group: _settle_group(group, tables), members):
             tables.update(settled)
     return tables
 
 
-def _settle_group(group: list[TablePlan], tables: Mapping[str, DataFrame], folder: Location) -> dict[str, DataFrame]:
-    """Within a cycle a rejection can orphan more rows, so its keys are checked until none does."""
-    links = [(table.name, key) for table in group for key in table.foreign_keys]
-    current, pending = dict(tables), deque(links)
-    while pending:
-        name, key = pending.popleft()
-        orphans = Lookup.of(check_foreign_key(*(current[end].where(~is_rejected()) for end in (name, key.parent)), key))
-        if not orphans.row_count:
-            continue
-        current[name] = _reject_orphans(current[name], orphans, key)
-        if dependants := [link for link in links if link[1].parent == name]:
-            current[name] = stage(current[name], folder.fresh("cycle"))
-            pending.extend([link for link in dependants if link not in pending])
-    return {table.name: current[table.name] for table in group}
-
-
-def _reject_orphans(rows: DataFrame, orphans: Lookup, key: ForeignKey) -> DataFrame:
-    marked = orphans.join_to(rows, key.columns, "left")
-    rejected = add_reason(marked, f"no_parent:{','.join(key.columns)}", F.isnotnull("orphan_rows"))
-    return rejected.select(*map(quoted, rows.columns))
+def _settle_group(group: list[TablePlan], tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    primary_keys, current = {table.name: table.primary_key for table in group}, dict(tables)
+    strict = [(table.name, key) for table in group for key in table.foreign_keys if key not in table.lenient_keys]
+    for name, key in strict:
+        if key.parent not in primary_keys and (orphans := Lookup.of(_orphans(current, name, key))).row_count:
+            marked = orphans.join_to(current[name], key.columns, "left")
+            current[name] = _reject(marked, key, "orphan_rows", current[name].columns)
+    if cyclic := [(name, key) for name, key in strict if key.parent in primary_keys]:
+        current = _settle_cycle(cyclic, primary_keys, current)
+    for table in group:
+        for key in table.lenient_keys:
+            marked = Lookup.of(_orphans(current, table.name, key)).join_to(current[table.name], key.columns, "left")
+            cleared = marked.withColumns({name: F.when(F.isnull("orphan_rows"), column(name)) for name in key.columns})
+            current[table.name] = cleared.select(*map(quoted, current[table.name].columns))
+    return {name: current[name] for name in primary_keys}
+
+
+def _settle_cycle(
+    keys: Sequence[tuple[str, ForeignKey]], primary_keys: Mapping[str, Sequence[str]], tables: dict[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """A row leads from each value that it refers to, to each value by which it can be referred to.
+
+    What can be reached from a missing value is missing too. That holds for primary keys, which only one
+    row has. Other parent columns may have a value twice, so the tables are then checked again.
+    """
+    links = []
+    for number, (child, key) in enumerate(keys):
+        referred = tables[key.parent].select(*map(quoted, key.parent_columns))
+        links.append(_Link(number, child, key, tables[child].select(*map(quoted, key.columns)).union(referred).schema))
+    unique = [link for link in links if set(link.key.parent_columns) == set(primary_keys[link.key.parent])]
+    steps = [
+        tables[outgoing.child]
+        .where(~is_rejected())
+        .select(outgoing.node(outgoing.key.columns).alias("node"), link.node(link.key.parent_columns).alias("next"))
+        .dropna()
+        for outgoing in links
+        for link in unique
+        if link.key.parent == outgoing.child
+    ]
+    while True:
+        missing = Lookup.of(
+            union_all(
+                _orphans(tables, link.child, link.key).select(link.node(link.key.columns).alias("node"))
+                for link in links
+            ).withColumn("reached", F.lit(1))
+        )
+        if not missing.row_count:
+            return tables
+        if steps:
+            missing = reachable(missing, checkpoint(union_all(steps).hint("rebalance")))
+        missing = Lookup(missing.rows.toDF("__node", "__missing"), missing.row_count, missing.byte_count)
+        for link in links:
+            rows = tables[link.child]
+            marked = missing.join_to(rows.withColumn("__node", link.node(link.key.columns)), ["__node"], "left")
+            tables[link.child] = _reject(marked, link.key, "__missing", rows.columns)
+        if unique == links:
+            return tables
+
+
+def _orphans(tables: Mapping[str, DataFrame], child: str, key: ForeignKey) -> DataFrame:
+    return check_foreign_key(*(tables[end].where(~is_rejected()) for end in (child, key.parent)), key)
+
+
+def _reject(marked: DataFrame, key: ForeignKey, mark: str, columns: Sequence[str]) -> DataFrame:
+    return add_reason(marked, f"no_parent:{','.join(key.columns)}", F.isnotnull(mark)).select(*map(quoted, columns))

@@ -7,7 +7,7 @@ import json
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +18,13 @@ from tableferry.migration.ledger import Ledger
 from tableferry.model import Database, TableDefinition
 from tableferry.operators.dependencies import parents_first, table_groups
 from tableferry.sinks.target import DEFAULT_BATCH_SIZE, Target
+from tableferry.snapshots.snapshot import Snapshot
 
 _log = logging.getLogger(__name__)
 
 
 class TableLoad(NamedTuple):
-    """What happened to one table. All counts are the target's."""
+    """What happened to one table. The counts are the target's, but for the rows kept out of it."""
 
     table_name: str
     load_order: int
@@ -31,10 +32,11 @@ class TableLoad(NamedTuple):
     rows_before: int | None
     rows_written: int
     rows_after: int
+    rows_rejected: int = 0
 
 
 def load_report(spark: SparkSession, loads: Sequence[TableLoad]) -> DataFrame:
-    counts = "rows_before bigint, rows_written bigint, rows_after bigint"
+    counts = "rows_before bigint, rows_written bigint, rows_after bigint, rows_rejected bigint"
     return small_frame(spark, loads, f"table_name string, load_order int, action string, {counts}")
 
 
@@ -55,6 +57,10 @@ class Loader:
     ledger: Ledger | None = None
     plan_label: str = ""
 
+    def load_snapshot(self, snapshot: Snapshot) -> list[TableLoad]:
+        """Load an export unchanged. The ledger spares only the tables that came from this very export."""
+        return replace(self, plan_label=f"{self.plan_label} {snapshot.identity}").load_database(snapshot.database())
+
     def load_database(self, source: Database) -> list[TableLoad]:
         """Load tables unchanged, under their own schemas and keys."""
         definitions = []

@@ -11,7 +11,7 @@ A migration folder holds all that a replay needs, and no credentials::
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -70,12 +70,13 @@ def migrate(
     snapshot_format: str = "csv",
     csv_handoff: bool = False,
     ledger: Ledger | None = None,
+    verify: Callable[[Migration], None] | None = None,
 ) -> Migration:
     """Export, profile, plan, convert, load and verify, in a new folder under ``work_dir``.
 
     Rows that the target would refuse go to a quarantine. Any other fault raises, after it has been
     recorded in the folder. Give a ``plan`` to use it in place of the drafted one. A source that is
-    a snapshot already is used where it lies.
+    a snapshot already is used where it lies. ``verify`` is a further check, which fails the run by raising.
     """
     route = find_route(route)
     folder = Location(target.spark, work_dir).fresh(route.name)
@@ -90,7 +91,10 @@ def migrate(
         conversion = Converter.of_snapshot(snapshot).convert(plan, folder.fresh("run"))
         results = conversion.load(target, csv_handoff, ledger)
         details["tables"] = [result._asdict() for result in results]
-    return Migration(folder, target, conversion, results)
+        migration = Migration(folder, target, conversion, results)
+        if verify:
+            verify(migration)
+    return migration
 
 
 def replay(migration_dir: str, target: Target, ledger: Ledger | None = None) -> Migration:

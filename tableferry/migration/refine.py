@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.errors import STATEMENT_ERRORS, AdviceError, MigrationError, error_text
@@ -18,7 +19,7 @@ from tableferry.model import Database
 from tableferry.operators.constraints import REASONS
 from tableferry.plans.advisors import BRIEFING_MEASURES, Advisor, Briefing, Finding, Trial, cautious_advisor
 from tableferry.plans.conversions import MALFORMED
-from tableferry.plans.drafting import needed_measures
+from tableferry.plans.drafting import needed_measures, target_names
 from tableferry.plans.plan import MigrationPlan
 from tableferry.plans.routes import Route, find_route
 from tableferry.sinks.target import Target
@@ -26,6 +27,11 @@ from tableferry.snapshots.snapshot import export_snapshot
 from tableferry.storage import Location
 
 MAX_ATTEMPTS = 10
+HISTORY_COLUMNS = (
+    "attempt int, table_name string, source_rows bigint, loaded_rows bigint, rejected_rows bigint, "
+    "typed_columns array<string>, primary_key string, foreign_keys int, problems array<string>, loaded boolean"
+)
+
 _EXAMPLE_WIDTH = 200
 
 
@@ -36,20 +42,16 @@ class Refinement(NamedTuple):
     trials: Sequence[Trial]
 
     def history(self) -> DataFrame:
-        """Per attempt and table: the columns it parsed, the keys it kept, and what stood in its way."""
-        records = []
-        for attempt, (plan, findings, error) in enumerate(self.trials, 1):
-            for table in plan.tables if plan else ():
-                typed = [f"{rule.name}:{rule.reader}" for rule in table.columns if rule.reader]
-                problems = [f"{found.reason} in {found.rows} rows" for found in findings if found.table == table.name]
-                keys = ",".join(table.primary_key) or None, len(table.foreign_keys)
-                loaded = attempt == len(self.trials)
-                records.append((attempt, table.name, typed, *keys, [error] if error else problems, loaded))
-        columns = (
-            "attempt int, table_name string, typed_columns array<string>, primary_key string, foreign_keys int, "
-            "problems array<string>, loaded boolean"
-        )
-        return small_frame(self.migration.target.spark, records, columns)
+        """Per attempt and table: its counts, the columns it parsed, the keys it kept, and all its problems."""
+        return _history(self.migration.target.spark, self.trials, self.migration.conversion.row_counts, passed=True)
+
+
+class NoPlanPassed(MigrationError):
+    """Every attempt was used up. ``history`` tells what became of each."""
+
+    def __init__(self, message: str, history: DataFrame) -> None:
+        super().__init__(message)
+        self.history = history
 
 
 def refine_migration(
@@ -60,13 +62,11 @@ def refine_migration(
     *,
     advisor: Advisor = cautious_advisor,
     max_attempts: int = MAX_ATTEMPTS,
-    tolerated_share: float = 0.0,
     snapshot_format: str = "csv",
 ) -> Refinement:
     """Export once, then try the advisor's plans until one passes and loads.
 
-    A plan passes if no reason rejects more than ``tolerated_share`` of a table's rows; those few go
-    to the quarantine. A trial does not stop at the first bad row, and converts only
+    A plan passes only if it rejects no row. A trial does not stop at the first bad row, and converts only
     the tables whose plan has changed. The target is not touched until a plan has passed.
     """
     route = find_route(route)
@@ -75,38 +75,61 @@ def refine_migration(
         measures = sorted({*needed_measures(route), *BRIEFING_MEASURES})
         snapshot = export_snapshot(source, (folder / SNAPSHOT_FOLDER).path, snapshot_format, measures)
         briefing, converter = Briefing(route, snapshot), Converter.of_snapshot(snapshot)
+        names = {name: own.table for name, own in target_names(route.engine, snapshot).items()}
         trials: list[Trial] = []
         while len(trials) < max_attempts:
             plan = None
             try:
                 plan = advisor(briefing, tuple(trials))
-                _require_same_tables(plan, briefing.draft)
+                _require_same_tables(plan, names, route)
                 conversion = converter.convert(plan, folder.fresh("run"))
-                findings = _findings(conversion, tolerated_share)
+                findings, rejected_rows = _findings(conversion)
                 results = None if findings else conversion.load(target)
             except (MigrationError, *STATEMENT_ERRORS) as error:
                 trials.append(Trial(plan, error=error_text(error)))
                 continue
-            trials.append(Trial(plan, findings))
+            trials.append(Trial(plan, findings, rejected_rows=rejected_rows))
             if results:
                 save_plan(folder, route, plan, snapshot)
                 details.update(attempts=len(trials), tables=[result._asdict() for result in results])
                 return Refinement(Migration(folder, target, conversion, results), trials)
-        raise MigrationError(f"no plan passed in {max_attempts} attempts: {trials[-1][1:]}")
+        row_counts = {names[name]: table.row_count for name, table in snapshot.tables.items()}
+        message = f"no plan passed in {max_attempts} attempts: {trials[-1].error or trials[-1].findings}"
+        raise NoPlanPassed(message, _history(source.spark, trials, row_counts, passed=False))
 
 
-def _require_same_tables(plan: MigrationPlan, draft: MigrationPlan) -> None:
+def _require_same_tables(plan: MigrationPlan, names: Mapping[str, str], route: Route) -> None:
     """An advisor may neither leave a table out nor aim one at another table of the target."""
-    proposed, expected = (sorted((table.source, table.name) for table in each.tables) for each in (plan, draft))
-    if proposed != expected or plan.engine != draft.engine:
-        raise AdviceError(f"the plan must be for {draft.engine} and have the source and target tables {expected}")
+    engine, expected = route.engine.name, sorted(names.items())
+    if sorted((table.source, table.name) for table in plan.tables) != expected or plan.engine != engine:
+        raise AdviceError(f"the plan must be for {engine} and have the source and target tables {expected}")
 
 
-def _findings(conversion: Conversion, tolerated_share: float) -> list[Finding]:
+def _findings(conversion: Conversion) -> tuple[list[Finding], Counter[str]]:
+    """Every reason for a rejection, and per table the rows that have any."""
     rejections = union_all(
-        labelled(rows.select(F.explode(REASONS).alias("reason"), MALFORMED), table=name)
+        labelled(rows.select(F.posexplode(REASONS).alias("place", "reason"), MALFORMED), table=name)
         for name, rows in conversion.tables.items()
     )
-    example = F.min(abbreviate(F.col(MALFORMED), _EXAMPLE_WIDTH))
-    findings = [Finding(*row) for row in rejections.groupBy("table", "reason").agg(F.count("*"), example).collect()]
-    return sorted(found for found in findings if found.rows > tolerated_share * conversion.row_counts[found.table])
+    measures = F.count("*"), F.min(abbreviate(F.col(MALFORMED), _EXAMPLE_WIDTH)), F.count_if(F.col("place") == 0)
+    findings, rejected_rows = [], Counter()
+    for *finding, as_first_reason in rejections.groupBy("table", "reason").agg(*measures).collect():
+        findings.append(Finding(*finding))
+        rejected_rows[findings[-1].table] += as_first_reason
+    return sorted(findings), rejected_rows
+
+
+def _history(spark: SparkSession, trials: Sequence[Trial], row_counts: Mapping[str, int], passed: bool) -> DataFrame:
+    records = []
+    for attempt, (plan, findings, error, rejected_rows) in enumerate(trials, 1):
+        loaded = passed and attempt == len(trials)
+        for name, source_rows in row_counts.items():
+            outcome = None, None, None, None, [error]
+            if not error:
+                table = plan.table(name)
+                typed = [f"{rule.name}:{rule.reader}" for rule in table.columns if rule.reader]
+                problems = [f"{found.reason} in {found.rows} rows" for found in findings if found.table == name]
+                keys = ",".join(table.primary_key) or None, len(table.foreign_keys)
+                outcome = rejected_rows[name], typed, *keys, problems
+            records.append((attempt, name, source_rows, source_rows if loaded else 0, *outcome, loaded))
+    return small_frame(spark, records, HISTORY_COLUMNS)

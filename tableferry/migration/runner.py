@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -14,7 +15,7 @@ from tableferry.execution import counted_stage, counted_write, run_each, run_tog
 from tableferry.migration.integrity import enforce_foreign_keys, enforce_primary_key
 from tableferry.migration.ledger import Ledger
 from tableferry.migration.loading import Loader
-from tableferry.model import Database, TableDefinition
+from tableferry.model import ColumnLimits, Database, TableDefinition
 from tableferry.operators.constraints import is_rejected
 from tableferry.plans.checking import check_plan
 from tableferry.plans.conversions import accepted_rows, convert_table
@@ -42,6 +43,7 @@ class Conversion:
     folder: Location
     tables: Mapping[str, DataFrame]
     row_counts: Mapping[str, int]
+    source_identity: str
 
     def quarantine(self, table: str) -> DataFrame:
         """The rows that :meth:`load` set aside, with their values and reasons."""
@@ -52,7 +54,7 @@ class Conversion:
 
         With ``csv_handoff``, the accepted rows are also kept as CSV with ISO timestamps, for bulk
         import tools, and the target is loaded from those files. With a ``ledger``, tables that were
-        verified under this very plan are not loaded again.
+        verified under this very plan and from this very snapshot are not loaded again.
         """
         spark, engine = self.folder.spark, ENGINES[self.plan.engine]
         accepted = {name: accepted_rows(rows) for name, rows in self.tables.items()}
@@ -64,7 +66,8 @@ class Conversion:
             if csv_handoff:
                 tables = export_snapshot(Database(accepted), (self.folder / "handoff").path).database().tables
             mode = "recreate_and_append" if engine.appends_only else "replace"
-            loader = Loader(target, mode, engine.batch_size, ledger=ledger, plan_label=repr(self.plan))
+            label = repr((self.source_identity, self.plan))
+            loader = Loader(target, mode, engine.batch_size, ledger=ledger, plan_label=label)
             return {load.table_name: load.rows_after for load in loader.load(definitions, tables)}
 
         def set_aside_rejected() -> dict[str, int]:
@@ -92,7 +95,9 @@ class Conversion:
 
     def _definition(self, table: TablePlan, rows: DataFrame) -> TableDefinition:
         native = {rule.name: rule.native_type for rule in table.columns if rule.native_type}
-        return TableDefinition(table.name, rows.schema, table.primary_key, table.foreign_keys, self.plan.engine, native)
+        limits = {rule.name: rule.limits for rule in table.columns if rule.limits != ColumnLimits()}
+        keys = table.primary_key, table.foreign_keys
+        return TableDefinition(table.name, rows.schema, *keys, self.plan.engine, native, limits)
 
 
 class Converter:
@@ -101,14 +106,18 @@ class Converter:
     Conversion must keep every column and, where ``expected_rows`` are given, exactly that many rows.
     """
 
-    def __init__(self, source: Database, expected_rows: Mapping[str, int] | None = None) -> None:
+    def __init__(
+        self, source: Database, expected_rows: Mapping[str, int] | None = None, identity: str | None = None
+    ) -> None:
         self._source = source
+        self._identity = identity or uuid.uuid4().hex
         self._expected_rows = expected_rows or {}
         self._done: dict[TablePlan, tuple[DataFrame, int]] = {}
 
     @classmethod
     def of_snapshot(cls, snapshot: Snapshot) -> Converter:
-        return cls(snapshot.database(), {name: table.row_count for name, table in snapshot.tables.items()})
+        row_counts = {name: table.row_count for name, table in snapshot.tables.items()}
+        return cls(snapshot.database(), row_counts, snapshot.identity)
 
     def convert(self, plan: MigrationPlan, folder: Location) -> Conversion:
         """Convert every planned table into ``folder`` and give each row its verdict.
@@ -116,13 +125,13 @@ class Converter:
         The source is parsed once. The converted files are columnar, so key checks scan only key columns.
         """
         check_plan(plan, {name: rows.columns for name, rows in self._source.tables.items()})
-        unlinked = {table.name: replace(table, foreign_keys=()) for table in plan.tables}
+        unlinked = {table.name: replace(table, foreign_keys=(), lenient_keys=()) for table in plan.tables}
         changed = [table for table in unlinked.values() if table not in self._done]
         converted = run_each(folder.spark, lambda table: self._convert_table(table, folder / "converted"), changed)
         self._done.update(zip(changed, converted, strict=True))
         keyed = {name: self._done[table][0] for name, table in unlinked.items()}
         counts = {name: self._done[table][1] for name, table in unlinked.items()}
-        return Conversion(plan, folder, enforce_foreign_keys(keyed, plan, folder), counts)
+        return Conversion(plan, folder, enforce_foreign_keys(keyed, plan), counts, self._identity)
 
     def _convert_table(self, table: TablePlan, folder: Location) -> tuple[DataFrame, int]:
         rows, count = counted_stage(convert_table(self._source.tables[table.source], table), folder.named(table.name))

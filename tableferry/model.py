@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -11,6 +12,11 @@ from pyspark.sql.types import StructType
 
 from tableferry.errors import MissingInputError
 
+# The tables in which a batch load notes, inside the target database, what it has done.
+BOOKKEEPING_TABLES = RECEIPTS_TABLE, REFUSALS_TABLE = "committed_batches", "refused_batch_rows"
+
+_CONSTANT = r"\(?(?:'(?P<quoted>(?:[^']|'')*)'|(?P<bare>[-+]?[0-9]*\.?[0-9]+|true|false))\)?(?:::[\w ]+)?"
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -25,6 +31,26 @@ class ForeignKey:
         return cls(tuple(saved["columns"]), saved["parent"], tuple(saved["parent_columns"]))
 
 
+@dataclass(frozen=True)
+class ColumnLimits:
+    """What a column declares beyond its type. The ``default`` is for later inserts and never fills a null."""
+
+    required: bool = False
+    max_length: int | None = None
+    default: str | None = None
+
+    @classmethod
+    def declared(cls, required: bool, max_length: int | None, default_sql: str | None) -> ColumnLimits:
+        """Limits from a catalog. A default that is no constant is the source's own code, and is left out."""
+        constant = re.fullmatch(_CONSTANT, default_sql or "", re.IGNORECASE)
+        default = constant and (constant["bare"] or constant["quoted"].replace("''", "'"))
+        return cls(required, max_length, default)
+
+    @classmethod
+    def from_dicts(cls, saved: Mapping[str, Mapping[str, Any]]) -> dict[str, ColumnLimits]:
+        return {name: cls(**limits) for name, limits in saved.items()}
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Facts about a source table that its DataFrame schema cannot hold.
@@ -33,7 +59,8 @@ class TableSpec:
     timestamp, json or binary. ``row_number`` names a unique, filled integer column that gives the
     export order; of several rows with one key, the first in that order loads. ``utc_offsets`` names,
     for a timestamp column, the column with its source session's offset in minutes.
-    ``declared_types`` holds the source's own type names, where they are known.
+    ``declared_types`` holds the source's own type names, where they are known, and ``limits`` what
+    the source declares beyond them.
     """
 
     primary_key: tuple[str, ...] = ()
@@ -42,14 +69,16 @@ class TableSpec:
     row_number: str | None = None
     utc_offsets: Mapping[str, str] = field(default_factory=dict)
     declared_types: Mapping[str, str] = field(default_factory=dict)
+    limits: Mapping[str, ColumnLimits] = field(default_factory=dict)
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> TableSpec:
-        keys = {
+        parts = {
             "primary_key": tuple(saved.get("primary_key", ())),
             "foreign_keys": tuple(map(ForeignKey.from_dict, saved.get("foreign_keys", ()))),
+            "limits": ColumnLimits.from_dicts(saved.get("limits", {})),
         }
-        return cls(**{**saved, **keys})
+        return cls(**{**saved, **parts})
 
 
 @dataclass(frozen=True)
@@ -92,6 +121,7 @@ class TableDefinition:
     foreign_keys: tuple[ForeignKey, ...] = ()
     engine: str | None = None
     native_types: Mapping[str, str] = field(default_factory=dict)
+    limits: Mapping[str, ColumnLimits] = field(default_factory=dict)
 
     def to_dict(self) -> dict[str, Any]:
         return {**asdict(self), "schema": self.schema.jsonValue()}
@@ -105,4 +135,5 @@ class TableDefinition:
             tuple(map(ForeignKey.from_dict, saved["foreign_keys"])),
             saved["engine"],
             saved["native_types"],
+            ColumnLimits.from_dicts(saved.get("limits", {})),
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -12,11 +12,13 @@ from pyspark.sql.types import StringType
 from tableferry.errors import AdviceError
 from tableferry.execution import run_each
 from tableferry.functions.columns import columns_of_type
+from tableferry.functions.nulls import NULL_POLICIES
 from tableferry.language_model import LanguageModel, ask
 from tableferry.operators.kinds import infer_kinds
 from tableferry.operators.profiling import sample_rows
 from tableferry.plans.conversions import READERS, STEPS
 from tableferry.plans.drafting import draft_plan, with_generated_key
+from tableferry.plans.outlines import FORMS, plan_from_outline
 from tableferry.plans.plan import ColumnPlan, MigrationPlan, TablePlan
 from tableferry.plans.routes import Route
 from tableferry.snapshots.snapshot import Snapshot, SnapshotTable
@@ -28,6 +30,12 @@ Plan the migration of these tables from {source} to {target}. Every source colum
 Start from the latest plan and fix all that its trial found. Use only the listed
 steps and readers. Reply with the whole plan as one JSON object of the same shape."""
 
+_OUTLINE_TASK = """\
+Plan the migration of these tables from {source} to {target} so that every row loads, and fix all that
+earlier trials found. Reply with one JSON object. Its member "tables" has, for each table: "nulls", one of
+the null policies; "columns", with any of "form", "lenient", "max_length" and "required" per column;
+"primary_key"; and "foreign_keys", each with "columns", "parent" and "lenient"."""
+
 
 class Finding(NamedTuple):
     """One reason for which a trial rejected rows of a table, with the malformed cells of one such row."""
@@ -44,6 +52,7 @@ class Trial(NamedTuple):
     plan: MigrationPlan | None
     findings: Sequence[Finding] = ()
     error: str | None = None
+    rejected_rows: Mapping[str, int] | None = None
 
 
 @dataclass(frozen=True)
@@ -89,17 +98,8 @@ class ModelAdvisor:
 
     def __call__(self, briefing: Briefing, trials: Sequence[Trial]) -> MigrationPlan:
         latest = next((trial.plan for trial in reversed(trials) if trial.plan), None) or briefing.draft
-        facts = {
-            "profile": briefing.profile,
-            "sample_rows": briefing.samples,
-            "steps": list(STEPS),
-            "readers": list(READERS),
-            "trials": [
-                {"error": trial.error, "rejections": [finding._asdict() for finding in trial.findings]}
-                for trial in trials
-            ],
-            "latest_plan": latest.to_dict(),
-        }
+        facts = _evidence(briefing, trials)
+        facts |= {"steps": list(STEPS), "readers": list(READERS), "latest_plan": latest.to_dict()}
         task = _TASK.format(source=briefing.route.source_dialect, target=briefing.route.engine.name)
         try:
             return MigrationPlan.from_dict(ask(self.model, task, facts))
@@ -107,6 +107,24 @@ class ModelAdvisor:
             raise AdviceError(f"the model's reply is not a plan: {error!r}") from error
 
 
+@dataclass(frozen=True)
+class OutlineAdvisor:
+    """Has a language model plan from the profile alone, in the short form of ``plans.outlines``."""
+
+    model: LanguageModel
+
+    def __call__(self, briefing: Briefing, trials: Sequence[Trial]) -> MigrationPlan:
+        latest = next((trial.plan.to_dict() for trial in reversed(trials) if trial.plan), None)
+        facts = _evidence(briefing, trials)
+        facts |= {"null_policies": list(NULL_POLICIES), "forms": list(FORMS), "latest_plan_in_full": latest}
+        task = _OUTLINE_TASK.format(source=briefing.route.source_dialect, target=briefing.route.engine.name)
+        schemas = {name: table.schema for name, table in briefing.snapshot.tables.items()}
+        try:
+            return plan_from_outline(ask(self.model, task, facts), schemas, briefing.route.engine.name)
+        except (AttributeError, KeyError, TypeError) as error:
+            raise AdviceError(f"the model's reply is not a plan: {error!r}") from error
+
+
 def cautious_advisor(briefing: Briefing, trials: Sequence[Trial]) -> MigrationPlan:
     """Works without a model. It starts from the inferred types and gives way wherever rows would be lost.
 
@@ -115,7 +133,7 @@ def cautious_advisor(briefing: Briefing, trials: Sequence[Trial]) -> MigrationPl
     """
     if not trials:
         return briefing.draft
-    plan, findings, error = trials[-1]
+    plan, findings, error, _ = trials[-1]
     if error:
         raise AdviceError(f"no rule helps against this: {error}")
     reasons = {(finding.table, finding.reason) for finding in findings}
@@ -132,6 +150,11 @@ def cautious_advisor(briefing: Briefing, trials: Sequence[Trial]) -> MigrationPl
     return replace(plan, tables=tuple(map(with_sound_foreign_keys, tables)))
 
 
+def _evidence(briefing: Briefing, trials: Sequence[Trial]) -> dict:
+    outcomes = [{"error": trial.error, "rejections": [found._asdict() for found in trial.findings]} for trial in trials]
+    return {"profile": briefing.profile, "sample_rows": briefing.samples, "trials": outcomes}
+
+
 def _with_relaxed_rules(table: TablePlan, reasons: set[tuple[str, str]], route: Route) -> TablePlan:
     def relaxed(rule: ColumnPlan) -> ColumnPlan:
         if (table.name, f"malformed:{rule.name}") not in reasons:

@@ -41,12 +41,14 @@ def _column_faults(table: TablePlan, available: Sequence[str]) -> Iterator[str]:
             yield f"there is no reader {rule.reader}"
         if rule.native_type and not re.fullmatch(_NATIVE_TYPE, rule.native_type):
             yield f"{rule.native_type!r} is not a type"
+        if not isinstance(rule.limits.max_length, int | None) or not isinstance(rule.limits.default, str | None):
+            yield f"the length of {rule.name} must be a whole number, and its default text"
 
 
 def _key_faults(table: TablePlan, plan: MigrationPlan) -> Iterator[str]:
     columns = {other.name: other.target_columns for other in plan.tables}
     named = [(table.name, name) for name in (*table.primary_key, table.row_number) if name]
-    for key in table.foreign_keys:
+    for key in (*table.foreign_keys, *table.lenient_keys):
         named += [(table.name, name) for name in key.columns] + [(key.parent, name) for name in key.parent_columns]
         if len(key.columns) != len(key.parent_columns) or not key.columns:
             yield f"the key to {key.parent} needs as many columns at both ends"

@@ -91,8 +91,11 @@ def convert_table(rows: DataFrame, plan: TablePlan) -> DataFrame:
             failed = f"clean_{place} IS NOT NULL AND value_{place} IS NULL"
             reasons[f"malformed:{rule.name}"] = F.expr(failed)
             malformed.append(F.expr(f"if({failed}, raw_{place}, NULL) AS {quoted(rule.name)}"))
-        if rule.name in plan.primary_key:
-            reasons[f"null_key:{rule.name}"] = F.expr(f"{values[rule.name]} IS NULL AND NOT ({failed})")
+        if rule.name in plan.primary_key or rule.limits.required:
+            fault = "null_key" if rule.name in plan.primary_key else "null_value"
+            reasons[f"{fault}:{rule.name}"] = F.expr(f"{values[rule.name]} IS NULL AND NOT ({failed})")
+        if rule.limits.max_length is not None:
+            reasons[f"too_long:{rule.name}"] = F.length(values[rule.name]) > rule.limits.max_length
     unparsed = F.when(is_rejected(), F.to_json(F.struct(*malformed))) if malformed else F.lit(None).cast("string")
     return (
         staged.withColumn(REASONS, labels_where(reasons))

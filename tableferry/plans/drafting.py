@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 from tableferry.engines import Engine, type_family
 from tableferry.execution import checkpoint, run_each
 from tableferry.functions.columns import NESTED
-from tableferry.model import ForeignKey
+from tableferry.model import ColumnLimits, Database, ForeignKey
 from tableferry.operators.dependencies import parents_first
 from tableferry.operators.keys import propose_key
 from tableferry.operators.naming import valid_identifiers
@@ -26,8 +27,11 @@ from tableferry.snapshots.snapshot import Snapshot
 
 GENERATED_KEY = "generated_id"
 
+# A column, by the target's names for its table and itself.
+_End = tuple[str, str]
 
-class _Names(NamedTuple):
+
+class Names(NamedTuple):
     """What a source table and its columns are called in the target."""
 
     table: str
@@ -45,16 +49,28 @@ def needed_measures(route: Route) -> tuple[str, ...]:
 
 def draft_plan(route: Route, snapshot: Snapshot) -> MigrationPlan:
     """Choose names, cleaning steps, types and keys for every table, and order them parents first."""
-    names = _target_names(route.engine, snapshot)
+    names = target_names(route.engine, snapshot)
     sizes = _sized_types(route, snapshot)
     tables = [_draft_table(route, snapshot, table, names, sizes) for table in snapshot.tables]
     if route.infers_keys:
         tables = _with_inferred_keys(tables, snapshot)
     if route.engine.requires_primary_key:
         tables = [table if table.primary_key else with_generated_key(table) for table in tables]
-    by_name = {table.name: table for table in _with_aligned_keys(tables, route.engine)}
-    order = parents_first({name: [key.parent for key in table.foreign_keys] for name, table in by_name.items()})
-    return MigrationPlan(route.engine.name, tuple(by_name[name] for name in order))
+    tables = _with_aligned_keys(tables)
+    if route.engine.max_key_length:
+        tables = _with_indexable_keys(tables, snapshot, route.engine)
+    return _in_load_order(tables, route.engine)
+
+
+def verbatim_plan(source: Database, engine: Engine) -> MigrationPlan:
+    """A plan that changes no name, type or value, and keeps every key and limit."""
+    tables = []
+    for name, rows in source.tables.items():
+        spec = source.spec(name)
+        columns = tuple(ColumnPlan(own, own, limits=spec.limits.get(own, ColumnLimits())) for own in rows.columns)
+        foreign_keys = tuple(key for key in spec.foreign_keys if key.parent in source.tables)
+        tables.append(TablePlan(name, name, columns, spec.primary_key, foreign_keys, row_number=spec.row_number))
+    return _in_load_order(tables, engine)
 
 
 def draft_column(route: Route, field: T.StructField, kind: str | None = None, name: str | None = None) -> ColumnPlan:
@@ -87,12 +103,20 @@ def conform_route(rows: DataFrame, route: Route, kinds: Mapping[str, str] | None
     return convert_table(rows, TablePlan("rows", "rows", columns))
 
 
-def _target_names(engine: Engine, snapshot: Snapshot) -> dict[str, _Names]:
+def target_names(engine: Engine, snapshot: Snapshot) -> dict[str, Names]:
+    """What each table of the snapshot and its columns are called on this engine."""
+
     def renamed(names: Sequence[str]) -> dict[str, str]:
         return dict(zip(names, valid_identifiers(names) if engine.plain_names_only else names, strict=True))
 
     tables = renamed(list(snapshot.tables))
-    return {name: _Names(tables[name], renamed(table.schema.names)) for name, table in snapshot.tables.items()}
+    return {name: Names(tables[name], renamed(table.schema.names)) for name, table in snapshot.tables.items()}
+
+
+def _in_load_order(tables: Sequence[TablePlan], engine: Engine) -> MigrationPlan:
+    by_name = {table.name: table for table in tables}
+    order = parents_first({name: [key.parent for key in table.foreign_keys] for name, table in by_name.items()})
+    return MigrationPlan(engine.name, tuple(by_name[name] for name in order))
 
 
 def _sized_types(route: Route, snapshot: Snapshot) -> dict[tuple[str, str], str]:
@@ -112,13 +136,20 @@ def _sized_types(route: Route, snapshot: Snapshot) -> dict[tuple[str, str], str]
 
 
 def _draft_table(
-    route: Route, snapshot: Snapshot, table: str, names: Mapping[str, _Names], sizes: Mapping[tuple[str, str], str]
+    route: Route, snapshot: Snapshot, table: str, names: Mapping[str, Names], sizes: Mapping[tuple[str, str], str]
 ) -> TablePlan:
     spec, own = snapshot.tables[table].spec, names[table]
     columns = []
     for field in snapshot.tables[table].schema:
         rule = draft_column(route, field, spec.kinds.get(field.name), own.columns[field.name])
-        columns.append(replace(rule, native_type=sizes.get((table, field.name), rule.native_type)))
+        native_type = sizes.get((table, field.name), rule.native_type)
+        limits = spec.limits.get(field.name, ColumnLimits())
+        limits = replace(limits, required=limits.required and route.keeps_required)
+        if rule.reader:
+            limits = replace(limits, max_length=None)
+        elif limits.max_length:
+            native_type = route.engine.native_type(field.dataType, limits.max_length)
+        columns.append(replace(rule, native_type=native_type, limits=limits))
     foreign_keys = tuple(
         ForeignKey(own.of(key.columns), names[key.parent].table, names[key.parent].of(key.parent_columns))
         for key in spec.foreign_keys
@@ -155,29 +186,48 @@ def with_generated_key(table: TablePlan) -> TablePlan:
     return replace(table, primary_key=(name,), generated_key=name)
 
 
-def _with_aligned_keys(tables: Sequence[TablePlan], engine: Engine) -> list[TablePlan]:
-    """Give key columns a type that can be indexed, and both ends of each foreign key the same one."""
-    types = {(table.name, rule.name): rule.native_type or "" for table in tables for rule in table.columns}
-    links = [
+def _linked_ends(tables: Sequence[TablePlan]) -> list[tuple[_End, _End]]:
+    return [
         ((table.name, child), (key.parent, parent))
         for table in tables
         for key in table.foreign_keys
         for child, parent in zip(key.columns, key.parent_columns, strict=True)
     ]
-    keys = {(table.name, name) for table in tables for name in table.primary_key}.union(*links)
-    for end in keys & types.keys():
-        if types[end].endswith("TEXT") and not engine.unbounded_keys:
-            types[end] = engine.native_type(T.StringType(), is_key=True)
-    while unequal := [link for link in links if types[link[0]] != types[link[1]]]:
-        for child, parent in unequal:
-            types[child] = types[parent] = max(types[child], types[parent], key=_width)
-    return [
-        replace(
-            table,
-            columns=tuple(replace(rule, native_type=types[table.name, rule.name] or None) for rule in table.columns),
-        )
-        for table in tables
-    ]
+
+
+def _revised(tables: Sequence[TablePlan], rules: Mapping[_End, ColumnPlan]) -> list[TablePlan]:
+    return [replace(table, columns=tuple(rules[table.name, rule.name] for rule in table.columns)) for table in tables]
+
+
+def _with_aligned_keys(tables: Sequence[TablePlan]) -> list[TablePlan]:
+    """Give both ends of each foreign key the same type."""
+    rules = {(table.name, rule.name): rule for table in tables for rule in table.columns}
+    links = _linked_ends(tables)
+    while unequal := [link for link in links if rules[link[0]].native_type != rules[link[1]].native_type]:
+        for link in unequal:
+            widest = max((rules[end].native_type or "" for end in link), key=_width)
+            rules |= {end: replace(rules[end], native_type=widest) for end in link}
+    return _revised(tables, rules)
+
+
+def _with_indexable_keys(tables: Sequence[TablePlan], snapshot: Snapshot, engine: Engine) -> list[TablePlan]:
+    """Size the text keys that an index could not hold from their values. A longer value rejects its row."""
+    rules = {(table.name, rule.name): rule for table in tables for rule in table.columns}
+    profile = snapshot.profile(["max_text_length"]).collect()
+    longest = {(row.table_name, row.column_name): row.max_text_length or 0 for row in profile}
+    sources, lengths = {table.name: table.source for table in tables}, {}
+    keys = [(table.name, table.primary_key) for table in tables]
+    for table, key in keys + [(key.parent, key.parent_columns) for table in tables for key in table.foreign_keys]:
+        widths = {name: _width(rules[table, name].native_type or "") for name in key}
+        text = {name: size if rank == 1 else math.inf for name, (rank, size, _) in widths.items() if rank}
+        if sum(text.values()) > engine.max_key_length:
+            sized = engine.key_lengths({name: longest[sources[table], rules[table, name].source] for name in text})
+            lengths |= {(table, name): min(size, lengths.get((table, name), size)) for name, size in sized.items()}
+    lengths |= {child: lengths[parent] for child, parent in _linked_ends(tables) if parent in lengths}
+    for end, length in lengths.items():
+        limits = replace(rules[end].limits, max_length=min(length, rules[end].limits.max_length or length))
+        rules[end] = replace(rules[end], native_type=engine.bounded_text.format(length), limits=limits)
+    return _revised(tables, rules)
 
 
 def _width(native_type: str) -> tuple[int, int, str]:

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from tableferry.model import ForeignKey
+from tableferry.model import ColumnLimits, ForeignKey
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,8 @@ class ColumnPlan:
 
     The ``source`` column goes through the cleaning ``steps`` in order and then through the
     ``reader``, which parses it. A value that the reader cannot parse rejects the row, or becomes
-    null if the column is ``lenient``. Steps and readers are named in ``plans.conversions``.
+    null if the column is ``lenient``. A value beyond the ``limits`` rejects the row too. Steps and
+    readers are named in ``plans.conversions``.
     """
 
     source: str
@@ -27,17 +28,20 @@ class ColumnPlan:
     reader: str | None = None
     lenient: bool = False
     native_type: str | None = None
+    limits: ColumnLimits = ColumnLimits()
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> ColumnPlan:
-        return cls(**{**saved, "steps": tuple(saved.get("steps", ()))})
+        parts = {"steps": tuple(saved.get("steps", ())), "limits": ColumnLimits(**saved.get("limits", {}))}
+        return cls(**{**saved, **parts})
 
 
 @dataclass(frozen=True)
 class TablePlan:
     """One target table. Keys and ``row_number`` use the target's names.
 
-    ``generated_key`` names an id column that is added because the source has no key.
+    ``generated_key`` names an id column that is added because the source has no key. For those
+    foreign keys that are also in ``lenient_keys``, a reference to nothing becomes null and the row stays.
     """
 
     source: str
@@ -47,6 +51,7 @@ class TablePlan:
     foreign_keys: tuple[ForeignKey, ...] = ()
     generated_key: str | None = None
     row_number: str | None = None
+    lenient_keys: tuple[ForeignKey, ...] = ()
 
     @property
     def target_columns(self) -> list[str]:
@@ -58,6 +63,7 @@ class TablePlan:
             "columns": tuple(map(ColumnPlan.from_dict, saved["columns"])),
             "primary_key": tuple(saved.get("primary_key", ())),
             "foreign_keys": tuple(map(ForeignKey.from_dict, saved.get("foreign_keys", ()))),
+            "lenient_keys": tuple(map(ForeignKey.from_dict, saved.get("lenient_keys", ()))),
         }
         return cls(**{**saved, **parts})
 

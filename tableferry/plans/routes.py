@@ -17,6 +17,7 @@ class Route:
     ``steps`` lists the cleaning steps by type family, and ``kind_steps`` those that follow for a
     text column of a declared kind. ``readers`` names the reader for each kind. ``sizing`` is the
     policy that fits text and integer types to the data, and ``tolerance`` compares query results.
+    Without ``keeps_required``, only primary keys must be filled, whatever the source declares.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Route:
     kind_steps: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     sizing: str | None = None
     infers_keys: bool = False
+    keeps_required: bool = True
 
 
 _READERS = {
@@ -90,6 +92,7 @@ _ALL = (
         readers=_MYSQL_READERS,
         tolerance=REL_1E4,
         sizing="text_first",
+        keeps_required=False,
     ),
     Route(
         "pg_to_spanner",

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tableferry.engines import MYSQL, POSTGRESQL
 from tableferry.model import TableSpec
@@ -35,17 +37,17 @@ SOURCE_TYPES = {
 _TARGET_TYPES = {name: target for target, names in SOURCE_TYPES.items() for name in names}
 
 
-def direct_types(schema: StructType, spec: TableSpec) -> dict[str, str]:
+def direct_types(schema: StructType, spec: TableSpec, key_lengths: Mapping[str, int]) -> dict[str, str]:
     """The map applied to one table, by its declared types or else by those that its Spark types stand for.
 
-    There are two exceptions: times keep their microseconds, and a key cannot be unbounded text.
+    There are two exceptions: times keep their microseconds, and text in a key has its ``key_lengths``.
     """
     types = {}
     for field in schema:
         declared = spec.declared_types.get(field.name) or POSTGRESQL.native_type(field.dataType)
         target = _TARGET_TYPES.get(declared.lower().split("(")[0], "LONGTEXT")
-        if target.endswith("TEXT") and field.name in spec.primary_key:
-            target = MYSQL.native_type(StringType(), is_key=True)
+        if target.endswith("TEXT") and field.name in key_lengths:
+            target = MYSQL.bounded_text.format(key_lengths[field.name])
         types[field.name] = MYSQL.types["timestamp"] if target == "DATETIME" else target
     return types
 

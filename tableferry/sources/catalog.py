@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tableferry.engines import POSTGRESQL
 from tableferry.execution import small_frame
-from tableferry.model import Database
+from tableferry.model import ColumnLimits, Database
 
 COLUMN_KEY = ["db_id", "table_name", "column_name"]
 
 _COLUMNS = (
     "db_id string, table_schema string, table_name string, table_type string, column_name string, "
-    "ordinal_position int, data_type string, udt_name string, is_nullable string, pk_position int"
+    "ordinal_position int, data_type string, udt_name string, is_nullable string, pk_position int, "
+    "char_max_len int, column_default string"
 )
 _FOREIGN_KEYS = (
     "db_id string, table_name string, column_name string, foreign_table_name string, foreign_column_name string"
@@ -21,22 +22,23 @@ _FOREIGN_KEYS = (
 
 
 def catalog_of(database: Database, db_id: str) -> tuple[DataFrame, DataFrame]:
-    """The column and foreign key catalogs of an open source. It knows neither lengths nor defaults."""
+    """The column and foreign key catalogs of an open source."""
     columns, links = [], []
     for table, rows in database.tables.items():
         spec = database.spec(table)
         key_places = {name: place for place, name in enumerate(spec.primary_key, 1)}
         for ordinal, field in enumerate(rows.schema, 1):
             declared = (spec.declared_types.get(field.name) or POSTGRESQL.native_type(field.dataType)).lower()
-            facts = declared, declared.split("(")[0], "YES" if field.nullable else "NO", key_places.get(field.name)
+            limits = spec.limits.get(field.name, ColumnLimits())
+            nullable = field.nullable and not limits.required
+            facts = declared, declared.split("(")[0], "YES" if nullable else "NO", key_places.get(field.name)
+            facts += limits.max_length, limits.default
             columns.append((db_id, "public", table, "BASE TABLE", field.name, ordinal, *facts))
         for key in spec.foreign_keys:
             links += [
                 (db_id, table, child, key.parent, parent) for child, parent in zip(key.columns, key.parent_columns)
             ]
-    described = small_frame(database.spark, columns, _COLUMNS)
-    unknown = ["int(NULL) AS char_max_len", "string(NULL) AS column_default"]
-    return described.selectExpr("*", *unknown), small_frame(database.spark, links, _FOREIGN_KEYS)
+    return small_frame(database.spark, columns, _COLUMNS), small_frame(database.spark, links, _FOREIGN_KEYS)
 
 
 def user_columns(catalog: DataFrame, schema: str = "public") -> DataFrame:

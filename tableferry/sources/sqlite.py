@@ -6,6 +6,7 @@ The files must lie on a path that every executor has mounted. They are opened re
 from __future__ import annotations
 
 import math
+import re
 import sqlite3
 from collections.abc import Iterator, Sequence
 from contextlib import closing
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tableferry.engines import SQLITE
 from tableferry.errors import MissingInputError
-from tableferry.model import Database, ForeignKey, TableSpec
+from tableferry.model import BOOKKEEPING_TABLES, ColumnLimits, Database, ForeignKey, TableSpec
 
 BYTES_PER_READER = 128 * 2**20
 ROWS_PER_FETCH = 10_000
@@ -41,9 +42,9 @@ _PYTHON_TYPES = {"int64": int, "double": float, "binary": bytes, "string": str}
 
 
 def sqlite_tables(path: str) -> list[str]:
-    """The user's tables, without the engine's own."""
+    """The user's tables, without the engine's own and the receipts of earlier loads."""
     listing = r"SELECT name FROM sqlite_master WHERE type = 'table' AND name NOT LIKE 'sqlite\_%' ESCAPE '\'"
-    return sorted(name for (name,) in _ask(path, listing))
+    return sorted(name for (name,) in _ask(path, listing) if name not in BOOKKEEPING_TABLES)
 
 
 def scan_sqlite(
@@ -74,7 +75,7 @@ def scan_sqlite(
 
 
 def sqlite_database(spark: SparkSession, paths: Sequence[str]) -> Database:
-    """The files as a migration source: text tables, with keys and kinds from their declarations.
+    """The files as a migration source: text tables, with keys, kinds and limits from their declarations.
 
     Reading text leaves a cell that breaks its declared type to the quarantine.
     """
@@ -85,6 +86,7 @@ def sqlite_database(spark: SparkSession, paths: Sequence[str]) -> Database:
             primary_key=_primary_key(paths[0], name),
             foreign_keys=tuple(_foreign_keys(paths[0], name, names)),
             kinds={column: kind for column, kind in _declared_kinds(paths[0], name).items() if kind != "text"},
+            limits=dict(_declared_limits(paths[0], name)),
         )
         for name in names
     }
@@ -108,25 +110,29 @@ class _TableReader:
         with closing(connect_read_only(path)) as connection:
             share = self._share(connection, reader, readers)
             cursor = connection.execute(
-                f"SELECT {SQLITE.quote(*self.schema.names)} FROM {SQLITE.quote(self.table)} WHERE {share}"
+                f"SELECT {SQLITE.quote(*self.schema.names)} FROM {SQLITE.quote(self.table)} {share}"
             )
             while rows := cursor.fetchmany(ROWS_PER_FETCH):
                 yield pa.record_batch(list(map(self._as_array, zip(*rows), self.schema)), self.schema)
 
     def _share(self, connection: sqlite3.Connection, reader: int, readers: int) -> str:
-        """The condition for this reader's rows. A table without row ids goes to the first reader."""
+        """The clause for this reader's rows. A table without row ids is cut by place in its key order."""
         table = SQLITE.quote(self.table)
         try:
             ends = connection.execute(f"SELECT (SELECT min(_rowid_) FROM {table}), (SELECT max(_rowid_) FROM {table})")
         except sqlite3.OperationalError as error:
             if "_rowid_" not in str(error):
                 raise
-            return "1" if reader == 0 else "0"
+            key = connection.execute("SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk", [self.table])
+            order = SQLITE.quote(*[name for (name,) in key])
+            (count,) = connection.execute(f"SELECT count(*) FROM {table}").fetchone()
+            start, stop = (count * edge // readers for edge in (reader, reader + 1))
+            return f"ORDER BY {order} LIMIT {stop - start} OFFSET {start}"
         low, high = ends.fetchone()
         if low is None:
-            return "0"
+            return "LIMIT 0"
         start, stop = (low + (high - low + 1) * edge // readers for edge in (reader, reader + 1))
-        return f"_rowid_ BETWEEN {start} AND {stop - 1}" if start < stop else "0"
+        return f"WHERE _rowid_ BETWEEN {start} AND {stop - 1}" if start < stop else "LIMIT 0"
 
     def _as_array(self, values: Sequence, field: pa.Field) -> pa.Array:
         if not set(map(type, values)) <= {_PYTHON_TYPES[str(field.type)], type(None)}:
@@ -162,6 +168,14 @@ def _declared_kinds(path: str, table: str) -> dict[str, str]:
     }
 
 
+def _declared_limits(path: str, table: str) -> Iterator[tuple[str, ColumnLimits]]:
+    listing = 'SELECT name, upper(type), "notnull", dflt_value FROM pragma_table_info(?)'
+    for name, words, required, default in _ask(path, listing, table):
+        length = re.search(r"(?:CHAR|CLOB|TEXT)[A-Z ]*\(\s*(\d+)\s*\)", words)
+        if (limits := ColumnLimits.declared(bool(required), length and int(length[1]), default)) != ColumnLimits():
+            yield name, limits
+
+
 def _primary_key(path: str, table: str) -> tuple[str, ...]:
     return tuple(name for (name,) in _ask(path, "SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk", table))
 
