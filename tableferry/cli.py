@@ -32,7 +32,7 @@ from tableferry.workload.validation import MAX_ATTEMPTS, listed_candidates, vali
 _SOURCES = (
     "parquet:DIR, csv:DIR, snapshot:DIR, folder:DIR, sqlite:FILE[,FILE], jdbc:URL or connector:FORMAT:PREFIX#TABLES"
 )
-_TARGETS = "folder:DIR, jdbc:URL or connector:FORMAT:PREFIX"
+_TARGETS = "folder:DIR, sqlite:FILE, jdbc:URL or connector:FORMAT:PREFIX"
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -81,7 +81,7 @@ def _copy(spark: SparkSession, options: argparse.Namespace) -> bool:
         skip_schema=options.skip_schema,
         zone=options.zone,
     )
-    return _show(load_report(spark, loads))
+    return _show(load_report(spark, loads)) and not any(load.rows_rejected for load in loads)
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:

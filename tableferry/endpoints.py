@@ -11,6 +11,7 @@ from tableferry.model import Database
 from tableferry.sinks.connector import ConnectorTarget
 from tableferry.sinks.folder import FolderTarget
 from tableferry.sinks.jdbc import JdbcTarget
+from tableferry.sinks.sqlite import SqliteFileTarget
 from tableferry.sinks.target import Target
 from tableferry.snapshots.snapshot import open_snapshot
 from tableferry.sources.connector import Connector
@@ -47,6 +48,8 @@ def open_target(spark: SparkSession, address: str) -> Target:
     match address.split(":", 1):
         case "folder", folder:
             return FolderTarget(spark, folder)
+        case "sqlite", file:
+            return SqliteFileTarget(spark, file)
         case "jdbc", _:
             return JdbcTarget(_jdbc(spark, address, "target"))
         case "connector", place:

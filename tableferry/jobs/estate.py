@@ -19,6 +19,8 @@ def _of_a_school(column: str) -> tuple[ForeignKey]:
     return (ForeignKey((column,), "schools", ("cds_code",)),)
 
 
+_TEAM = ("district_id", "team_no")
+
 SPECS = {
     "schools": TableSpec(primary_key=("cds_code",), kinds={"charter": "boolean", "magnet": "boolean"}),
     "frpm": TableSpec(foreign_keys=_of_a_school("cds_code"), kinds={"charter_yn": "boolean"}),
@@ -29,6 +31,11 @@ SPECS = {
         utc_offsets={"submitted_at": "utc_offset_min"},
     ),
     "roster_export": TableSpec(foreign_keys=_of_a_school("cds_code"), row_number="row_no"),
+    "staff": TableSpec(
+        primary_key=("staff_id",),
+        foreign_keys=(ForeignKey(_TEAM, "teams", _TEAM), ForeignKey(("mentor_id",), "staff", ("staff_id",))),
+    ),
+    "teams": TableSpec(primary_key=_TEAM, foreign_keys=(ForeignKey(("lead_id",), "staff", ("staff_id",)),)),
 }
 
 SCHOOL_TABLES = ("schools", "frpm", "satscores")
@@ -84,7 +91,6 @@ class Workspace:
     def target(self, name: str = "target") -> FolderTarget:
         return FolderTarget(self.folder.spark, self.path(name))
 
-    def transactional_target(self) -> FolderTarget:
-        """A target that commits batch by batch. Storage that is not mounted can only hold Parquet."""
-        kind = SqliteTarget if self.folder.mounted_path() else FolderTarget
-        return kind(self.folder.spark, self.path("target"))
+    def transactional_target(self) -> SqliteTarget:
+        """A target that commits batch by batch."""
+        return SqliteTarget(self.folder.spark, self.path("target"))

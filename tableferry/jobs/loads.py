@@ -26,10 +26,12 @@ from tableferry.migration.runner import Converter
 from tableferry.model import Database, TableDefinition
 from tableferry.operators.cleaning import normalize_nulls, null_special_floats
 from tableferry.operators.constraints import REASONS, mark_repeats, with_reasons
+from tableferry.operators.ordering import with_position
 from tableferry.plans.plan import MigrationPlan
 from tableferry.sinks.connector import ConnectorTarget
 from tableferry.sinks.folder import FolderTarget
 from tableferry.sinks.jdbc import JdbcTarget
+from tableferry.sinks.sqlite import SqliteFileTarget
 from tableferry.snapshots import csv_files
 from tableferry.sources import deliveries as delivered
 from tableferry.sources.connector import Connector
@@ -37,6 +39,14 @@ from tableferry.sources.jdbc import embedded_database
 from tableferry.sources.tables import read_table, read_tables
 
 _CLAIMS = "claims"
+_GUARDED_CLAIMS = f"""
+CREATE TABLE {_CLAIMS} (
+  claim_id BIGINT,
+  cds_code TEXT,
+  meals INTEGER CHECK (meals <= 2000),
+  signature BLOB CHECK (length(signature) <= 255),
+  note TEXT CHECK (length(CAST(note AS BLOB)) <= 65535)
+)"""
 
 
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +95,20 @@ def load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read("satscores")
 
 
+def load_with_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the claims into a database with rules of its own, and show each claim as stored or as refused."""
+    work = Workspace.create(spark, "refusals")
+    target = SqliteFileTarget(spark, work.path("claims.sqlite"))
+    target.execute(_GUARDED_CLAIMS)
+    values = ["cds_code", "meals", "signature", "note"]
+    claims = read_table(spark, data_dir, "meal_claims").select("claim_id", *values)
+    claims = with_position(claims, ["claim_id"], "row_no")
+    refused = target.append_or_refuse(_CLAIMS, claims, "row_no", work.folder / "quarantine", batch_size=1000)
+    stored = target.read(_CLAIMS).withColumn("meals", F.col("meals").cast("int"))
+    both = stored.join(claims.select("claim_id", "row_no"), "claim_id").unionByName(refused, allowMissingColumns=True)
+    return both.select("claim_id", "row_no", F.isnull("error_text").alias("loaded"), *values, "error_text")
+
+
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the meal counts through a connector, under the table's own schema, and return the table."""
     target = ConnectorTarget(Connector(spark, "orc", Workspace.create(spark, "warehouse").path("")))

@@ -82,3 +82,10 @@ SELECT coalesce(s.claim_id, h.claim_id) AS claim_id,
        coalesce(copies, 0) AS rows_before, (s.claim_id IS NOT NULL)::BIGINT AS rows_after, meal_type, meals, amount
 FROM meal_claims s FULL JOIN held h ON s.claim_id = h.claim_id
 """
+
+CLAIMS_AS_ACCEPTED = """
+SELECT claim_id, row_number() OVER (ORDER BY claim_id) AS row_no,
+    (meals > 2000 OR octet_length(signature) > 255 OR strlen(note) > 65535) IS NOT TRUE AS loaded,
+    cds_code, meals, signature, note
+FROM meal_claims
+"""

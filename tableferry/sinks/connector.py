@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tableferry.errors import STATEMENT_ERRORS, MigrationError
+from tableferry.errors import STATEMENT_ERRORS
+from tableferry.execution import counted_stage, counted_write
 from tableferry.model import TableDefinition
 from tableferry.sinks.target import DEFAULT_BATCH_SIZE, Target, conform_to
 from tableferry.sources.connector import Connector
+from tableferry.storage import scratch_folder
 
 
 class ConnectorTarget(Target):
-    """Only ever appends. A table that already holds rows must be emptied by its owner first."""
+    """Replaces or appends to the tables that it is given, and leaves all others alone."""
 
     def __init__(self, connector: Connector) -> None:
         self.spark = connector.spark
@@ -28,16 +30,18 @@ class ConnectorTarget(Target):
         return self.connector.scan(table)
 
     def replace(self, table: TableDefinition, rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> int:
-        if not self.exists(table.name):
-            self.connector.write(table.name, conform_to(rows, table.schema).limit(0), "errorifexists")
-        return self.refill(table.name, rows)
+        return self._write(table.name, conform_to(rows, table.schema), "overwrite")
 
     def refill(self, table: str, rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> int:
-        if not self.read(table).isEmpty():
-            raise MigrationError(f"{table} already holds rows, and this target can only append")
-        return self.append(table, rows)
+        return self._write(table, conform_to(rows, self.read(table).schema), "overwrite")
 
     def append(self, table: str, rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> int:
-        handed_over = rows.count()
-        self.connector.write(table, conform_to(rows, self.read(table).schema), "append")
-        return handed_over
+        return self._write(table, conform_to(rows, self.read(table).schema), "append")
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> int:
+        """Rows are computed once. Not every warehouse connector lets them be counted as they pass."""
+        if self.connector.holds_files:
+            return counted_write(rows, lambda counted: self.connector.write(table, counted, mode))
+        staged, count = counted_stage(rows, scratch_folder(self.spark, "handover"))
+        self.connector.write(table, staged, mode)
+        return count

@@ -8,6 +8,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.model import Database
+from tableferry.storage import Location
+
+_FILE_FORMATS = frozenset({"avro", "csv", "json", "orc", "parquet", "text", "xml"})
+_PUBLISHED_FILE = "_published"
 
 
 @dataclass(frozen=True)
@@ -15,6 +19,8 @@ class Connector:
     """A data source format with its options, such as ``Connector(spark, "bigquery", "project.dataset.")``.
 
     ``prefix`` goes before each table name: a dataset for a warehouse, a folder for a file format.
+    A warehouse replaces a table itself. Files are never deleted: their replacement is written to
+    ``<table>.versions/<number>``, and the latest version that is complete is the table from then on.
     """
 
     spark: SparkSession
@@ -24,10 +30,34 @@ class Connector:
 
     def scan(self, table: str) -> DataFrame:
         """A whole table under the source's own schema, nested columns included."""
-        return self.spark.read.format(self.format_name).options(**self.options).load(self.prefix + table)
+        return self.spark.read.format(self.format_name).options(**self.options).load(self.address(table))
 
     def database(self, *tables: str) -> Database:
         return Database({table: self.scan(table) for table in tables})
 
     def write(self, table: str, rows: DataFrame, mode: str) -> None:
-        rows.write.format(self.format_name).options(**self.options).mode(mode).save(self.prefix + table)
+        """Write under one of Spark's save modes. Overwriting replaces both rows and schema."""
+        writer = rows.write.format(self.format_name).options(**self.options)
+        if mode == "overwrite" and self.holds_files:
+            version = self._version_folder(table) / str(max(self._versions(table), default=0) + 1)
+            writer.save(version.path)
+            (version / _PUBLISHED_FILE).write_text("")
+        else:
+            writer.mode(mode).save(self.address(table))
+
+    def address(self, table: str) -> str:
+        """Where the table's current rows are."""
+        for number in sorted(self._versions(table), reverse=True) if self.holds_files else ():
+            if ((version := self._version_folder(table) / str(number)) / _PUBLISHED_FILE).exists():
+                return version.path
+        return self.prefix + table
+
+    @property
+    def holds_files(self) -> bool:
+        return not _FILE_FORMATS.isdisjoint(self.format_name.lower().split("."))
+
+    def _version_folder(self, table: str) -> Location:
+        return Location(self.spark, f"{self.prefix}{table}.versions")
+
+    def _versions(self, table: str) -> list[int]:
+        return [int(name) for name in self._version_folder(table).children() if name.isdecimal()]

@@ -88,8 +88,11 @@ def answer(database, statement):
 
 
 def same_cell(source, target):
-    if isinstance(source, int | float | Decimal) and isinstance(target, int | float | Decimal):
-        return str(source) == str(target) or abs(float(source) - float(target)) < 1e-9
+    """Text that spells a number counts as that number."""
+    texts = [str(cell).strip() for cell in (source, target)]
+    if all(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text) for text in texts):
+        number = float if float in (type(source), type(target)) else Decimal
+        return texts[0] == texts[1] or abs(number(texts[0]) - number(texts[1])) < 1e-9
     return (source is None) == (target is None) and str(source).strip().lower() == str(target).strip().lower()
 
 
@@ -140,33 +143,42 @@ def test_verdicts_after_a_migration_agree_with_duckdb(spark, data_dir):
     assert_rows(workloads.migrate_with_queries(spark, str(data_dir)), expected)
 
 
-def test_translation_repairs_the_query_that_compares_a_flag_with_a_number(spark, data_root):
-    report = {row.pair_id: row for row in workloads.translate_workload(spark, str(data_root / "sf0.01")).collect()}
-    assert len(report) == 12
-    assert (report[1].status, report[1].attempts) == ("result_matched", 1)
-    assert (report[4].status, report[4].attempts) == ("unable_to_match", 0)
-    assert "charter = TRUE" in report[6].converted_query
-    assert report[6].attempts == 2
-    assert report[6].dest_rows == report[6].source_rows > 0
+def test_played_back_translations_get_the_verdicts_of_duckdb(spark, data_root):
+    source, target = duckdb_over(data_root / "sf0.01"), duckdb.connect()
+    for table in ("schools", "frpm", "satscores"):
+        columns = source.execute(f"DESCRIBE {table}").fetchall()
+        cells = ", ".join(f"nullif({name}, '') AS {name}" if kind == "VARCHAR" else name for name, kind, *_ in columns)
+        target.execute(f"CREATE TABLE {table} AS SELECT {cells} FROM '{data_root / 'sf0.01' / table}.parquet'")
+    # Once the recorded replies run out, every further call fails.
+    expected = [(row[0], row[3], 5 if row[3] == "exhausted_retry" else row[4]) for row in verdicts(source, target)]
+    report = workloads.translate_workload(spark, str(data_root / "sf0.01"))
+    assert_rows(report.select("pair_id", "status", "attempts"), expected)
 
 
-def test_inferred_kinds_are_those_that_the_roster_is_known_to_have(spark, data_root):
-    inferred = profiles.infer_column_kinds(spark, str(data_root / "sf0.01")).where("kind <> 'text'")
-    assert dict(inferred.select("column_name", "kind").collect()) == {
-        "enrol_id": "integer",
-        "days_present": "integer",
+def test_inferred_kinds_are_those_that_keep_the_values_of_the_roster(spark, data_root):
+    inferred = profiles.infer_column_kinds(spark, str(data_root / "sf0.01")).where("table_name = 'roster_export'")
+    columns = {row.column_name: row for row in inferred.collect()}
+    assert {name: row.kind for name, row in columns.items() if row.kind != "text"} == {
         "score": "number",
         "is_boarder": "boolean",
         "enrolled_on": "date",
         "updated_at": "timestamp",
         "extras": "json",
     }
+    # Both would be integers but for cells such as 007, and ids beyond 64 bits.
+    assert columns["days_present"].lossy_cells == 4
+    assert columns["enrol_id"].lossy_cells > 0
 
 
-def test_refinement_ends_in_a_plan_that_keeps_the_types(spark, data_root):
+def test_refinement_reports_every_rejected_row_and_loads_only_whole_tables(spark, data_root):
     history = migrations.refine_migration_plan(spark, str(data_root / "sf0.01")).collect()
-    final = {row.table_name: row for row in history if row.loaded}
-    assert any(row.problems for row in history if row.attempt == 1)
-    assert [row.problems for row in final.values()] == [[]] * 4
-    assert {"enrol_id:integer", "is_boarder:flag"} <= set(final["roster_export"].typed_columns)
-    assert final["schools"].primary_key == "cds_code"
+    database = duckdb_over(data_root / "sf0.01")
+    for row in history:
+        assert row.source_rows == database.execute(f"SELECT count(*) FROM {row.table_name}").fetchone()[0]
+        assert bool(row.problems) == (row.rejected_rows != 0)
+        assert (row.loaded_rows, row.rejected_rows) == (row.source_rows, 0) if row.loaded else row.loaded_rows == 0
+        if counts := [int(found[1]) for text in row.problems if (found := re.search(r" in (\d+) rows$", text))]:
+            assert max(counts) <= row.rejected_rows <= sum(counts)
+    assert any(0 < (row.rejected_rows or 0) < row.source_rows / 100 for row in history)
+    assert {row.migration_id for row in history if row.loaded} >= {1, 2, 3}
+    assert max(row.attempt for row in history) == 10

@@ -50,6 +50,7 @@ WITH_FREE_TEXT = [
         (checks.diff_cells_by_key, checks_sql.DIFFERENCES_BY_KEY, ["source_value", "target_value"]),
         (checks.compare_results, checks_sql.VERDICT_PER_TOLERANCE, ["reason"]),
         (cleaning.apply_transform, cleaning_sql.TRANSFORM_COUNTS, ["error_text"]),
+        (loads.load_with_refusals, loads_sql.CLAIMS_AS_ACCEPTED, ["error_text"]),
         (workloads.judge_recorded_runs, workloads_sql.VERDICT_PER_QUESTION, ["reason"]),
     ]
 ]

@@ -12,18 +12,24 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tableferry.errors import STATEMENT_ERRORS, MigrationError, error_text
+from tableferry.endpoints import open_target
+from tableferry.engines import SQLITE
+from tableferry.errors import STATEMENT_ERRORS, MigrationError, RefusedRowError, error_text
+from tableferry.jobs.estate import Workspace
+from tableferry.migration.direct_copy import copy_database
 from tableferry.migration.loading import Loader
 from tableferry.migration.migrate import migrate
-from tableferry.model import Database, ForeignKey, TableDefinition, TableSpec
-from tableferry.sinks.batches import CREATE_RECEIPTS, BatchWriter, load_batches
+from tableferry.model import RECEIPTS_TABLE, ColumnLimits, Database, ForeignKey, TableDefinition, TableSpec
+from tableferry.sinks.batches import CREATE_RECEIPTS, BatchTarget, BatchWriter, load_batches
 from tableferry.sinks.connector import ConnectorTarget
 from tableferry.sinks.folder import FolderTarget
 from tableferry.sinks.jdbc import JdbcTarget
 from tableferry.sinks.sqlite import SqliteTarget
+from tableferry.sources.catalog import catalog_of
 from tableferry.sources.connector import Connector
 from tableferry.sources.jdbc import JdbcConnection, embedded_database
 from tableferry.sources.sqlite import scan_sqlite, sqlite_database, sqlite_tables
+from tableferry.storage import Location
 from tests.helpers import assert_rows, sqlite_file, table
 
 ITEMS = "id bigint, name string"
@@ -75,10 +81,14 @@ def test_a_sqlite_migration_changes_no_value_silently(spark, target, tmp_path):
     assert_rows(migration.conversion.quarantine("t").select("malformed_values"), [(f'{{"price":"{2**53 + 1}"}}',)])
 
 
-@pytest.fixture(params=["folder", "sqlite", "jdbc"])
+@pytest.fixture(params=["folder", "sqlite", "jdbc", "sqlite file", "connector"])
 def any_target(request, spark, folder):
     if request.param == "jdbc":
         return JdbcTarget(embedded_database(folder / "database"))
+    if request.param == "sqlite file":
+        return open_target(spark, f"sqlite:{folder.path}/own.db")
+    if request.param == "connector":
+        return open_target(spark, f"connector:orc:{folder.path}/")
     return {"folder": FolderTarget, "sqlite": SqliteTarget}[request.param](spark, folder.path)
 
 
@@ -183,7 +193,9 @@ def test_keys_reach_a_jdbc_target_and_survive_a_second_load(spark, database):
     }
     for _ in range(2):
         Loader(JdbcTarget(database)).load_database(Database(tables, specs))
-    assert {name: replace(spec, declared_types={}) for name, spec in database.database().specs.items()} == specs
+    found = database.database().specs
+    assert {name: replace(spec, declared_types={}, limits={}) for name, spec in found.items()} == specs
+    assert found["teams"].limits == {"code": ColumnLimits(required=True, max_length=2000)}
     assert database.spec("teams").declared_types == {"code": "VARCHAR", "lead": "INTEGER"}
     assert_rows(database.query('SELECT "lead" + 1 AS n FROM "teams";'), [(2,)])
 
@@ -199,7 +211,7 @@ def test_credentials_are_never_shown(spark):
     assert "made-up" not in error_text(failure.value)
 
 
-def test_a_connector_target_only_appends_under_its_schema(spark, folder):
+def test_a_connector_target_appends_under_its_schema_and_replaces_it(spark, folder):
     target = ConnectorTarget(Connector(spark, "orc", f"{folder.path}/"))
     rows = table(spark, ITEMS, (1, "a"))
     target.create(TableDefinition("items", rows.schema))
@@ -207,6 +219,118 @@ def test_a_connector_target_only_appends_under_its_schema(spark, folder):
     assert target.read("items").dtypes == rows.dtypes
     with pytest.raises(MigrationError, match="columns"):
         target.append("items", rows.drop("name"))
-    with pytest.raises(MigrationError, match="only append"):
-        target.refill("items", rows)
     assert_rows(target.read("items"), rows)
+    renamed = target.read("items").selectExpr("name AS label")
+    target.replace(TableDefinition("items", renamed.schema), renamed)
+    assert target.read("items").toArrow().to_pylist() == [{"label": "a"}]
+
+
+@pytest.mark.parametrize("address", ["jdbc", "connector:parquet"])
+def test_a_load_computes_its_input_once(spark, database, folder, address):
+    target = JdbcTarget(database) if address == "jdbc" else open_target(spark, f"{address}:{folder.path}/")
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(30).mapInArrow(counted, "id bigint")
+    assert target.replace(TableDefinition("t", rows.schema), rows) == computed.value == 30
+
+
+def test_batches_are_committed_on_storage_that_is_not_mounted(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./shared", tmp_path.as_uri())
+    work = Workspace(Location(spark, "viewfs://remote/shared/run"))
+    assert work.folder.mounted_path() is None
+
+    def dies_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is lost")
+
+    target, rows = work.transactional_target(), spark.range(1200, numPartitions=2)
+    target.replace(TableDefinition("t", rows.schema, ("id",)), rows.mapInArrow(dies_at_first_attempt, rows.schema), 500)
+    assert_rows(target.receipts("t").drop("load_id"), [(0, 0, 500), (0, 1, 100), (1, 0, 500), (1, 1, 100)])
+    with pytest.raises(RefusedRowError, match="id=7"):
+        target.append("t", spark.range(7, 8))
+    assert_rows(target.read("t"), rows)
+
+
+def test_refused_rows_cost_no_other_row_even_when_a_task_dies(spark, folder, tmp_path):
+    path = sqlite_file(tmp_path / "own.db", "CREATE TABLE t (n INTEGER CHECK (n % 40 > 0))")
+
+    class DiesOnThirdCommit(sqlite3.Connection):
+        commits = 0
+
+        def commit(self):
+            self.commits += 1
+            if self.commits == 3 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("the executor is lost")
+            super().commit()
+
+    def connect():
+        return sqlite3.connect(path, timeout=60, factory=DiesOnThirdCommit)
+
+    target = BatchTarget(spark, connect, SQLITE, lambda name: scan_sqlite(spark, [path], name))
+    rows = spark.range(100, numPartitions=1).selectExpr("id + 1 AS row_no", "id AS n")
+    refused = target.append_or_refuse("t", rows, "row_no", folder / "quarantine", batch_size=30)
+    assert_rows(refused, [(n + 1, n, "CHECK constraint failed: n % 40 > 0") for n in (0, 40, 80)])
+    assert_rows(target.read("t"), [(n,) for n in range(100) if n % 40])
+    with pytest.raises(STATEMENT_ERRORS, match=r"row 2 of batch 1 .* its values are \(120,\)"):
+        target.append("t", table(spark, "n bigint", (120,), (101,)).coalesce(1))
+
+
+def test_jdbc_batches_stay_committed_up_to_the_row_that_is_refused(spark, database):
+    database = replace(database, max_connections=1)
+    database.execute('CREATE TABLE "t" ("id" BIGINT CHECK ("id" <> 120))')
+    with pytest.raises(RefusedRowError, match="refused row 121, {'id': 120}"):
+        JdbcTarget(database).append("t", spark.range(200, numPartitions=3), batch_size=50)
+    assert_rows(database.scan("t"), spark.range(100))
+    assert_rows(database.scan(RECEIPTS_TABLE).select("batch_no", "row_count"), [(0, 50), (1, 50)])
+    assert database.tables() == [RECEIPTS_TABLE, "t"]
+
+
+def test_a_jdbc_task_that_is_run_again_after_its_commit_repeats_no_row(spark, database):
+    class CommitsTwice(JdbcConnection):
+        def insert(self, *arguments):
+            super().insert(*arguments)
+            super().insert(*arguments)
+
+    rows = table(spark, ITEMS, (1, "a"), (1, "a"), (2, None))
+    JdbcTarget(CommitsTwice(spark, database.url, database.options)).replace(TableDefinition("t", rows.schema), rows, 2)
+    assert_rows(database.scan("t"), rows)
+
+
+def test_a_table_of_text_and_flags_is_read_in_parallel(spark, database):
+    rows = table(spark, "flag int, code string", (0, None), *[(n % 2, f"o'{n % 50}") for n in range(200)])
+    target = JdbcTarget(database)
+    target.replace(TableDefinition("t", rows.schema), rows)
+    assert database.split_column("t") == "code"
+    assert target.read("t").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 35
+    assert_rows(target.read("t"), rows)
+
+
+def test_a_direct_copy_from_sqlite_keeps_numbers_and_bytes(spark, target, tmp_path):
+    script = """
+        CREATE TABLE t (id INTEGER PRIMARY KEY, rate REAL, raw BLOB, day DATE);
+        INSERT INTO t VALUES (1, 0.5, x'00ff', '2024-02-29'), (2, 'n/a', NULL, NULL);"""
+    source = sqlite_database(spark, [sqlite_file(tmp_path / "typed.db", script)])
+    (load,) = copy_database(source, target, str(tmp_path / "work"))
+    assert (load.rows_after, load.rows_rejected) == (1, 1)
+    assert_rows(target.read("t"), [(1, 0.5, b"\0\xff", date(2024, 2, 29))])
+    assert list(target.definition("t").native_types.values()) == ["BIGINT", "DOUBLE", "LONGBLOB", "DATE"]
+
+
+def test_declared_limits_reach_the_catalog_the_target_and_the_quarantine(spark, database, tmp_path):
+    script = """
+        CREATE TABLE t (code VARCHAR(3) NOT NULL DEFAULT 'o''k', n INT DEFAULT -1, day DATE DEFAULT CURRENT_DATE);
+        INSERT INTO t VALUES ('abc', NULL, NULL), ('abcd', 1, NULL), ('', 2, NULL);"""
+    source = sqlite_database(spark, [sqlite_file(tmp_path / "limits.db", script)])
+    described = catalog_of(source, "db")[0].select("is_nullable", "char_max_len", "column_default")
+    assert_rows(described, [("NO", 3, "o'k"), ("YES", None, "-1"), ("YES", None, None)])
+    migration = migrate("sqlite_to_pg", source, JdbcTarget(database), str(tmp_path / "work"))
+    assert database.spec("t").limits == {"code": ColumnLimits(True, 3, "o'k"), "n": ColumnLimits(default="-1")}
+    assert_rows(database.scan("t"), [("abc", None, None)])
+    reasons = migration.conversion.quarantine("t").select("n", "rejection_reasons")
+    assert_rows(reasons, [(1, ["too_long:code"]), (2, ["null_value:code"])])

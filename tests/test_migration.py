@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry.errors import STATEMENT_ERRORS, MigrationError, MissingInputError, VerificationError
-from tableferry.migration import repair
+from tableferry.migration import integrity, repair
 from tableferry.migration.direct_copy import copy_database
 from tableferry.migration.ledger import Ledger
 from tableferry.migration.loading import Loader, verify_row_counts
@@ -19,14 +19,15 @@ from tableferry.migration.migrate import migrate, replay
 from tableferry.migration.refine import refine_migration
 from tableferry.migration.transforms import apply_transforms
 from tableferry.model import Database, ForeignKey, TableDefinition, TableSpec
+from tableferry.operators.joins import Lookup
+from tableferry.operators.keys import add_surrogate_key
+from tableferry.operators.reachability import reachable
 from tableferry.plans.advisors import ModelAdvisor
 from tableferry.plans.checking import check_plan
 from tableferry.plans.plan import ColumnPlan, MigrationPlan, TablePlan
 from tableferry.plans.routes import ROUTES
-from tableferry.sinks.batches import RECEIPTS_TABLE
 from tableferry.sinks.folder import FolderTarget
-from tableferry.sinks.sqlite import SqliteTarget, sqlite_files
-from tableferry.sources.sqlite import scan_sqlite
+from tableferry.sinks.sqlite import SqliteTarget
 from tests.helpers import assert_rows, table
 
 
@@ -123,6 +124,57 @@ def test_a_key_of_free_text_gets_a_type_that_can_be_indexed(spark, target, work_
     assert [rule.native_type for rule in columns] == ["VARCHAR(255)", "TEXT"]
 
 
+def test_a_long_key_gets_a_type_that_holds_it_or_is_quarantined(spark, target, work_dir):
+    tables = {name: table(spark, "title string", ("a",), ("b" * n,)) for name, n in (("fits", 300), ("over", 800))}
+    source = Database(tables, dict.fromkeys(tables, TableSpec(("title",))))
+    migration = migrate("pg_to_mysql", source, target, work_dir)
+    assert [target.definition(name).native_types["title"] for name in tables] == ["VARCHAR(300)", "VARCHAR(768)"]
+    assert [result.rejected_rows for result in migration.results] == [0, 1]
+    assert_rows(migration.conversion.quarantine("over").select("rejection_reasons"), [(["too_long:title"],)])
+    loads = copy_database(source, target, work_dir)
+    assert [(load.rows_after, load.rows_rejected) for load in loads] == [(2, 0), (1, 1)]
+    assert [target.definition(name).native_types["title"] for name in tables] == ["VARCHAR(300)", "VARCHAR(768)"]
+
+
+def test_the_ledger_skips_a_replay_but_not_a_changed_source(spark, target, folder, work_dir):
+    ledger = Ledger(folder / "ledger")
+    for value in (1, 2):
+        source = Database({"t": table(spark, "n int", (value,))})
+        migration = migrate("sqlite_to_pg", source, target, work_dir, ledger=ledger)
+        assert_rows(target.read("t"), [(value,)])
+    version = target.location("t")
+    replay(migration.folder.path, target, ledger)
+    assert target.location("t") == version
+
+
+@pytest.mark.parametrize(("primary_key", "length"), [(("id",), 400), ((), 5)])
+def test_a_chain_of_orphans_leaves_the_table_written_once(spark, target, work_dir, primary_key, length):
+    staff = table(spark, "id bigint, boss int", (-1, -2), (-2, -1), *[(n + 1, n) for n in range(length)])
+    spec = TableSpec(primary_key, (ForeignKey(("boss",), "staff", ("id",)),))
+    migration = migrate("sqlite_to_pg", Database({"staff": staff}, {"staff": spec}), target, work_dir)
+    assert_rows(target.read("staff"), [(-1, -2), (-2, -1)])
+    assert migration.conversion.folder.children() == ["converted", "quarantine", "schema.sql"]
+
+
+def test_paths_are_followed_across_tasks(spark):
+    edges = table(spark, "node string, next string", *["ab", "bc", "cb", "cd", "xa", "yz"])
+    starts = Lookup.of(table(spark, "node string, reached int", ("a", 1)))
+    assert_rows(reachable(starts, edges, edges_in_memory=1).rows.select("node"), list(zip("abcd")))
+
+
+def test_only_rows_with_a_repeated_key_are_put_in_order(spark, target, work_dir, monkeypatch):
+    ordered = []
+
+    def watched(rows, name):
+        ordered.append(rows.count())
+        return add_surrogate_key(rows, name=name)
+
+    monkeypatch.setattr(integrity, "add_surrogate_key", watched)
+    source = Database({"t": spark.range(1000).selectExpr("greatest(id, 1) AS id")}, {"t": TableSpec(("id",))})
+    assert migrate("sqlite_to_pg", source, target, work_dir).results[0].rejected_rows == 1
+    assert ordered == [2]
+
+
 def test_nested_columns_stay_nested_only_where_the_target_can_hold_them(spark, target, work_dir):
     source = Database({"t": table(spark, "tags array<struct<n: int>>", ([{"n": 1}],))})
     for route, native, value in [
@@ -145,8 +197,7 @@ def test_a_strict_target_gets_small_transactions_and_iso_timestamps(spark, tmp_p
     source = Database({"t": rows}, {"t": TableSpec(("id",), kinds={"at": "timestamp"})})
     target = SqliteTarget(spark, str(tmp_path / "target"))
     migration = migrate("pg_to_spanner", source, target, work_dir, csv_handoff=True)
-    receipts = scan_sqlite(spark, sqlite_files(target.location("t")), RECEIPTS_TABLE, columns=["row_count"])
-    assert_rows(receipts, [(500,), (500,), (200,)])
+    assert_rows(target.receipts("t").select("row_count"), [(500,), (500,), (200,)])
     assert "2024-03-10T01:30:00.500000Z" in next(Path(migration.folder.path).glob("run-*/handoff/t/*.csv")).read_text()
 
 
