@@ -5,19 +5,22 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property
+from itertools import batched
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tableferry.llm.arrays import slices_within
+from tableferry.llm.arrays import list_array, slices_within
 from tableferry.llm.texts import CodedWords, byte_lengths, places_in
 
 MAX_MEMO_BYTES = 2**26
 
 # The library returns some hundred bytes of detail per token, so it is given little at a time.
 _CALL_BYTES = 2**16
+_WORDS_PER_LINE = 64
+_MARKER = " \x01 "
 _IDS = pa.list_(pa.uint32())
 _WORDWISE_NORMALIZERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")
 _FOLD_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -57,11 +60,21 @@ class TextEncoder:
         places = places_in(words, distinct)
         new = distinct.filter(places < 0)
         places[places < 0] = len(words) + np.arange(len(new))
-        ids = pa.concat_arrays([ids, self._encode_each(new)])
+        groups = slices_within(byte_lengths(new), _CALL_BYTES)
+        ids = pa.concat_arrays([ids, *[self._encode_together(new[some]) for some in groups]])
         if words.nbytes + new.nbytes + ids.nbytes <= self._max_memo_bytes:
             self._memo = pa.concat_arrays([words, new]), ids
         return ids.take(places)
 
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """Each input costs the tokenizer more than a word does, so words go in lines, a marker after each."""
+        lines = [_MARKER.join([*line, ""]) for line in batched(words.to_pylist(), _WORDS_PER_LINE)]
+        encoded = self._encode_each(pa.array([_MARKER, *lines]))
+        marker, ids = encoded[0].as_py(), encoded[1:].flatten().to_numpy()
+        if len(marker) != 1 or len(ends := np.flatnonzero(ids == marker[0])) != len(words):
+            return self._encode_each(words)
+        return list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _IDS)]
         for some in slices_within(byte_lengths(texts) + 16, _CALL_BYTES):

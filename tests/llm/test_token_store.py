@@ -55,7 +55,7 @@ def test_codes_give_any_token_back(distinct, levels):
             TokenFile.from_buffer(damaged, verify=True)
 
 
-TRICKY = [" ", "\n", "\x1c", "\x85", "\xa0", "\u0301", "Σ", "İ", "'s", "'", "s", "<|endoftext|>", "<|", "1", "é"]
+TRICKY = [" ", *"\x01\n\x1c\x85\xa0", "\u0301", "Σ", "İ", "'s", "'", "s", "<|endoftext|>", "<|", "1", "é"]
 
 
 @settings(max_examples=200)
