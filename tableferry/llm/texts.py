@@ -34,6 +34,8 @@ def pieces(batches: Iterable[pa.RecordBatch], max_bytes: int = PIECE_BYTES) -> I
     for batch in batches:
         for rows in slices_within(byte_lengths(batch["text"]) + 1, max_bytes):
             yield batch[rows]
+            # Arrow would otherwise keep what the piece needed, on top of what numpy takes for the next.
+            pa.default_memory_pool().release_unused()
 
 
 def over_texts(
@@ -44,7 +46,9 @@ def over_texts(
     def by_piece(texts: pa.Array) -> pa.Array:
         # A row has a cost even when its text is empty.
         parts = slices_within(byte_lengths(texts) + 64, piece_bytes)
-        return pa.concat_arrays([compute(texts[rows]) for rows in parts])
+        results = pa.concat_arrays([compute(texts[rows]) for rows in parts])
+        pa.default_memory_pool().release_unused()
+        return results
 
     # The result is deterministic; the mark only stops Spark from running the function once per use.
     return F.arrow_udf(by_piece, returns).asNondeterministic()(text_or_empty(name))

@@ -21,7 +21,6 @@ MAX_MEMO_BYTES = 2**26
 _CALL_BYTES = 2**16
 _WORDS_PER_LINE = 64
 _MARKER = " \x01 "
-_IDS = pa.list_(pa.uint32())
 _WORDWISE_NORMALIZERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")
 _FOLD_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _SPACE_SPLITTERS = ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")
@@ -44,7 +43,7 @@ class TextEncoder:
     def __init__(self, definition: str, max_memo_bytes: int = MAX_MEMO_BYTES) -> None:
         self.is_wordwise = _is_wordwise(json.loads(definition))
         self._definition, self._max_memo_bytes = definition, max_memo_bytes
-        self._memo = pa.array([], pa.string()), pa.array([], _IDS)
+        self._memo: tuple[pa.Array, pa.ListArray] | None = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
@@ -53,10 +52,10 @@ class TextEncoder:
             lists, bounds = self._encode_words(words.distinct).take(words.codes), words.bounds
         else:
             lists, bounds = self._encode_each(texts), np.arange(len(texts) + 1)
-        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[bounds].astype(np.int64)
+        return lists.flatten().to_numpy().astype(np.uint32), lists.offsets.to_numpy()[bounds].astype(np.int64)
 
     def _encode_words(self, distinct: pa.Array) -> pa.ListArray:
-        words, ids = self._memo
+        words, ids = self._memo or (distinct[:0], pa.array([], self._id_lists))
         places = places_in(words, distinct)
         new = distinct.filter(places < 0)
         places[places < 0] = len(words) + np.arange(len(new))
@@ -76,12 +75,16 @@ class TextEncoder:
         return list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _IDS)]
+        parts = [pa.array([], self._id_lists)]
         for some in slices_within(byte_lengths(texts) + 16, _CALL_BYTES):
             encodings = self._tokenizer.encode_batch_fast(texts[some].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+            parts.append(pa.array([encoding.ids for encoding in encodings], self._id_lists))
         return pa.concat_arrays(parts)
 
+    @cached_property
+    def _id_lists(self) -> pa.DataType:
+        return pa.list_(pa.uint16() if max(self._tokenizer.get_vocab().values()) < 2**16 else pa.uint32())
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
