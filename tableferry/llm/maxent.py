@@ -43,11 +43,15 @@ class Examples:
                 hashes += np.roll(words.astype(np.uint32), distance) * (depth >= distance)
                 hashes *= _MULTIPLIER
                 hashes ^= hashes >> np.uint32(15)
-        return cls(contexts, slots)
+        return cls(contexts, slots.astype(np.int32))
 
-    def batches(self, order: np.ndarray | None = None) -> Iterator[Examples]:
+    def shuffled(self, random: np.random.Generator) -> Examples:
+        order = random.permutation(len(self.slots))
+        return Examples(self.contexts.take(order, axis=1), self.slots[order])
+
+    def batches(self) -> Iterator[Examples]:
         for start in range(0, len(self.slots), _BATCH_TOKENS):
-            some = slice(start, start + _BATCH_TOKENS) if order is None else order[start : start + _BATCH_TOKENS]
+            some = slice(start, start + _BATCH_TOKENS)
             yield Examples(self.contexts[:, some], self.slots[some])
 
 
@@ -62,6 +66,8 @@ class MaxEnt:
     @classmethod
     def untrained(cls, slot_masses: np.ndarray, width: int, hash_bits: int) -> MaxEnt:
         """The model that gives each slot its share of ``slot_masses``, in any context."""
+        if width % 2:
+            raise ValueError("the number of classes must be even")
         masses = np.maximum(slot_masses.reshape(width, width), 1e-9)
         masses = np.vstack((masses.sum(axis=1), masses))
         priors = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
@@ -83,17 +89,21 @@ class MaxEnt:
         A row's step shrinks as its ``visits`` grow, and no batch can move a row far, however many of
         its tokens share it.
         """
-        columns = np.arange(self.weights.shape[1])
-        for batch in examples.batches(random.permutation(len(examples.slots))):
+        # Seen as complex numbers, weights are scattered two at a time.
+        paired, pairs = self.weights.view(np.complex64).ravel(), self.weights.shape[1] // 2
+        columns = np.tile(np.arange(pairs), 2 * _BATCH_TOKENS)
+        for batch in examples.shuffled(random).batches():
             rows, outcomes, gradient = self._predict(batch)
             gradient[np.arange(len(outcomes)), outcomes] -= 1
             for of_feature in rows:
                 before = self.visits[of_feature]
                 np.add.at(self.visits, of_feature, 1)
-                sharing = self.visits[of_feature] - before
-                steps = np.minimum(_LEARNING_RATE / np.sqrt(1 + before / _PATIENCE), _MAX_MOVE / sharing)
-                moves = gradient * -steps.astype(np.float32)[:, None]
-                np.add.at(self.weights.ravel(), (len(columns) * of_feature[:, None] + columns).ravel(), moves.ravel())
+                sharing = (self.visits[of_feature] - before).astype(np.float32)
+                rates = _LEARNING_RATE / np.sqrt(1 + before.astype(np.float32) / _PATIENCE)
+                moves = gradient * -np.minimum(rates, _MAX_MOVE / sharing)[:, None]
+                places = np.repeat(pairs * of_feature, pairs)
+                places += columns[: len(places)]
+                np.add.at(paired, places, moves.view(np.complex64).ravel())
 
     def _predict(self, batch: Examples) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Weight rows, true outcomes and softmax of each token's class decision, then of each slot decision."""
