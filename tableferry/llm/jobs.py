@@ -121,7 +121,8 @@ def source_mix(docs: DataFrame) -> Mix:
 
 def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write a token store to the shared folder; return each document's place and checksum as read from it."""
-    tokenizer_file = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
+    # The environment names a folder on this machine, whatever the cluster's default file system is.
+    tokenizer_file = f"{tokenizer_dir or 'file:' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{TOKENIZER_FILE}"
     store = write_token_store(docs, scratch_folder(docs.sparkSession, "tokens").path, tokenizer_file, END_ID)
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -119,7 +119,8 @@ def fit_language_model(
     There are ``classes`` classes of as many slots, and ``2 ** hash_bits`` rows of weights per feature.
     Besides the weights, at most ``listed_tokens`` short tokens are broadcast. The texts are dealt into
     ``syncs`` shares; for each, every task trains a copy of the model on its part, and Spark averages the
-    changes row by row, weighted by use. Without any documents, the model knows no token.
+    changes row by row, weighted by use. The weights thus depend a little on how ``docs`` is partitioned;
+    the counts do not. Without any documents, the model knows no token.
     """
     spark, texts = docs.sparkSession, docs.select("doc_id", text_or_empty().alias("text"))
     counted = texts.select("text").mapInArrow(_count_tokens, "token string, count bigint")
