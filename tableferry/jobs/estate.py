@@ -19,8 +19,6 @@ def _of_a_school(column: str) -> tuple[ForeignKey]:
     return (ForeignKey((column,), "schools", ("cds_code",)),)
 
 
-_TEAM = ("district_id", "team_no")
-
 SPECS = {
     "schools": TableSpec(primary_key=("cds_code",), kinds={"charter": "boolean", "magnet": "boolean"}),
     "frpm": TableSpec(foreign_keys=_of_a_school("cds_code"), kinds={"charter_yn": "boolean"}),
@@ -31,6 +29,11 @@ SPECS = {
         utc_offsets={"submitted_at": "utc_offset_min"},
     ),
     "roster_export": TableSpec(foreign_keys=_of_a_school("cds_code"), row_number="row_no"),
+}
+
+# The staff and their teams are a database of their own.
+_TEAM = ("district_id", "team_no")
+STAFF_SPECS = {
     "staff": TableSpec(
         primary_key=("staff_id",),
         foreign_keys=(ForeignKey(_TEAM, "teams", _TEAM), ForeignKey(("mentor_id",), "staff", ("staff_id",))),

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 from tableferry.engines import POSTGRESQL
 from tableferry.execution import DEFAULT_WORKERS, labelled, run_each, small_frame, union_all
 from tableferry.functions.columns import columns_of_type
-from tableferry.jobs.estate import SCHOOL_TABLES, SPECS, Workspace, database
+from tableferry.jobs.estate import SCHOOL_TABLES, SPECS, STAFF_SPECS, Workspace, database
 from tableferry.language_model import LanguageModel, replaying
 from tableferry.migration import direct_copy
 from tableferry.migration.hops import column_drift, migrate_through
@@ -179,7 +179,8 @@ def refine_migration_plan(spark: SparkSession, data_dir: str, model: LanguageMod
 def migrate_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the staff and their teams, which refer to each other, and say what became of every row."""
     work = Workspace.create(spark, "migration")
-    migration = migrate_linked(database(spark, data_dir, "staff", "teams"), work.target(), work.path())
+    source = Database(read_tables(spark, data_dir, *STAFF_SPECS), STAFF_SPECS)
+    migration = migrate_linked(source, work.target(), work.path())
     keys = {"staff": ("staff_id", "0L"), "teams": ("district_id", "team_no")}
 
     def outcomes(table: str) -> DataFrame:
