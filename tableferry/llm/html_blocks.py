@@ -7,8 +7,8 @@ from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-# What the markup says about a part of the page.
-UNMARKED, ARTICLE, ARTICLE_HEADER, FORM, FURNITURE, HIDDEN = range(6)
+# What the markup says about a part of the page. An enclosed article is one that stands inside furniture.
+UNMARKED, ARTICLE, ARTICLE_HEADER, ENCLOSED_ARTICLE, FORM, FURNITURE, COMMENTS, HIDDEN = range(8)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -37,7 +37,7 @@ _ENDED_BY = {
 
 # Words that authors use in class names and ids.
 _COMMENT_WORDS = frozenset("comment comments discussion replies reply".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+_FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies copyright footer
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sidebar social
     sponsor sponsored subscribe""".split()
@@ -184,10 +184,13 @@ def _region(tag: str, attributes: dict[str, str], outer: int) -> int:
     # The id of a heading is usually made from its text, and says nothing about its purpose.
     names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}".split()
     words = {word.lower() for name in names if not _STATE_NAME.match(name) for word in _NAME_WORD.findall(name)}
-    telling = _COMMENT_WORDS if tag == "article" else _FURNITURE_WORDS
-    if outer == FURNITURE or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & telling:
+    if outer == COMMENTS or words & _COMMENT_WORDS:
+        return COMMENTS
+    if tag == "article":
+        return ENCLOSED_ARTICLE if outer in (FURNITURE, ENCLOSED_ARTICLE) else ARTICLE
+    if outer == FURNITURE or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
         return FURNITURE
-    if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names)):
+    if outer != ENCLOSED_ARTICLE and any(map(_ARTICLE_NAME.fullmatch, names)):
         return ARTICLE
     if tag == "header" or "header" in words:
         return ARTICLE_HEADER if outer in (ARTICLE, ARTICLE_HEADER) else FURNITURE

@@ -19,7 +19,15 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tableferry.llm.html_blocks import ARTICLE, ARTICLE_HEADER, HEADINGS, UNMARKED, Block, split_blocks
+from tableferry.llm.html_blocks import (
+    ARTICLE,
+    ARTICLE_HEADER,
+    ENCLOSED_ARTICLE,
+    HEADINGS,
+    UNMARKED,
+    Block,
+    split_blocks,
+)
 from tableferry.llm.stop_words import STOP_WORDS
 from tableferry.llm.texts import over_texts
 
@@ -42,16 +50,20 @@ class BlockRules:
 
     def main_text(self, html: str) -> str:
         """The blocks of a page that belong to its article, joined by empty lines."""
-        blocks = split_blocks(html)
-        article = _marked_article(blocks)
-        if not article:
-            labels = [self.label(block) if block.region == UNMARKED else BAD for block in blocks]
-            if GOOD in labels:
-                return "\n\n".join(block.text for block in _settled(blocks, labels, in_article=False))
-            # Without prose to start from, whatever is not furniture has to be the article.
-            article = [block for block in blocks if block.region == UNMARKED]
-        labels = [self.label(block, in_article=True) for block in article]
-        return "\n\n".join(block.text for block in _settled(article, labels, in_article=True))
+        return "\n\n".join(block.text for block in self.select(split_blocks(html)))
+
+    def select(self, blocks: Sequence[Block]) -> list[Block]:
+        """Both passes, over the marked article if the page has one, or else over the whole page."""
+        if article := _marked_article(blocks):
+            return self._select_within(article)
+        labels = [self.label(block) if block.region == UNMARKED else BAD for block in blocks]
+        # Without prose to start from, whatever is not furniture has to be the article. If nothing is
+        # left even then, the furniture has swallowed it, as a menu without an end tag does.
+        return (
+            list(_settled(blocks, labels, in_article=False))
+            or self._select_within([block for block in blocks if block.region == UNMARKED])
+            or self._select_within([block for block in blocks if block.region == ENCLOSED_ARTICLE])
+        )
 
     def label(self, block: Block, in_article: bool = False) -> str:
         """The first pass: what a block is, as far as can be told without its neighbours."""
@@ -65,6 +77,9 @@ class BlockRules:
             return AMBIGUOUS if in_article or block.tag in HEADINGS or block.tag in ("p", "pre") else BAD
         return GOOD if density >= self.high_stop_density and len(block.text) >= self.long_length else NEAR_GOOD
 
+    def _select_within(self, article: Sequence[Block]) -> list[Block]:
+        return list(_settled(article, [self.label(block, in_article=True) for block in article], in_article=True))
+
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """``pages`` with ``text`` in place of ``html``, row for row and without a shuffle.

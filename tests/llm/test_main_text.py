@@ -48,6 +48,12 @@ def test_furniture_goes_even_where_it_reads_like_prose():
     assert blocks_of(page) == ["Title", FIRST, "Short one.", "Related work", KEYWORDS, SECOND]
 
 
+def test_an_article_inside_furniture_counts_only_if_the_page_has_nothing_else():
+    swallowed = f"<nav>{MENU}<article><p>{FIRST}</article><div id=comments><article>{OTHER}</article></div>"
+    assert blocks_of(swallowed) == [FIRST]
+    assert blocks_of(f"<p>{SECOND}</p>{swallowed}") == [SECOND]
+
+
 def test_references_white_space_and_breaks():
     page = "\ufeff<p> a&nbsp;&amp;amp;\n\tb&#x1F600;<b>c</b>&lt;p&gt;<br>d<br> <br>e &#" + "9" * 5000 + "; 1 < 2"
     assert blocks_of(page) == ["a &amp; b😀c<p> d", "e \ufffd 1 < 2"]
