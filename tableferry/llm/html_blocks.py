@@ -53,13 +53,22 @@ _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 @dataclass(frozen=True)
 class Block:
-    """``parent`` numbers the element around the block's own, so that siblings can be recognised."""
+    """A run of text and its place in the page.
+
+    ``parent`` numbers the element around the block's own, and ``article`` the innermost ``<article>``
+    around it, or is 0. ``level`` counts the elements that enclose the block, its own included, and
+    ``shared_level`` those that also enclose the block before it. Inline elements and sections are not
+    counted, since they divide a text and do not set one apart.
+    """
 
     text: str
     link_density: float
     tag: str
     region: int
     parent: int
+    article: int
+    level: int
+    shared_level: int
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -78,16 +87,18 @@ class _Element:
     number: int
     region: int
     block_depth: int
+    article: int
+    level: int
 
 
 class _Splitter(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [_Element("", 0, UNMARKED, 0)]
+        self._open = [_Element("", 0, UNMARKED, 0, 0, 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
-        self._elements = self._linked_characters = 0
+        self._elements = self._linked_characters = self._shared_level = 0
         self._in_link = self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -104,8 +115,16 @@ class _Splitter(HTMLParser):
             self._in_link = "href" in attributes
         self._elements += 1
         self._depths[tag].append(len(self._open))
-        block_depth = len(self._open) if tag in _BLOCK_TAGS and not self._in_hidden_inline() else outer.block_depth
-        self._open.append(_Element(tag, self._elements, _region(tag, attributes, outer.region), block_depth))
+        is_block = tag in _BLOCK_TAGS and not self._in_hidden_inline()
+        element = _Element(
+            tag,
+            self._elements,
+            _region(tag, attributes, outer.region),
+            block_depth=len(self._open) if is_block else outer.block_depth,
+            article=self._elements if tag == "article" else outer.article,
+            level=outer.level + (is_block and tag != "section"),
+        )
+        self._open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -144,7 +163,9 @@ class _Splitter(HTMLParser):
             depth = self._open[-1].block_depth
             element, parent = self._open[depth], self._open[max(depth - 1, 0)]
             density = self._linked_characters / sum(map(str.isalnum, text)) if self._linked_characters else 0.0
-            self.blocks.append(Block(text, density, element.tag, element.region, parent.number))
+            place = parent.number, element.article, element.level, self._shared_level
+            self.blocks.append(Block(text, density, element.tag, element.region, *place))
+            self._shared_level = element.level
         self._parts, self._linked_characters, self._after_break = [], 0, False
 
     def _or_page_end(self, end: int) -> int:
@@ -168,6 +189,7 @@ class _Splitter(HTMLParser):
             tag = self._open.pop().tag
             self._depths[tag].pop()
             self._in_link &= tag != "a"
+        self._shared_level = min(self._shared_level, self._open[-1].level)
 
 
 def _region(tag: str, attributes: dict[str, str], outer: int) -> int:

@@ -6,15 +6,16 @@ from Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (
 
 Comments and adverts read like prose, and tables do not, so densities alone cannot place them. Markup
 therefore narrows the field: blocks that it shows to be page furniture are ruled out, and inside a
-marked article doubt counts in a block's favour.
+marked article doubt counts in a block's favour. Where no name gives a part away, the page's shape does:
+the article is the element that holds the title and most of the prose, and comments follow their heading.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from tableferry.llm.html_blocks import (
     ARTICLE,
     ARTICLE_HEADER,
+    COMMENTS,
     ENCLOSED_ARTICLE,
     HEADINGS,
     UNMARKED,
@@ -34,6 +36,9 @@ from tableferry.llm.texts import over_texts
 GOOD, NEAR_GOOD, AMBIGUOUS, BAD = "good", "near good", "ambiguous", "bad"
 
 _WORD = re.compile(r"\w+")
+# Headings above reader comments, in the languages of the built-in stop words.
+_COMMENTS = "comments?|responses?|replies|reply|kommentare?|commentaires?|comentarios?"
+_COMMENTS_HEADING = re.compile(rf"(?i)(\d+ |reader |leave a )?(?:{_COMMENTS})( ?\(\d+\))? ?:?")
 
 
 @dataclass(frozen=True)
@@ -54,9 +59,12 @@ class BlockRules:
 
     def select(self, blocks: Sequence[Block]) -> list[Block]:
         """Both passes, over the marked article if the page has one, or else over the whole page."""
+        blocks = list(_with_comments_marked(blocks))
         if article := _marked_article(blocks):
             return self._select_within(article)
         labels = [self.label(block) if block.region == UNMARKED else BAD for block in blocks]
+        if titled := _titled_element(blocks, labels):
+            return list(_settled(blocks[titled], labels[titled], in_article=True))
         # Without prose to start from, whatever is not furniture has to be the article. If nothing is
         # left even then, the furniture has swallowed it, as a menu without an end tag does.
         return (
@@ -91,13 +99,68 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     return pages.withColumn("text", text).drop("html")
 
 
+def _with_comments_marked(blocks: Sequence[Block]) -> Iterator[Block]:
+    """The blocks, with those from a heading such as "3 comments" to the end of its parent marked as comments.
+
+    Between a title and its first paragraph, such a heading only announces them.
+    """
+    heading, after_text = None, False
+    for previous, block, following in zip([None, *blocks], blocks, [*blocks[1:], None]):
+        if heading and (block.shared_level < heading.level - 1 or (block.tag in HEADINGS and block.tag < heading.tag)):
+            heading = None
+        if not heading and after_text and _opens_comments(previous, block, following):
+            heading = block
+        after_text = block.tag == "p" or (after_text and block.tag != "h1")
+        yield replace(block, region=COMMENTS) if heading else block
+
+
+def _opens_comments(previous: Block, block: Block, following: Block | None) -> bool:
+    """Readers' comments come in elements of their own, unlike the paragraphs of a section about comments."""
+    if block.tag not in HEADINGS or block.tag == "h1" or not (words := _COMMENTS_HEADING.fullmatch(block.text)):
+        return False
+    if following and following.tag in ("p", "pre") and following.parent == block.parent:
+        return any(words.groups()) and previous.parent != block.parent
+    return True
+
+
+def _titled_element(blocks: Sequence[Block], labels: Sequence[str]) -> slice | None:
+    """The smallest element with the title and over half of the prose, unless it is the whole page.
+
+    The title is the last top heading before the middle of the prose, since a site's name may be one too.
+    """
+    prose = [0, *accumulate(len(block.text) * (label in (GOOD, NEAR_GOOD)) for block, label in zip(blocks, labels))]
+    titles = [
+        place
+        for place, block in enumerate(blocks)
+        if block.tag == "h1" and block.region == UNMARKED and 2 * prose[place] < prose[-1]
+    ]
+    if not titles:
+        return None
+    start, stop = titles[-1], titles[-1] + 1
+    for level in reversed(range(blocks[start].level)):
+        while start > 0 and blocks[start].shared_level >= level:
+            start -= 1
+        while stop < len(blocks) and blocks[stop].shared_level >= level:
+            stop += 1
+        if 2 * (prose[stop] - prose[start]) > prose[-1]:
+            break
+    return slice(start, stop) if stop - start < len(blocks) else None
+
+
 def _marked_article(blocks: Sequence[Block]) -> list[Block]:
-    """The blocks that markup places in the article, and a title that stands just before them."""
+    """The blocks that markup places in the article, and a title that stands just before them.
+
+    Teasers and replies are articles to HTML too. They go if another ``<article>`` has the title and a text.
+    """
     inside = [
         place
         for place, block in enumerate(blocks)
         if block.region == ARTICLE or (block.region == ARTICLE_HEADER and block.tag in HEADINGS)
     ]
+    with_title = {blocks[place].article for place in inside if blocks[place].tag == "h1"}
+    with_text = {blocks[place].article for place in inside if blocks[place].tag not in HEADINGS}
+    if stories := (with_title & with_text) - {0}:
+        inside = [place for place in inside if blocks[place].article in stories]
     before = blocks[: inside[0]][-1:] if inside else []
     titles = [block for block in before if block.tag == "h1" and block.region == UNMARKED]
     return titles + [blocks[place] for place in inside]

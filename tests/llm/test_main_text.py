@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -54,6 +55,43 @@ def test_an_article_inside_furniture_counts_only_if_the_page_has_nothing_else():
     assert blocks_of(f"<p>{SECOND}</p>{swallowed}") == [SECOND]
 
 
+@pytest.mark.parametrize("cell", ["div", "td"])
+def test_unnamed_prose_around_the_titled_element_goes(cell):
+    page = f"""<div class=x1><p>{OTHER}</div>{MENU}
+        <{cell} class=x2><div><h1>Title</h1></div><div><p>Opening.<p>{FIRST}<p>{SECOND}</div><ul><li>Last</ul></{cell}>
+        <{cell} class=x3><h3>About us</h3><p>{MEDIUM}</{cell}><div class=x4>© 2020</div>"""
+    assert blocks_of(page) == ["Title", "Opening.", FIRST, SECOND, "Last"]
+
+
+def test_a_lead_or_a_first_section_is_not_taken_for_the_whole_article():
+    lead = f"{MENU}<div><div><h1>Title</h1><p>{MEDIUM}</div><div><p>{FIRST}</div></div>{MENU}"
+    assert blocks_of(lead) == ["Title", MEDIUM, FIRST]
+    sections = f"{MENU}<div><section><h1>Title</h1><p>{FIRST}</section><section><p>{MEDIUM}</section></div>{MENU}"
+    assert blocks_of(sections) == ["Title", FIRST, MEDIUM]
+
+
+def test_teasers_and_replies_beside_the_titled_article_go():
+    page = f"""<main><div>{OTHER}</div><article><h1>Title</h1><p>{FIRST}</p><article><p>{OTHER}</article></article>
+        <article><h2>Read next</h2><p>{OTHER}</article></main>"""
+    assert blocks_of(page) == ["Title", FIRST]
+    assert blocks_of(f"<main><article><h1>Title</h1></article><p>{FIRST}</main>") == ["Title", FIRST]
+
+
+@pytest.mark.parametrize("heading", ["Comments", "12 responses", "Kommentare (2)", "Leave a reply", "Comentarios:"])
+@pytest.mark.parametrize("layout", ["<article>{}{}</article>", "<div>{}</div><div>{}</div>", "{}<section>{}</section>"])
+def test_reader_comments_are_known_by_their_heading(heading, layout):
+    comments = f"<h3>{heading}</h3>" + f"<div><b>A reader</b><p>{OTHER}</div>" * 3
+    assert blocks_of(layout.format(f"<h1>Title</h1><p>{FIRST}</p>", comments)) == ["Title", FIRST]
+
+
+def test_a_section_about_comments_stays_and_so_does_the_text_after_a_box_of_them():
+    plain = f"<article><p>{FIRST}<h2>Comments</h2><p>{SECOND}</article>"
+    sections = f"<article><section><p>{FIRST}</section><section><h2>Comments</h2><p>{SECOND}</section></article>"
+    assert blocks_of(plain) == blocks_of(sections) == [FIRST, "Comments", SECOND]
+    assert blocks_of(f"<article><p>{FIRST}<div><h3>1 comment</h3><p>{OTHER}</div><p>{SECOND}") == [FIRST, SECOND]
+    assert FIRST in blocks_of(f"<article><h1>Title</h1><h4>3 comments</h4><div><p>{FIRST}</div></article>")
+
+
 def test_references_white_space_and_breaks():
     page = "\ufeff<p> a&nbsp;&amp;amp;\n\tb&#x1F600;<b>c</b>&lt;p&gt;<br>d<br> <br>e &#" + "9" * 5000 + "; 1 < 2"
     assert blocks_of(page) == ["a &amp; b😀c<p> d", "e \ufffd 1 < 2"]
