@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from tableferry.execution import labelled, union_all
+from tableferry.execution import labelled, run_each, union_all
 from tableferry.functions.columns import columns_of_type
 from tableferry.jobs.estate import deliveries
 from tableferry.operators import keys, profiling
@@ -82,10 +82,12 @@ def infer_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test one- and two-column key candidates of four tables exactly, and propose the best for each."""
-    return union_all(
-        labelled(keys.infer_keys(rows, _KEY_CANDIDATES[name], max_columns=2), table_name=name)
-        for name, rows in read_tables(spark, data_dir, *_KEY_CANDIDATES).items()
-    )
+
+    def tested(name: str) -> DataFrame:
+        found = keys.infer_keys(read_table(spark, data_dir, name), _KEY_CANDIDATES[name], max_columns=2)
+        return labelled(found, table_name=name)
+
+    return union_all(run_each(spark, tested, _KEY_CANDIDATES))
 
 
 def shortlist_keys(spark: SparkSession, data_dir: str) -> DataFrame:

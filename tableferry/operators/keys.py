@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.execution import small_frame
@@ -63,31 +63,22 @@ def infer_keys(rows: DataFrame, columns: Sequence[str], max_columns: int = 1) ->
     """Test every set of up to ``max_columns`` of the columns exactly, and propose the best key.
 
     One row per ``candidate``, with ``null_rows``, ``distinct_values``, ``is_key`` and ``proposed``.
+    Sets are tested by size. If no value of a set repeats, none of a set that contains it does, so the
+    larger one is counted without a shuffle.
     """
     candidates = key_candidates(columns, max_columns)
-    names = [quoted(name) for name in columns]
-    values = rows.groupingSets([list(map(quoted, candidate)) for candidate in candidates], *names).agg(
-        F.grouping_id().alias("__left_out"), F.count("*").alias("__rows")
-    )
-    tests = []
-    for candidate in candidates:
-        left_out = int("".join("0" if name in candidate else "1" for name in columns), 2)
-        own = f"__left_out = {left_out}"
-        filled = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in candidate)
-        tests.append(
-            F.struct(
-                F.lit(",".join(candidate)).alias("candidate"),
-                F.expr(f"coalesce(sum(if({own} AND NOT ({filled}), __rows, 0)), 0) AS null_rows"),
-                F.expr(f"count_if({own} AND {filled}) AS distinct_values"),
-                F.expr(f"coalesce(every(NOT {own} OR ({filled} AND __rows = 1)), false) AS is_key"),
-            )
-        )
-    best = F.get(F.filter("tests", lambda test: test["is_key"]), 0)["candidate"]
-    return (
-        values.agg(F.array(*tests).alias("tests"))
-        .select(F.inline("tests"), best.alias("best"))
-        .withColumn("proposed", F.col("candidate").eqNullSafe(F.col("best")))
-        .drop("best")
+    total, *counts = rows.agg(F.count("*"), *[F.count_if(_is_filled(names)) for names in candidates]).first()
+    filled, distinct = dict(zip(candidates, counts, strict=True)), {}
+    for _, of_one_size in groupby(candidates, key=len):
+        unrepeated = [set(names) for names, count in distinct.items() if count == filled[names]]
+        if doubtful := [names for names in of_one_size if not any(part <= set(names) for part in unrepeated)]:
+            distinct |= _distinct_counts(rows, doubtful)
+    distinct = filled | distinct
+    found = [names for names in candidates if 0 < total == distinct[names]]
+    return small_frame(
+        rows.sparkSession,
+        [(",".join(key), total - filled[key], distinct[key], key in found, key in found[:1]) for key in candidates],
+        "candidate string, null_rows bigint, distinct_values bigint, is_key boolean, proposed boolean",
     )
 
 
@@ -114,3 +105,20 @@ def add_surrogate_key(rows: DataFrame, order_by: Sequence[str] = (), name: str =
     hashed = rows.withColumn("__hash", row_hash(rows))
     numbered = with_position(hashed, [*map(column, order_by), "__hash"], name)
     return numbered.select(*map(quoted, [name, *rows.columns]))
+
+
+def _distinct_counts(rows: DataFrame, candidates: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
+    """The number of distinct values without a null in each column set, from one scan."""
+    columns = list(dict.fromkeys(name for names in candidates for name in names))
+    sets = [list(map(quoted, names)) for names in candidates]
+    values = rows.groupingSets(sets, *map(quoted, columns)).agg(F.grouping_id().alias("__left_out"))
+
+    def count(names: tuple[str, ...]) -> Column:
+        left_out = int("".join("0" if name in names else "1" for name in columns), 2)
+        return F.count_if((F.col("__left_out") == left_out) & _is_filled(names))
+
+    return dict(zip(candidates, values.agg(*map(count, candidates)).first(), strict=True))
+
+
+def _is_filled(names: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))

@@ -22,8 +22,8 @@ from tableferry.operators.naming import sanitize_columns, valid_identifiers
 from tableferry.operators.preservation import check_preserved
 from tableferry.operators.sizing import SIZING_MEASURES, sized_type
 from tableferry.plans.type_map import map_column_types, table_definitions
-from tableferry.sources.catalog import catalog_of, describe_columns, primary_keys
 from tableferry.session import session_settings
+from tableferry.sources.catalog import catalog_of, describe_columns, primary_keys
 from tests.helpers import assert_rows, table
 
 
@@ -75,6 +75,23 @@ def test_a_key_is_unique_filled_and_preferably_named_like_one(spark):
     assert keys.propose_key(rows, ["shop_id", "rate"]) is None
 
 
+def test_sets_around_an_unrepeated_column_are_counted_without_grouping(spark, monkeypatch):
+    grouped, count = [], keys._distinct_counts
+    monkeypatch.setattr(keys, "_distinct_counts", lambda rows, sets: grouped.extend(sets) or count(rows, sets))
+    rows = table(spark, "id int, a string, b int", (1, "x", 1), (2, "x", 2), (None, "y", 1)).toDF("id", "a.a", "b")
+    expected = [
+        ("id", 1, 2, False, False),
+        ("a.a", 0, 2, False, False),
+        ("b", 0, 2, False, False),
+        ("id,a.a", 1, 2, False, False),
+        ("id,b", 1, 2, False, False),
+        ("a.a,b", 0, 3, True, True),
+    ]
+    assert_rows(keys.infer_keys(rows, rows.columns, max_columns=2), expected)
+    assert grouped == [("id",), ("a.a",), ("b",), ("a.a", "b")]
+    assert_rows(keys.infer_keys(rows.limit(0), ["id"]), [("id", 0, 0, False, False)])
+
+
 def test_identifiers_are_made_valid_and_distinct(spark):
     rows = table(spark, "a int, b int, c int, d int").toDF("2013-14 data", "a b", "A-b", "a_b_2")
     assert sanitize_columns(rows).columns == ["col_2013_14_data", "a_b", "A_b_2", "a_b_2_2"]
