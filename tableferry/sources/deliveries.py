@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.execution import small_frame
 from tableferry.functions.text import abbreviate
 
 RECORD_KEY = ("folder", "file_name", "record_no")
@@ -29,13 +30,19 @@ _CELL = rf"\G({_QUOTED}|[^,]*+),"
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The UTF-8 files under ``path`` as ``folder``, ``file_name``, ``file_text`` and ``written_at``.
 
-    Spark passes over files of zero bytes, so those give no row.
+    Spark lists a file of zero bytes but never opens it. Such a file has an empty text and no ``written_at``.
     """
-    return _as_deliveries(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    uris = small_frame(spark, [(uri,) for uri in files.inputFiles()], "uri string")
+    # The listing holds encoded addresses, whereas the reader gives plain paths.
+    plain = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    listed = uris.select(F.regexp_replace(plain, "^([^:/]+):///", "$1:/").alias("path"))
+    unopened = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    return _as_deliveries(files.unionByName(unopened, allowMissingColumns=True))
 
 
 def stream_deliveries(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """:func:`read_deliveries` as a stream, in which no file is too late."""
+    """:func:`read_deliveries` as a stream, in which no file is too late. A file of zero bytes gives no row."""
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, **ANY_FILE_AGE}
     reader = spark.readStream.format("binaryFile").options(**options)
     return _as_deliveries(

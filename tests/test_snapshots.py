@@ -127,6 +127,15 @@ def test_delivered_files_are_read_by_their_own_headers(spark, tmp_path):
     assert_rows(records, [(1, "1", huge.replace('""', '"')), (2, '5" nail', None), (1, None, "2")])
 
 
+def test_a_delivered_file_of_zero_bytes_has_a_row_like_any_other(spark, tmp_path):
+    texts = {"empty.csv": "", "a+b 100%.csv": "a\n1", "größe #1?.csv": "", "[x]%20.csv": "b"}
+    (folder := tmp_path / "first + second").mkdir()
+    for name, text in {**texts, "_SUCCESS": ""}.items():
+        (folder / name).write_text(text)
+    files = read_deliveries(spark, str(tmp_path)).drop("written_at")
+    assert_rows(files, [(f"file:{folder}", name, text) for name, text in texts.items()])
+
+
 @pytest.mark.parametrize("name", ["..", "_hidden", "a/b", "a*[b]", "~2e~", "größe"])
 def test_table_names_cannot_escape_their_folder(folder, name):
     (folder.named(name) / "file").write_text(name)
