@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import socket
 import sqlite3
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
@@ -53,7 +55,7 @@ class SqliteFileTarget(BatchTarget):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(_mounted(Location(spark, path)))
-        Path(self.path).parent.mkdir(parents=True, exist_ok=True)
+        _make_shared(spark, Path(self.path).parent)
         connect = partial(sqlite3.connect, self.path, timeout=_LOCK_WAIT_SECONDS)
         super().__init__(spark, connect, SQLITE, partial(scan_sqlite, spark, [self.path]))
 
@@ -106,10 +108,10 @@ class SqliteTarget(FolderTarget):
 def write_sqlite(rows: DataFrame, folder: Location, table: TableDefinition, batch_size: int) -> DataFrame:
     """Add one plain file per partition to a mounted folder, and return the summary of :func:`load_batches`."""
     directory, load = _mounted(folder), uuid.uuid4().hex
+    _make_shared(folder.spark, directory)
     create = SQLITE.create_table(table).replace("CREATE TABLE", "CREATE TABLE IF NOT EXISTS", 1)
 
     def connect(partition: int) -> sqlite3.Connection:
-        directory.mkdir(parents=True, exist_ok=True)
         connection = sqlite3.connect(directory / f"part-{partition:05d}-{load}.sqlite", timeout=_LOCK_WAIT_SECONDS)
         connection.executescript(f"BEGIN; {create}; {CREATE_RECEIPTS}; COMMIT")
         return connection
@@ -158,6 +160,20 @@ def _mounted(folder: Location) -> Path:
     return Path(path)
 
 
+def _make_shared(spark: SparkSession, directory: Path) -> None:
+    """Create a folder, and have a task per core look for a new file in it, since a local disk has paths too."""
+    directory.mkdir(parents=True, exist_ok=True)
+    tasks = spark.sparkContext.defaultParallelism
+    with tempfile.NamedTemporaryFile(dir=directory, prefix=".probe-") as probe:
+        look = partial(_host_if_missing, path=probe.name)
+        if blind := spark.range(tasks, numPartitions=tasks).mapInArrow(look, "host string").collect():
+            raise MigrationError(f"{directory} is not shared: a task on {blind[0].host} does not see its files")
+
+
+def _host_if_missing(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"host": [socket.gethostname()]}) for _ in batches if not Path(path).exists())
+
+
 def _with_text(rows: DataFrame, unless: tuple[type, ...]) -> DataFrame:
     def as_text(field: T.StructField) -> Column:
         value = column(field.name)

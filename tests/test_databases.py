@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import sqlite3
 from dataclasses import replace
 from datetime import UTC, date, datetime
@@ -24,7 +25,7 @@ from tableferry.sinks.batches import CREATE_RECEIPTS, BatchTarget, BatchWriter,
 from tableferry.sinks.connector import ConnectorTarget
 from tableferry.sinks.folder import FolderTarget
 from tableferry.sinks.jdbc import JdbcTarget
-from tableferry.sinks.sqlite import SqliteTarget
+from tableferry.sinks.sqlite import SqliteFileTarget, SqliteTarget, write_sqlite
 from tableferry.sources.catalog import catalog_of
 from tableferry.sources.connector import Connector
 from tableferry.sources.jdbc import JdbcConnection, embedded_database
@@ -334,3 +335,15 @@ def test_declared_limits_reach_the_catalog_the_target_and_the_quarantine(spark,
     assert_rows(database.scan("t"), [("abc", None, None)])
     reasons = migration.conversion.quarantine("t").select("n", "rejection_reasons")
     assert_rows(reasons, [(1, ["too_long:code"]), (2, ["null_value:code"])])
+
+
+@pytest.mark.skipif(not os.path.isdir("/proc/self/fd"), reason="needs a path that only one process can follow")
+def test_a_folder_that_tasks_cannot_see_is_refused_before_any_row_is_written(spark, tmp_path):
+    rows, descriptor = table(spark, ITEMS, (1, "a")), os.open(tmp_path, os.O_RDONLY)
+    private = Location(spark, f"/proc/self/fd/{descriptor}")
+    with pytest.raises(MigrationError, match="is not shared"):
+        write_sqlite(rows, private, TableDefinition("items", rows.schema), 10)
+    with pytest.raises(MigrationError, match="is not shared"):
+        SqliteFileTarget(spark, (private / "shop.sqlite").path)
+    os.close(descriptor)
+    assert not list(tmp_path.iterdir())
