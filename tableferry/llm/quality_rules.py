@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import labels_where, let
+from tableferry.llm.quantile_sketch import quantiles, roll_up, sketch
 from tableferry.llm.staging import saved
 from tableferry.llm.texts import WORD, text_or_empty
 from tableferry.operators.joins import Lookup
@@ -53,7 +54,7 @@ def judge_documents(
     signals: Sequence[Signal] = SIGNALS,
     spreads: float = 3.0,
     min_group_size: int = 50,
-    accuracy: int = 2000,
+    relative_error: float = 0.005,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
@@ -63,13 +64,14 @@ def judge_documents(
     the signals that lie more than ``spreads`` interquartile ranges outside the quartiles of the row's
     ``lang`` and ``source``. A row is ``kept`` if it has neither fault. A group with fewer than
     ``min_group_size`` texts borrows the quartiles of its language, or else those of the corpus. The
-    sketches cover all texts that have words, and err by at most ``1 / accuracy`` in rank.
+    sketches cover all texts that have words, overstate a quartile by at most ``relative_error``, and
+    give the same thresholds however ``docs`` is partitioned.
 
     A null text has no words, a null language or source is a group like any other, and a value right on
     a fence passes. Repeated rows are each counted and each judged.
     """
     measured = saved(_with_counts(docs.select("doc_id", *_GROUP, "text")).drop("text"), "text-counts")
-    judged = Lookup.of(group_quartiles(measured, signals, min_group_size, accuracy)).join_to(
+    judged = Lookup.of(group_quartiles(measured, signals, min_group_size, relative_error)).join_to(
         measured, _GROUP, "left", null_safe=True
     )
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
@@ -103,18 +105,29 @@ def _with_counts(docs: DataFrame) -> DataFrame:
     return docs.select("*", F.inline(counted))
 
 
-def group_quartiles(measured: DataFrame, signals: Sequence[Signal], min_group_size: int, accuracy: int) -> DataFrame:
-    """Per ``lang`` and ``source``, ``quartiles``: the lower and upper one of each signal that apply there."""
-    sketches = [F.percentile_approx(signal.value(), [0.25, 0.75], accuracy).alias(signal.name) for signal in signals]
+def group_quartiles(
+    measured: DataFrame, signals: Sequence[Signal], min_group_size: int, relative_error: float
+) -> DataFrame:
+    """Per ``lang`` and ``source``, ``quartiles``: the lower and upper one of each signal that apply there.
+
+    Texts are sketched once, in their own group. Languages and the corpus get merges of those sketches.
+    """
+    numbered = F.posexplode(F.array(*[signal.value() for signal in signals])).alias("signal", "value")
+    values = measured.where("n_words > 0").select(*_GROUP, numbered)
+    sketches = roll_up(sketch(values, [*_GROUP, "signal"], F.col("value"), relative_error), _GROUP)
+    by_signal = [
+        F.max(F.when(F.col("signal") == number, F.col("quantiles"))).alias(signal.name)
+        for number, signal in enumerate(signals)
+    ]
     levels = saved(
-        measured.where("n_words > 0")
-        .rollup(*_GROUP)
-        .agg(F.grouping_id().alias("level"), F.count("*").alias("texts"), F.struct(*sketches).alias("quartiles")),
+        quantiles(sketches, [0.25, 0.75])
+        .groupBy(*_GROUP, "level")
+        .agg(F.max("count").alias("texts"), F.struct(*by_signal).alias("quartiles")),
         "quartiles",
     )
     trusted = F.when(F.col("texts") >= min_group_size, F.col("quartiles"))
     languages = Lookup.of(levels.where("level = 1").select("lang", trusted.alias("of_language")))
-    of_corpus = levels.where("level = 3").select("quartiles").scalar()
+    of_corpus = levels.where("level = 2").select("quartiles").scalar()
     groups = languages.join_to(levels.where("level = 0"), ["lang"], "left", null_safe=True)
     return groups.select(*_GROUP, F.coalesce(trusted, "of_language", of_corpus).alias("quartiles"))
 
