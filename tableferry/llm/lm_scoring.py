@@ -11,17 +11,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.llm.arrays import list_array, row_sums, struct_array
+from tableferry.llm.averaging import UPDATES, averaged, changes
 from tableferry.llm.maxent import Examples, MaxEnt
 from tableferry.llm.staging import broadcast, saved
 from tableferry.llm.texts import CodedWords, over_texts, pieces, places_in, text_or_empty
@@ -32,8 +31,6 @@ END = ""
 _MAX_LISTED_WORD_BYTES = 64
 _CONTEXT_WORDS = 512
 _TEXT_BYTES_AT_ONCE = 2**22
-_ROWS_PER_BLOCK = 256
-_UPDATES = "block int, visits binary, moves binary"
 _PARTIAL_SCORES = "n_tokens bigint, n_known bigint, log_counts double, log_rest double, unlisted array<string>"
 
 
@@ -112,6 +109,7 @@ def fit_language_model(
     hash_bits: int = 15,
     listed_tokens: int = 2**18,
     syncs: int = 2,
+    fan_in: int = 1024,
     seed: int = 0,
 ) -> LanguageModel:
     """Count and train on every token of ``docs``, once. Repeated rows count each time.
@@ -119,8 +117,8 @@ def fit_language_model(
     There are ``classes`` classes of as many slots, and ``2 ** hash_bits`` rows of weights per feature.
     Besides the weights, at most ``listed_tokens`` short tokens are broadcast. The texts are dealt into
     ``syncs`` shares; for each, every task trains a copy of the model on its part, and Spark averages the
-    changes row by row, weighted by use. The weights thus depend a little on how ``docs`` is partitioned;
-    the counts do not. Without any documents, the model knows no token.
+    changes row by row, weighted by use and ``fan_in`` copies at a time. The weights thus depend a little on
+    how ``docs`` is partitioned; the counts do not. Without any documents, the model knows no token.
     """
     spark, texts = docs.sparkSession, docs.select("doc_id", text_or_empty().alias("text"))
     counted = texts.select("text").mapInArrow(_count_tokens, "token string, count bigint")
@@ -132,7 +130,7 @@ def fit_language_model(
     maxent = MaxEnt.untrained(masses, classes, hash_bits)
     for sync in range(syncs):
         share = texts.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(syncs)) == sync)
-        maxent = _trained(maxent, share.select("text"), vocabulary, seed + sync)
+        maxent = _trained(maxent, share.select("text"), vocabulary, fan_in, seed + sync)
     return LanguageModel(counts, train_tokens, distinct_tokens, masses, vocabulary, broadcast(spark, maxent))
 
 
@@ -176,22 +174,12 @@ def _slot_masses(counts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> np.nda
     return masses
 
 
-def _trained(maxent: MaxEnt, texts: DataFrame, vocabulary: Broadcast[Vocabulary], seed: int) -> MaxEnt:
+def _trained(maxent: MaxEnt, texts: DataFrame, vocabulary: Broadcast[Vocabulary], fan_in: int, seed: int) -> MaxEnt:
     start = broadcast(texts.sparkSession, maxent)
-    averaged = (
-        texts.mapInArrow(lambda batches: _train_copy(batches, start.value, vocabulary.value, seed), _UPDATES)
-        .repartition("block")
-        .sortWithinPartitions("block")
-        .mapInArrow(_average_blocks, _UPDATES)
-        .toArrow()
-    )
+    updates = texts.mapInArrow(lambda batches: _train_copy(batches, start.value, vocabulary.value, seed), UPDATES)
+    trained = averaged(maxent, updates, texts.rdd.getNumPartitions(), fan_in)
     start.unpersist()
-    weights, visits = maxent.weights.copy(), maxent.visits.copy()
-    for block, new_visits, moves in _read_updates(averaged.to_batches()):
-        rows = slice(block * _ROWS_PER_BLOCK, (block + 1) * _ROWS_PER_BLOCK)
-        weights[rows] += moves
-        visits[rows] += new_visits
-    return replace(maxent, weights=weights, visits=visits)
+    return trained
 
 
 def _train_copy(
@@ -200,31 +188,7 @@ def _train_copy(
     copy, random = replace(start, weights=start.weights.copy(), visits=start.visits.copy()), np.random.default_rng(seed)
     for piece in pieces(batches, _TEXT_BYTES_AT_ONCE):
         copy.learn(vocabulary.read(piece["text"])[2], random)
-    visits, moves = copy.visits - start.visits, copy.weights - start.weights
-    for block in np.unique(np.flatnonzero(visits) // _ROWS_PER_BLOCK).tolist():
-        rows = slice(block * _ROWS_PER_BLOCK, (block + 1) * _ROWS_PER_BLOCK)
-        yield _update(block, visits[rows], moves[rows])
-
-
-def _average_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold the tasks' updates as they stream past. The average is as far along as the busiest copy was."""
-    for block, updates in groupby(_read_updates(batches), key=itemgetter(0)):
-        most = total = weighted = 0
-        for _, visits, moves in updates:
-            most, total, weighted = np.maximum(most, visits), total + visits, weighted + visits[:, None] * moves
-        yield _update(block, most, weighted / np.maximum(total, 1)[:, None])
-
-
-def _update(block: int, visits: np.ndarray, moves: np.ndarray) -> pa.RecordBatch:
-    arrays = {"visits": [visits.astype("<u4").tobytes()], "moves": [moves.astype("<f2").tobytes()]}
-    return pa.record_batch({"block": pa.array([block], pa.int32()), **arrays})
-
-
-def _read_updates(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for block, visits, moves in zip(*batch.columns, strict=True):
-            counts = np.frombuffer(visits.as_py(), "<u4").astype(np.int64)
-            yield block.as_py(), counts, np.frombuffer(moves.as_py(), "<f2").reshape(len(counts), -1)
+    yield from changes(start, copy, TaskContext.get().partitionId())
 
 
 def _partial_scores(texts: pa.Array, vocabulary: Vocabulary, maxent: MaxEnt, masses: np.ndarray) -> pa.StructArray:

@@ -6,11 +6,14 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tableferry.llm import jobs
+from tableferry.llm.averaging import averaged, changes
 from tableferry.llm.lm_scoring import fit_language_model
 from tableferry.llm.maxent import Examples, MaxEnt
 from tests.llm.corpora import ODD_ROWS, documents, prose, spaced_words, stored_rows
@@ -62,6 +65,20 @@ def test_word_order_is_learned_across_tasks_and_across_a_gap(spark):
     assert agreeing.score > random_order.score + 100
 
 
+@pytest.mark.parametrize(("expected_copies", "fan_in"), [(7, 2), (7, 1024), (3, 2)])
+def test_any_tree_gives_the_mean_of_the_copies_weighted_by_use(spark, as_on_a_cluster, expected_copies, fan_in):
+    generator, start = np.random.default_rng(0), MaxEnt.untrained(np.ones(16), width=4, hash_bits=8)
+    # Counts so high that their sums pass 32 bits, and rows that some or all copies leave alone.
+    visits = generator.integers(0, 2**32, (7, 1024)) * (generator.random((7, 1024)) < 0.4)
+    moves = generator.uniform(-1, 1, (7, 1024, 4)) * (visits > 0)[..., None]
+    copies = [replace(start, weights=moved, visits=used) for moved, used in zip(moves, visits, strict=True)]
+    batches = [batch for number, copy in enumerate(copies) for batch in changes(start, copy, number)]
+    mean = averaged(start, spark.createDataFrame(pa.Table.from_batches(batches)), expected_copies, fan_in)
+    by_hand = (visits[..., None] * moves).sum(axis=0) / np.maximum(visits.sum(axis=0), 1)[:, None]
+    assert np.allclose(mean.weights, by_hand, atol=2e-3)
+    assert np.array_equal(mean.visits, visits.max(axis=0))
+
+
 def test_probabilities_add_up_to_one_in_any_context():
     generator = np.random.default_rng(0)
     model = MaxEnt.untrained(generator.integers(0, 50, 16).astype(float), width=4, hash_bits=8)
