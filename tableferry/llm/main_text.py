@@ -126,7 +126,8 @@ def _opens_comments(previous: Block, block: Block, following: Block | None) -> b
 def _titled_element(blocks: Sequence[Block], labels: Sequence[str]) -> slice | None:
     """The smallest element with the title and over half of the prose, unless it is the whole page.
 
-    The title is the last top heading before the middle of the prose, since a site's name may be one too.
+    The title is the last top heading before the middle of the prose. If a bad block, such as a menu,
+    stands between that heading and the text below it, the heading may be the site's name and is not trusted.
     """
     prose = [0, *accumulate(len(block.text) * (label in (GOOD, NEAR_GOOD)) for block, label in zip(blocks, labels))]
     titles = [
@@ -136,6 +137,9 @@ def _titled_element(blocks: Sequence[Block], labels: Sequence[str]) -> slice | N
     ]
     if not titles:
         return None
+    below = labels[titles[-1] :]
+    if BAD in below[: below.index(GOOD if GOOD in below else NEAR_GOOD)]:
+        return None
     start, stop = titles[-1], titles[-1] + 1
     for level in reversed(range(blocks[start].level)):
         while start > 0 and blocks[start].shared_level >= level:

@@ -61,6 +61,7 @@ def test_unnamed_prose_around_the_titled_element_goes(cell):
         <{cell} class=x2><div><h1>Title</h1></div><div><p>Opening.<p>{FIRST}<p>{SECOND}</div><ul><li>Last</ul></{cell}>
         <{cell} class=x3><h3>About us</h3><p>{MEDIUM}</{cell}><div class=x4>© 2020</div>"""
     assert blocks_of(page) == ["Title", "Opening.", FIRST, SECOND, "Last"]
+    assert blocks_of(f"Sign in{MENU}<{cell}><h1>Title</h1><p>{MEDIUM}</{cell}>{MENU}© 2020") == ["Title", MEDIUM]
 
 
 def test_a_lead_or_a_first_section_is_not_taken_for_the_whole_article():
@@ -70,6 +71,11 @@ def test_a_lead_or_a_first_section_is_not_taken_for_the_whole_article():
     assert blocks_of(sections) == ["Title", FIRST, MEDIUM]
 
 
+def test_a_site_name_above_the_menu_is_not_the_title():
+    page = f"<div><div><h1>Site</h1>Since 1999</div>{MENU}<div><h2>Title</h2><p>{FIRST}</div>{MENU}</div>© 2020"
+    assert blocks_of(page) == ["Title", FIRST]
+
+
 def test_teasers_and_replies_beside_the_titled_article_go():
     page = f"""<main><div>{OTHER}</div><article><h1>Title</h1><p>{FIRST}</p><article><p>{OTHER}</article></article>
         <article><h2>Read next</h2><p>{OTHER}</article></main>"""
