@@ -89,6 +89,12 @@ def csv_records(files: DataFrame, columns: Sequence[str], keep_empty_files: bool
     return records.select("folder", "file_name", F.expr("index + 1L AS record_no"), *cells)
 
 
+def record_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The first cells of each ``record`` as text under ``names``. One that is empty or absent is null."""
+    cells = [F.nullif(_unquoted(F.get("cells", place)), F.lit("")).alias(name) for place, name in enumerate(names)]
+    return records.select(_raw_cells(F.col("record")).alias("cells")).select(*cells)
+
+
 def fit_row_width(files: DataFrame) -> DataFrame:
     """Every record's ``cells``, padded with nulls or cut to the header, with ``cells_found`` before that."""
     records = files.withColumn("header_width", F.size(header_names(F.col("file_text")))).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -14,10 +15,12 @@ from hypothesis import strategies as st
 
 from tableferry.errors import STATEMENT_ERRORS, MigrationError, MissingInputError, VerificationError
 from tableferry.model import Database, ForeignKey, TableSpec
+from tableferry.session import session_settings
 from tableferry.snapshots.csv_files import read_csv, write_csv
 from tableferry.snapshots.snapshot import export_snapshot, open_snapshot
 from tableferry.sources.csv_folder import read_csv_folder
 from tableferry.sources.deliveries import csv_records, read_deliveries
+from tableferry.sources.split_csv import data_records
 from tableferry.storage import scratch_folder, shared_folder, unescaped
 from tests.helpers import assert_rows, table
 
@@ -118,6 +121,41 @@ def test_a_csv_folder_is_read_as_text_with_ragged_records_fitted(spark, tmp_path
     assert_rows(tables["names"], [(" Zeb ",)])
 
 
+def small_blocks(spark, size):
+    return session_settings(
+        spark, {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    )
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_share_one_export_with_quoted_line_breaks(spark, tmp_path, line_end):
+    texts = ["".join(parts) for length in range(5) for parts in product('\r\n",é', repeat=length)]
+    values = [*zip(texts, reversed(texts)), ('a,"b"\n' * 2000, "c" * 5000), *[("last", "\x00\\")] * 2]
+    with (tmp_path / "notes.csv").open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("cells", "a.b"), *values])
+    with small_blocks(spark, 2000):
+        notes = read_csv_folder(spark, str(tmp_path)).tables["notes"]
+        assert notes.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert_rows(notes, [(first or None, second or None) for first, second in values])
+    assert (notes.columns, notes.count()) == (["cells", "a.b"], len(values))
+
+
+def test_each_part_loses_its_header_and_a_stray_quote_is_data(spark, tmp_path):
+    (tmp_path / "first.csv").write_bytes(b"\n" * 12 + b'"a long\nand broken\nname",b\n5" nail,1\n\r\n2,"x\n\ny"')
+    (tmp_path / "second.csv").write_bytes(b"a,b\r\na,b\r\n")
+    (tmp_path / "third.csv").write_bytes(b"")
+    expected = [('5" nail,1',), ('2,"x\n\ny"',), ("a,b",)]
+    assert_rows(data_records(spark, str(tmp_path)), expected)
+    with small_blocks(spark, 8):
+        assert_rows(data_records(spark, str(tmp_path)), expected)
+
+
+def test_an_export_that_was_cut_off_inside_a_cell_is_refused(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('a,b\n1,"never closed\n2,3\n')
+    with pytest.raises(MigrationError, match="ends inside a quoted cell"):
+        read_csv_folder(spark, str(tmp_path))
+
+
 def test_delivered_files_are_read_by_their_own_headers(spark, tmp_path):
     huge = 'x""\n' * 100_000
     for name, text in {"one": f'a,b\r\n1,"{huge}"\r\n\r\n5" nail\r\n', "two": "b,c\n2,3"}.items():
