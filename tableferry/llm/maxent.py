@@ -76,11 +76,15 @@ class MaxEnt:
 
     def log_probabilities(self, examples: Examples) -> np.ndarray:
         """The natural log of each token's probability of falling in its slot."""
-        parts = [np.zeros(0)]
+        # The weights stand still, so each is exponentiated once and a token costs only products.
+        priors, factors, parts = np.exp(self.priors), np.exp(self.weights), [np.zeros(0)]
         for batch in examples.batches():
-            _, outcomes, chances = self._predict(batch)
-            chosen = np.log(chances[np.arange(len(outcomes)), outcomes].astype(np.float64))
-            parts.append(chosen.reshape(2, -1).sum(axis=0))
+            decisions, rows, outcomes = self._decisions(batch)
+            odds = priors.take(decisions, axis=0)
+            for of_feature in rows:
+                odds *= factors.take(of_feature, axis=0)
+            of_class, of_slot = (odds.take(outcomes) / np.einsum("ij->i", odds)).reshape(2, -1)
+            parts.append(np.log(of_class.astype(np.float64) * of_slot))
         return np.concatenate(parts)
 
     def learn(self, examples: Examples, random: np.random.Generator) -> None:
@@ -89,33 +93,40 @@ class MaxEnt:
         A row's step shrinks as its ``visits`` grow, and no batch can move a row far, however many of
         its tokens share it.
         """
-        # Seen as complex numbers, weights are scattered two at a time.
-        paired, pairs = self.weights.view(np.complex64).ravel(), self.weights.shape[1] // 2
-        columns = np.tile(np.arange(pairs), 2 * _BATCH_TOKENS)
+        # A broadcast array has a copy of numpy's type, on which ``add.at`` is many times slower than on the original.
+        flat, visits, width = self.weights.view(np.float32).ravel(), self.visits.view(np.int64), self.weights.shape[1]
         for batch in examples.shuffled(random).batches():
-            rows, outcomes, gradient = self._predict(batch)
-            gradient[np.arange(len(outcomes)), outcomes] -= 1
-            for of_feature in rows:
-                before = self.visits[of_feature]
-                np.add.at(self.visits, of_feature, 1)
-                sharing = (self.visits[of_feature] - before).astype(np.float32)
-                rates = _LEARNING_RATE / np.sqrt(1 + before.astype(np.float32) / _PATIENCE)
-                moves = gradient * -np.minimum(rates, _MAX_MOVE / sharing)[:, None]
-                places = np.repeat(pairs * of_feature, pairs)
-                places += columns[: len(places)]
-                np.add.at(paired, places, moves.view(np.complex64).ravel())
-
-    def _predict(self, batch: Examples) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Weight rows, true outcomes and softmax of each token's class decision, then of each slot decision."""
+            decisions, rows, outcomes = self._decisions(batch)
+            gradient = self._gradient(decisions, rows, outcomes)
+            before = visits.take(rows)
+            np.add.at(visits, rows.ravel(), 1)
+            sharing = (visits.take(rows) - before).astype(np.float32)
+            rates = _LEARNING_RATE / np.sqrt(1 + before.astype(np.float32) / _PATIENCE)
+            # One feature at a time, its rows stay in the cache from their first column to their last.
+            for firsts, steps in zip(width * rows, -np.minimum(rates, _MAX_MOVE / sharing), strict=True):
+                for column, slopes in enumerate(gradient):
+                    np.add.at(flat[column:], firsts, steps * slopes)
+
+    def _gradient(self, decisions: np.ndarray, rows: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+        """The softmax less the truth, with a row for each outcome and a column for each decision."""
+        scores = self.priors.take(decisions, axis=0)
+        for of_feature in rows:
+            scores += self.weights.take(of_feature, axis=0)
+        odds = np.exp(scores, out=scores)
+        totals = np.einsum("ij->i", odds)
+        odds.ravel()[outcomes] -= totals
+        return np.multiply(odds.T, 1 / totals, order="C")
+
+    def _decisions(self, batch: Examples) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's class decision, then each slot decision: its row of priors, its row of weights for
+        each feature, and the flat place of the true outcome among the scores of all these decisions.
+        """
         table_rows, width = self.weights.shape
-        classes, places = np.divmod(batch.slots, width)
+        classes = batch.slots // width
         decisions = np.concatenate((np.zeros_like(classes), classes + 1))
         hashes = (np.tile(batch.contexts, 2) + decisions.astype(np.uint32) * _CLASS_MULTIPLIER) * _MULTIPLIER
         rows_each = table_rows // len(FEATURES)
-        rows = (hashes >> np.uint32(33 - rows_each.bit_length())) + np.arange(0, table_rows, rows_each)[:, None]
-        scores = self.priors.take(decisions, axis=0)
-        for of_feature in rows:
-            scores += self.weights.take(of_feature, axis=0)
-        np.exp(scores, out=scores)
-        scores *= 1 / np.einsum("ij->i", scores)[:, None]
-        return rows, np.concatenate((classes, places)), scores
+        hashes >>= np.uint32(33 - rows_each.bit_length())
+        hashes += np.arange(0, table_rows, rows_each, dtype=np.uint32)[:, None]
+        outcomes = np.concatenate((classes, batch.slots - width * classes))
+        return decisions, hashes.astype(np.intp), np.arange(0, width * len(outcomes), width) + outcomes

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -92,6 +93,17 @@ def test_probabilities_add_up_to_one_in_any_context():
     assert np.array_equal(examples.contexts[:, 0], examples.contexts[:, 5000])
 
 
+def test_one_step_follows_the_gradient_also_after_a_broadcast():
+    model = pickle.loads(pickle.dumps(MaxEnt.untrained(np.ones(16), width=4, hash_bits=8)))
+    model.learn(Examples.of(np.array([1]), np.array([6]), np.array([0, 1])), np.random.default_rng(0))
+    # Slot 6 is place 2 of class 1. Each of the four features has one row for either decision.
+    rising, falling = 0.15 * 0.75, -0.15 * 0.25
+    expected = [[falling, falling, rising, falling]] * 4 + [[falling, rising, falling, falling]] * 4
+    assert np.allclose(sorted(model.weights[model.visits > 0].tolist()), expected)
+    assert model.visits.sum() == 8
+    assert not model.weights[model.visits == 0].any()
+
+
 def test_a_model_of_nothing_still_scores(spark):
     model, rows = fit_language_model(documents(spark, [])), [(1, "a b"), (2, None)]
     found = model.score(documents(spark, rows)).collect()
