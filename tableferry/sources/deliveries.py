@@ -32,13 +32,13 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
     Spark lists a file of zero bytes but never opens it. Such a file has an empty text and no ``written_at``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    uris = small_frame(spark, [(uri,) for uri in files.inputFiles()], "uri string")
-    # The listing holds encoded addresses, whereas the reader gives plain paths.
-    plain = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    listed = uris.select(F.regexp_replace(plain, "^([^:/]+):///", "$1:/").alias("path"))
-    unopened = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-    return _as_deliveries(files.unionByName(unopened, allowMissingColumns=True))
+    files = _files_under(spark, path)
+    return _as_deliveries(files.unionByName(_unopened(files), allowMissingColumns=True))
+
+
+def empty_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Those of :func:`read_deliveries` that have zero bytes. No file is opened to find them."""
+    return _as_deliveries(_unopened(_files_under(spark, path)))
 
 
 def stream_deliveries(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
@@ -165,6 +165,19 @@ def sample_records(files: DataFrame, count: int = 5, cell_width: int = 200, tail
     )
 
 
+def _files_under(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
+def _unopened(files: DataFrame) -> DataFrame:
+    uris = small_frame(files.sparkSession, [(uri,) for uri in files.inputFiles()], "uri string")
+    # The listing holds encoded addresses, whereas the reader gives plain paths.
+    plain = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    listed = uris.select(F.regexp_replace(plain, "^([^:/]+):///", "$1:/").alias("path"))
+    unopened = listed.join(files.select("path"), "path", "left_anti")
+    return unopened.withColumns({"content": F.lit(b""), "modificationTime": F.lit(None).cast("timestamp")})
+
+
 def _as_deliveries(files: DataFrame) -> DataFrame:
     return files.select(
         F.regexp_extract("path", "(.*)/", 1).alias("folder"),

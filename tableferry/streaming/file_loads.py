@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tableferry.execution import small_frame
 from tableferry.operators.constraints import is_rejected
 from tableferry.plans.conversions import VERDICT_COLUMNS, convert_table
 from tableferry.plans.plan import TablePlan
-from tableferry.sources.deliveries import RECORD_KEY, csv_records
+from tableferry.sources.deliveries import RECORD_KEY, csv_records, empty_deliveries, stream_deliveries
 from tableferry.storage import Location
 from tableferry.streaming.runs import StreamRun, catch_up, start
 
+_FILE_NAMES = "folder string, file_name string"
+
 
 @dataclass(frozen=True)
 class FileLoader:
@@ -41,6 +44,15 @@ class FileLoader:
         writer = records.writeStream.format("parquet").partitionBy("outcome").option("path", self._records_dir)
         return catch_up(start(writer, self.progress_dir))
 
+    def follow(self, path: str, files_per_batch: int = 1000) -> StreamRun:
+        """:meth:`run` on the files under a folder, each of which must be complete when it appears there.
+
+        A stream passes over files of zero bytes, so those reach the ledger from a listing.
+        """
+        empty = empty_deliveries(self.spark, path).select("folder", "file_name")
+        empty.subtract(self._listed_as_empty()).write.mode("append").parquet(self._empty_dir.path)
+        return self.run(stream_deliveries(self.spark, path, files_per_batch))
+
     def target(self) -> DataFrame:
         return self._records().where("outcome = 'loaded'").drop("outcome", *VERDICT_COLUMNS)
 
@@ -49,8 +61,8 @@ class FileLoader:
 
     def ledger(self) -> DataFrame:
         """One row per committed file with its counts and the number of its first rejected record."""
-        per_file = self._records().groupBy("folder", "file_name")
-        return per_file.agg(
+        records = self._records().unionByName(self._listed_as_empty(), allowMissingColumns=True)
+        return records.groupBy("folder", "file_name").agg(
             F.count("record_no").alias("records"),
             F.expr("count_if(outcome = 'loaded') AS loaded_rows"),
             F.expr("count_if(outcome = 'rejected') AS rejected_rows"),
@@ -60,6 +72,15 @@ class FileLoader:
     def _records(self) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(self._schema_file.read_json())).parquet(self._records_dir)
 
+    def _listed_as_empty(self) -> DataFrame:
+        if not self._empty_dir.exists():
+            return small_frame(self.spark, [], _FILE_NAMES)
+        return self.spark.read.schema(_FILE_NAMES).parquet(self._empty_dir.path)
+
+    @property
+    def _empty_dir(self) -> Location:
+        return Location(self.spark, self.output_dir) / "empty-files"
+
     @property
     def _records_dir(self) -> str:
         return f"{self.output_dir}/records"

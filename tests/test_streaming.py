@@ -93,6 +93,17 @@ def test_a_folder_of_csv_files_can_be_followed(spark, places, tmp_path):
     assert_rows(loader.target().select("inspection_id"), [(1,), (2,)])
 
 
+def test_a_followed_file_of_zero_bytes_is_in_the_ledger_once(spark, places, tmp_path):
+    arrivals, output, progress = places
+    loader = FileLoader(spark, INSPECTIONS, output, progress)
+    (tmp_path / "arrivals").mkdir()
+    for name, text in {"empty.csv": "", "filled.csv": "inspection_id\n1\n"}.items():
+        (tmp_path / "arrivals" / name).write_text(text)
+        loader.follow(arrivals)
+    assert_rows(loader.ledger().drop("folder"), [("empty.csv", 0, 0, 0, None), ("filled.csv", 1, 1, 0, None)])
+    assert_rows(loader.target().select("inspection_id"), [(1,)])
+
+
 def test_progress_counts_late_rows_and_no_batch_twice(spark, places, tmp_path):
     def at(minute, second=0):
         return datetime(2024, 3, 10, 9, minute, second, tzinfo=UTC)
