@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.model import Database
 from tableferry.sources.deliveries import record_cells
-from tableferry.sources.split_csv import data_records
+from tableferry.sources.split_csv import data_records, is_splittable
 from tableferry.storage import Location
 
 # Left unset, the character that escapes an escape would be NUL, and quoted cells would lose theirs.
@@ -19,8 +19,9 @@ def read_csv_folder(spark: SparkSession, path: str) -> Database:
     """Each ``<table>.csv``, or else ``<table>_cleaned.csv``, as a table of text under its header.
 
     No types are inferred, which would turn a code such as 0040 into a number. An empty cell is null,
-    short records are padded with nulls and long ones are cut. An export may be a folder of parts or
-    one file of any size, which many tasks share. One that ends inside a quoted cell is refused.
+    short records are padded with nulls and long ones are cut. An export may be a folder of parts,
+    each read by one task, or a file of any size. Many tasks share such a file, and refuse it if it ends
+    inside a quoted cell, unless its records end in a bare CR.
     """
     folder = Location(spark, path)
     stems = [name.removesuffix(".csv") for name in folder.children() if name.endswith(".csv")]
@@ -32,4 +33,6 @@ def _read_export(folder: Location, name: str) -> DataFrame:
     path = (folder / re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", name)).path
     # Spark's multi-line reader would take an escaped file name for a pattern when it looks for the header.
     header = folder.spark.read.options(**RFC_4180_READER).csv(path, multiLine=False).schema
-    return record_cells(data_records(folder.spark, path), header.names)
+    if (folder / name).is_file() and is_splittable(folder.spark, path):
+        return record_cells(data_records(folder.spark, path), header.names)
+    return folder.spark.read.schema(header).options(**RFC_4180_READER).csv(path, mode="PERMISSIVE")

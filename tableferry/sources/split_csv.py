@@ -24,6 +24,7 @@ from tableferry.execution import checkpoint
 # Whole cells, then a quoted one that is still open. A quote anywhere but at the start of a cell is data.
 _OPEN_CELL = r'"(?:[^"]++|"")*+'
 _ENDS_OPEN = rf'\A(?:(?:{_OPEN_CELL}"|(?!"))[^,]*+,)*+{_OPEN_CELL}\z'
+_HOLDS_BARE_RETURN = r'\A(?:"[^"]*+"|[^\r])*+\r(?!\z)'
 _BLANK_LINES = ("", "\r")
 _OUTLINES = "file bigint, block bigint, ends_open array<boolean>, begins_record array<boolean>"
 _PIECES = "file bigint, block bigint, origin bigint, text string"
@@ -32,10 +33,15 @@ _PIECES = "file bigint, block bigint, origin bigint, text string"
 Block = tuple[int, int]
 
 
+def is_splittable(spark: SparkSession, path: str) -> bool:
+    """Whether a file's records end in LF or CRLF, and not in a bare CR as those of old spreadsheets do."""
+    return spark.read.text(path, lineSep="\n").limit(1).where(F.col("value").rlike(_HOLDS_BARE_RETURN)).isEmpty()
+
+
 def data_records(spark: SparkSession, path: str) -> DataFrame:
     """The ``record`` column of all UTF-8 CSV files at ``path``, without each file's header or line ends.
 
-    An empty line is no record. A file that ends inside a quoted cell was cut off, and is refused.
+    Records end in LF or CRLF, and an empty line is none. A file that ends inside a quoted cell is refused.
     """
     line, has_quote = F.col("value"), F.col("value").contains('"')
     # Spark may cut files differently on each read, as executors come and go. The checkpoint fixes the blocks.

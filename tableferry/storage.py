@@ -37,6 +37,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()

@@ -150,6 +150,16 @@ def test_each_part_loses_its_header_and_a_stray_quote_is_data(spark, tmp_path):
         assert_rows(data_records(spark, str(tmp_path)), expected)
 
 
+def test_bare_returns_and_folders_of_parts_lose_no_record(spark, tmp_path):
+    (tmp_path / "parts.csv").mkdir()
+    contents = {"old.csv": b'"a",b\r1,2\r3,4\r', "parts.csv/0": b"a,b\r1,2\r", "parts.csv/1": b"a,b\n3,4\n"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    tables = read_csv_folder(spark, str(tmp_path)).tables
+    for name in ("old", "parts"):
+        assert_rows(tables[name], [("1", "2"), ("3", "4")])
+
+
 def test_an_export_that_was_cut_off_inside_a_cell_is_refused(spark, tmp_path):
     (tmp_path / "notes.csv").write_text('a,b\n1,"never closed\n2,3\n')
     with pytest.raises(MigrationError, match="ends inside a quoted cell"):
