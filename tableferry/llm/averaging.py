@@ -42,10 +42,10 @@ class _Update(NamedTuple):
 
 def changes(start: MaxEnt, trained: MaxEnt, copy: int) -> Iterator[pa.RecordBatch]:
     """What training did to the copy with this number, as :data:`UPDATES` of the blocks that it used."""
-    visits, moves = trained.visits - start.visits, trained.weights - start.weights
+    visits = trained.visits - start.visits
     for block in np.unique(np.flatnonzero(visits) // _ROWS_PER_BLOCK).tolist():
         rows = _rows_of(block)
-        yield _Update(block, copy, visits[rows], visits[rows], moves[rows]).to_batch()
+        yield _Update(block, copy, visits[rows], visits[rows], trained.weights[rows] - start.weights[rows]).to_batch()
 
 
 def averaged(start: MaxEnt, updates: DataFrame, copies: int, fan_in: int) -> MaxEnt:

@@ -2,8 +2,10 @@
 
 A text's tokens are its words, with A-Z in lower case, and one end. Every training token is counted in
 a distributed table. The most frequent have a slot of the model to themselves; the others share slots by
-their endings, each in proportion to its count plus one, and every shared slot keeps a count of one for
-words never seen. Untrained, the model is thus the add-one unigram model, and training adds the context.
+their endings, and further softmaxes choose among the words of a slot. So every training token is an outcome
+of its own, and is itself in a context, however rare it is. Its prior is its count plus one, and every shared
+slot keeps a count of one for words never seen. Untrained, the model is thus the add-one unigram model, and
+training adds the context.
 """
 
 from __future__ import annotations
@@ -11,35 +13,43 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tableferry.llm.arrays import list_array, row_sums, struct_array
+from tableferry.llm.arrays import bounds_of, list_array, row_sums, rows_at, struct_array
 from tableferry.llm.averaging import UPDATES, averaged, changes
-from tableferry.llm.maxent import Examples, MaxEnt
+from tableferry.llm.maxent import BACK_OFFS, FEATURES, Examples, MaxEnt
 from tableferry.llm.staging import broadcast, saved
-from tableferry.llm.texts import CodedWords, over_texts, pieces, places_in, text_or_empty
+from tableferry.llm.texts import CodedWords, byte_lengths, over_texts, pieces, places_in, text_or_empty
+from tableferry.llm.word_tree import WordTree
 from tableferry.operators.joins import spread_join
+from tableferry.operators.ordering import SavedOrder
+from tableferry.session import session_settings
 
 END = ""
 
 _MAX_LISTED_WORD_BYTES = 64
-_CONTEXT_WORDS = 512
 _TEXT_BYTES_AT_ONCE = 2**22
-_PARTIAL_SCORES = "n_tokens bigint, n_known bigint, log_counts double, log_rest double, unlisted array<string>"
+_LEAF_BYTES_AT_ONCE = 2**21
+_PARTLY_ENCODED = "text binary, unlisted array<struct<place: bigint, token: string>>"
+_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
+# Each step of training saves or collects its result, so Spark need not keep the step's shuffle.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent tokens in falling order, with their counts: what tasks know without a join."""
+    """The most frequent tokens in falling order, with their leaves: what tasks know without a join."""
 
     tokens: pa.Array
-    counts: np.ndarray
+    leaves: np.ndarray
     own_slots: int
     shared_slots: int
 
@@ -51,24 +61,17 @@ class Vocabulary:
         shared = self.own_slots + (endings.astype(np.int64) * 40503 >> 7) % self.shared_slots
         return ranks, np.where((ranks >= 0) & (ranks < self.own_slots), ranks, shared)
 
-    def read(self, texts: pa.Array) -> tuple[CodedWords, np.ndarray, Examples]:
-        """The tokens of some texts, the ranks of the distinct ones, and the examples that they make."""
-        tokens = _tokens(texts)
-        ranks, slots = self.look_up(tokens.distinct)
-        # In a context, a rare word is known by its slot, about which there is more to learn.
-        words = 1 + np.where((ranks >= 0) & (ranks < _CONTEXT_WORDS), ranks, _CONTEXT_WORDS + slots)
-        return tokens, ranks, Examples.of(words[tokens.codes], slots[tokens.codes], tokens.bounds)
-
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has a row for each of the ``distinct_tokens`` among the ``train_tokens``."""
+    """``counts`` has a row, with its ``leaf``, for each of the ``distinct_tokens`` among the ``train_tokens``."""
 
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
     slot_masses: np.ndarray
     vocabulary: Broadcast[Vocabulary]
+    tree: Broadcast[WordTree]
     maxent: Broadcast[MaxEnt]
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -76,29 +79,11 @@ class LanguageModel:
 
         Both scores are log10 probabilities of the whole text: under the add-one unigram model, and
         under this one. A null or empty text is its end alone. Null and repeated ids keep their own rows.
-        Counts of unlisted tokens come from a join, so only those tokens are shuffled.
         """
-        vocabulary, maxent, masses = self.vocabulary, self.maxent, self.slot_masses
-        partial = over_texts(
-            lambda texts: _partial_scores(texts, vocabulary.value, maxent.value, masses),
-            _PARTIAL_SCORES,
-            piece_bytes=_TEXT_BYTES_AT_ONCE,
-        )
-        scored = docs.select("doc_id", partial.alias("partial")).select("doc_id", "partial.*")
-        scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-        late = (
-            spread_join(scored.select("row", F.explode("unlisted").alias("token")), self.counts, ["token"])
-            .groupBy("row")
-            .agg(F.count("*").alias("late_known"), F.sum(F.log10(F.col("count") + 1)).alias("late_counts"))
-        )
-        log_counts = F.col("log_counts") + F.zeroifnull("late_counts")
-        log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
-        return scored.join(late, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.zeroifnull("late_known")).alias("n_known"),
-            (log_counts - log_total * F.col("n_tokens")).alias("base_score"),
-            (log_counts + F.col("log_rest")).alias("score"),
+        tree, maxent, total = self.tree, self.maxent, self.train_tokens + self.distinct_tokens + 1
+        return _encoded(docs, self.counts, self.vocabulary, tree).mapInArrow(
+            lambda batches: _scores(batches, tree.value, maxent.value, total),
+            T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(_SCORES)]),
         )
 
 
@@ -106,7 +91,7 @@ def fit_language_model(
     docs: DataFrame,
     *,
     classes: int = 16,
-    hash_bits: int = 15,
+    hash_bits: int = 17,
     listed_tokens: int = 2**18,
     syncs: int = 2,
     fan_in: int = 1024,
@@ -115,23 +100,31 @@ def fit_language_model(
     """Count and train on every token of ``docs``, once. Repeated rows count each time.
 
     There are ``classes`` classes of as many slots, and ``2 ** hash_bits`` rows of weights per feature.
-    Besides the weights, at most ``listed_tokens`` short tokens are broadcast. The texts are dealt into
+    At most ``listed_tokens`` short tokens are broadcast, and a join finds all others. The texts are dealt into
     ``syncs`` shares; for each, every task trains a copy of the model on its part, and Spark averages the
     changes row by row, weighted by use and ``fan_in`` copies at a time. The weights thus depend a little on
     how ``docs`` is partitioned; the counts do not. Without any documents, the model knows no token.
     """
     spark, texts = docs.sparkSession, docs.select("doc_id", text_or_empty().alias("text"))
-    counted = texts.select("text").mapInArrow(_count_tokens, "token string, count bigint")
-    counts = saved(counted.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
-    train_tokens, distinct_tokens = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    vocabulary = broadcast(spark, _most_frequent(counts, listed_tokens, classes**2))
-    masses = _slot_masses(counts, vocabulary)
-
-    maxent = MaxEnt.untrained(masses, classes, hash_bits)
-    for sync in range(syncs):
-        share = texts.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(syncs)) == sync)
-        maxent = _trained(maxent, share.select("text"), vocabulary, fan_in, seed + sync)
-    return LanguageModel(counts, train_tokens, distinct_tokens, masses, vocabulary, broadcast(spark, maxent))
+    with session_settings(spark, _DROP_SHUFFLES):
+        counted = texts.select("text").mapInArrow(_count_tokens, "token string, count bigint")
+        counts = saved(counted.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
+        train_tokens, distinct_tokens = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        is_listed, own_slots = _is_frequent(counts, listed_tokens), classes**2 // 4
+        commonest = _by_frequency(counts.where(_is_short()).sort(F.desc("count"), "token").limit(own_slots))
+        slotting = Vocabulary(commonest["token"], np.arange(len(commonest)), own_slots, classes**2 - own_slots)
+        counts = saved(_with_leaves(counts, distinct_tokens, slotting), "token-leaves")
+        listed = _by_frequency(counts.where(is_listed))
+        vocabulary = broadcast(spark, replace(slotting, tokens=listed["token"], leaves=listed["leaf"].to_numpy()))
+        word_tree = _word_tree(counts, own_slots, classes)
+        tree, masses = broadcast(spark, word_tree), word_tree.slot_masses()
+
+        maxent = MaxEnt.untrained(masses, classes, hash_bits, len(FEATURES) + len(BACK_OFFS))
+        copies = max(1, texts.rdd.getNumPartitions())
+        for sync in range(syncs):
+            share = texts.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(syncs)) == sync)
+            maxent = _trained(maxent, _encoded(share, counts, vocabulary, tree), tree, copies, fan_in, seed + sync)
+    return LanguageModel(counts, train_tokens, distinct_tokens, masses, vocabulary, tree, broadcast(spark, maxent))
 
 
 def _tokens(texts: pa.Array) -> CodedWords:
@@ -147,61 +140,121 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.codes)})
 
 
-def _most_frequent(counts: DataFrame, limit: int, slots: int) -> Vocabulary:
-    short = counts.where(F.octet_length("token") <= _MAX_LISTED_WORD_BYTES)
-    # A coarse histogram shows how frequent a token must be, so that the rest need not be sorted.
+def _is_short() -> Column:
+    return F.octet_length("token") <= _MAX_LISTED_WORD_BYTES
+
+
+def _is_frequent(counts: DataFrame, limit: int) -> Column:
+    """True for the most frequent short tokens, and for at most ``limit`` of them."""
+    # A coarse histogram shows how frequent a token must be, so that the rest need not be collected.
     band = F.floor(8 * F.log2("count"))
     lowest, listed = math.inf, 0
-    for number, size in sorted(short.groupBy(band).agg(F.count("*")).collect(), reverse=True):
+    for number, size in sorted(counts.where(_is_short()).groupBy(band).agg(F.count("*")).collect(), reverse=True):
         if (listed := listed + size) <= limit:
             lowest = number
-    table = short.where(band >= lowest).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    tokens = table["token"].combine_chunks().cast(pa.string())
-    return Vocabulary(tokens, table["count"].to_numpy(), slots // 4, slots - slots // 4)
+    return _is_short() & (band >= lowest)
+
+
+def _by_frequency(counts: DataFrame) -> pa.RecordBatch:
+    table = counts.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    columns = {name: table[name].combine_chunks() for name in table.column_names}
+    return pa.record_batch(columns | {"token": columns["token"].cast(pa.string())})
 
 
-def _slot_masses(counts: DataFrame, vocabulary: Broadcast[Vocabulary]) -> np.ndarray:
-    """The smoothed count of all that each slot stands for."""
+def _with_leaves(counts: DataFrame, distinct_tokens: int, slotting: Vocabulary) -> DataFrame:
+    """Add each token's ``slot`` and ``leaf``. The last leaf of every shared slot is left for words never seen."""
 
-    def by_slot(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"slot": vocabulary.value.look_up(batch["token"])[1], "count": batch["count"]})
+            yield batch.append_column("slot", pa.array(slotting.look_up(batch["token"])[1]))
+
+    slotted = counts.mapInArrow(with_slots, "token string, count bigint, slot bigint")
+    ordered = slotted.sort("slot", F.desc("count"), "token").withColumn("position", F.monotonically_increasing_id())
+    placed = SavedOrder(saved(ordered, "token-order"), "position", distinct_tokens, is_gapless=False).numbered
+    leaf = F.col("position") - 1 + F.greatest(F.col("slot") - slotting.own_slots, F.lit(0))
+    return placed.select("token", "count", "slot", leaf.alias("leaf"))
+
+
+def _word_tree(counts: DataFrame, own_slots: int, width: int) -> WordTree:
+    seen = counts.groupBy("slot", "count").agg(F.count("*").alias("size")).toArrow()
+    shared = np.arange(own_slots, width**2)
+    unseen = shared, np.zeros_like(shared), np.ones_like(shared)
+    return WordTree.of(*np.hstack(([column.to_numpy() for column in seen.columns], unseen)), width)
+
+
+def _encoded(
+    docs: DataFrame, counts: DataFrame, vocabulary: Broadcast[Vocabulary], tree: Broadcast[WordTree]
+) -> DataFrame:
+    """``doc_id``, the ``text`` as packed leaves, and the places and leaves of the tokens that a join ``found``."""
+    partly = over_texts(
+        lambda texts: _encode_listed(texts, vocabulary.value, tree.value),
+        _PARTLY_ENCODED,
+        piece_bytes=_TEXT_BYTES_AT_ONCE,
+    )
+    rows = docs.select("doc_id", partly.alias("partly")).select("doc_id", "partly.*")
+    rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
+    found = (
+        spread_join(rows.select("row", F.inline("unlisted")), counts.select("token", "leaf"), ["token"])
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("place", "leaf")).alias("found"))
+    )
+    return rows.join(found, "row", "left").select("doc_id", "text", "found")
 
-    masses = np.repeat([0.0, 1.0], [vocabulary.value.own_slots, vocabulary.value.shared_slots])
-    slotted = counts.mapInArrow(by_slot, "slot bigint, count bigint")
-    for slot, mass in slotted.groupBy("slot").agg(F.sum(F.col("count") + 1)).collect():
-        masses[slot] += mass
-    return masses
 
+def _encode_listed(texts: pa.Array, vocabulary: Vocabulary, tree: WordTree) -> pa.StructArray:
+    """An unlisted token stands as a word never seen, until the join finds its own leaf."""
+    tokens = _tokens(texts)
+    ranks, slots = vocabulary.look_up(tokens.distinct)
+    leaves = np.where(ranks >= 0, np.append(vocabulary.leaves, 0)[ranks], tree.slot_bounds[slots + 1] - 1)
+    leaves = leaves.astype(tree.leaf_type)[tokens.codes]
+    unlisted = np.flatnonzero((ranks < 0)[tokens.codes])
+    places = unlisted - tokens.bounds[rows_at(tokens.bounds, unlisted)]
+    wanted = struct_array(place=places, token=tokens.distinct.take(tokens.codes[unlisted]))
+    return struct_array(
+        text=pa.array([leaves[start:stop].tobytes() for start, stop in pairwise(tokens.bounds)], pa.binary()),
+        unlisted=list_array(wanted, np.searchsorted(unlisted, tokens.bounds)),
+    )
+
+
+def _leaves(encoded: pa.RecordBatch, tree: WordTree) -> tuple[np.ndarray, np.ndarray]:
+    """The leaf of every token of some encoded texts, and the bounds of each text."""
+    leaves = np.frombuffer(bytearray().join(encoded["text"].to_pylist()), tree.leaf_type)
+    bounds = bounds_of(byte_lengths(encoded["text"]) // leaves.itemsize)
+    found, lengths = encoded["found"].flatten(), encoded["found"].value_lengths().fill_null(0).to_numpy()
+    leaves[np.repeat(bounds[:-1], lengths) + found.field("place").to_numpy()] = found.field("leaf").to_numpy()
+    return leaves, bounds
 
-def _trained(maxent: MaxEnt, texts: DataFrame, vocabulary: Broadcast[Vocabulary], fan_in: int, seed: int) -> MaxEnt:
-    start = broadcast(texts.sparkSession, maxent)
-    updates = texts.mapInArrow(lambda batches: _train_copy(batches, start.value, vocabulary.value, seed), UPDATES)
-    trained = averaged(maxent, updates, texts.rdd.getNumPartitions(), fan_in)
+
+def _trained(
+    maxent: MaxEnt, encoded: DataFrame, tree: Broadcast[WordTree], copies: int, fan_in: int, seed: int
+) -> MaxEnt:
+    # The join may cut the texts into many small parts, from each of which a copy would learn little.
+    start, parts = broadcast(encoded.sparkSession, maxent), encoded.drop("doc_id").coalesce(copies)
+    updates = parts.mapInArrow(lambda batches: _train_copy(batches, start.value, tree.value, seed), UPDATES)
+    trained = averaged(maxent, updates, copies, fan_in)
     start.unpersist()
     return trained
 
 
 def _train_copy(
-    batches: Iterable[pa.RecordBatch], start: MaxEnt, vocabulary: Vocabulary, seed: int
+    batches: Iterable[pa.RecordBatch], start: MaxEnt, tree: WordTree, seed: int
 ) -> Iterator[pa.RecordBatch]:
     copy, random = replace(start, weights=start.weights.copy(), visits=start.visits.copy()), np.random.default_rng(seed)
-    for piece in pieces(batches, _TEXT_BYTES_AT_ONCE):
-        copy.learn(vocabulary.read(piece["text"])[2], random)
+    for piece in pieces(batches, _LEAF_BYTES_AT_ONCE):
+        copy.learn(Examples.of_leaves(*_leaves(piece, tree), tree), random)
     yield from changes(start, copy, TaskContext.get().partitionId())
 
 
-def _partial_scores(texts: pa.Array, vocabulary: Vocabulary, maxent: MaxEnt, masses: np.ndarray) -> pa.StructArray:
-    """A token's probability is its count plus one, times its slot's probability per unit of mass."""
-    tokens, ranks, examples = vocabulary.read(texts)
-    counts = np.append(vocabulary.counts, 0)[ranks]
-    rest = maxent.log_probabilities(examples) / math.log(10) - np.log10(np.maximum(masses, 1))[examples.slots]
-    unlisted = np.flatnonzero((ranks < 0)[tokens.codes])
-    unlisted_bounds = np.searchsorted(unlisted, tokens.bounds)
-    return struct_array(
-        n_tokens=np.diff(tokens.bounds),
-        n_known=np.diff(tokens.bounds - unlisted_bounds),
-        log_counts=row_sums(np.log10(counts + 1)[tokens.codes], tokens.bounds),
-        log_rest=row_sums(rest, tokens.bounds),
-        unlisted=list_array(tokens.distinct.take(tokens.codes[unlisted]), unlisted_bounds),
-    )
+def _scores(batches: Iterable[pa.RecordBatch], tree: WordTree, maxent: MaxEnt, total: int) -> Iterator[pa.RecordBatch]:
+    for piece in pieces(batches, _LEAF_BYTES_AT_ONCE):
+        leaves, bounds = _leaves(piece, tree)
+        counts, logs = tree.counts(leaves), maxent.log_probabilities(Examples.of_leaves(leaves, bounds, tree))
+        yield pa.record_batch(
+            {
+                "doc_id": piece["doc_id"],
+                "n_tokens": np.diff(bounds),
+                "n_known": row_sums(counts > 0, bounds, np.int64),
+                "base_score": row_sums(np.log10((counts + 1) / total), bounds),
+                "score": row_sums(logs, bounds) / math.log(10),
+            }
+        )

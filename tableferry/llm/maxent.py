@@ -1,22 +1,27 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax.
 
 After Goodman, "Classes for Fast Maximum Entropy Training" (2001), and Mikolov and others, "Strategies
-for Training Large Scale Neural Network Language Models" (2011). The outcomes are slots, laid out in
-classes of equal width. One softmax picks the class and a second the slot within it. For either, each
-feature of the context is hashed to a row of weights, and the rows are added to the log priors.
+for Training Large Scale Neural Network Language Models" (2011). Words fall in slots, laid out in
+classes of equal width. One softmax picks the class, a second the slot within it, and further ones follow
+the word's path within the slot. For each, every feature of the context is hashed to a row of weights,
+and the rows are added to the log priors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from tableferry.llm.arrays import owners_of
+from tableferry.llm.arrays import owners_of, ranges
+from tableferry.llm.word_tree import Paths, WordTree
 
 # How far back the words of each feature lie: the bigram, the trigram, and bigrams that skip one or two words.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+# Further features that know a word by its slot, about which there is more to learn when the word is rare.
+BACK_OFFS = ((1,), (2,))
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CLASS_MULTIPLIER = np.uint32(0x85EBCA6B)
@@ -28,31 +33,50 @@ _MAX_MOVE = 1.0
 
 @dataclass(frozen=True)
 class Examples:
-    """For each token, a hash of each feature of its context, and the slot that it fell in."""
+    """For each token, a hash of each feature of its context, the slot that it fell in, and its path from there.
+
+    ``codes`` index the words of ``paths``. Without these two, the slots are the outcomes.
+    """
 
     contexts: np.ndarray
     slots: np.ndarray
+    codes: np.ndarray | None = None
+    paths: Paths | None = None
 
     @classmethod
     def of(cls, words: np.ndarray, slots: np.ndarray, bounds: np.ndarray) -> Examples:
         """``words`` are positive numbers; 0 stands for whatever lies before the start of a text."""
-        depth = np.arange(len(words)) - bounds[owners_of(bounds)]
-        contexts = np.zeros((len(FEATURES), len(words)), np.uint32)
-        for hashes, distances in zip(contexts, FEATURES, strict=True):
-            for distance in distances:
-                hashes += np.roll(words.astype(np.uint32), distance) * (depth >= distance)
-                hashes *= _MULTIPLIER
-                hashes ^= hashes >> np.uint32(15)
-        return cls(contexts, slots.astype(np.int32))
+        return cls(_contexts(words, bounds, FEATURES), slots.astype(np.int32))
+
+    @classmethod
+    def of_leaves(cls, leaves: np.ndarray, bounds: np.ndarray, tree: WordTree) -> Examples:
+        """Every word is itself, as context and as outcome. The :data:`BACK_OFFS` follow the :data:`FEATURES`."""
+        distinct, codes = np.unique(leaves, return_inverse=True)
+        plain = cls.of(leaves + 1, tree.slots(distinct)[codes], bounds)
+        contexts = np.vstack((plain.contexts, _contexts(plain.slots + 1, bounds, BACK_OFFS)))
+        return cls(contexts, plain.slots, codes, tree.paths(distinct))
 
     def shuffled(self, random: np.random.Generator) -> Examples:
-        order = random.permutation(len(self.slots))
-        return Examples(self.contexts.take(order, axis=1), self.slots[order])
+        return self._at(random.permutation(len(self.slots)))
 
     def batches(self) -> Iterator[Examples]:
         for start in range(0, len(self.slots), _BATCH_TOKENS):
-            some = slice(start, start + _BATCH_TOKENS)
-            yield Examples(self.contexts[:, some], self.slots[some])
+            yield self._at(slice(start, start + _BATCH_TOKENS))
+
+    def _at(self, some: np.ndarray | slice) -> Examples:
+        codes = None if self.codes is None else self.codes[some]
+        return Examples(self.contexts[:, some], self.slots[some], codes, self.paths)
+
+
+def _contexts(words: np.ndarray, bounds: np.ndarray, features: Sequence[Sequence[int]]) -> np.ndarray:
+    depth = np.arange(len(words)) - bounds[owners_of(bounds)]
+    contexts = np.zeros((len(features), len(words)), np.uint32)
+    for hashes, distances in zip(contexts, features, strict=True):
+        for distance in distances:
+            hashes += np.roll(words.astype(np.uint32), distance) * (depth >= distance)
+            hashes *= _MULTIPLIER
+            hashes ^= hashes >> np.uint32(15)
+    return contexts
 
 
 @dataclass(frozen=True)
@@ -64,27 +88,29 @@ class MaxEnt:
     visits: np.ndarray
 
     @classmethod
-    def untrained(cls, slot_masses: np.ndarray, width: int, hash_bits: int) -> MaxEnt:
+    def untrained(cls, slot_masses: np.ndarray, width: int, hash_bits: int, features: int = len(FEATURES)) -> MaxEnt:
         """The model that gives each slot its share of ``slot_masses``, in any context."""
         if width % 2:
             raise ValueError("the number of classes must be even")
         masses = np.maximum(slot_masses.reshape(width, width), 1e-9)
         masses = np.vstack((masses.sum(axis=1), masses))
         priors = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-        rows = len(FEATURES) << hash_bits
+        rows = features << hash_bits
         return cls(priors, np.zeros((rows, width), np.float32), np.zeros(rows, np.int64))
 
+    def __reduce__(self) -> tuple:
+        """Every executor keeps a broadcast on disk, so weights travel compressed, in the precision of their changes."""
+        arrays = self.weights.astype("<f2"), self.visits.astype("<i8")
+        weights, visits = (pa.compress(values.tobytes(), "zstd", asbytes=True) for values in arrays)
+        return _unpacked, (self.priors, weights, visits, *self.weights.shape)
+
     def log_probabilities(self, examples: Examples) -> np.ndarray:
-        """The natural log of each token's probability of falling in its slot."""
-        # The weights stand still, so each is exponentiated once and a token costs only products.
-        priors, factors, parts = np.exp(self.priors), np.exp(self.weights), [np.zeros(0)]
+        """The natural log of each token's probability, which is the product over all its decisions."""
+        parts = [np.zeros(0)]
         for batch in examples.batches():
-            decisions, rows, outcomes = self._decisions(batch)
-            odds = priors.take(decisions, axis=0)
-            for of_feature in rows:
-                odds *= factors.take(of_feature, axis=0)
-            of_class, of_slot = (odds.take(outcomes) / np.einsum("ij->i", odds)).reshape(2, -1)
-            parts.append(np.log(of_class.astype(np.float64) * of_slot))
+            tokens, priors, rows, outcomes = self._decisions(batch)
+            odds = self._odds(priors, rows)
+            parts.append(np.bincount(tokens, np.log(odds.take(outcomes) / np.einsum("ij->i", odds), dtype=np.float64)))
         return np.concatenate(parts)
 
     def learn(self, examples: Examples, random: np.random.Generator) -> None:
@@ -96,8 +122,8 @@ class MaxEnt:
         # A broadcast array has a copy of numpy's type, on which ``add.at`` is many times slower than on the original.
         flat, visits, width = self.weights.view(np.float32).ravel(), self.visits.view(np.int64), self.weights.shape[1]
         for batch in examples.shuffled(random).batches():
-            decisions, rows, outcomes = self._decisions(batch)
-            gradient = self._gradient(decisions, rows, outcomes)
+            _, priors, rows, outcomes = self._decisions(batch)
+            gradient = self._gradient(priors, rows, outcomes)
             before = visits.take(rows)
             np.add.at(visits, rows.ravel(), 1)
             sharing = (visits.take(rows) - before).astype(np.float32)
@@ -107,26 +133,45 @@ class MaxEnt:
                 for column, slopes in enumerate(gradient):
                     np.add.at(flat[column:], firsts, steps * slopes)
 
-    def _gradient(self, decisions: np.ndarray, rows: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-        """The softmax less the truth, with a row for each outcome and a column for each decision."""
-        scores = self.priors.take(decisions, axis=0)
+    def _odds(self, priors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The softmax of each decision before it is normalised, written over ``priors``."""
         for of_feature in rows:
-            scores += self.weights.take(of_feature, axis=0)
-        odds = np.exp(scores, out=scores)
+            priors += self.weights.take(of_feature, axis=0)
+        return np.exp(priors, out=priors)
+
+    def _gradient(self, priors: np.ndarray, rows: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+        """The softmax less the truth, with a row for each outcome and a column for each decision."""
+        odds = self._odds(priors, rows)
         totals = np.einsum("ij->i", odds)
         odds.ravel()[outcomes] -= totals
         return np.multiply(odds.T, 1 / totals, order="C")
 
-    def _decisions(self, batch: Examples) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's class decision, then each slot decision: its row of priors, its row of weights for
-        each feature, and the flat place of the true outcome among the scores of all these decisions.
+    def _decisions(self, batch: Examples) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each class decision, then each slot decision, then each step of a path: its token, its log priors, its
+        row of weights for each feature, and the flat place of the true outcome among the scores of all decisions.
         """
         table_rows, width = self.weights.shape
-        classes = batch.slots // width
+        classes, each = batch.slots // width, np.arange(len(batch.slots))
         decisions = np.concatenate((np.zeros_like(classes), classes + 1))
-        hashes = (np.tile(batch.contexts, 2) + decisions.astype(np.uint32) * _CLASS_MULTIPLIER) * _MULTIPLIER
-        rows_each = table_rows // len(FEATURES)
+        tokens, priors, keys = np.tile(each, 2), self.priors.take(decisions, axis=0), decisions.astype(np.uint32)
+        outcomes = np.concatenate((classes, batch.slots - width * classes))
+        if paths := batch.paths:
+            starts = paths.bounds[batch.codes]
+            lengths = paths.bounds[batch.codes + 1] - starts
+            steps = ranges(starts, lengths)
+            nodes = paths.nodes[steps]
+            tokens = np.concatenate((tokens, np.repeat(each, lengths)))
+            priors = np.concatenate((priors, paths.priors.take(nodes, axis=0)))
+            keys = np.concatenate((keys, paths.hashes[nodes]))
+            outcomes = np.concatenate((outcomes, paths.branches[steps]))
+        hashes = (batch.contexts.take(tokens, axis=1) + keys * _CLASS_MULTIPLIER) * _MULTIPLIER
+        rows_each = table_rows // len(hashes)
         hashes >>= np.uint32(33 - rows_each.bit_length())
         hashes += np.arange(0, table_rows, rows_each, dtype=np.uint32)[:, None]
-        outcomes = np.concatenate((classes, batch.slots - width * classes))
-        return decisions, hashes.astype(np.intp), np.arange(0, width * len(outcomes), width) + outcomes
+        return tokens, priors, hashes.astype(np.intp), np.arange(0, width * len(outcomes), width) + outcomes
+
+
+def _unpacked(priors: np.ndarray, weights: bytes, visits: bytes, rows: int, width: int) -> MaxEnt:
+    halves = np.frombuffer(pa.decompress(weights, 2 * rows * width, "zstd"), "<f2").reshape(rows, width)
+    counts = np.frombuffer(pa.decompress(visits, 8 * rows, "zstd"), "<i8")
+    return MaxEnt(priors, halves.astype(np.float32), counts.astype(np.int64))

@@ -17,6 +17,7 @@ from tableferry.llm import jobs
 from tableferry.llm.averaging import averaged, changes
 from tableferry.llm.lm_scoring import fit_language_model
 from tableferry.llm.maxent import Examples, MaxEnt
+from tableferry.llm.word_tree import WordTree
 from tests.llm.corpora import ODD_ROWS, documents, prose, spaced_words, stored_rows
 
 
@@ -66,6 +67,33 @@ def test_word_order_is_learned_across_tasks_and_across_a_gap(spark):
     assert agreeing.score > random_order.score + 100
 
 
+def test_rare_words_with_one_ending_predict_each_other_even_if_they_are_not_broadcast(spark):
+    def pairs(numbers, shift=0):
+        return " ".join(f"ask{n:03}ing reply{n ^ shift:03}ing" for n in numbers)
+
+    training = [(n, pairs(random.Random(n).sample(range(800), 800))) for n in range(40)]
+    model = fit_language_model(documents(spark, training).coalesce(1), listed_tokens=10)
+    unseen = documents(spark, [(1, pairs(range(600, 800))), (2, pairs(range(600, 800), shift=1))])
+    matched, swapped = model.score(unseen).sort("doc_id").collect()
+    assert matched.base_score == pytest.approx(swapped.base_score)
+    assert matched.score > swapped.score + 100
+
+
+def test_every_word_is_an_outcome_and_their_probabilities_add_up_to_one():
+    generator = np.random.default_rng(0)
+    tree = WordTree.of(*np.array([(0, 900, 1), (5, 70, 3), (5, 1, 400), (5, 0, 1), (9, 2, 2), (15, 0, 1)]).T, width=4)
+    leaves = np.arange(408)
+    model = MaxEnt.untrained(tree.slot_masses(), width=4, hash_bits=8, features=6)
+    every_word, masses = Examples.of_leaves(leaves, np.array([0, 408]), tree), tree.counts(leaves) + 1
+    assert np.exp(model.log_probabilities(every_word)) == pytest.approx(masses / masses.sum(), rel=1e-4)
+    examples = Examples.of_leaves(generator.choice(leaves, 20_000), np.array([0, 20_000]), tree)
+    model.learn(examples, generator)
+    for at in (0, 1, 7777):
+        logs = model.log_probabilities(replace(every_word, contexts=examples.contexts[:, [at] * 408]))
+        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
+        assert len(set(logs)) == 408
+
+
 @pytest.mark.parametrize(("expected_copies", "fan_in"), [(7, 2), (7, 1024), (3, 2)])
 def test_any_tree_gives_the_mean_of_the_copies_weighted_by_use(spark, as_on_a_cluster, expected_copies, fan_in):
     generator, start = np.random.default_rng(0), MaxEnt.untrained(np.ones(16), width=4, hash_bits=8)
