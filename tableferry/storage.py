@@ -54,15 +54,18 @@ class Location:
         """Whether any child matches a glob pattern."""
         return bool(self._file_system.globStatus((self / pattern)._hadoop_path))
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         if not self.exists():
             raise MissingInputError(f"{self.path} does not exist")
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def write_text(self, text: str) -> None:
         """Create this file, so that a reader sees either all of it or no file."""
         if self.exists():
