@@ -2,6 +2,6 @@
 
 Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Those that report
 return ``doc_id`` and columns of their own; those that filter return the input's columns untouched.
-Either way the input may have further columns of any name. The rest of the library does not depend
-on this package.
+Those for vectors take ``vec_id`` and ``embedding`` instead. The input may always have further columns
+of any name. The rest of the library does not depend on this package.
 """

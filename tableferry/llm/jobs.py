@@ -1,4 +1,4 @@
-"""Ready-made jobs over a folder with the tables ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+"""Ready-made jobs over a folder of tables: ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -11,12 +11,16 @@ from tableferry.llm.decontamination import find_contamination
 from tableferry.llm.lm_scoring import fit_language_model
 from tableferry.llm.main_text import extract_main_text
 from tableferry.llm.mixing import Mix, cycled_weights, plan_mix
+from tableferry.llm.nearest_neighbours import build_index
 from tableferry.llm.quality_rules import judge_documents
 from tableferry.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from tableferry.llm.secret_scan import SHAPE_KINDS, scan_secrets
 from tableferry.llm.simhash import near_duplicate_groups
+from tableferry.llm.staging import saved
+from tableferry.llm.token_alignment import align_tokenizers
 from tableferry.llm.token_store import write_token_store
 from tableferry.llm.toxicity import fit_toxicity
+from tableferry.llm.whitening import Grid, fit_whitening, identity_error
 from tableferry.sources.tables import read_table
 from tableferry.storage import scratch_folder
 
@@ -25,6 +29,11 @@ MIN_QUALITY_SCORE = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+WHITENING_GRID = Grid(scale=1024, offset=100_000)
+WHITENED_COMPONENTS = 8
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +118,39 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find for every twentieth the twenty others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document's tokens under two tokenizers, and say how usual its links are in the corpus."""
+    files = [_tokenizer_file(name, tokenizer_dir) for name in ALIGNED_FILES]
+    alignment = align_tokenizers(_documents(spark, data_dir), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    groups = alignment.groups().withColumn("groups_sha256", digest).drop("groups")
+    support = alignment.support().select("row", "n_best", F.col("count_sum").try_cast("bigint"))
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return groups.join(support, "row").select(F.col("doc_id").cast("bigint"), *counts, "groups_sha256")
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every embedding its eight leading whitened components, and measure how white they are."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = fit_whitening(vectors, WHITENED_COMPONENTS, WHITENING_GRID)
+    whitened = saved(model.apply(vectors), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint"),
+        "whitened",
+        F.lit(model.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened, len(model.variances))).alias("identity_error"),
+    )
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
     """The quality classifier, fitted on the documents that the folder's training labels describe."""
     return fit_rule_ensemble(_documents(spark, data_dir), _training_labels(spark, data_dir, "quality"))
@@ -121,8 +163,7 @@ def source_mix(docs: DataFrame) -> Mix:
 
 def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write a token store to the shared folder; return each document's place and checksum as read from it."""
-    # The environment names a folder on this machine, whatever the cluster's default file system is.
-    tokenizer_file = f"{tokenizer_dir or 'file:' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{TOKENIZER_FILE}"
+    tokenizer_file = _tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
     store = write_token_store(docs, scratch_folder(docs.sparkSession, "tokens").path, tokenizer_file, END_ID)
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -131,6 +172,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
+    # The environment names a folder on this machine, whatever the cluster's default file system is.
+    return f"{tokenizer_dir or 'file:' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Folds go by a checksum of the id, so a document stays in its fold as the corpus grows."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 from typing import Any
 
@@ -9,14 +10,15 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.execution import stage
 from tableferry.llm.texts import text_or_empty
 from tableferry.storage import scratch_folder
 
 
-def saved(rows: DataFrame, label: str) -> DataFrame:
+def saved(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """``rows``, computed once into a new Parquet table in the shared folder."""
-    return stage(rows, scratch_folder(rows.sparkSession, label))
+    path = scratch_folder(rows.sparkSession, label).path
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def broadcast(spark: SparkSession, model: Any) -> Broadcast:
@@ -24,6 +26,17 @@ def broadcast(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def most_frequent(counts: DataFrame, limit: int) -> Column:
+    """True for the rows with the highest ``count``, and for at most ``limit`` of them."""
+    # A coarse histogram shows how frequent a row must be, so that the rest need not be collected.
+    band = F.floor(8 * F.log2("count"))
+    lowest, listed = math.inf, 0
+    for number, size in sorted(counts.groupBy(band).agg(F.count("*")).collect(), reverse=True):
+        if (listed := listed + size) <= limit:
+            lowest = number
+    return band >= lowest
+
+
 def document_key() -> Column:
     """A key that is never null, and that rows share only if they agree in ``doc_id`` and ``text``."""
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(text_or_empty())))

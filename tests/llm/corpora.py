@@ -1,7 +1,8 @@
-"""Made-up documents, including the rows that tend to break text operators."""
+"""Made-up documents and vectors, including the rows that tend to break operators."""
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -17,7 +18,8 @@ _FUNCTION_WORDS = "the of and to a in is that".split()
 
 # Names that the operators use for results or for working columns.
 CLASHING = """score label statistics fingerprint key document_key place size quota copy draw found findings spans
-n_words kept start tokens part offset count token row held_out quartiles minimum __piece __key_0""".split() + ["a.b"]
+n_words kept start tokens part offset count token row held_out quartiles minimum __piece __key_0 a b ids pair groups shard
+block cell node rank whitened deviation""".split() + ["a.b"]
 
 
 def prose(seed: int, words: int = 120) -> str:
@@ -46,6 +48,28 @@ ODD_ROWS = [
     (2**63 - 1, prose(1, 200_000)),
 ]
 
+ODD_VECTORS = [
+    (900, None),
+    (901, []),
+    (902, [0.0, -0.0, 0.0]),
+    (903, [1.0, None, 1.0]),
+    (904, [1.0, math.nan, 1.0]),
+    (905, [-math.inf, 1.0, 1.0]),
+    (906, [1.0, 2.0, 3.0]),
+    (906, [1.0, 2.0, 3.0]),
+    (906, [-4.0, 2.0, 3.0]),
+    (907, [2.5]),
+    (None, [9.0, 9.0, 9.0]),
+    (-20, [0.125, -0.5, 1.0, 3.0]),
+    (2**63 - 1, [1.0, 2.0, 3.0]),
+]
+
+
+def embeddings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows of id and vector, and extra columns with the clashing names."""
+    vectors = table(spark, "vec_id bigint, embedding array<float>", *rows)
+    return vectors.select("*", *[F.lit("mine").alias(name) for name in CLASHING])
+
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Rows of id and text, perhaps with language and source, and extra columns with the clashing names."""
