@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 FLOATING = (T.FloatType, T.DoubleType)
 NESTED = (T.ArrayType, T.MapType, T.StructType)
 
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_TO_THE_MICROSECOND = f"map('timestampFormat', '{_TIME_FORMAT}XXX', 'timestampNTZFormat', '{_TIME_FORMAT}')"
+
 
 def quoted(name: str) -> str:
     """A name as Spark SQL needs it when it may hold spaces, dots or backticks."""
@@ -46,6 +49,11 @@ def columns_of_type(rows: DataFrame, *types: type[T.DataType]) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, types)]
 
 
+def any_null(columns: Sequence[str]) -> Column:
+    """Whether any of the named columns is null."""
+    return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in columns))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing ``value`` once however often the body uses it.
 
@@ -66,5 +74,6 @@ def row_hash(rows: DataFrame, seed: int = 0) -> Column:
     parts = [str(seed)]
     for field in rows.schema:
         name = quoted(field.name)
-        parts += [f"to_json({name})" if isinstance(field.dataType, NESTED) else name, f"{name} IS NULL"]
+        value = f"to_json({name}, {_TO_THE_MICROSECOND})" if isinstance(field.dataType, NESTED) else name
+        parts += [value, f"{name} IS NULL"]
     return F.expr(f"xxhash64({', '.join(parts)})")

@@ -7,15 +7,15 @@ short list is then joined to the full rows.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.execution import labelled, small_frame, union_all
-from tableferry.functions.columns import column, labels_where, quoted
+from tableferry.functions.collations import EXACT, Collation
+from tableferry.functions.columns import any_null, column, labels_where, quoted
 from tableferry.model import Database, ForeignKey
+from tableferry.operators.collisions import resolve_references
 from tableferry.operators.joins import Lookup
 
 REASONS = "rejection_reasons"
@@ -56,27 +56,37 @@ def check_lengths(rows: DataFrame, limits: Mapping[str, int], row_number: str) -
     return rows.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
 
 
-def check_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key values with a null in them or more than one row, with ``problem`` and ``row_count``."""
-    problem = F.when(_any_null(key), "null_key").when(F.count("*") > 1, "duplicate")
-    counted = rows.groupBy(*map(quoted, key)).agg(problem.alias("problem"), F.count("*").alias("row_count"))
-    return counted.where("problem IS NOT NULL")
+def check_primary_key(rows: DataFrame, key: Sequence[str], collation: Collation = EXACT) -> DataFrame:
+    """The key values with a null in them or more than one row, with ``problem`` and ``row_count``.
 
-
-def check_foreign_key(child: DataFrame, parent: DataFrame, key: ForeignKey) -> DataFrame:
-    """The child's key values that no parent row has, with ``orphan_rows``. Nulls are never orphans."""
-    used = child.where(~_any_null(key.columns)).groupBy(*map(quoted, key.columns))
+    Values that are equal under the ``collation`` count as one, and are shown by the least of them.
+    """
+    counted = rows.groupBy(*map(quoted, key)).agg(F.count("*").alias("__rows"))
+    if collation.affects(rows, key):
+        merged = F.min(F.struct(*map(quoted, key))).alias("__key"), F.sum("__rows").alias("__rows")
+        counted = counted.groupBy(*collation.key(rows, key)).agg(*merged).select("__key.*", "__rows")
+    problem = F.when(any_null(key), "null_key").when(F.col("__rows") > 1, "duplicate")
+    broken = counted.where(problem.isNotNull())
+    return broken.select(*map(quoted, key), problem.alias("problem"), F.col("__rows").alias("row_count"))
+
+
+def check_foreign_key(child: DataFrame, parent: DataFrame, key: ForeignKey, collation: Collation = EXACT) -> DataFrame:
+    """The child's key values that equal no parent row's, with ``orphan_rows``. Nulls are never orphans."""
+    if collation.affects(child, key.columns):
+        orphans = resolve_references(child, parent, key, collation).where("parent IS NULL")
+        return orphans.selectExpr("spelling.*", "row_count AS orphan_rows")
+    used = child.where(~any_null(key.columns)).groupBy(*map(quoted, key.columns))
     known = parent.select(*map(quoted, key.parent_columns)).toDF(*key.columns).distinct()
     return used.agg(F.count("*").alias("orphan_rows")).join(known, list(key.columns), "left_anti")
 
 
-def check_foreign_keys(database: Database) -> DataFrame:
+def check_foreign_keys(database: Database, collation: Collation = EXACT) -> DataFrame:
     """The orphans of every declared foreign key, by ``table_name``, ``key_columns`` and ``orphan_value``."""
     findings = [small_frame(database.spark, [], _ORPHAN_COLUMNS)]
     for name, child in database.tables.items():
         for key in database.spec(name).foreign_keys:
             value = F.concat_ws(",", *[column(part).cast("string") for part in key.columns]).alias("orphan_value")
-            orphans = check_foreign_key(child, database.tables[key.parent], key).select(value, "orphan_rows")
+            orphans = check_foreign_key(child, database.tables[key.parent], key, collation).select(value, "orphan_rows")
             findings.append(labelled(orphans, table_name=name, key_columns=",".join(key.columns)))
     return union_all(findings)
 
@@ -88,7 +98,7 @@ def mark_repeats(
 
     Keys with a null in them never repeat. With ``among``, only rows that meet it take part.
     """
-    eligible = ~_any_null(key) if among is None else ~_any_null(key) & among
+    eligible = ~any_null(key) if among is None else ~any_null(key) & among
     repeated = Lookup.of(
         rows.where(eligible)
         .groupBy(*map(quoted, key))
@@ -100,7 +110,3 @@ def mark_repeats(
         return rows.withColumn(name, F.lit(False))
     is_later = (eligible & (column(row_number) > F.col("__first"))).eqNullSafe(True)
     return repeated.join_to(rows, key, "left").select(*map(quoted, rows.columns), is_later.alias(name))
-
-
-def _any_null(columns: Sequence[str]) -> Column:
-    return reduce(or_, [F.isnull(quoted(name)) for name in columns])

@@ -77,10 +77,12 @@ def spread_join(
     ``how`` is inner, left, right or full. The key columns come out once. A hot key's rows are
     split by their content and their input partition, both of which are the same when a task is run
     again, and its rows in ``few`` are repeated for each piece. Where Spark will broadcast ``few`` of
-    its own accord, no key is shuffled and none is looked for.
+    its own accord, no key is shuffled and none is looked for. Collated keys that are equal need not
+    hash alike, so those are left to adaptive execution.
     """
-    many, few = _with_common_key_types(many, few, keys)
-    if how in ("inner", "left") and _planned_bytes(few) <= _broadcast_limit(many.sparkSession):
+    many, few = with_common_key_types(many, few, keys)
+    is_collated = any(kind.startswith("string collate") for name, kind in many.dtypes if name in keys)
+    if is_collated or (how in ("inner", "left") and _planned_bytes(few) <= _broadcast_limit(many.sparkSession)):
         return _join(many, few, keys, how, null_safe)
     pieces_by_key = hot_keys(many, keys, min_piece_rows)
     if not pieces_by_key:
@@ -133,11 +135,7 @@ def split_large_groups(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFr
     return marked.where("__size IS NULL").drop("__size"), marked.where("__size IS NOT NULL").drop("__size")
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, keys))})"
-
-
-def _with_common_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def with_common_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Equal keys hash alike only if they have the same type."""
     if not (unlike := [quoted(key) for key in keys if left.schema[key].dataType != right.schema[key].dataType]):
         return left, right
@@ -146,6 +144,10 @@ def _with_common_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str
     return left.withColumns(casts), right.withColumns(casts)
 
 
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     if not null_safe:
         return left.join(right, list(keys), how)
