@@ -15,6 +15,7 @@ from tableferry.execution import labelled
 from tableferry.functions.columns import FLOATING, column, quoted, row_hash
 from tableferry.functions.rendering import render, result_kind
 from tableferry.functions.tolerance import Cell, Tolerance
+from tableferry.operators.digests import find_damage
 from tableferry.operators.joins import spread_join
 from tableferry.operators.ordering import top_ranked
 
@@ -84,7 +85,9 @@ def diff_cells_by_key(
 
     A row's ``problem`` is changed (with its ``column_name``), missing or extra. ``target_rows``
     counts the target rows that show it, since the target may hold any key any number of times.
+    Digests are compared first, so only the rows near a difference are shuffled and joined.
     """
+    source, target = map(find_damage(source, target, key, columns).rows_of, (source, target))
     originals = source.select(*map(quoted, key), F.struct(*map(quoted, columns)).alias("__source"))
     copies = target.select(*map(quoted, key), F.struct(*map(quoted, columns)).alias("__target"))
     cells = [_unequal_cell(source.schema[name], target.schema[name], tolerance) for name in columns]
