@@ -7,8 +7,9 @@ and the infinities equal only themselves.
 
 from __future__ import annotations
 
+from collections.abc import Set
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from tableferry.functions.text import strip
 
 _NUMERIC_KINDS = ("int", "float", "bool")
 
+# A column, or a numpy array inside a task.
+Numbers = TypeVar("Numbers")
+
 
 class Cell(NamedTuple):
     """A cell made ready for comparison: its stripped text, its number if any, its column's kind."""
@@ -63,10 +67,34 @@ class Tolerance:
             distance = F.when(both_exact, _exact_difference(source.text, target.text)).otherwise(distance)
         return (equal | self._forgives(F.abs(distance), self._number(source))).eqNullSafe(True)
 
+    def label_and_numbers(self, text: Column, kinds: Set[str]) -> tuple[Column, list[Column]]:
+        """A printed cell in a form to group by, for a pair of columns with these ``kinds``.
+
+        Two cells are :meth:`cells_equal` exactly if their labels are equal and all their numbers are close.
+        """
+        is_numeric = kinds <= set(_NUMERIC_KINDS) if self.numeric_columns_only else "bool" in kinds
+        cell = Cell.of(text, F.lit("bool" if is_numeric else "text"))
+        word, numbers = F.lower(cell.text) if self.ignore_case else cell.text, [self._number(cell)]
+        if self.words_match_bits:
+            # Each of true, True, 1 and 1.0 equals only the next, so they are put that far apart on a second line.
+            bit = _bit_of_word(F.initcap(word) if self.ignore_case else word)
+            is_usual = cell.text.isin("True", "False", "1", "0")
+            steps = F.when(bit.isNotNull(), is_usual.cast("int")).otherwise(3 - is_usual.cast("int"))
+            number = F.coalesce(numbers[0], bit.cast("double"))
+            numbers = [number, F.when(number.isNotNull(), steps * (0.75 * self.absolute))]
+        return F.struct(numbers[0].isNull().alias("is_word"), F.when(numbers[0].isNull(), word).alias("word")), numbers
+
+    def reach(self, magnitude: Numbers) -> Numbers:
+        """How far a number may lie from a source number of this magnitude."""
+        return magnitude * self.relative + self.absolute
+
+    def allows(self, distance: Numbers, magnitude: Numbers) -> Numbers:
+        """Whether a number at this distance from a finite source number of this magnitude is close to it."""
+        return distance <= self.reach(magnitude) if self.relative else distance < self.absolute
+
     def _forgives(self, distance: Column, source: Column) -> Column:
-        if self.relative:
-            return is_finite(source) & (distance <= F.abs(source) * self.relative + self.absolute)
-        return distance < self.absolute
+        is_close = self.allows(distance, F.abs(source))
+        return is_finite(source) & is_close if self.relative else is_close
 
     def _number(self, cell: Cell) -> Column:
         if self.numeric_columns_only:

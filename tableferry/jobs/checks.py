@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.execution import labelled, run_each, small_frame, union_all
+from tableferry.functions.collations import COLLATIONS
 from tableferry.functions.tolerance import ABS_1E9, TOLERANCES
 from tableferry.jobs.estate import CLAIM_VALUES, SPECS, database
 from tableferry.operators import constraints, reconcile
+from tableferry.operators.collisions import key_collisions
 from tableferry.operators.joins import spread_join
 from tableferry.operators.preservation import check_files_preserved
 from tableferry.sources.tables import read_table, read_tables
 from tableferry.workload import comparison
+from tableferry.workload.ties import TiedAnswers
 
 _ROSTER_LENGTHS = {"cds_code": 16, "pupil_name": 40, "grade": 10, "extras": 100, "home_area": 255, "remarks": 255}
 _INTENDED_KEYS = {
@@ -20,6 +23,9 @@ _INTENDED_KEYS = {
     "frpm": ("cds_code", "academic_year"),
     "lineitem": ("l_orderkey", "l_linenumber"),
 }
+_TEXT_KEYS = {"schools": "city", "roster_export": "pupil_name", "meal_claims": "meal_type", "staff": "full_name"}
+_LOOSE_COLLATIONS = ("utf8mb4_bin", "utf8mb4_0900_as_ci", "utf8mb4_0900_ai_ci", "utf8mb4_unicode_ci")
+_QUESTION_LIMITS = {"all": None, "first_3": 3}
 
 
 def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +44,22 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(findings)
 
 
+def check_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct texts of four columns that would be one key in MySQL, under each of four collations."""
+    tables = read_tables(spark, data_dir, *_TEXT_KEYS)
+    values = union_all(
+        labelled(rows.select(F.col(_TEXT_KEYS[name]).alias("value")), table_name=name, column_name=_TEXT_KEYS[name])
+        for name, rows in tables.items()
+    )
+
+    def under(collation: str) -> DataFrame:
+        found = key_collisions(values, values.columns, COLLATIONS[collation])
+        shown = found.selectExpr("spelling.*", "row_count", "kept.value AS kept_value", "spellings")
+        return labelled(shown, collation=collation)
+
+    return union_all(run_each(spark, under, _LOOSE_COLLATIONS))
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The school codes that child tables use but no school has."""
     orphans = constraints.check_foreign_keys(database(spark, data_dir, *SPECS))
@@ -67,6 +89,20 @@ def compare_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, run_each(spark, verdict, TOLERANCES), columns)
 
 
+def compare_tied_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask both sides for each school's claims by meal type, all and the first three, and accept ties in any order."""
+    shown = ["cds_code", "meal_type", "meals", "unit_rate"]
+    sides = [rows.select(shown) for rows in read_tables(spark, data_dir, "meal_claims", "claims_target").values()]
+    largest_first = [F.desc_nulls_last("meals"), F.desc_nulls_last("unit_rate")]
+    answers = TiedAnswers.of(*sides, ["meal_type"], ABS_1E9, groups=["cds_code"], target_ties=largest_first)
+
+    def verdicts(question: str) -> DataFrame:
+        return labelled(answers.compare(_QUESTION_LIMITS[question]), question=question)
+
+    counts = ["source_rows", "target_rows", "paired_rows"]
+    return union_all(run_each(spark, verdicts, _QUESTION_LIMITS)).select("cds_code", "question", *counts, "matched")
+
+
 def diff_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask source and target for their meals per day, and list by position every cell that differs."""
     return comparison.diff_cells(*_daily_meals(spark, data_dir), ABS_1E9)

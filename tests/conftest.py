@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, Phase, settings
 from pyspark.logger import PySparkLogger
 from pyspark.sql import SparkSession
 
-from tableferry.session import get_session
+from tableferry.session import get_session, session_settings
 from tableferry.sinks.folder import FolderTarget
 from tableferry.storage import Location
 
@@ -54,3 +54,11 @@ def folder(spark: SparkSession, tmp_path: Path) -> Location:
 @pytest.fixture
 def target(spark: SparkSession, tmp_path: Path) -> FolderTarget:
     return FolderTarget(spark, str(tmp_path / "target"))
+
+
+@pytest.fixture
+def spread_out(spark: SparkSession):
+    """Small test tables would otherwise be broadcast and merged into one partition."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield

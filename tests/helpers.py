@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import sqlite3
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Sequence
 from contextlib import closing
+from itertools import combinations
 from pathlib import Path
 from typing import Any
 
@@ -78,3 +80,59 @@ def sqlite_file(path: Path, script: str) -> str:
     with closing(sqlite3.connect(path)) as connection:
         connection.executescript(script)
     return str(path)
+
+
+def folded(text: str, keep_accents: bool = False) -> str:
+    """Without case, widths, invisible characters and, unless they are kept, accents."""
+    ignored = {"Cf", "Cc"} if keep_accents else {"Cf", "Cc", "Mn"}
+    plain = unicodedata.normalize("NFKD", text.casefold()).replace("ø", "ø" if keep_accents else "o")
+    return "".join(sign for sign in plain if unicodedata.category(sign) not in ignored or sign in "\t\n\v\f\r\x85")
+
+
+COLLATED_BY_HAND = {
+    "exact": lambda text: text,
+    "utf8mb4_bin": lambda text: text.rstrip(" "),
+    "utf8mb4_0900_as_ci": lambda text: folded(text, keep_accents=True),
+    "utf8mb4_0900_ai_ci": folded,
+    "utf8mb4_unicode_ci": lambda text: folded(text).rstrip(" "),
+}
+
+
+def most_pairs_by_hand(sources: Sequence, targets: Sequence, equal: Callable[[Any, Any], bool]) -> int:
+    """The size of a maximum matching, by augmenting paths over all pairs of rows."""
+    options = [[place for place, target in enumerate(targets) if equal(source, target)] for source in sources]
+    partners: dict[int, int] = {}
+
+    def seat(source: int, tried: set[int]) -> bool:
+        for target in sorted(options[source], key=partners.__contains__):
+            if target not in tried:
+                tried.add(target)
+                if target not in partners or seat(partners[target], tried):
+                    partners[target] = source
+                    return True
+        return False
+
+    return sum(seat(source, set()) for source in range(len(sources)))
+
+
+def keys_by_hand(names: Sequence[str], rows: Sequence[Sequence]) -> list[tuple[str, ...]]:
+    """Every minimal key, best first, by trying the sets of filled columns from the smallest up."""
+    columns = {name: values for name, values in zip(names, zip(*rows)) if None not in values}
+    columns = {name: [value if value == value else "not a number" for value in own] for name, own in columns.items()}
+
+    def is_unique(key: Sequence[str]) -> bool:
+        seen: set[tuple] = set()
+        return not any(values in seen or seen.add(values) for values in zip(*map(columns.get, key)))
+
+    keys: list[tuple[str, ...]] = []
+    for size in range(1, len(columns) + 1 if is_unique(list(columns)) else 0):
+        untested = [key for key in combinations(columns, size) if not any(set(known) <= set(key) for known in keys)]
+        keys += filter(is_unique, untested)
+    return sorted(keys, key=lambda key: (len(key), -sum(name.lower().endswith(("id", "code")) for name in key)))
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """Run a query without a shuffle, and return how many rows its scans handed to Spark."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
