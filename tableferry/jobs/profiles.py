@@ -12,6 +12,7 @@ from tableferry.jobs.estate import deliveries
 from tableferry.operators import keys, profiling
 from tableferry.operators.aggregates import first_and_last_rows
 from tableferry.operators.kinds import infer_kinds
+from tableferry.operators.minimal_keys import key_report
 from tableferry.operators.sizing import SIZING_MEASURES, SIZING_POLICIES, sized_type
 from tableferry.sources.deliveries import profile_files, sample_records
 from tableferry.sources.tables import read_table, read_tables
@@ -90,6 +91,12 @@ def infer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_each(spark, tested, _KEY_CANDIDATES))
 
 
+def discover_minimal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every minimal key, of any number of columns, in five tables, and propose the best for each."""
+    tables = read_tables(spark, data_dir, "schools", "frpm", "teams", "catalog_columns", "lineitem")
+    return union_all(run_each(spark, lambda name: labelled(key_report(tables[name]), table_name=name), tables))
+
+
 def shortlist_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every text and integer column, and shortlist the likely keys."""
     return union_all(
