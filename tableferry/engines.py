@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import types as T
 
 from tableferry.functions.booleans import TRUTHY_WORDS
+from tableferry.functions.collations import EXACT, PADDED, UNICODE_CI, Collation, find_collation
 from tableferry.functions.columns import NESTED
 from tableferry.model import ColumnLimits, ForeignKey, TableDefinition
 
@@ -28,7 +29,9 @@ class Engine:
     """A kind of target database.
 
     ``types`` maps type families to native types. ``max_key_length`` is how many characters the text
-    columns of one key may have together, or None if unbounded text may be a key.
+    columns of one key may have together, or None if unbounded text may be a key. ``collation`` is how
+    keys compare unless a plan says otherwise. Without an ``identity_clause``, no column numbers rows by
+    itself. ``before_load`` has the statements that a connection needs to store every value as it is given.
     """
 
     name: str
@@ -47,6 +50,12 @@ class Engine:
     appends_only: bool = False
     has_nested_types: bool = False
     batch_size: int = 1000
+    collation: Collation = EXACT
+    collation_option: str = ""
+    identity_clause: str | None = "GENERATED BY DEFAULT AS IDENTITY (START WITH {})"
+    identity_option: str = ""
+    identity_type: str | None = None
+    before_load: tuple[str, ...] = ()
 
     def quote(self, *names: str) -> str:
         """A comma-separated list of quoted identifiers."""
@@ -81,6 +90,9 @@ class Engine:
         chosen = table.native_types if table.engine == self.name else {}
         keys = sorted([table.primary_key, *(key.columns for key in table.foreign_keys)], key=len)
         key_room = {name: (self.max_key_length or 0) // len(key) for key in keys for name in key}
+        numbered = table.identity.column if table.identity and self.identity_clause else None
+        # Once all ids are used, the counter rests on the last one, which the primary key then refuses.
+        next_id = numbered and min(table.identity.next_id, table.last_id)
         lines = []
         for field in table.schema:
             limits = table.limits.get(field.name, ColumnLimits())
@@ -88,14 +100,24 @@ class Engine:
             words = [self.quote(field.name), chosen.get(field.name) or self.native_type(field.dataType, length)]
             if limits.required or field.name in table.primary_key:
                 words.append("NOT NULL")
-            if limits.default is not None:
+            if field.name == numbered:
+                words[1] = self.identity_type or words[1]
+                words.append(self.identity_clause.format(next_id))
+            elif limits.default is not None:
                 words.append(self.default_clause.format(self._constant(limits.default, field.dataType)))
             lines.append(" ".join(words))
         primary_key = f"PRIMARY KEY ({self.quote(*table.primary_key)})"
-        if table.primary_key and self.enforces_primary_key and not self.requires_primary_key:
+        is_declared = self.requires_primary_key or (numbered and "PRIMARY KEY" in self.identity_clause)
+        if table.primary_key and self.enforces_primary_key and not is_declared:
             lines.append(primary_key)
+        collation = find_collation(table.collation) if table.collation else self.collation
+        options = (
+            self.requires_primary_key and primary_key,
+            numbered and self.identity_option.format(next_id),
+            collation.character_set and self.collation_option.format(collation=collation),
+        )
         statement = f"CREATE TABLE {self.quote(table.name)} (\n  " + ",\n  ".join(lines) + "\n)"
-        return f"{statement} {primary_key}" if self.requires_primary_key else statement
+        return " ".join([statement, *filter(None, options)])
 
     def add_foreign_key(self, table: str, key: ForeignKey) -> str:
         return (
@@ -110,7 +132,7 @@ class Engine:
     def schema_script(self, tables: Iterable[TableDefinition]) -> str:
         """All tables, then all foreign keys, so that the script also runs when keys form a cycle."""
         tables = list(tables)
-        statements = [self.create_table(table) for table in tables]
+        statements = [*self.before_load, *map(self.create_table, tables)]
         statements += [self.add_foreign_key(table.name, key) for table in tables for key in table.foreign_keys]
         return "".join(f"{statement};\n\n" for statement in statements)
 
@@ -168,6 +190,12 @@ MYSQL = Engine(
     },
     backslash_escapes=True,
     max_key_length=768,
+    collation=UNICODE_CI,
+    collation_option="DEFAULT CHARSET={collation.character_set} COLLATE={collation.name}",
+    identity_clause="AUTO_INCREMENT",
+    identity_option="AUTO_INCREMENT={}",
+    # An id of 0 would otherwise be replaced by a new one.
+    before_load=("SET SESSION sql_mode = CONCAT_WS(',', NULLIF(@@sql_mode, ''), 'NO_AUTO_VALUE_ON_ZERO')",),
 )
 
 SPANNER = Engine(
@@ -191,6 +219,7 @@ SPANNER = Engine(
     keeps_foreign_keys=False,
     plain_names_only=True,
     batch_size=500,
+    identity_clause=None,
 )
 
 BIGQUERY = Engine(
@@ -210,6 +239,7 @@ BIGQUERY = Engine(
     keeps_foreign_keys=False,
     appends_only=True,
     has_nested_types=True,
+    identity_clause=None,
 )
 
 # The two embedded engines, which need no server and so suit rehearsals.
@@ -221,6 +251,7 @@ DERBY = Engine(
     default_clause="DEFAULT {}",
     row_at_offset="OFFSET {} ROWS FETCH FIRST ROW ONLY",
     max_key_length=2000,
+    collation=PADDED,
 )
 
 SQLITE = Engine(
@@ -236,6 +267,8 @@ SQLITE = Engine(
         "date": "DATE",
     },
     keeps_foreign_keys=False,
+    identity_clause="PRIMARY KEY AUTOINCREMENT",
+    identity_type="INTEGER",
 )
 
 ENGINES = {engine.name: engine for engine in (POSTGRESQL, MYSQL, SPANNER, BIGQUERY, DERBY, SQLITE)}

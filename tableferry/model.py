@@ -15,6 +15,9 @@ from tableferry.errors import MissingInputError
 # The tables in which a batch load notes, inside the target database, what it has done.
 BOOKKEEPING_TABLES = RECEIPTS_TABLE, REFUSALS_TABLE = "committed_batches", "refused_batch_rows"
 
+# PostgreSQL's names for integers that number new rows by themselves.
+_SERIAL_TYPES = ("smallserial", "serial", "bigserial", "serial2", "serial4", "serial8")
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 _CONSTANT = r"\(?(?:'(?P<quoted>(?:[^']|'')*)'|(?P<bare>[-+]?[0-9]*\.?[0-9]+|true|false))\)?(?:::[\w ]+)?"
 
 
@@ -60,7 +63,7 @@ class TableSpec:
     export order; of several rows with one key, the first in that order loads. ``utc_offsets`` names,
     for a timestamp column, the column with its source session's offset in minutes.
     ``declared_types`` holds the source's own type names, where they are known, and ``limits`` what
-    the source declares beyond them.
+    the source declares beyond them. ``auto_increment`` names a column that its catalog marks as such.
     """
 
     primary_key: tuple[str, ...] = ()
@@ -70,6 +73,16 @@ class TableSpec:
     utc_offsets: Mapping[str, str] = field(default_factory=dict)
     declared_types: Mapping[str, str] = field(default_factory=dict)
     limits: Mapping[str, ColumnLimits] = field(default_factory=dict)
+    auto_increment: str | None = None
+
+    @property
+    def identity_column(self) -> str | None:
+        """The primary key, if it is one column that the source declares to number new rows. Data never decides."""
+        if len(self.primary_key) != 1:
+            return None
+        (name,) = self.primary_key
+        is_serial = self.declared_types.get(name, "").lower() in _SERIAL_TYPES
+        return name if is_serial or name == self.auto_increment else None
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> TableSpec:
@@ -107,12 +120,24 @@ class Database:
         return Database({name: self.tables[name] for name in names}, self.specs)
 
 
+@dataclass(frozen=True)
+class Identity:
+    """A key column that numbers the rows which come without a value, from ``next_id`` on."""
+
+    column: str
+    next_id: int = 1
+
+    def after(self, largest_id: int | None) -> Identity:
+        """The counter once that id is taken. It never goes back."""
+        return Identity(self.column, max(self.next_id, (largest_id or 0) + 1))
+
+
 @dataclass(frozen=True)
 class TableDefinition:
     """A table as a target is asked to create it.
 
     ``native_types`` holds the column types in the words of ``engine``; a target of another kind
-    derives its own from ``schema``.
+    derives its own from ``schema``. ``collation`` names how the table's text keys are compared.
     """
 
     name: str
@@ -122,6 +147,13 @@ class TableDefinition:
     engine: str | None = None
     native_types: Mapping[str, str] = field(default_factory=dict)
     limits: Mapping[str, ColumnLimits] = field(default_factory=dict)
+    collation: str | None = None
+    identity: Identity | None = None
+
+    @property
+    def last_id(self) -> int:
+        """The largest id that the type of the identity column holds."""
+        return 2 ** (_INTEGER_BITS[self.schema[self.identity.column].dataType.simpleString()] - 1) - 1
 
     def to_dict(self) -> dict[str, Any]:
         return {**asdict(self), "schema": self.schema.jsonValue()}
@@ -136,4 +168,6 @@ class TableDefinition:
             saved["engine"],
             saved["native_types"],
             ColumnLimits.from_dicts(saved.get("limits", {})),
+            saved.get("collation"),
+            Identity(**saved["identity"]) if saved.get("identity") else None,
         )

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from tableferry.engines import ENGINES
 from tableferry.errors import MigrationError
+from tableferry.functions.collations import COLLATIONS
 from tableferry.plans.conversions import READERS, STEPS
 from tableferry.plans.plan import MigrationPlan, TablePlan
 
@@ -18,6 +19,7 @@ _NATIVE_TYPE = r"[A-Za-z][A-Za-z0-9 ]*(\((\d+(, ?\d+)?|MAX)\))?"
 def check_plan(plan: MigrationPlan, source_columns: Mapping[str, Sequence[str]]) -> None:
     """Raise with all that is wrong with the plan for a source that has these columns per table."""
     faults = [] if plan.engine in ENGINES else [f"there is no engine {plan.engine}"]
+    faults += [] if plan.collation in (None, *COLLATIONS) else [f"there is no collation {plan.collation}"]
     faults += [f"the table {name} is planned twice" for name in _repeated([table.name for table in plan.tables])]
     for table in plan.tables:
         if table.source in source_columns:
@@ -48,6 +50,8 @@ def _column_faults(table: TablePlan, available: Sequence[str]) -> Iterator[str]:
 def _key_faults(table: TablePlan, plan: MigrationPlan) -> Iterator[str]:
     columns = {other.name: other.target_columns for other in plan.tables}
     named = [(table.name, name) for name in (*table.primary_key, table.row_number) if name]
+    if table.auto_increment and len(table.primary_key) != 1:
+        yield "only a primary key of one column can be auto-increment"
     for key in (*table.foreign_keys, *table.lenient_keys):
         named += [(table.name, name) for name in key.columns] + [(key.parent, name) for name in key.parent_columns]
         if len(key.columns) != len(key.parent_columns) or not key.columns:

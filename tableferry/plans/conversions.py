@@ -19,6 +19,8 @@ from tableferry.plans.plan import TablePlan
 
 MALFORMED = "malformed_values"
 VERDICT_COLUMNS = (REASONS, MALFORMED)
+# A third one, of tables whose key the target compares loosely: the loaded key that a rejected one equals.
+COLLIDES_WITH = "collides_with"
 
 STEPS: dict[str, Callable[[Column], Column]] = {
     "strip": strip,
@@ -106,7 +108,7 @@ def convert_table(rows: DataFrame, plan: TablePlan) -> DataFrame:
 
 def accepted_rows(converted: DataFrame) -> DataFrame:
     """The rows that can load, without the verdict columns."""
-    return converted.where(~is_rejected()).drop(*VERDICT_COLUMNS)
+    return converted.where(~is_rejected()).drop(*VERDICT_COLUMNS, COLLIDES_WITH)
 
 
 def _parsed(reader: Reader, place: int) -> Column:

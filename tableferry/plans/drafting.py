@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tableferry.engines import Engine, type_family
 from tableferry.execution import checkpoint, run_each
 from tableferry.functions.columns import NESTED
-from tableferry.model import ColumnLimits, Database, ForeignKey
+from tableferry.model import ColumnLimits, Database, ForeignKey, TableSpec
 from tableferry.operators.dependencies import parents_first
 from tableferry.operators.keys import propose_key
 from tableferry.operators.naming import valid_identifiers
@@ -69,7 +69,8 @@ def verbatim_plan(source: Database, engine: Engine) -> MigrationPlan:
         spec = source.spec(name)
         columns = tuple(ColumnPlan(own, own, limits=spec.limits.get(own, ColumnLimits())) for own in rows.columns)
         foreign_keys = tuple(key for key in spec.foreign_keys if key.parent in source.tables)
-        tables.append(TablePlan(name, name, columns, spec.primary_key, foreign_keys, row_number=spec.row_number))
+        table = TablePlan(name, name, columns, spec.primary_key, foreign_keys, row_number=spec.row_number)
+        tables.append(replace(table, auto_increment=_stays_auto_increment(spec, rows.schema, engine)))
     return _in_load_order(tables, engine)
 
 
@@ -138,11 +139,12 @@ def _sized_types(route: Route, snapshot: Snapshot) -> dict[tuple[str, str], str]
 def _draft_table(
     route: Route, snapshot: Snapshot, table: str, names: Mapping[str, Names], sizes: Mapping[tuple[str, str], str]
 ) -> TablePlan:
-    spec, own = snapshot.tables[table].spec, names[table]
+    spec, schema, own = snapshot.tables[table].spec, snapshot.tables[table].schema, names[table]
     columns = []
-    for field in snapshot.tables[table].schema:
+    for field in schema:
         rule = draft_column(route, field, spec.kinds.get(field.name), own.columns[field.name])
-        native_type = sizes.get((table, field.name), rule.native_type)
+        # Ids go on growing after the move, so their type is not fitted to those there are.
+        native_type = (field.name != spec.identity_column and sizes.get((table, field.name))) or rule.native_type
         limits = spec.limits.get(field.name, ColumnLimits())
         limits = replace(limits, required=limits.required and route.keeps_required)
         if rule.reader:
@@ -155,8 +157,21 @@ def _draft_table(
         for key in spec.foreign_keys
         if route.engine.keeps_foreign_keys and key.parent in names
     )
-    row_number = own.columns.get(spec.row_number)
-    return TablePlan(table, own.table, tuple(columns), own.of(spec.primary_key), foreign_keys, row_number=row_number)
+    return TablePlan(
+        table,
+        own.table,
+        tuple(columns),
+        own.of(spec.primary_key),
+        foreign_keys,
+        row_number=own.columns.get(spec.row_number),
+        auto_increment=_stays_auto_increment(spec, schema, route.engine),
+    )
+
+
+def _stays_auto_increment(spec: TableSpec, schema: T.StructType, engine: Engine) -> bool:
+    if not (engine.identity_clause and (name := spec.identity_column)):
+        return False
+    return isinstance(schema[name].dataType, T.IntegralType) or spec.kinds.get(name) == "integer"
 
 
 def _with_inferred_keys(tables: Sequence[TablePlan], snapshot: Snapshot) -> list[TablePlan]:

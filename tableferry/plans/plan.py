@@ -9,6 +9,8 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
+from tableferry.engines import ENGINES
+from tableferry.functions.collations import Collation, find_collation
 from tableferry.model import ColumnLimits, ForeignKey
 
 
@@ -42,6 +44,7 @@ class TablePlan:
 
     ``generated_key`` names an id column that is added because the source has no key. For those
     foreign keys that are also in ``lenient_keys``, a reference to nothing becomes null and the row stays.
+    With ``auto_increment``, the target goes on numbering new rows in its primary key, from the largest loaded id.
     """
 
     source: str
@@ -52,6 +55,7 @@ class TablePlan:
     generated_key: str | None = None
     row_number: str | None = None
     lenient_keys: tuple[ForeignKey, ...] = ()
+    auto_increment: bool = False
 
     @property
     def target_columns(self) -> list[str]:
@@ -70,10 +74,15 @@ class TablePlan:
 
 @dataclass(frozen=True)
 class MigrationPlan:
-    """All tables of one migration, for the target engine named."""
+    """All tables of one migration, for the target engine named, and under its own collation unless one is named."""
 
     engine: str
     tables: tuple[TablePlan, ...]
+    collation: str | None = None
+
+    @property
+    def key_collation(self) -> Collation:
+        return find_collation(self.collation) if self.collation else ENGINES[self.engine].collation
 
     def table(self, name: str) -> TablePlan:
         return {table.name: table for table in self.tables}[name]
@@ -83,4 +92,4 @@ class MigrationPlan:
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> MigrationPlan:
-        return cls(saved["engine"], tuple(map(TablePlan.from_dict, saved["tables"])))
+        return cls(saved["engine"], tuple(map(TablePlan.from_dict, saved["tables"])), saved.get("collation"))
