@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.model import Database, ForeignKey, TableSpec
 from tableferry.plans.plan import ColumnPlan, TablePlan
-from tableferry.sinks.folder import FolderTarget
-from tableferry.sinks.sqlite import SqliteTarget
+from tableferry.sinks.folder import BatchFileTarget, FolderTarget
 from tableferry.sources.deliveries import RECORD_KEY, files_named
 from tableferry.sources.tables import read_table, read_tables
 from tableferry.storage import Location, scratch_folder
@@ -94,6 +93,6 @@ class Workspace:
     def target(self, name: str = "target") -> FolderTarget:
         return FolderTarget(self.folder.spark, self.path(name))
 
-    def transactional_target(self) -> SqliteTarget:
-        """A target that commits batch by batch."""
-        return SqliteTarget(self.folder.spark, self.path("target"))
+    def batch_target(self) -> BatchFileTarget:
+        """A target that enforces primary keys and keeps each batch of rows in a file of its own."""
+        return BatchFileTarget(self.folder.spark, self.path("target"))

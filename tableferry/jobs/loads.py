@@ -89,8 +89,8 @@ def load_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the test results in transactions of 500 rows, each committed once, and return the target's rows."""
-    target = Workspace.create(spark, "batches").transactional_target()
+    """Load the test results in batches of 500 rows, each committed once, and return the target's rows."""
+    target = Workspace.create(spark, "batches").batch_target()
     Loader(target, batch_size=SPANNER.batch_size).load_database(database(spark, data_dir, "satscores"))
     return target.read("satscores")
 

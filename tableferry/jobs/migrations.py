@@ -67,10 +67,10 @@ def migrate_sqlite_to_mysql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_sqlite_to_spanner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate the keyless roster, in small transactions, to a target that needs a generated primary key."""
+    """Migrate the keyless roster, in small batches, to a target that needs a generated primary key."""
     roster = _roster(spark, data_dir, "enrol_id", "days_present", "score", "is_boarder", "enrolled_on")
     work = Workspace.create(spark, "migration")
-    loaded = migrate("sqlite_to_spanner", roster, work.transactional_target(), work.path()).target.read("roster_export")
+    loaded = migrate("sqlite_to_spanner", roster, work.batch_target(), work.path()).target.read("roster_export")
     pupil = ["enrol_id", "cds_code", "pupil_name", "days_present", "score", "is_boarder", "enrolled_on"]
     return loaded.select("row_no", "generated_id", *pupil)
 
@@ -87,7 +87,7 @@ def migrate_pg_to_spanner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the roster with the enrolment id as primary key, instants for times and only valid JSON."""
     roster = _roster(spark, data_dir, "enrol_id", "is_boarder", "updated_at", "extras", primary_key=("enrol_id",))
     work = Workspace.create(spark, "migration")
-    migration = migrate("pg_to_spanner", roster, work.transactional_target(), work.path(), csv_handoff=True)
+    migration = migrate("pg_to_spanner", roster, work.batch_target(), work.path(), csv_handoff=True)
     loaded = migration.target.read("roster_export")
     return loaded.select("enrol_id", "row_no", "cds_code", "pupil_name", "is_boarder", "updated_at", "extras")
 

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from tableferry.errors import VerificationError
-from tableferry.execution import checkpoint, stage
-from tableferry.functions.columns import column, quoted
+from tableferry.execution import checkpoint, counted_stage
+from tableferry.functions.columns import NESTED, column, quoted
+from tableferry.operators.digests import find_damage
+from tableferry.operators.joins import Lookup
 from tableferry.operators.reconcile import count_copies, require_same_rows
 from tableferry.sinks.target import Target
 from tableferry.storage import scratch_folder
@@ -64,41 +67,57 @@ def resume_rows_keyless(
     return shortfall
 
 
+def missing_rows(wanted: DataFrame, held: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """The rows that a table which is partly loaded still lacks: by ``key``, or else copy by copy.
+
+    A database may give values back in other types, so they are first read as those that were sent.
+    """
+    sent = [field for field in wanted.schema if not key or field.name in key]
+
+    def as_sent(field: StructField) -> Column:
+        is_json = isinstance(field.dataType, NESTED) and isinstance(held.schema[field.name].dataType, StringType)
+        value = column(field.name)
+        return (F.from_json(value, field.dataType) if is_json else value.try_cast(field.dataType)).alias(field.name)
+
+    present = held.select(*map(as_sent, sent))
+    if not key:
+        return wanted.exceptAll(present)
+    return wanted.join(present.distinct(), list(key), "left_anti").select(*map(quoted, wanted.columns))
+
+
 def sync_target(source: DataFrame, target: Target, table: str, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Rewrite the table so that it holds each source row once and nothing else.
+    """Patch the table so that it holds each source row once and nothing else.
 
     The source has the table's columns, and a filled and unique key. A key whose single target row
     equals the source's in the ``values`` columns keeps that row, bookkeeping columns included.
     Returns each key of either side with its ``action`` and its ``rows_before``.
+
+    Only rows whose digests differ are joined, a folder target writes only the files that lose a row
+    again, and a table that is in order is not written at all.
     """
+    held = target.read(table)
+    damage = find_damage(source, held, key, values)
     keys = [quoted(name) for name in key]
-    others = [name for name in source.columns if name not in key]
-    kept = [name for name in others if name not in values]
     # Folding a key's rows into one before the shuffle means that no key can be hot in the join.
     found = (
-        target.read(table)
+        damage.rows_of(held)
         .groupBy(*keys)
-        .agg(F.count("*").alias("rows_before"), F.first(F.struct(*map(quoted, others))).alias("__found"))
+        .agg(F.count("*").alias("__before"), F.first(F.struct(*map(quoted, values))).alias("__found"))
     )
-    unchanged = F.struct(*map(quoted, values)).eqNullSafe(F.struct(*[f"__found.{quoted(name)}" for name in values]))
     action = (
-        F.when(F.isnull("rows_before"), "insert")
+        F.when(F.isnull("__before"), "insert")
         .when(F.isnull("__wanted"), "delete")
-        .when((F.col("rows_before") == 1) & unchanged, "keep")
-        .otherwise("replace")
+        .when((F.col("__before") > 1) | ~F.struct(*map(quoted, values)).eqNullSafe(F.col("__found")), "replace")
     )
-    merged = (
-        source.withColumn("__wanted", F.lit(True))
-        .join(found, list(key), "full")
-        .withColumn("__action", action)
-        .withColumns(
-            {name: F.when(F.col("__action") == "keep", F.col("__found")[name]).otherwise(column(name)) for name in kept}
-        )
-        .drop("__wanted", "__found")
-    )
-    merged = stage(merged, scratch_folder(source.sparkSession, "merge"))
-    target.refill(table, merged.where("__action <> 'delete'").drop("__action", "rows_before"))
-
-    compared = [*keys, *map(quoted, values)]
-    require_same_rows(source.select(*compared), target.read(table).select(*compared), table)
-    return merged.selectExpr(*keys, "__action AS action", "coalesce(rows_before, 0) AS rows_before")
+    merged = damage.rows_of(source).withColumn("__wanted", F.lit(True)).join(found, list(key), "full")
+    changes = merged.withColumn("__action", action).where("__action IS NOT NULL").drop("__wanted", "__found")
+    changes, count = counted_stage(changes, scratch_folder(source.sparkSession, "merge"))
+    if count:
+        added = changes.where("__action <> 'delete'").drop("__action", "__before")
+        target.patch(table, Lookup.of(changes.where("__action <> 'insert'").select(keys)), added)
+        compared = [*keys, *map(quoted, values)]
+        require_same_rows(source.select(*compared), target.read(table).select(*compared), table)
+
+    kept = source.select(keys).join(changes.select(keys), list(key), "left_anti")
+    changed = changes.selectExpr(*keys, "__action AS action", "coalesce(__before, 0) AS rows_before")
+    return changed.union(kept.selectExpr(*keys, "'keep'", "1L"))

@@ -9,7 +9,7 @@ from tableferry.execution import counted_stage, counted_write
 from tableferry.model import TableDefinition
 from tableferry.sinks.target import DEFAULT_BATCH_SIZE, Target, conform_to
 from tableferry.sources.connector import Connector
-from tableferry.storage import scratch_folder
+from tableferry.storage import Location, scratch_folder
 
 
 class ConnectorTarget(Target):
@@ -20,7 +20,9 @@ class ConnectorTarget(Target):
         self.connector = connector
 
     def exists(self, table: str) -> bool:
-        """Connectors share no way to ask, so a table exists if its schema can be read."""
+        """Files can be looked for. Warehouses share no way to ask, so a table exists if its schema can be read."""
+        if self.connector.holds_files:
+            return Location(self.spark, self.connector.address(table)).exists()
         try:
             return bool(self.read(table).columns)
         except STATEMENT_ERRORS:

@@ -3,16 +3,51 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from tableferry.errors import MissingInputError
-from tableferry.execution import counted_write
+from tableferry.errors import MissingInputError, RefusedRowError
+from tableferry.execution import measured_write
+from tableferry.functions.columns import quoted
 from tableferry.model import Database, TableDefinition, TableSpec
-from tableferry.sinks.target import DEFAULT_BATCH_SIZE, Target, conform_to
+from tableferry.operators.constraints import check_primary_key
+from tableferry.operators.joins import Lookup
+from tableferry.sinks.key_ranges import KeyRanges
+from tableferry.sinks.target import DEFAULT_BATCH_SIZE, Target, conform_to, without_keys
 from tableferry.storage import Location, unescaped
 
 _DEFINITION_FILE = "_table.json"
+_IDS_FOLDER = "_ids"
+
+
+@dataclass(frozen=True)
+class _Version:
+    """One state of a table: the files in its own folder, and those that it has ``carried`` over from earlier ones.
+
+    Files are named from the table's folder, which can therefore be moved.
+    """
+
+    home: Location
+    name: str
+    definition: TableDefinition
+    carried: Sequence[str] = ()
+
+    @property
+    def folder(self) -> Location:
+        return self.home / self.name
+
+    def files(self) -> list[str]:
+        return [*self.carried, *(f"{self.name}/{file}" for file in self.folder.children() if file.startswith("part-"))]
+
+    def read(self, files: Sequence[str] | None = None) -> DataFrame:
+        paths = [(self.home / name).path for name in ([self.name, *self.carried] if files is None else files)]
+        return self.home.spark.read.schema(self.definition.schema).parquet(*paths)
+
+    def publish(self) -> None:
+        (self.folder / _DEFINITION_FILE).write_json({**self.definition.to_dict(), "carried": self.carried})
 
 
 class FolderTarget(Target):
@@ -20,7 +55,8 @@ class FolderTarget(Target):
 
     Replacing a table writes the next version and saves its definition last. Readers take the latest
     version that has one. So a failed write publishes nothing, a table can be rebuilt from itself,
-    and nothing is ever deleted: old versions are left to the storage's retention rules. A table
+    and nothing is ever deleted. A patch lists the untouched files of earlier versions in the new
+    definition; all that :meth:`files` does not name is left to the storage's retention rules. A table
     may have only one writer at a time.
     """
 
@@ -32,58 +68,126 @@ class FolderTarget(Target):
         return self._latest(table) is not None
 
     def location(self, table: str) -> Location:
-        """The folder that holds the table's current files."""
-        if (folder := self._latest(table)) is None:
-            raise MissingInputError(f"the target has no table {table}")
-        return folder
+        """The folder of the table's current version."""
+        return self._current(table).folder
+
+    def files(self, table: str) -> list[str]:
+        """The paths of all data files that the table now consists of."""
+        return [(self.root.named(table) / file).path for file in self._current(table).files()]
 
     def definition(self, table: str) -> TableDefinition:
-        return self._current(table)[1]
+        """The saved definition. An auto-increment key has the id that the next row would get."""
+        return self._current(table).definition
 
     def read(self, table: str) -> DataFrame:
-        return self._read_files(*self._current(table))
+        return self._current(table).read()
 
     def database(self) -> Database:
         """All published tables with their keys."""
-        names = [name for name in map(unescaped, self.root.children()) if self.exists(name)]
-        specs = {table.name: TableSpec(table.primary_key, table.foreign_keys) for table in map(self.definition, names)}
-        return Database({name: self.read(name) for name in names}, specs)
+        versions = {name: self._current(name) for name in map(unescaped, self.root.children()) if self.exists(name)}
+        specs = {name: _spec(version.definition) for name, version in versions.items()}
+        return Database({name: version.read() for name, version in versions.items()}, specs)
 
     def create(self, table: TableDefinition) -> None:
-        (self._next_version(table.name) / _DEFINITION_FILE).write_json(table.to_dict())
+        self._next_version(table).publish()
 
     def replace(self, table: TableDefinition, rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> int:
-        folder = self._next_version(table.name)
-        written = self._write_files(folder, table, conform_to(rows, table.schema), batch_size)
-        (folder / _DEFINITION_FILE).write_json(table.to_dict())
+        version = self._next_version(table)
+        written = self._add_files(version, rows, batch_size)
+        version.publish()
         return written
 
     def refill(self, table: str, rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> int:
         return self.replace(self.definition(table), rows, batch_size)
 
     def append(self, table: str, rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> int:
-        folder, definition = self._current(table)
-        return self._write_files(folder, definition, conform_to(rows, definition.schema), batch_size)
+        return self._add_files(self._current(table), rows, batch_size)
+
+    def patch(self, table: str, removed: Lookup, rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
+        """Only the files that hold a removed key are written again. All others carry over into the new version."""
+        current = self._current(table)
+        files = current.files()
+        touched = KeyRanges(current.home, current.read, removed.rows.columns).files_with(removed, files)
+        version = self._next_version(current.definition, carried=sorted(set(files) - set(touched)))
+        kept = without_keys(current.read(touched), removed)
+        self._add_files(version, kept.unionByName(conform_to(rows, kept.schema)), batch_size)
+        version.publish()
+
+    def reserve_ids(self, table: str, count: int) -> range:
+        """Take the next ids of an auto-increment key for good: ``count`` of them, or as many as are left."""
+        version = self._current(table)
+        first = version.definition.identity.next_id
+        if ids := range(first, min(first + count, version.definition.last_id + 1)):
+            _note_taken_id(version, ids[-1])
+        return ids
+
+    def _add_files(self, version: _Version, rows: DataFrame, batch_size: int) -> int:
+        identity = version.definition.identity
+        seen = measured_write(
+            conform_to(rows, version.definition.schema),
+            lambda counted: self._writer(counted, batch_size).mode("append").parquet(version.folder.path),
+            count=F.count("*"),
+            **{"largest_id": F.max(quoted(identity.column))} if identity else {},
+        )
+        if identity and identity.after(seen["largest_id"]) != identity:
+            _note_taken_id(version, seen["largest_id"])
+        return seen["count"]
+
+    def _writer(self, rows: DataFrame, batch_size: int) -> DataFrameWriter:
+        return rows.write
+
+    def _current(self, table: str) -> _Version:
+        if (name := self._latest(table)) is None:
+            raise MissingInputError(f"the target has no table {table}")
+        home = self.root.named(table)
+        saved = (home / name / _DEFINITION_FILE).read_json()
+        definition = TableDefinition.from_dict(saved)
+        if definition.identity:
+            taken = [int(note) for note in (home / name / _IDS_FOLDER).children() if note.isdecimal()]
+            definition = replace(definition, identity=definition.identity.after(max(taken, default=None)))
+        return _Version(home, name, definition, saved.get("carried", ()))
+
+    def _numbers(self, table: str) -> list[int]:
+        return sorted(int(name[1:]) for name in self.root.named(table).children() if re.fullmatch(r"v\d+", name))
 
-    def _read_files(self, folder: Location, table: TableDefinition) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(folder.path)
+    def _next_version(self, table: TableDefinition, carried: Sequence[str] = ()) -> _Version:
+        name = _version_name(max(self._numbers(table.name), default=0) + 1)
+        return _Version(self.root.named(table.name), name, table, carried)
 
-    def _write_files(self, folder: Location, table: TableDefinition, rows: DataFrame, batch_size: int) -> int:
-        return counted_write(rows, lambda counted: counted.write.mode("append").parquet(folder.path))
+    def _latest(self, table: str) -> str | None:
+        home, newest_first = self.root.named(table), map(_version_name, reversed(self._numbers(table)))
+        return next((name for name in newest_first if (home / name / _DEFINITION_FILE).exists()), None)
 
-    def _current(self, table: str) -> tuple[Location, TableDefinition]:
-        folder = self.location(table)
-        return folder, TableDefinition.from_dict((folder / _DEFINITION_FILE).read_json())
 
-    def _versions(self, table: str) -> list[int]:
-        return sorted(int(name[1:]) for name in self.root.named(table).children() if re.fullmatch(r"v\d+", name))
+class BatchFileTarget(FolderTarget):
+    """Typed files of at most one batch each, ready for a database that takes its rows in small transactions.
+
+    The primary key is checked over the whole table first. Spark commits the files of a task together, so the
+    task is the unit of retry, and the files of a failed attempt never appear.
+    """
+
+    def batches(self, table: str) -> DataFrame:
+        """The ``file`` and the ``row_count`` of each batch."""
+        files = self.read(table).groupBy(F.col("_metadata.file_name").alias("file"))
+        return files.agg(F.count("*").alias("row_count"))
+
+    def _add_files(self, version: _Version, rows: DataFrame, batch_size: int) -> int:
+        if key := version.definition.primary_key:
+            if broken := check_primary_key(rows.unionByName(version.read(version.files())), key).first():
+                raise RefusedRowError(f"the primary key of {version.definition.name} refuses {broken}")
+        return super()._add_files(version, rows, batch_size)
+
+    def _writer(self, rows: DataFrame, batch_size: int) -> DataFrameWriter:
+        return rows.write.option("maxRecordsPerFile", batch_size)
+
+
+def _version_name(number: int) -> str:
+    return f"v{number:05d}"
+
 
-    def _version(self, table: str, number: int) -> Location:
-        return self.root.named(table) / f"v{number:05d}"
+def _note_taken_id(version: _Version, largest_id: int) -> None:
+    (version.folder / _IDS_FOLDER / str(largest_id)).write_text("")
 
-    def _next_version(self, table: str) -> Location:
-        return self._version(table, max(self._versions(table), default=0) + 1)
 
-    def _latest(self, table: str) -> Location | None:
-        newest_first = (self._version(table, number) for number in reversed(self._versions(table)))
-        return next((folder for folder in newest_first if (folder / _DEFINITION_FILE).exists()), None)
+def _spec(table: TableDefinition) -> TableSpec:
+    return TableSpec(table.primary_key, table.foreign_keys, auto_increment=table.identity and table.identity.column)

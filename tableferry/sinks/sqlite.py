@@ -1,4 +1,4 @@
-"""Transactional targets that need no server: one SQLite file, or many small databases on any storage."""
+"""Writing SQLite files: one as a target that needs no server, or one for each partition of a table."""
 
 from __future__ import annotations
 
@@ -7,46 +7,25 @@ import sqlite3
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
-from dataclasses import replace
 from functools import partial
-from itertools import batched, chain
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tableferry.engines import SQLITE
-from tableferry.errors import MigrationError, RefusedRowError
-from tableferry.execution import measured_write
-from tableferry.functions.columns import FLOATING, NESTED, column
+from tableferry.errors import MigrationError
+from tableferry.functions.columns import FLOATING, column
 from tableferry.functions.rendering import render
 from tableferry.functions.temporal import iso_text
-from tableferry.model import RECEIPTS_TABLE, TableDefinition
-from tableferry.operators.constraints import check_primary_key
-from tableferry.sinks.batches import (
-    CREATE_RECEIPTS,
-    BatchTarget,
-    BatchWriter,
-    insert_statement,
-    load_batches,
-    records_of,
-)
-from tableferry.sinks.folder import FolderTarget
-from tableferry.sinks.target import conform_to
-from tableferry.sources.sqlite import ROWS_PER_FETCH, scan_sqlite
+from tableferry.model import TableDefinition
+from tableferry.sinks.batches import CREATE_RECEIPTS, BatchTarget, BatchWriter, insert_statement, load_batches
+from tableferry.sources.sqlite import scan_sqlite
 from tableferry.storage import Location
 
-SHARD_BYTES = 2**24
-
-# Shards keep all other types as text. That includes floats, because SQLite would store NaN as null.
-_STORED_AS_THEY_ARE = (T.IntegralType, T.StringType, T.BinaryType)
-_SHARDS = "row_count bigint, content binary"
-_RECEIPTS = "load_id string, partition_no int, batch_no int, row_count int"
+# SQLite keeps all other types as text.
+_STORED_AS_THEY_ARE = (T.IntegralType, T.StringType, T.BinaryType, *FLOATING, T.BooleanType)
 _LOCK_WAIT_SECONDS = 600
 
 
@@ -60,49 +39,8 @@ class SqliteFileTarget(BatchTarget):
         super().__init__(spark, connect, SQLITE, partial(scan_sqlite, spark, [self.path]))
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
-        return _with_text(rows, unless=(*_STORED_AS_THEY_ARE, *FLOATING, T.BooleanType))
-
-
-class SqliteTarget(FolderTarget):
-    """For rehearsing a migration to a database that takes rows in small transactions.
-
-    A table is a set of shards, each a SQLite database that a task has filled batch by batch, with a
-    receipt in every transaction. Shards are stored through Spark's writer, so they work on any file
-    system and those of a failed attempt never appear. The primary key is checked across all of them.
-    """
-
-    def receipts(self, table: str) -> DataFrame:
-        """One row per committed batch."""
-        return self._scan(self.location(table), RECEIPTS_TABLE, T.StructType.fromDDL(_RECEIPTS))
-
-    def count(self, table: str) -> int:
-        return self._shards(self.location(table)).agg(F.sum("row_count")).first()[0] or 0
-
-    def _write_files(self, folder: Location, table: TableDefinition, rows: DataFrame, batch_size: int) -> int:
-        if key := table.primary_key:
-            held = rows.unionByName(self._read_files(folder, table)) if folder.holds("part-*") else rows
-            if broken := check_primary_key(held, key).first():
-                raise RefusedRowError(f"the primary key of {table.name} refuses {broken}")
-
-        def store(shards: DataFrame) -> None:
-            shards.write.option("maxRecordsPerFile", 1).mode("append").parquet(folder.path)
-
-        stored = _with_text(rows, unless=_STORED_AS_THEY_ARE)
-        fill = partial(_fill_shards, table=replace(table, schema=stored.schema), batch_size=batch_size)
-        return measured_write(stored.mapInArrow(fill, _SHARDS), store, total=F.sum("row_count"))["total"] or 0
-
-    def _read_files(self, folder: Location, table: TableDefinition) -> DataFrame:
-        as_text = [field for field in table.schema if not isinstance(field.dataType, _STORED_AS_THEY_ARE)]
-        fields = [T.StructField(f.name, T.StringType() if f in as_text else f.dataType) for f in table.schema]
-        stored = self._scan(folder, table.name, T.StructType(fields))
-        return conform_to(stored.withColumns({field.name: _from_text(field) for field in as_text}), table.schema)
-
-    def _shards(self, folder: Location) -> DataFrame:
-        return self.spark.read.schema(_SHARDS).parquet(folder.path)
-
-    def _scan(self, folder: Location, table: str, schema: T.StructType) -> DataFrame:
-        read = partial(_read_shards, table=table, schema=to_arrow_schema(schema))
-        return self._shards(folder).select("content").mapInArrow(read, schema)
+        others = [field for field in rows.schema if not isinstance(field.dataType, _STORED_AS_THEY_ARE)]
+        return rows.withColumns({field.name: _as_text(field) for field in others})
 
 
 def write_sqlite(rows: DataFrame, folder: Location, table: TableDefinition, batch_size: int) -> DataFrame:
@@ -126,34 +64,6 @@ def sqlite_files(folder: Location) -> list[str]:
     return sorted(map(str, _mounted(folder).glob("*.sqlite")))
 
 
-def _fill_shards(chunks: Iterator[pa.RecordBatch], table: TableDefinition, batch_size: int) -> Iterator[pa.RecordBatch]:
-    insert = insert_statement(SQLITE, table.name, table.schema.names)
-    writer = BatchWriter(lambda partition: sqlite3.connect(":memory:"), insert)
-    partition, batches = TaskContext.get().partitionId(), enumerate(batched(records_of(chunks), batch_size))
-    for first in batches:
-        with closing(writer.connect(partition)) as shard:
-            shard.executescript(f"{SQLITE.create_table(table)}; {CREATE_RECEIPTS}")
-            for number, batch in chain([first], batches):
-                writer.commit(shard, partition, number, batch)
-                if _one(shard, "SELECT page_count * page_size FROM pragma_page_count, pragma_page_size") >= SHARD_BYTES:
-                    break
-            count = _one(shard, f"SELECT count(*) FROM {SQLITE.quote(table.name)}")
-            yield pa.record_batch({"row_count": [count], "content": [shard.serialize()]})
-
-
-def _read_shards(chunks: Iterator[pa.RecordBatch], table: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for content in chain.from_iterable(chunk["content"] for chunk in chunks):
-        with closing(sqlite3.connect(":memory:")) as shard:
-            shard.deserialize(content.as_py())
-            cursor = shard.execute(f"SELECT {SQLITE.quote(*schema.names)} FROM {SQLITE.quote(table)}")
-            while rows := cursor.fetchmany(ROWS_PER_FETCH):
-                yield pa.record_batch(list(map(pa.array, zip(*rows), schema.types)), schema)
-
-
-def _one(connection: sqlite3.Connection, question: str) -> int:
-    return connection.execute(question).fetchone()[0]
-
-
 def _mounted(folder: Location) -> Path:
     if (path := folder.mounted_path()) is None:
         raise MigrationError(f"SQLite files need a mounted folder, which {folder.path} is not")
@@ -174,14 +84,6 @@ def _host_if_missing(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[p
     return (pa.record_batch({"host": [socket.gethostname()]}) for _ in batches if not Path(path).exists())
 
 
-def _with_text(rows: DataFrame, unless: tuple[type, ...]) -> DataFrame:
-    def as_text(field: T.StructField) -> Column:
-        value = column(field.name)
-        return iso_text(value) if isinstance(field.dataType, T.TimestampType) else render(value, field.dataType)
-
-    return rows.withColumns({f.name: as_text(f) for f in rows.schema if not isinstance(f.dataType, unless)})
-
-
-def _from_text(field: T.StructField) -> Column:
-    text = column(field.name)
-    return F.from_json(text, field.dataType) if isinstance(field.dataType, NESTED) else text.cast(field.dataType)
+def _as_text(field: T.StructField) -> Column:
+    value = column(field.name)
+    return iso_text(value) if isinstance(field.dataType, T.TimestampType) else render(value, field.dataType)

@@ -5,12 +5,16 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.errors import MigrationError
+from tableferry.functions.columns import unused_name
 from tableferry.model import TableDefinition
+from tableferry.operators.joins import Lookup
 
 DEFAULT_BATCH_SIZE = 1000
 
@@ -18,10 +22,12 @@ DEFAULT_BATCH_SIZE = 1000
 class Target(ABC):
     """A set of named tables. No operation touches a table other than the one it is given.
 
-    ``batch_size`` is the number of rows per transaction, for targets that have transactions.
+    ``batch_size`` is the number of rows per transaction, for targets that have transactions. One that
+    ``commits_in_batches`` keeps a part of the rows when a load stops.
     """
 
     spark: SparkSession
+    commits_in_batches = False
 
     @abstractmethod
     def exists(self, table: str) -> bool:
@@ -47,6 +53,13 @@ class Target(ABC):
         """Create the table anew and empty."""
         self.replace(table, self.spark.range(0).select().to(table.schema.toNullable()))
 
+    def patch(self, table: str, removed: Lookup, rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
+        """Take out all rows with one of the distinct ``removed`` keys, in which null equals null, and add ``rows``."""
+        if not removed.row_count:
+            self.append(table, rows, batch_size)
+        else:
+            self.refill(table, without_keys(self.read(table), removed).unionByName(rows), batch_size)
+
     def count(self, table: str) -> int:
         return self.read(table).count()
 
@@ -61,3 +74,10 @@ def conform_to(rows: DataFrame, schema: StructType) -> DataFrame:
     if sorted(rows.columns) != sorted(schema.names):
         raise MigrationError(f"the rows have the columns {rows.columns}, but the table has {schema.names}")
     return rows.to(schema.toNullable())
+
+
+def without_keys(rows: DataFrame, keys: Lookup) -> DataFrame:
+    """The rows that have none of some distinct keys, in which null equals null."""
+    mark = unused_name(rows, "listed")
+    marks = replace(keys, rows=keys.rows.withColumn(mark, F.lit(True)))
+    return marks.join_to(rows, keys.rows.columns, "left", null_safe=True).where(F.isnull(mark)).drop(mark)

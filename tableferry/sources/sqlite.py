@@ -5,26 +5,25 @@ The files must lie on a path that every executor has mounted. They are opened re
 
 from __future__ import annotations
 
+import json
 import math
 import re
-import sqlite3
 from collections.abc import Iterator, Sequence
 from contextlib import closing
-from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
+from weakref import WeakSet
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tableferry.engines import SQLITE
 from tableferry.errors import MissingInputError
 from tableferry.model import BOOKKEEPING_TABLES, ColumnLimits, Database, ForeignKey, TableSpec
+from tableferry.sources.sqlite_reader import SqliteSource, connect_read_only
 
 BYTES_PER_READER = 128 * 2**20
-ROWS_PER_FETCH = 10_000
 
 # What a declared type means, by the first of these fragments that it contains.
 _DECLARED_KINDS = (
@@ -37,8 +36,9 @@ _DECLARED_KINDS = (
     (("DATETIME", "TIMESTAMP"), "timestamp"),
     (("DATE",), "date"),
 )
-_STORAGE_TYPES = {"integer": pa.int64(), "number": pa.float64(), "binary": pa.binary()}
-_PYTHON_TYPES = {"int64": int, "double": float, "binary": bytes, "string": str}
+_STORAGE_TYPES = {"integer": T.LongType(), "number": T.DoubleType(), "binary": T.BinaryType()}
+
+_sessions_with_source: WeakSet[SparkSession] = WeakSet()
 
 
 def sqlite_tables(path: str) -> list[str]:
@@ -53,25 +53,37 @@ def scan_sqlite(
     table: str,
     *,
     columns: Sequence[str] | None = None,
+    where: Column | str | None = None,
     readers_per_file: int | None = None,
     as_text: bool = False,
 ) -> DataFrame:
-    """All rows of ``table`` in all the files, typed by the declared column types.
+    """The rows of ``table`` in all the files, typed by the declared column types.
 
     SQLite lets any cell hold any type. A cell that does not fit its column fails the read;
     ``as_text`` reads every cell as text instead, bytes as hex, for a migration to parse.
+
+    SQLite itself applies the simple parts of the Spark condition ``where``, which may use the ``columns`` that
+    are read. That switches on ``spark.sql.python.filterPushdown.enabled`` in the session. Filters on the
+    result stay in Spark.
     """
-    declared = _declared_kinds(paths[0], table)
-    schema = pa.schema(
-        (name, pa.string() if as_text else _STORAGE_TYPES.get(declared[name], pa.string()))
-        for name in columns or declared
-    )
-    slices = []
-    for path in paths:
-        readers = readers_per_file or max(1, math.ceil(Path(path).stat().st_size / BYTES_PER_READER))
-        slices += [(str(Path(path).resolve()), reader, readers) for reader in range(readers)]
-    tasks = spark.range(len(slices), numPartitions=len(slices))
-    return tasks.mapInArrow(_TableReader(table, schema, slices).read_slices, from_arrow_schema(schema))
+    kinds = _declared_kinds(paths[0], table)
+    stored = {} if as_text else {name: _STORAGE_TYPES[kind] for name, kind in kinds.items() if kind in _STORAGE_TYPES}
+    schema = T.StructType([T.StructField(name, stored.get(name, T.StringType())) for name in columns or kinds])
+    files = [Path(path).resolve() for path in paths]
+    readers = [readers_per_file or max(1, math.ceil(file.stat().st_size / BYTES_PER_READER)) for file in files]
+    scan = {"table": table, "readers": list(zip(map(str, files), readers, strict=True))}
+    if spark not in _sessions_with_source:
+        spark.dataSource.register(SqliteSource)
+        _sessions_with_source.add(spark)
+    reader = spark.read.format(SqliteSource.name()).option("schema", schema.json())
+    if where is None:
+        return reader.load(scan=json.dumps(scan))
+
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    rows = reader.load(scan=json.dumps({**scan, "comparable": [*stored, *_plain_text_columns(paths, table)]}))
+    # Spark keeps one set of pushed filters for all uses of a loaded table, so a later filter on the result would
+    # take rows from its other uses too. No filter is moved past a condition that is not deterministic.
+    return rows.where(where).where(F.spark_partition_id() >= 0)
 
 
 def sqlite_database(spark: SparkSession, paths: Sequence[str]) -> Database:
@@ -87,72 +99,13 @@ def sqlite_database(spark: SparkSession, paths: Sequence[str]) -> Database:
             foreign_keys=tuple(_foreign_keys(paths[0], name, names)),
             kinds={column: kind for column, kind in _declared_kinds(paths[0], name).items() if kind != "text"},
             limits=dict(_declared_limits(paths[0], name)),
+            auto_increment=_row_id_alias(paths[0], name),
         )
         for name in names
     }
     return Database(tables, specs)
 
 
-@dataclass(frozen=True)
-class _TableReader:
-    """Reads slices by number. A slice is a file, a reader's number and how many readers share the file."""
-
-    table: str
-    schema: pa.Schema
-    slices: Sequence[tuple[str, int, int]]
-
-    def read_slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                yield from self._read_slice(*self.slices[number])
-
-    def _read_slice(self, path: str, reader: int, readers: int) -> Iterator[pa.RecordBatch]:
-        with closing(connect_read_only(path)) as connection:
-            share = self._share(connection, reader, readers)
-            cursor = connection.execute(
-                f"SELECT {SQLITE.quote(*self.schema.names)} FROM {SQLITE.quote(self.table)} {share}"
-            )
-            while rows := cursor.fetchmany(ROWS_PER_FETCH):
-                yield pa.record_batch(list(map(self._as_array, zip(*rows), self.schema)), self.schema)
-
-    def _share(self, connection: sqlite3.Connection, reader: int, readers: int) -> str:
-        """The clause for this reader's rows. A table without row ids is cut by place in its key order."""
-        table = SQLITE.quote(self.table)
-        try:
-            ends = connection.execute(f"SELECT (SELECT min(_rowid_) FROM {table}), (SELECT max(_rowid_) FROM {table})")
-        except sqlite3.OperationalError as error:
-            if "_rowid_" not in str(error):
-                raise
-            key = connection.execute("SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk", [self.table])
-            order = SQLITE.quote(*[name for (name,) in key])
-            (count,) = connection.execute(f"SELECT count(*) FROM {table}").fetchone()
-            start, stop = (count * edge // readers for edge in (reader, reader + 1))
-            return f"ORDER BY {order} LIMIT {stop - start} OFFSET {start}"
-        low, high = ends.fetchone()
-        if low is None:
-            return "LIMIT 0"
-        start, stop = (low + (high - low + 1) * edge // readers for edge in (reader, reader + 1))
-        return f"WHERE _rowid_ BETWEEN {start} AND {stop - 1}" if start < stop else "LIMIT 0"
-
-    def _as_array(self, values: Sequence, field: pa.Field) -> pa.Array:
-        if not set(map(type, values)) <= {_PYTHON_TYPES[str(field.type)], type(None)}:
-            if field.type != pa.string():
-                raise ValueError(f"{self.table}.{field.name} holds a value that is no {field.type}; read it as text")
-            values = list(map(cell_text, values))
-        return pa.array(values, field.type)
-
-
-def cell_text(value: object) -> str | None:
-    """A cell of any storage class as the text that the migration readers parse back without loss."""
-    if isinstance(value, bytes):
-        return "\\x" + value.hex()
-    return {None: None, math.inf: "Infinity", -math.inf: "-Infinity"}.get(value, str(value))
-
-
-def connect_read_only(path: str) -> sqlite3.Connection:
-    return sqlite3.connect(f"{Path(path).resolve().as_uri()}?mode=ro", uri=True)
-
-
 def _ask(path: str, question: str, *parameters: str) -> list[tuple]:
     with closing(connect_read_only(path)) as connection:
         return connection.execute(question, parameters).fetchall()
@@ -168,6 +121,14 @@ def _declared_kinds(path: str, table: str) -> dict[str, str]:
     }
 
 
+def _plain_text_columns(paths: Sequence[str], table: str) -> list[str]:
+    """The columns that keep numbers as text and order it by code point, as Spark does."""
+    if any(_ask(path, "PRAGMA encoding") != [("UTF-8",)] for path in paths):
+        return []
+    declared = _ask(paths[0], "SELECT name, upper(type) FROM pragma_table_xinfo(?)", table)
+    return [name for name, words in declared if re.search("CHAR|CLOB|TEXT", words) and "INT" not in words]
+
+
 def _declared_limits(path: str, table: str) -> Iterator[tuple[str, ColumnLimits]]:
     listing = 'SELECT name, upper(type), "notnull", dflt_value FROM pragma_table_info(?)'
     for name, words, required, default in _ask(path, listing, table):
@@ -180,6 +141,12 @@ def _primary_key(path: str, table: str) -> tuple[str, ...]:
     return tuple(name for (name,) in _ask(path, "SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk", table))
 
 
+def _row_id_alias(path: str, table: str) -> str | None:
+    """A primary key that needs no index is the row id itself, which SQLite gives out unasked."""
+    is_indexed = _ask(path, "SELECT 1 FROM pragma_index_list(?) WHERE origin = 'pk'", table)
+    return None if is_indexed else next(iter(_primary_key(path, table)), None)
+
+
 def _foreign_keys(path: str, table: str, tables: Sequence[str]) -> Iterator[ForeignKey]:
     """A declaration may spell its parent in any case, and leave out the columns to mean its key."""
     listing = 'SELECT id, lower("table"), "from", lower("to") FROM pragma_foreign_key_list(?) ORDER BY id, seq'

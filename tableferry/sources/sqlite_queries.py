@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import StatementError
 from tableferry.execution import measured_checkpoint
-from tableferry.sources.sqlite import ROWS_PER_FETCH, cell_text, connect_read_only
+from tableferry.sources.sqlite_reader import ROWS_PER_FETCH, cell_text, connect_read_only
 
 # A result column takes the widest type among its values: these, from narrow to wide.
 _TYPES = ("bigint", "double", "string")
@@ -25,7 +25,7 @@ class SqliteEngine:
     """Runs queries in SQLite's dialect on one file.
 
     SQLite answers a query in a single thread, here inside a task. For data beyond that, load the
-    files with ``scan_sqlite`` and query them through a ``SparkDatabase``.
+    files with ``scan_sqlite`` and query them through a ``SqliteOnSpark``.
     """
 
     spark: SparkSession

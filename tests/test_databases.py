@@ -23,9 +23,9 @@ from tableferry.migration.migrate import migrate
 from tableferry.model import RECEIPTS_TABLE, ColumnLimits, Database, ForeignKey, TableDefinition, TableSpec
 from tableferry.sinks.batches import CREATE_RECEIPTS, BatchTarget, BatchWriter, load_batches
 from tableferry.sinks.connector import ConnectorTarget
-from tableferry.sinks.folder import FolderTarget
+from tableferry.sinks.folder import BatchFileTarget, FolderTarget
 from tableferry.sinks.jdbc import JdbcTarget
-from tableferry.sinks.sqlite import SqliteFileTarget, SqliteTarget, write_sqlite
+from tableferry.sinks.sqlite import SqliteFileTarget, write_sqlite
 from tableferry.sources.catalog import catalog_of
 from tableferry.sources.connector import Connector
 from tableferry.sources.jdbc import JdbcConnection, embedded_database
@@ -82,7 +82,7 @@ def test_a_sqlite_migration_changes_no_value_silently(spark, target, tmp_path):
     assert_rows(migration.conversion.quarantine("t").select("malformed_values"), [(f'{{"price":"{2**53 + 1}"}}',)])
 
 
-@pytest.fixture(params=["folder", "sqlite", "jdbc", "sqlite file", "connector"])
+@pytest.fixture(params=["folder", "batch files", "jdbc", "sqlite file", "connector"])
 def any_target(request, spark, folder):
     if request.param == "jdbc":
         return JdbcTarget(embedded_database(folder / "database"))
@@ -90,7 +90,7 @@ def any_target(request, spark, folder):
         return open_target(spark, f"sqlite:{folder.path}/own.db")
     if request.param == "connector":
         return open_target(spark, f"connector:orc:{folder.path}/")
-    return {"folder": FolderTarget, "sqlite": SqliteTarget}[request.param](spark, folder.path)
+    return {"folder": FolderTarget, "batch files": BatchFileTarget}[request.param](spark, folder.path)
 
 
 def test_targets_replace_refill_and_append_by_column_name(spark, any_target):
@@ -108,7 +108,7 @@ def test_targets_replace_refill_and_append_by_column_name(spark, any_target):
     assert_rows(any_target.read("unrelated"), second)
 
 
-def test_the_sqlite_target_keeps_the_types_that_sqlite_lacks(spark, folder):
+def test_batch_files_keep_every_type(spark, folder):
     schema = "n smallint, rate double, flag boolean, day date, at timestamp, price decimal(24,4), tags array<string>"
     values = (
         1,
@@ -119,7 +119,7 @@ def test_the_sqlite_target_keeps_the_types_that_sqlite_lacks(spark, folder):
         Decimal("-0.5"),
         ["a", None],
     )
-    rows, target = table(spark, schema, values, [None] * len(values)), SqliteTarget(spark, folder.path)
+    rows, target = table(spark, schema, values, [None] * len(values)), BatchFileTarget(spark, folder.path)
     target.replace(TableDefinition("t", rows.schema), rows)
     assert target.read("t").dtypes == rows.dtypes
     assert_rows(target.read("t"), rows)
@@ -250,9 +250,9 @@ def test_batches_are_committed_on_storage_that_is_not_mounted(spark, tmp_path):
         if TaskContext.get().attemptNumber() == 0:
             raise ConnectionError("the executor is lost")
 
-    target, rows = work.transactional_target(), spark.range(1200, numPartitions=2)
+    target, rows = work.batch_target(), spark.range(1200, numPartitions=2)
     target.replace(TableDefinition("t", rows.schema, ("id",)), rows.mapInArrow(dies_at_first_attempt, rows.schema), 500)
-    assert_rows(target.receipts("t").drop("load_id"), [(0, 0, 500), (0, 1, 100), (1, 0, 500), (1, 1, 100)])
+    assert_rows(target.batches("t").select("row_count"), [(500,), (100,), (500,), (100,)])
     with pytest.raises(RefusedRowError, match="id=7"):
         target.append("t", spark.range(7, 8))
     assert_rows(target.read("t"), rows)
