@@ -2,44 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.execution import checkpoint, run_each, union_all
-from tableferry.functions.columns import column, quoted
+from tableferry.execution import run_each, union_all
+from tableferry.functions.collations import EXACT, Collation
+from tableferry.functions.columns import any_null, column, quoted
 from tableferry.functions.rendering import render
 from tableferry.model import ForeignKey
+from tableferry.operators.collisions import key_collisions, resolve_references
 from tableferry.operators.constraints import add_reason, check_foreign_key, check_primary_key, is_rejected, mark_repeats
 from tableferry.operators.dependencies import table_groups
 from tableferry.operators.joins import Lookup
-from tableferry.operators.keys import add_surrogate_key
+from tableferry.operators.keys import add_surrogate_key, has_repeats
 from tableferry.operators.reachability import reachable
+from tableferry.plans.conversions import COLLIDES_WITH
 from tableferry.plans.plan import MigrationPlan, TablePlan
 
 
 class _Link(NamedTuple):
-    """A foreign key within a cycle. Its values become graph nodes, written under the types both ends share."""
+    """A foreign key within a cycle. Its values become graph nodes, written under the types both ends share.
+
+    Keys to the same columns under the same types have one ``number``, and so the same nodes.
+    """
 
     number: int
     child: str
     key: ForeignKey
     types: StructType
 
-    def node(self, columns: Sequence[str]) -> Column:
+    def node(self, columns: Sequence[str], within: str = "") -> Column:
         """Null if any part is, since such a reference is not checked."""
-        parts = [render(column(name).cast(part.dataType), part.dataType) for name, part in zip(columns, self.types)]
+        values = [F.col(within + quoted(name)) for name in columns]
+        parts = [render(value.cast(part.dataType), part.dataType) for value, part in zip(values, self.types)]
         return F.when(F.concat(*parts).isNotNull(), F.to_json(F.array(F.lit(str(self.number)), *parts)))
 
 
-def enforce_primary_key(rows: DataFrame, plan: TablePlan) -> DataFrame:
-    """Generate the key, or reject all but the first of the sound rows that share one.
+def enforce_primary_key(rows: DataFrame, plan: TablePlan, collation: Collation = EXACT) -> DataFrame:
+    """Generate the key, or reject all but the first of the sound rows that share one under the ``collation``.
 
     The export order decides which row is first. Without one, just the rows whose key repeats are
-    put in an order that follows from their content.
+    put in an order that follows from their content. A row whose key only the collation makes equal
+    to an earlier one is a ``key_collision``, and names that key.
     """
     if plan.generated_key and plan.row_number:
         return rows.select(column(plan.row_number).cast("bigint").alias(plan.generated_key), "*")
@@ -47,7 +56,49 @@ def enforce_primary_key(rows: DataFrame, plan: TablePlan) -> DataFrame:
         return add_surrogate_key(rows, name=plan.generated_key)
     if not plan.primary_key:
         return rows
+    rows = _without_repeats(rows, plan)
+    return _without_collisions(rows, plan, collation) if collation.affects(rows, plan.primary_key) else rows
+
+
+def enforce_foreign_keys(tables: Mapping[str, DataFrame], plan: MigrationPlan) -> dict[str, DataFrame]:
+    """Reject the rows whose parent row, as the target would look for it, is absent or is itself rejected.
+
+    All the work is done on key columns. The tables are only joined with the outcome, never rewritten.
+    """
+    tables = dict(tables)
+    spark = next(iter(tables.values())).sparkSession
+    groups = list(table_groups({table.name: [key.parent for key in table.foreign_keys] for table in plan.tables}))
+    for wave in sorted({group.wave for group in groups}):
+        members = [[plan.table(name) for name in group.tables] for group in groups if group.wave == wave]
+        for settled in run_each(spark, lambda group: _settle_group(group, tables, plan.key_collation), members):
+            tables.update(settled)
+    return tables
+
+
+def with_key_faults(tables: Mapping[str, DataFrame], plan: MigrationPlan, name: str) -> DataFrame:
+    """One table with a reason on every row that breaks a key by its own values, to judge a plan by.
+
+    Nothing is settled here: all rows that share a key are at fault, and a faulty parent still counts as present.
+    """
+    table, rows, collation = plan.table(name), tables[name], plan.key_collation
+
+    def marked(rows: DataFrame, values: DataFrame, key: Sequence[str], reason: str) -> DataFrame:
+        faulty = Lookup.of(values.select(*map(quoted, key), F.lit(1).alias("__faulty")))
+        if not faulty.row_count:
+            return rows
+        return _reject(faulty.join_to(rows, key, "left"), reason, "__faulty", rows.columns)
+
+    if key := () if table.generated_key else table.primary_key:
+        rows = marked(rows, check_primary_key(tables[name].where(~any_null(key)), key), key, "duplicate_key")
+        if collation.affects(rows, key):
+            rows = marked(rows, key_collisions(tables[name], key, collation).select("spelling.*"), key, "key_collision")
+    for link in (link for link in table.foreign_keys if link not in table.lenient_keys):
+        orphans = check_foreign_key(tables[name], tables[link.parent], link, collation)
+        rows = marked(rows, orphans, link.columns, _no_parent(link))
+    return rows
 
+
+def _without_repeats(rows: DataFrame, plan: TablePlan) -> DataFrame:
     key, sound = plan.primary_key, ~is_rejected()
 
     def reject_later(ordered: DataFrame, row_number: str) -> DataFrame:
@@ -64,83 +115,104 @@ def enforce_primary_key(rows: DataFrame, plan: TablePlan) -> DataFrame:
     return alone.unionByName(reject_later(add_surrogate_key(contested, name="__place"), "__place").drop("__place"))
 
 
-def enforce_foreign_keys(tables: Mapping[str, DataFrame], plan: MigrationPlan) -> dict[str, DataFrame]:
-    """Reject the rows whose parent row is absent or is itself rejected.
-
-    All the work is done on key columns. The tables are only joined with the outcome, never rewritten.
-    """
-    tables = dict(tables)
-    spark = next(iter(tables.values())).sparkSession
-    groups = list(table_groups({table.name: [key.parent for key in table.foreign_keys] for table in plan.tables}))
-    for wave in sorted({group.wave for group in groups}):
-        members = [[plan.table(name) for name in group.tables] for group in groups if group.wave == wave]
-        for settled in run_each(spark, lambda group: _settle_group(group, tables), members):
-            tables.update(settled)
-    return tables
+def _without_collisions(rows: DataFrame, plan: TablePlan, collation: Collation) -> DataFrame:
+    collisions = key_collisions(rows.where(~is_rejected()), plan.primary_key, collation, plan.row_number)
+    beaten = Lookup.of(collisions.where("spelling <> kept").selectExpr("spelling.*", f"kept AS {COLLIDES_WITH}"))
+    marked = beaten.join_to(rows, plan.primary_key, "left").select(*map(quoted, rows.columns), COLLIDES_WITH)
+    return add_reason(marked, "key_collision", F.isnotnull(COLLIDES_WITH))
 
 
-def _settle_group(group: list[TablePlan], tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def _settle_group(
+    group: list[TablePlan], tables: Mapping[str, DataFrame], collation: Collation
+) -> dict[str, DataFrame]:
     primary_keys, current = {table.name: table.primary_key for table in group}, dict(tables)
     strict = [(table.name, key) for table in group for key in table.foreign_keys if key not in table.lenient_keys]
     for name, key in strict:
-        if key.parent not in primary_keys and (orphans := Lookup.of(_orphans(current, name, key))).row_count:
+        if key.parent not in primary_keys and (orphans := Lookup.of(_orphans(current, name, key, collation))).row_count:
             marked = orphans.join_to(current[name], key.columns, "left")
-            current[name] = _reject(marked, key, "orphan_rows", current[name].columns)
+            current[name] = _reject(marked, _no_parent(key), "orphan_rows", current[name].columns)
     if cyclic := [(name, key) for name, key in strict if key.parent in primary_keys]:
-        current = _settle_cycle(cyclic, primary_keys, current)
+        current = _settle_cycle(_links(cyclic, current), primary_keys, current, collation)
     for table in group:
         for key in table.lenient_keys:
-            marked = Lookup.of(_orphans(current, table.name, key)).join_to(current[table.name], key.columns, "left")
+            orphans = Lookup.of(_orphans(current, table.name, key, collation))
+            marked = orphans.join_to(current[table.name], key.columns, "left")
             cleared = marked.withColumns({name: F.when(F.isnull("orphan_rows"), column(name)) for name in key.columns})
             current[table.name] = cleared.select(*map(quoted, current[table.name].columns))
     return {name: current[name] for name in primary_keys}
 
 
+def _links(keys: Sequence[tuple[str, ForeignKey]], tables: Mapping[str, DataFrame]) -> list[_Link]:
+    links, numbers = [], {}
+    for child, key in keys:
+        referred = tables[key.parent].select(*map(quoted, key.parent_columns))
+        types = referred.union(tables[child].select(*map(quoted, key.columns))).schema
+        links.append(_Link(numbers.setdefault((key.parent, types.simpleString()), len(numbers)), child, key, types))
+    return links
+
+
 def _settle_cycle(
-    keys: Sequence[tuple[str, ForeignKey]], primary_keys: Mapping[str, Sequence[str]], tables: dict[str, DataFrame]
+    links: Sequence[_Link],
+    primary_keys: Mapping[str, Sequence[str]],
+    tables: dict[str, DataFrame],
+    collation: Collation,
 ) -> dict[str, DataFrame]:
     """A row leads from each value that it refers to, to each value by which it can be referred to.
 
-    What can be reached from a missing value is missing too. That holds for primary keys, which only one
-    row has. Other parent columns may have a value twice, so the tables are then checked again.
+    What can be reached from a missing value is missing too. That holds for values which only one row
+    has. If some parent columns have a value twice, the tables are checked again until nothing changes.
     """
-    links = []
-    for number, (child, key) in enumerate(keys):
-        referred = tables[key.parent].select(*map(quoted, key.parent_columns))
-        links.append(_Link(number, child, key, tables[child].select(*map(quoted, key.columns)).union(referred).schema))
-    unique = [link for link in links if set(link.key.parent_columns) == set(primary_keys[link.key.parent])]
-    steps = [
-        tables[outgoing.child]
-        .where(~is_rejected())
-        .select(outgoing.node(outgoing.key.columns).alias("node"), link.node(link.key.parent_columns).alias("next"))
-        .dropna()
-        for outgoing in links
-        for link in unique
-        if link.key.parent == outgoing.child
-    ]
-    while True:
-        missing = Lookup.of(
-            union_all(
-                _orphans(tables, link.child, link.key).select(link.node(link.key.columns).alias("node"))
-                for link in links
-            ).withColumn("reached", F.lit(1))
-        )
-        if not missing.row_count:
-            return tables
-        if steps:
-            missing = reachable(missing, checkpoint(union_all(steps).hint("rebalance")))
-        missing = Lookup(missing.rows.toDF("__node", "__missing"), missing.row_count, missing.byte_count)
+
+    def is_unique(key: ForeignKey) -> bool:
+        parent, columns = tables[key.parent], key.parent_columns
+        values = parent.where(~is_rejected() & ~any_null(columns)).select(collation.key(parent, columns))
+        return set(columns) == set(primary_keys[key.parent]) or not has_repeats(values.toDF(*columns), columns)
+
+    def missing_values(link: _Link) -> DataFrame:
+        node = link.node(link.key.columns).alias("node")
+        return _orphans(tables, link.child, link.key, collation).select(node, F.lit(1).alias("reached"))
+
+    unique = [link for link in links if is_unique(link.key)]
+    while (missing := Lookup.of(union_all(map(missing_values, links)).distinct())).row_count:
+        if unique:
+            missing = reachable(missing, union_all(_edges(links, unique, tables, collation)).dropna()).nodes
+        missing = replace(missing, rows=missing.rows.toDF("__node", "__missing"))
         for link in links:
             rows = tables[link.child]
             marked = missing.join_to(rows.withColumn("__node", link.node(link.key.columns)), ["__node"], "left")
-            tables[link.child] = _reject(marked, link.key, "__missing", rows.columns)
+            tables[link.child] = _reject(marked, _no_parent(link.key), "__missing", rows.columns)
         if unique == links:
-            return tables
+            break
+    return tables
+
+
+def _edges(
+    links: Sequence[_Link], unique: Sequence[_Link], tables: Mapping[str, DataFrame], collation: Collation
+) -> Iterator[DataFrame]:
+    """Through each row of a parent table, and from each of its keys to the other spellings that refer to it."""
+
+    def edges(rows: DataFrame, start: Column, end: Column, kind: int) -> DataFrame:
+        return rows.select(start.alias("node"), end.alias("next"), F.lit(kind).alias("kind"))
+
+    sound = {name: rows.where(~is_rejected()) for name, rows in tables.items()}
+    for link in {link.number: link for link in unique}.values():
+        own = link.node(link.key.parent_columns)
+        for kind, onward in enumerate(other for other in links if other.child == link.key.parent):
+            yield edges(sound[onward.child], onward.node(onward.key.columns), own, kind)
+    for link in unique:
+        if collation.affects(tables[link.child], link.key.columns):
+            found = resolve_references(sound[link.child], sound[link.key.parent], link.key, collation)
+            ends = link.node(link.key.parent_columns, "parent."), link.node(link.key.columns, "spelling.")
+            yield edges(found.where(ends[0] != ends[1]), *ends, 0)
+
+
+def _orphans(tables: Mapping[str, DataFrame], child: str, key: ForeignKey, collation: Collation) -> DataFrame:
+    return check_foreign_key(*(tables[end].where(~is_rejected()) for end in (child, key.parent)), key, collation)
 
 
-def _orphans(tables: Mapping[str, DataFrame], child: str, key: ForeignKey) -> DataFrame:
-    return check_foreign_key(*(tables[end].where(~is_rejected()) for end in (child, key.parent)), key)
+def _no_parent(key: ForeignKey) -> str:
+    return f"no_parent:{','.join(key.columns)}"
 
 
-def _reject(marked: DataFrame, key: ForeignKey, mark: str, columns: Sequence[str]) -> DataFrame:
-    return add_reason(marked, f"no_parent:{','.join(key.columns)}", F.isnotnull(mark)).select(*map(quoted, columns))
+def _reject(marked: DataFrame, reason: str, mark: str, columns: Sequence[str]) -> DataFrame:
+    return add_reason(marked, reason, F.isnotnull(mark)).select(*map(quoted, columns))

@@ -6,25 +6,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import VerificationError
+from tableferry.execution import checkpoint, run_each
 from tableferry.functions.columns import quoted
 from tableferry.migration.migrate import Migration, migrate
-from tableferry.model import Database
-from tableferry.operators.constraints import REASONS, check_foreign_key, check_foreign_keys
+from tableferry.model import Database, ForeignKey
+from tableferry.operators.collisions import resolve_references
+from tableferry.operators.constraints import REASONS, check_foreign_key, check_foreign_keys, check_primary_key
 from tableferry.operators.joins import Lookup
+from tableferry.plans.conversions import COLLIDES_WITH
 from tableferry.plans.drafting import verbatim_plan
 from tableferry.plans.routes import Route, find_route
 from tableferry.sinks.target import Target
 
 
-def migrate_linked(source: Database, target: Target, work_dir: str, route: str | Route = "sqlite_to_pg") -> Migration:
-    """Load the largest set of rows that breaks no key, and check on the target that none has lost its parent."""
+def migrate_linked(
+    source: Database,
+    target: Target,
+    work_dir: str,
+    route: str | Route = "sqlite_to_pg",
+    collation: str | None = None,
+) -> Migration:
+    """Load the largest set of rows that breaks no key, and check every key again on the target.
 
-    def require_parents(migration: Migration) -> None:
-        if orphan := check_foreign_keys(migration.database()).first():
-            raise VerificationError(f"the target holds rows without a parent: {orphan}")
+    Keys compare under the ``collation`` named, or else under that of the route's engine.
+    """
+    options = {"collation": collation, "snapshot_format": "parquet", "verify": require_sound_keys}
+    return migrate(route, source, target, work_dir, plan=verbatim_plan(source, find_route(route).engine), **options)
+
+
+def require_sound_keys(migration: Migration) -> None:
+    """Raise if the loaded tables break a primary or a foreign key, as the target compares them."""
+    loaded, collation = migration.database(), migration.plan.key_collation
+    checks = {"rows without a parent": check_foreign_keys(loaded, collation)} | {
+        f"a broken key in {name}": check_primary_key(loaded.tables[name], spec.primary_key, collation)
+        for name, spec in loaded.specs.items()
+        if spec.primary_key
+    }
+    for fault, found in zip(checks, run_each(loaded.spark, lambda rows: rows.first(), checks.values()), strict=True):
+        if found:
+            raise VerificationError(f"the target holds {fault}: {found}")
 
-    plan = verbatim_plan(source, find_route(route).engine)
-    return migrate(route, source, target, work_dir, plan=plan, snapshot_format="parquet", verify=require_parents)
+
+def parent_outcomes(migration: Migration, child: str, key: ForeignKey) -> DataFrame:
+    """Where a collation has moved child rows to: each loaded or colliding row of the parent of ``key``.
+
+    Its ``outcome`` is loaded or collision, and ``kept_key`` is the primary key that stands for it in the target.
+    Of the loaded child rows, ``source_children`` spell its key exactly, and ``target_children`` belong to it now.
+    """
+    own = F.struct(*map(quoted, migration.plan.table(key.parent).primary_key))
+    loaded, rejected = migration.target.read(key.parent), migration.conversion.quarantine(key.parent)
+    parents = loaded.select("*", F.lit("loaded").alias("outcome"), own.alias("kept_key"))
+    if COLLIDES_WITH in rejected.columns:
+        beaten = rejected.where(F.isnotnull(COLLIDES_WITH))
+        parents = parents.union(beaten.select(*map(quoted, loaded.columns), F.lit("collision"), COLLIDES_WITH))
+    found = checkpoint(resolve_references(migration.target.read(child), loaded, key, migration.plan.key_collation))
+    counts = ["source_children", "target_children"]
+    children = (
+        found.selectExpr("spelling.*", "row_count", "0L")
+        .union(found.selectExpr("parent.*", "0L", "row_count"))
+        .toDF(*key.parent_columns, *counts)
+        .groupBy(*map(quoted, key.parent_columns))
+        .agg(*[F.sum(name).alias(name) for name in counts])
+    )
+    return parents.join(children, list(key.parent_columns), "left").fillna(0, counts)
 
 
 def row_outcomes(migration: Migration, table: str) -> DataFrame:
@@ -38,7 +82,8 @@ def row_outcomes(migration: Migration, table: str) -> DataFrame:
     judged = rejected.withColumn("outcome", F.when(lost_parent, "parent_rejected").otherwise("rejected"))
     for key in migration.plan.table(table).foreign_keys:
         parents = migration.target.read(key.parent), migration.conversion.quarantine(key.parent)
-        unknown = Lookup.of(check_foreign_key(rejected, parents[0].unionByName(parents[1], True), key))
+        known = parents[0].unionByName(parents[1], allowMissingColumns=True)
+        unknown = Lookup.of(check_foreign_key(rejected, known, key, migration.plan.key_collation))
         outcome = F.when(F.isnotnull("orphan_rows"), "orphan").otherwise(F.col("outcome"))
         judged = unknown.join_to(judged, key.columns, "left").withColumn("outcome", outcome).drop("orphan_rows")
     return loaded.withColumn("outcome", F.lit("loaded")).union(judged.select(*map(quoted, loaded.columns), "outcome"))

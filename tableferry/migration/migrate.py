@@ -12,7 +12,7 @@ A migration folder holds all that a replay needs, and no credentials::
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -49,7 +49,12 @@ class Migration:
     def database(self) -> Database:
         """The loaded tables, read from the target, with the keys they have there."""
         specs = {
-            table.name: TableSpec(table.primary_key, table.foreign_keys, row_number=table.row_number)
+            table.name: TableSpec(
+                table.primary_key,
+                table.foreign_keys,
+                row_number=table.row_number,
+                auto_increment=table.primary_key[0] if table.auto_increment else None,
+            )
             for table in self.plan.tables
         }
         return Database({name: self.target.read(name) for name in specs}, specs)
@@ -67,6 +72,7 @@ def migrate(
     work_dir: str,
     *,
     plan: MigrationPlan | None = None,
+    collation: str | None = None,
     snapshot_format: str = "csv",
     csv_handoff: bool = False,
     ledger: Ledger | None = None,
@@ -77,6 +83,7 @@ def migrate(
     Rows that the target would refuse go to a quarantine. Any other fault raises, after it has been
     recorded in the folder. Give a ``plan`` to use it in place of the drafted one. A source that is
     a snapshot already is used where it lies. ``verify`` is a further check, which fails the run by raising.
+    Keys are compared as the target will compare them: under the ``collation`` named, or else its engine's own.
     """
     route = find_route(route)
     folder = Location(target.spark, work_dir).fresh(route.name)
@@ -87,6 +94,7 @@ def migrate(
             measures = () if plan else needed_measures(route)
             snapshot = export_snapshot(source, (folder / SNAPSHOT_FOLDER).path, snapshot_format, measures)
         plan = plan or draft_plan(route, snapshot)
+        plan = replace(plan, collation=collation or plan.collation)
         save_plan(folder, route, plan, snapshot, csv_handoff)
         conversion = Converter.of_snapshot(snapshot).convert(plan, folder.fresh("run"))
         results = conversion.load(target, csv_handoff, ledger)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from tableferry.engines import ENGINES
 from tableferry.errors import VerificationError
 from tableferry.execution import counted_stage, counted_write, run_each, run_together
-from tableferry.migration.integrity import enforce_foreign_keys, enforce_primary_key
+from tableferry.migration.identity import identity_after
+from tableferry.migration.integrity import enforce_foreign_keys, enforce_primary_key, with_key_faults
 from tableferry.migration.ledger import Ledger
 from tableferry.migration.loading import Loader
 from tableferry.model import ColumnLimits, Database, TableDefinition
@@ -96,8 +97,9 @@ class Conversion:
     def _definition(self, table: TablePlan, rows: DataFrame) -> TableDefinition:
         native = {rule.name: rule.native_type for rule in table.columns if rule.native_type}
         limits = {rule.name: rule.limits for rule in table.columns if rule.limits != ColumnLimits()}
-        keys = table.primary_key, table.foreign_keys
-        return TableDefinition(table.name, rows.schema, *keys, self.plan.engine, native, limits)
+        keys, collation = (table.primary_key, table.foreign_keys), self.plan.key_collation.name
+        identity = identity_after(rows, *table.primary_key) if table.auto_increment else None
+        return TableDefinition(table.name, rows.schema, *keys, self.plan.engine, native, limits, collation, identity)
 
 
 class Converter:
@@ -124,17 +126,31 @@ class Converter:
 
         The source is parsed once. The converted files are columnar, so key checks scan only key columns.
         """
+        tables, counts = self._converted(plan, folder)
+
+        def keyed(table: TablePlan) -> tuple[str, DataFrame]:
+            return table.name, enforce_primary_key(tables[table.name], table, plan.key_collation)
+
+        settled = enforce_foreign_keys(dict(run_each(folder.spark, keyed, plan.tables)), plan)
+        return Conversion(plan, folder, settled, counts, self._identity)
+
+    def diagnose(self, plan: MigrationPlan, folder: Location) -> dict[str, DataFrame]:
+        """Like :meth:`convert`, but each row gets only the faults of its own values, and no rejection is followed."""
+        tables, _ = self._converted(plan, folder)
+        judged = run_each(folder.spark, lambda name: with_key_faults(tables, plan, name), tables)
+        return dict(zip(tables, judged, strict=True))
+
+    def _converted(self, plan: MigrationPlan, folder: Location) -> tuple[dict[str, DataFrame], dict[str, int]]:
         check_plan(plan, {name: rows.columns for name, rows in self._source.tables.items()})
         unlinked = {table.name: replace(table, foreign_keys=(), lenient_keys=()) for table in plan.tables}
         changed = [table for table in unlinked.values() if table not in self._done]
         converted = run_each(folder.spark, lambda table: self._convert_table(table, folder / "converted"), changed)
         self._done.update(zip(changed, converted, strict=True))
-        keyed = {name: self._done[table][0] for name, table in unlinked.items()}
-        counts = {name: self._done[table][1] for name, table in unlinked.items()}
-        return Conversion(plan, folder, enforce_foreign_keys(keyed, plan), counts, self._identity)
+        tables = {name: self._done[table][0] for name, table in unlinked.items()}
+        return tables, {name: self._done[table][1] for name, table in unlinked.items()}
 
     def _convert_table(self, table: TablePlan, folder: Location) -> tuple[DataFrame, int]:
         rows, count = counted_stage(convert_table(self._source.tables[table.source], table), folder.named(table.name))
         if count != (expected := self._expected_rows.get(table.source, count)):
             raise VerificationError(f"{table.source} gave {count} converted rows, not {expected}")
-        return enforce_primary_key(rows, table), count
+        return rows, count

@@ -1,45 +1,55 @@
-"""The nodes of a directed graph that paths of any length lead to."""
+"""The nodes of a directed graph that paths of any length lead to, by pointer doubling."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import batched
+from dataclasses import replace
+from itertools import count
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.execution import measured_checkpoint
 from tableferry.operators.joins import Lookup
 
-EDGES_IN_MEMORY = 200_000
 
+class Reach(NamedTuple):
+    """The distinct values of ``node`` that were reached, with ``reached`` at 1, and the passes that it took."""
 
-def reachable(starts: Lookup, edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> Lookup:
-    """``starts`` and all that follows from them, along ``edges`` from a text ``node`` to its ``next``.
+    nodes: Lookup
+    passes: int
 
-    ``starts`` and the result have distinct values of ``node``, with ``reached`` at 1. Each pass crosses
-    at least one edge of every path, and tasks follow paths further among the edges that they hold.
-    """
 
-    def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (edge for batch in batches for edge in zip(*(values.to_pylist() for values in batch.columns)))
-        for held in batched(records, edges_in_memory):
-            yield pa.record_batch({"node": pa.array(_walk(held), pa.string())})
-
-    while True:
-        marked = starts.join_to(edges, ["node"], "left").select("node", "next", "reached")
-        found = marked.mapInArrow(follow, "node string").withColumn("reached", F.lit(1))
-        grown = Lookup.of(found.unionByName(starts.rows).distinct())
-        if grown.row_count == starts.row_count:
-            return starts
-        starts = grown
-
-
-def _walk(edges: Iterable[tuple[str, str, int | None]]) -> Iterator[str]:
-    pending, following = [], defaultdict(list)
-    for node, after, reached in edges:
-        (pending if reached else following[node]).append(after)
-    while pending:
-        yield (node := pending.pop())
-        pending += following.pop(node, ())
+def reachable(starts: Lookup, edges: DataFrame) -> Reach:
+    """``starts``, shaped like the result, and all that follows from them along ``edges`` from ``node`` to ``next``.
+
+    Each edge has a ``kind``, a small number from 0, such as which of a row's foreign keys it stands for. For
+    every kind, each node points back along its edge of that kind, or else along the next kind that it has.
+    After each pass the pointers are doubled and join the edges as short cuts. A stretch of ``n`` edges that one
+    kind's pointers follow is thus crossed in about ``log2(n)`` passes, and any other edge in one. Short cuts only
+    restate paths, so kinds never change the result, and each pass adds at most one per node and kind.
+    """
+    edges, seen = measured_checkpoint(edges, last_kind=F.max("kind"))
+    reached, known, pointers = starts, edges.select("node", "next"), None
+    for passes in count(1):
+        found = reached.join_to(known, ["node"], "inner").selectExpr("next AS node", "reached")
+        grown = Lookup.of(found.unionByName(reached.rows).distinct())
+        if grown.row_count == reached.row_count:
+            return Reach(reached, passes)
+        reached, pointers = grown, pointers or _first_pointers(edges, seen["last_kind"] + 1)
+        if pointers.row_count:
+            pointers = _doubled(pointers)
+            known = known.unionByName(pointers.rows.drop("kind")).coalesce(edges.rdd.getNumPartitions())
+
+
+def _first_pointers(edges: DataFrame, kinds: int) -> Lookup:
+    offers = edges.selectExpr("node", "next", "kind AS own", f"explode(sequence(0, {kinds - 1})) AS kind")
+    nearest = F.min(F.struct(F.pmod(F.col("own") - F.col("kind"), F.lit(kinds)), "node"))["node"]
+    return Lookup.of(offers.where("node <> next").groupBy("next", "kind").agg(nearest.alias("node")))
+
+
+def _doubled(pointers: Lookup) -> Lookup:
+    """A pointer ends when it runs off the start of its chain, or comes back to its own node."""
+    earlier = replace(pointers, rows=pointers.rows.selectExpr("node", "next AS middle", "kind"))
+    joined = earlier.join_to(pointers.rows.selectExpr("node AS middle", "next", "kind"), ["middle", "kind"], "inner")
+    return Lookup.of(joined.where("node <> next").drop("middle"))
