@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import Any
 
+from tableferry.model import TableDefinition
 from tableferry.storage import Location
 
 
+def plan_digest(label: str, table: TableDefinition) -> str:
+    """An id that changes with the table's definition, and with whatever else the label stands for."""
+    return hashlib.sha256(json.dumps([label, table.to_dict()], sort_keys=True).encode()).hexdigest()
+
+
 @dataclass(frozen=True)
 class Ledger:
     """Numbered entries per table, of which only the latest counts. Keep one ledger per target."""
@@ -17,15 +26,20 @@ class Ledger:
 
     def verified_rows(self, table: str, plan_id: str) -> int | None:
         """The table's verified row count, if its latest load finished under this plan."""
-        if not (latest := self._latest_number(table)):
-            return None
-        entry = self._entry(table, latest).read_json()
-        return entry["verified_rows"] if entry["plan_id"] == plan_id else None
+        return self._latest(table, plan_id).get("verified_rows")
 
-    def record(self, table: str, plan_id: str, verified_rows: int | None) -> None:
+    def is_filling(self, table: str, plan_id: str) -> bool:
+        """Whether a load under this plan has emptied the table and then stopped, so that all its rows are wanted."""
+        return self._latest(table, plan_id).get("filling", False)
+
+    def record(self, table: str, plan_id: str, verified_rows: int | None, filling: bool = False) -> None:
         """Add an entry. One without a count marks the start of a load, and voids the entries before it."""
-        entry = {"plan_id": plan_id, "verified_rows": verified_rows, "at": datetime.now(UTC).isoformat()}
-        self._entry(table, self._latest_number(table) + 1).write_json(entry)
+        entry = {"plan_id": plan_id, "verified_rows": verified_rows, "filling": filling}
+        self._entry(table, self._latest_number(table) + 1).write_json({**entry, "at": datetime.now(UTC).isoformat()})
+
+    def _latest(self, table: str, plan_id: str) -> dict[str, Any]:
+        entry = self._entry(table, latest).read_json() if (latest := self._latest_number(table)) else {}
+        return entry if entry.get("plan_id") == plan_id else {}
 
     def _latest_number(self, table: str) -> int:
         names = self.folder.named(table).children()

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import STATEMENT_ERRORS, MissingInputError, VerificationError, error_text
-from tableferry.execution import DEFAULT_WORKERS, run_each, small_frame
-from tableferry.migration.ledger import Ledger
+from tableferry.execution import DEFAULT_WORKERS, checkpoint, run_each, small_frame
+from tableferry.migration.ledger import Ledger, plan_digest
+from tableferry.migration.repair import missing_rows
 from tableferry.model import Database, TableDefinition
 from tableferry.operators.dependencies import parents_first, table_groups
 from tableferry.sinks.target import DEFAULT_BATCH_SIZE, Target
@@ -28,7 +27,7 @@ class TableLoad(NamedTuple):
 
     table_name: str
     load_order: int
-    action: Literal["loaded", "skipped"]
+    action: Literal["loaded", "resumed", "skipped"]
     rows_before: int | None
     rows_written: int
     rows_after: int
@@ -47,7 +46,8 @@ class Loader:
     ``mode`` replace creates each table anew, refill empties the existing one, and append adds to
     it, creating it only if it is absent. recreate_and_append is replace for warehouses, which load
     only into a table that exists. With a ``ledger``, a table is skipped if it was verified under
-    the same definition and ``plan_label`` and still holds that many rows.
+    the same definition, ``plan_label`` and entry of ``source_labels``, and still holds that many rows.
+    A table that such a load left unfinished, in a target that commits in batches, gets only what it lacks.
     """
 
     target: Target
@@ -56,6 +56,7 @@ class Loader:
     workers: int = DEFAULT_WORKERS
     ledger: Ledger | None = None
     plan_label: str = ""
+    source_labels: Mapping[str, str] = field(default_factory=dict)
 
     def load_snapshot(self, snapshot: Snapshot) -> list[TableLoad]:
         """Load an export unchanged. The ledger spares only the tables that came from this very export."""
@@ -92,20 +93,37 @@ class Loader:
         name, plan_id, before = table.name, self._plan_id(table), None
         if self.ledger or self.mode == "append":
             before = self.target.count(name) if self.target.exists(name) else 0
-        if self.ledger:
-            if self.target.exists(name) and self.ledger.verified_rows(name, plan_id) == before:
-                _log.info("%s is already complete with %d rows", name, before)
-                return TableLoad(name, place, "skipped", before, 0, before)
-            self.ledger.record(name, plan_id, verified_rows=None)
-
-        written = self._write(table, rows)
-        expected, after = written + (before if self.mode == "append" else 0), self.target.count(name)
-        if after != expected:
-            raise VerificationError(f"{name} holds {after} rows after the load, not {expected}")
+        is_known = self.ledger is not None and self.target.exists(name)
+        if is_known and self.ledger.verified_rows(name, plan_id) == before:
+            _log.info("%s is already complete with %d rows", name, before)
+            return TableLoad(name, place, "skipped", before, 0, before)
+
+        if is_known and self.ledger.is_filling(name, plan_id) and (rest := self._rest(table, rows, before)) is not None:
+            action, kept, written = "resumed", before, self.target.append(name, rest, self.batch_size)
+        else:
+            action, kept, written = "loaded", before if self.mode == "append" else 0, self._start(table, rows, plan_id)
+        if (after := self.target.count(name)) != kept + written:
+            raise VerificationError(f"{name} holds {after} rows after the load, not {kept + written}")
         if self.ledger:
             self.ledger.record(name, plan_id, verified_rows=after)
         _log.info("%s is loaded and verified with %d rows", name, after)
-        return TableLoad(name, place, "loaded", before, written, after)
+        return TableLoad(name, place, action, before, written, after)
+
+    def _rest(self, table: TableDefinition, rows: DataFrame, held: int) -> DataFrame | None:
+        """What an unfinished table lacks, or None if it holds any row that it should not."""
+        rest = checkpoint(missing_rows(rows, self.target.read(table.name), table.primary_key))
+        return rest if held + rest.count() == rows.count() else None
+
+    def _start(self, table: TableDefinition, rows: DataFrame, plan_id: str) -> int:
+        if self.ledger:
+            self.ledger.record(table.name, plan_id, verified_rows=None)
+        if not (self.ledger and self.target.commits_in_batches) or self.mode == "append":
+            return self._write(table, rows)
+        # The rows may derive from the table that is about to be emptied.
+        rows = checkpoint(rows)
+        self._write(table, rows.limit(0))
+        self.ledger.record(table.name, plan_id, verified_rows=None, filling=True)
+        return self.target.append(table.name, rows, self.batch_size)
 
     def _write(self, table: TableDefinition, rows: DataFrame) -> int:
         if self.mode == "replace":
@@ -117,7 +135,7 @@ class Loader:
         return self.target.append(table.name, rows, self.batch_size)
 
     def _plan_id(self, table: TableDefinition) -> str:
-        return hashlib.sha256(json.dumps([self.plan_label, table.to_dict()], sort_keys=True).encode()).hexdigest()
+        return plan_digest(self.plan_label + self.source_labels.get(table.name, ""), table)
 
 
 def verify_row_counts(expected: Mapping[str, int], target: Target) -> DataFrame:

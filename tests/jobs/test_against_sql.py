@@ -15,6 +15,8 @@ from tableferry.jobs import (
     checks_sql,
     cleaning,
     cleaning_sql,
+    drills,
+    drills_sql,
     loads,
     loads_sql,
     migrations,
@@ -31,6 +33,7 @@ MODULES = [
     (catalogs, catalogs_sql),
     (checks, checks_sql),
     (cleaning, cleaning_sql),
+    (drills, drills_sql),
     (loads, loads_sql),
     (migrations, migrations_sql),
     (profiles, profiles_sql),
