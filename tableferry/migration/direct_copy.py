@@ -1,4 +1,4 @@
-"""Copying typed tables straight to a MySQL-like target, with no staging files and no shuffle."""
+"""Copying typed tables straight to a MySQL-like target, with no staging files and no shuffle of rows."""
 
 from __future__ import annotations
 
@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tableferry.engines import MYSQL
+from tableferry.errors import VerificationError
 from tableferry.execution import DEFAULT_WORKERS, counted_stage, run_each
+from tableferry.functions.collations import Collation, find_collation
 from tableferry.functions.columns import columns_of_type, quoted
+from tableferry.migration.integrity import enforce_primary_key
 from tableferry.migration.ledger import Ledger
 from tableferry.migration.loading import Loader, TableLoad
 from tableferry.migration.outcome import recorded_run
@@ -38,8 +41,8 @@ _READERS = {
 
 class _TableCopy(NamedTuple):
     definition: TableDefinition
-    rows: DataFrame
-    rejected: DataFrame | None
+    judged: DataFrame
+    source_rows: int
 
 
 def copy_database(
@@ -51,19 +54,21 @@ def copy_database(
     batch_size: int = DEFAULT_BATCH_SIZE,
     skip_schema: bool = False,
     zone: str = "UTC",
+    collation: str = MYSQL.collation.name,
     workers: int = DEFAULT_WORKERS,
 ) -> list[TableLoad]:
     """Copy all tables, or the named ones, and verify their row counts.
 
     Primary keys are kept and foreign keys dropped. With ``skip_schema`` the tables must exist and
     keep their definitions. ``zone`` is the source session's time zone. A rerun with the same
-    ``work_dir`` skips the tables that were verified as complete and copies the others afresh.
+    ``work_dir`` skips the tables that were verified as complete and whose source has as many rows as then.
 
-    Text of a declared kind gets that type. A row with a cell that does not have it, or with a key too
-    long to be indexed, goes to the run's quarantine and is counted in ``rows_rejected``.
+    Text of a declared kind gets that type. A row goes to the run's quarantine, and is counted in
+    ``rows_rejected``, if a cell does not have its type, or if its key is null, is too long to be indexed, or is
+    text that equals another row's under the ``collation``. Loaded and rejected rows must add up to the source's.
     """
-    source, folder = source.only(tables), Location(source.spark, work_dir)
-    prepared = run_each(source.spark, lambda name: _prepare(name, source, zone), source.tables, workers)
+    source, folder, compared_by = source.only(tables), Location(source.spark, work_dir), find_collation(collation)
+    prepared = run_each(source.spark, lambda name: _prepare(name, source, zone, compared_by), source.tables, workers)
     copies, definitions = dict(zip(source.tables, prepared, strict=True)), [copy.definition for copy in prepared]
     offsets = {name: spec.utc_offsets for name, spec in source.specs.items() if spec.utc_offsets}
     loader = Loader(
@@ -73,34 +78,46 @@ def copy_database(
         workers=workers,
         ledger=Ledger(folder / "ledger"),
         plan_label=json.dumps(["direct copy", zone, offsets], sort_keys=True),
+        source_labels={name: f"{copy.source_rows} rows" for name, copy in copies.items()},
     )
     run = folder.fresh("run")
+
+    def with_rejections(load: TableLoad) -> TableLoad:
+        """The source is read again only if the target has fewer rows than it."""
+        copy, rejected = copies[load.table_name], 0
+        if load.rows_after < copy.source_rows:
+            _, rejected = counted_stage(copy.judged.where(is_rejected()), (run / "quarantine").named(load.table_name))
+        if load.rows_after + rejected != copy.source_rows:
+            counts = f"{load.rows_after} loaded and {rejected} rejected rows"
+            raise VerificationError(f"{load.table_name}: {counts} do not add up to {copy.source_rows}")
+        return load._replace(rows_rejected=rejected)
+
     with recorded_run(run) as details:
         (run / "schema.sql").write_text(MYSQL.schema_script(definitions))
-        loads = loader.load(definitions, {name: copy.rows for name, copy in copies.items()})
-        for place, load in enumerate(loads):
-            if (rejected := copies[load.table_name].rejected) is not None:
-                _, count = counted_stage(rejected, (run / "quarantine").named(load.table_name))
-                loads[place] = load._replace(rows_rejected=count)
+        accepted = {name: conform_direct(accepted_rows(copy.judged)) for name, copy in copies.items()}
+        loads = run_each(source.spark, with_rejections, loader.load(definitions, accepted), workers)
         details["tables"] = [load._asdict() for load in loads]
     return loads
 
 
-def _prepare(name: str, source: Database, zone: str) -> _TableCopy:
+def _prepare(name: str, source: Database, zone: str, collation: Collation) -> _TableCopy:
     spec = source.spec(name)
-    rows, rejected = conform_direct(source.tables[name], zone, spec.utc_offsets), None
+    rows = conform_direct(source.tables[name], zone, spec.utc_offsets)
     readers = {own: _READERS.get(spec.kinds.get(own)) for own in columns_of_type(source.tables[name], StringType)}
     text_key = [own for own in columns_of_type(rows, StringType) if own in spec.primary_key and not readers.get(own)]
-    measures = [F.zeroifnull(F.max(F.length(quoted(own)))).alias(own) for own in text_key]
-    longest = rows.agg(*measures).first().asDict() if text_key else {}
-    lengths = MYSQL.key_lengths(longest)
+    count, *longest = rows.agg(F.count("*"), *[F.zeroifnull(F.max(F.length(quoted(own)))) for own in text_key]).first()
+    lengths = MYSQL.key_lengths(dict(zip(text_key, longest, strict=True)))
+    columns = tuple(
+        ColumnPlan(own, own, reader=readers.get(own), limits=ColumnLimits(max_length=lengths.get(own)))
+        for own in rows.columns
+    )
+    plan = TablePlan(name, name, columns, spec.primary_key, row_number=spec.row_number)
+    judged = convert_table(rows, plan)
+    # Any other key is as unique in the target as it was in the source.
+    if collation.affects(judged, spec.primary_key):
+        judged = enforce_primary_key(judged, plan, collation)
     types = direct_types(source.tables[name].schema, spec, lengths)
-    if any(readers.values()) or any(longest[own] > lengths[own] for own in text_key):
-        columns = [
-            ColumnPlan(own, own, reader=readers.get(own), limits=ColumnLimits(max_length=lengths.get(own)))
-            for own in rows.columns
-        ]
-        judged = convert_table(rows, TablePlan(name, name, tuple(columns), spec.primary_key))
-        types |= {own: native for own, native in direct_types(judged.schema, spec, {}).items() if readers.get(own)}
-        rows, rejected = conform_direct(accepted_rows(judged)), judged.where(is_rejected())
-    return _TableCopy(TableDefinition(name, rows.schema, spec.primary_key, (), MYSQL.name, types), rows, rejected)
+    types |= {own: native for own, native in direct_types(judged.schema, spec, {}).items() if readers.get(own)}
+    schema = conform_direct(accepted_rows(judged)).schema
+    definition = TableDefinition(name, schema, spec.primary_key, (), MYSQL.name, types, collation=collation.name)
+    return _TableCopy(definition, judged, count)
