@@ -20,10 +20,15 @@ def like(text: Column, pattern: str) -> Column:
     return text.like(pattern)
 
 
-def like_ascii(text: Column, pattern: str) -> Column:
-    """SQLite's LIKE: it ignores the case of A to Z only, and has no escape character."""
+def ascii_like_regex(pattern: str) -> str:
+    """A regular expression for SQLite's LIKE: it ignores the case of A to Z only, and has no escape character."""
     body = "".join(_WILDCARDS.get(character) or _literal(character) for character in pattern)
-    return text.rlike(rf"(?is)\A{body}\z")
+    return rf"(?is)\A{body}\z"
+
+
+def like_ascii(text: Column, pattern: str) -> Column:
+    """LIKE as in SQLite."""
+    return text.rlike(ascii_like_regex(pattern))
 
 
 def ilike(text: Column, pattern: str) -> Column:

@@ -12,10 +12,9 @@ from tableferry.language_model import LanguageModel
 from tableferry.model import Database, TableSpec
 from tableferry.operators.cleaning import convert_columns
 from tableferry.operators.reconcile import require_same_rows
-from tableferry.plans.conversions import accepted_rows
-from tableferry.plans.drafting import conform_route
 from tableferry.plans.routes import ROUTES
 from tableferry.snapshots.csv_files import read_csv, write_csv
+from tableferry.sources.sqlite_dialect import SqliteOnSpark
 from tableferry.sources.statements import SparkDatabase
 from tableferry.sources.tables import read_table, read_tables
 from tableferry.workload import files, reports, validation
@@ -94,24 +93,24 @@ def migrate_with_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def translate_workload(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:
-    """Have a model translate each query for the converted tables, in up to five tries guided by what differs.
+    """Have a model translate each SQLite query into standard SQL, in up to five tries guided by what differs.
 
-    Without a ``model``, each query's listed candidates are played back as the model's replies.
+    Without a ``model``, each query's recorded replies are played back. A match that is only claimed is reported
+    as not ``verified``.
     """
-    source, route = database(spark, data_dir, *SCHOOL_TABLES), ROUTES["sqlite_to_pg"]
-    target = Database({name: accepted_rows(conform_route(rows, route)) for name, rows in source.tables.items()})
-    setting = source, target, route.source_dialect, "standard SQL"
-    translator = ModelTranslator(model, *setting) if model else RecordedTranslator(*setting)
-    replies = "transform(candidates, text -> to_json(named_struct('converted_query', text))) AS replies"
+    schools, route = database(spark, data_dir, *SCHOOL_TABLES), ROUTES["sqlite_to_pg"]
+    setting = schools, schools, route.source_dialect, "standard SQL"
     outcome = validation.validate_workload(
-        _workload(spark, data_dir).selectExpr("question_id", "source_query", replies),
-        SparkDatabase(source),
-        SparkDatabase(target),
+        read_table(spark, data_dir, "dialect_queries").withColumnRenamed("query_id", "question_id"),
+        SqliteOnSpark(schools),
+        SparkDatabase(schools),
         route,
-        translator=translator,
+        translator=ModelTranslator(model, *setting) if model else RecordedTranslator(*setting),
+        accept_claims=True,
+        exact_digits=False,
         report_path=Workspace.create(spark, "translation").path(validation.REPORT_NAME),
     )
-    return outcome.report.withColumnRenamed("question_id", "pair_id")
+    return outcome.report.withColumnRenamed("question_id", "query_id")
 
 
 def compare_shape(spark: SparkSession, data_dir: str) -> DataFrame:

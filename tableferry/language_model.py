@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from tableferry.errors import AdviceError
+from tableferry.functions.text import WHITE_SPACE
 
 # Takes a prompt and returns the reply. Wrap any hosted or local model in a function of this shape.
 LanguageModel = Callable[[str], str]
@@ -24,8 +25,8 @@ def replaying(replies: Sequence[str | None]) -> LanguageModel:
     return model
 
 
-def ask(model: LanguageModel, task: str, facts: Mapping[str, Any]) -> dict[str, Any]:
-    """Send a task with its facts, and return the JSON object in the reply.
+def ask(model: LanguageModel, task: str, facts: Mapping[str, Any], strict: bool = False) -> dict[str, Any]:
+    """Send a task with its facts, and return the JSON object in the reply. If ``strict``, it must be the whole reply.
 
     The facts may include sample rows, so use only a model that is allowed to see the data.
     """
@@ -34,6 +35,14 @@ def ask(model: LanguageModel, task: str, facts: Mapping[str, Any]) -> dict[str,
     except Exception as error:
         raise AdviceError(f"the model could not be asked: {error}") from error
     try:
-        return json.JSONDecoder().raw_decode(reply, reply.index("{"))[0]
-    except ValueError as error:
+        start = reply.index("{")
+        content, end = json.JSONDecoder(parse_constant=_refuse_constant).raw_decode(reply, start)
+    except (ValueError, RecursionError) as error:
         raise AdviceError("the model's reply holds no JSON object") from error
+    if strict and (reply[:start] + reply[end:]).strip(WHITE_SPACE):
+        raise AdviceError("the model's reply is not just one JSON object")
+    return content
+
+
+def _refuse_constant(word: str) -> None:
+    raise ValueError(f"{word} is not JSON")

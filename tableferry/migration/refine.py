@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -14,10 +15,12 @@ from tableferry.execution import labelled, small_frame, union_all
 from tableferry.functions.text import abbreviate
 from tableferry.migration.migrate import SNAPSHOT_FOLDER, Migration, save_plan
 from tableferry.migration.outcome import recorded_run
-from tableferry.migration.runner import Conversion, Converter
+from tableferry.migration.runner import Converter
 from tableferry.model import Database
 from tableferry.operators.constraints import REASONS
+from tableferry.operators.profiling import profile_tables
 from tableferry.plans.advisors import BRIEFING_MEASURES, Advisor, Briefing, Finding, Trial, cautious_advisor
+from tableferry.plans.checking import check_plan
 from tableferry.plans.conversions import MALFORMED
 from tableferry.plans.drafting import needed_measures, target_names
 from tableferry.plans.plan import MigrationPlan
@@ -28,12 +31,14 @@ from tableferry.storage import Location
 
 MAX_ATTEMPTS = 10
 HISTORY_COLUMNS = (
-    "attempt int, table_name string, source_rows bigint, loaded_rows bigint, rejected_rows bigint, "
-    "typed_columns array<string>, primary_key string, foreign_keys int, problems array<string>, loaded boolean"
+    "attempt int, table_name string, outcome string, broken_rows bigint, loaded_rows bigint, null_cells bigint, "
+    "error_text string"
 )
 
 _EXAMPLE_WIDTH = 200
 
+_log = logging.getLogger(__name__)
+
 
 class Refinement(NamedTuple):
     """The migration that succeeded, and every trial up to and including its own."""
@@ -42,8 +47,13 @@ class Refinement(NamedTuple):
     trials: Sequence[Trial]
 
     def history(self) -> DataFrame:
-        """Per attempt and table: its counts, the columns it parsed, the keys it kept, and all its problems."""
-        return _history(self.migration.target.spark, self.trials, self.migration.conversion.row_counts, passed=True)
+        """Per attempt and table: the ``outcome``, no_plan, failed or loaded, and the rows that broke the plan.
+
+        ``loaded_rows`` and ``null_cells`` are read from the target, for the attempt that loaded.
+        """
+        measures = profile_tables(self.migration.database().tables, ["total_rows", "null_cells"])
+        totals = measures.groupBy("table_name").agg(F.max("total_rows"), F.sum("null_cells")).collect()
+        return _history(self.migration.target.spark, self.trials, {name: figures for name, *figures in totals})
 
 
 class NoPlanPassed(MigrationError):
@@ -66,8 +76,9 @@ def refine_migration(
 ) -> Refinement:
     """Export once, then try the advisor's plans until one passes and loads.
 
-    A plan passes only if it rejects no row. A trial does not stop at the first bad row, and converts only
-    the tables whose plan has changed. The target is not touched until a plan has passed.
+    A plan passes only if no row breaks it. A trial counts every row that does so by its own values, and converts
+    only the tables whose plan has changed. The target is not touched until a plan has passed. Each attempt
+    is logged in the migration's folder, under ``attempts``.
     """
     route = find_route(route)
     folder = Location(source.spark, work_dir).fresh(route.name)
@@ -78,24 +89,28 @@ def refine_migration(
         names = {name: own.table for name, own in target_names(route.engine, snapshot).items()}
         trials: list[Trial] = []
         while len(trials) < max_attempts:
-            plan = None
+            plan, results, run = None, None, folder.fresh("run")
             try:
                 plan = advisor(briefing, tuple(trials))
                 _require_same_tables(plan, names, route)
-                conversion = converter.convert(plan, folder.fresh("run"))
-                findings, rejected_rows = _findings(conversion)
-                results = None if findings else conversion.load(target)
-            except (MigrationError, *STATEMENT_ERRORS) as error:
-                trials.append(Trial(plan, error=error_text(error)))
-                continue
-            trials.append(Trial(plan, findings, rejected_rows=rejected_rows))
+                check_plan(plan, {name: table.schema.names for name, table in snapshot.tables.items()})
+            except MigrationError as error:
+                trial = Trial(plan, error=error_text(error))
+            else:
+                trial = Trial(plan, rejected_rows=Counter())
+                try:
+                    trial = _diagnosed(plan, converter.diagnose(plan, run))
+                    results = None if trial.findings else (conversion := converter.convert(plan, run)).load(target)
+                except (MigrationError, *STATEMENT_ERRORS) as error:
+                    trial = trial._replace(error=error_text(error))
+            trials.append(trial)
+            _log_attempt(folder, len(trials), trial)
             if results:
                 save_plan(folder, route, plan, snapshot)
                 details.update(attempts=len(trials), tables=[result._asdict() for result in results])
                 return Refinement(Migration(folder, target, conversion, results), trials)
-        row_counts = {names[name]: table.row_count for name, table in snapshot.tables.items()}
-        message = f"no plan passed in {max_attempts} attempts: {trials[-1].error or trials[-1].findings}"
-        raise NoPlanPassed(message, _history(source.spark, trials, row_counts, passed=False))
+        history = _history(source.spark, trials, dict.fromkeys(names.values()))
+        raise NoPlanPassed(f"no plan passed in {max_attempts} attempts: {_problem(trials[-1])}", history)
 
 
 def _require_same_tables(plan: MigrationPlan, names: Mapping[str, str], route: Route) -> None:
@@ -105,31 +120,43 @@ def _require_same_tables(plan: MigrationPlan, names: Mapping[str, str], route: R
         raise AdviceError(f"the plan must be for {engine} and have the source and target tables {expected}")
 
 
-def _findings(conversion: Conversion) -> tuple[list[Finding], Counter[str]]:
-    """Every reason for a rejection, and per table the rows that have any."""
+def _diagnosed(plan: MigrationPlan, judged: Mapping[str, DataFrame]) -> Trial:
+    """Every reason against a row, and per table the rows that have any."""
     rejections = union_all(
         labelled(rows.select(F.posexplode(REASONS).alias("place", "reason"), MALFORMED), table=name)
-        for name, rows in conversion.tables.items()
+        for name, rows in judged.items()
     )
     measures = F.count("*"), F.min(abbreviate(F.col(MALFORMED), _EXAMPLE_WIDTH)), F.count_if(F.col("place") == 0)
     findings, rejected_rows = [], Counter()
     for *finding, as_first_reason in rejections.groupBy("table", "reason").agg(*measures).collect():
         findings.append(Finding(*finding))
         rejected_rows[findings[-1].table] += as_first_reason
-    return sorted(findings), rejected_rows
+    return Trial(plan, sorted(findings), rejected_rows=rejected_rows)
+
+
+def _outcome(trial: Trial) -> str:
+    if trial.rejected_rows is None:
+        return "no_plan"
+    return "failed" if _problem(trial) else "loaded"
+
+
+def _problem(trial: Trial) -> str | None:
+    findings = [f"{found.table}: {found.reason} in {found.rows} rows" for found in trial.findings]
+    return trial.error or "; ".join(findings) or None
+
+
+def _log_attempt(folder: Location, attempt: int, trial: Trial) -> None:
+    _log.info("attempt %d: %s %s", attempt, _outcome(trial), _problem(trial) or "")
+    record = {"outcome": _outcome(trial), "problem": _problem(trial), "plan": trial.plan and trial.plan.to_dict()}
+    (folder / "attempts" / f"{attempt:02d}.json").write_json(record)
 
 
-def _history(spark: SparkSession, trials: Sequence[Trial], row_counts: Mapping[str, int], passed: bool) -> DataFrame:
+def _history(spark: SparkSession, trials: Sequence[Trial], loaded: Mapping[str, Sequence[int] | None]) -> DataFrame:
     records = []
-    for attempt, (plan, findings, error, rejected_rows) in enumerate(trials, 1):
-        loaded = passed and attempt == len(trials)
-        for name, source_rows in row_counts.items():
-            outcome = None, None, None, None, [error]
-            if not error:
-                table = plan.table(name)
-                typed = [f"{rule.name}:{rule.reader}" for rule in table.columns if rule.reader]
-                problems = [f"{found.reason} in {found.rows} rows" for found in findings if found.table == name]
-                keys = ",".join(table.primary_key) or None, len(table.foreign_keys)
-                outcome = rejected_rows[name], typed, *keys, problems
-            records.append((attempt, name, source_rows, source_rows if loaded else 0, *outcome, loaded))
+    for attempt, trial in enumerate(trials, 1):
+        outcome = _outcome(trial)
+        for name, figures in loaded.items():
+            broken = None if outcome == "no_plan" else trial.rejected_rows[name]
+            in_target = figures if outcome == "loaded" else (None, None)
+            records.append((attempt, name, outcome, broken, *in_target, _problem(trial)))
     return small_frame(spark, records, HISTORY_COLUMNS)

@@ -120,7 +120,7 @@ class OutlineAdvisor:
         task = _OUTLINE_TASK.format(source=briefing.route.source_dialect, target=briefing.route.engine.name)
         schemas = {name: table.schema for name, table in briefing.snapshot.tables.items()}
         try:
-            return plan_from_outline(ask(self.model, task, facts), schemas, briefing.route.engine.name)
+            return plan_from_outline(ask(self.model, task, facts, strict=True), schemas, briefing.route.engine.name)
         except (AttributeError, KeyError, TypeError) as error:
             raise AdviceError(f"the model's reply is not a plan: {error!r}") from error
 
@@ -139,7 +139,7 @@ def cautious_advisor(briefing: Briefing, trials: Sequence[Trial]) -> MigrationPl
     reasons = {(finding.table, finding.reason) for finding in findings}
     tables = [_with_relaxed_rules(table, reasons, briefing.route) for table in plan.tables]
     unkeyed = {old.name for old, new in zip(plan.tables, tables) if old.primary_key != new.primary_key}
-    # Rows may be orphans only because their parents were rejected, so a revised parent gets another try.
+    # Rows may be orphans only because their parents' keys did not parse, so a revised parent gets another try.
     revised = {old.name for old, new in zip(plan.tables, tables) if old != new}
 
     def with_sound_foreign_keys(table: TablePlan) -> TablePlan:

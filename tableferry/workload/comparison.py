@@ -63,12 +63,17 @@ def compare_shape(source: QueryResult, target: QueryResult, tolerance: Tolerance
     return Comparison(True, f"all {source.row_count} rows match")
 
 
-def compare_results(source: QueryResult, target: QueryResult, tolerance: Tolerance) -> Comparison:
-    """Compare the shapes and then every cell, paired by position. Integers and decimals count to the last digit."""
+def compare_results(
+    source: QueryResult, target: QueryResult, tolerance: Tolerance, exact_digits: bool = True
+) -> Comparison:
+    """Compare the shapes and then every cell, paired by position.
+
+    Integers and decimals count to the last digit. Without ``exact_digits``, all numbers compare as doubles.
+    """
     shape = compare_shape(source, target, tolerance)
     if not shape.matched or not source.row_count:
         return shape
-    (found,) = _compared_cells(source, target, tolerance).agg(first_difference()).first()
+    (found,) = _compared_cells(source, target, tolerance, exact_digits).agg(first_difference()).first()
     if found is None:
         return shape
     values = f"{found.source_value!r} in the source and {found.target_value!r} in the target"
@@ -77,13 +82,13 @@ def compare_results(source: QueryResult, target: QueryResult, tolerance: Toleran
 
 def diff_cells(source: QueryResult, target: QueryResult, tolerance: Tolerance) -> DataFrame:
     """Every differing cell by ``row_no`` and ``column_no``, with both values. An absent cell is null."""
-    differing = _compared_cells(source, target, tolerance).where("differs")
+    differing = _compared_cells(source, target, tolerance, exact_digits=True).where("differs")
     return differing.select("row_no", "column_no", "source_value", "target_value")
 
 
-def _compared_cells(source: QueryResult, target: QueryResult, tolerance: Tolerance) -> DataFrame:
+def _compared_cells(source: QueryResult, target: QueryResult, tolerance: Tolerance, exact_digits: bool) -> DataFrame:
     aligned = _as_side(source, "source").join(_as_side(target, "target"), "row_no", "full")
-    return compare_cells(aligned, replace(tolerance, exact_digits=True).cells_equal)
+    return compare_cells(aligned, replace(tolerance, exact_digits=exact_digits).cells_equal)
 
 
 def _as_side(result: QueryResult, side: str) -> DataFrame:

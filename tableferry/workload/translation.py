@@ -1,6 +1,6 @@
 """Translators for ``validate_workload``: they propose a query, see how it failed, and try again.
 
-A translator only ever proposes. A match is granted by comparing results, and proposals run read-only.
+A translator only ever proposes. A match is verified by comparing results, and proposals run read-only.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ from tableferry.functions.columns import columns_of_type
 from tableferry.language_model import LanguageModel, ask, replaying
 from tableferry.model import Database
 from tableferry.workload.comparison import QueryResult
-from tableferry.workload.reports import UNABLE
-from tableferry.workload.validation import Attempt, NoMoreCandidates, Untranslatable
+from tableferry.workload.reports import STATUSES
+from tableferry.workload.validation import Attempt, Concluded, NoMoreCandidates
 
 _TASK = """\
 A database has moved from {source_dialect} to {target_dialect}. Write the query that returns, on the new
 tables, the same rows in the same order as the source query does on the old ones. Learn from the
 failed attempts, if there are any. Reply with one JSON object: {{"converted_query": "<the query>"}}, or
 {{"conversion_finished": "unable_to_match", "notes": "<why>"}} if the new tables cannot give that result."""
+_REPLY_MEMBERS = ("converted_query", "conversion_finished", "notes")
 
 
 @dataclass(frozen=True)
@@ -50,12 +51,15 @@ class ModelTranslator:
             ],
         }
         task = _TASK.format(source_dialect=self.source_dialect, target_dialect=self.target_dialect)
-        reply = ask(self.model, task, facts)
-        if reply.get("conversion_finished") == UNABLE:
-            raise Untranslatable(str(reply.get("notes") or "the model gave up"))
-        if not isinstance(reply.get("converted_query"), str):
-            raise AdviceError("the model's reply holds no query")
-        return reply["converted_query"]
+        reply = ask(self.model, task, facts, strict=True)
+        statement, status, notes = parts = [reply.get(name, "") for name in _REPLY_MEMBERS]
+        if not all(isinstance(part, str) for part in parts):
+            raise AdviceError(f"each of {', '.join(_REPLY_MEMBERS)} must be text or absent")
+        if status in STATUSES:
+            raise Concluded(status, notes or f"the model concluded {status}")
+        if status or not statement:
+            raise AdviceError(f"there is no status {status!r}" if status else "the model's reply holds no query")
+        return statement
 
 
 @dataclass(frozen=True)

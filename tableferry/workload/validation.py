@@ -10,6 +10,7 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 from threading import Lock
 from typing import Any, NamedTuple
@@ -18,14 +19,13 @@ from pyspark.sql import DataFrame, Row
 
 from tableferry.errors import STATEMENT_ERRORS, AdviceError, error_text
 from tableferry.execution import DEFAULT_WORKERS, counted_write, run_each, small_frame
-from tableferry.functions.tolerance import Tolerance
 from tableferry.migration.migrate import Migration, migrate
 from tableferry.model import Database
 from tableferry.plans.routes import Route, find_route
 from tableferry.sinks.target import Target
 from tableferry.sources.statements import QueryEngine, SparkDatabase, run_statement
 from tableferry.storage import scratch_folder
-from tableferry.workload.comparison import QueryResult, compare_results
+from tableferry.workload.comparison import Comparison, QueryResult, compare_results
 from tableferry.workload.reports import EXHAUSTED, MATCHED, STATUSES, UNABLE, write_report
 
 MAX_ATTEMPTS = 5
@@ -36,7 +36,7 @@ _log = logging.getLogger(__name__)
 
 
 class Attempt(NamedTuple):
-    """A candidate that did not match: its text, its result if it ran, and what was wrong."""
+    """An attempt that did not match: its candidate if it had one, the result if that ran, and what was wrong."""
 
     statement: str | None
     result: QueryResult | None
@@ -47,8 +47,12 @@ class NoMoreCandidates(Exception):
     """Raised by a translator that has nothing left to try."""
 
 
-class Untranslatable(Exception):
-    """Raised by a translator that has concluded, for the reason given, that no query can match."""
+class Concluded(Exception):
+    """Raised by a translator that ends the attempts with a ``status`` of its own, for the reason given."""
+
+    def __init__(self, status: str, reason: str) -> None:
+        super().__init__(reason)
+        self.status = status
 
 
 # Proposes the next candidate from the workload row, the source's result and the failed attempts.
@@ -60,6 +64,7 @@ class _Verdict(NamedTuple):
     source_query: str
     converted_query: str
     status: str
+    verified: bool
     attempts: int
     source_rows: int
     dest_rows: int
@@ -94,6 +99,8 @@ def validate_workload(
     *,
     translator: Translator = listed_candidates,
     max_attempts: int = MAX_ATTEMPTS,
+    accept_claims: bool = False,
+    exact_digits: bool = True,
     report_path: str | None = None,
     workers: int = DEFAULT_WORKERS,
     chunk_size: int = STATEMENTS_AT_ONCE,
@@ -102,20 +109,26 @@ def validate_workload(
 
     ``workload`` has ``question_id`` and ``source_query``. Results are compared under the route's
     tolerance. A statement that fails is reported and stops nothing else.
+
+    A translator's claim of a match only spends an attempt. With ``accept_claims`` it ends that query as matched,
+    and the report has a column ``verified`` that is true only where a comparison found the match.
     """
-    tolerance, counts, lock = find_route(route).tolerance, Counter(), Lock()
+    compare = partial(compare_results, tolerance=find_route(route).tolerance, exact_digits=exact_digits)
+    counts, lock = Counter(), Lock()
 
     def judge(query: Row) -> _Verdict:
-        verdict = _judge(query, source, target, tolerance, translator, max_attempts)
+        verdict = _judge(query, source, target, compare, translator, max_attempts, accept_claims)
         with lock:
             counts[verdict.status] += 1
         return verdict
 
     columns = (
         f"question_id {workload.schema['question_id'].dataType.simpleString()}, source_query string, "
-        "converted_query string, status string, attempts int, source_rows bigint, dest_rows bigint, reason string"
+        "converted_query string, status string, verified boolean, attempts int, source_rows bigint, "
+        "dest_rows bigint, reason string"
     )
     report = _answer_in_chunks(workload, judge, columns, workers, chunk_size)
+    report = report if accept_claims else report.drop("verified")
     validation = Validation(report, {status: counts[status] for status in STATUSES})
     if report_path:
         write_report(validation.report, report_path)
@@ -187,41 +200,49 @@ def _judge(
     query: Row,
     source: QueryEngine,
     target: QueryEngine,
-    tolerance: Tolerance,
+    compare: Callable[[QueryResult, QueryResult], Comparison],
     translator: Translator,
     max_attempts: int,
+    accept_claims: bool,
 ) -> _Verdict:
     try:
         expected = QueryResult.of(run_statement(source, query.source_query))
     except STATEMENT_ERRORS as error:
         reason = f"the source query failed: {error_text(error)}"
-        return _Verdict(query.question_id, query.source_query, "", UNABLE, 0, 0, 0, reason)
+        return _Verdict(query.question_id, query.source_query, "", UNABLE, False, 0, 0, 0, reason)
 
     tried: list[Attempt] = []
-    status, reason = EXHAUSTED, "there was no candidate to try"
-    while status == EXHAUSTED and len(tried) < max_attempts:
+    status, verified, reason = None, False, "there was no candidate to try"
+    while status is None and len(tried) < max_attempts:
         statement = result = None
         try:
             statement = translator(query, expected, tuple(tried))
             result = QueryResult.of(run_statement(target, statement))
         except NoMoreCandidates:
             break
-        except Untranslatable as conclusion:
-            status, reason = UNABLE, str(conclusion)
-            break
-        except (AdviceError, *STATEMENT_ERRORS) as error:
-            reason = f"the candidate failed: {error_text(error)}"
+        except Concluded as conclusion:
+            if conclusion.status != MATCHED or accept_claims:
+                status, reason = conclusion.status, str(conclusion)
+            else:
+                reason = "a match was claimed, but only a comparison can grant one"
+        except AdviceError as error:
+            reason = f"there was no candidate: {error_text(error)}"
+        except STATEMENT_ERRORS as error:
+            statement, reason = statement or "", f"the candidate failed: {error_text(error)}"
         else:
-            matched, reason = compare_results(expected, result, tolerance)
-            status = MATCHED if matched else EXHAUSTED
+            verified, reason = compare(expected, result)
+            status = MATCHED if verified else None
         tried.append(Attempt(statement, result, reason))
 
-    last = tried[-1] if tried else Attempt(None, None, reason)
+    # A translator that concludes without having offered a query has judged the source query as it stands.
+    untried = Attempt(query.source_query if status else "", None, reason)
+    last = next((attempt for attempt in reversed(tried) if attempt.statement is not None), untried)
     return _Verdict(
         query.question_id,
         query.source_query,
-        converted_query=last.statement or "",
-        status=status,
+        converted_query=last.statement,
+        status=status or EXHAUSTED,
+        verified=verified,
         attempts=len(tried),
         source_rows=expected.row_count,
         dest_rows=last.result.row_count if last.result else 0,

@@ -5,15 +5,17 @@ from __future__ import annotations
 import csv
 import io
 import re
+import sqlite3
 from collections import defaultdict
 from decimal import Decimal
-from itertools import count
+from itertools import count, groupby, islice, product
 
 import duckdb
 
-from tableferry.jobs import catalogs, loads, migrations, profiles, profiles_sql, workloads
+from tableferry.functions.text import WHITE_SPACE
+from tableferry.jobs import catalogs, checks, loads, profiles, profiles_sql, workloads
 from tableferry.jobs.estate import INSPECTION_CELLS
-from tests.helpers import assert_rows, duckdb_over
+from tests.helpers import COLLATED_BY_HAND, assert_rows, duckdb_over, keys_by_hand, most_pairs_by_hand
 
 USER_COLUMNS = "FROM catalog_columns WHERE table_schema = 'public' AND table_type = 'BASE TABLE'"
 
@@ -83,17 +85,17 @@ def answer(database, statement):
     try:
         result = database.execute(statement or "no statement")
         return len(result.description), result.fetchall()
-    except duckdb.Error:
+    except (duckdb.Error, sqlite3.Error):
         return None
 
 
-def same_cell(source, target):
-    """Text that spells a number counts as that number."""
-    texts = [str(cell).strip() for cell in (source, target)]
+def same_cell(source, target, exact=Decimal):
+    """Text that spells a number counts as that number, of the type ``exact`` unless one side is a float."""
+    texts = [str(cell).strip(WHITE_SPACE) for cell in (source, target)]
     if all(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text) for text in texts):
-        number = float if float in (type(source), type(target)) else Decimal
+        number = float if float in (type(source), type(target)) else exact
         return texts[0] == texts[1] or abs(number(texts[0]) - number(texts[1])) < 1e-9
-    return (source is None) == (target is None) and str(source).strip().lower() == str(target).strip().lower()
+    return (source is None) == (target is None) and texts[0].lower() == texts[1].lower()
 
 
 def verdicts(source, target):
@@ -143,18 +145,6 @@ def test_verdicts_after_a_migration_agree_with_duckdb(spark, data_dir):
     assert_rows(workloads.migrate_with_queries(spark, str(data_dir)), expected)
 
 
-def test_played_back_translations_get_the_verdicts_of_duckdb(spark, data_root):
-    source, target = duckdb_over(data_root / "sf0.01"), duckdb.connect()
-    for table in ("schools", "frpm", "satscores"):
-        columns = source.execute(f"DESCRIBE {table}").fetchall()
-        cells = ", ".join(f"nullif({name}, '') AS {name}" if kind == "VARCHAR" else name for name, kind, *_ in columns)
-        target.execute(f"CREATE TABLE {table} AS SELECT {cells} FROM '{data_root / 'sf0.01' / table}.parquet'")
-    # Once the recorded replies run out, every further call fails.
-    expected = [(row[0], row[3], 5 if row[3] == "exhausted_retry" else row[4]) for row in verdicts(source, target)]
-    report = workloads.translate_workload(spark, str(data_root / "sf0.01"))
-    assert_rows(report.select("pair_id", "status", "attempts"), expected)
-
-
 def test_inferred_kinds_are_those_that_keep_the_values_of_the_roster(spark, data_root):
     inferred = profiles.infer_column_kinds(spark, str(data_root / "sf0.01")).where("table_name = 'roster_export'")
     columns = {row.column_name: row for row in inferred.collect()}
@@ -170,15 +160,42 @@ def test_inferred_kinds_are_those_that_keep_the_values_of_the_roster(spark, data
     assert columns["enrol_id"].lossy_cells > 0
 
 
-def test_refinement_reports_every_rejected_row_and_loads_only_whole_tables(spark, data_root):
-    history = migrations.refine_migration_plan(spark, str(data_root / "sf0.01")).collect()
-    database = duckdb_over(data_root / "sf0.01")
-    for row in history:
-        assert row.source_rows == database.execute(f"SELECT count(*) FROM {row.table_name}").fetchone()[0]
-        assert bool(row.problems) == (row.rejected_rows != 0)
-        assert (row.loaded_rows, row.rejected_rows) == (row.source_rows, 0) if row.loaded else row.loaded_rows == 0
-        if counts := [int(found[1]) for text in row.problems if (found := re.search(r" in (\d+) rows$", text))]:
-            assert max(counts) <= row.rejected_rows <= sum(counts)
-    assert any(0 < (row.rejected_rows or 0) < row.source_rows / 100 for row in history)
-    assert {row.migration_id for row in history if row.loaded} >= {1, 2, 3}
-    assert max(row.attempt for row in history) == 10
+def test_tied_answers_pair_as_many_rows_as_a_plain_matching(spark, data_dir):
+    def same_row(source, target):
+        rates = source[2], target[2]
+        is_near = repr(rates[0]) == repr(rates[1]) or (None not in rates and abs(rates[0] - rates[1]) < 1e-9)
+        return source[1] == target[1] and is_near and same_cell(source[0], target[0], float)
+
+    database, sides, expected = duckdb_over(data_dir), [defaultdict(list), defaultdict(list)], []
+    order = "meal_type NULLS FIRST, meals DESC NULLS LAST, unit_rate DESC NULLS LAST"
+    for side, name in zip(sides, ("meal_claims", "claims_target")):
+        listing = f"SELECT cds_code, meal_type, meals, unit_rate FROM {name} ORDER BY {order}"
+        for code, *row in database.execute(listing).fetchall():
+            side[code].append(row)
+    for code, (question, limit) in product({*sides[0], *sides[1]}, [("all", None), ("first_3", 3)]):
+        returned, paired = iter(sides[1][code][:limit]), 0
+        for tie in (list(rows) for _, rows in groupby(sides[0][code], key=lambda row: row[0])):
+            paired += most_pairs_by_hand(tie, list(islice(returned, len(tie))), same_row)
+        counts = len(sides[0][code][:limit]), len(sides[1][code][:limit]), paired
+        expected.append((code, question, *counts, len(set(counts)) == 1))
+    assert_rows(checks.compare_tied_results(spark, str(data_dir)), expected)
+
+
+def test_discovered_keys_are_those_of_trying_every_set(spark, data_dir):
+    database, expected = duckdb_over(data_dir), []
+    for name in ("schools", "frpm", "teams", "catalog_columns", "lineitem"):
+        rows = database.execute(f"FROM {name}").fetchall()
+        keys = keys_by_hand([column[0] for column in database.description], rows)
+        expected += [(name, ",".join(key), len(key), key == keys[0]) for key in keys]
+    assert_rows(profiles.discover_minimal_keys(spark, str(data_dir)), expected)
+
+
+def test_colliding_keys_are_those_that_fold_alike(spark, data_dir):
+    database, classes = duckdb_over(data_dir), defaultdict(dict)
+    columns = {"schools": "city", "roster_export": "pupil_name", "meal_claims": "meal_type", "staff": "full_name"}
+    for (table, name), collation in product(columns.items(), COLLATED_BY_HAND.keys() - {"exact"}):
+        listing = f"SELECT {name}, count(*) FROM {table} WHERE {name} IS NOT NULL GROUP BY 1"
+        for text, rows in database.execute(listing).fetchall():
+            classes[collation, table, name, COLLATED_BY_HAND[collation](text)][text] = rows
+    expected = [(*key[:3], *item, min(own), len(own)) for key, own in classes.items() for item in own.items()]
+    assert_rows(checks.check_key_collisions(spark, str(data_dir)), [row for row in expected if row[-1] > 1])

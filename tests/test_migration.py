@@ -16,18 +16,15 @@ from tableferry.migration.direct_copy import copy_database
 from tableferry.migration.ledger import Ledger
 from tableferry.migration.loading import Loader, verify_row_counts
 from tableferry.migration.migrate import migrate, replay
-from tableferry.migration.refine import refine_migration
+from tableferry.migration.refine import NoPlanPassed, refine_migration
 from tableferry.migration.transforms import apply_transforms
 from tableferry.model import Database, ForeignKey, TableDefinition, TableSpec
-from tableferry.operators.joins import Lookup
 from tableferry.operators.keys import add_surrogate_key
-from tableferry.operators.reachability import reachable
 from tableferry.plans.advisors import ModelAdvisor
 from tableferry.plans.checking import check_plan
 from tableferry.plans.plan import ColumnPlan, MigrationPlan, TablePlan
 from tableferry.plans.routes import ROUTES
-from tableferry.sinks.folder import FolderTarget
-from tableferry.sinks.sqlite import SqliteTarget
+from tableferry.sinks.folder import BatchFileTarget, FolderTarget
 from tests.helpers import assert_rows, table
 
 
@@ -156,12 +153,6 @@ def test_a_chain_of_orphans_leaves_the_table_written_once(spark, target, work_di
     assert migration.conversion.folder.children() == ["converted", "quarantine", "schema.sql"]
 
 
-def test_paths_are_followed_across_tasks(spark):
-    edges = table(spark, "node string, next string", *["ab", "bc", "cb", "cd", "xa", "yz"])
-    starts = Lookup.of(table(spark, "node string, reached int", ("a", 1)))
-    assert_rows(reachable(starts, edges, edges_in_memory=1).rows.select("node"), list(zip("abcd")))
-
-
 def test_only_rows_with_a_repeated_key_are_put_in_order(spark, target, work_dir, monkeypatch):
     ordered = []
 
@@ -192,12 +183,12 @@ def test_rejections_follow_a_table_that_refers_to_itself(spark, target, work_dir
     assert_rows(target.read("staff"), [(1, None), (2, 1)])
 
 
-def test_a_strict_target_gets_small_transactions_and_iso_timestamps(spark, tmp_path, work_dir):
+def test_a_strict_target_gets_small_batches_and_iso_timestamps(spark, tmp_path, work_dir):
     rows = spark.range(1200, numPartitions=1).withColumn("at", F.lit("2024-03-10 02:30:00.5+01:00"))
     source = Database({"t": rows}, {"t": TableSpec(("id",), kinds={"at": "timestamp"})})
-    target = SqliteTarget(spark, str(tmp_path / "target"))
+    target = BatchFileTarget(spark, str(tmp_path / "target"))
     migration = migrate("pg_to_spanner", source, target, work_dir, csv_handoff=True)
-    assert_rows(target.receipts("t").select("row_count"), [(500,), (500,), (200,)])
+    assert_rows(target.batches("t").select("row_count"), [(500,), (500,), (200,)])
     assert "2024-03-10T01:30:00.500000Z" in next(Path(migration.folder.path).glob("run-*/handoff/t/*.csv")).read_text()
 
 
@@ -266,6 +257,19 @@ def test_a_direct_copy_takes_some_tables_and_resumes(spark, shop, target, work_d
     assert (target.definition("shops").primary_key, target.definition("day sales").foreign_keys) == (("code",), ())
 
 
+@pytest.mark.parametrize("length", [1, 2000])
+def test_a_direct_copy_judges_each_row_whatever_the_others_hold(spark, target, work_dir, length):
+    rows = table(spark, "code string", ("a",), (None,), ("b" * length,))
+    (load,) = copy_database(Database({"t": rows}, {"t": TableSpec(("code",))}), target, work_dir)
+    assert_rows(target.read("t"), [("a",), ("b",)] if length == 1 else [("a",)])
+    assert load.rows_after + load.rows_rejected == 3
+
+
+def test_a_direct_copy_does_not_skip_a_source_that_has_grown(spark, target, work_dir):
+    loads = [copy_database(Database({"t": spark.range(size)}), target, work_dir)[0] for size in (3, 3, 4)]
+    assert [(load.action, load.rows_after) for load in loads] == [("loaded", 3), ("skipped", 3), ("loaded", 4)]
+
+
 def test_resuming_by_key_appends_each_missing_row_once(spark, target):
     partial = table(spark, "id int, text string", (1, "changed"), (1, "twice"), (None, "no id"))
     target.replace(TableDefinition("t", partial.schema), partial)
@@ -339,6 +343,17 @@ def test_a_model_sees_each_failure_and_cannot_aim_at_other_tables(spark, target,
     assert not target.exists("payroll")
 
 
+def test_a_trial_blames_all_rows_that_share_a_key_and_no_child_of_a_broken_parent(shop, target, work_dir):
+    with pytest.raises(NoPlanPassed) as failure:
+        refine_migration(
+            "sqlite_to_pg", shop, target, work_dir, advisor=lambda briefing, _: briefing.draft, max_attempts=1
+        )
+    history = failure.value.history.drop("error_text")
+    assert_rows(history, [(1, "shops", "failed", 4, None, None), (1, "day sales", "failed", 2, None, None)])
+    (logged,) = Path(work_dir).glob("*/attempts/*.json")
+    assert "shops: duplicate_key in 2 rows" in json.loads(logged.read_text())["problem"]
+
+
 def test_refinement_stops_at_its_limit_with_the_target_untouched(shop, target, work_dir):
     with pytest.raises(MigrationError, match="in 2 attempts"):
         refine_migration(

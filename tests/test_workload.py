@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import sqlite3
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from tableferry.functions.tolerance import ABS_1E9, TYPED_1E6
 from tableferry.model import Database
 from tableferry.session import session_settings
 from tableferry.sources.sqlite import scan_sqlite
+from tableferry.sources.sqlite_dialect import SqliteOnSpark
 from tableferry.sources.sqlite_queries import SqliteEngine
 from tableferry.sources.statements import SparkDatabase
 from tableferry.workload import files, reports
@@ -162,6 +164,22 @@ def test_codes_keep_comparing_as_text_and_like_keeps_ignoring_case(spark, tmp_pa
     assert_rows(validation.report.select("attempts"), [(2,)] * len(tests))
 
 
+def test_spark_answers_the_habits_of_sqlite_as_sqlite_does(spark):
+    rows = [("Middle", "9", 7, 0.5, date(1999, 12, 31)), ("a\\b/c", "09", -7, None, None), ("É's", "K", 0, 2.0, None)]
+    on_spark = table(spark, "name string, `low grade` string, n int, rate double, since date", *rows)
+    engine, itself = SqliteOnSpark(Database({"t": on_spark})), sqlite3.connect(":memory:")
+    itself.execute("CREATE TABLE t (name TEXT, `low grade` TEXT, n INT, rate REAL, since TEXT)")
+    itself.executemany("INSERT INTO t VALUES (?, ?, ?, ?, ?)", [(*row[:4], row[4] and str(row[4])) for row in rows])
+    cells = [
+        "n / 2, n / 2.0, rate / 2, 7 / n, n * 100 / 3 / rate, CAST(n AS REAL) / 3, n * 2147483647, CAST(rate AS INT)",
+        "name LIKE '%MIDD_E', name LIKE 'é''s', name NOT LIKE 'a\\b/%', 'it''s LIMIT 1, 2 / 3.5' || \"name\"",
+        "`low grade` = 9, t.\"low grade\" < 8, IIF(n > 0, 'x', IFNULL(since, '?')), strftime('%Y/%m', since)",
+    ]
+    for statement in [*(f"SELECT {some} FROM t" for some in cells), "SELECT n FROM t ORDER BY rate LIMIT 1, 1"]:
+        assert_rows(engine.query(statement).collect(), itself.execute(statement).fetchall())
+    itself.close()
+
+
 def test_a_model_is_shown_what_differed_and_cannot_grant_a_match(spark, numbers):
     # The model's replies are made up for the test.
     replies = iter(
@@ -183,7 +201,7 @@ def test_a_model_is_shown_what_differed_and_cannot_grant_a_match(spark, numbers)
     )
     queries = workload(spark, "SELECT max(id) FROM `my numbers`", "SELECT 1")
     report = validate_workload(queries, engine, engine, "sqlite_to_pg", translator=translator, workers=1).report
-    expected = [("SELECT 9", "result_matched", 3, "all 1 rows match"), ("", "unable_to_match", 0, "it is gone")]
+    expected = [("SELECT 9", "result_matched", 3, "all 1 rows match"), ("SELECT 1", "unable_to_match", 1, "it is gone")]
     assert_rows(report.select("converted_query", "status", "attempts", "reason"), expected)
     assert "row 1, column 1 is '9' in the source and '8' in the target" in prompts[2]
 
