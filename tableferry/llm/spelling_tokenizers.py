@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tableferry.llm.arrays import bounds_of, list_array, row_sums, slices_within
+from tableferry.llm.arrays import bounds_of, row_sums, slices_within
 from tableferry.llm.texts import SPACE, byte_lengths, places_in
 
 MAX_MEMO_BYTES = 2**26

@@ -18,8 +18,8 @@ _FUNCTION_WORDS = "the of and to a in is that".split()
 
 # Names that the operators use for results or for working columns.
 CLASHING = """score label statistics fingerprint key document_key place size quota copy draw found findings spans
-n_words kept start tokens part offset count token row held_out quartiles minimum __piece __key_0 a b ids pair groups shard
-block cell node rank whitened deviation""".split() + ["a.b"]
+n_words kept start tokens part offset count token row held_out quartiles minimum __piece __key_0 a b ids pair groups
+shard block cell node rank whitened deviation""".split() + ["a.b"]
 
 
 def prose(seed: int, words: int = 120) -> str:
