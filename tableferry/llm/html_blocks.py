@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Set
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -43,7 +44,7 @@ _FURNITURE_WORDS = frozenset(
     sponsor sponsored subscribe""".split()
 )
 _ARTICLE_NAME = re.compile(r"(article|content|entry|main|post|story)([-_]*(body|content|text))?", re.IGNORECASE)
-_STATE_NAME = re.compile(r"(category|has|no|tag|with)[-_]", re.IGNORECASE)
+_STATE_NAME = re.compile(r"(category|has|no|tag|with)[-_]|comments?[-_](open|closed)", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Unicode White_Space; Python also counts four separator controls, which are left alone here.
@@ -51,6 +52,21 @@ _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
+@dataclass(frozen=True, eq=False)
+class Suspect:
+    """An element that its tag or a name gives away as a ``region`` outside the article, rightly or not.
+
+    ``outer`` is the next such element around it, and ``in_marked`` says whether an article begins between the two.
+    It is a ``topic`` if it is a section with nothing against it but its id, which may be made from its heading.
+    """
+
+    number: int
+    region: int
+    outer: Suspect | None
+    in_marked: bool
+    is_topic: bool
+
+
 @dataclass(frozen=True)
 class Block:
     """A run of text and its place in the page.
@@ -58,7 +74,8 @@ class Block:
     ``parent`` numbers the element around the block's own, and ``article`` the innermost ``<article>``
     around it, or is 0. ``level`` counts the elements that enclose the block, its own included, and
     ``shared_level`` those that also enclose the block before it. Inline elements and sections are not
-    counted, since they divide a text and do not set one apart.
+    counted, since they divide a text and do not set one apart. ``suspect`` is the innermost one around the block,
+    and ``is_marked`` says whether an article begins at or inside that.
     """
 
     text: str
@@ -69,11 +86,16 @@ class Block:
     article: int
     level: int
     shared_level: int
+    suspect: Suspect | None
+    is_marked: bool
+
 
+def split_blocks(html: str, cleared: Set[int] = frozenset()) -> list[Block]:
+    """The blocks of a page in order, with references decoded and white space folded. Any text is accepted.
 
-def split_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order, with references decoded and white space folded. Any text is accepted."""
-    splitter, html = _Splitter(), html.removeprefix("\N{BYTE ORDER MARK}")
+    The suspects with the ``cleared`` numbers are read as plain elements.
+    """
+    splitter, html = _Splitter(cleared), html.removeprefix("\N{BYTE ORDER MARK}")
     # Eight digits are already beyond Unicode, and Python refuses to read a number of thousands.
     splitter.feed(_LONG_REFERENCE.sub(lambda found: f"&#{found[1].lstrip('0')[:8] or 0}", html))
     splitter.close()
@@ -89,17 +111,21 @@ class _Element:
     block_depth: int
     article: int
     level: int
+    suspect: Suspect | None = None
+    is_marked: bool = False
+    is_aside: bool = False
 
 
 class _Splitter(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, cleared: Set[int]) -> None:
         super().__init__(convert_charrefs=True)
+        self._cleared = cleared
         self.blocks: list[Block] = []
         self._open = [_Element("", 0, UNMARKED, 0, 0, 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._elements = self._linked_characters = self._shared_level = 0
-        self._in_link = self._after_break = False
+        self._in_link = self._after_break = self._has_own_text = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS and not self._in_hidden_inline():
@@ -116,13 +142,28 @@ class _Splitter(HTMLParser):
         self._elements += 1
         self._depths[tag].append(len(self._open))
         is_block = tag in _BLOCK_TAGS and not self._in_hidden_inline()
+        suspicion, marks_article = _evidence(tag, attributes)
+        if self._elements in self._cleared:
+            suspicion = UNMARKED
+        suspect, is_marked, region = outer.suspect, outer.is_marked or (is_block and marks_article), outer.region
+        if _is_hidden(tag, attributes):
+            region = HIDDEN
+        elif is_block and region != HIDDEN:
+            region = _region(tag, attributes, suspicion, marks_article, outer.region)
+            if suspicion != UNMARKED:
+                is_topic = tag == "section" and _is_topic(attributes)
+                suspect = Suspect(self._elements, suspicion, outer.suspect, outer.is_marked, is_topic)
+                is_marked = marks_article
         element = _Element(
             tag,
             self._elements,
-            _region(tag, attributes, outer.region),
+            region,
             block_depth=len(self._open) if is_block else outer.block_depth,
             article=self._elements if tag == "article" else outer.article,
             level=outer.level + (is_block and tag != "section"),
+            suspect=suspect,
+            is_marked=is_marked,
+            is_aside=not is_block and (outer.is_aside or suspicion == FURNITURE),
         )
         self._open.append(element)
 
@@ -142,6 +183,7 @@ class _Splitter(HTMLParser):
         if self._open[-1].region != HIDDEN:
             self._parts.append(data)
             self._after_break &= data.isspace()
+            self._has_own_text |= not (self._open[-1].is_aside or data.isspace())
             if self._in_link:
                 self._linked_characters += sum(map(str.isalnum, data))
 
@@ -164,9 +206,11 @@ class _Splitter(HTMLParser):
             element, parent = self._open[depth], self._open[max(depth - 1, 0)]
             density = self._linked_characters / sum(map(str.isalnum, text)) if self._linked_characters else 0.0
             place = parent.number, element.article, element.level, self._shared_level
-            self.blocks.append(Block(text, density, element.tag, element.region, *place))
+            # Inline furniture counts only where it makes up a whole block, so that no sentence loses a word.
+            region = element.region if self._has_own_text or element.tag in HEADINGS else FURNITURE
+            self.blocks.append(Block(text, density, element.tag, region, *place, element.suspect, element.is_marked))
             self._shared_level = element.level
-        self._parts, self._linked_characters, self._after_break = [], 0, False
+        self._parts, self._linked_characters, self._after_break, self._has_own_text = [], 0, False, False
 
     def _or_page_end(self, end: int) -> int:
         """The page is fed whole, so markup that is unfinished was cut off, and is not text."""
@@ -192,28 +236,50 @@ class _Splitter(HTMLParser):
         self._shared_level = min(self._shared_level, self._open[-1].level)
 
 
-def _region(tag: str, attributes: dict[str, str], outer: int) -> int:
-    """The region that an element opens, given the one it stands in."""
-    if tag in ("html", "body") or outer == HIDDEN:
-        return outer
-    if tag in _HIDDEN_TAGS or "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
-        return HIDDEN
-    if tag not in _BLOCK_TAGS:
-        return outer
-    role = attributes.get("role", "").lower()
-    if tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody":
-        return ARTICLE
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    is_switched_off = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+    return tag in _HIDDEN_TAGS or (is_switched_off and tag not in ("html", "body"))
+
+
+def _is_main(tag: str, attributes: dict[str, str]) -> bool:
+    return "main" in (tag, attributes.get("role", "").lower()) or attributes.get("itemprop") == "articleBody"
+
+
+def _is_topic(section: dict[str, str]) -> bool:
+    return "comment" not in section.get("id", "").lower() and _evidence("section", {**section, "id": ""})[0] == UNMARKED
+
+
+def _evidence(tag: str, attributes: dict[str, str]) -> tuple[int, bool]:
+    """What an element says of itself: the region outside the article that it may be, and whether it is an article."""
+    if tag in ("html", "body") or _is_main(tag, attributes):
+        return UNMARKED, tag not in ("html", "body")
     # The id of a heading is usually made from its text, and says nothing about its purpose.
     names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}".split()
     words = {word.lower() for name in names if not _STATE_NAME.match(name) for word in _NAME_WORD.findall(name)}
-    if outer == COMMENTS or words & _COMMENT_WORDS:
+    marks_article = tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names))
+    if words & _COMMENT_WORDS:
+        return COMMENTS, marks_article
+    if tag == "article":
+        return UNMARKED, True
+    if tag in _FURNITURE_TAGS or attributes.get("role", "").lower() in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
+        return FURNITURE, marks_article
+    if not marks_article and (tag == "header" or "header" in words):
+        return ARTICLE_HEADER, False
+    return FORM if tag == "form" and not marks_article else UNMARKED, marks_article
+
+
+def _region(tag: str, attributes: dict[str, str], suspicion: int, marks_article: bool, outer: int) -> int:
+    """The region that a visible block element opens, given the one it stands in."""
+    if _is_main(tag, attributes):
+        return ARTICLE
+    if COMMENTS in (outer, suspicion):
         return COMMENTS
     if tag == "article":
         return ENCLOSED_ARTICLE if outer in (FURNITURE, ENCLOSED_ARTICLE) else ARTICLE
-    if outer == FURNITURE or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
+    if FURNITURE in (outer, suspicion):
         return FURNITURE
-    if outer != ENCLOSED_ARTICLE and any(map(_ARTICLE_NAME.fullmatch, names)):
+    if marks_article and outer != ENCLOSED_ARTICLE:
         return ARTICLE
-    if tag == "header" or "header" in words:
+    if suspicion == ARTICLE_HEADER:
         return ARTICLE_HEADER if outer in (ARTICLE, ARTICLE_HEADER) else FURNITURE
-    return FORM if tag == "form" else outer
+    return FORM if suspicion == FORM else outer

@@ -4,15 +4,16 @@ The first pass judges each block alone, by its length, link density and stop-wor
 gives each block that was left undecided a label from its nearest decided neighbours. The scheme is
 from Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011).
 
-Comments and adverts read like prose, and tables do not, so densities alone cannot place them. Markup
-therefore narrows the field: blocks that it shows to be page furniture are ruled out, and inside a
-marked article doubt counts in a block's favour. Where no name gives a part away, the page's shape does:
-the article is the element that holds the title and most of the prose, and comments follow their heading.
+The first pass sees every visible block, and shows where the page's prose is. Comments and adverts read like
+prose too, so tags and names are heard as well, but never against the element that holds the article. Inside
+the article, doubt counts in a block's favour. Where no name gives a part away, the page's shape does: the
+article is the element that holds the title and most of the prose, and comments follow their heading.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, pairwise
@@ -25,9 +26,11 @@ from tableferry.llm.html_blocks import (
     ARTICLE_HEADER,
     COMMENTS,
     ENCLOSED_ARTICLE,
+    FORM,
     HEADINGS,
     UNMARKED,
     Block,
+    Suspect,
     split_blocks,
 )
 from tableferry.llm.stop_words import STOP_WORDS
@@ -36,6 +39,9 @@ from tableferry.llm.texts import over_texts
 GOOD, NEAR_GOOD, AMBIGUOUS, BAD = "good", "near good", "ambiguous", "bad"
 
 _WORD = re.compile(r"\w+")
+_SENTENCE_MARK = re.compile("[.!?:\N{IDEOGRAPHIC FULL STOP}\N{DEVANAGARI DANDA}]")
+# What a suspect's text counts for, against the plain page's, if the suspect holds an article but no title.
+_UNTITLED_CREDIT = 0.25
 # Headings above reader comments, in the languages of the built-in stop words.
 _COMMENTS = "comments?|responses?|replies|reply|kommentare?|commentaires?|comentarios?"
 _COMMENTS_HEADING = re.compile(rf"(?i)(\d+ |reader |leave a )?(?:{_COMMENTS})( ?\(\d+\))? ?:?")
@@ -55,22 +61,32 @@ class BlockRules:
 
     def main_text(self, html: str) -> str:
         """The blocks of a page that belong to its article, joined by empty lines."""
-        return "\n\n".join(block.text for block in self.select(split_blocks(html)))
+        blocks = split_blocks(html)
+        labels = list(map(self.label, blocks))
+        if cleared := _wrappers(blocks, labels) | _topics(blocks, labels):
+            blocks = split_blocks(html, cleared)
+        return "\n\n".join(block.text for block in self.select(blocks, labels))
+
+    def select(self, blocks: Sequence[Block], first_labels: Sequence[str]) -> list[Block]:
+        """The second pass: over the marked article if the page has one, or else over the whole page."""
+
+        def within(places: Sequence[int]) -> list[Block]:
+            kept = [blocks[place] for place in places]
+            own = [self.label(blocks[at], True) if first_labels[at] == BAD else first_labels[at] for at in places]
+            return list(_settled(kept, own, in_article=True))
 
-    def select(self, blocks: Sequence[Block]) -> list[Block]:
-        """Both passes, over the marked article if the page has one, or else over the whole page."""
         blocks = list(_with_comments_marked(blocks))
-        if article := _marked_article(blocks):
-            return self._select_within(article)
-        labels = [self.label(block) if block.region == UNMARKED else BAD for block in blocks]
+        if article := within(_marked_article(blocks)):
+            return article
+        labels = [label if block.region == UNMARKED else BAD for block, label in zip(blocks, first_labels, strict=True)]
         if titled := _titled_element(blocks, labels):
             return list(_settled(blocks[titled], labels[titled], in_article=True))
         # Without prose to start from, whatever is not furniture has to be the article. If nothing is
         # left even then, the furniture has swallowed it, as a menu without an end tag does.
         return (
             list(_settled(blocks, labels, in_article=False))
-            or self._select_within([block for block in blocks if block.region == UNMARKED])
-            or self._select_within([block for block in blocks if block.region == ENCLOSED_ARTICLE])
+            or within([place for place, block in enumerate(blocks) if block.region == UNMARKED])
+            or within([place for place, block in enumerate(blocks) if block.region == ENCLOSED_ARTICLE])
         )
 
     def label(self, block: Block, in_article: bool = False) -> str:
@@ -82,23 +98,60 @@ class BlockRules:
         words = _WORD.findall(block.text.lower())
         density = sum(map(self.stop_words.__contains__, words)) / max(len(words), 1)
         if density < self.low_stop_density:
-            return AMBIGUOUS if in_article or block.tag in HEADINGS or block.tag in ("p", "pre") else BAD
+            # An article has lists, tables and sentences in other languages, but no bare box of key words.
+            is_plausible = in_article and (block.tag != "div" or density or _SENTENCE_MARK.search(block.text))
+            return AMBIGUOUS if is_plausible or block.tag in HEADINGS or block.tag in ("p", "pre") else BAD
         return GOOD if density >= self.high_stop_density and len(block.text) >= self.long_length else NEAR_GOOD
 
-    def _select_within(self, article: Sequence[Block]) -> list[Block]:
-        return list(_settled(article, [self.label(block, in_article=True) for block in article], in_article=True))
-
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """``pages`` with ``text`` in place of ``html``, row for row and without a shuffle.
 
     The text is empty for a null page or one without an article. Broken markup is read as leniently as
-    a browser would. A ``text`` column that ``pages`` already has is replaced.
+    a browser would. A ``text`` column that ``pages`` already has is replaced. A very long page is read whole,
+    in one task, and an empty table gives no rows.
     """
     text = over_texts(lambda htmls: pa.array(map(rules.main_text, htmls.to_pylist()), pa.string()), "string", "html")
     return pages.withColumn("text", text).drop("html")
 
 
+def _wrappers(blocks: Sequence[Block], labels: Sequence[str]) -> set[int]:
+    """The suspects around the article, such as a layout that is named after its sidebar, or a form around the page.
+
+    The article is where a title and text stand inside a mark of one. Failing that, it is where the first pass has
+    left most text: on the plain page, in a suspect with a title, or in a form or a suspect that has such a mark.
+    """
+    text, marked, titled = Counter(), set(), {}
+    for block, label in zip(blocks, labels, strict=True):
+        suspect = block.suspect
+        if block.tag == "h1":
+            titled[suspect] = titled.get(suspect) or block.is_marked
+            if suspect and suspect.region == ARTICLE_HEADER:
+                titled[suspect.outer] = titled.get(suspect.outer) or suspect.in_marked
+        elif label != BAD:
+            text[suspect] += len(block.text)
+            marked |= {suspect} if block.is_marked or (suspect and suspect.region == FORM and label == GOOD) else set()
+
+    def claim(suspect: Suspect | None) -> tuple[bool, float]:
+        if suspect is None or suspect in titled:
+            return bool(titled.get(suspect) and text[suspect]), text[suspect]
+        return False, text[suspect] * _UNTITLED_CREDIT * (suspect in marked and suspect.region != COMMENTS)
+
+    holder, around = max([None, *text], key=claim), set()
+    while holder:
+        around.add(holder.number)
+        holder = holder.outer
+    return around
+
+
+def _topics(blocks: Sequence[Block], labels: Sequence[str]) -> set[int]:
+    """The sections with an id like "discussion" that have prose in paragraphs of their own, and no form."""
+    forms = {block.suspect.outer for block in blocks if block.suspect and block.suspect.region == FORM}
+    prose = [block for block, label in zip(blocks, labels, strict=True) if label in (GOOD, NEAR_GOOD) and block.suspect]
+    sections = {block.suspect for block in prose if block.tag == "p" and block.parent == block.suspect.number}
+    return {section.number for section in sections - forms if section.is_topic}
+
+
 def _with_comments_marked(blocks: Sequence[Block]) -> Iterator[Block]:
     """The blocks, with those from a heading such as "3 comments" to the end of its parent marked as comments.
 
@@ -151,8 +204,8 @@ def _titled_element(blocks: Sequence[Block], labels: Sequence[str]) -> slice | N
     return slice(start, stop) if stop - start < len(blocks) else None
 
 
-def _marked_article(blocks: Sequence[Block]) -> list[Block]:
-    """The blocks that markup places in the article, and a title that stands just before them.
+def _marked_article(blocks: Sequence[Block]) -> list[int]:
+    """The places of the blocks that markup puts in the article, and of a title that stands just before them.
 
     Teasers and replies are articles to HTML too. They go if another ``<article>`` has the title and a text.
     """
@@ -165,9 +218,8 @@ def _marked_article(blocks: Sequence[Block]) -> list[Block]:
     with_text = {blocks[place].article for place in inside if blocks[place].tag not in HEADINGS}
     if stories := (with_title & with_text) - {0}:
         inside = [place for place in inside if blocks[place].article in stories]
-    before = blocks[: inside[0]][-1:] if inside else []
-    titles = [block for block in before if block.tag == "h1" and block.region == UNMARKED]
-    return titles + [blocks[place] for place in inside]
+    before = range(inside[0])[-1:] if inside else []
+    return [place for place in before if blocks[place].tag == "h1" and blocks[place].region == UNMARKED] + inside
 
 
 def _settled(blocks: Sequence[Block], labels: Sequence[str], in_article: bool) -> Iterator[Block]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import product, takewhile
 
 import pytest
 from hypothesis import given, settings
@@ -37,6 +38,73 @@ def test_short_blocks_inherit_from_their_neighbours_on_a_page_without_hints():
     assert blocks_of(page) == ["A title", "Opening.", FIRST, "Between.", SECOND, "Closing.", "Shielded.", MEDIUM]
 
 
+@pytest.mark.parametrize("layout", ["{}", "<article>{}</article>"])
+@pytest.mark.parametrize(
+    "switched_off",
+    [
+        {"low_stop_density": 0, "high_stop_density": 0},
+        {"short_length": 0, "long_length": 0},
+        {"max_link_density": 1, "max_article_link_density": 1},
+    ],
+    ids=["stop words", "length", "links"],
+)
+def test_each_of_the_three_measures_decides_a_block(layout, switched_off):
+    teaser = f"<div><a href=/next>{OTHER}</a></div>"
+    page = layout.format(f"<div><p>{FIRST}<p>{SECOND}</div><div>{KEYWORDS}</div><div>To the top</div>{teaser}")
+    assert blocks_of(page) == [FIRST, SECOND]
+    assert BlockRules(**switched_off).main_text(page) != BlockRules().main_text(page)
+
+
+def test_both_passes_agree_with_looking_left_and_right_of_every_block():
+    texts = {GOOD: FIRST, NEAR_GOOD: MEDIUM, AMBIGUOUS: "Short.", BAD: KEYWORDS}
+
+    def is_kept(labels, place):
+        ways = [[*labels[place::step], BAD] for step in (-1, 1)]
+        undecided = [list(takewhile(lambda label: label not in (GOOD, BAD), way)) for way in ways]
+        ends = [way[len(passed)] for way, passed in zip(ways, undecided)]
+        return GOOD in ends and all(end == GOOD or NEAR_GOOD in passed for end, passed in zip(ends, undecided))
+
+    for labels in (labels for labels in product(texts, repeat=5) if GOOD in labels):
+        blocks = [f"{texts[label]} {place}" for place, label in enumerate(labels)]
+        page = "".join(f"<div><div>{block}</div></div>" for block in blocks)
+        assert blocks_of(page) == [block for place, block in enumerate(blocks) if is_kept(labels, place)]
+
+
+@pytest.mark.parametrize("title", ["<h1>Title</h1>", "<header><h1>Title</h1></header>", "<h2>Title</h2>"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article class="post comments-open">{}</article>',
+        '<div class="content-sidebar-wrap"><div class="entry-content">{}</div><div class=sidebar>{other}</div></div>',
+        '<div class="layout sidebar-right"><div id="content">{}</div></div>',
+        '<div class="content-sidebar-wrap"><article>{}</article></div><div>© 2020</div>',
+        '<div class="menu-closed"><form><div class="page-header-fixed"><div id="main">{}</div></div></form></div>',
+    ],
+)
+def test_no_name_counts_against_the_element_that_holds_the_article(layout, title):
+    comments = "<div id=comments>" + f"<article><p>{OTHER}</article>" * 9 + "</div>"
+    page = f"{MENU}<div class=cookie>{OTHER}</div>" + layout.format(f"{title}<p>{FIRST}<p>Short.</p>", other=OTHER)
+    assert blocks_of(page) == blocks_of(page + comments) == ["Title", FIRST, "Short."]
+
+
+@pytest.mark.parametrize("wrapper", ["form", "div class='sidebar-layout'", "article class='comments-allowed'"])
+def test_a_page_inside_one_suspect_element_is_read_like_any_other(wrapper):
+    page = f"<{wrapper}>{MENU}<div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div>{MENU}<footer>{OTHER}</footer>"
+    assert blocks_of(page) == ["Title", FIRST, SECOND]
+
+
+@pytest.mark.parametrize("name", ["discussion", "related-work"])
+def test_a_section_is_not_lost_to_an_id_that_names_its_topic(name):
+    page = f"<article><h1>Title</h1><p>{FIRST}</p><section id={name}><h2>More</h2>{{}}</section></article>"
+    assert blocks_of(page.format(f"<p>{SECOND}<p>Short.")) == ["Title", FIRST, "More", SECOND, "Short."]
+    assert blocks_of(page.format(f"<div><b>A reader</b><p>{OTHER}</div>")) == ["Title", FIRST]
+
+
+def test_an_inline_advert_goes_unless_it_is_part_of_a_sentence():
+    advert = '<span class="advert">Buy <b>now</b></span>'
+    assert blocks_of(f"<article><p>{FIRST}</p> {advert} <p>It said: {advert}.") == [FIRST, "It said: Buy now."]
+
+
 def test_furniture_goes_even_where_it_reads_like_prose():
     page = f"""<html><head><title>{OTHER}</title><style>p {{}}</style><script>let t = "</p>{OTHER}";</script>
         <body class="has-sidebar"><header><p>{OTHER}</header><div id="cookieNotice">{OTHER}</div><form><main>
