@@ -6,7 +6,7 @@ say whether a text holds an n-gram, not how often, so an insult weighs the same
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,7 +79,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and a ``score`` from 0 to 1 for every row, repeated or not, without a shuffle.
 
-        A null or empty text has no features and gets the score of the intercept alone.
+        A null or empty text has no features and gets the score of the intercept alone. A very long text is
+        scored whole, in one task, and an empty table gives no rows.
         """
         return docs.select("doc_id", over_texts(self.probabilities, "double").alias("score"))
 
@@ -90,16 +91,17 @@ def fit_toxicity(
     *,
     ngrams: NGrams = NGrams(),
     max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = 4096,
     min_evidence: float = 12.0,
     l2: float = 2.0,
+    max_collected: int = 2**24,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit on at most ``max_rows`` documents; ``labels`` has ``doc_id`` and ``label``, 1 for toxic.
 
-    The model has the ``max_features`` n-grams that tell the classes apart best, among those whose
-    likelihood-ratio statistic reaches ``min_evidence``. Only these features of the sampled rows reach
-    the application. With labels of one class every text gets that class, and with none 0.5.
+    The model has every n-gram whose likelihood-ratio statistic reaches ``min_evidence``; the hash space bounds
+    their number. If the sampled rows hold at most ``max_collected`` of them in all, the application fits the
+    weights itself. Otherwise tasks work out the very same products. With labels of one class every text gets
+    that class, and with none 0.5.
     """
     sample = saved(training_sample(docs, labels, max_rows, seed), "toxicity-sample")
     toxic_rows, clean_rows = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
@@ -109,8 +111,7 @@ def fit_toxicity(
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("evidence", _likelihood_ratio(F.col("toxic"), F.col("clean"), toxic_rows, clean_rows))
         .where(F.col("evidence") >= min_evidence)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(max_features)
+        .drop("evidence")
         .toArrow()
         .sort_by("feature")
     )
@@ -118,9 +119,14 @@ def fit_toxicity(
     ratios = np.log((toxic + 1) / (toxic_rows + 2)) - np.log((clean + 1) / (clean_rows + 2))
 
     held = over_texts(lambda texts: list_array(*ngrams.among(texts, features)), "array<int>")
-    rows = sample.select("doc_id", "label", held.alias("held")).toArrow().sort_by("doc_id")
-    matrix = _ScaledPresence(rows["held"].combine_chunks(), ratios)
-    intercept, weights = fit_logistic(matrix.times, matrix.transposed_times, rows["label"].to_numpy(), l2=l2)
+    rows = sample.select("doc_id", "label", held.alias("held"))
+    if (toxic + clean).sum() <= max_collected:
+        collected = rows.toArrow().sort_by("doc_id")
+        matrix = _ScaledPresence(collected["held"].combine_chunks(), ratios)
+    else:
+        collected = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
+        matrix = _ScaledPresenceInTasks(saved(rows, "toxicity-features"), collected["doc_id"].to_numpy(), ratios)
+    intercept, weights = fit_logistic(matrix.times, matrix.transposed_times, collected["label"].to_numpy(), l2=l2)
     return ToxicityModel(ngrams, features, weights * ratios, intercept)
 
 
@@ -166,3 +172,34 @@ class _ScaledPresence:
         for rows, features, lengths in self.blocks:
             product += np.bincount(features, np.repeat(errors[rows], lengths), len(product))
         return product * self.ratios
+
+
+@dataclass(frozen=True)
+class _ScaledPresenceInTasks:
+    """The same matrix, left in a table of each row's ``held`` features. Its rows are in the order of ``doc_ids``."""
+
+    rows: DataFrame
+    doc_ids: np.ndarray
+    ratios: np.ndarray
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return self._summed(lambda part, places: (places, part.times(weights)), len(self.doc_ids))
+
+    def transposed_times(self, errors: np.ndarray) -> np.ndarray:
+        def product(part: _ScaledPresence, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            values = part.transposed_times(errors[places])
+            return np.flatnonzero(values), values[values != 0]
+
+        return self._summed(product, len(self.ratios))
+
+    def _summed(self, product: Callable[[_ScaledPresence, np.ndarray], tuple], size: int) -> np.ndarray:
+        """The vector whose places and values ``product`` gives, part by part of the matrix."""
+        doc_ids, ratios = self.doc_ids, self.ratios
+
+        def products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                places = np.searchsorted(doc_ids, batch["doc_id"].to_numpy())
+                yield pa.record_batch(list(product(_ScaledPresence(batch["held"], ratios), places)), ["place", "value"])
+
+        sums = self.rows.mapInArrow(products, "place bigint, value double").groupBy("place").sum("value").toArrow()
+        return np.bincount(*(column.to_numpy() for column in sums.columns), size)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import re
 import shutil
 import zlib
+from collections import Counter
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +19,7 @@ from tableferry.llm import jobs
 from tableferry.llm.labelled import training_sample
 from tableferry.llm.logistic import fit_logistic, sigmoid
 from tableferry.llm.rule_ensemble import Condition, Rule, RuleEnsemble, fit_rule_ensemble
+from tableferry.llm.stop_words import STOP_WORDS
 from tableferry.llm.text_statistics import STATISTICS, text_statistics
 from tableferry.llm.toxicity import NGrams, fit_toxicity
 from tests.helpers import assert_rows, bag, table
@@ -26,6 +32,18 @@ def labels_of(spark, rows):
     return table(spark, "doc_id bigint, label int", *rows)
 
 
+def ngrams_by_hand(text):
+    words = [f" {word} " for word in re.findall(r"""[^\x00-\x20.,;:!?"'()\[\]{}<>/|]+""", (text or "").lower())]
+    grams = {word[at : at + n] for word in words for n in range(3, 8) for at in range(len(word) - n + 1)}
+    return {reduce(lambda value, sign: (value + ord(sign)) * 0x9E3779B1 % 2**32, gram, 0) >> 10 for gram in grams}
+
+
+def evidence_by_hand(counts, totals):
+    rows = counts, [total - count for count, total in zip(counts, totals)]
+    cells = [(own, sum(row) * total / sum(totals)) for row in rows for own, total in zip(row, totals)]
+    return 2 * sum(own * math.log(own / expected) for own, expected in cells if own)
+
+
 @pytest.mark.parametrize(
     ("job", "label", "cutoff", "least"),
     [(jobs.toxicity, "toxic", 0.5, 0.92), (jobs.quality_classifier, "quality", 0.3, 0.98)],
@@ -65,14 +83,36 @@ def test_an_insult_is_found_in_new_forms_and_at_the_end_of_a_long_text(spark):
 
 
 def test_ngrams_stay_inside_words_and_texts():
-    def by_hand(text):
-        words = [f" {word} " for word in text.lower().replace(",", " ").split()]
-        return {word[at : at + n] for word in words for n in range(3, 8) for at in range(len(word) - n + 1)}
-
     texts = ["", "a", "Ab ab, ÉÉ日本語", " ", "abcdefghij abc", "z"]
     features, bounds = NGrams().of(pa.array(texts))
-    assert np.diff(bounds).tolist() == [len(by_hand(text)) for text in texts]
-    assert features[bounds[4] : bounds[5]].tolist() == NGrams().of(pa.array(texts[4:5]))[0].tolist()
+    assert [own.tolist() for own in np.split(features, bounds[1:-1])] == [sorted(ngrams_by_hand(t)) for t in texts]
+
+
+def test_every_telling_ngram_is_in_the_model_with_the_weight_and_scores_of_a_plain_loop(spark):
+    insults = " ".join(f"{zlib.crc32(bytes([n])):x}" for n in range(250))
+    rows = [(n, prose(n, 30) + f" {insults}" * (n % 4 == 0)) for n in range(60)]
+    labels = {n: int(n % 4 == 0 or n == 1) for n in range(60)}
+    model = fit_toxicity(documents(spark, rows), labels_of(spark, labels.items()))
+    held = {doc_id: ngrams_by_hand(text) for doc_id, text in rows}
+    toxic, clean = (Counter(gram for n in held if labels[n] == kind for gram in held[n]) for kind in (1, 0))
+    telling = sorted(gram for gram in toxic | clean if evidence_by_hand((toxic[gram], clean[gram]), (16, 44)) >= 12)
+    assert model.features.tolist() == telling and len(telling) > 5000
+
+    weights = dict(zip(telling, model.weights.tolist()))
+    scores = {n: sigmoid(model.intercept + sum(weights.get(gram, 0) for gram in held[n])) for n in held}
+    assert dict(model.score(documents(spark, rows)).collect()) == pytest.approx(scores)
+    for gram, weight in weights.items():
+        ratio = math.log((toxic[gram] + 1) / 18 / ((clean[gram] + 1) / 46))
+        slope = ratio * sum(scores[n] - labels[n] for n in held if gram in held[n]) + 2.0 * weight / ratio
+        assert abs(slope) < 1e-3
+
+
+def test_a_sample_too_large_to_collect_gives_the_same_model(spark):
+    docs = documents(spark, [(n, "plain words" + " grumfuzz" * (n % 3 == 0)) for n in range(45)]).repartition(3)
+    labels = labels_of(spark, [(n, int(n % 3 == 0)) for n in range(45)])
+    collected, in_tasks = fit_toxicity(docs, labels), fit_toxicity(docs, labels, max_collected=0)
+    assert len(collected.weights) > 10
+    assert [in_tasks.intercept, *in_tasks.weights] == pytest.approx([collected.intercept, *collected.weights])
 
 
 def test_few_rules_separate_kinds_of_junk(spark):
@@ -87,6 +127,44 @@ def test_few_rules_separate_kinds_of_junk(spark):
     assert [0 <= row.score <= 1 for row in model.score(documents(spark, ODD_ROWS)).collect()] == [True] * len(ODD_ROWS)
 
 
+def statistics_by_hand(text):
+    words = [word.decode() for word in text.encode().split()]
+    lines = list(filter(None, (line.strip() for line in text.encode().split(b"\n"))))
+
+    def share(test):
+        return sum(map(test, words)) / max(len(words), 1)
+
+    def repeated(items):
+        return (len(items) - len(set(items))) / max(len(items), 1)
+
+    return {
+        "words": len(words),
+        "word_length": share(len),
+        "capital_words": share(str.isupper),
+        "stop_words": share(lambda word: word.lower() in STOP_WORDS),
+        "letter_words": share(lambda word: any(map(str.isalpha, word))),
+        "digit_words": share(lambda word: any(sign in "0123456789" for sign in word)),
+        "symbol_words": share(lambda word: any(sign in "#*$%&|<>{}=~^" for sign in word)),
+        "sentence_ends": share(lambda word: word[-1] in ".!?"),
+        "top_word": max(Counter(words).values(), default=0) / max(len(words), 1),
+        "repeated_words": repeated(words),
+        "repeated_pairs": repeated(list(pairwise(words))),
+        "repeated_lines": repeated(lines),
+        "words_per_line": len(words) / max(len(lines), 1),
+    }
+
+
+def test_quality_scores_are_those_of_a_plain_loop_over_words_and_rules(spark, corpus_dir):
+    model, expected = jobs.quality_model(spark, str(corpus_dir)), {}
+    for doc_id, text in stored_rows(corpus_dir, "documents", "doc_id", "text"):
+        values, margin = statistics_by_hand(text), model.intercept
+        for rule, weight in model.weights.items():
+            margin += weight * all((values[own.statistic] > own.threshold) == own.above for own in rule.conditions)
+        expected[doc_id] = 1 / (1 + math.exp(-margin))
+    assert len(set(expected.values())) > 2
+    assert dict(jobs.quality_classifier(spark, str(corpus_dir))["doc_id", "score"].collect()) == pytest.approx(expected)
+
+
 def test_rules_compile_to_the_expression_they_state(spark):
     short_and_loud = Rule((Condition("capital_words", True, 0.5), Condition("words", False, 2.0)))
     model = RuleEnsemble(1.0, {short_and_loud: -3.0})
