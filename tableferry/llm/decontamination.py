@@ -48,6 +48,7 @@ def find_contamination(
     Null texts have no words. An item without an id is searched for but not listed, and repeated rows
     are each reported. A benchmark beyond ``max_shard_bytes`` is broadcast one shard at a time, with a
     pass over the corpus for each; spans from different shards may then overlap.
+    A very long text is searched whole, in one task, and an empty table gives no rows.
     """
     searched = _with_matches(docs.select("doc_id", "text"), benchmark, "found", window, max_shard_bytes, ["doc_id"])
     found = F.col("found")

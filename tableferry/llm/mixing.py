@@ -78,7 +78,8 @@ def plan_mix(
     the target, which is thus missed by at most half of one document.
 
     A null text has size 0, and a null source is a source like any other. Rows that agree in id and
-    text share their draw and are taken together. A source without words is not taken at all.
+    text share their draw and are taken together. A source without words is not taken at all. A very
+    long text is taken whole or not at all, and an empty table gives an empty mix.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
     sized = saved(docs.select("doc_id", "source", size.alias("size"), _draw(seed).alias("draw")), "document-sizes")

@@ -68,7 +68,8 @@ def judge_documents(
     give the same thresholds however ``docs`` is partitioned.
 
     A null text has no words, a null language or source is a group like any other, and a value right on
-    a fence passes. Repeated rows are each counted and each judged.
+    a fence passes. Repeated rows are each counted and each judged. A very long text is measured whole, in
+    one task, and an empty table gives no rows.
     """
     measured = saved(_with_counts(docs.select("doc_id", *_GROUP, "text")).drop("text"), "text-counts")
     judged = Lookup.of(group_quartiles(measured, signals, min_group_size, relative_error)).join_to(

@@ -79,7 +79,8 @@ class RuleEnsemble:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and a ``score`` from 0 to 1 for every row, repeated or not, without a shuffle.
 
-        A null or empty text is scored like any other, with all its statistics at 0.
+        A null or empty text is scored like any other, with all its statistics at 0. A very long text is
+        measured whole, in one task, and an empty table gives no rows.
         """
         measured = docs.select("doc_id", text_statistics().alias("statistics"))
         return measured.select("doc_id", self.probability(F.col("statistics")).alias("score"))

@@ -54,7 +54,8 @@ def near_duplicate_groups(
     Rows are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id``
     is the smallest id that links lead to. Null and empty texts are copies of each other. A row without
     an id is linked like any other; its ``component_id`` is null only if its whole group has no id.
-    ``max_bucket_size`` bounds the work of a task and has no effect on the result.
+    ``max_bucket_size`` bounds the work of a task and has no effect on the result. A very long text is
+    fingerprinted whole, in one task, and an empty table gives no rows.
     """
     prints = saved(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")), "fingerprints")
     grouped = _with_group_minimum(prints, F.col("doc_id"), max_distance, max_bucket_size)

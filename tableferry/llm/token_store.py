@@ -78,7 +78,8 @@ def write_token_store(
 
     A file is closed at the first document that brings it to ``tokens_per_file``. A null or empty text
     is stored as the end id alone. Null ids come first, and rows with equal ids are all stored, in an
-    order fixed by their texts. An empty table gives a store without files.
+    order fixed by their texts. A very long text is encoded whole, into one file, and an empty table
+    gives a store without files.
     """
     spark = docs.sparkSession
     store = TokenStore(Location(spark, folder))

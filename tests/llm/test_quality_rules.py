@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 
 from tableferry.llm import jobs, jobs_sql
-from tableferry.llm.quality_rules import judge_documents
+from tableferry.llm.quality_rules import COUNTS, SIGNALS, judge_documents
 from tests.helpers import assert_matches_sql, assert_rows
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, prose, stored_rows
 
 
 def by_hand(doc_id, text):
@@ -21,6 +22,32 @@ def by_hand(doc_id, text):
     return doc_id, *counts, len(words) < 50 or 2 * repeated > len(words)
 
 
+def quartile_by_hand(values, share):
+    """The exact quartile, raised to the largest value that lies in the same step of half a percent."""
+    exact = sorted(values)[math.ceil(share * len(values)) - 1]
+    steps = {value: value and (math.ceil(math.log(value) / math.log1p(0.005)),) for value in values}
+    return max(value for value, step in steps.items() if step == steps[exact])
+
+
+def verdicts_by_hand(rows):
+    counted, peers = {doc_id: by_hand(doc_id, text)[1:] for doc_id, text, *_ in rows}, defaultdict(dict)
+    for doc_id, _, lang, source in rows:
+        if (counts := dict(zip(COUNTS, counted[doc_id])))["n_words"]:
+            for group in ((lang, source), (lang,), ()):
+                peers[group][doc_id] = [counts[signal.numerator] / counts[signal.denominator] for signal in SIGNALS]
+    quartiles = {
+        group: [(quartile_by_hand(values, 0.25), quartile_by_hand(values, 0.75)) for values in zip(*own.values())]
+        for group, own in peers.items()
+        if len(own) >= 50 or not group
+    }
+    for doc_id, _, lang, source in rows:
+        own, outliers = quartiles.get((lang, source)) or quartiles.get((lang,)) or quartiles[()], []
+        for signal, value, (lower, upper) in zip(SIGNALS, peers[()].get(doc_id, ()), own):
+            margin = 3 * max(upper - lower, signal.min_spread)
+            outliers += [signal.name] * (value > upper + margin or (signal.low_is_bad and value < lower - margin))
+        yield doc_id, not counted[doc_id][-1] and not outliers, ",".join(outliers)
+
+
 def test_counts_of_odd_rows(spark):
     rows = [(1, "a b c\n \n \na b c\na b c \n<#é>"), (2, "a a a"), (3, "a a a a"), (4, "ab c d a bc d"), *ODD_ROWS]
     assert by_hand(*rows[0]) == (1, 10, 13, 3, 1, 9, 4, True)
@@ -49,6 +76,8 @@ def test_tables_without_rows_or_without_words(spark):
     assert_rows(judge_documents(documents(spark, [(1, None)])).select("outliers", "kept"), [([], False)])
 
 
-def test_the_job_matches_its_sql(spark, corpus_dir):
+def test_the_job_matches_its_sql_and_fences_drawn_by_hand(spark, corpus_dir):
     result = jobs.quality_rules(spark, str(corpus_dir)).toArrow()
     assert_matches_sql(result, jobs_sql.JUNK_COUNTS, corpus_dir, unstated=["kept", "outliers"])
+    expected = verdicts_by_hand(stored_rows(corpus_dir, "documents", "doc_id", "text", "lang", "source"))
+    assert_rows(result.select(["doc_id", "kept", "outliers"]), list(expected))

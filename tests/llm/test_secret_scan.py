@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import string
+from collections import defaultdict
 
 import pytest
 
@@ -23,6 +25,32 @@ def shapes_by_hand(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def spans_by_hand(rows):
+    """The shapes of each text, and the runs that Benjamini and Hochberg's rule, on sorted p-values, leaves standing."""
+    spans, classes = {doc_id: shapes_by_hand(text) for doc_id, text in rows}, defaultdict(list)
+
+    def tested(doc_id, found):
+        if not (encoding := randomness.infer_encoding(run := found[0].rstrip("="))):
+            return 0
+        p_value = 10 ** (-evidence_of(randomness.battery_p_value(run, encoding)) / 50)
+        classes[f"random_{encoding.name}", int(math.log2(len(run) / 20))].append((p_value, doc_id, *found.span()))
+        return p_value
+
+    for doc_id, text in rows:
+        for found in re.finditer("[A-Za-z0-9+/_-]{20,}={0,2}", text):
+            if tested(doc_id, found) < 0.051 and re.search("[+/_-]", found[0]):
+                for part in re.compile("[A-Za-z0-9]{20,}").finditer(text, *found.span()):
+                    tested(doc_id, part)
+    for (kind, doublings), runs in classes.items():
+        limit = 0.05 / 2**doublings / len(runs)
+        dismissed = max((rank for rank, run in enumerate(sorted(runs), 1) if run[0] <= rank * limit), default=0)
+        for _, doc_id, start, end in sorted(runs)[dismissed:]:
+            spans[doc_id].append((kind, start, end))
+    for own in spans.values():
+        own.sort(key=lambda span: (span[1], (0, 0) if span[0] in SHAPE_KINDS else (1, -span[2])))
+    return spans
+
+
 def test_shapes_are_found_in_odd_rows_by_code_point(spark):
     rows = [
         (1, "😀é API_KEY' : \"abc.de\" and token=short"),
@@ -60,6 +88,7 @@ def test_the_battery_reports_random_runs_and_dismisses_structured_ones(spark):
     reported = {text[span.start : span.end] for doc_id, text in rows for span in spans[doc_id]}
     assert len(reported & set(keys)) >= 0.97 * len(keys)
     assert hidden in reported
+    assert {doc_id: list(map(tuple, own)) for doc_id, own in spans.items()} == spans_by_hand(rows)
     assert not reported & set(structured)
 
 
@@ -88,10 +117,13 @@ def test_an_empty_table_gives_no_rows(spark):
     assert scan_secrets(documents(spark, [])).count() == 0
 
 
-def test_the_job_digests_the_shapes(spark, corpus_dir):
+def test_the_job_digests_the_shapes_and_lists_all_spans(spark, corpus_dir):
+    def listed(spans):
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+
     expected = []
-    for doc_id, text in stored_rows(corpus_dir, "documents", "doc_id", "text"):
-        spans = shapes_by_hand(text)
-        digest = hashlib.sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end in spans).encode()).hexdigest()
-        expected.append((doc_id, *[sum(span[0] == kind for span in spans) for kind in SHAPE_KINDS], digest))
-    assert_rows(jobs.secret_scan(spark, str(corpus_dir)).drop("spans"), expected)
+    for doc_id, spans in spans_by_hand(stored_rows(corpus_dir, "documents", "doc_id", "text")).items():
+        digest = hashlib.sha256(listed(span for span in spans if span[0] in SHAPE_KINDS).encode()).hexdigest()
+        counts = [sum(span[0] == kind for span in spans) for kind in SHAPE_KINDS]
+        expected.append((doc_id, *counts, digest, listed(spans)))
+    assert_rows(jobs.secret_scan(spark, str(corpus_dir)), expected)
