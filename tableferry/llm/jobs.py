@@ -110,10 +110,10 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a language model that was trained on six sevenths of them."""
-    docs, held_out = _documents(spark, data_dir), _in_fold(2, 7)
-    model = fit_language_model(docs.where(~held_out))
+    held_out = _in_fold(2, 7)
+    model = fit_language_model(_documents(spark, data_dir), held_out)
     train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
-    return model.score(docs).select(
+    return model.score_corpus().select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from tableferry.llm.arrays import bounds_of, list_array, row_sums, rows_at, struct_array
 from tableferry.llm.averaging import UPDATES, averaged, changes
 from tableferry.llm.maxent import BACK_OFFS, FEATURES, Examples, MaxEnt
-from tableferry.llm.staging import broadcast, saved
+from tableferry.llm.staging import broadcast, most_frequent, saved
 from tableferry.llm.texts import CodedWords, byte_lengths, over_texts, pieces, places_in, text_or_empty
 from tableferry.llm.word_tree import WordTree
 from tableferry.operators.joins import spread_join
@@ -64,9 +64,13 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has a row, with its ``leaf``, for each of the ``distinct_tokens`` among the ``train_tokens``."""
+    """``counts`` has a row, with its ``leaf``, for each of the ``distinct_tokens`` among the ``train_tokens``.
+
+    ``corpus`` holds the encoded texts that the fit was given, held out or not.
+    """
 
     counts: DataFrame
+    corpus: DataFrame
     train_tokens: int
     distinct_tokens: int
     slot_masses: np.ndarray
@@ -78,39 +82,51 @@ class LanguageModel:
         """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row of ``docs``.
 
         Both scores are log10 probabilities of the whole text: under the add-one unigram model, and
-        under this one. A null or empty text is its end alone. Null and repeated ids keep their own rows.
+        under this one. A null or empty text is its end alone, and a very long one is scored whole, in one
+        task. Null and repeated ids keep their own rows, and an empty table gives none.
         """
+        return self._scored(_encoded(docs.select("doc_id", "text"), self.counts, self.vocabulary, self.tree))
+
+    def score_corpus(self) -> DataFrame:
+        """Like :meth:`score` for all documents that the fit was given, which need not be encoded again."""
+        return self._scored(self.corpus.drop("share"))
+
+    def _scored(self, encoded: DataFrame) -> DataFrame:
         tree, maxent, total = self.tree, self.maxent, self.train_tokens + self.distinct_tokens + 1
-        return _encoded(docs, self.counts, self.vocabulary, tree).mapInArrow(
+        return encoded.mapInArrow(
             lambda batches: _scores(batches, tree.value, maxent.value, total),
-            T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(_SCORES)]),
+            T.StructType([encoded.schema["doc_id"], *T.StructType.fromDDL(_SCORES)]),
         )
 
 
 def fit_language_model(
     docs: DataFrame,
+    held_out: Column | None = None,
     *,
     classes: int = 16,
     hash_bits: int = 17,
     listed_tokens: int = 2**18,
     syncs: int = 2,
+    tokens_per_copy: int = 2**22,
     fan_in: int = 1024,
     seed: int = 0,
 ) -> LanguageModel:
-    """Count and train on every token of ``docs``, once. Repeated rows count each time.
+    """Count and train, once, on every token of the ``docs`` that are not ``held_out``. Repeated rows count each time.
 
     There are ``classes`` classes of as many slots, and ``2 ** hash_bits`` rows of weights per feature.
     At most ``listed_tokens`` short tokens are broadcast, and a join finds all others. The texts are dealt into
-    ``syncs`` shares; for each, every task trains a copy of the model on its part, and Spark averages the
-    changes row by row, weighted by use and ``fan_in`` copies at a time. The weights thus depend a little on
-    how ``docs`` is partitioned; the counts do not. Without any documents, the model knows no token.
+    ``syncs`` shares; for each, tasks train copies of the model on about ``tokens_per_copy`` tokens, and Spark
+    averages the changes row by row, weighted by use and ``fan_in`` copies at a time. The weights thus depend a
+    little on how ``docs`` is partitioned; the counts do not. Without any documents, the model knows no token.
     """
-    spark, texts = docs.sparkSession, docs.select("doc_id", text_or_empty().alias("text"))
+    is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
+    share = F.when(~is_held_out, F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(max(syncs, 1))))
+    spark, texts = docs.sparkSession, docs.select("doc_id", text_or_empty().alias("text"), share.alias("share"))
     with session_settings(spark, _DROP_SHUFFLES):
-        counted = texts.select("text").mapInArrow(_count_tokens, "token string, count bigint")
+        counted = texts.where(F.isnotnull("share")).select("text").mapInArrow(_count_tokens, "token string, count long")
         counts = saved(counted.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
         train_tokens, distinct_tokens = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        is_listed, own_slots = _is_frequent(counts, listed_tokens), classes**2 // 4
+        is_listed, own_slots = _is_short() & most_frequent(counts.where(_is_short()), listed_tokens), classes**2 // 4
         commonest = _by_frequency(counts.where(_is_short()).sort(F.desc("count"), "token").limit(own_slots))
         slotting = Vocabulary(commonest["token"], np.arange(len(commonest)), own_slots, classes**2 - own_slots)
         counts = saved(_with_leaves(counts, distinct_tokens, slotting), "token-leaves")
@@ -119,12 +135,13 @@ def fit_language_model(
         word_tree = _word_tree(counts, own_slots, classes)
         tree, masses = broadcast(spark, word_tree), word_tree.slot_masses()
 
+        corpus = saved(_encoded(texts, counts, vocabulary, tree), "encoded-corpus")
         maxent = MaxEnt.untrained(masses, classes, hash_bits, len(FEATURES) + len(BACK_OFFS))
-        copies = max(1, texts.rdd.getNumPartitions())
         for sync in range(syncs):
-            share = texts.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(syncs)) == sync)
-            maxent = _trained(maxent, _encoded(share, counts, vocabulary, tree), tree, copies, fan_in, seed + sync)
-    return LanguageModel(counts, train_tokens, distinct_tokens, masses, vocabulary, tree, broadcast(spark, maxent))
+            copies = max(1, math.ceil(train_tokens / syncs / tokens_per_copy))
+            maxent = _trained(maxent, corpus.where(F.col("share") == sync), tree, copies, fan_in, seed + sync)
+    sizes = train_tokens, distinct_tokens, masses
+    return LanguageModel(counts, corpus, *sizes, vocabulary, tree, broadcast(spark, maxent))
 
 
 def _tokens(texts: pa.Array) -> CodedWords:
@@ -144,17 +161,6 @@ def _is_short() -> Column:
     return F.octet_length("token") <= _MAX_LISTED_WORD_BYTES
 
 
-def _is_frequent(counts: DataFrame, limit: int) -> Column:
-    """True for the most frequent short tokens, and for at most ``limit`` of them."""
-    # A coarse histogram shows how frequent a token must be, so that the rest need not be collected.
-    band = F.floor(8 * F.log2("count"))
-    lowest, listed = math.inf, 0
-    for number, size in sorted(counts.where(_is_short()).groupBy(band).agg(F.count("*")).collect(), reverse=True):
-        if (listed := listed + size) <= limit:
-            lowest = number
-    return _is_short() & (band >= lowest)
-
-
 def _by_frequency(counts: DataFrame) -> pa.RecordBatch:
     table = counts.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     columns = {name: table[name].combine_chunks() for name in table.column_names}
@@ -185,20 +191,20 @@ def _word_tree(counts: DataFrame, own_slots: int, width: int) -> WordTree:
 def _encoded(
     docs: DataFrame, counts: DataFrame, vocabulary: Broadcast[Vocabulary], tree: Broadcast[WordTree]
 ) -> DataFrame:
-    """``doc_id``, the ``text`` as packed leaves, and the places and leaves of the tokens that a join ``found``."""
+    """``docs`` with ``text`` as packed leaves, and the places and leaves of the tokens that a join ``found``."""
     partly = over_texts(
         lambda texts: _encode_listed(texts, vocabulary.value, tree.value),
         _PARTLY_ENCODED,
         piece_bytes=_TEXT_BYTES_AT_ONCE,
     )
-    rows = docs.select("doc_id", partly.alias("partly")).select("doc_id", "partly.*")
+    rows = docs.withColumn("text", partly).select(*docs.drop("text").columns, "text.*")
     rows = saved(rows.withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
     found = (
         spread_join(rows.select("row", F.inline("unlisted")), counts.select("token", "leaf"), ["token"])
         .groupBy("row")
         .agg(F.collect_list(F.struct("place", "leaf")).alias("found"))
     )
-    return rows.join(found, "row", "left").select("doc_id", "text", "found")
+    return rows.join(found, "row", "left").drop("row", "unlisted")
 
 
 def _encode_listed(texts: pa.Array, vocabulary: Vocabulary, tree: WordTree) -> pa.StructArray:
@@ -228,8 +234,7 @@ def _leaves(encoded: pa.RecordBatch, tree: WordTree) -> tuple[np.ndarray, np.nda
 def _trained(
     maxent: MaxEnt, encoded: DataFrame, tree: Broadcast[WordTree], copies: int, fan_in: int, seed: int
 ) -> MaxEnt:
-    # The join may cut the texts into many small parts, from each of which a copy would learn little.
-    start, parts = broadcast(encoded.sparkSession, maxent), encoded.drop("doc_id").coalesce(copies)
+    start, parts = broadcast(encoded.sparkSession, maxent), encoded.select("text", "found").coalesce(copies)
     updates = parts.mapInArrow(lambda batches: _train_copy(batches, start.value, tree.value, seed), UPDATES)
     trained = averaged(maxent, updates, copies, fan_in)
     start.unpersist()
