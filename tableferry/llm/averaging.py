@@ -1,7 +1,7 @@
 """Averaging the changes that many tasks made to their own copies of a model.
 
-Changes travel in blocks of weight rows and are folded in a tree, so that no task gets more than a fixed
-number of changes to one block, however many tasks trained.
+Only the rows of weights that a copy used travel. They go in blocks, which are folded in a tree, so that no task
+gets more than a fixed number of changes to one block, however many tasks trained.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from tableferry.llm.maxent import MaxEnt
 
 UPDATES = "block bigint, copy bigint, uses binary, visits binary, moves binary"
 
-_ROWS_PER_BLOCK = 256
+_ROWS_PER_BLOCK = 1024
 
 
 class _Update(NamedTuple):
@@ -36,7 +36,8 @@ class _Update(NamedTuple):
     def to_batch(self) -> pa.RecordBatch:
         # For a single copy the two counts are equal, and only one is sent.
         uses = b"" if np.array_equal(self.uses, self.visits) else self.uses.astype("<i8").tobytes()
-        cells = self.block, self.copy, uses, self.visits.astype("<u4").tobytes(), self.moves.astype("<f2").tobytes()
+        moves = np.rint(self.moves[self.visits > 0]).astype("<i2").tobytes()
+        cells = self.block, self.copy, uses, self.visits.astype("<u4").tobytes(), moves
         return pa.record_batch([[cell] for cell in cells], names=self._fields)
 
 
@@ -60,7 +61,7 @@ def averaged(start: MaxEnt, updates: DataFrame, copies: int, fan_in: int) -> Max
     weights, visits = start.weights.copy(), start.visits.copy()
     for update in _read(_merged(updates, F.lit(0)).toArrow().to_batches()):
         weights[_rows_of(update.block)] += update.moves
-        visits[_rows_of(update.block)] += update.visits
+        visits[_rows_of(update.block)] += update.visits.astype(visits.dtype)
     return replace(start, weights=weights, visits=visits)
 
 
@@ -84,7 +85,10 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[_Update]:
             block, copy, uses, visits, moves = (cell.as_py() for cell in cells)
             visits = np.frombuffer(visits, "<u4").astype(np.int64)
             uses = np.frombuffer(uses, "<i8") if uses else visits
-            yield _Update(block, copy, uses, visits, np.frombuffer(moves, "<f2").reshape(len(visits), -1))
+            sent = np.frombuffer(moves, "<i2").reshape(np.count_nonzero(visits), -1)
+            moves = np.zeros((len(visits), sent.shape[1]), np.int16)
+            moves[visits > 0] = sent
+            yield _Update(block, copy, uses, visits, moves)
 
 
 def _rows_of(block: int) -> slice:

@@ -5,12 +5,19 @@ for Training Large Scale Neural Network Language Models" (2011). Words fall in s
 classes of equal width. One softmax picks the class, a second the slot within it, and further ones follow
 the word's path within the slot. For each, every feature of the context is hashed to a row of weights,
 and the rows are added to the log priors.
+
+Weights are 16-bit fixed-point numbers, and each step is rounded to them at random, so that small steps are right
+on average (Gupta and others, "Deep Learning with Limited Numerical Precision", 2015). That halves the memory to
+fetch, turns the exponential into a table, and lets one 64-bit addition move four weights.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +30,16 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 # Further features that know a word by its slot, about which there is more to learn when the word is rare.
 BACK_OFFS = ((1,), (2,))
 
+# The weight that adds 1 to a log probability.
+UNIT = 1024
+
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CLASS_MULTIPLIER = np.uint32(0x85EBCA6B)
 _BATCH_TOKENS = 4096
 _LEARNING_RATE = 0.15
 _PATIENCE = 50.0
 _MAX_MOVE = 1.0
+_LANES = 4
 
 
 @dataclass(frozen=True)
@@ -51,21 +62,26 @@ class Examples:
     @classmethod
     def of_leaves(cls, leaves: np.ndarray, bounds: np.ndarray, tree: WordTree) -> Examples:
         """Every word is itself, as context and as outcome. The :data:`BACK_OFFS` follow the :data:`FEATURES`."""
-        distinct, codes = np.unique(leaves, return_inverse=True)
+        coded = pa.array(leaves).dictionary_encode()
+        order = np.argsort(coded.dictionary.to_numpy())
+        ranks = np.empty(len(order), np.int32)
+        ranks[order] = np.arange(len(order))
+        distinct, codes = coded.dictionary.to_numpy()[order], ranks.take(coded.indices.to_numpy())
         plain = cls.of(leaves + 1, tree.slots(distinct)[codes], bounds)
         contexts = np.vstack((plain.contexts, _contexts(plain.slots + 1, bounds, BACK_OFFS)))
         return cls(contexts, plain.slots, codes, tree.paths(distinct))
 
     def shuffled(self, random: np.random.Generator) -> Examples:
-        return self._at(random.permutation(len(self.slots)))
+        order = random.permutation(len(self.slots))
+        return self._picked(lambda values: values.take(order, axis=-1))
 
     def batches(self) -> Iterator[Examples]:
         for start in range(0, len(self.slots), _BATCH_TOKENS):
-            yield self._at(slice(start, start + _BATCH_TOKENS))
+            yield self._picked(itemgetter((..., slice(start, start + _BATCH_TOKENS))))
 
-    def _at(self, some: np.ndarray | slice) -> Examples:
-        codes = None if self.codes is None else self.codes[some]
-        return Examples(self.contexts[:, some], self.slots[some], codes, self.paths)
+    def _picked(self, pick: Callable[[np.ndarray], np.ndarray]) -> Examples:
+        codes = None if self.codes is None else pick(self.codes)
+        return Examples(pick(self.contexts), pick(self.slots), codes, self.paths)
 
 
 def _contexts(words: np.ndarray, bounds: np.ndarray, features: Sequence[Sequence[int]]) -> np.ndarray:
@@ -90,17 +106,17 @@ class MaxEnt:
     @classmethod
     def untrained(cls, slot_masses: np.ndarray, width: int, hash_bits: int, features: int = len(FEATURES)) -> MaxEnt:
         """The model that gives each slot its share of ``slot_masses``, in any context."""
-        if width % 2:
-            raise ValueError("the number of classes must be even")
+        if width % _LANES or features % 2:
+            raise ValueError(f"the number of classes must be a multiple of {_LANES}, and that of features even")
         masses = np.maximum(slot_masses.reshape(width, width), 1e-9)
         masses = np.vstack((masses.sum(axis=1), masses))
-        priors = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+        priors = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
         rows = features << hash_bits
-        return cls(priors, np.zeros((rows, width), np.float32), np.zeros(rows, np.int64))
+        return cls(priors, np.zeros((rows, width), np.int16), np.zeros(rows, np.uint32))
 
     def __reduce__(self) -> tuple:
-        """Every executor keeps a broadcast on disk, so weights travel compressed, in the precision of their changes."""
-        arrays = self.weights.astype("<f2"), self.visits.astype("<i8")
+        """Every executor keeps a broadcast on disk, so weights travel compressed."""
+        arrays = self.weights.astype("<i2"), self.visits.astype("<u4")
         weights, visits = (pa.compress(values.tobytes(), "zstd", asbytes=True) for values in arrays)
         return _unpacked, (self.priors, weights, visits, *self.weights.shape)
 
@@ -120,58 +136,95 @@ class MaxEnt:
         its tokens share it.
         """
         # A broadcast array has a copy of numpy's type, on which ``add.at`` is many times slower than on the original.
-        flat, visits, width = self.weights.view(np.float32).ravel(), self.visits.view(np.int64), self.weights.shape[1]
-        for batch in examples.shuffled(random).batches():
-            _, priors, rows, outcomes = self._decisions(batch)
-            gradient = self._gradient(priors, rows, outcomes)
-            before = visits.take(rows)
-            np.add.at(visits, rows.ravel(), 1)
-            sharing = (visits.take(rows) - before).astype(np.float32)
-            rates = _LEARNING_RATE / np.sqrt(1 + before.astype(np.float32) / _PATIENCE)
-            # One feature at a time, its rows stay in the cache from their first column to their last.
-            for firsts, steps in zip(width * rows, -np.minimum(rates, _MAX_MOVE / sharing), strict=True):
-                for column, slopes in enumerate(gradient):
-                    np.add.at(flat[column:], firsts, steps * slopes)
+        visits, noise = self.visits.view(np.uint32), np.empty((0, self.weights.shape[1]), np.float32)
+        with _as_words(self.weights) as words:
+            for batch in examples.shuffled(random).batches():
+                _, priors, rows, outcomes = self._decisions(batch)
+                errors = self._odds(priors, rows)
+                totals = np.einsum("ij->i", errors)
+                errors.ravel()[outcomes] -= totals
+                if len(noise) < len(errors):
+                    # No step is as large as a unit, so with one added all are positive, and casting rounds them down.
+                    noise = UNIT + random.random((2 * len(errors), errors.shape[1]), np.float32)
+                scales, moves = -UNIT / totals, np.empty_like(errors)
+                for own in rows:
+                    np.multiply(errors, (scales * _step_sizes(visits, own))[:, None], out=moves)
+                    moves += noise[random.integers(len(noise) - len(moves) + 1) :][: len(moves)]
+                    packed = moves.astype(np.uint16).view(np.uint64)
+                    _add_rows(words, own, np.subtract(packed, _in_each_lane(UNIT), out=packed))
+
+    @cached_property
+    def _exponentials(self) -> np.ndarray:
+        return np.exp(np.arange(2**16, dtype=np.uint16).view(np.int16) / UNIT).astype(np.float32)
 
     def _odds(self, priors: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The softmax of each decision before it is normalised, written over ``priors``."""
-        for of_feature in rows:
-            priors += self.weights.take(of_feature, axis=0)
-        return np.exp(priors, out=priors)
-
-    def _gradient(self, priors: np.ndarray, rows: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-        """The softmax less the truth, with a row for each outcome and a column for each decision."""
-        odds = self._odds(priors, rows)
-        totals = np.einsum("ij->i", odds)
-        odds.ravel()[outcomes] -= totals
-        return np.multiply(odds.T, 1 / totals, order="C")
+        sums = self.weights.take(rows[0], axis=0)
+        for of_feature in rows[1:]:
+            sums += self.weights.take(of_feature, axis=0)
+        priors *= self._exponentials.take(sums.view(np.uint16))
+        return priors
 
     def _decisions(self, batch: Examples) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each class decision, then each slot decision, then each step of a path: its token, its log priors, its
+        """Each class decision, then each slot decision, then each step of a path: its token, its priors, its
         row of weights for each feature, and the flat place of the true outcome among the scores of all decisions.
         """
         table_rows, width = self.weights.shape
         classes, each = batch.slots // width, np.arange(len(batch.slots))
         decisions = np.concatenate((np.zeros_like(classes), classes + 1))
-        tokens, priors, keys = np.tile(each, 2), self.priors.take(decisions, axis=0), decisions.astype(np.uint32)
-        outcomes = np.concatenate((classes, batch.slots - width * classes))
+        tokens, keys = np.tile(each, 2), decisions.astype(np.uint32)
+        outcomes, tables = np.concatenate((classes, batch.slots - width * classes)), [(self.priors, decisions)]
         if paths := batch.paths:
-            starts = paths.bounds[batch.codes]
-            lengths = paths.bounds[batch.codes + 1] - starts
+            starts = paths.bounds.take(batch.codes)
+            lengths = paths.bounds.take(batch.codes + 1) - starts
             steps = ranges(starts, lengths)
-            nodes = paths.nodes[steps]
+            tables.append((paths.priors, nodes := paths.nodes.take(steps)))
             tokens = np.concatenate((tokens, np.repeat(each, lengths)))
-            priors = np.concatenate((priors, paths.priors.take(nodes, axis=0)))
-            keys = np.concatenate((keys, paths.hashes[nodes]))
-            outcomes = np.concatenate((outcomes, paths.branches[steps]))
-        hashes = (batch.contexts.take(tokens, axis=1) + keys * _CLASS_MULTIPLIER) * _MULTIPLIER
-        rows_each = table_rows // len(hashes)
+            keys = np.concatenate((keys, paths.hashes.take(nodes)))
+            outcomes = np.concatenate((outcomes, paths.branches.take(steps)))
+        priors = np.empty((len(tokens), width), np.float32)
+        for (table, chosen), part in zip(tables, np.split(priors, [len(decisions)])):
+            table.take(chosen, axis=0, out=part, mode="clip")
+        hashes, rows_each = (batch.contexts * _MULTIPLIER).take(tokens, axis=1), table_rows // len(batch.contexts)
+        hashes += keys * _CLASS_MULTIPLIER * _MULTIPLIER
         hashes >>= np.uint32(33 - rows_each.bit_length())
         hashes += np.arange(0, table_rows, rows_each, dtype=np.uint32)[:, None]
         return tokens, priors, hashes.astype(np.intp), np.arange(0, width * len(outcomes), width) + outcomes
 
 
+def _in_each_lane(value: int) -> np.uint64:
+    return np.uint64(sum(value << 16 * lane for lane in range(_LANES)))
+
+
+@contextmanager
+def _as_words(weights: np.ndarray) -> Iterator[np.ndarray]:
+    """The weights in fours, each raised by half its range so that none carries into the next as it passes zero.
+
+    Over an even number of features the raises cancel, and sums of weights are what they were.
+    """
+    words = weights.view(np.uint64)
+    words ^= _in_each_lane(2**15)
+    try:
+        yield words
+    finally:
+        words ^= _in_each_lane(2**15)
+
+
+def _step_sizes(visits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Count a visit to each of the rows, and return how far each visit may move its row."""
+    before = visits.take(rows)
+    np.add.at(visits, rows, np.uint32(1))
+    rates = _LEARNING_RATE * _PATIENCE**0.5 / np.sqrt(_PATIENCE + before.astype(np.float32))
+    return np.minimum(rates, _MAX_MOVE / (visits.take(rows) - before).astype(np.float32))
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Column by column, since only then does ``add.at`` take its fast path."""
+    for column, own in zip(table.T, values.T, strict=True):
+        np.add.at(column, rows, own)
+
+
 def _unpacked(priors: np.ndarray, weights: bytes, visits: bytes, rows: int, width: int) -> MaxEnt:
-    halves = np.frombuffer(pa.decompress(weights, 2 * rows * width, "zstd"), "<f2").reshape(rows, width)
-    counts = np.frombuffer(pa.decompress(visits, 8 * rows, "zstd"), "<i8")
-    return MaxEnt(priors, halves.astype(np.float32), counts.astype(np.int64))
+    units = np.frombuffer(pa.decompress(weights, 2 * rows * width, "zstd"), "<i2").reshape(rows, width)
+    counts = np.frombuffer(pa.decompress(visits, 4 * rows, "zstd"), "<u4")
+    return MaxEnt(priors, units.astype(np.int16), counts.astype(np.uint32))

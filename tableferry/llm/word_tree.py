@@ -20,7 +20,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class Paths:
     """The steps from their slots to some words. Word ``i`` has those from ``bounds[i]`` up to ``bounds[i + 1]``.
 
-    A step takes one of the ``branches`` of one of the ``nodes``, which index ``hashes`` and the log ``priors``.
+    A step takes one of the ``branches`` of one of the ``nodes``, which index ``hashes`` and the ``priors``.
     """
 
     bounds: np.ndarray
@@ -74,9 +74,10 @@ class WordTree:
             ends = cuts[:, [0, -1]].astype(np.uint64)
             hashes = ((ends[:, 0] * _MULTIPLIER + ends[:, 1]) * _MULTIPLIER >> np.uint64(32)).astype(np.uint32)
             masses = np.maximum(np.diff(self._mass_before(cuts)), 1e-12).astype(np.float32)
-            places = rows_at(cuts.ravel(), leaves[words])
-            nodes, branches = np.divmod(places, self.width + 1)
-            levels.append((words, known + nodes, branches, hashes, np.log(masses / masses.sum(axis=1, keepdims=True))))
+            nodes = np.cumsum(firsts) - 1
+            branches = (cuts.take(nodes, axis=0) > leaves[words, None]).argmax(axis=1) - 1
+            places = nodes * (self.width + 1) + branches
+            levels.append((words, known + nodes, branches, hashes, masses / masses.sum(axis=1, keepdims=True)))
             low, high, known = cuts.take(places), cuts.take(places + 1), known + len(cuts)
         words, nodes, branches, hashes, priors = map(np.concatenate, zip(*levels, strict=True))
         order = np.argsort(words, kind="stable")

@@ -12,12 +12,14 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from tableferry.llm import jobs
 from tableferry.llm.averaging import averaged, changes
 from tableferry.llm.lm_scoring import fit_language_model
-from tableferry.llm.maxent import Examples, MaxEnt
+from tableferry.llm.maxent import BACK_OFFS, FEATURES, UNIT, Examples, MaxEnt
 from tableferry.llm.word_tree import WordTree
+from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, spaced_words, stored_rows
 
 
@@ -34,6 +36,43 @@ def assert_unigram_scores(found, expected):
     assert found == [(*row[:3], pytest.approx(row[3], rel=1e-10, abs=1e-10)) for row in sorted(expected, key=str)]
 
 
+def score_by_hand(model, text):
+    """One softmax after another, in Python's own numbers, for a text of known words."""
+    maxent, tree = model.maxent.value, model.tree.value
+    known = {row.token.encode(): (row.leaf, row.slot) for row in model.counts.collect()}
+    tokens, rows_each, total = [known[word] for word in [*spaced_words(text), b""]], len(maxent.weights) // 6, 0.0
+
+    def context(place, distances, part):
+        value = 0
+        for distance in distances:
+            value = (value + (place >= distance and tokens[place - distance][part] + 1)) * 0x9E3779B1 % 2**32
+            value ^= value >> 15
+        return value
+
+    for place, (leaf, slot) in enumerate(tokens):
+        contexts = [context(place, own, part) for part, kind in enumerate((FEATURES, BACK_OFFS)) for own in kind]
+        path, (group, member) = tree.paths(np.array([leaf])), divmod(slot, 16)
+        decisions = [(0, maxent.priors[0], group), (group + 1, maxent.priors[group + 1], member)]
+        decisions += zip(path.hashes[path.nodes].tolist(), path.priors[path.nodes], path.branches)
+        for key, priors, outcome in decisions:
+            rows = [(own + key * 0x85EBCA6B) * 0x9E3779B1 % 2**32 * rows_each >> 32 for own in contexts]
+            sums = map(sum, zip(*(maxent.weights[n * rows_each + row].tolist() for n, row in enumerate(rows))))
+            odds = [prior * math.exp(weight / UNIT) for prior, weight in zip(priors.tolist(), sums)]
+            total += math.log10(odds[outcome] / sum(odds))
+    return total
+
+
+def test_trained_scores_are_those_of_a_plain_loop_also_beside_a_very_long_text(spark):
+    rows, unseen = [(n, prose(n)) for n in range(3)] + ODD_ROWS, (77, "words that are held out")
+    docs = documents(spark, [*rows, unseen])
+    model = fit_language_model(docs, docs.doc_id == 77, listed_tokens=500)
+    found = model.score_corpus().collect()
+    assert_unigram_scores(found, unigram_by_hand(rows, [*rows, unseen]))
+    assert_rows(model.score(docs), found)
+    for doc_id, text in rows[:9]:
+        assert [row.score for row in found if row.doc_id == doc_id] == pytest.approx([score_by_hand(model, text)])
+
+
 def test_counts_are_exact_when_few_tokens_are_broadcast(spark, as_on_a_cluster):
     training = [(n, prose(n)) for n in range(60)] + ODD_ROWS[:-1]
     rows = [*training, ODD_ROWS[-1], (70, "never seen " * 50 + "x" * 500)]
@@ -60,7 +99,8 @@ def test_word_order_is_learned_across_tasks_and_across_a_gap(spark):
         numbers = [(draw.randrange(6), draw.randrange(6), draw.randrange(6)) for _ in range(200)]
         return " ".join(f"open{first} gap{gap} close{first if agree else other}" for first, gap, other in numbers)
 
-    model = fit_language_model(documents(spark, [(n, text(n, True)) for n in range(400)]).repartition(4))
+    docs = documents(spark, [(n, text(n, True)) for n in range(400)]).repartition(4)
+    model = fit_language_model(docs, tokens_per_copy=31_000)
     unseen = documents(spark, [(1, text(-1, True)), (2, text(-1, False))])
     agreeing, random_order = model.score(unseen).sort("doc_id").collect()
     assert agreeing.score / agreeing.n_tokens > -0.65 > -1.2 > agreeing.base_score / agreeing.n_tokens
@@ -89,22 +129,30 @@ def test_every_word_is_an_outcome_and_their_probabilities_add_up_to_one():
     examples = Examples.of_leaves(generator.choice(leaves, 20_000), np.array([0, 20_000]), tree)
     model.learn(examples, generator)
     for at in (0, 1, 7777):
-        logs = model.log_probabilities(replace(every_word, contexts=examples.contexts[:, [at] * 408]))
+        in_context = replace(every_word, contexts=examples.contexts[:, [at] * 408])
+        logs = model.log_probabilities(in_context)
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
-        assert len(set(logs)) == 408
+
+    # Seeing a word once raises its probability more than that of any other.
+    for leaf in leaves:
+        model = MaxEnt.untrained(tree.slot_masses(), width=4, hash_bits=12, features=6)
+        model.learn(seen := Examples.of_leaves(leaves[[leaf]], np.array([0, 1]), tree), generator)
+        gains = model.log_probabilities(replace(every_word, contexts=seen.contexts[:, [0] * 408])) - np.log(masses)
+        assert (np.delete(gains, leaf) < gains[leaf]).all()
 
 
 @pytest.mark.parametrize(("expected_copies", "fan_in"), [(7, 2), (7, 1024), (3, 2)])
 def test_any_tree_gives_the_mean_of_the_copies_weighted_by_use(spark, as_on_a_cluster, expected_copies, fan_in):
-    generator, start = np.random.default_rng(0), MaxEnt.untrained(np.ones(16), width=4, hash_bits=8)
+    generator, start = np.random.default_rng(0), MaxEnt.untrained(np.ones(16), width=4, hash_bits=10)
     # Counts so high that their sums pass 32 bits, and rows that some or all copies leave alone.
-    visits = generator.integers(0, 2**32, (7, 1024)) * (generator.random((7, 1024)) < 0.4)
-    moves = generator.uniform(-1, 1, (7, 1024, 4)) * (visits > 0)[..., None]
+    visits = generator.integers(0, 2**32, (7, 4096)) * (generator.random((7, 4096)) < 0.4)
+    moves = generator.integers(-UNIT, UNIT, (7, 4096, 4)) * (visits > 0)[..., None]
     copies = [replace(start, weights=moved, visits=used) for moved, used in zip(moves, visits, strict=True)]
     batches = [batch for number, copy in enumerate(copies) for batch in changes(start, copy, number)]
     mean = averaged(start, spark.createDataFrame(pa.Table.from_batches(batches)), expected_copies, fan_in)
     by_hand = (visits[..., None] * moves).sum(axis=0) / np.maximum(visits.sum(axis=0), 1)[:, None]
-    assert np.allclose(mean.weights, by_hand, atol=2e-3)
+    assert np.allclose(mean.weights / UNIT, by_hand / UNIT, atol=2e-3)
+    assert sum(len(batch["moves"][0].as_py()) for batch in batches) == 8 * np.count_nonzero(visits)
     assert np.array_equal(mean.visits, visits.max(axis=0))
 
 
@@ -122,14 +170,18 @@ def test_probabilities_add_up_to_one_in_any_context():
 
 
 def test_one_step_follows_the_gradient_also_after_a_broadcast():
-    model = pickle.loads(pickle.dumps(MaxEnt.untrained(np.ones(16), width=4, hash_bits=8)))
-    model.learn(Examples.of(np.array([1]), np.array([6]), np.array([0, 1])), np.random.default_rng(0))
     # Slot 6 is place 2 of class 1. Each of the four features has one row for either decision.
-    rising, falling = 0.15 * 0.75, -0.15 * 0.25
-    expected = [[falling, falling, rising, falling]] * 4 + [[falling, rising, falling, falling]] * 4
-    assert np.allclose(sorted(model.weights[model.visits > 0].tolist()), expected)
-    assert model.visits.sum() == 8
-    assert not model.weights[model.visits == 0].any()
+    rising, falling = 0.15 * 0.75 * UNIT, -0.15 * 0.25 * UNIT
+    expected, steps = [[falling, rising, falling, falling]] * 4 + [[falling, falling, rising, falling]] * 4, []
+    sent = cloudpickle.dumps(MaxEnt.untrained(np.ones(16), width=4, hash_bits=8))
+    for seed in range(400):
+        model = pickle.loads(sent)
+        model.learn(Examples.of(np.array([1]), np.array([6]), np.array([0, 1])), np.random.default_rng(seed))
+        steps.append(sorted(model.weights[model.visits > 0].tolist(), key=np.argmax))
+        assert model.visits.sum() == 8
+        assert not model.weights[model.visits == 0].any()
+    assert np.abs(np.subtract(steps, expected)).max() < 1
+    assert np.allclose(np.mean(steps, axis=0), expected, atol=0.1)
 
 
 def test_a_model_of_nothing_still_scores(spark):
