@@ -4,7 +4,8 @@
 
 Each stage takes the session, what the stage before it kept, and the folder with the tables ``documents``,
 ``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever their
-names, and an empty table passes through every stage.
+names, and an empty table passes through every stage. No stage cuts a text: a very long one is worked on
+whole, by a task that needs some tens of times its size in memory.
 """
 
 from __future__ import annotations
