@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.execution import small_frame
+from tableferry.execution import checkpoint, small_frame
 from tableferry.functions.columns import integer_table
 from tableferry.llm.addressable_codes import AddressableCodes, TokenFile
 from tableferry.llm.arrays import bounds_of, slices_within
@@ -53,22 +53,25 @@ class TokenStore:
         return files.mapInArrow(_unpack, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
-        """``position`` and ``token_id`` for each distinct ``position`` that lies in the store."""
+        """``position`` and ``token_id`` for each distinct ``position`` that lies in the store.
+
+        Only the files that hold any of them are opened.
+        """
         first, position = F.col("first_position"), F.col("position").cast("bigint")
         last = first + F.col("tokens") - 1
         # Positions meet their file by an equi-join on the pages that the file touches.
         pages = F.explode(F.sequence(F.shiftright(first, _PAGE_BITS), F.shiftright(last, _PAGE_BITS)))
-        return (
+        wanted = checkpoint(
             positions.select(position.alias("position"), F.shiftright(position, _PAGE_BITS).alias("page"))
             .distinct()
             .join(self.files().select("first_position", "tokens", pages.alias("page")), "page")
             .where(position.between(first, last))
             .groupBy("first_position")
             .agg(F.collect_list("position").alias("positions"))
-            .join(self.files(), "first_position")
-            .select("first_position", "positions", "content")
-            .mapInArrow(_look_up, "position bigint, token_id bigint")
         )
+        files = self.files().where(first.isin([start for (start,) in wanted.select(first).collect()]))
+        asked = wanted.join(files, "first_position").select("first_position", "positions", "content")
+        return asked.mapInArrow(_look_up, "position bigint, token_id bigint")
 
 
 def write_token_store(
