@@ -9,8 +9,9 @@ that fails yields further differences. Only sets of columns reach the applicatio
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
-from itertools import count, islice
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ CANDIDATES_PER_PASS = 128
 SAMPLE_ROWS = 4096
 MAX_BROADCAST_CLASHES = 2**20
 
+_SAMPLE_GROWTH = 16
+_MIN_TASK_ROWS = 4096
 _WITNESSES_PER_CANDIDATE = 64
 _SAMPLED_DIFFERENCES = 4096
 
@@ -36,26 +39,22 @@ def minimal_keys(
     """All sets of columns without a null in which no two rows agree, while two do in each smaller set.
 
     They come best first: fewest columns, most names like a key, then leftmost. Values compare exactly, though NaN
-    equals NaN and -0.0 equals 0.0. An empty table has no key, nor has one with a repeated row. About
-    ``sample_rows`` rows suggest the first candidates, which saves passes and never changes the result.
+    equals NaN and -0.0 equals 0.0. An empty table has no key, nor has one with a repeated row. Samples that
+    grow from about ``sample_rows`` rows refute weak candidates cheaply, and never change the result.
     """
     total, *filled = rows.agg(F.count("*"), *[F.count(quoted(name)) for name in rows.columns]).first()
     if not (fields := [field for field, values in zip(rows.schema, filled, strict=True) if 0 < values == total]):
         return []
     table = rows.select(*[_comparable(column(f.name), f.dataType).alias(f"c{n}") for n, f in enumerate(fields)])
     differences = {2 ** len(fields) - 1} | _neighbour_differences(table.sample(min(1.0, sample_rows / total), 0))
-    proven: set[int] = set()
-    for seed in count():
-        untested = (candidate for candidate in minimal_hitting_sets(differences) if candidate not in proven)
-        if not (candidates := list(islice(untested, candidates_per_pass))):
-            break
-        clashes, clash_count, doubtful = _clashes(table, candidates, seed)
-        proven |= {candidate for number, candidate in enumerate(candidates) if number not in doubtful}
-        # Every later candidate contains one of these, if these are all, so only rows that clash now can clash again.
-        if 0 < clash_count <= MAX_BROADCAST_CLASHES and next(untested, None) is None:
-            table = _clashing_rows(table, candidates, seed, clashes)
-        if clash_count:
-            differences |= _witnessed_differences(table, candidates, seed, clashes)
+    levels = int(math.log(max(total / sample_rows, 1), _SAMPLE_GROWTH)) if sample_rows else 0
+    # A row is worked on once for each candidate, so even a small table is worth spreading.
+    tasks = max(table.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    for share in (_SAMPLE_GROWTH**-level for level in range(levels, -1, -1)):
+        if 0 in differences:
+            return []
+        some = table.sample(float(share), 0).repartition(min(tasks, math.ceil(share * total / _MIN_TASK_ROWS)))
+        proven, differences = _keys_of(checkpoint(some), differences, candidates_per_pass)
     keys = [tuple(fields[place].name for place in places) for places in sorted(map(members, proven))]
     return sorted(keys, key=lambda key: (len(key), -sum(name.lower().endswith(KEY_NAME_ENDINGS) for name in key)))
 
@@ -66,6 +65,40 @@ def key_report(rows: DataFrame) -> DataFrame:
     return small_frame(rows.sparkSession, records, "key_columns string, width int, proposed boolean")
 
 
+def _keys_of(table: DataFrame, differences: set[int], candidates_per_pass: int) -> tuple[set[int], set[int]]:
+    """The minimal keys of these rows that also hit the known ``differences``, and all differences known then."""
+    proven: set[int] = set()
+    while True:
+        untested = (candidate for candidate in minimal_hitting_sets(differences) if candidate not in proven)
+        if not (candidates := list(islice(untested, candidates_per_pass))):
+            return proven, differences
+        refuting, suspects = _refutations(table, candidates)
+        # Every later candidate contains one of these, if these are all, so only rows that clash now can clash again.
+        if next(untested, None) is None:
+            table = suspects
+        proven, differences = proven | set(_unrefuted(candidates, refuting)), differences | refuting
+
+
+def _refutations(table: DataFrame, candidates: Sequence[int], seed: int = 0) -> tuple[set[int], DataFrame]:
+    """Differences that refute every candidate which is no key, and rows among which all that clash lie.
+
+    Among very many rows some fingerprints are equal by chance. Those are tried again under another seed.
+    """
+    clashes, clash_count, doubtful = _clashes(table, candidates, seed)
+    if not clash_count:
+        return set(), table.limit(0)
+    if clash_count <= MAX_BROADCAST_CLASHES:
+        table = _clashing_rows(table, candidates, seed, clashes)
+    refuting = _witnessed_differences(table, candidates, seed, clashes)
+    if unsettled := _unrefuted([candidates[number] for number in doubtful], refuting):
+        refuting |= _refutations(table, unsettled, seed + 1)[0]
+    return refuting, table
+
+
+def _unrefuted(candidates: Sequence[int], differences: set[int]) -> list[int]:
+    return [candidate for candidate in candidates if all(candidate & columns for columns in differences)]
+
+
 def _comparable(value: Column, data_type: T.DataType) -> Column:
     """Spark neither hashes nor orders maps, so they become their sorted entries."""
     if "map<" not in data_type.simpleString():

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from tableferry.operators import minimal_keys as discovery
 from tableferry.operators.hitting_sets import minimal_hitting_sets
 from tableferry.operators.minimal_keys import minimal_keys
 from tests.helpers import keys_by_hand, table
@@ -39,6 +40,12 @@ def test_a_key_of_three_among_forty_columns_is_proved_on_all_rows(spark):
     assert minimal_keys(rows) == [("part_0", "part_1", "part_2")]
 
 
+def test_hashes_that_are_equal_by_chance_refute_no_key(spark, monkeypatch):
+    hashes = discovery._hashes
+    monkeypatch.setattr(discovery, "_hashes", lambda *given: f"transform({hashes(*given)}, bits -> bits & 4095)")
+    assert minimal_keys(spark.range(500).selectExpr("id", "id % 499 AS nearly")) == [("id",)]
+
+
 @pytest.mark.parametrize(
     ("schema", "rows", "keys"),
     [
