@@ -79,12 +79,12 @@ class _Matching:
         self._stops = np.searchsorted(points[:, 0], points[:, 0] + reach, side="right")
         self._guests: dict[int, dict[int, int]] = defaultdict(lambda: defaultdict(int))
         # A search that fails has met only points from which no later search can find room either.
-        self._is_open = room > 0
+        self._is_open, self._lowest_free = room > 0, 0
 
     def place(self, source: int, rows: int) -> int:
         """Pair as many of a point's source rows as can be, and return how many."""
         left = rows
-        while left and (path := self._path_to_room(source)):
+        while left and (path := self._next_in_line(source) or self._path_to_room(source)):
             moves = [(guest, left_target) for (guest, _), (_, left_target) in zip(path, path[1:])]
             amount = min(left, int(self._room[path[0][1]]), *(self._guests[target][guest] for guest, target in moves))
             self._room[path[0][1]] -= amount
@@ -95,6 +95,20 @@ class _Matching:
             left -= amount
         return rows - left
 
+    def _next_in_line(self, source: int) -> list[tuple[int, int]]:
+        """The lowest target with room, if it is near. That spares most points a look at all their neighbours."""
+        own, target = self._points[source], self._lowest_free
+        while target < len(self._room) and (not self._room[target] or self._is_left_behind(target, own[0])):
+            target += 1
+        self._lowest_free = target
+        return [(source, target)] if target < len(self._room) and self._are_near(own, target).all() else []
+
+    def _is_left_behind(self, target: int, number: float) -> bool:
+        return not self._tolerance.allows(number - self._points[target, 0], abs(number))
+
+    def _are_near(self, own: np.ndarray, targets: np.ndarray | int) -> np.ndarray:
+        return self._tolerance.allows(np.abs(self._points[targets] - own), np.abs(own))
+
     def _path_to_room(self, source: int) -> list[tuple[int, int]]:
         """The shortest chain of new pairs from a target with room back to ``source``, or none."""
         came_from, waiting, met = {source: None}, deque([source]), []
@@ -117,7 +131,7 @@ class _Matching:
     def _open_targets(self, source: int) -> np.ndarray:
         start, own = self._starts[source], self._points[source]
         targets = start + np.flatnonzero(self._is_open[start : self._stops[source]])
-        return targets[self._tolerance.allows(np.abs(self._points[targets] - own), np.abs(own)).all(axis=1)]
+        return targets[self._are_near(own, targets).all(axis=1)]
 
 
 def _summary(counted: DataFrame, numbers: Sequence[str], tolerance: Tolerance) -> tuple[DataFrame, int]:

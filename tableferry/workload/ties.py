@@ -8,7 +8,7 @@ if its rows can be paired off with distinct rows of the groups that their places
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from tableferry.functions.tolerance import Tolerance
 from tableferry.operators.joins import Lookup
 from tableferry.operators.matching import MAX_BLOCK_ROWS, most_pairs
 from tableferry.operators.ordering import with_position
+from tableferry.workload.comparison import Comparison, QueryResult, compare_shape
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,8 @@ class TiedAnswers:
         """See :func:`compare_tied_results`."""
         order = [dialect_order(column(name), dialect, name in descending) for name in sort_key]
         pairs = [(field, target.schema[field.name]) for field in source.schema if field.name not in groups]
-        source_row, numbers = _row_form(pairs, tolerance)
-        target_row, _ = _row_form([pair[::-1] for pair in pairs], tolerance)
+        source_row, numbers = _row_form([_cell_form(own, other, tolerance) for own, other in pairs])
+        target_row, _ = _row_form([_cell_form(own, other, tolerance) for other, own in pairs])
         tie = F.struct(*map(quoted, sort_key)).alias("tie")
         placed_source, placed_target = run_together(
             source.sparkSession,
@@ -98,6 +99,35 @@ def compare_tied_results(
     return TiedAnswers.of(source, target, sort_key, tolerance, **ordering).compare(limit)
 
 
+def compare_with_ties(
+    source: QueryResult,
+    target: QueryResult,
+    tolerance: Tolerance,
+    sort_columns: Sequence[int],
+    limit: int | None = None,
+) -> Comparison:
+    """The same verdict on two results that their engines have sorted, by the columns at these places from 1.
+
+    The ``source`` is the result before the ``limit``, and the ``target`` the one after it.
+    """
+    rows = source.row_count if limit is None else min(limit, source.row_count)
+    shape = compare_shape(replace(source, saved=replace(source.saved, row_count=rows)), target, tolerance)
+    if not shape.matched or not rows:
+        return shape
+    cells, kinds = F.col("cells"), map(set, zip(source.kinds, target.kinds, strict=True))
+    row, numbers = _row_form(
+        [
+            (cells[place], []) if own == {"int"} else tolerance.label_and_numbers(cells[place], own)
+            for place, own in enumerate(kinds)
+        ]
+    )
+    tie = F.struct(*[cells[place - 1] for place in sort_columns]).alias("tie")
+    sides = source.rows.select("row_no", tie, row.alias("source")), target.rows.select("row_no", row.alias("target"))
+    places = sides[0].join(sides[1], "row_no", "left").selectExpr("*", "struct() AS answer", "row_no AS place")
+    paired = TiedAnswers(checkpoint(places), numbers, tolerance).compare(limit).first().paired_rows
+    return Comparison(paired == rows, f"{paired} of {rows} rows match in the best order of the source's ties")
+
+
 def _placed(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], *kept: Column) -> DataFrame:
     """Each row's ``place`` in its ``answer``. All answers are sorted as one table, so none is left to one task."""
     placed = with_position(rows, [*map(column, groups), *order], "__position")
@@ -107,9 +137,8 @@ def _placed(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str
     return in_answer.drop("__position", "first")
 
 
-def _row_form(pairs: Sequence[tuple[StructField, StructField]], tolerance: Tolerance) -> tuple[Column, list[str]]:
+def _row_form(forms: Sequence[tuple[Column, list[Column]]]) -> tuple[Column, list[str]]:
     """A row as a ``label`` that must be equal and numbers that must be near, and the names of those numbers."""
-    forms = [_cell_form(own, other, tolerance) for own, other in pairs]
     label = F.struct(*[label.alias(f"cell_{place}") for place, (label, _) in enumerate(forms)])
     numbers = {f"number_{place}": F.zeroifnull(value) for place, value in enumerate(n for _, own in forms for n in own)}
     return F.struct(label.alias("label"), *[value.alias(name) for name, value in numbers.items()]), list(numbers)

@@ -10,7 +10,6 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import batched
 from threading import Lock
 from typing import Any, NamedTuple
@@ -27,6 +26,7 @@ from tableferry.sources.statements import QueryEngine, SparkDatabase, run_statem
 from tableferry.storage import scratch_folder
 from tableferry.workload.comparison import Comparison, QueryResult, compare_results
 from tableferry.workload.reports import EXHAUSTED, MATCHED, STATUSES, UNABLE, write_report
+from tableferry.workload.ties import compare_with_ties
 
 MAX_ATTEMPTS = 5
 STATEMENTS_AT_ONCE = 1000
@@ -110,13 +110,21 @@ def validate_workload(
     ``workload`` has ``question_id`` and ``source_query``. Results are compared under the route's
     tolerance. A statement that fails is reported and stops nothing else.
 
+    Rows are paired by position, unless a query lists in ``sort_columns`` the places, from 1, of the result columns
+    that it sorts by. Rows that tie in those may then come in any order. If a limit may cut through a tie, leave it
+    out of the source query and give it as ``row_limit``.
+
     A translator's claim of a match only spends an attempt. With ``accept_claims`` it ends that query as matched,
     and the report has a column ``verified`` that is true only where a comparison found the match.
     """
-    compare = partial(compare_results, tolerance=find_route(route).tolerance, exact_digits=exact_digits)
-    counts, lock = Counter(), Lock()
+    tolerance, counts, lock = find_route(route).tolerance, Counter(), Lock()
 
     def judge(query: Row) -> _Verdict:
+        def compare(expected: QueryResult, result: QueryResult) -> Comparison:
+            if sort_columns := query.asDict().get("sort_columns"):
+                return compare_with_ties(expected, result, tolerance, sort_columns, query.asDict().get("row_limit"))
+            return compare_results(expected, result, tolerance, exact_digits)
+
         verdict = _judge(query, source, target, compare, translator, max_attempts, accept_claims)
         with lock:
             counts[verdict.status] += 1
@@ -218,6 +226,8 @@ def _judge(
         try:
             statement = translator(query, expected, tuple(tried))
             result = QueryResult.of(run_statement(target, statement))
+            verified, reason = compare(expected, result)
+            status = MATCHED if verified else None
         except NoMoreCandidates:
             break
         except Concluded as conclusion:
@@ -229,9 +239,6 @@ def _judge(
             reason = f"there was no candidate: {error_text(error)}"
         except STATEMENT_ERRORS as error:
             statement, reason = statement or "", f"the candidate failed: {error_text(error)}"
-        else:
-            verified, reason = compare(expected, result)
-            status = MATCHED if verified else None
         tried.append(Attempt(statement, result, reason))
 
     # A translator that concludes without having offered a query has judged the source query as it stands.

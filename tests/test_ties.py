@@ -11,8 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry.functions.tolerance import ABS_1E9, REL_1E4, TOLERANCES, Cell, Tolerance
+from tableferry.model import Database
 from tableferry.operators.matching import largest_matching, most_pairs
+from tableferry.sources.statements import SparkDatabase
 from tableferry.workload.ties import TiedAnswers, compare_tied_results
+from tableferry.workload.validation import validate_workload
 from tests.helpers import assert_rows, most_pairs_by_hand, table
 
 WITHIN_ONE = Tolerance("within one", absolute=1.5)
@@ -33,6 +36,11 @@ def test_the_matching_is_as_large_as_any(dimensions):
         assert largest_matching(points, sources, targets, WITHIN_ONE) == expected
 
 
+def test_a_long_dense_chain_is_paired_without_comparing_all_neighbours():
+    places = np.arange(100_000)
+    assert largest_matching(places[:, None] / 2**14, places < 60_000, places >= 30_000, WITHIN_ONE) == 54_575
+
+
 def test_cutting_large_blocks_at_their_gaps_loses_no_pair(spark, spread_out):
     draw = random.Random(0)
     rows = [(n % 2, n % 3, float(draw.randrange(150)), float(draw.randrange(0, 30, 7)), n % 5 < 2) for n in range(700)]
@@ -89,6 +97,21 @@ def test_a_recorded_answer_may_cut_a_tie_anywhere_but_change_nothing(spark, retu
     assert [row.matched for row in verdict] == [matched]
 
 
+def test_a_workload_accepts_a_translation_that_breaks_ties_another_way(spark):
+    engine = SparkDatabase(Database({"t": spark.range(9).selectExpr("id div 3 AS n", "id")}))
+    query, changed = "SELECT n, id FROM t ORDER BY n, id", "SELECT n, least(id, 4) FROM t ORDER BY n, id DESC LIMIT 5"
+    workload = table(
+        spark,
+        "question_id int, source_query string, candidates array<string>, sort_columns array<int>, row_limit int",
+        (1, query, [f"{query} DESC"], None, None),
+        (2, query, [f"{query} DESC"], [1], None),
+        (3, query, [query, changed, f"{query} DESC LIMIT 5"], [1], 5),
+    )
+    report = validate_workload(workload, engine, engine, "sqlite_to_pg").report
+    expected = [(1, "exhausted_retry", 1), (2, "result_matched", 1), (3, "result_matched", 3)]
+    assert_rows(report.select("question_id", "status", "attempts"), expected)
+
+
 def test_a_tie_that_holds_every_row_is_paired_by_its_counts(spark, spread_out):
     source = spark.range(300_000).selectExpr("0 AS n", "double(id % 3) AS rate")
     target = source.withColumn("rate", F.expr("least(rate, 1) + 1e-12"))
