@@ -4,75 +4,78 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tableferry.execution import small_frame
-from tableferry.functions.columns import quoted, unused_name
+from tableferry.execution import measured_checkpoint, small_frame
+from tableferry.functions.columns import quoted
 from tableferry.operators.joins import Lookup
 from tableferry.operators.ordering import with_running_total
 from tableferry.storage import Location
 
-# Each end of a range, and on which side of an equal key it is sorted.
-_ENDS = (("low", -1), ("high", 1))
-
 
 @dataclass(frozen=True)
 class KeyRanges:
     """For the table in ``home``, whose files ``read`` takes by their names from there.
 
-    Files never change, so each is measured once, by a scan of its key columns when a change first needs it.
+    Keys are structs, in which null is lowest. Files never change, so each is measured once: by the scan of its
+    key columns that the first change needs anyway.
     """
 
     home: Location
     read: Callable[[Sequence[str]], DataFrame]
     key: Sequence[str]
 
-    def of(self, files: Sequence[str]) -> DataFrame:
-        """Each ``file`` with its ``low`` and ``high`` key: structs in which null is lowest, or null if empty."""
-        spark, key_type = self.home.spark, self._keys_in([]).schema["key"].dataType
-        manifest = self.home / "_ranges" / hashlib.sha256(key_type.simpleString().encode()).hexdigest()[:16]
-        saved = spark.read.schema(self._measured([]).schema)
-        known = {row.file for row in saved.parquet(manifest.path).select("file").collect()} if manifest.exists() else ()
-        if new := [file for file in files if file not in known]:
-            self._measured(new).write.mode("append").parquet(manifest.path)
-        return saved.parquet(manifest.path).join(self._listed(files), "file", "left_semi")
+    def manifest(self) -> DataFrame:
+        """Each ``file`` that has been measured and has rows, with its ``low`` and its ``high`` key."""
+        schema = T.StructType().add("file", "string").add("low", self._key_type).add("high", self._key_type)
+        return self.home.spark.read.schema(schema).parquet(*[self._folder.path] if self._folder.exists() else [])
 
     def files_with(self, keys: Lookup, files: Sequence[str]) -> list[str]:
-        """Those of the files that hold any of the keys. Only files whose range may hold one are opened."""
-        if not (keys.row_count and files and (candidates := self.candidates(keys.rows, files))):
+        """Those of the files that hold any of the keys. A measured file is opened only if its range has one."""
+        if not keys.row_count:
             return []
-        held = self._keys_in(candidates)
-        file = unused_name(keys.rows, "file")
-        found = keys.join_to(held.select("key.*", F.col("file").alias(file)), self.key, "inner", null_safe=True)
-        return sorted(name for (name,) in found.select(file).distinct().collect())
-
-    def candidates(self, keys: DataFrame, files: Sequence[str]) -> list[str]:
-        """Those of the files whose range has any of the keys in it.
+        measured = {row.file for row in self.manifest().select("file").collect()} if self._folder.exists() else set()
+        new, candidates = set(files) - measured, set(self.candidates(keys.rows)) & set(files) if measured else set()
+        sought = replace(keys, rows=self._as_keys(keys.rows).withColumn("is_sought", F.lit(True)))
+        ranges = (
+            sought.join_to(self._keys_in(sorted(new | candidates)), ["key"], "left")
+            .groupBy("file")
+            .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.max("is_sought").alias("holds_any"))
+        )
+        scanned, seen = measured_checkpoint(ranges, found=F.collect_set(F.when(F.col("holds_any"), F.col("file"))))
+        if new:
+            listed = small_frame(self.home.spark, zip(new), "file string")
+            scanned.drop("holds_any").join(listed, "file", "left_semi").write.mode("append").parquet(self._folder.path)
+        return sorted(seen["found"])
+
+    def candidates(self, keys: DataFrame) -> list[str]:
+        """The measured files whose range has any of the keys in it.
 
         Keys and both ends of every range are put in one order, so that a running count of the keys tells how many
         lie between the ends. That compares no key with each file.
         """
-        ends = F.array(*[F.struct(F.col(end).alias("key"), F.lit(side).alias("side")) for end, side in _ENDS])
-        bounds = self.of(files).where("low IS NOT NULL").select("file", F.inline(ends))
-        sought = keys.select(self._key().cast(bounds.schema["key"].dataType).alias("key"), F.lit(0).alias("side"))
-        events = bounds.unionByName(sought, allowMissingColumns=True).selectExpr("*", "int(side = 0) AS is_key")
-        counted = with_running_total(events, ["key", "side"], "is_key", "keys_so_far").where("side <> 0")
-        inside = counted.groupBy("file").agg(F.expr("sum(side * keys_so_far) AS keys")).where("keys > 0")
+        ends = self.manifest().selectExpr("file", "stack(2, low, -1, high, 1) AS (key, side)")
+        events = ends.unionByName(self._as_keys(keys).withColumn("side", F.lit(0)), allowMissingColumns=True)
+        counted = with_running_total(events.selectExpr("*", "int(side = 0) AS own"), ["key", "side"], "own", "so_far")
+        inside = counted.where("side <> 0").groupBy("file").agg(F.expr("sum(side * so_far) AS keys")).where("keys > 0")
         return sorted(row.file for row in inside.collect())
 
-    def _measured(self, files: Sequence[str]) -> DataFrame:
-        ranges = self._keys_in(files).groupBy("file").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-        return self._listed(files).join(ranges, "file", "left")
+    @cached_property
+    def _key_type(self) -> T.StructType:
+        return self.read([]).select(*map(quoted, self.key)).schema
 
-    def _keys_in(self, files: Sequence[str]) -> DataFrame:
-        file = F.substring_index("_metadata.file_path", "/", -2)
-        return self.read(files).select(file.alias("file"), self._key().alias("key"))
+    @cached_property
+    def _folder(self) -> Location:
+        return self.home / "_ranges" / hashlib.sha256(self._key_type.simpleString().encode()).hexdigest()[:16]
 
-    def _key(self) -> Column:
-        return F.struct(*map(quoted, self.key))
+    def _as_keys(self, keys: DataFrame) -> DataFrame:
+        return keys.select(F.struct(*map(quoted, self.key)).cast(self._key_type).alias("key"))
 
-    def _listed(self, files: Sequence[str]) -> DataFrame:
-        return small_frame(self.home.spark, zip(files), "file string")
+    def _keys_in(self, files: Sequence[str]) -> DataFrame:
+        file = F.substring_index("_metadata.file_path", "/", -2)
+        return self.read(files).select(file.alias("file"), F.struct(*map(quoted, self.key)).alias("key"))

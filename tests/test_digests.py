@@ -131,10 +131,12 @@ def test_the_manifest_names_the_files_whose_range_has_a_key_and_measures_each_on
     keys, ranges = table(spark, "n bigint, `a b` string", *sought), KeyRanges(folder, read, ["n", "a b"])
     spans = {name: (min(map(rank, own)), max(map(rank, own))) for name, own in files.items() if own}
     expected = sorted(name for name, (low, high) in spans.items() if any(low <= rank(key) <= high for key in sought))
-    assert ranges.candidates(keys, list(files)) == expected
-    opened.clear()
-    assert ranges.files_with(Lookup.of(keys), list(files)) == [n for n in expected if set(files[n]) & set(sought)]
-    assert opened == expected
+    for wanted in (sorted(files), sorted(expected + [name for name in files if not files[name]])):
+        opened.clear()
+        assert ranges.files_with(Lookup.of(keys), list(files)) == [n for n in expected if set(files[n]) & set(sought)]
+        assert opened == wanted
+    assert ranges.candidates(keys) == expected
+    assert ranges.manifest().count() == len(spans) > len(expected)
 
 
 def test_a_target_without_files_of_its_own_is_repaired_too(spark, folder):
