@@ -1,4 +1,4 @@
-"""The command line: export, migrate, replay, copy and validate."""
+"""The command line: move a database, find its keys, and check or repair what arrived."""
 
 from __future__ import annotations
 
@@ -10,13 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.endpoints import open_engine, open_source, open_target
+from tableferry.engines import MYSQL
 from tableferry.errors import MigrationError
+from tableferry.execution import labelled, run_each, union_all
+from tableferry.functions.collations import COLLATIONS
 from tableferry.migration.direct_copy import copy_database
 from tableferry.migration.ledger import Ledger
 from tableferry.migration.loading import load_report
 from tableferry.migration.migrate import migrate, replay
 from tableferry.migration.refine import refine_migration
+from tableferry.migration.repair import sync_target
 from tableferry.model import Database, TableSpec
+from tableferry.operators.minimal_keys import key_report
 from tableferry.plans.routes import ROUTES
 from tableferry.session import get_session
 from tableferry.sinks.target import DEFAULT_BATCH_SIZE
@@ -24,6 +29,7 @@ from tableferry.snapshots.snapshot import CSV_FORMATS, export_snapshot, open_sna
 from tableferry.sources.deliveries import read_deliveries
 from tableferry.sources.statements import SparkDatabase
 from tableferry.storage import Location
+from tableferry.streaming.database_copy import BATCH_ROWS, stream_database, stream_report
 from tableferry.workload.files import read_workloads
 from tableferry.workload.reports import summarize_status
 from tableferry.workload.translation import RemedyTranslator
@@ -54,14 +60,14 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Export, plan, convert, load and verify a database."""
-    route, file_format = options.route, options.snapshot_format
+    settings = {"snapshot_format": options.snapshot_format, "collation": options.collation}
     places = open_target(spark, options.target), options.work_dir
     if options.refine:
-        migration = refine_migration(route, _source(spark, options), *places, snapshot_format=file_format).migration
+        migration = refine_migration(options.route, _source(spark, options), *places, **settings).migration
     else:
         as_it_is = options.source.startswith("snapshot:") and not (options.tables or options.specs)
         source = open_snapshot(spark, options.source.split(":", 1)[1]) if as_it_is else _source(spark, options)
-        migration = migrate(route, source, *places, snapshot_format=file_format, ledger=_ledger(spark, options))
+        migration = migrate(options.route, source, *places, **settings, ledger=_ledger(spark, options))
     print(f"migration folder: {migration.folder.path}")
     return _show(migration.report())
 
@@ -80,10 +86,38 @@ def _copy(spark: SparkSession, options: argparse.Namespace) -> bool:
         batch_size=options.batch_size,
         skip_schema=options.skip_schema,
         zone=options.zone,
+        collation=options.collation or MYSQL.collation.name,
     )
     return _show(load_report(spark, loads)) and not any(load.rows_rejected for load in loads)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Copy tables unchanged, batch by batch; a rerun goes on inside the table where the last one stopped."""
+    places = open_target(spark, options.target), options.work_dir
+    streams = stream_database(_source(spark, options), *places, options.batch_rows, transaction_rows=options.batch_size)
+    return _show(stream_report(spark, streams))
+
+
+def _sync(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Insert, replace and delete rows by primary key until the target's tables equal the source's."""
+    source, target = _source(spark, options), open_target(spark, options.target)
+    if keyless := [name for name in source.tables if not source.spec(name).primary_key]:
+        raise MigrationError(f"name a primary key for {', '.join(keyless)} with --specs")
+
+    def actions(name: str) -> DataFrame:
+        rows, key = source.tables[name], source.spec(name).primary_key
+        synced = sync_target(rows, target, name, key, [column for column in rows.columns if column not in key])
+        return labelled(synced.groupBy("action").count(), table_name=name)
+
+    return _show(union_all(map(actions, source.tables)))
+
+
+def _keys(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """List every minimal key of each table, and propose one."""
+    tables = _source(spark, options).tables
+    return _show(union_all(run_each(spark, lambda name: labelled(key_report(tables[name]), table_name=name), tables)))
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a workload on both sides and compare the answers."""
     source, target = open_engine(spark, options.source, "source"), open_engine(spark, options.target, "target")
@@ -125,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tableferry", description=__doc__)
     commands = parser.add_subparsers(required=True)
     parsers = {}
-    for run in (_export, _migrate, _replay, _copy, _validate):
+    for run in (_export, _migrate, _replay, _copy, _stream, _sync, _keys, _validate):
         parsers[run] = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         parsers[run].set_defaults(run=run)
 
@@ -133,12 +167,12 @@ def _parser() -> argparse.ArgumentParser:
         for run in used_by:
             parsers[run].add_argument(name, **settings)
 
-    readers = (_export, _migrate, _copy)
+    readers = (_export, _migrate, _copy, _stream, _sync, _keys)
     option("--route", _migrate, _validate, required=True, choices=ROUTES)
     option("--source", *readers, _validate, required=True, help=_SOURCES)
-    option("--target", _migrate, _replay, _copy, _validate, required=True, help=_TARGETS)
+    option("--target", _migrate, _replay, _copy, _stream, _sync, _validate, required=True, help=_TARGETS)
     option("--output", _export, required=True, help="the new snapshot folder")
-    option("--work-dir", _migrate, _copy, required=True, help="a shared folder for plans, quarantines and records")
+    option("--work-dir", _migrate, _copy, _stream, required=True, help="a shared folder for all that a run keeps")
     option("--migration-dir", _replay, required=True, help="the folder that migrate made")
     option("--queries", _validate, required=True, help="a .csv or text workload, or a .parquet one with candidates")
     option("--tables", *readers, nargs="+", help="only these tables")
@@ -146,7 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--snapshot-format", _export, _migrate, default="csv", choices=[*CSV_FORMATS, "parquet"])
     option("--refine", _migrate, action="store_true", help="infer types and revise the plan until every row loads")
     option("--ledger", _migrate, _replay, help="a folder that records verified tables, so that a rerun skips them")
-    option("--batch-size", _copy, type=int, default=DEFAULT_BATCH_SIZE, help="rows per transaction")
+    option("--collation", _migrate, _copy, choices=COLLATIONS, help="how the target compares text keys")
+    option("--batch-rows", _stream, type=int, default=BATCH_ROWS, help="rows between two points of restart")
+    option("--batch-size", _copy, _stream, type=int, default=DEFAULT_BATCH_SIZE, help="rows per transaction")
     option("--skip-schema", _copy, action="store_true", help="fill existing tables instead of creating them")
     option("--zone", _copy, default="UTC", help="the source session's time zone")
     option("--max-attempts", _validate, type=int, default=MAX_ATTEMPTS, help="candidates to try per query")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,13 +73,14 @@ def refine_migration(
     *,
     advisor: Advisor = cautious_advisor,
     max_attempts: int = MAX_ATTEMPTS,
+    collation: str | None = None,
     snapshot_format: str = "csv",
 ) -> Refinement:
     """Export once, then try the advisor's plans until one passes and loads.
 
     A plan passes only if no row breaks it. A trial counts every row that does so by its own values, and converts
     only the tables whose plan has changed. The target is not touched until a plan has passed. Each attempt
-    is logged in the migration's folder, under ``attempts``.
+    is logged in the migration's folder, under ``attempts``. The ``collation`` is not the advisor's to choose.
     """
     route = find_route(route)
     folder = Location(source.spark, work_dir).fresh(route.name)
@@ -91,7 +93,7 @@ def refine_migration(
         while len(trials) < max_attempts:
             plan, results, run = None, None, folder.fresh("run")
             try:
-                plan = advisor(briefing, tuple(trials))
+                plan = replace(advisor(briefing, tuple(trials)), collation=collation)
                 _require_same_tables(plan, names, route)
                 check_plan(plan, {name: table.schema.names for name, table in snapshot.tables.items()})
             except MigrationError as error:

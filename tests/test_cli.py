@@ -78,6 +78,22 @@ def test_listed_candidates_are_tried_between_a_csv_and_a_parquet_folder(spark, r
     assert run(f"validate --route pg_to_mysql {ends} --queries HERE/queries.parquet --max-attempts 1") == 1
 
 
+def test_find_a_key_then_stream_and_sync_by_it(spark, run, tmp_path, capsys):
+    for name, rows in {"old": [(1, "a"), (2, "A"), (3, "a")], "new": [(1, "a"), (2, "b"), (4, "A")]}.items():
+        table(spark, "n int, code string", *rows).write.parquet(str(tmp_path / name / "t.parquet"))
+    assert run("keys --source parquet:HERE/old") == 0
+    assert "|t|n|1|true|" in capsys.readouterr().out.replace(" ", "")
+    assert run("stream --source parquet:HERE/old --target folder:HERE/copy --work-dir HERE/work --batch-rows 2") == 0
+    sync = "sync --source parquet:HERE/new --target folder:HERE/copy"
+    assert run(sync) == 1
+    for key in ("n", "code"):
+        (tmp_path / f"{key}.json").write_text(json.dumps({"t": {"primary_key": [key]}}))
+    assert run(f"{sync} --specs HERE/n.json") == 0
+    assert_rows(FolderTarget(spark, str(tmp_path / "copy")).read("t"), rows)
+    copy = "copy --source parquet:HERE/new --specs HERE/code.json --target folder:HERE/mysql --work-dir HERE/work"
+    assert (run(copy), run(f"{copy} --collation utf8mb4_bin")) == (1, 0)
+
+
 def test_a_mistake_gives_a_message_and_a_failing_exit_code(run, capsys):
     assert run("export --source sqlite:HERE/shops.db --tables stores --output HERE/snapshot") == 1
     assert "the source has no table stores" in capsys.readouterr().err
