@@ -15,8 +15,6 @@ from tableferry.sinks.target import DEFAULT_BATCH_SIZE
 from tableferry.sources.connector import Connector
 from tableferry.streaming import database_copy
 
-_BATCHES_PER_TABLE = 3
-
 
 class _LosesConnection(ConnectorTarget):
     """Commits the second batch of one table, or its only one, and fails before it can say so."""
@@ -40,7 +38,8 @@ def stream_database(spark: SparkSession, data_dir: str) -> DataFrame:
     source, work = database(spark, data_dir, "schools", "frpm", "meal_claims"), Workspace.create(spark, "stream")
     warehouse = Connector(spark, "parquet", work.path("warehouse/"), {"compression": "snappy"})
     sizes = dict(zip(source.tables, run_each(spark, lambda rows: rows.count(), source.tables.values()), strict=True))
-    batch_rows = {name: max(1, size // _BATCHES_PER_TABLE) for name, size in sizes.items()}
+    # Batches of less than half a table make at least three.
+    batch_rows = {name: max(1, (size - 1) // 2) for name, size in sizes.items()}
 
     def run(target: ConnectorTarget) -> list[database_copy.TableStream]:
         return database_copy.stream_database(source, target, work.path(), batch_rows)
