@@ -47,10 +47,16 @@ def counted_write(rows: DataFrame, write: Callable[[DataFrame], Any]) -> int:
     return measured_write(rows, write, rows_written=F.count("*"))["rows_written"]
 
 
+def measured_stage(rows: DataFrame, folder: Location, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Write ``rows`` to a new Parquet folder; return them as read from there, and aggregates over them."""
+    seen = measured_write(rows, lambda measured: measured.write.parquet(folder.path), **measures)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), seen
+
+
 def counted_stage(rows: DataFrame, folder: Location) -> tuple[DataFrame, int]:
-    """Write ``rows`` to a new Parquet folder; return them as read from there, and their number."""
-    count = counted_write(rows, lambda counted: counted.write.parquet(folder.path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), count
+    """Like :func:`measured_stage`, with just the number of rows."""
+    staged, seen = measured_stage(rows, folder, rows_written=F.count("*"))
+    return staged, seen["rows_written"]
 
 
 def stage(rows: DataFrame, folder: Location) -> DataFrame:

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.execution import checkpoint, measured_checkpoint, small_frame
+from tableferry.execution import checkpoint, measured_stage, small_frame
 from tableferry.functions.columns import column, quoted
 from tableferry.operators.hitting_sets import members, minimal_hitting_sets
 from tableferry.operators.joins import Lookup
 from tableferry.operators.sizing import KEY_NAME_ENDINGS
+from tableferry.storage import scratch_folder
 
 CANDIDATES_PER_PASS = 128
 SAMPLE_ROWS = 4096
@@ -138,7 +139,8 @@ def _fingerprints(table: DataFrame, candidates: Sequence[int], seed: int, *kept:
 def _clashes(table: DataFrame, candidates: Sequence[int], seed: int) -> tuple[DataFrame, int, list[int]]:
     """The fingerprints that repeat, their number, and the candidates that have any. The others are proven keys."""
     counted = _fingerprints(table, candidates, seed).groupBy("candidate", "fingerprint").agg(F.count("*").alias("rows"))
-    clashes, seen = measured_checkpoint(counted.where("rows > 1"), count=F.count("*"), of=F.collect_set("candidate"))
+    folder = scratch_folder(table.sparkSession, "clashes")
+    clashes, seen = measured_stage(counted.where("rows > 1"), folder, count=F.count("*"), of=F.collect_set("candidate"))
     return clashes, seen["count"], seen["of"]
 
 

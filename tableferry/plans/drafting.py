@@ -18,9 +18,10 @@ from tableferry.functions.columns import NESTED
 from tableferry.model import ColumnLimits, Database, ForeignKey, TableSpec
 from tableferry.operators.dependencies import parents_first
 from tableferry.operators.keys import propose_key
+from tableferry.operators.minimal_keys import minimal_keys
 from tableferry.operators.naming import valid_identifiers
 from tableferry.operators.sizing import SIZING_MEASURES, TEXT_LIMIT_BYTES, sized_type
-from tableferry.plans.conversions import READERS, convert_table
+from tableferry.plans.conversions import READERS, VERDICT_COLUMNS, convert_table
 from tableferry.plans.plan import ColumnPlan, MigrationPlan, TablePlan
 from tableferry.plans.routes import Route
 from tableferry.snapshots.snapshot import Snapshot
@@ -53,7 +54,7 @@ def draft_plan(route: Route, snapshot: Snapshot) -> MigrationPlan:
     sizes = _sized_types(route, snapshot)
     tables = [_draft_table(route, snapshot, table, names, sizes) for table in snapshot.tables]
     if route.infers_keys:
-        tables = _with_inferred_keys(tables, snapshot)
+        tables = _with_inferred_keys(tables, snapshot, route.infers_composite_keys)
     if route.engine.requires_primary_key:
         tables = [table if table.primary_key else with_generated_key(table) for table in tables]
     tables = _with_aligned_keys(tables)
@@ -174,7 +175,7 @@ def _stays_auto_increment(spec: TableSpec, schema: T.StructType, engine: Engine)
     return isinstance(schema[name].dataType, T.IntegralType) or spec.kinds.get(name) == "integer"
 
 
-def _with_inferred_keys(tables: Sequence[TablePlan], snapshot: Snapshot) -> list[TablePlan]:
+def _with_inferred_keys(tables: Sequence[TablePlan], snapshot: Snapshot, composite: bool) -> list[TablePlan]:
     """Keys are judged after cleaning. Cleaning never fills a cell, so columns with nulls are out."""
     without_nulls = snapshot.profile(["null_cells"]).where("null_cells = 0").select("table_name", "column_name")
     filled = set(map(tuple, without_nulls.collect()))
@@ -189,8 +190,10 @@ def _with_inferred_keys(tables: Sequence[TablePlan], snapshot: Snapshot) -> list
         if table.primary_key or not candidates:
             return table
         cleaned = checkpoint(convert_table(snapshot.read(table.source), replace(table, columns=candidates)))
-        key = propose_key(cleaned, [rule.name for rule in candidates])
-        return replace(table, primary_key=(key,)) if key else table
+        if key := propose_key(cleaned, [rule.name for rule in candidates]):
+            return replace(table, primary_key=(key,))
+        keys = minimal_keys(cleaned.drop(*VERDICT_COLUMNS)) if composite else []
+        return replace(table, primary_key=keys[0]) if keys else table
 
     return run_each(snapshot.folder.spark, infer, tables)
 

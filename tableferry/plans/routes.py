@@ -17,7 +17,8 @@ class Route:
     ``steps`` lists the cleaning steps by type family, and ``kind_steps`` those that follow for a
     text column of a declared kind. ``readers`` names the reader for each kind. ``sizing`` is the
     policy that fits text and integer types to the data, and ``tolerance`` compares query results.
-    Without ``keeps_required``, only primary keys must be filled, whatever the source declares.
+    Without ``keeps_required``, only primary keys must be filled, whatever the source declares. A route that
+    ``infers_keys`` looks for a key of one column, and with ``infers_composite_keys`` then for one of several.
     """
 
     name: str
@@ -29,6 +30,7 @@ class Route:
     kind_steps: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     sizing: str | None = None
     infers_keys: bool = False
+    infers_composite_keys: bool = False
     keeps_required: bool = True
 
 

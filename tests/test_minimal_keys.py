@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+from dataclasses import replace
 
 import pytest
 
+from tableferry.migration.migrate import migrate
+from tableferry.model import Database
 from tableferry.operators import minimal_keys as discovery
 from tableferry.operators.hitting_sets import minimal_hitting_sets
 from tableferry.operators.minimal_keys import minimal_keys
+from tableferry.plans.routes import ROUTES
 from tests.helpers import keys_by_hand, table
 
 
@@ -40,6 +44,12 @@ def test_a_key_of_three_among_forty_columns_is_proved_on_all_rows(spark):
     assert minimal_keys(rows) == [("part_0", "part_1", "part_2")]
 
 
+def test_a_route_can_take_a_composite_key_where_no_column_is_one(spark, target, folder):
+    source = Database({"t": spark.range(12).selectExpr("id % 2 AS flag", "id div 4 AS shop_id", "id % 4 AS line")})
+    migrate(replace(ROUTES["bigquery_to_pg"], infers_composite_keys=True), source, target, folder.path)
+    assert (target.definition("t").primary_key, target.count("t")) == (("shop_id", "line"), 12)
+
+
 def test_hashes_that_are_equal_by_chance_refute_no_key(spark, monkeypatch):
     hashes = discovery._hashes
     monkeypatch.setattr(discovery, "_hashes", lambda *given: f"transform({hashes(*given)}, bits -> bits & 4095)")
