@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from tableferry.errors import VerificationError
 from tableferry.execution import checkpoint, counted_stage
@@ -67,22 +67,31 @@ def resume_rows_keyless(
     return shortfall
 
 
-def missing_rows(wanted: DataFrame, held: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """The rows that a table which is partly loaded still lacks: by ``key``, or else copy by copy.
+def as_sent(held: DataFrame, sent: StructType) -> DataFrame:
+    """A target's rows with the columns and types that were sent, since a database may give back others.
 
-    A database may give values back in other types, so they are first read as those that were sent.
+    A value that the sent type cannot hold fails the read, for it must not pass as equal to another.
     """
-    sent = [field for field in wanted.schema if not key or field.name in key]
 
-    def as_sent(field: StructField) -> Column:
-        is_json = isinstance(field.dataType, NESTED) and isinstance(held.schema[field.name].dataType, StringType)
-        value = column(field.name)
-        return (F.from_json(value, field.dataType) if is_json else value.try_cast(field.dataType)).alias(field.name)
+    def restored(field: StructField) -> Column:
+        value, stored = column(field.name), held.schema[field.name].dataType
+        if stored.simpleString() == field.dataType.simpleString():
+            return value
+        is_json = isinstance(field.dataType, NESTED) and isinstance(stored, StringType)
+        typed = F.from_json(value, field.dataType) if is_json else value.try_cast(field.dataType)
+        fits = typed.try_cast(stored) == value if isinstance(stored, NumericType) else typed.isNotNull()
+        fault = F.raise_error(f"the target's {field.name} holds a value that is no {field.dataType.simpleString()}")
+        return F.when(value.isNull() | fits, typed).otherwise(fault).alias(field.name)
+
+    return held.select(*map(restored, sent.toNullable()))
+
 
-    present = held.select(*map(as_sent, sent))
+def missing_rows(wanted: DataFrame, held: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """The rows that a table which is partly loaded still lacks: by ``key``, or else copy by copy."""
     if not key:
-        return wanted.exceptAll(present)
-    return wanted.join(present.distinct(), list(key), "left_anti").select(*map(quoted, wanted.columns))
+        return wanted.exceptAll(as_sent(held, wanted.schema))
+    present = as_sent(held, wanted.select(*map(quoted, key)).schema).distinct()
+    return wanted.join(present, list(key), "left_anti").select(*map(quoted, wanted.columns))
 
 
 def sync_target(source: DataFrame, target: Target, table: str, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -92,12 +101,13 @@ def sync_target(source: DataFrame, target: Target, table: str, key: Sequence[str
     equals the source's in the ``values`` columns keeps that row, bookkeeping columns included.
     Returns each key of either side with its ``action`` and its ``rows_before``.
 
-    Only rows whose digests differ are joined, a folder target writes only the files that lose a row
-    again, and a table that is in order is not written at all.
+    Only rows whose digests differ are joined. A database changes only those rows, a folder target only the
+    files that lose one, and a table that is in order is not written at all.
     """
-    held = target.read(table)
-    damage = find_damage(source, held, key, values)
     keys = [quoted(name) for name in key]
+    compared = source.select(*keys, *map(quoted, values))
+    held = as_sent(target.read(table), compared.schema)
+    damage = find_damage(source, held, key, values)
     # Folding a key's rows into one before the shuffle means that no key can be hot in the join.
     found = (
         damage.rows_of(held)
@@ -115,8 +125,7 @@ def sync_target(source: DataFrame, target: Target, table: str, key: Sequence[str
     if count:
         added = changes.where("__action <> 'delete'").drop("__action", "__before")
         target.patch(table, Lookup.of(changes.where("__action <> 'insert'").select(keys)), added)
-        compared = [*keys, *map(quoted, values)]
-        require_same_rows(source.select(*compared), target.read(table).select(*compared), table)
+        require_same_rows(compared, as_sent(target.read(table), compared.schema), table)
 
     kept = source.select(keys).join(changes.select(keys), list(key), "left_anti")
     changed = changes.selectExpr(*keys, "__action AS action", "coalesce(__before, 0) AS rows_before")

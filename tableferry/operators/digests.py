@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 from operator import or_
 
@@ -49,8 +49,9 @@ class Damage:
         name = unused_name(side, "bucket")
         listed = F.broadcast(small_frame(side.sparkSession, zip(self.buckets), f"{name} bigint"))
         is_listed = F.shiftright(self.position, self.shift).eqNullSafe(F.col(name))
-        return side.where(self.coarse_filter()).join(listed, is_listed, "left_semi")
+        return side.where(self.coarse_filter).join(listed, is_listed, "left_semi")
 
+    @cached_property
     def coarse_filter(self) -> Column:
         """A few ranges of positions that cover all the buckets, by which a scan can skip files or use an index."""
         filled = sorted(bucket for bucket in self.buckets if bucket is not None)

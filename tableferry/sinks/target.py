@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.errors import MigrationError
-from tableferry.functions.columns import unused_name
+from tableferry.functions.columns import quoted, unused_name
 from tableferry.model import TableDefinition
 from tableferry.operators.joins import Lookup
 
@@ -81,3 +81,14 @@ def without_keys(rows: DataFrame, keys: Lookup) -> DataFrame:
     mark = unused_name(rows, "listed")
     marks = replace(keys, rows=keys.rows.withColumn(mark, F.lit(True)))
     return marks.join_to(rows, keys.rows.columns, "left", null_safe=True).where(F.isnull(mark)).drop(mark)
+
+
+def by_null_pattern(keys: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
+    """For each set of columns that are null together: the other columns of those keys, and that set.
+
+    A database can then match the filled ones with plain equality, for which it has indexes.
+    """
+    is_null = F.array(*[F.isnull(quoted(name)) for name in keys.columns])
+    for (pattern,) in keys.select(is_null).distinct().collect():
+        empty = [name for name, lacking in zip(keys.columns, pattern, strict=True) if lacking]
+        yield keys.where(is_null == F.lit(pattern)).drop(*empty), empty

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import STATEMENT_ERRORS
 from tableferry.functions.tolerance import ABS_1E9
-from tableferry.migration.repair import sync_target
-from tableferry.model import TableDefinition
+from tableferry.migration.repair import as_sent, sync_target
+from tableferry.model import ColumnLimits, TableDefinition
 from tableferry.operators.digests import find_damage
 from tableferry.operators.joins import Lookup
 from tableferry.operators.reconcile import diff_cells_by_key
 from tableferry.sinks.connector import ConnectorTarget
+from tableferry.sinks.jdbc import JdbcTarget
 from tableferry.sinks.key_ranges import KeyRanges
+from tableferry.sinks.sqlite import SqliteFileTarget
 from tableferry.sources.connector import Connector
+from tableferry.sources.jdbc import embedded_database
 from tests.helpers import assert_rows, bag, scanned_rows, table
 
 ROWS = 200_000
@@ -44,7 +47,7 @@ def drifted(source, target):
 def test_only_rows_near_the_damage_are_read_again_and_joined(source, drifted):
     damage = find_damage(source, drifted.read("t"), ["id"], ["text"])
     assert 200 <= damage.rows_of(source).count() == damage.rows_of(drifted.read("t")).count() < 300
-    assert scanned_rows(drifted.read("t").where(damage.coarse_filter())) <= ROWS / 10
+    assert scanned_rows(drifted.read("t").where(damage.coarse_filter)) <= ROWS / 10
     found = diff_cells_by_key(source, drifted.read("t"), ["id"], ["text"], ABS_1E9)
     assert_rows(found, source.where(DAMAGED).selectExpr("id", "'text'", "'changed' a", "1", "text t", "'changed' b"))
 
@@ -145,3 +148,25 @@ def test_a_target_without_files_of_its_own_is_repaired_too(spark, folder):
     for rows in (wanted.limit(2), wanted):
         sync_target(rows, target, "t", ["id"], ["n"])
         assert_rows(target.read("t"), rows)
+
+
+@pytest.mark.parametrize("kind", ["jdbc", "sqlite"])
+def test_a_database_is_repaired_by_deleting_and_inserting_single_rows(spark, folder, kind):
+    place = folder / "database"
+    target = JdbcTarget(embedded_database(place)) if kind == "jdbc" else SqliteFileTarget(spark, place.path)
+    schema, day = "code string, n int, day date", date(2024, 2, 29)
+    wanted = table(spark, schema, ("a", 1, day), ("a", 2, day), ("b", 1, None), ("c", 1, day))
+    held = table(spark, schema, ("a", 1, day), ("a", 2, None), *[("b", 1, None)] * 2, ("a", None, day), ("z", 9, day))
+    target.replace(TableDefinition("t", held.schema, limits={"code": ColumnLimits(max_length=9)}), held)
+    target.refill = target.replace = None
+    actions = sync_target(wanted, target, "t", ["code", "n"], ["day"])
+    assert_rows(actions.groupBy("action").count(), [("keep", 1), ("replace", 2), ("insert", 1), ("delete", 2)])
+    assert_rows(as_sent(target.read("t"), wanted.schema), wanted)
+    target.patch("t", Lookup.of(table(spark, "day date", (None,))), wanted.limit(0))
+    assert target.count("t") == 3
+
+
+@pytest.mark.parametrize("stored", ["1.5D", "'one'", "4294967297"])
+def test_a_value_is_never_rounded_into_agreeing_with_the_source(spark, stored):
+    with pytest.raises(STATEMENT_ERRORS, match="is no int"):
+        as_sent(spark.range(1).selectExpr(f"{stored} AS n"), table(spark, "n int").schema).collect()
