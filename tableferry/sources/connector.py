@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tableferry.model import Database
 from tableferry.storage import Location
@@ -21,6 +23,7 @@ class Connector:
     ``prefix`` goes before each table name: a dataset for a warehouse, a folder for a file format.
     A warehouse replaces a table itself. Files are never deleted: their replacement is written to
     ``<table>.versions/<number>``, and the latest version that is complete is the table from then on.
+    Its schema is saved with it, since CSV and JSON files hold none.
     """
 
     spark: SparkSession
@@ -30,7 +33,10 @@ class Connector:
 
     def scan(self, table: str) -> DataFrame:
         """A whole table under the source's own schema, nested columns included."""
-        return self.spark.read.format(self.format_name).options(**self.options).load(self.address(table))
+        reader = self.spark.read.format(self.format_name).options(**self.options)
+        if (version := self._current_version(table)) and (schema := (version / _PUBLISHED_FILE).read_text()):
+            reader = reader.schema(StructType.fromJson(json.loads(schema)))
+        return reader.load(version.path if version else self.prefix + table)
 
     def database(self, *tables: str) -> Database:
         return Database({table: self.scan(table) for table in tables})
@@ -41,21 +47,23 @@ class Connector:
         if mode == "overwrite" and self.holds_files:
             version = self._version_folder(table) / str(max(self._versions(table), default=0) + 1)
             writer.save(version.path)
-            (version / _PUBLISHED_FILE).write_text("")
+            (version / _PUBLISHED_FILE).write_text(rows.schema.json())
         else:
             writer.mode(mode).save(self.address(table))
 
     def address(self, table: str) -> str:
         """Where the table's current rows are."""
-        for number in sorted(self._versions(table), reverse=True) if self.holds_files else ():
-            if ((version := self._version_folder(table) / str(number)) / _PUBLISHED_FILE).exists():
-                return version.path
-        return self.prefix + table
+        return version.path if (version := self._current_version(table)) else self.prefix + table
 
     @property
     def holds_files(self) -> bool:
         return not _FILE_FORMATS.isdisjoint(self.format_name.lower().split("."))
 
+    def _current_version(self, table: str) -> Location | None:
+        numbers = sorted(self._versions(table), reverse=True) if self.holds_files else ()
+        versions = (self._version_folder(table) / str(number) for number in numbers)
+        return next((version for version in versions if (version / _PUBLISHED_FILE).exists()), None)
+
     def _version_folder(self, table: str) -> Location:
         return Location(self.spark, f"{self.prefix}{table}.versions")
 

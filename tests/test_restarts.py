@@ -40,7 +40,7 @@ def stopping(target, stops):
     return written
 
 
-@pytest.mark.parametrize("address", ["connector:orc:{}/warehouse/", "sqlite:{}/own.db"])
+@pytest.mark.parametrize("address", ["connector:json:{}/warehouse/", "sqlite:{}/own.db"])
 def test_a_stream_stopped_before_inside_and_after_a_commit_leaves_each_row_once(spark, source, tmp_path, address):
     target, work = open_target(spark, address.format(tmp_path)), str(tmp_path / "work dir")
     written = stopping(target, {1: 0, 2: 4, 3: 1, 7: 3, 9: 4})
