@@ -35,7 +35,8 @@ def key_collisions(
         .agg(F.min(F.struct("first", "spelling"))["spelling"].alias("kept"), F.count("*").alias("spellings"))
         .where("spellings > 1")
     )
-    return contested.join_to(spellings, compared, "inner").select("spelling", "row_count", "kept", "spellings")
+    found = contested.join_to(spellings if contested.row_count else spellings.limit(0), compared, "inner")
+    return found.select("spelling", "row_count", "kept", "spellings")
 
 
 def resolve_references(child: DataFrame, parent: DataFrame, key: ForeignKey, collation: Collation) -> DataFrame:
