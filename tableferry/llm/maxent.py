@@ -97,7 +97,10 @@ def _contexts(words: np.ndarray, bounds: np.ndarray, features: Sequence[Sequence
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """``priors`` has a row for the classes and then one per class. Each feature owns a part of ``weights``."""
+    """``priors`` has a row for the classes and then one per class. Each feature owns a part of ``weights``.
+
+    ``visits`` counts how often each row of weights has been trained.
+    """
 
     priors: np.ndarray
     weights: np.ndarray
