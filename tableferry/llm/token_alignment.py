@@ -2,7 +2,7 @@
 
 A token of A and one of B are *linked* if their bytes overlap. Where both end on the same byte the text is cut,
 and the tokens between two cuts are a *group*. Texts are encoded once and kept as packed ids; everything else is
-merged from those inside tasks, so no text and no token is shuffled, only counts of id pairs.
+merged from those inside tasks, so no token is shuffled, only counts of id pairs.
 """
 
 from __future__ import annotations
@@ -143,6 +143,9 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str) -> Alignment:
     encoder = broadcast(spark, JointEncoder(tokenizers))
     ids = over_texts(lambda texts: _packed(texts, encoder.value), "a binary, b binary", piece_bytes=_TEXT_BYTES_AT_ONCE)
     texts = docs.select("doc_id", F.try_validate_utf8(F.col("text").cast("string")).alias("text"))
+    # Encoding costs far more than moving a text, so an input in few parts is first dealt out to all cores.
+    if texts.rdd.getNumPartitions() < (cores := spark.sparkContext.defaultParallelism):
+        texts = texts.repartition(cores)
     rows = texts.select("doc_id", ids.alias("ids")).select("doc_id", "ids.*")
     encoded = saved(rows.withColumn("row", F.monotonically_increasing_id()), "aligned-ids", compression="zstd")
     token_bytes = tuple(byte_lengths(tokenizer.spellings) for tokenizer in tokenizers)
