@@ -18,14 +18,28 @@ from tableferry.storage import Location, shared_folder
 
 DEFAULT_WORKERS = 8
 
+_MAX_ESTIMATE = 2**256
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    A checkpoint inherits its plan's estimated size, which for a join is the product of both sides. In a loop the
+    digits of that number would double in every pass, so an estimate that has lost all meaning is dropped.
+    """
+    shared_folder(spark := rows.sparkSession)
+    saved = rows.checkpoint()
+    if planned_bytes(rows) <= _MAX_ESTIMATE:
+        return saved
+    return DataFrame(spark._jsparkSession.createDataFrame(saved._jdf.rdd(), saved._jdf.schema()), spark)
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """The size by which the optimizer chooses a join strategy."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

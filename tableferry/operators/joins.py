@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.execution import measured_checkpoint
+from tableferry.execution import measured_checkpoint, planned_bytes
 from tableferry.functions.columns import column, quoted, unused_name
 
 MIN_PIECE_ROWS = 20_000
@@ -82,7 +82,7 @@ def spread_join(
     """
     many, few = with_common_key_types(many, few, keys)
     is_collated = any(kind.startswith("string collate") for name, kind in many.dtypes if name in keys)
-    if is_collated or (how in ("inner", "left") and _planned_bytes(few) <= _broadcast_limit(many.sparkSession)):
+    if is_collated or (how in ("inner", "left") and planned_bytes(few) <= _broadcast_limit(many.sparkSession)):
         return _join(many, few, keys, how, null_safe)
     pieces_by_key = hot_keys(many, keys, min_piece_rows)
     if not pieces_by_key:
@@ -159,11 +159,6 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null
     return joined.drop(*aliases.values())
 
 
-def _planned_bytes(rows: DataFrame) -> int:
-    """The size by which the optimizer chooses a join strategy."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
