@@ -1,55 +1,112 @@
-"""The nodes of a directed graph that paths of any length lead to, by pointer doubling."""
+"""The nodes of a directed graph that paths of any length lead to, by pointer doubling and path contraction.
+
+Edges run from ``node`` to ``next``. Each has a ``kind``, a small number from 0, such as which of a row's foreign keys
+it stands for. A search crosses one edge per pass, and after each pass two sorts of short cuts join the edges:
+
+* For every kind, each node points back along its edge of that kind, or else along the next kind that it has, and
+  these pointers are doubled. That shortens a long stretch of one kind, however much else is linked to it.
+* Edges into dead ends are set aside, and an edge into a node with a single way on is carried past that node (Miller
+  and Reif, "Parallel Tree Contraction and Its Application", 1985). That shortens any tree, whatever its kinds.
+
+Either way, ``n`` edges are crossed in a number of passes that grows with ``log n``. Short cuts only restate paths, so
+they never change a result, and each pass adds at most one per edge and one per node and kind.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.execution import measured_checkpoint
+from tableferry.execution import measured_checkpoint, run_together, union_all
 from tableferry.operators.joins import Lookup
 
+_PATH = ["node", "next", "steps"]
+
 
 class Reach(NamedTuple):
-    """The distinct values of ``node`` that were reached, with ``reached`` at 1, and the passes that it took."""
+    """One row for each ``node`` that was reached, and the passes that it took."""
 
     nodes: Lookup
     passes: int
 
 
 def reachable(starts: Lookup, edges: DataFrame) -> Reach:
-    """``starts``, shaped like the result, and all that follows from them along ``edges`` from ``node`` to ``next``.
-
-    Each edge has a ``kind``, a small number from 0, such as which of a row's foreign keys it stands for. For
-    every kind, each node points back along its edge of that kind, or else along the next kind that it has.
-    After each pass the pointers are doubled and join the edges as short cuts. A stretch of ``n`` edges that one
-    kind's pointers follow is thus crossed in about ``log2(n)`` passes, and any other edge in one. Short cuts only
-    restate paths, so kinds never change the result, and each pass adds at most one per node and kind.
-    """
-    edges, seen = measured_checkpoint(edges, last_kind=F.max("kind"))
-    reached, known, pointers = starts, edges.select("node", "next"), None
+    """``starts``, which are distinct values of ``node`` with ``reached`` at 1, and all that follows from them."""
+    reached, graphs = starts, _with_short_cuts(edges)
     for passes in count(1):
-        found = reached.join_to(known, ["node"], "inner").selectExpr("next AS node", "reached")
+        found = reached.join_to(next(graphs).drop("steps"), ["node"], "inner").selectExpr("next AS node", "reached")
         grown = Lookup.of(found.unionByName(reached.rows).distinct())
         if grown.row_count == reached.row_count:
             return Reach(reached, passes)
-        reached, pointers = grown, pointers or _first_pointers(edges, seen["last_kind"] + 1)
-        if pointers.row_count:
-            pointers = _doubled(pointers)
-            known = known.unionByName(pointers.rows.drop("kind")).coalesce(edges.rdd.getNumPartitions())
+        reached = grown
+
+
+def nearest_origins(starts: DataFrame, edges: DataFrame) -> Reach:
+    """Each ``node`` that can be reached, with the fewest ``steps`` from a start and the ``origin`` of that start.
+
+    ``starts`` has ``node`` and ``origin``, a label of any type that sorts. Of equally near origins, the least wins.
+    """
+    graphs = _with_short_cuts(edges)
+    nearest = Lookup.of(starts.groupBy("node").agg(F.expr("0L AS steps"), F.min("origin").alias("origin")))
+    for passes in count(1):
+        offers = nearest.join_to(next(graphs).withColumnRenamed("steps", "further"), ["node"], "inner")
+        both = nearest.rows.selectExpr("node", "steps", "origin", "false AS is_new").union(
+            offers.selectExpr("next", "steps + further", "origin", "true")
+        )
+        best = both.groupBy("node").agg(F.min(F.struct("steps", "origin", "is_new")).alias("best"))
+        judged = Lookup.of(best.select("node", "best.*"))
+        if judged.row_count == nearest.row_count and judged.rows.where("is_new").isEmpty():
+            return Reach(nearest, passes)
+        nearest = replace(judged, rows=judged.rows.drop("is_new"))
+
+
+def _with_short_cuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """The graph for each pass: the edges and all short cuts so far, with the ``steps`` that each stands for."""
+    edges, seen = measured_checkpoint(edges.where("node <> next"), last_kind=F.max("kind"), edges=F.count("*"))
+    known = spine = edges.selectExpr("node", "next", "1L AS steps")
+    yield known
+    # Short cuts around a ring would grow for ever, but no search needs one that is longer than all edges together.
+    pointers, longest = _first_pointers(edges, seen["last_kind"] + 1), seen["edges"]
+    while True:
+        steps = partial(_doubled, pointers, longest), partial(_contracted, spine, longest)
+        pointers, spine = run_together(edges.sparkSession, *steps)
+        added = [pointers.rows] if spine is None else [pointers.rows, spine.where("is_new")]
+        known = union_all([known, *[rows.select(_PATH) for rows in added]]).coalesce(edges.rdd.getNumPartitions())
+        yield known
 
 
 def _first_pointers(edges: DataFrame, kinds: int) -> Lookup:
     offers = edges.selectExpr("node", "next", "kind AS own", f"explode(sequence(0, {kinds - 1})) AS kind")
     nearest = F.min(F.struct(F.pmod(F.col("own") - F.col("kind"), F.lit(kinds)), "node"))["node"]
-    return Lookup.of(offers.where("node <> next").groupBy("next", "kind").agg(nearest.alias("node")))
+    return Lookup.of(offers.groupBy("next", "kind").agg(nearest.alias("node"), F.expr("1L AS steps")))
 
 
-def _doubled(pointers: Lookup) -> Lookup:
+def _doubled(pointers: Lookup, longest: int) -> Lookup:
     """A pointer ends when it runs off the start of its chain, or comes back to its own node."""
+    if not pointers.row_count:
+        return pointers
     earlier = replace(pointers, rows=pointers.rows.selectExpr("node", "next AS middle", "kind"))
-    joined = earlier.join_to(pointers.rows.selectExpr("node AS middle", "next", "kind"), ["middle", "kind"], "inner")
-    return Lookup.of(joined.where("node <> next").drop("middle"))
+    later = pointers.rows.selectExpr("node AS middle", "next", "kind", "2 * steps AS steps")
+    joined = earlier.join_to(later, ["middle", "kind"], "inner")
+    return Lookup.of(joined.where(f"node <> next AND steps <= {longest}").drop("middle"))
+
+
+def _contracted(spine: DataFrame | None, longest: int) -> DataFrame | None:
+    """What is left of some paths after one contraction, or None if nothing is. Those that grew are ``is_new``."""
+    if spine is None:
+        return None
+    only_way = F.when(F.min("next") == F.max("next"), F.min(F.struct("next", "steps")))
+    ways_on = Lookup.of(spine.groupBy(F.col("node").alias("next")).agg(only_way.alias("way")))
+    carried = ways_on.join_to(spine.select(_PATH), ["next"], "inner").selectExpr(
+        "node", "nvl(way.next, next) AS next", "steps + nvl(way.steps, 0) AS steps", "isnotnull(way) AS is_new"
+    )
+    paths = carried.where(f"node <> next AND steps <= {longest}").groupBy("node", "next")
+    shortest = paths.agg(F.min("steps").alias("steps"), F.bool_or("is_new").alias("is_new"))
+    left, seen = measured_checkpoint(shortest, paths=F.count("*"))
+    return left if seen["paths"] else None

@@ -7,11 +7,12 @@ from collections import defaultdict
 
 import pytest
 
+from tableferry.execution import checkpoint, planned_bytes
 from tableferry.migration import integrity
 from tableferry.migration.linked import migrate_linked
 from tableferry.model import Database, ForeignKey, TableSpec
 from tableferry.operators.joins import Lookup
-from tableferry.operators.reachability import reachable
+from tableferry.operators.reachability import nearest_origins, reachable
 from tableferry.session import session_settings
 from tests.helpers import assert_rows, table
 
@@ -51,6 +52,40 @@ def test_any_graph_gives_what_a_walk_gives_without_a_broadcast(spark, spread_out
     passes_to_reach(spark, [3, 200, 1003], edges + rings + edges[:20])
 
 
+def test_a_chain_that_keeps_changing_its_key_and_sprouts_branches_is_contracted(spark):
+    draw, edges = random.Random(2), [(-1, -2, 0), (-2, -3, 0), (-3, -1, 0)]
+    for node in range(1, 2000):
+        kind, twig = draw.randrange(2), 10_000 + 2 * node
+        # Each row's other key leads to a sound ring, so no pointer of one kind stays on the chain.
+        edges += [(node - 1, node, kind), (-1, node, 1 - kind), (node, twig, 0), (twig, twig + 1, 1)]
+    assert passes_to_reach(spark, [0], edges) <= 18
+
+
+def test_nearest_origins_are_those_of_a_breadth_first_walk(spark, spread_out):
+    draw = random.Random(3)
+    ends = [(node, kind) for node in range(300) for kind in (0, 1) if draw.random() < 0.75]
+    edges = [(max(0, node + draw.randint(-9, 2)), node, kind) for node, kind in ends]
+    edges += [(1000 + node, 1000 + (node + 1) % 21, 1) for node in range(21)]
+    starts = [(3, "c"), (3, "d"), (4, "b"), (150, "e"), (151, "a"), (1000, "z"), (1013, "y"), (5000, "alone")]
+    expected, level, steps = {}, starts, 0
+    while level:
+        found = {node: origin for node, origin in sorted(level, reverse=True) if node not in expected}
+        expected |= {node: (node, steps, origin) for node, origin in found.items()}
+        level, steps = [(after, found[node]) for node, after, _ in edges if node in found], steps + 1
+    graph = table(spark, "node bigint, next bigint, kind int", *edges)
+    reach = nearest_origins(table(spark, "node bigint, origin string", *starts), graph)
+    assert_rows(reach.nodes.rows, list(expected.values()))
+    assert reach.passes < steps
+
+
+def test_size_estimates_stay_small_over_many_passes_of_self_joins(spark):
+    rows = table(spark, "node bigint", (1,), (2,))
+    for _ in range(12):
+        rows = checkpoint(rows.join(rows.select("node"), "node"))
+    assert planned_bytes(rows) < 2**512
+    assert_rows(rows, [(1,), (2,)])
+
+
 def test_sound_chains_and_an_empty_graph_cost_one_pass(spark):
     assert passes_to_reach(spark, [-1], [(node, node + 1, 0) for node in range(5000)]) == 1
     assert passes_to_reach(spark, [-1], []) == 1
