@@ -10,6 +10,7 @@ from tableferry.migration.linked import migrate_linked
 from tableferry.migration.migrate import migrate, replay
 from tableferry.migration.refine import refine_migration
 from tableferry.migration.repair import sync_target
+from tableferry.migration.root_causes import trace_rejections
 from tableferry.model import Database, ForeignKey, TableSpec
 from tableferry.operators.minimal_keys import minimal_keys
 from tableferry.session import get_session
@@ -38,6 +39,7 @@ __all__ = [
     "replay",
     "stream_database",
     "sync_target",
+    "trace_rejections",
     "validate_workload",
 ]
 

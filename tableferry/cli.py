@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.endpoints import open_engine, open_source, open_target
 from tableferry.engines import MYSQL
 from tableferry.errors import MigrationError
-from tableferry.execution import labelled, run_each, union_all
+from tableferry.execution import labelled, run_each, stage, union_all
 from tableferry.functions.collations import COLLATIONS
 from tableferry.migration.direct_copy import copy_database
 from tableferry.migration.ledger import Ledger
@@ -20,6 +20,7 @@ from tableferry.migration.loading import load_report
 from tableferry.migration.migrate import migrate, replay
 from tableferry.migration.refine import refine_migration
 from tableferry.migration.repair import sync_target
+from tableferry.migration.root_causes import trace_rejections
 from tableferry.model import Database, TableSpec
 from tableferry.operators.minimal_keys import key_report
 from tableferry.plans.routes import ROUTES
@@ -69,6 +70,9 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> bool:
         source = open_snapshot(spark, options.source.split(":", 1)[1]) if as_it_is else _source(spark, options)
         migration = migrate(options.route, source, *places, **settings, ledger=_ledger(spark, options))
     print(f"migration folder: {migration.folder.path}")
+    if options.root_causes:
+        causes = stage(trace_rejections(migration).summary(), migration.folder / "root_causes")
+        causes.sort(causes.rows_lost.desc(), "root_table", "root_key").show(truncate=False)
     return _show(migration.report())
 
 
@@ -179,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--specs", *readers, help="a JSON file with keys and column kinds per table")
     option("--snapshot-format", _export, _migrate, default="csv", choices=[*CSV_FORMATS, "parquet"])
     option("--refine", _migrate, action="store_true", help="infer types and revise the plan until every row loads")
+    option("--root-causes", _migrate, action="store_true", help="save the faults that cost other rows; show the worst")
     option("--ledger", _migrate, _replay, help="a folder that records verified tables, so that a rerun skips them")
     option("--collation", _migrate, _copy, choices=COLLATIONS, help="how the target compares text keys")
     option("--batch-rows", _stream, type=int, default=BATCH_ROWS, help="rows between two points of restart")

@@ -14,10 +14,10 @@ from tableferry.execution import DEFAULT_WORKERS, labelled, run_each, small_fram
 from tableferry.functions.columns import columns_of_type
 from tableferry.jobs.estate import SCHOOL_TABLES, SPECS, STAFF_SPECS, Workspace, database
 from tableferry.language_model import LanguageModel, replaying
-from tableferry.migration import direct_copy
+from tableferry.migration import direct_copy, root_causes
 from tableferry.migration.hops import column_drift, migrate_through
 from tableferry.migration.linked import migrate_linked, row_outcomes
-from tableferry.migration.migrate import migrate, replay
+from tableferry.migration.migrate import Migration, migrate, replay
 from tableferry.migration.refine import HISTORY_COLUMNS, NoPlanPassed, refine_migration
 from tableferry.model import Database
 from tableferry.operators.profiling import profile_tables
@@ -36,6 +36,7 @@ _ROSTER_KINDS = {
     "updated_at": "timestamp",
     "extras": "json",
 }
+_STAFF_KEYS = {"staff": ("staff_id AS key_1", "0L AS key_2"), "teams": ("district_id AS key_1", "team_no AS key_2")}
 
 
 def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,17 +179,27 @@ def refine_migration_plan(spark: SparkSession, data_dir: str, model: LanguageMod
 
 def migrate_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the staff and their teams, which refer to each other, and say what became of every row."""
-    work = Workspace.create(spark, "migration")
-    source = Database(read_tables(spark, data_dir, *STAFF_SPECS), STAFF_SPECS)
-    migration = migrate_linked(source, work.target(), work.path())
-    keys = {"staff": ("staff_id", "0L"), "teams": ("district_id", "team_no")}
+    migration = _migrate_staff(spark, data_dir)
 
     def outcomes(table: str) -> DataFrame:
-        first, second = keys[table]
-        judged = row_outcomes(migration, table).selectExpr(f"{first} AS key_1", f"{second} AS key_2", "outcome")
-        return labelled(judged, table_name=table)
+        return labelled(row_outcomes(migration, table).selectExpr(*_STAFF_KEYS[table], "outcome"), table_name=table)
+
+    return union_all(run_each(spark, outcomes, _STAFF_KEYS))
+
+
+def trace_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the staff and their teams, and name for every row set aside the missing parent that began it."""
+    causes = root_causes.trace_rejections(_migrate_staff(spark, data_dir))
+    return union_all(
+        labelled(causes.rows(table).selectExpr(*key, f"{root_causes.ROOT_CAUSE}.*"), table_name=table)
+        for table, key in _STAFF_KEYS.items()
+    )
+
 
-    return union_all(run_each(spark, outcomes, keys))
+def _migrate_staff(spark: SparkSession, data_dir: str) -> Migration:
+    work = Workspace.create(spark, "migration")
+    source = Database(read_tables(spark, data_dir, *STAFF_SPECS), STAFF_SPECS)
+    return migrate_linked(source, work.target(), work.path())
 
 
 def _roster(spark: SparkSession, data_dir: str, *typed: str, primary_key: tuple[str, ...] = ()) -> Database:

@@ -149,15 +149,17 @@ SELECT hop, column_name, count(present) AS row_count, count(present) FILTER (cel
 FROM hops GROUP BY hop, column_name
 """
 
-MIGRATE_LINKED_TABLES = """
-WITH RECURSIVE everyone (table_name, key_1, key_2) AS (
+_STAFF_LINKS = """everyone (table_name, key_1, key_2) AS (
     SELECT 'staff', staff_id, 0::BIGINT FROM staff UNION ALL SELECT 'teams', district_id, team_no FROM teams
 ),
 links (child, child_1, child_2, table_name, key_1, key_2) AS (
     SELECT 'staff', staff_id, 0::BIGINT, 'teams', district_id, team_no FROM staff
     UNION ALL SELECT 'staff', staff_id, 0, 'staff', mentor_id, 0 FROM staff
     UNION ALL SELECT 'teams', district_id, team_no, 'staff', lead_id, 0 FROM teams
-),
+)"""
+
+MIGRATE_LINKED_TABLES = f"""
+WITH RECURSIVE {_STAFF_LINKS},
 orphans (table_name, key_1, key_2, is_orphan) AS (
     SELECT DISTINCT child, child_1, child_2, true FROM links ANTI JOIN everyone USING (table_name, key_1, key_2)
     WHERE key_1 IS NOT NULL AND key_2 IS NOT NULL
@@ -169,3 +171,20 @@ SELECT table_name, key_1, key_2,
     CASE WHEN is_orphan THEN 'orphan' WHEN is_lost THEN 'parent_rejected' ELSE 'loaded' END AS outcome
 FROM everyone LEFT JOIN orphans USING (table_name, key_1, key_2) LEFT JOIN lost USING (table_name, key_1, key_2)
 """
+
+TRACE_REJECTIONS = f"""
+WITH RECURSIVE {_STAFF_LINKS},
+traced (table_name, key_1, key_2, root, steps) USING KEY (table_name, key_1, key_2) AS (
+    SELECT child, child_1, child_2,
+        min([table_name, concat_ws(',', key_1, CASE WHEN table_name = 'teams' THEN key_2 END)]), 1::BIGINT
+    FROM links ANTI JOIN everyone USING (table_name, key_1, key_2)
+    WHERE key_1 IS NOT NULL AND key_2 IS NOT NULL
+    GROUP BY child, child_1, child_2
+    UNION ALL
+    SELECT child, child_1, child_2, min(root), min(steps) + 1
+    FROM links JOIN traced USING (table_name, key_1, key_2)
+    ANTI JOIN recurring.traced AS seen ON seen.table_name = child AND seen.key_1 = child_1 AND seen.key_2 = child_2
+    GROUP BY child, child_1, child_2
+)
+SELECT table_name, key_1, key_2, root[1] AS root_table, root[2] AS root_key, 'absent' AS root_reason, steps FROM traced
+"""

@@ -25,8 +25,9 @@ def run(spark, tmp_path):
 
 def test_migrate_replay_and_validate(spark, run, tmp_path):
     ends = "--source sqlite:HERE/shops.db --target folder:HERE/one"
-    assert run(f"migrate --route sqlite_to_pg {ends} --work-dir HERE/work") == 0
+    assert run(f"migrate --route sqlite_to_pg {ends} --work-dir HERE/work --root-causes") == 0
     (folder,) = (tmp_path / "work").iterdir()
+    assert_rows(spark.read.parquet(str(folder / "root_causes")), [])
     assert run(f"replay --migration-dir HERE/work/{folder.name} --target folder:HERE/two") == 0
     assert_rows(FolderTarget(spark, str(tmp_path / "two")).read("shops"), [("0040", date(1999, 12, 31), 3)])
 
