@@ -244,7 +244,7 @@ def _trained(
 def _train_copy(
     batches: Iterable[pa.RecordBatch], start: MaxEnt, tree: WordTree, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    copy, random = replace(start, weights=start.weights.copy(), visits=start.visits.copy()), np.random.default_rng(seed)
+    copy, random = start.copy(), np.random.default_rng(seed)
     for piece in pieces(batches, _LEAF_BYTES_AT_ONCE):
         copy.learn(Examples.of_leaves(*_leaves(piece, tree), tree), random)
     yield from changes(start, copy, TaskContext.get().partitionId())
@@ -253,13 +253,14 @@ def _train_copy(
 def _scores(batches: Iterable[pa.RecordBatch], tree: WordTree, maxent: MaxEnt, total: int) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, _LEAF_BYTES_AT_ONCE):
         leaves, bounds = _leaves(piece, tree)
-        counts, logs = tree.counts(leaves), maxent.log_probabilities(Examples.of_leaves(leaves, bounds, tree))
+        examples = Examples.of_leaves(leaves, bounds, tree)
+        counts, logs = tree.counts(examples.paths.leaves), maxent.log_probabilities(examples)
         yield pa.record_batch(
             {
                 "doc_id": piece["doc_id"],
                 "n_tokens": np.diff(bounds),
-                "n_known": row_sums(counts > 0, bounds, np.int64),
-                "base_score": row_sums(np.log10((counts + 1) / total), bounds),
+                "n_known": row_sums((counts > 0).take(examples.codes), bounds, np.int64),
+                "base_score": row_sums(np.log10((counts + 1) / total).take(examples.codes), bounds),
                 "score": row_sums(logs, bounds) / math.log(10),
             }
         )

@@ -22,7 +22,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
-from tableferry.llm.arrays import owners_of, ranges
+from tableferry.llm.arrays import ranges
 from tableferry.llm.word_tree import Paths, WordTree
 
 # How far back the words of each feature lie: the bigram, the trigram, and bigrams that skip one or two words.
@@ -36,10 +36,12 @@ UNIT = 1024
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CLASS_MULTIPLIER = np.uint32(0x85EBCA6B)
 _BATCH_TOKENS = 4096
+_TILE_DECISIONS = 2048
 _LEARNING_RATE = 0.15
 _PATIENCE = 50.0
 _MAX_MOVE = 1.0
 _LANES = 4
+_CACHE_LINE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class Examples:
     @classmethod
     def of(cls, words: np.ndarray, slots: np.ndarray, bounds: np.ndarray) -> Examples:
         """``words`` are positive numbers; 0 stands for whatever lies before the start of a text."""
-        return cls(_contexts(words, bounds, FEATURES), slots.astype(np.int32))
+        return cls(_contexts(bounds, (words, FEATURES)), slots.astype(np.int32))
 
     @classmethod
     def of_leaves(cls, leaves: np.ndarray, bounds: np.ndarray, tree: WordTree) -> Examples:
@@ -67,9 +69,9 @@ class Examples:
         ranks = np.empty(len(order), np.int32)
         ranks[order] = np.arange(len(order))
         distinct, codes = coded.dictionary.to_numpy()[order], ranks.take(coded.indices.to_numpy())
-        plain = cls.of(leaves + 1, tree.slots(distinct)[codes], bounds)
-        contexts = np.vstack((plain.contexts, _contexts(plain.slots + 1, bounds, BACK_OFFS)))
-        return cls(contexts, plain.slots, codes, tree.paths(distinct))
+        slots = tree.slots(distinct).astype(np.int32).take(codes)
+        contexts = _contexts(bounds, (leaves + 1, FEATURES), (slots + 1, BACK_OFFS))
+        return cls(contexts, slots, codes, tree.paths(distinct))
 
     def shuffled(self, random: np.random.Generator) -> Examples:
         order = random.permutation(len(self.slots))
@@ -84,12 +86,19 @@ class Examples:
         return Examples(pick(self.contexts), pick(self.slots), codes, self.paths)
 
 
-def _contexts(words: np.ndarray, bounds: np.ndarray, features: Sequence[Sequence[int]]) -> np.ndarray:
-    depth = np.arange(len(words)) - bounds[owners_of(bounds)]
-    contexts = np.zeros((len(features), len(words)), np.uint32)
-    for hashes, distances in zip(contexts, features, strict=True):
-        for distance in distances:
-            hashes += np.roll(words.astype(np.uint32), distance) * (depth >= distance)
+def _contexts(bounds: np.ndarray, *views: tuple[np.ndarray, Sequence[Sequence[int]]]) -> np.ndarray:
+    """A row of hashes per feature. A view has a number for every token, and the features that use those numbers."""
+    starts, inputs = bounds[bounds < bounds[-1]], []
+    for numbers, features in views:
+        earlier = [numbers.astype(np.uint32)]
+        for _ in range(max(map(max, features))):
+            earlier.append(np.roll(earlier[-1], 1))
+            earlier[-1][starts] = 0
+        inputs += [[earlier[distance] for distance in distances] for distances in features]
+    contexts = np.zeros((len(inputs), bounds[-1]), np.uint32)
+    for hashes, parts in zip(contexts, inputs, strict=True):
+        for part in parts:
+            hashes += part
             hashes *= _MULTIPLIER
             hashes ^= hashes >> np.uint32(15)
     return contexts
@@ -117,6 +126,13 @@ class MaxEnt:
         rows = features << hash_bits
         return cls(priors, np.zeros((rows, width), np.int16), np.zeros(rows, np.uint32))
 
+    def copy(self) -> MaxEnt:
+        """A model to train apart from this one, laid out so that no row of weights spans two cache lines."""
+        memory = np.empty(self.weights.nbytes + _CACHE_LINE_BYTES, np.uint8)
+        weights = np.ndarray(self.weights.shape, np.int16, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
+        weights[:] = self.weights
+        return MaxEnt(self.priors, weights, self.visits.astype(np.uint32))
+
     def __reduce__(self) -> tuple:
         """Every executor keeps a broadcast on disk, so weights travel compressed."""
         arrays = self.weights.astype("<i2"), self.visits.astype("<u4")
@@ -149,12 +165,11 @@ class MaxEnt:
                 if len(noise) < len(errors):
                     # No step is as large as a unit, so with one added all are positive, and casting rounds them down.
                     noise = UNIT + random.random((2 * len(errors), errors.shape[1]), np.float32)
-                scales, moves = -UNIT / totals, np.empty_like(errors)
-                for own in rows:
-                    np.multiply(errors, (scales * _step_sizes(visits, own))[:, None], out=moves)
-                    moves += noise[random.integers(len(noise) - len(moves) + 1) :][: len(moves)]
-                    packed = moves.astype(np.uint16).view(np.uint64)
-                    _add_rows(words, own, np.subtract(packed, _in_each_lane(UNIT), out=packed))
+                scales = np.array([_step_sizes(visits, own) for own in rows]) * (-UNIT / totals)
+                noises = [noise[random.integers(len(noise) - len(errors) + 1) :][: len(errors)] for _ in rows]
+                for tile in _tiles(len(errors)):
+                    for own, scale, own_noise in zip(rows, scales, noises, strict=True):
+                        _add_rows(words, own[tile], _rounded_moves(errors[tile], scale[tile], own_noise[tile]))
 
     @cached_property
     def _exponentials(self) -> np.ndarray:
@@ -162,10 +177,11 @@ class MaxEnt:
 
     def _odds(self, priors: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The softmax of each decision before it is normalised, written over ``priors``."""
-        sums = self.weights.take(rows[0], axis=0)
-        for of_feature in rows[1:]:
-            sums += self.weights.take(of_feature, axis=0)
-        priors *= self._exponentials.take(sums.view(np.uint16))
+        for tile in _tiles(len(priors)):
+            sums = self.weights.take(rows[0, tile], axis=0)
+            for of_feature in rows[1:]:
+                sums += self.weights.take(of_feature[tile], axis=0)
+            priors[tile] *= self._exponentials.take(sums.view(np.uint16))
         return priors
 
     def _decisions(self, batch: Examples) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -196,7 +212,7 @@ class MaxEnt:
 
 
 def _in_each_lane(value: int) -> np.uint64:
-    return np.uint64(sum(value << 16 * lane for lane in range(_LANES)))
+    return np.uint64(value * 0x0001_0001_0001_0001)
 
 
 @contextmanager
@@ -217,8 +233,26 @@ def _step_sizes(visits: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Count a visit to each of the rows, and return how far each visit may move its row."""
     before = visits.take(rows)
     np.add.at(visits, rows, np.uint32(1))
-    rates = _LEARNING_RATE * _PATIENCE**0.5 / np.sqrt(_PATIENCE + before.astype(np.float32))
-    return np.minimum(rates, _MAX_MOVE / (visits.take(rows) - before).astype(np.float32))
+    crowds = (visits.take(rows) - before).view(np.int32).astype(np.float32)
+    rates = before.astype(np.float32)
+    rates += _PATIENCE
+    np.divide(_LEARNING_RATE * _PATIENCE**0.5, np.sqrt(rates, out=rates), out=rates)
+    return np.minimum(rates, np.divide(_MAX_MOVE, crowds, out=crowds), out=rates)
+
+
+def _tiles(decisions: int) -> Iterator[slice]:
+    """Runs of a batch's decisions whose working arrays stay in a core's own cache."""
+    return (slice(start, start + _TILE_DECISIONS) for start in range(0, decisions, _TILE_DECISIONS))
+
+
+def _rounded_moves(errors: np.ndarray, scales: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """Each row of errors times its scale, in words of four weights."""
+    # Repeating a factor is quicker than broadcasting it over such short rows.
+    moves = scales.repeat(errors.shape[1]).reshape(errors.shape)
+    moves *= errors
+    moves += noise
+    packed = moves.astype(np.uint16).view(np.uint64)
+    return np.subtract(packed, _in_each_lane(UNIT), out=packed)
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
@@ -230,4 +264,4 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
 def _unpacked(priors: np.ndarray, weights: bytes, visits: bytes, rows: int, width: int) -> MaxEnt:
     units = np.frombuffer(pa.decompress(weights, 2 * rows * width, "zstd"), "<i2").reshape(rows, width)
     counts = np.frombuffer(pa.decompress(visits, 4 * rows, "zstd"), "<u4")
-    return MaxEnt(priors, units.astype(np.int16), counts.astype(np.uint32))
+    return MaxEnt(priors, units, counts).copy()

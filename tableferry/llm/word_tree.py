@@ -18,11 +18,12 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Paths:
-    """The steps from their slots to some words. Word ``i`` has those from ``bounds[i]`` up to ``bounds[i + 1]``.
+    """The steps from their slots to some ``leaves``. Leaf ``i`` has those from ``bounds[i]`` up to ``bounds[i + 1]``.
 
     A step takes one of the ``branches`` of one of the ``nodes``, which index ``hashes`` and the ``priors``.
     """
 
+    leaves: np.ndarray
     bounds: np.ndarray
     nodes: np.ndarray
     branches: np.ndarray
@@ -75,14 +76,14 @@ class WordTree:
             hashes = ((ends[:, 0] * _MULTIPLIER + ends[:, 1]) * _MULTIPLIER >> np.uint64(32)).astype(np.uint32)
             masses = np.maximum(np.diff(self._mass_before(cuts)), 1e-12).astype(np.float32)
             nodes = np.cumsum(firsts) - 1
-            branches = (cuts.take(nodes, axis=0) > leaves[words, None]).argmax(axis=1) - 1
-            places = nodes * (self.width + 1) + branches
+            places = rows_at(cuts.ravel(), leaves[words])
+            branches = places - nodes * (self.width + 1)
             levels.append((words, known + nodes, branches, hashes, masses / masses.sum(axis=1, keepdims=True)))
             low, high, known = cuts.take(places), cuts.take(places + 1), known + len(cuts)
         words, nodes, branches, hashes, priors = map(np.concatenate, zip(*levels, strict=True))
         order = np.argsort(words, kind="stable")
         bounds = bounds_of(np.bincount(words, minlength=len(leaves)))
-        return Paths(bounds, nodes[order], branches[order], hashes, priors)
+        return Paths(leaves, bounds, nodes[order], branches[order], hashes, priors)
 
     def _cuts(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """The bounds of each range's parts. Only a range of fewer than ``width`` leaves has empty ones."""
