@@ -77,7 +77,7 @@ def trace_rejections(migration: Migration) -> RootCauses:
     starts += [values.rows.select("__lost.*") for values in lost.values()]
     edges = [small_frame(spark, [], "node string, next string, kind int")]
     for table, columns in dict.fromkeys((key.parent, key.parent_columns) for _, key in links):
-        rows = migration.conversion.quarantine(table)
+        rows = _rejected_parents(migration, table, columns)
         parts = _printed(F.struct(*map(quoted, columns)), rows.select(*map(quoted, columns)).schema)
         own = _node(table, columns, parts)
         faulty, dependent = rows.where(_own_fault().isNotNull()), rows.where(_own_fault().isNull())
@@ -92,15 +92,23 @@ def trace_rejections(migration: Migration) -> RootCauses:
 
 def _lost_values(migration: Migration, child: str, key: ForeignKey) -> Lookup:
     """A value stands for the quarantined parent that it finds. If it finds none, it is an origin itself."""
-    quarantine, collation = migration.conversion.quarantine, migration.plan.key_collation
-    unloaded = check_foreign_key(quarantine(child), migration.target.read(key.parent), key, collation)
-    found = resolve_references(unloaded, quarantine(key.parent), key, collation)
+    rejected, collation = migration.conversion.quarantine(child), migration.plan.key_collation
+    unloaded = check_foreign_key(rejected, migration.target.read(key.parent), key, collation)
+    found = resolve_references(unloaded, _rejected_parents(migration, key.parent, key.parent_columns), key, collation)
     spelled, held = (_printed(F.col(name), found.schema[name].dataType) for name in ("spelling", "parent"))
     node = F.coalesce(*[_node(key.parent, key.parent_columns, parts) for parts in (held, spelled)])
     origin = F.when(F.isnull("parent"), _origin(key.parent, spelled, F.lit(_ABSENT)))
     return Lookup.of(found.select("spelling.*", F.struct(node.alias("node"), origin.alias("origin")).alias("__lost")))
 
 
+def _rejected_parents(migration: Migration, table: str, columns: Sequence[str]) -> DataFrame:
+    """A row that only gave way to another with the same key is never the reason why that key is missing."""
+    rows = migration.conversion.quarantine(table)
+    if set(columns) != set(migration.plan.table(table).primary_key):
+        return rows
+    return rows.where(~_own_fault().isin("duplicate_key", "key_collision").eqNullSafe(True))
+
+
 def _keys_of(table: str, lost: _LostValues) -> Iterator[tuple[ForeignKey, Lookup]]:
     return ((key, values) for (child, key), values in lost.items() if child == table and values.row_count)
 

@@ -34,6 +34,15 @@ def test_rows_are_traced_across_tables_and_spellings_to_a_malformed_or_absent_pa
     assert_rows(causes.summary(), [(*south, 5, ["sales", "shops"], 2), (*west, 2, ["sales", "shops"], 2)])
 
 
+def test_a_repeated_or_colliding_key_does_not_hide_why_the_row_that_won_was_lost(spark, target, folder):
+    rows = [("a", "gone"), ("B", "a"), ("B", "a"), ("b", None), ("c", "b")]
+    spec = TableSpec(("name",), (ForeignKey(("boss",), "staff", ("name",)),))
+    source = Database({"staff": table(spark, "name string, boss string", *rows)}, {"staff": spec})
+    causes = trace_rejections(migrate_linked(source, target, folder.path, "pg_to_mysql"))
+    traced = [(name, ("staff", "gone", "absent", steps)) for steps, name in enumerate("aBc", 1)]
+    assert_rows(causes.rows("staff").select("name", "root_cause"), traced)
+
+
 def test_a_sound_database_and_one_without_foreign_keys_have_no_causes(spark, target, folder):
     staff = table(spark, "id bigint, boss bigint", (1, 2), (2, 1), (3, None))
     for keys in [(ForeignKey(("boss",), "staff", ("id",)),), ()]:
