@@ -19,7 +19,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose, stored_rows
 
 def shapes_by_hand(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *found.span(2)) for found in re.finditer(assign, text or "") if len(found[2]) >= 6]
+    spans = [("assign", *found.span()) for found in re.finditer(assign, text or "") if len(found[2]) >= 6]
     spans += [("access", *found.span()) for found in re.finditer("AKIA[A-Z0-9]+", text or "") if len(found[0]) >= 20]
     spans += [("hex", *found.span()) for found in re.finditer("[0-9a-f]+", text or "") if len(found[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -62,9 +62,14 @@ def test_shapes_are_found_in_odd_rows_by_code_point(spark):
     found = scan_secrets(documents(spark, rows)).collect()
     shapes = [(doc_id, [tuple(span) for span in spans if span.kind in SHAPE_KINDS]) for doc_id, spans in found]
     assert bag(shapes) == bag([(doc_id, shapes_by_hand(text)) for doc_id, text in rows])
-    assert dict(shapes)[1] == [("assign", 15, 21)]
+    assert dict(shapes)[1] == [("assign", 3, 21)]
     assert dict(shapes)[2] == [("access", 0, 20), ("hex", 41, 65)]
-    assert dict(shapes)[3] == [("assign", 40, 64), ("hex", 40, 64)]
+    assert dict(shapes)[3] == [("assign", 33, 64), ("hex", 40, 64)]
+
+
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_must_be_long(spark):
+    rows = [(1, 'set Password = "abcdef" now'), (2, 'set Password = "abcde" now')]
+    assert dict(scan_secrets(documents(spark, rows)).collect()) == {1: [("assign", 4, 22)], 2: []}
 
 
 def test_the_battery_reports_random_runs_and_dismisses_structured_ones(spark):
