@@ -2,36 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.execution import union_all
 from tableferry.functions.columns import quoted
 from tableferry.migration.migrate import Migration, migrate
 from tableferry.model import Database
+from tableferry.operators.digests import intact_columns
 from tableferry.sinks.target import Target
 
 
-def migrate_through(source: Database, hops: Sequence[tuple[str, Target]], work_dir: str) -> Iterator[Migration]:
-    """Run one verified migration per route and target, each reading the target of the one before."""
+def migrate_through(
+    source: Database, hops: Sequence[tuple[str, Target]], work_dir: str, *, snapshot_format: str = "csv.gz"
+) -> Iterator[Migration]:
+    """Run one verified migration per route and target, each reading the target of the one before.
+
+    Every hop keeps a snapshot of the whole database, so their CSV files are compressed.
+    """
     for route, target in hops:
-        migration = migrate(route, source, target, work_dir)
+        migration = migrate(route, source, target, work_dir, snapshot_format=snapshot_format)
         source = migration.database()
         yield migration
 
 
 def column_drift(original: DataFrame, copy: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per column outside the unique key: the copy's rows, nulls, and cells that differ from the original."""
+    """Per column outside the unique key: the copy's rows, nulls, and cells that differ from the original.
+
+    Every cell goes into a digest of its column. Only the columns whose digests differ are shuffled and joined.
+    """
     names = [name for name in original.columns if name not in key]
-    before = original.select(*map(quoted, key), F.struct(*map(quoted, names)).alias("__original"))
+    intact = intact_columns(original, copy, key, names)
+    reports = [_drift(copy, intact, lambda _: "false")] if intact else []
+    if altered := [name for name in names if name not in intact]:
+        before = original.select(*map(quoted, key), F.struct(*map(quoted, altered)).alias("__original"))
+        paired = copy.join(before, list(key), "left")
+        reports.append(_drift(paired, altered, lambda cell: f"NOT {cell} <=> __original.{cell}"))
+    return union_all(reports)
+
+
+def _drift(rows: DataFrame, names: Sequence[str], is_changed: Callable[[str], str]) -> DataFrame:
     figures = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.expr("count(*) AS row_count"),
             F.expr(f"count(*) - count({quoted(name)}) AS null_cells"),
-            F.expr(f"count_if(NOT {quoted(name)} <=> __original.{quoted(name)}) AS changed_cells"),
+            F.expr(f"count_if({is_changed(quoted(name))}) AS changed_cells"),
         )
         for name in names
     ]
-    return copy.join(before, list(key), "left").agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+    return rows.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))

@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import pairwise
+from itertools import compress, pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.execution import counted_stage, small_frame
-from tableferry.functions.columns import any_null, column, quoted, row_hash, unused_name
+from tableferry.functions.columns import any_null, column, columns_of_type, quoted, row_hash, unused_name
 from tableferry.functions.rendering import render
 from tableferry.operators.joins import with_common_key_types
 from tableferry.storage import scratch_folder
@@ -86,10 +86,7 @@ def find_damage(
         _hashed(rows, other, key, columns, F.shiftright(position, shift)).withColumn("sign", F.lit(sign))
         for rows, other, sign in ((source, target, 1), (target, source, -1))
     ]
-    # Summed in halves, hashes need no decimals. A sum that overflows all the same is null, and so differs.
-    parts = ("1", "hash >> 32", f"hash & {2**32 - 1}")
-    agree = " AND ".join(f"try_sum(sign * ({part})) <=> 0" for part in parts)
-    digests = sides[0].union(sides[1]).groupBy("bucket").agg(F.expr(f"{agree} AND NOT bool_or(unkeyed) AS agree"))
+    digests = sides[0].union(sides[1]).groupBy("bucket").agg(_sides_cancel("hash").alias("agree"))
     buckets, count = _saved(digests.where("NOT agree").select("bucket"))
     while count > max_buckets and shift < _MAX_SHIFT:
         bits = min(_LEVEL_BITS, _MAX_SHIFT - shift)
@@ -97,6 +94,31 @@ def find_damage(
     return Damage(position, shift, buckets.toArrow()["bucket"].to_pylist() if count else [])
 
 
+def intact_columns(source: DataFrame, target: DataFrame, key: Sequence[str], columns: Sequence[str]) -> list[str]:
+    """Those of ``columns`` in which both tables hold the same values under the same keys, from one scan of each.
+
+    Integers may differ in width. Any other change of type leaves a column in doubt, and a null in a key, or a table
+    without rows, leaves all in doubt. A change is missed only if 64-bit hashes cancel by chance.
+    """
+    source, target = (
+        rows.withColumns({name: column(name).cast("bigint") for name in columns_of_type(rows, T.IntegralType)})
+        for rows in (source, target)
+    )
+    alike = {name for name, _ in set(source.dtypes) & set(target.dtypes)}
+    if not alike.issuperset(key) or not (names := [name for name in columns if name in alike]):
+        return []
+    hashes = {f"hash_{place}": row_hash(source.select(*map(quoted, [*key, name]))) for place, name in enumerate(names)}
+    cells = [any_null(key).alias("unkeyed"), *[value.alias(label) for label, value in hashes.items()]]
+    sides = [rows.select(F.lit(sign).alias("sign"), *cells) for rows, sign in ((source, 1), (target, -1))]
+    return list(compress(names, sides[0].union(sides[1]).agg(*map(_sides_cancel, hashes)).first()))
+
+
+def _sides_cancel(hashes: str) -> Column:
+    # Summed in halves, hashes need no decimals. A sum that overflows all the same is null, and so differs.
+    parts = ("1", f"{hashes} >> 32", f"{hashes} & {2**32 - 1}")
+    return F.expr(" AND ".join([*(f"try_sum(sign * ({part})) <=> 0" for part in parts), "NOT bool_or(unkeyed)"]))
+
+
 def _leaves(source: DataFrame, key: Sequence[str], leaf_rows: int) -> tuple[Column, int]:
     """The position of a key, and the bits that a leaf spans. Quartiles keep stray keys from widening the leaves."""
     typed = [column(name).cast(source.schema[name].dataType) for name in key]
