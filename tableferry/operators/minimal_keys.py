@@ -3,7 +3,10 @@
 Two rows that differ only in some columns show that every key has one of those columns. So the candidates are
 the minimal hitting sets of the differences known so far, as in Birnick and others, "Hitting Set Enumeration with
 Partial Information for Unique Column Combination Discovery" (2020). Spark tests them on all rows, and each one
-that fails yields further differences. Only sets of columns reach the application, never a value.
+that fails yields further differences. Only sets of columns and a sample of hashes reach the application.
+
+The search begins on a small sample and moves to ever larger ones, the last being the whole table. Each of those is
+first narrowed to the few rows that clash under a key of the one before, and only they are shuffled per candidate.
 """
 
 from __future__ import annotations
@@ -17,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.execution import checkpoint, measured_stage, small_frame
+from tableferry.execution import checkpoint, counted_stage, measured_stage, small_frame
 from tableferry.functions.columns import column, quoted
+from tableferry.operators.clash_screening import possible_clashes
 from tableferry.operators.hitting_sets import members, minimal_hitting_sets
 from tableferry.operators.joins import Lookup
 from tableferry.operators.sizing import KEY_NAME_ENDINGS
@@ -51,11 +55,15 @@ def minimal_keys(
     levels = int(math.log(max(total / sample_rows, 1), _SAMPLE_GROWTH)) if sample_rows else 0
     # A row is worked on once for each candidate, so even a small table is worth spreading.
     tasks = max(table.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    proven: set[int] = set()
     for share in (_SAMPLE_GROWTH**-level for level in range(levels, -1, -1)):
         if 0 in differences:
             return []
-        some = table.sample(float(share), 0).repartition(min(tasks, math.ceil(share * total / _MIN_TASK_ROWS)))
-        proven, differences = _keys_of(checkpoint(some), differences, candidates_per_pass)
+        some = table.sample(float(share), 0)
+        some, size = _suspects(some, proven) if proven else (some, share * total)
+        if size:
+            spread = checkpoint(some.repartition(min(tasks, math.ceil(size / _MIN_TASK_ROWS))))
+            proven, differences = _keys_of(spread, differences, candidates_per_pass)
     keys = [tuple(fields[place].name for place in places) for places in sorted(map(members, proven))]
     return sorted(keys, key=lambda key: (len(key), -sum(name.lower().endswith(KEY_NAME_ENDINGS) for name in key)))
 
@@ -66,6 +74,16 @@ def key_report(rows: DataFrame) -> DataFrame:
     return small_frame(rows.sparkSession, records, "key_columns string, width int, proposed boolean")
 
 
+def _suspects(table: DataFrame, keys: set[int]) -> tuple[DataFrame, int]:
+    """The rows that may clash under one of the ``keys``, or under a set that contains one, and their number."""
+    spark, with_numbers = table.sparkSession, table.withColumn("number", F.monotonically_increasing_id())
+    numbered, total = counted_stage(with_numbers, scratch_folder(spark, "numbered"))
+    hashed = numbered.selectExpr("number", *[f"xxhash64({_spelled(field)}) AS {field.name}" for field in table.schema])
+    numbers, count = counted_stage(possible_clashes(hashed, total, keys), scratch_folder(spark, "suspects"))
+    listed = F.broadcast(numbers) if count <= MAX_BROADCAST_CLASHES else numbers
+    return numbered.join(listed, "number", "left_semi").drop("number"), count
+
+
 def _keys_of(table: DataFrame, differences: set[int], candidates_per_pass: int) -> tuple[set[int], set[int]]:
     """The minimal keys of these rows that also hit the known ``differences``, and all differences known then."""
     proven: set[int] = set()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -11,9 +12,11 @@ import pytest
 from tableferry.migration.migrate import migrate
 from tableferry.model import Database
 from tableferry.operators import minimal_keys as discovery
-from tableferry.operators.hitting_sets import minimal_hitting_sets
+from tableferry.operators.clash_screening import possible_clashes
+from tableferry.operators.hitting_sets import members, minimal_hitting_sets
 from tableferry.operators.minimal_keys import minimal_keys
 from tableferry.plans.routes import ROUTES
+from tableferry.session import session_settings
 from tests.helpers import keys_by_hand, table
 
 
@@ -44,6 +47,45 @@ def test_a_key_of_three_among_forty_columns_is_proved_on_all_rows(spark):
     assert minimal_keys(rows) == [("part_0", "part_1", "part_2")]
 
 
+def test_a_large_table_is_not_shuffled_once_for_each_of_its_keys(spark, monkeypatch):
+    """A shop with any one of twelve lines is a key, but for the last row, which repeats a shop's first line."""
+    lines = [f"if(id = 40000, {-number}, id % 20 + {number}) AS line_{number}" for number in range(12)]
+    rows, shuffled, clashes = spark.range(40_001).selectExpr("id div 20 % 2000 AS shop", *lines), [], discovery._clashes
+
+    def counted(table, candidates, seed):
+        shuffled.append(table.count() * len(candidates))
+        return clashes(table, candidates, seed)
+
+    monkeypatch.setattr(discovery, "_clashes", counted)
+    assert minimal_keys(rows, sample_rows=2000) == [("shop", f"line_{number}") for number in range(1, 12)]
+    assert max(shuffled) < 40_000
+
+
+def test_screening_finds_every_clash_across_batches_and_in_groups_too_large_to_hold(spark):
+    draw, candidates = random.Random(2), [0b00011, 0b00101, 0b01110, 0b10000]
+    rows = [[draw.randrange(size) for size in (1500, 40, 40, 5000, 10**5)] for _ in range(3000)]
+    schema = ", ".join(f"{name} bigint" for name in ["number", *"abcde"])
+    hashed, expected = table(spark, schema, *[(n, *row) for n, row in enumerate(rows)]), set()
+    hashed = hashed.selectExpr("number", *[f"xxhash64({name}) AS {name}" for name in "abcde"])
+    for candidate in candidates:
+        counts = Counter(values := [tuple(row[place] for place in members(candidate)) for row in rows])
+        expected |= {(number,) for number, own in enumerate(values) if counts[own] > 1}
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert sorted(possible_clashes(hashed, 3000, candidates).collect()) == sorted(expected)
+        assert set(possible_clashes(hashed, 3000, candidates, max_group_cells=5).collect()) >= expected
+
+
+def test_screening_compares_floats_and_nested_values_like_the_search(spark):
+    """The last row repeats the first in every column but ``gaps``, in another form."""
+    rows = spark.range(400).selectExpr(
+        "CASE id WHEN 0 THEN 0D WHEN 399 THEN double('-0.0') ELSE id END AS zero",
+        "if(id % 399 = 0, double('nan'), id) AS nan",
+        "if(id = 399, map(-1L, 1, 0L, 2), map(id, 2, -1L, 1)) AS entries",
+        "if(id = 399, array(NULL, 0L), array(id, NULL)) AS gaps",
+    )
+    assert minimal_keys(rows, sample_rows=20) == [("gaps",)]
+
+
 def test_a_route_can_take_a_composite_key_where_no_column_is_one(spark, target, folder):
     source = Database({"t": spark.range(12).selectExpr("id % 2 AS flag", "id div 4 AS shop_id", "id % 4 AS line")})
     migrate(replace(ROUTES["bigquery_to_pg"], infers_composite_keys=True), source, target, folder.path)
